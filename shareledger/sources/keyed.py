@@ -1,0 +1,67 @@
+"""Stored tables that take upserts at a cost that follows the batch, not the table."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from shareledger.sources.store import Store
+
+# A true value in this optional column of an upsert deletes the row's key.
+DELETED = "deleted"
+
+
+class KeyedTable:
+    """A table in a `Store` with one row per key.
+
+    Each commit appends only its changed rows, and reading keeps each key's newest. After
+    `max_parts` commits the table is written afresh, which bounds the versions of a key.
+    """
+
+    def __init__(
+        self, store: Store, name: str, keys: Sequence[str], columns: str, max_parts: int = 16
+    ):
+        self.store, self.name, self.keys, self.max_parts = store, name, list(keys), max_parts
+        self._schema = StructType.fromDDL(f"{columns}, {DELETED} boolean, version bigint")
+
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The current rows, or those that satisfy `where`.
+
+        `where` is applied to all stored versions, so that it can skip files. Once it holds for a
+        version of a key, it must therefore hold for the later ones.
+        """
+        versions = self.store.read(self.name, self._schema)
+        versions = versions if where is None else versions.filter(where)
+        return self._newest(versions).drop(DELETED, "version")
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
+        return versions.withColumn("age", age).filter(f"age = 1 AND NOT {DELETED}").drop("age")
+
+    def is_due_for_rewrite(self) -> bool:
+        return len(self.store.paths(self.name)) >= self.max_parts
+
+    def next_part(self, changes: DataFrame) -> DataFrame:
+        """What the next commit writes: `changes`, or the whole table with them if that is due."""
+        deleted = F.col(DELETED).eqNullSafe(True) if DELETED in changes.columns else F.lit(False)
+        stamps = {DELETED: deleted, "version": F.lit(self.store.version)}
+        part = changes.withColumns(stamps).select(
+            *[F.col(field.name).cast(field.dataType) for field in self._schema]
+        )
+        if self.is_due_for_rewrite():
+            return self._newest(self.store.read(self.name, self._schema).unionByName(part))
+        return part
+
+
+def commit_upserts(store: Store, name: str, changes: Mapping[KeyedTable, DataFrame]) -> None:
+    """Insert, update and delete rows by key in some tables of a store, all or nothing."""
+    append, replace = {}, {}
+    for table, rows in changes.items():
+        (replace if table.is_due_for_rewrite() else append)[table.name] = table.next_part(rows)
+    store.commit(name, append, replace)
+
+
+def as_deletions(rows: DataFrame) -> DataFrame:
+    """Mark rows so that upserting them deletes their keys."""
+    return rows.withColumn(DELETED, F.lit(True))

@@ -1,0 +1,33 @@
+"""Reading a stored table as a stream, to backfill a streaming job."""
+
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shareledger.sources.files import Location
+from shareledger.sources.ledger import table_paths
+from shareledger.sources.schemas import SCHEMAS
+from shareledger.sources.store import Store
+
+# Per table that can be streamed, the column that follows the order in which its rows arrived.
+ARRIVAL_ORDER = {"trade": "trade_id", "stock_price": "time_start", "ledger_request": "submitted_at"}
+
+
+def replay_table(
+    spark: SparkSession, ledger_dir: str, table: str, feed_dir: str, batches: int
+) -> DataFrame:
+    """A ledger table's rows, unchanged, as a stream of about `batches` batches.
+
+    A file stream takes whole files from one folder. A table that is one folder of enough files is
+    streamed where it lies. Any other is first laid out in `feed_dir`, once.
+    """
+    schema, paths = SCHEMAS[table], table_paths(Store(spark, ledger_dir), table)
+    rows = spark.read.schema(schema).parquet(*paths)
+    feed = Location(spark, feed_dir)
+    if not feed.exists() and (len(paths) > 1 or len(rows.inputFiles()) < max(batches, 2)):
+        files = batches * max(len(rows.inputFiles()), spark.sparkContext.defaultParallelism)
+        feed.publish_table(rows.repartitionByRange(files, ARRIVAL_ORDER[table]))
+    folder = str(feed) if feed.exists() else paths[0]
+    files = len(spark.read.schema(schema).parquet(folder).inputFiles())
+    per_batch = max(1, math.ceil(files / batches))
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(folder)
