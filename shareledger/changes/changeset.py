@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from shareledger.changes.requests import APPLIED, SKIPPED
 from shareledger.sources.ledger import Ledger
-from shareledger.sources.schemas import SETTLED_REQUESTS, SETTLED_SCHEMA, as_rows_of
+from shareledger.sources.schemas import OUTCOMES, as_rows_of
 from shareledger.sources.store import Store
 
-OUTCOMES = "outcomes"
 REJECTED = "rejected"
 
 
@@ -21,7 +20,8 @@ class ChangeSet:
 
     Attributes:
         outcomes: A row per request, with its `request_id`, its `status` and details.
-        append: New rows per ledger table; columns that they omit are null.
+        append: New rows per ledger table; columns that they omit are null. Each has the
+            `request_id` behind it, which is stored with it though it is no column of the table.
         replace: The whole new contents of each table in which rows change or go.
         records: Further tables that document the change and are stored beside it.
     """
@@ -39,21 +39,19 @@ class ChangeSet:
 
     def apply_to(self, ledger: Ledger) -> Ledger:
         """The ledger as it would be after the change. Nothing is written."""
-        grown = {name: ledger[name].unionByName(rows) for name, rows in _shaped(self.append).items()}
+        added = _shaped(self.append)
+        grown = {table: ledger[table].unionByName(rows) for table, rows in added.items()}
         return ledger.with_tables(**grown, **_shaped(self.replace))
 
     def commit_to(self, store: Store, name: str) -> None:
         """Write the change, its outcomes and its rejections to a ledger folder, all or nothing."""
-        logs = {
-            OUTCOMES: self.outcomes,
-            REJECTED: self.rejected,
-            SETTLED_REQUESTS: self.outcomes.select(*SETTLED_SCHEMA.names),
-        }
-        store.commit(name, {**_shaped(self.append), **self.records, **logs}, _shaped(self.replace))
+        logs = {OUTCOMES: self.outcomes, REJECTED: self.rejected}
+        added = _shaped(self.append, "request_id")
+        store.commit(name, {**added, **self.records, **logs}, _shaped(self.replace))
 
 
-def _shaped(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    return {name: as_rows_of(name, rows) for name, rows in tables.items()}
+def _shaped(tables: Mapping[str, DataFrame], *extra: str) -> dict[str, DataFrame]:
+    return {name: as_rows_of(name, rows, *extra) for name, rows in tables.items()}
 
 
 def apply_once(

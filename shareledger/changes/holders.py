@@ -41,11 +41,9 @@ def register_companies(ledger: Ledger, requests: DataFrame) -> ChangeSet:
     decided = decide_companies(ledger, requests)
     after = highest_id(ledger, "shareholder_id")
     details = ["shareholder_id", "type", "company_name", "place_id"]
-    applied = settle(decided, details, "shareholder_id", after).filter(is_applied())
-    refused = decided.filter(~is_applied()).select("request_id", "status", "company_name")
-    outcomes = applied.select(
-        "request_id", "status", F.col("shareholder_id").alias("company_id"), "company_name", "place_id"
-    ).unionByName(refused, allowMissingColumns=True)
+    settled = settle(decided, details, "shareholder_id", after, always=["company_name"])
+    applied = settled.filter(is_applied())
+    outcomes = settled.drop("type").withColumnRenamed("shareholder_id", "company_id")
     return ChangeSet(outcomes, {"shareholder": applied, "company": new_companies(applied)})
 
 

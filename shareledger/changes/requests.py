@@ -4,17 +4,20 @@ A request that cannot be applied is rejected as data, with a reason, and never f
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from shareledger.functions.text import empty_as_null
-from shareledger.operators.joins import join_summary, union_all
+from shareledger.operators.joins import join_summary
 from shareledger.operators.keys import assign_keys
+from shareledger.operators.ordered import Segments, previous
 from shareledger.sources.ledger import Ledger
 from shareledger.sources.schemas import REQUEST_SCHEMA
-from shareledger.sources.scratch import materialize
+from shareledger.sources.scratch import materialize, materialize_counting
 
 # The statuses of a request. All but the first two are reasons for rejecting it.
 APPLIED = "applied"
@@ -63,24 +66,32 @@ def look_up(requests: DataFrame, table: DataFrame, on: Sequence[str], matches: s
 
 
 def mark_preceded(requests: DataFrame, target: Sequence[str], valid: Column) -> DataFrame:
-    """Add `preceded`: whether a `valid` request with a lower id aims at the same `target`."""
-    requests = materialize(requests)
-    first = requests.filter(valid).groupBy(*target).agg(F.min("request_id").alias("_first"))
-    preceded = (F.col("_first") < F.col("request_id")).eqNullSafe(True)
-    return join_summary(requests, first, target, "left").withColumn("preceded", preceded)
+    """Add `preceded`: whether a `valid` request with a lower id aims at the same `target`.
+
+    A target with a null in it is nobody's.
+    """
+    requests, count = materialize_counting(requests)
+    claims = reduce(and_, [F.col(column).isNotNull() for column in target], valid)
+    marked = Segments(requests, target, ["request_id"], count).running(
+        requests, preceded=previous(F.when(claims, True))
+    )
+    return marked.fillna({"preceded": False})
 
 
 def settle(
-    decided: DataFrame, details: Sequence[str], new_id: str | None = None, after: int = 0
+    decided: DataFrame,
+    details: Sequence[str],
+    new_id: str | None = None,
+    after: int = 0,
+    always: Sequence[str] = (),
 ) -> DataFrame:
-    """Fix the outcome of each request: its id, its `status` and, only if applied, its `details`.
+    """Fix the outcome of each request: its id, its `status` and its `details`.
 
+    The details are null unless the request was applied, except for those named in `always`.
     Applied requests get consecutive ids in column `new_id`, in request order, from `after + 1`.
     The outcomes are computed once, as they go on to feed several tables.
     """
-    decided = materialize(decided)
-    applied = decided.filter(is_applied())
-    others = decided.filter(~is_applied()).select("request_id", "status")
     if new_id:
-        applied = materialize(assign_keys(applied, ["request_id"], after, new_id))
-    return union_all([applied.select("request_id", "status", *details), others])
+        decided = assign_keys(decided, ["request_id"], after, new_id, where=is_applied())
+    shown = [name if name in always else F.when(is_applied(), F.col(name)).alias(name) for name in details]
+    return materialize(decided.select("request_id", "status", *shown))

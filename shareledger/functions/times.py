@@ -20,9 +20,9 @@ def midnight(value: datetime) -> datetime:
     return datetime.combine(value.date(), time.min)
 
 
-def day_of(column: str) -> Column:
+def day_of(column: Column | str) -> Column:
     """The calendar date of a time."""
-    return F.col(column).cast("date")
+    return F.to_date(column)
 
 
 def month_of(column: str) -> Column:
@@ -30,7 +30,7 @@ def month_of(column: str) -> Column:
     return F.trunc(day_of(column), "month")
 
 
-def slot_of(column: str, minutes: int) -> Column:
+def slot_of(column: Column | str, minutes: int) -> Column:
     """The number of the `minutes`-long slot that a time falls in, counted from 1970."""
     elapsed = F.unix_date(day_of(column)).cast("long") * 1440
     return F.floor((elapsed + F.hour(column) * 60 + F.minute(column)) / minutes)

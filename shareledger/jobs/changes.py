@@ -12,14 +12,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shareledger.changes import compound, holders, listings, splits, stocks
-from shareledger.changes.changeset import OUTCOMES, ChangeSet, apply_once
+from shareledger.changes.changeset import ChangeSet, apply_once
 from shareledger.changes.flotation import float_companies
 from shareledger.changes.journal import replay_journal
 from shareledger.changes.requests import queued
-from shareledger.changes.splits import BOOKED_TRADES
 from shareledger.jobs.defaults import RUN_TIME
 from shareledger.plans.positions import stock_stats
 from shareledger.sources.ledger import Ledger, open_for_changes
+from shareledger.sources.schemas import OUTCOMES
 from shareledger.sources.scratch import output_folder
 from shareledger.sources.store import Store
 
@@ -35,6 +35,14 @@ def _apply_queued(
     return apply_once(store, name, lambda ledger: change(ledger, queued(ledger, *kinds)), report)
 
 
+def _book_queued(
+    store: Store, kind: str, change: Callable[[Ledger, DataFrame], ChangeSet], as_of: datetime
+) -> DataFrame:
+    return _apply_queued(store, [kind], change, as_of, "trade").select(
+        "trade_id", "request_id", "stock_id", "transaction_time", "shares", "buyer_id", "seller_id"
+    )
+
+
 def register_direct_holders(
     spark: SparkSession, ledger_dir: str, *, out_dir: str | None = None, as_of: datetime = RUN_TIME
 ) -> DataFrame:
@@ -112,7 +120,7 @@ def split_stock(
     """Split stocks, and return the trades that book each holder's extra shares."""
     store = open_for_changes(spark, ledger_dir, out_dir)
     change = partial(splits.split_stock, as_of=as_of)
-    return _apply_queued(store, ["split"], change, as_of, BOOKED_TRADES)
+    return _book_queued(store, "split", change, as_of)
 
 
 def split_stock_as_written(
@@ -121,7 +129,7 @@ def split_stock_as_written(
     """Split stocks as the legacy system did, and return the new trades."""
     store = open_for_changes(spark, ledger_dir, out_dir)
     change = partial(splits.split_stock, as_of=as_of, as_written=True)
-    return _apply_queued(store, ["split"], change, as_of, BOOKED_TRADES)
+    return _book_queued(store, "split", change, as_of)
 
 
 def reverse_split(
@@ -130,7 +138,7 @@ def reverse_split(
     """Merge shares, and return the trades that book what each holder surrenders."""
     store = open_for_changes(spark, ledger_dir, out_dir)
     change = partial(splits.reverse_split, as_of=as_of)
-    return _apply_queued(store, ["reverse_split"], change, as_of, BOOKED_TRADES)
+    return _book_queued(store, "reverse_split", change, as_of)
 
 
 def reverse_split_as_written(
@@ -139,7 +147,7 @@ def reverse_split_as_written(
     """Merge shares as the legacy system did, and return the new trades."""
     store = open_for_changes(spark, ledger_dir, out_dir)
     change = partial(splits.reverse_split, as_of=as_of, as_written=True)
-    return _apply_queued(store, ["reverse_split"], change, as_of, BOOKED_TRADES)
+    return _book_queued(store, "reverse_split", change, as_of)
 
 
 def compound_splits(

@@ -1,8 +1,5 @@
 """Jobs that publish plain Parquet folders for other tools to read."""
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,23 +8,24 @@ from shareledger.operators.joins import union_all
 from shareledger.plans import audits, ownership, positions, sketches, trading
 from shareledger.sources.files import publish_missing
 from shareledger.sources.ledger import Ledger
-from shareledger.sources.scratch import output_folder
+from shareledger.sources.scratch import materialize, output_folder
 
 
-def _standard_reports(exchange_name: str) -> dict[str, Callable[[Ledger], DataFrame]]:
+def _standard_reports(ledger: Ledger, exchange_name: str) -> dict[str, DataFrame]:
+    totals = materialize(positions.balances(ledger.trade))
     return {
-        "current_positions": positions.current_positions,
-        "stock_stats": positions.stock_stats,
-        "authorized_utilization": ownership.authorized_utilization,
-        "direct_holder_ownership": ownership.direct_holder_ownership,
-        "company_cross_holdings": ownership.company_cross_holdings,
-        "block_trades": trading.block_trades,
-        "last_trade_per_listing": trading.last_trade_per_listing,
-        "largest_trade_by_shares": trading.largest_trade_by_shares,
-        "largest_trade_by_value": trading.largest_trade_by_value,
-        "most_traded_stock": trading.most_traded_stock,
-        "top_stock_per_exchange": trading.top_stock_per_exchange,
-        "trades_on_exchange": partial(trading.trades_on_exchange, exchange_name=exchange_name),
+        "current_positions": positions.current_positions(ledger, totals),
+        "stock_stats": positions.stock_stats(ledger, totals),
+        "authorized_utilization": ownership.authorized_utilization(ledger, totals),
+        "direct_holder_ownership": ownership.direct_holder_ownership(ledger, totals),
+        "company_cross_holdings": ownership.company_cross_holdings(ledger, totals),
+        "block_trades": trading.block_trades(ledger),
+        "last_trade_per_listing": trading.last_trade_per_listing(ledger),
+        "largest_trade_by_shares": trading.largest_trade_by_shares(ledger),
+        "largest_trade_by_value": trading.largest_trade_by_value(ledger),
+        "most_traded_stock": trading.most_traded_stock(ledger),
+        "top_stock_per_exchange": trading.top_stock_per_exchange(ledger),
+        "trades_on_exchange": trading.trades_on_exchange(ledger, exchange_name),
     }
 
 
@@ -43,8 +41,7 @@ def report_batch_run(
     A report's folder appears only once it is complete, and a restart writes just the missing ones.
     """
     ledger, out_dir = Ledger.load(spark, ledger_dir, validate=True), output_folder(spark, out_dir)
-    reports = {name: report(ledger) for name, report in _standard_reports(exchange_name).items()}
-    published = publish_missing(spark, reports, out_dir)
+    published = publish_missing(spark, _standard_reports(ledger, exchange_name), out_dir)
     return union_all(
         rows.agg(F.lit(name).alias("report"), F.count("*").alias("row_count"))
         for name, rows in published.items()

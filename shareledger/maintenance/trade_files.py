@@ -11,6 +11,7 @@ from pyspark.sql.types import DataType, DecimalType, LongType, StructField, Stru
 
 from shareledger.sources.ledger import Ledger
 from shareledger.sources.schemas import SCHEMAS
+from shareledger.sources.scratch import materialize
 from shareledger.streaming.base import StoreJob
 
 _TRADE = SCHEMAS["trade"]
@@ -61,10 +62,10 @@ class TradeFileLoad(StoreJob):
         return parse_trade_lines(arriving).withColumns(evidence)
 
     def commit(self, batch: DataFrame, name: str) -> None:
-        malformed = F.col("fault").isNotNull()
+        parsed, malformed = materialize(batch), F.col("fault").isNotNull()
         tables = {
-            "trade": batch.filter(~malformed).select(*_TRADE.names),
-            "quarantine": batch.filter(malformed).select("file", "line", "fault"),
+            "trade": parsed.filter(~malformed).select(*_TRADE.names),
+            "quarantine": parsed.filter(malformed).select("file", "line", "fault"),
         }
         self.store.commit(name, append=tables)
 

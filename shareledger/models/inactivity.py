@@ -3,7 +3,7 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,14 +30,15 @@ def holder_inactivity_risk(ledger: Ledger, cutoff: date, months: int = 3) -> Dat
     examples = examples.withColumns(
         {"features": array_to_vector(F.col("history")), "label": inactive.cast("double")}
     )
-    upcoming = examples.filter(~past)
     if 0 < counts["inactive"] < counts["past"]:
         model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples.filter(past))
-        scored = model.transform(upcoming).withColumn("risk", vector_to_array(F.col("probability"))[1])
+        terms = [F.col("history")[i] * float(weight) for i, weight in enumerate(model.coefficients)]
+        risk = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     else:
-        base_rate = (counts["inactive"] + 1) / (counts["past"] + 2)
-        scored = upcoming.withColumn("risk", F.lit(base_rate))
-    return scored.select("direct_holder_id", "past_trades", "risk", "went_inactive")
+        risk = F.lit((counts["inactive"] + 1) / (counts["past"] + 2))
+    return examples.filter(~past).select(
+        "direct_holder_id", "past_trades", risk.alias("risk"), "went_inactive"
+    )
 
 
 def _examples(ledger: Ledger, cutoff: date, months: int) -> DataFrame:

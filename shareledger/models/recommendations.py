@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shareledger.functions.decimals import or_zero
 from shareledger.functions.times import day_of, moment
 from shareledger.operators.joins import union_all
 from shareledger.operators.keys import assign_keys
@@ -34,26 +35,35 @@ _BOUGHT = ["direct_holder_id", "stock_id"]
 
 
 def stock_recommendations(ledger: Ledger, learn_before: date, picks: int = 10) -> DataFrame:
-    """For each person, the best `picks` stocks that others bought before the date and it didn't."""
+    """For each person, the best `picks` stocks that others bought before the date and it didn't.
+
+    The picks are exactly the best of all stocks, though few are scored: one that is no companion
+    of the person's stocks has only its popularity, so it can't beat `picks` more popular ones.
+    """
     bought = _first_purchases(ledger, learn_before)
     popular = _by_popularity(bought, learn_before)
-    related = bought.join(_companions(bought), "stock_id").select(
-        "direct_holder_id", F.col("companion_id").alias("stock_id"), "score"
+    companions = _companions(bought).join(
+        popular.select(F.col("stock_id").alias("companion_id"), "popularity"), "companion_id"
+    )
+    related = bought.join(materialize(companions), "stock_id").select(
+        "direct_holder_id", F.col("companion_id").alias("stock_id"), "affinity", "popularity"
     )
     # Of the most popular stocks, a person needs `picks` plus one for each stock that it has.
     turn = F.col("turn")
     places = F.when(turn == 1, F.sequence(turn, turn + picks)).otherwise(F.array(turn + picks))
-    fallback = bought.select("direct_holder_id", F.explode(places).alias("place")).join(popular, "place")
+    wanted_places = bought.select("direct_holder_id", F.explode(places).alias("place"))
+    owned = bought.select(*_BOUGHT, F.lit(True).alias("owned"))
 
+    score = (or_zero(F.sum("affinity")) + F.max("popularity")) / _SCALE
     best_first = Window.partitionBy("direct_holder_id").orderBy(F.desc("score"), "stock_id")
     return (
-        union_all([related, fallback])
+        union_all([related, wanted_places.join(popular, "place"), owned])
         .groupBy(*_BOUGHT)
-        .agg(F.sum("score").alias("score"))
-        .join(bought, _BOUGHT, "left_anti")
+        .agg(score.alias("score"), F.max("owned").alias("owned"))
+        .filter(F.col("owned").isNull())
         .withColumn("pick_rank", F.row_number().over(best_first))
         .filter(F.col("pick_rank") <= picks)
-        .select("direct_holder_id", "pick_rank", "stock_id", (F.col("score") / _SCALE).alias("score"))
+        .select("direct_holder_id", "pick_rank", "stock_id", "score")
     )
 
 
@@ -71,7 +81,7 @@ def _first_purchases(ledger: Ledger, learn_before: date) -> DataFrame:
 
 
 def _companions(bought: DataFrame) -> DataFrame:
-    """Per stock, the `score` of each `companion_id`: its part in the purchases around the stock's."""
+    """Per stock, the `affinity` of each `companion_id`: its part in the purchases nearby."""
     following = bought.select(
         "direct_holder_id",
         F.col("stock_id").alias("other_id"),
@@ -88,19 +98,17 @@ def _companions(bought: DataFrame) -> DataFrame:
     kept = pairs.withColumn("place", F.row_number().over(strongest)).filter(
         F.col("place") <= COMPANIONS
     )
-    score = F.col("count") / (F.col("pairs") + _SHRINKAGE) * _SCALE
-    return materialize(
-        kept.join(totals, "stock_id").select(
-            "stock_id", "companion_id", score.cast("long").alias("score")
-        )
+    affinity = F.col("count") / (F.col("pairs") + _SHRINKAGE) * _SCALE
+    return kept.join(totals, "stock_id").select(
+        "stock_id", "companion_id", affinity.cast("long").alias("affinity")
     )
 
 
 def _by_popularity(bought: DataFrame, learn_before: date) -> DataFrame:
-    """Every stock's `place` by recent new buyers, with a `score` that falls by place."""
+    """Every stock's `place` by recent new buyers, with a `popularity` that falls by place."""
     age = F.date_diff(F.lit(learn_before), day_of("first_bought"))
     vote = (F.exp(-age / _POPULARITY_DECAY_DAYS) * 1e6).cast("long")
     votes = materialize(bought.groupBy("stock_id").agg((-F.sum(vote)).alias("most_first")))
     score = (_POPULARITY_WEIGHT * _SCALE / F.col("place")).cast("long")
     placed = assign_keys(votes, ["most_first", "stock_id"], 0, "place")
-    return materialize(placed.select("place", "stock_id", score.alias("score")))
+    return materialize(placed.select("place", "stock_id", score.alias("popularity")))

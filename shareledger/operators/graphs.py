@@ -186,68 +186,3 @@ def _describe_components(labels: DataFrame) -> DataFrame:
         F.min("node").alias("component"), F.count("*").alias("size")
     )
     return join_summary(labels, components, "label").select("node", "component", "size")
-
-
-_STEPS_PER_PASS = 6
-
-
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
-    """The PageRank `score` of each `node` of `edges` (`source`, `target`); repeats add weight.
-
-    Scores sum to one, and each lies within `tolerance`, relatively, of its exact value.
-    """
-    links, nodes, dead_ends = _transitions(edges)
-    scores = links.filter("stay").select(F.col("source").alias("node"), F.lit(1.0).alias("score"))
-    # Scores average one while they settle. Whatever is not passed along a link is spread evenly.
-    score_sum, stuck = float(nodes), float(dead_ends)
-    while nodes:
-        spread = (score_sum - damping * (score_sum - stuck)) / nodes
-        for _ in range(_STEPS_PER_PASS):
-            scores = _pass_scores_on(links, scores, spread, damping)
-        change = F.abs(F.col("score") - F.col("before"))
-        scores, measured = materialize_measuring(
-            scores,
-            score_sum=F.sum("score"),
-            stuck=F.sum(F.when(F.col("dead_end"), F.col("score")).otherwise(0.0)),
-            change=F.max(change),
-            change_sum=F.sum(change),
-        )
-        score_sum, stuck = measured["score_sum"], measured["stuck"]
-        # A last change of at most x * spread everywhere bounds every relative error by x. The
-        # second term bounds the error of the sum by which the scores are then divided.
-        error = measured["change"] / spread + measured["change_sum"] / (1 - damping) / score_sum
-        if error <= tolerance:
-            break
-    return scores.select("node", F.try_divide("score", F.lit(score_sum)).alias("score"))
-
-
-def _transitions(edges: DataFrame) -> tuple[DataFrame, int, int]:
-    """Links weighted by their part in their source's edges; the numbers of nodes and dead ends.
-
-    Each node also gets a weightless `stay` link to itself, which keeps it in every step.
-    """
-    counted = materialize(edges.groupBy("source", "target").count())
-    ends = counted.selectExpr("stack(2, source, count, target, 0L) AS (source, count)")
-    nodes = materialize(ends.groupBy("source").agg(F.sum("count").alias("outgoing")))
-    moves = counted.join(nodes, "source").selectExpr(
-        "source", "target", "count / outgoing AS weight", "false AS stay", "false AS dead_end"
-    )
-    stays = nodes.selectExpr(
-        "source", "source AS target", "0D AS weight", "true AS stay", "outgoing = 0 AS dead_end"
-    )
-    links, counts = materialize_measuring(
-        moves.unionByName(stays), nodes=F.count_if("stay"), dead_ends=F.count_if("dead_end")
-    )
-    return links, counts["nodes"], counts["dead_ends"]
-
-
-def _pass_scores_on(links: DataFrame, scores: DataFrame, spread: float, damping: float) -> DataFrame:
-    return (
-        join_summary(links, scores.select(F.col("node").alias("source"), "score"), "source")
-        .groupBy(F.col("target").alias("node"))
-        .agg(
-            (F.sum(F.col("weight") * F.col("score")) * damping + spread).alias("score"),
-            F.max(F.when(F.col("stay"), F.col("score"))).alias("before"),
-            F.bool_or("dead_end").alias("dead_end"),
-        )
-    )

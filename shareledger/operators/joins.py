@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def join_summary(
@@ -12,10 +13,12 @@ def join_summary(
     """Join `rows` to a `summary` that was itself grouped or joined on the same key.
 
     Adaptive execution splits a hot key across tasks only if both sides come straight from a
-    shuffle. Such a summary is partitioned by the key already and would skip its shuffle, so it is
-    given one. Spark still broadcasts it instead when it turns out to be small.
+    shuffle. Such a summary is partitioned by the key already and would skip its shuffle, so the key
+    is restated as an equal expression. Spark still broadcasts a summary that proves to be small.
     """
-    return rows.join(summary.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    renamed = {key: f"_summary_{key}" for key in ([on] if isinstance(on, str) else on)}
+    same = [F.col(key) == F.greatest(other, other) for key, other in renamed.items()]
+    return rows.join(summary.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -9,10 +9,11 @@ carry over. The rows are shuffled once, and the result does not depend on where
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shareledger.session import parallelism
+from shareledger.sources.scratch import materialize
 
 # Session setting: a group is cut only if it is likely to have more rows than this.
 MIN_SEGMENT_ROWS = "spark.shareledger.minSegmentRows"
@@ -81,23 +82,28 @@ def running(
 
 
 class Segments:
-    """Where to cut the large groups of a table. Build one to make several passes with it."""
-
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    """Where to cut the large groups of a table. A known bound as `row_count` saves a count."""
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        row_count: int | None = None,
+    ):
         self.keys, self.order = list(keys), list(order)
         self._cuts: DataFrame | None = None
         self._most_cuts = 0
 
         spark = rows.sparkSession
-        row_count = rows.count()
+        row_count = rows.count() if row_count is None else row_count
         segments = min(_SEGMENTS_PER_TASK * parallelism(spark), _MAX_SEGMENTS)
         smallest = int(spark.conf.get(MIN_SEGMENT_ROWS, str(_DEFAULT_MIN_SEGMENT_ROWS)))
-        # Without keys an uncut group is the whole table in one task, so it is cut at any size.
-        segment_rows = max(row_count / segments, smallest if self.keys else 1)
-        if row_count >= segment_rows:
-            cuts = self._sample_cuts(rows, segment_rows).toArrow()
+        if row_count > smallest:
+            sampled = self._sample_cuts(rows, max(row_count / segments, smallest))
+            cuts = sampled.toArrow()
             if cuts.num_rows:
-                self._cuts = spark.createDataFrame(cuts)
+                self._cuts = spark.createDataFrame(cuts, sampled.schema)
                 self._most_cuts = max(len(group_cuts) for group_cuts in cuts["_cuts"])
 
     @property
@@ -107,9 +113,9 @@ class Segments:
     def running(self, rows: DataFrame, **measures: Running) -> DataFrame:
         """As the function `running`, for any table with the same keys and order."""
         if not self.any_cut:
-            return rows.withColumns(self._windowed(measures, self.keys))
+            return rows.withColumns(_windowed(measures, self.keys, self.order))
         segment = [*self.keys, "_segment"]
-        within = self._with_segment(rows).withColumns(self._windowed(measures, segment))
+        within = self._with_segment(rows).withColumns(_windowed(measures, segment, self.order))
         combined = [
             measure.combine(F.col(f"_carried_{name}"), F.col(name)).alias(name)
             for name, measure in measures.items()
@@ -118,6 +124,15 @@ class Segments:
         carried = self._carried(rows, measures)
         return _join_bounded(within, carried, segment, "left").select(*kept, *combined)
 
+    def running_again(self, rows: DataFrame, order: Sequence[str], **measures: Running) -> DataFrame:
+        """A further pass, in any `order`, over what an earlier pass made of the same groups.
+
+        If no group had to be cut, the rows are where they belong already and are not shuffled.
+        """
+        if self.any_cut:
+            return running(materialize(rows), self.keys, order, **measures)
+        return rows.withColumns(_windowed(measures, self.keys, order))
+
     def _sample_cuts(self, rows: DataFrame, segment_rows: float) -> DataFrame:
         """Per large group, the sorted positions that lie about `segment_rows` rows apart."""
         fraction = min(1.0, _SAMPLES_PER_SEGMENT / segment_rows)
@@ -146,15 +161,6 @@ class Segments:
             rows = rows.withColumn("_segment", segment + F.when(passed, step).otherwise(0))
         return rows.drop("_cuts")
 
-    def _windowed(self, measures: dict[str, Running], partition: list[str]) -> dict[str, Column]:
-        window = Window.partitionBy(*partition).orderBy(*self.order)
-        return {
-            name: measure.over_window(measure.value).over(
-                window.rowsBetween(Window.unboundedPreceding, measure.frame_end)
-            )
-            for name, measure in measures.items()
-        }
-
     def _carried(self, rows: DataFrame, measures: dict[str, Running]) -> DataFrame:
         """Per segment of a cut group, each measure over all earlier segments."""
         if self.keys:
@@ -165,12 +171,7 @@ class Segments:
             .groupBy(*self.keys, "_segment")
             .agg(*[m.over_segment(m.value, position).alias(name) for name, m in measures.items()])
         )
-        # The summaries are bounded by `_MAX_SEGMENTS`, so without keys they share one partition on
-        # purpose. Spelling that partition out spares the logs Spark's warning about it.
-        group = self.keys or [F.col("_segment") >= 0]
-        earlier = (
-            Window.partitionBy(*group).orderBy("_segment").rowsBetween(Window.unboundedPreceding, -1)
-        )
+        earlier = _window(self.keys, ["_segment"]).rowsBetween(Window.unboundedPreceding, -1)
         carried = [
             measure.over_window(F.col(name)).over(earlier).alias(f"_carried_{name}")
             for name, measure in measures.items()
@@ -178,6 +179,24 @@ class Segments:
         return summaries.select(*self.keys, "_segment", *carried)
 
 
+def _windowed(
+    measures: dict[str, Running], partition: Sequence[str], order: Sequence[str]
+) -> dict[str, Column]:
+    window = _window(partition, order)
+    return {
+        name: measure.over_window(measure.value).over(
+            window.rowsBetween(Window.unboundedPreceding, measure.frame_end)
+        )
+        for name, measure in measures.items()
+    }
+
+
+def _window(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    # An empty `partition` occurs only for rows known to be few: a table below the segment size, or
+    # one summary per segment. A constant spares the logs Spark's warning about unbounded windows.
+    return Window.partitionBy(*(partition or [F.hash(*order) % 1])).orderBy(*order)
+
+
 def _join_bounded(rows: DataFrame, bounded: DataFrame, on: list[str], how: str) -> DataFrame:
     """Join a table whose size `_MAX_SEGMENTS` limits. A null key is a group like any other."""
     renamed = {key: f"_other_{key}" for key in on}

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shareledger.functions.decimals import SHARE_TOTAL, SHARES
-from shareledger.operators.ordered import Segments, latest, previous, running, total
+from shareledger.operators.ordered import Segments, latest, previous, total
 from shareledger.plans.currencies import with_quoted_rate
 from shareledger.plans.positions import (
     POSITION_KEY,
@@ -21,12 +21,20 @@ from shareledger.sources.ledger import Ledger
 from shareledger.sources.scratch import materialize
 
 
+def _accounts(trades: DataFrame) -> Segments:
+    return Segments(movements(trades), POSITION_KEY, TRADE_ORDER, row_count=2 * trades.count())
+
+
 def holder_statements(ledger: Ledger) -> DataFrame:
     """Every movement of every holder in every stock, with the `balance` after it."""
-    lines = movements(ledger.trade).select(
+    return _statements(ledger.trade, _accounts(ledger.trade))
+
+
+def _statements(trades: DataFrame, accounts: Segments) -> DataFrame:
+    lines = movements(trades).select(
         "shareholder_id", "trade_id", "stock_id", "transaction_time", "share_change"
     )
-    with_balance = running(lines, POSITION_KEY, TRADE_ORDER, balance=total(F.col("share_change")))
+    with_balance = accounts.running(lines, balance=total(F.col("share_change")))
     return with_balance.withColumn("balance", F.col("balance").cast(SHARE_TOTAL))
 
 
@@ -35,17 +43,13 @@ def short_position_spells(ledger: Ledger) -> DataFrame:
 
     `end_time` is null for a spell that is still running.
     """
+    accounts = _accounts(ledger.trade)
     short = F.col("balance") < 0
     was_short = F.col("balance") - F.col("share_change") < 0
-    lines = materialize(
-        holder_statements(ledger)
-        .filter(short | was_short)
-        .join(issuers(ledger), "stock_id")
-        .filter(F.col("shareholder_id") != F.col("issuer_id"))
-    )
+    lines = _statements(ledger.trade, accounts).filter(short | was_short)
     opening_trade = latest(F.when(~was_short, F.col("trade_id")))
-    return (
-        running(lines, POSITION_KEY, TRADE_ORDER, start_trade_id=opening_trade)
+    spells = (
+        accounts.running_again(lines, TRADE_ORDER, start_trade_id=opening_trade)
         .groupBy(*POSITION_KEY, "start_trade_id")
         .agg(
             F.min("transaction_time").alias("start_time"),
@@ -53,6 +57,11 @@ def short_position_spells(ledger: Ledger) -> DataFrame:
             F.min("balance").alias("deepest_balance"),
         )
     )
+    return (
+        spells.join(issuers(ledger), "stock_id")
+        .filter(F.col("shareholder_id") != F.col("issuer_id"))
+        .select(*spells.columns)
+    )
 
 
 def stake_threshold_crossings(ledger: Ledger, percent: int = 5) -> DataFrame:
@@ -67,7 +76,7 @@ def stake_threshold_crossings(ledger: Ledger, percent: int = 5) -> DataFrame:
     trades = Segments(ledger.trade, ["stock_id"], TRADE_ORDER).running(
         ledger.trade.join(issuers(ledger), "stock_id"), outstanding=total(net_issue())
     )
-    assessed = Segments(movements(ledger.trade), POSITION_KEY, TRADE_ORDER).running(
+    assessed = _accounts(ledger.trade).running(
         movements(trades).filter(F.col("shareholder_id") != F.col("issuer_id")),
         balance=total(F.col("share_change")),
         outstanding_before=previous(F.col("outstanding")),
@@ -95,18 +104,18 @@ def fifo_tax_lots(ledger: Ledger) -> DataFrame:
     latest purchase and the latest sale overlap until the first of them ends, so one ordered pass
     finds all matches without pairing sales with purchases.
     """
-    stretches = _share_stretches(ledger)
+    accounts = _accounts(ledger.trade)
     lot, buying = F.struct("trade_id", "until", "unit_value"), F.col("buying")
-    overlaps = running(
-        stretches,
-        POSITION_KEY,
+    overlaps = accounts.running_again(
+        _share_stretches(ledger, accounts),
         ["since", "buying"],
         purchase=latest(F.when(buying, lot)),
         sale=latest(F.when(~buying, lot)),
     )
     since = F.col("since")
     matched = (F.least("purchase.until", "sale.until") - since).cast(SHARES)
-    return overlaps.filter((F.col("purchase.until") > since) & (F.col("sale.until") > since)).select(
+    both_cover = (F.col("purchase.until") > since) & (F.col("sale.until") > since)
+    return overlaps.filter(both_cover).select(
         F.col("sale.trade_id").alias("sell_trade_id"),
         F.col("purchase.trade_id").alias("buy_trade_id"),
         *POSITION_KEY,
@@ -116,23 +125,26 @@ def fifo_tax_lots(ledger: Ledger) -> DataFrame:
     )
 
 
-def _share_stretches(ledger: Ledger) -> DataFrame:
+def _share_stretches(ledger: Ledger, accounts: Segments) -> DataFrame:
     """Per purchase or sale, the holder's count of shares on that side before and after it."""
-    trades = ledger.trade.filter((F.col("shares") > 0) & ~F.expr("buyer_id <=> seller_id"))
+    shares, buying = F.col("shares"), F.col("buying")
+    trades = ledger.trade.filter((shares > 0) & ~F.col("buyer_id").eqNullSafe(F.col("seller_id")))
     value = (F.col("price_total") * F.col("exchange_rate")).cast("double")
-    valued = with_quoted_rate(ledger, trades, "left").withColumn("unit_value", value / F.col("shares"))
-    legs = movements(valued).withColumn("buying", F.col("share_change") > 0)
-    until = F.col("until").cast(SHARE_TOTAL)
-    counted = Segments(legs, [*POSITION_KEY, "buying"], TRADE_ORDER).running(
-        legs.join(issuer_positions(ledger), POSITION_KEY, "left_anti"), until=total(F.col("shares"))
+    valued = with_quoted_rate(ledger, trades, "left").withColumn("unit_value", value / shares)
+    legs = (
+        movements(valued)
+        .withColumn("buying", F.col("share_change") > 0)
+        .join(issuer_positions(ledger), POSITION_KEY, "left_anti")
     )
-    return materialize(
-        counted.select(
-            *POSITION_KEY,
-            "buying",
-            "trade_id",
-            "unit_value",
-            (until - F.col("shares")).alias("since"),
-            until,
-        )
+    counted = accounts.running(
+        legs, bought=total(F.when(buying, shares)), sold=total(F.when(~buying, shares))
+    )
+    until = F.when(buying, F.col("bought")).otherwise(F.col("sold")).cast(SHARE_TOTAL)
+    return counted.select(
+        *POSITION_KEY,
+        "buying",
+        "trade_id",
+        "unit_value",
+        (until - shares).alias("since"),
+        until.alias("until"),
     )

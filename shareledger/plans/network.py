@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shareledger.functions.times import day_of
-from shareledger.operators.graphs import page_rank
+from shareledger.operators.pagerank import page_rank
 from shareledger.plans.selections import between_two_holders, market_trades, on_exchange
 from shareledger.sources.ledger import Ledger
 from shareledger.sources.scratch import materialize

@@ -1,4 +1,4 @@
-"""Who owns how much of each company."""
+"""Who owns how much of each company. For `totals`, see the module on positions."""
 
 from datetime import date, datetime
 
@@ -13,6 +13,7 @@ from shareledger.operators.ranking import keep_top_ranks
 from shareledger.operators.similarity import similar_sets
 from shareledger.plans.positions import (
     balances,
+    nonzero_balances,
     outstanding_shares,
     owners,
     registered_holdings,
@@ -23,9 +24,9 @@ from shareledger.sources.schemas import COMPANY
 from shareledger.sources.scratch import materialize
 
 
-def authorized_utilization(ledger: Ledger) -> DataFrame:
+def authorized_utilization(ledger: Ledger, totals: DataFrame | None = None) -> DataFrame:
     """How much of each stock's authorized amount is outstanding, as `pct_issued`."""
-    return share_capital(ledger).select(
+    return share_capital(ledger, totals).select(
         "company_name",
         "current_authorized",
         "total_outstanding",
@@ -33,35 +34,36 @@ def authorized_utilization(ledger: Ledger) -> DataFrame:
     )
 
 
-def direct_holder_ownership(ledger: Ledger) -> DataFrame:
+def direct_holder_ownership(ledger: Ledger, totals: DataFrame | None = None) -> DataFrame:
     """Each person's stake in each company, against its outstanding and its authorized shares."""
     people = ledger.direct_holder.withColumnRenamed("direct_holder_id", "shareholder_id").join(
         ledger.shareholder, "shareholder_id", "left_semi"
     )
     return (
-        _stakes_of(ledger, people)
+        _stakes_of(ledger, people, totals)
         .orderBy(*map(F.asc_nulls_last, ["last_name", "first_name", "company_name"]))
         .select("first_name", "last_name", "company_name", *_stake_columns())
     )
 
 
-def company_cross_holdings(ledger: Ledger) -> DataFrame:
+def company_cross_holdings(ledger: Ledger, totals: DataFrame | None = None) -> DataFrame:
     """Each company's stake in companies of another name; namesakes count as the same company."""
     companies = ledger.company.select(
         F.col("company_id").alias("shareholder_id"), F.col("name").alias("holder_name")
     ).join(ledger.shareholder.filter(F.col("type") == COMPANY), "shareholder_id", "left_semi")
     return (
-        _stakes_of(ledger, companies)
+        _stakes_of(ledger, companies, totals)
         .filter(F.col("holder_name") != F.col("company_name"))
         .orderBy("holder_name", "company_name")
         .select("holder_name", "company_name", *_stake_columns())
     )
 
 
-def _stakes_of(ledger: Ledger, holders: DataFrame) -> DataFrame:
+def _stakes_of(ledger: Ledger, holders: DataFrame, totals: DataFrame | None) -> DataFrame:
     """The non-zero positions of `holders` beside the share capital of their stocks."""
-    positions = balances(ledger.trade).filter(F.col("shares") != 0).join(holders, "shareholder_id")
-    return join_summary(positions, share_capital(ledger), "stock_id").withColumn(
+    totals = balances(ledger.trade) if totals is None else totals
+    positions = nonzero_balances(ledger, totals).join(holders, "shareholder_id")
+    return join_summary(positions, share_capital(ledger, totals), "stock_id").withColumn(
         "shares", F.when(F.col("shareholder_id") != F.col("issuer_id"), F.col("shares"))
     )
 
@@ -77,11 +79,9 @@ def _stake_columns() -> list[Column]:
 
 def share_register_as_of(ledger: Ledger, record_time: date | datetime) -> DataFrame:
     """Who held each stock just before `record_time`, whenever the trades were booked."""
-    then = ledger.with_tables(
-        trade=ledger.trade.filter(F.col("transaction_time") < moment(record_time))
-    )
+    then = balances(ledger.trade.filter(F.col("transaction_time") < moment(record_time)))
     return join_summary(
-        registered_holdings(then), outstanding_shares(then), "stock_id", "left"
+        registered_holdings(ledger, then), outstanding_shares(ledger, then), "stock_id", "left"
     ).select(
         "stock_id",
         "shareholder_id",

@@ -1,4 +1,8 @@
-"""Positions and outstanding shares, which no table stores and most reports start from."""
+"""Positions and outstanding shares, which no table stores and most reports start from.
+
+Where a function takes `totals`, those are the `balances` of the ledger's trades. Pass the same ones
+to several functions and the trades are summed only once.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,20 +88,27 @@ def balances(trades: DataFrame) -> DataFrame:
     )
 
 
-def holdings(ledger: Ledger) -> DataFrame:
+def nonzero_balances(ledger: Ledger, totals: DataFrame | None = None) -> DataFrame:
+    """The `balances` that are positions."""
+    if totals is None:
+        return balances(ledger.trade).filter(F.col("shares") != 0)
+    # Branches of a plan share a shuffle only if they read the same sums from it, hence `has_sold`.
+    return totals.filter((F.col("shares") != 0) & F.col("has_sold").isNotNull())
+
+
+def holdings(ledger: Ledger, totals: DataFrame | None = None) -> DataFrame:
     """Non-zero positions in stocks that have an issuer, of anyone but that issuer."""
     return (
-        balances(ledger.trade)
-        .filter(F.col("shares") != 0)
+        nonzero_balances(ledger, totals)
         .join(issuers(ledger), "stock_id")
         .filter(F.col("shareholder_id") != F.col("issuer_id"))
         .select(*POSITION_KEY, "issuer_id", "shares")
     )
 
 
-def registered_holdings(ledger: Ledger) -> DataFrame:
+def registered_holdings(ledger: Ledger, totals: DataFrame | None = None) -> DataFrame:
     """The `holdings` of holders on the register, with their `type`."""
-    return holdings(ledger).join(ledger.shareholder, "shareholder_id")
+    return holdings(ledger, totals).join(ledger.shareholder, "shareholder_id")
 
 
 def owners(ledger: Ledger) -> DataFrame:
@@ -105,16 +116,15 @@ def owners(ledger: Ledger) -> DataFrame:
     return holdings(ledger).filter(F.col("shares") > 0)
 
 
-def outstanding_shares(ledger: Ledger) -> DataFrame:
-    """The issuer's sold minus bought shares, as `outstanding`, of each stock it has ever sold."""
-    # While the issuers are few, Spark moves this semi-join ahead of the sum. When they are many it
-    # stays behind it, where a busy stock has shrunk to one row per holder.
-    return (
-        balances(ledger.trade)
-        .join(issuer_positions(ledger), POSITION_KEY, "left_semi")
-        .filter("has_sold")
-        .select("stock_id", (-F.col("shares")).alias("outstanding"))
-    )
+def outstanding_shares(ledger: Ledger, totals: DataFrame | None = None) -> DataFrame:
+    """Each issuer's sold minus bought shares, as `outstanding`; null or absent if it never sold."""
+    if totals is None:
+        # While the issuers are few, Spark moves a semi-join ahead of the sum. When they are many,
+        # it stays behind it, where a busy stock has shrunk to one row per holder.
+        own = balances(ledger.trade).join(issuer_positions(ledger), POSITION_KEY, "left_semi")
+    else:
+        own = totals.join(issuer_positions(ledger), POSITION_KEY)
+    return own.select("stock_id", F.when(F.col("has_sold"), -F.col("shares")).alias("outstanding"))
 
 
 def open_authorizations(ledger: Ledger) -> DataFrame:
@@ -126,12 +136,12 @@ def open_authorizations(ledger: Ledger) -> DataFrame:
     )
 
 
-def share_capital(ledger: Ledger) -> DataFrame:
+def share_capital(ledger: Ledger, totals: DataFrame | None = None) -> DataFrame:
     """`stock_stats` with each stock's `issuer_id` and `company_name`, in no order."""
     return (
         issuer_names(ledger)
         .join(open_authorizations(ledger), "stock_id")
-        .join(outstanding_shares(ledger), "stock_id", "left")
+        .join(outstanding_shares(ledger, totals), "stock_id", "left")
         .withColumn(
             "total_outstanding", (F.col("outstanding") * F.col("open_rows")).cast(SHARE_TOTAL)
         )
@@ -148,26 +158,26 @@ def label_positions(ledger: Ledger, positions: DataFrame) -> DataFrame:
     )
 
 
-def current_positions(ledger: Ledger) -> DataFrame:
+def current_positions(ledger: Ledger, totals: DataFrame | None = None) -> DataFrame:
     """Every registered holder's non-zero position in every stock that has an issuer.
 
     A company's balance in its own stock is not a holding, so that row has null `shares`.
     """
     return (
-        label_positions(ledger, balances(ledger.trade).filter(F.col("shares") != 0))
+        label_positions(ledger, nonzero_balances(ledger, totals))
         .select("shareholder_id", "type", "stock_id", "shares")
         .orderBy(*POSITION_KEY)
     )
 
 
-def stock_stats(ledger: Ledger) -> DataFrame:
+def stock_stats(ledger: Ledger, totals: DataFrame | None = None) -> DataFrame:
     """Authorized and outstanding shares of each stock that has an open authorization.
 
     `total_outstanding` is null until the issuer first sells. A stock should have one open
     authorization: different amounts give a row each, and equal ones multiply the figure.
     """
     return (
-        share_capital(ledger)
+        share_capital(ledger, totals)
         .select("stock_id", "current_authorized", "total_outstanding")
         .orderBy("stock_id")
     )

@@ -97,13 +97,9 @@ def largest_trade_by_value(
 
 def most_traded_stock(ledger: Ledger) -> DataFrame:
     """The companies whose stock has the highest volume over all trades that have a seller."""
-    volumes = (
-        ledger.trade.filter(F.col("seller_id").isNotNull())
-        .groupBy("stock_id")
-        .agg(F.sum("shares").alias("shares"))
-    )
+    volumes = _volumes(ledger.trade.filter(F.col("seller_id").isNotNull()), ["stock_id"])
     return (
-        keep_highest(materialize(volumes), "shares")
+        keep_highest(volumes, "shares")
         .join(issuer_names(ledger), "stock_id")
         .select("company_name", "shares")
     )
@@ -111,9 +107,8 @@ def most_traded_stock(ledger: Ledger) -> DataFrame:
 
 def top_stock_per_exchange(ledger: Ledger) -> DataFrame:
     """The tickers of the stocks with the highest volume on each exchange."""
-    volumes = on_exchange(ledger.trade).groupBy(*LISTING_KEY).agg(F.sum("shares").alias("shares"))
     return (
-        keep_highest(materialize(volumes), "shares", per=["stock_ex_id"])
+        keep_highest(_volumes(ledger.trade, LISTING_KEY), "shares", per=["stock_ex_id"])
         .join(_exchange_names(ledger), "stock_ex_id")
         .join(ledger.stock_listing, LISTING_KEY)
         .select("exchange_name", "stock_symbol", "shares")
@@ -150,5 +145,13 @@ def trade_largest_holding(ledger: Ledger) -> DataFrame:
     )
 
 
+def _volumes(trades: DataFrame, per: list[str]) -> DataFrame:
+    # Later joins would drop null keys from only one of the two uses of the volumes. Dropping them
+    # here keeps both uses alike, so that they share one scan.
+    for key in per:
+        trades = trades.filter(F.col(key).isNotNull())
+    return trades.groupBy(*per).agg(F.sum("shares").alias("shares"))
+
+
 def _exchange_names(ledger: Ledger) -> DataFrame:
     return ledger.stock_exchange.select("stock_ex_id", F.col("name").alias("exchange_name"))

@@ -2,10 +2,11 @@
 
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
-    # Split a hot join key across tasks even when the next step must then shuffle again.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streaming state has a row per position, so it belongs on disk rather than on the heap.
+# Split a hot join key across tasks even when the next step must then shuffle again.
+BATCH_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
+# Streaming state has a row per position, so it belongs on disk rather than on the heap.
+STREAMING_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -13,12 +14,11 @@ DEFAULTS = {
 }
 
 
-def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Set each of `DEFAULTS` on the session unless its owner has already chosen a value."""
-    for key, value in DEFAULTS.items():
+def apply_defaults(spark: SparkSession, defaults: dict[str, str]) -> None:
+    """Set each of `defaults` on the session unless its owner has already chosen a value."""
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    return spark
 
 
 def parallelism(spark: SparkSession) -> int:

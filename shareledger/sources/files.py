@@ -1,31 +1,40 @@
 """Paths on any file system that Spark can reach, and writes that appear whole or not at all."""
 
+import re
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _CONCURRENT_ACTIONS = 8
+_QUALIFIED = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*:/")
 
 
 class Location:
     """A fully qualified file or folder."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        given = self._hadoop_path(str(path))
-        self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._fs.makeQualified(given)
+        self.spark, self._text = spark, str(path).rstrip("/")
+        if not _QUALIFIED.match(self._text):
+            self._text = self._fs.makeQualified(self._path).toString()
 
     def __str__(self) -> str:
-        return self._path.toString()
+        return self._text
 
     def __truediv__(self, child: str) -> "Location":
         """The child of this folder; a fully qualified `child` stands for itself."""
-        return Location(self.spark, self._hadoop_path(self._path, child).toString())
+        return Location(self.spark, child if _QUALIFIED.match(child) else f"{self}/{child}")
+
+    @cached_property
+    def _path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+
+    @cached_property
+    def _fs(self):
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)

@@ -1,8 +1,8 @@
 """Stored tables that take upserts at a cost that follows the batch, not the table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,14 +25,14 @@ class KeyedTable:
         self.store, self.name, self.keys, self.max_parts = store, name, list(keys), max_parts
         self._schema = StructType.fromDDL(f"{columns}, {DELETED} boolean, version bigint")
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The current rows, or those that satisfy `where`.
+    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows, or those of them that `narrow` keeps.
 
-        `where` is applied to all stored versions, so that it can skip files. Once it holds for a
-        version of a key, it must therefore hold for the later ones.
+        Spark applies a condition on the keys before it picks the newest versions. `narrow` does the
+        same for any other, so once it keeps a version of a key it must keep the later ones.
         """
         versions = self.store.read(self.name, self._schema)
-        versions = versions if where is None else versions.filter(where)
+        versions = versions if narrow is None else narrow(versions)
         return self._newest(versions).drop(DELETED, "version")
 
     def _newest(self, versions: DataFrame) -> DataFrame:

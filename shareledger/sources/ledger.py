@@ -8,13 +8,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shareledger.session import apply_defaults
+from shareledger.session import BATCH_DEFAULTS, apply_defaults
 from shareledger.sources.files import publish_missing
 from shareledger.sources.schemas import (
     LEDGER_SCHEMAS,
+    OUTCOME_SCHEMA,
+    OUTCOMES,
     SCHEMAS,
-    SETTLED_REQUESTS,
-    SETTLED_SCHEMA,
     check_schema,
     empty_table,
 )
@@ -44,7 +44,8 @@ class Ledger:
     ledger_request: DataFrame
 
     def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
-        self.spark = apply_defaults(spark)
+        apply_defaults(spark, BATCH_DEFAULTS)
+        self.spark = spark
         self._open_table = open_table
         self._tables: dict[str, DataFrame] = {}
 
@@ -107,7 +108,7 @@ def table_paths(store: Store, table: str) -> list[str]:
 
 def unsettled(store: Store, requests: DataFrame) -> DataFrame:
     """The requests that no commit to a ledger folder has applied, skipped or rejected yet."""
-    return requests.join(store.read(SETTLED_REQUESTS, SETTLED_SCHEMA), "request_id", "left_anti")
+    return requests.join(store.read(OUTCOMES, OUTCOME_SCHEMA), "request_id", "left_anti")
 
 
 def open_for_changes(spark: SparkSession, ledger_dir: str, out_dir: str | None) -> Store:
@@ -118,5 +119,5 @@ def open_for_changes(spark: SparkSession, ledger_dir: str, out_dir: str | None)
     """
     source, target = Store(spark, ledger_dir), Store(spark, output_folder(spark, out_dir))
     paths = {table: table_paths(source, table) for table in SCHEMAS}
-    target.link(_OPENING_COMMIT, {**paths, SETTLED_REQUESTS: source.paths(SETTLED_REQUESTS)})
+    target.link(_OPENING_COMMIT, {**paths, OUTCOMES: source.paths(OUTCOMES)})
     return target

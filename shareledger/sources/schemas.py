@@ -79,9 +79,10 @@ REQUEST_SCHEMA = _table(
 
 SCHEMAS = {**LEDGER_SCHEMAS, "ledger_request": REQUEST_SCHEMA}
 
-# A ledger that has taken changes also lists the requests that it has dealt with.
-SETTLED_REQUESTS = "settled_request"
-SETTLED_SCHEMA = _table(request_id=_ID, status=_TEXT)
+# A ledger that has taken changes also has a row per request that it has dealt with. Each kind of
+# change adds its own details to these columns.
+OUTCOMES = "outcomes"
+OUTCOME_SCHEMA = _table(request_id=_ID, status=_TEXT)
 
 
 class SchemaError(ValueError):
@@ -102,8 +103,8 @@ def check_schema(table: str, found: StructType) -> None:
         raise SchemaError("; ".join(faults))
 
 
-def as_rows_of(table: str, rows: DataFrame) -> DataFrame:
-    """Shape `rows` for insertion: the table's columns, in order, with omitted ones null."""
+def as_rows_of(table: str, rows: DataFrame, *extra: str) -> DataFrame:
+    """Shape `rows` for a table: its columns in order, null where omitted, then any `extra` ones."""
     given = set(rows.columns)
     return rows.select(
         *[
@@ -111,7 +112,8 @@ def as_rows_of(table: str, rows: DataFrame) -> DataFrame:
             .cast(field.dataType)
             .alias(field.name)
             for field in SCHEMAS[table]
-        ]
+        ],
+        *extra,
     )
 
 

@@ -29,7 +29,7 @@ class Store:
         self.spark = spark
         self.folder = Location(spark, folder)
         self.version = 0
-        self._added: dict[str, dict[str, list[str]]] = {}
+        self._commits: dict[str, dict] = {}
         self._parts: dict[str, list[str]] = {}
         while (entry := self._next_entry()).exists():
             self._take_in(json.loads(entry.read_text()))
@@ -37,11 +37,11 @@ class Store:
     def snapshot(self) -> "Store":
         """The store as it is now, unaffected by later commits."""
         frozen = copy.copy(self)
-        frozen._added, frozen._parts = dict(self._added), copy.deepcopy(self._parts)
+        frozen._commits, frozen._parts = dict(self._commits), copy.deepcopy(self._parts)
         return frozen
 
     def has_commit(self, name: str) -> bool:
-        return name in self._added
+        return name in self._commits
 
     def paths(self, table: str) -> list[str]:
         """The Parquet files and folders that make up a table; none if it was never written."""
@@ -56,7 +56,9 @@ class Store:
 
     def read_commit(self, name: str, table: str) -> DataFrame:
         """The rows that one commit wrote to a table."""
-        return self.spark.read.parquet(*[str(self.folder / part) for part in self._added[name][table]])
+        entry = self._commits[name]
+        paths = [str(self.folder / part) for part in entry["added"][table]]
+        return self.spark.read.schema(StructType.fromJson(entry["schemas"][table])).parquet(*paths)
 
     def commit(
         self,
@@ -73,16 +75,20 @@ class Store:
         concurrently(
             self.spark, lambda table: tables[table].write.parquet(f"{root}/{table}/{part}"), tables
         )
-        self._record(name, {table: [f"{table}/{part}"] for table in tables}, list(replace or {}))
+        self._record(
+            name=name,
+            added={table: [f"{table}/{part}"] for table in tables},
+            replaced=list(replace or {}),
+            schemas={table: rows.schema.jsonValue() for table, rows in tables.items()},
+        )
 
     def link(self, name: str, paths: Mapping[str, list[str]]) -> None:
         """Commit tables that consist of existing files, without copying them."""
         if not self.has_commit(name):
-            self._record(name, paths, list(paths))
+            self._record(name=name, added=dict(paths), replaced=list(paths))
 
-    def _record(self, name: str, added: Mapping[str, list[str]], replaced: list[str]) -> None:
-        entry = {"name": name, "added": dict(added), "replaced": replaced}
-        self._next_entry().publish_text(json.dumps(entry, indent=1))
+    def _record(self, **entry) -> None:
+        self._next_entry().publish_text(json.dumps(entry))
         self._take_in(entry)
 
     def _take_in(self, entry: dict) -> None:
@@ -90,7 +96,7 @@ class Store:
             self._parts[table] = []
         for table, parts in entry["added"].items():
             self._parts.setdefault(table, []).extend(parts)
-        self._added[entry["name"]] = entry["added"]
+        self._commits[entry["name"]] = entry
         self.version += 1
 
     def _next_entry(self) -> Location:

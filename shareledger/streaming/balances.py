@@ -1,7 +1,6 @@
 """Streaming sums over all trades so far: positions, and each issuer's room to issue more.
 
-Spark keeps the sums as state and emits those that a batch changed. A trade counts however late it
-is, so there is no watermark.
+A trade counts however late it is, so there is no watermark.
 """
 
 from pyspark.sql import DataFrame
@@ -10,19 +9,20 @@ from pyspark.sql import functions as F
 from shareledger.plans.positions import (
     POSITION_KEY,
     issue_totals,
-    issuer_positions,
+    issuer_trades,
     label_positions,
     movements,
 )
 from shareledger.sources.keyed import DELETED, KeyedTable, commit_upserts
 from shareledger.sources.ledger import Ledger
+from shareledger.sources.scratch import materialize
 from shareledger.streaming.base import StoreJob
 
 
 class Positions(StoreJob):
     """Keeps a stored table equal to `current_positions` over the trades so far."""
 
-    output_mode = "update"
+    stateful = True
 
     def __init__(self, ledger: Ledger, out_dir: str):
         super().__init__(ledger, out_dir)
@@ -41,9 +41,11 @@ class Positions(StoreJob):
 
 
 class AuthorizedHeadroom(StoreJob):
-    """Keeps, per stock, how many more shares its latest open authorization leaves to issue."""
+    """Keeps, per stock, how many more shares its latest open authorization leaves to issue.
 
-    output_mode = "update"
+    The published table holds the sums so far, so it needs no state beside it. That leaves Spark
+    free to split a hot stock in the join to the issuers, which it does not in a stateful query.
+    """
 
     def __init__(self, ledger: Ledger, out_dir: str):
         super().__init__(ledger, out_dir)
@@ -54,19 +56,24 @@ class AuthorizedHeadroom(StoreJob):
         self.headroom = KeyedTable(self.store, "headroom", ["stock_id"], columns)
 
     def transform(self, arriving: DataFrame) -> DataFrame:
-        # A stream's joins are not split for hot keys, so this one is on holder and stock together.
-        own = movements(arriving).join(issuer_positions(self.ledger), POSITION_KEY)
-        trades = own.withColumnRenamed("shareholder_id", "issuer_id")
-        return trades.groupBy("stock_id").agg(*issue_totals())
+        return issuer_trades(self.ledger.with_tables(trade=arriving)).select(
+            "stock_id", "issuer_id", "buyer_id", "seller_id", "shares"
+        )
 
     def commit(self, batch: DataFrame, name: str) -> None:
+        flows = materialize(batch.groupBy("stock_id").agg(*issue_totals()))
+        before = self.headroom.read().join(flows, "stock_id", "left_semi").select(*flows.columns)
         limits = (
             self.ledger.shares_authorized.filter(F.col("time_end").isNull())
             .groupBy("stock_id")
             .agg(F.max_by("authorized", "time_start").alias("authorized"))
         )
-        changed = batch.join(limits, "stock_id", "left").withColumn(
-            "headroom", F.col("authorized") + F.col("bought_back") - F.col("issued")
+        changed = (
+            before.unionByName(flows)
+            .groupBy("stock_id")
+            .agg(F.sum("issued").alias("issued"), F.sum("bought_back").alias("bought_back"))
+            .join(limits, "stock_id", "left")
+            .withColumn("headroom", F.col("authorized") + F.col("bought_back") - F.col("issued"))
         )
         commit_upserts(self.store, name, {self.headroom: changed})
 

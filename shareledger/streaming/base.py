@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shareledger.session import STREAMING_DEFAULTS, apply_defaults
 from shareledger.sources.ledger import Ledger
 from shareledger.sources.scratch import materialize
 from shareledger.sources.store import Store
@@ -32,6 +33,7 @@ class StreamJob(ABC):
 
     def start(self, arriving: DataFrame, **trigger) -> StreamingQuery:
         """Start on a streaming DataFrame. `trigger` is as for `DataStreamWriter.trigger`."""
+        apply_defaults(self.spark, STREAMING_DEFAULTS)
         writer = self.writer(arriving).option("checkpointLocation", f"{self.out_dir}/checkpoint")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -44,7 +46,8 @@ class StreamJob(ABC):
 class StoreJob(StreamJob):
     """A `StreamJob` that turns each batch into one commit to the `Store` in its folder."""
 
-    output_mode = "append"
+    # Whether `transform` aggregates, so that Spark keeps state and emits the rows that changed.
+    stateful = False
 
     def __init__(self, ledger: Ledger, out_dir: str):
         super().__init__(ledger, out_dir)
@@ -59,12 +62,13 @@ class StoreJob(StreamJob):
         """Commit one batch of transformed rows to the store under `name`."""
 
     def writer(self, arriving: DataFrame) -> DataStreamWriter:
-        changes = self.transform(arriving)
-        return changes.writeStream.outputMode(self.output_mode).foreachBatch(self._take_batch)
-
-    def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Every batch is computed exactly once, even one that was committed just before a stop and
-        # is now delivered again: Spark saves its own state only as the rows are computed.
-        rows, name = materialize(batch, self.spark), f"batch-{batch_id}"
-        if not self.store.has_commit(name):
-            self.commit(rows, name)
+        changes = self.transform(arriving).writeStream
+        return changes.outputMode("update" if self.stateful else "append").foreachBatch(self._take)
+
+    def _take(self, batch: DataFrame, batch_id: int) -> None:
+        if self.stateful:
+            # Spark saves its state as the rows are computed. That must happen exactly once, even
+            # for a batch that was committed just before a stop and is now delivered again.
+            batch = materialize(batch, self.spark)
+        if not self.store.has_commit(name := f"batch-{batch_id}"):
+            self.commit(batch, name)

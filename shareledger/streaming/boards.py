@@ -23,7 +23,7 @@ class LatestPrices(StoreJob):
     """
 
     source_table = "stock_price"
-    output_mode = "update"
+    stateful = True
 
     def __init__(self, ledger: Ledger, out_dir: str):
         super().__init__(ledger, out_dir)
@@ -56,7 +56,7 @@ class DailyVolumeLeaders(StoreJob):
     so all volumes are stored and the days that a batch touches are ranked again.
     """
 
-    output_mode = "update"
+    stateful = True
 
     def __init__(self, ledger: Ledger, out_dir: str):
         super().__init__(ledger, out_dir)
@@ -83,7 +83,7 @@ class DailyVolumeLeaders(StoreJob):
         first, last = (F.date_from_unix_date(F.lit(span[end])) for end in ("first", "last"))
 
         def on_those_days(table: KeyedTable) -> DataFrame:
-            within_span = table.read(where=F.col("trade_date").between(first, last))
+            within_span = table.read().filter(F.col("trade_date").between(first, last))
             return within_span.join(days, _EXCHANGE_DAY, "left_semi")
 
         unchanged = on_those_days(self.volumes).join(batch, _VOLUME_KEY, "left_anti")

@@ -22,6 +22,8 @@ from shareledger.sources.ledger import Ledger
 from shareledger.sources.scratch import materialize
 from shareledger.streaming.base import StoreJob, StreamJob
 
+_DEAL = ["stock_id", "shares", "seller_id", "buyer_id"]
+
 
 class BlockTrades(StreamJob):
     """Appends a labelled notice for each block trade."""
@@ -50,31 +52,46 @@ class RoundTrips(StoreJob):
         earlier = self.store.read("seen", batch.schema).filter(
             F.col("transaction_time").between(*span)
         )
-        trades = union_all([batch.withColumn("is_new", F.lit(True)), earlier])
-        self.store.commit(name, append={"seen": batch, "alerts": self._new_pairs(trades)})
-
-    def _new_pairs(self, trades: DataFrame) -> DataFrame:
-        """Round trips with at least one new trade. Only trades in adjacent time slots meet."""
-        slot = slot_of("transaction_time", self.minutes)
-        outward = trades.withColumn("slot", F.explode(F.array(slot, slot + 1)))
-        back = trades.select(
+        self.store.commit(name, append={"seen": batch, "alerts": self._new_pairs(batch, earlier)})
+
+    def _new_pairs(self, batch: DataFrame, earlier: DataFrame) -> DataFrame:
+        """The round trips with a trade in `batch`. A trade meets only the slots within its reach."""
+        reach = timedelta(minutes=self.minutes)
+        time, trade = F.col("transaction_time"), F.struct("transaction_time", "trade_id")
+
+        def slot(at: Column) -> Column:
+            return slot_of(at, 2 * self.minutes)
+
+        new = batch.select(
+            *_DEAL,
+            F.explode(F.array(slot(time - reach), slot(time + reach))).alias("slot"),
+            trade.alias("new"),
+        )
+        mirrored = union_all([batch, earlier.withColumn("seen_before", F.lit(True))]).select(
             "stock_id",
             "shares",
-            slot.alias("slot"),
             F.col("buyer_id").alias("seller_id"),
             F.col("seller_id").alias("buyer_id"),
-            F.struct("trade_id", "transaction_time", "is_new").alias("back"),
+            slot(time).alias("slot"),
+            trade.alias("other"),
+            "seen_before",
         )
-        there, returned = F.col("transaction_time"), F.col("back.transaction_time")
-        deal = ["stock_id", "shares", "seller_id", "buyer_id"]
+        # Two new trades meet twice, so only the meeting in the order of their times counts.
+        new_is_first = F.col("new.transaction_time") < F.col("other.transaction_time")
+        there, back = F.least("new", "other"), F.greatest("new", "other")
+        left, returned = there["transaction_time"], back["transaction_time"]
+        seller, buyer = F.col("seller_id"), F.col("buyer_id")
         return (
-            outward.join(back, [*deal, "slot"])
-            .filter(F.col("is_new") | F.col("back.is_new"))
-            .filter((returned > there) & (returned <= there + timedelta(minutes=self.minutes)))
+            new.join(mirrored, [*_DEAL, "slot"])
+            .filter(new_is_first | F.col("seen_before"))
+            .filter((left < returned) & (returned <= left + reach))
             .select(
-                F.col("trade_id").alias("first_trade_id"),
-                F.col("back.trade_id").alias("second_trade_id"),
-                *deal,
+                there["trade_id"].alias("first_trade_id"),
+                back["trade_id"].alias("second_trade_id"),
+                "stock_id",
+                "shares",
+                F.when(new_is_first, seller).otherwise(buyer).alias("seller_id"),
+                F.when(new_is_first, buyer).otherwise(seller).alias("buyer_id"),
             )
         )
 
@@ -102,11 +119,7 @@ class TradingSessions(StoreJob):
         return on_exchange(arriving).select("buyer_id", "seller_id", "transaction_time", "shares")
 
     def commit(self, batch: DataFrame, name: str) -> None:
-        first, last = _time_span(batch, self.gap_minutes)
-        nearby = self.sessions.read(
-            where=(F.col("session_end") >= first) & (F.col("session_start") <= last)
-        )
-        pieces = materialize(self._link(union_all([self._bursts(batch), nearby])))
+        pieces = materialize(self._link(union_all([self._nearby(batch), self._bursts(batch)])))
         merged = pieces.groupBy("shareholder_id", F.col("joined_start").alias("session_start")).agg(
             F.max("session_end").alias("session_end"),
             F.sum("trades").alias("trades"),
@@ -117,6 +130,23 @@ class TradingSessions(StoreJob):
         )
         commit_upserts(self.store, name, {self.sessions: union_all([merged, as_deletions(absorbed)])})
 
+    def _nearby(self, trades: DataFrame) -> DataFrame:
+        """The stored sessions within the gap of the span in which their holder made `trades`."""
+        gap = timedelta(minutes=self.gap_minutes)
+        spans = movements(trades).groupBy(F.col("shareholder_id").alias("holder")).agg(
+            (F.min("transaction_time") - gap).alias("first"),
+            (F.max("transaction_time") + gap).alias("last"),
+        )
+
+        def meets(first: Column, last: Column) -> Column:
+            return (F.col("session_end") >= first) & (F.col("session_start") <= last)
+
+        in_batch_span = meets(*_time_span(trades, self.gap_minutes))
+        in_own_span = (F.col("shareholder_id") == F.col("holder")) & meets(F.col("first"), F.col("last"))
+        return self.sessions.read(
+            lambda stored: stored.filter(in_batch_span).join(spans, in_own_span, "left_semi")
+        )
+
     def _bursts(self, trades: DataFrame) -> DataFrame:
         """One row per holder and slot as long as the gap, since no session ends inside a slot.
 

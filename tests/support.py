@@ -1,7 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+import os
 from collections.abc import Iterable, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -9,12 +11,51 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shareledger import Ledger
 from shareledger.sources.schemas import SCHEMAS
+from shareledger.sources.store import Store
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict):
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at(monkeypatch, commit: str, *, just_after: bool = False):
+    """Expect a job to be killed once it has written a commit's rows, or just after the commit."""
+    record = Store._record
+
+    def record_or_stop(store, **entry):
+        if not entry["name"].endswith(commit):
+            return record(store, **entry)
+        if just_after:
+            record(store, **entry)
+        raise Stop("stopped on purpose")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(Store, "_record", record_or_stop)
+        yield
 
 
 def _typed(value, kind: pa.DataType):
@@ -44,13 +85,28 @@ def ledger_of(spark: SparkSession, **tables: Iterable) -> Ledger:
 
 
 def write_ledger(folder: Path, **tables: Iterable) -> str:
-    """Write a ledger folder; the tables that aren't given are empty."""
+    """Write the tables that a ledger folder still lacks; those that aren't given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, schema in SCHEMAS.items():
-        pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
+        if not (path := folder / f"{name}.parquet").exists():
+            pq.write_table(arrow_table(schema, tables.get(name, [])), path)
     return str(folder)
 
 
+def write_files(folder: Path, table: str, *batches: Iterable) -> None:
+    """Add a file per batch to a folder, each dated later than those before it."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for number, batch in enumerate(batches, len(list(folder.iterdir()))):
+        path = folder / f"{number}.parquet"
+        pq.write_table(arrow_table(SCHEMAS[table], batch), path)
+        os.utime(path, (path.stat().st_atime, path.stat().st_mtime + number))
+
+
+def read_tables(ledger_dir: str) -> dict[str, list[dict]]:
+    """The rows of a ledger folder that has taken no changes, read without Spark."""
+    return {name: pq.read_table(f"{ledger_dir}/{name}.parquet").to_pylist() for name in SCHEMAS}
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 

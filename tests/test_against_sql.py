@@ -1,10 +1,13 @@
 """Every job whose result SQL can state returns exactly what DuckDB makes of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shareledger.changes import holders_sql, ids_sql, listings_sql, splits_sql, stocks_sql
 from shareledger.jobs import changes, maintenance, publishing, reports, streams
 from shareledger.maintenance import price_history_sql, repairs_sql
+from shareledger.operators.ordered import MIN_SEGMENT_ROWS
 from shareledger.plans import (
     accounts_sql,
     audits_sql,
@@ -18,7 +21,7 @@ from shareledger.plans import (
     valuation_sql,
 )
 from shareledger.streaming import balances_sql, boards_sql, intake_sql, surveillance_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, settings
 
 STATEMENTS = {
     reports.current_positions: positions_sql.CURRENT_POSITIONS,
@@ -94,6 +97,23 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module", params=["sf0.001", "awkward"])
+def comparisons(request, spark, data_dir, awkward_dir):
+    """The selected jobs' comparisons on one ledger, run side by side as each mostly waits."""
+    ledger_dir = awkward_dir if request.param == "awkward" else str(data_dir / request.param)
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+
+    def compare(job):
+        assert_matches_sql(job(spark, ledger_dir), STATEMENTS[job], ledger_dir)
+
+    # On the awkward ledger, small groups are cut into segments as if they were huge.
+    segment_rows = {MIN_SEGMENT_ROWS: 10} if request.param == "awkward" else {}
+    with settings(spark, segment_rows), ThreadPoolExecutor(6) as pool:
+        jobs = [case["job"] for case in selected if case["comparisons"] == request.param]
+        yield {job: pool.submit(compare, job) for job in jobs}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_its_statement(spark, sample_dir, job):
-    assert_matches_sql(job(spark, sample_dir), STATEMENTS[job], sample_dir)
+def test_job_matches_its_statement(comparisons, job):
+    comparisons[job].result()
