@@ -42,7 +42,8 @@ def _high_water_mark(ledger: Ledger, series: str) -> DataFrame:
     register = next(iter(ID_COLUMNS[series]))
     ids = union_all(
         ledger[table].select(
-            F.greatest(F.lit(None), *columns).alias("id"), F.lit(table == register).alias("registered")
+            F.greatest(F.lit(None), *columns).alias("id"),
+            F.lit(table == register).alias("registered"),
         )
         for table, columns in ID_COLUMNS[series].items()
     )

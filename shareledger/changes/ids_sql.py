@@ -14,7 +14,8 @@ HIGHEST_STOCK_ID = """coalesce(greatest(
 HIGHEST_TRADE_ID = "(SELECT coalesce(max(trade_id), 0) FROM trade)"
 
 KEY_HIGH_WATER_MARKS = f"""
-SELECT 'shareholder_id' AS key_name, max(shareholder_id) AS max_id, {HIGHEST_HOLDER_ID} + 1 AS next_id
+SELECT 'shareholder_id' AS key_name, max(shareholder_id) AS max_id,
+       {HIGHEST_HOLDER_ID} + 1 AS next_id
 FROM shareholder
 UNION ALL SELECT 'stock_id', max(stock_id), {HIGHEST_STOCK_ID} + 1 FROM stock_listing
 UNION ALL SELECT 'trade_id', max(trade_id), {HIGHEST_TRADE_ID} + 1 FROM trade

@@ -59,7 +59,13 @@ def replay_journal(store: Store, as_of: datetime) -> DataFrame:
         union_all([registered, created, listed, split])
         .join(distinct_requests(queue, "kind"), "request_id")
         .select(
-            "request_id", "kind", "status", "shareholder_id", "stock_id", "stock_ex_id", "new_trades"
+            "request_id",
+            "kind",
+            "status",
+            "shareholder_id",
+            "stock_id",
+            "stock_ex_id",
+            "new_trades",
         )
     )
 
@@ -103,7 +109,9 @@ def _create_stocks(ledger: Ledger, registered: DataFrame, as_of: datetime) -> Ch
         stocks.stock_status(skipped=declares & stocks.has_stock()),
         F.when(declares, moment(as_of)).otherwise(moment(midnight(as_of))),
     )
-    return replace(change, records={TENURES: _tenures(ledger, change.outcomes.filter(is_applied()))})
+    return replace(
+        change, records={TENURES: _tenures(ledger, change.outcomes.filter(is_applied()))}
+    )
 
 
 def _list(ledger: Ledger, registered: DataFrame, tenures: DataFrame, as_of: datetime) -> ChangeSet:

@@ -7,7 +7,8 @@ def _outcomes(proposals: str, status: str, time_start: str) -> str:
     return f"""
 WITH {REQUEST}, proposal AS ({proposals}), decided AS (
   SELECT proposal.*,
-         if(listed.stock_id IS NOT NULL OR request_id > min(request_id) FILTER (fault IS NULL) OVER (
+         if(listed.stock_id IS NOT NULL
+            OR request_id > min(request_id) FILTER (fault IS NULL) OVER (
               PARTITION BY proposal.stock_id, proposal.stock_ex_id), 'duplicate', NULL) AS repeated,
          {status} AS status
   FROM proposal LEFT JOIN stock_listing AS listed USING (stock_id, stock_ex_id)
@@ -41,7 +42,8 @@ _BY_NAMES = """
   SELECT request_id, stock_symbol, price, min(company.stock_id) AS stock_id,
          min(venue.stock_ex_id) AS stock_ex_id,
          CASE WHEN count(*) > 1 THEN 'ambiguous'
-              WHEN count(company.stock_id) * count(venue.stock_ex_id) = 0 THEN 'not_found' END AS fault
+              WHEN count(company.stock_id) * count(venue.stock_ex_id) = 0 THEN 'not_found'
+         END AS fault
   FROM request LEFT JOIN company ON company.name = company_name
   LEFT JOIN stock_exchange AS venue ON venue.name = exchange_name
   WHERE kind = 'list_at_price' GROUP BY ALL

@@ -93,5 +93,8 @@ def settle(
     """
     if new_id:
         decided = assign_keys(decided, ["request_id"], after, new_id, where=is_applied())
-    shown = [name if name in always else F.when(is_applied(), F.col(name)).alias(name) for name in details]
+    shown = [
+        name if name in always else F.when(is_applied(), F.col(name)).alias(name)
+        for name in details
+    ]
     return materialize(decided.select("request_id", "status", *shown))

@@ -9,7 +9,10 @@ def _with_booked(kind: str, valid: str, buyer: str, seller: str) -> str:
     return f"""{WITH_POSITIONS}, {REQUEST}, accepted AS (
   SELECT DISTINCT ON (stock_id) stock_id, request_id, factor
   FROM request JOIN (FROM stats QUALIFY count(*) OVER (PARTITION BY stock_id) = 1) USING (stock_id)
-  WHERE kind = '{kind}' AND {valid} ORDER BY request_id
+  WHERE kind = '{kind}' AND {valid} AND NOT EXISTS (
+    FROM positions WHERE positions.stock_id = request.stock_id
+      AND abs(round(shares * (factor - 1), 4)) >= 100000000000000)
+  ORDER BY request_id
 ), booked AS (
   SELECT {HIGHEST_TRADE_ID} + row_number() OVER (ORDER BY stock_id, shareholder_id) AS trade_id,
          request_id, stock_id, TIMESTAMP '2024-06-01 12:34:56' AS transaction_time,
@@ -26,9 +29,13 @@ _BOOKED = " SELECT * FROM booked"
 
 SPLIT_TRADES = _with_booked("split", _FITS_AFTER, "shareholder_id", "issuer_id") + _BOOKED
 
-SPLIT_TRADES_AS_WRITTEN = _with_booked("split", _FITS_BEFORE, "shareholder_id", "stock_id") + _BOOKED
+SPLIT_TRADES_AS_WRITTEN = (
+    _with_booked("split", _FITS_BEFORE, "shareholder_id", "stock_id") + _BOOKED
+)
 
-REVERSE_SPLIT_TRADES = _with_booked("reverse_split", _MERGES, "issuer_id", "shareholder_id") + _BOOKED
+REVERSE_SPLIT_TRADES = (
+    _with_booked("reverse_split", _MERGES, "issuer_id", "shareholder_id") + _BOOKED
+)
 
 REVERSE_SPLIT_TRADES_AS_WRITTEN = (
     _with_booked("reverse_split", _MERGES, "stock_id", "shareholder_id") + _BOOKED

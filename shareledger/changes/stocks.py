@@ -45,7 +45,7 @@ def declare_stock(ledger: Ledger, requests: DataFrame, as_of: datetime) -> Chang
 
 
 def look_up_company(ledger: Ledger, requests: DataFrame) -> DataFrame:
-    """Add how many `companies` bear the `company_name`, with the `company_id` and its `stock_id`."""
+    """Add how many `companies` bear the `company_name`, and its `company_id` and `stock_id`."""
     companies = ledger.company.select(F.col("name").alias("company_name"), "company_id", "stock_id")
     return look_up(requests, companies, ["company_name"], "companies")
 

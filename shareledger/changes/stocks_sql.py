@@ -9,13 +9,15 @@ def _outcomes(kind: str, later_checks: str, time_start: str) -> str:
 WITH {REQUEST}, matched AS (
   SELECT request_id, price, authorized, count(DISTINCT company_id) AS companies,
          min(company_id) AS company_id, min(company.stock_id) AS held,
-         count(DISTINCT currency.currency_id) AS currencies, min(currency.currency_id) AS currency_id
+         count(DISTINCT currency.currency_id) AS currencies,
+         min(currency.currency_id) AS currency_id
   FROM request LEFT JOIN company ON company.name = company_name
   LEFT JOIN currency ON currency.name = currency_name
   WHERE kind = '{kind}' GROUP BY ALL
 ), decided AS (
   SELECT *,
-         request_id > min(request_id) FILTER (currencies <= 1) OVER (PARTITION BY company_id) AS late,
+         request_id > min(request_id) FILTER (currencies <= 1) OVER (PARTITION BY company_id)
+           AS late,
          CASE WHEN companies = 0 THEN 'not_found' WHEN companies > 1 THEN 'ambiguous'
               {later_checks} ELSE 'applied' END AS status
   FROM matched

@@ -33,7 +33,9 @@ def _argument_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=inspect.getdoc(job))
         _, folder, *options = inspect.signature(job).parameters.values()
         command.add_argument("folder", metavar=folder.name.upper())
-        command.add_argument("--result", help="new folder for the result; else its first rows print")
+        command.add_argument(
+            "--result", help="new folder for the result; else its first rows print"
+        )
         for option in options:
             command.add_argument(
                 "--" + option.name.replace("_", "-"),

@@ -176,7 +176,7 @@ def request_journal_replay(
 def ledger_roundtrip(
     spark: SparkSession, ledger_dir: str, *, out_dir: str | None = None, as_of: datetime = RUN_TIME
 ) -> DataFrame:
-    """Save a full copy of the ledger, commit the splits into it, and return its stock statistics."""
+    """Save a full copy of the ledger, commit the splits to it, and return its stock statistics."""
     source, copy_dir = Ledger.load(spark, ledger_dir), output_folder(spark, out_dir)
     source.save(copy_dir)
     apply_once(

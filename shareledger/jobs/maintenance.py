@@ -54,14 +54,20 @@ def price_history_merge(
     return Ledger.in_store(store).stock_price
 
 
-def load_trade_files(spark: SparkSession, files_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def load_trade_files(
+    spark: SparkSession, files_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
     """Load the new text files of trades in a folder, and return all trades loaded so far."""
     load = trade_files.TradeFileLoad(Ledger.of(spark), output_folder(spark, out_dir))
     return load.catch_up(trade_files.arriving_lines(spark, files_dir))
 
 
-def merge_positions(spark: SparkSession, batch_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def merge_positions(
+    spark: SparkSession, batch_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
     """Merge a Parquet folder of new trades into the stored positions, once, and return those."""
     table = PositionTable(spark, output_folder(spark, out_dir))
-    table.merge(str(Location(spark, batch_dir)), spark.read.schema(SCHEMAS["trade"]).parquet(batch_dir))
+    table.merge(
+        str(Location(spark, batch_dir)), spark.read.schema(SCHEMAS["trade"]).parquet(batch_dir)
+    )
     return table.read()

@@ -58,7 +58,7 @@ def ledger_scan(spark: SparkSession, ledger_dir: str, *, out_dir: str | None = N
 def approx_active_traders(
     spark: SparkSession, ledger_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Store a sketch of each exchange's traders per day, and estimate monthly figures from those."""
+    """Store a daily sketch of each exchange's traders, and estimate monthly figures from those."""
     daily = {"daily_traders": sketches.daily_trader_sketches(Ledger.load(spark, ledger_dir))}
     stored = publish_missing(spark, daily, output_folder(spark, out_dir))
     return sketches.approx_active_traders(stored["daily_traders"])

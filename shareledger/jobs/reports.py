@@ -17,6 +17,7 @@ from shareledger.plans import (
     ownership,
     positions,
     sketches,
+    split_history,
     trading,
     valuation,
 )
@@ -180,6 +181,16 @@ def shareholder_base_changes(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return capital.shareholder_base_changes(Ledger.load(spark, ledger_dir))
 
 
+def past_splits(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """The splits and reverse splits that the trades show, with their factors."""
+    return split_history.past_splits(Ledger.load(spark, ledger_dir))
+
+
+def split_adjusted_prices(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Every posted price restated per share of today, so that histories don't jump at splits."""
+    return split_history.split_adjusted_prices(Ledger.load(spark, ledger_dir))
+
+
 def portfolio_valuation(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """What each shareholder's holdings are worth at current prices."""
     return valuation.portfolio_valuation(Ledger.load(spark, ledger_dir))
@@ -260,6 +271,11 @@ def ledger_reference_audit(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return audits.ledger_reference_audit(Ledger.load(spark, ledger_dir))
 
 
+def holder_register_audit(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """The holders whose shareholder, person and company rows don't fit together."""
+    return audits.holder_register_audit(Ledger.load(spark, ledger_dir))
+
+
 def validity_interval_audit(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """The authorization and price histories whose intervals don't fit together."""
     return audits.validity_interval_audit(Ledger.load(spark, ledger_dir))

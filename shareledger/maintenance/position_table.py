@@ -9,7 +9,9 @@ from shareledger.sources.keyed import KeyedTable, as_deletions, commit_upserts
 from shareledger.sources.scratch import materialize
 from shareledger.sources.store import Store
 
-_COLUMNS = "shareholder_id bigint, stock_id bigint, shares decimal(28,4), last_trade_time timestamp_ntz"
+_COLUMNS = (
+    "shareholder_id bigint, stock_id bigint, shares decimal(28,4), last_trade_time timestamp_ntz"
+)
 
 
 class PositionTable:

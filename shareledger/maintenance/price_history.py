@@ -30,7 +30,7 @@ def price_updates(ledger: Ledger) -> DataFrame:
 
 
 def merged_price_history(ledger: Ledger) -> DataFrame:
-    """The distinct price rows after each update has closed its listing's open rows and opened one."""
+    """The distinct price rows once each update has closed its listing's open rows and added one."""
     updates = materialize(price_updates(ledger))
     closings = updates.select(*LISTING_KEY, F.col("time_start").alias("superseded_at"))
     earlier = ledger.stock_price.join(closings, LISTING_KEY, "left").withColumn(

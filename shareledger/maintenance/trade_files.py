@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, LongType, StructField, StructType
 
-from shareledger.sources.ledger import Ledger
 from shareledger.sources.schemas import SCHEMAS
 from shareledger.sources.scratch import materialize
 from shareledger.streaming.base import StoreJob

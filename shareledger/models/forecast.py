@@ -42,7 +42,7 @@ def volume_forecast(ledger: Ledger, month: date) -> DataFrame:
 
 
 def _examples(ledger: Ledger, month: date) -> DataFrame:
-    """Per stock and `target` month, counted from `month`, its volume and its history before that."""
+    """Per stock and `target` month, counted from `month`: its volume and its history until then."""
     day = day_of("transaction_time")
     offset = (F.year(day) - month.year) * 12 + F.month(day) - month.month
     monthly = (

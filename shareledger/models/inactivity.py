@@ -25,7 +25,9 @@ def holder_inactivity_risk(ledger: Ledger, cutoff: date, months: int = 3) -> Dat
     """
     past, inactive = F.col("is_past"), F.col("went_inactive")
     examples, counts = materialize_measuring(
-        _examples(ledger, cutoff, months), past=F.count_if(past), inactive=F.count_if(past & inactive)
+        _examples(ledger, cutoff, months),
+        past=F.count_if(past),
+        inactive=F.count_if(past & inactive),
     )
     examples = examples.withColumns(
         {"features": array_to_vector(F.col("history")), "label": inactive.cast("double")}
@@ -45,7 +47,10 @@ def _examples(ledger: Ledger, cutoff: date, months: int) -> DataFrame:
     """Per person, at the cut-off and at the one before: its `history`, and what it did next."""
     days = (
         movements(on_exchange(ledger.trade))
-        .select(F.col("shareholder_id").alias("direct_holder_id"), day_of("transaction_time").alias("day"))
+        .select(
+            F.col("shareholder_id").alias("direct_holder_id"),
+            day_of("transaction_time").alias("day"),
+        )
         .withColumn("is_past", F.explode(F.array(F.lit(True), F.lit(False))))
     )
 

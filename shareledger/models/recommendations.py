@@ -77,7 +77,9 @@ def _first_purchases(ledger: Ledger, learn_before: date) -> DataFrame:
         .join(ledger.direct_holder, "direct_holder_id", "left_semi")
     )
     order = ["first_bought", "stock_id"]
-    return materialize(running(materialize(firsts), ["direct_holder_id"], order, turn=total(F.lit(1))))
+    return materialize(
+        running(materialize(firsts), ["direct_holder_id"], order, turn=total(F.lit(1)))
+    )
 
 
 def _companions(bought: DataFrame) -> DataFrame:

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from shareledger.operators.keys import assign_keys
 from shareledger.plans.selections import market_trades
-from shareledger.session import parallelism
+from shareledger.session import concurrently, parallelism
 from shareledger.sources.ledger import Ledger
 from shareledger.sources.scratch import materialize, materialize_counting
 
 _HABITS = ["purchases", "stocks", "mean_shares"]
-_SEEDINGS = 20
+_SEEDINGS = 3
 
 
 def holder_segments(ledger: Ledger, segments: int = 5, seed: int = 0) -> DataFrame:
@@ -28,7 +28,8 @@ def holder_segments(ledger: Ledger, segments: int = 5, seed: int = 0) -> DataFra
     else:
         features = _standardised(habits)
         # Seeding draws rows by their place in a partition, so that place is made repeatable.
-        ordered = points.repartition(parallelism(ledger.spark), *_HABITS).sortWithinPartitions(_HABITS)
+        spread = points.repartition(parallelism(ledger.spark), *_HABITS)
+        ordered = spread.sortWithinPartitions(*_HABITS)
         model = _fit(ordered.withColumn("features", features), segments, seed)
         labelled = model.transform(habits.withColumn("features", features))
     return labelled.select(*habits.columns, F.col("segment").cast("int"))
@@ -59,11 +60,14 @@ def _standardised(habits: DataFrame) -> Column:
 
 
 def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
-    """Fit k-means, seeding it afresh in the rare case that a segment ends up empty."""
-    for attempt in range(_SEEDINGS):
-        model = KMeans(
-            k=segments, seed=seed + attempt, weightCol="count", predictionCol="segment"
-        ).fit(points)
-        if all(model.summary.clusterSizes):
-            break
-    return model
+    """The best of a few k-means fits, as one seeding can settle badly or leave a segment empty."""
+
+    def fit(attempt: int) -> KMeansModel:
+        k_means = KMeans(k=segments, seed=seed + attempt, weightCol="count")
+        return k_means.setPredictionCol("segment").fit(points)
+
+    def shortfall(model: KMeansModel) -> tuple[int, float]:
+        # Costs that differ only by the order of summing count as equal, so a rerun picks alike.
+        return list(model.summary.clusterSizes).count(0), float(f"{model.summary.trainingCost:.6g}")
+
+    return min(concurrently(points.sparkSession, fit, range(_SEEDINGS)), key=shortfall)

@@ -30,7 +30,8 @@ def with_version_in_force(
 
     A version is in force from its `time_start` until just before its `time_end`, or for ever if
     that is null. Of several, the latest start wins and then the highest value. Without one, both
-    columns are null. `row_id` must be non-null and tell apart rows with the same keys and time.
+    columns are null. `row_id` is a non-null column by which many rows with the same keys and time
+    can be spread over tasks.
     """
     keys = list(keys)
     versions = history.filter(_ends_after(F.col("time_end"), F.col("time_start"))).select(

@@ -124,7 +124,9 @@ class Segments:
         carried = self._carried(rows, measures)
         return _join_bounded(within, carried, segment, "left").select(*kept, *combined)
 
-    def running_again(self, rows: DataFrame, order: Sequence[str], **measures: Running) -> DataFrame:
+    def running_again(
+        self, rows: DataFrame, order: Sequence[str], **measures: Running
+    ) -> DataFrame:
         """A further pass, in any `order`, over what an earlier pass made of the same groups.
 
         If no group had to be cut, the rows are where they belong already and are not shuffled.

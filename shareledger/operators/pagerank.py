@@ -63,7 +63,9 @@ def _bundles(links: DataFrame, nodes: DataFrame) -> DataFrame:
     moves = links.join(nodes, "source").withColumns(
         {"weight": F.col("count") / F.col("outgoing"), "stay": F.lit(False)}
     )
-    stays = nodes.withColumns({"target": F.col("source"), "weight": F.lit(0.0), "stay": F.lit(True)})
+    stays = nodes.withColumns(
+        {"target": F.col("source"), "weight": F.lit(0.0), "stay": F.lit(True)}
+    )
     bundle = F.pmod(F.xxhash64("target"), F.ceil((F.col("targets") + 1) / _LINKS_PER_BUNDLE))
     link = F.struct("target", "weight", "stay", (F.col("outgoing") == 0).alias("dead_end"))
     return (

@@ -18,7 +18,6 @@ from shareledger.plans.positions import (
 )
 from shareledger.plans.selections import TRADE_ORDER
 from shareledger.sources.ledger import Ledger
-from shareledger.sources.scratch import materialize
 
 
 def _accounts(trades: DataFrame) -> Segments:

@@ -19,7 +19,8 @@ WITH change AS (
 HOLDER_STATEMENTS = f"{WITH_STATEMENT_LINES} SELECT * FROM line"
 
 SHORT_POSITION_SPELLS = f"""{WITH_STATEMENT_LINES}, marked AS (
-  SELECT line.*, row_number() OVER account AS step, lead(transaction_time) OVER account AS next_time,
+  SELECT line.*, row_number() OVER account AS step,
+         lead(transaction_time) OVER account AS next_time,
          count(*) FILTER (balance >= 0) OVER account AS spell
   FROM line JOIN company USING (stock_id) WHERE shareholder_id <> company_id
   WINDOW account AS (PARTITION BY shareholder_id, stock_id ORDER BY transaction_time, trade_id)

@@ -7,10 +7,10 @@ from shareledger.functions.decimals import SHARE_TOTAL, or_zero
 from shareledger.functions.times import month_of
 from shareledger.operators.joins import union_all
 from shareledger.operators.ordered import previous, running
-from shareledger.plans.positions import balances, issuers
+from shareledger.plans.positions import balances, issuers, nonzero_balances
 from shareledger.plans.selections import LISTING_KEY
 from shareledger.sources.ledger import Ledger
-from shareledger.sources.schemas import LEDGER_SCHEMAS
+from shareledger.sources.schemas import COMPANY, DIRECT_HOLDER, LEDGER_SCHEMAS
 from shareledger.sources.scratch import materialize
 
 # Per table, the columns that hold ids, and the table whose rows those ids should name.
@@ -69,7 +69,9 @@ def ledger_reference_audit(ledger: Ledger) -> DataFrame:
             )
             for column, target in FOREIGN_KEYS[table].items()
         ]
-        return ledger[table].select(F.lit(table).alias("table_name"), F.inline(F.array(*per_column)))
+        return ledger[table].select(
+            F.lit(table).alias("table_name"), F.inline(F.array(*per_column))
+        )
 
     known = union_all(
         ledger[table].select(F.lit(table).alias("target"), F.col(column).alias("missing_id"))
@@ -85,6 +87,35 @@ def ledger_reference_audit(ledger: Ledger) -> DataFrame:
     )
 
 
+def holder_register_audit(ledger: Ledger) -> DataFrame:
+    """The holders whose rows in `shareholder`, `direct_holder` and `company` don't fit together.
+
+    A holder should have a shareholder row and one more, in the table that its type names. `fault`
+    is the first that holds of "unregistered", "person_and_company", "no_details", which is what
+    deleting a person leaves behind, and "wrong_type". `positions` counts what it holds or owes.
+    """
+    people = ledger.direct_holder.select(
+        F.col("direct_holder_id").alias("shareholder_id"), F.lit(DIRECT_HOLDER).alias("person")
+    )
+    companies = ledger.company.select(
+        F.col("company_id").alias("shareholder_id"), F.lit(COMPANY).alias("company")
+    )
+    detailed_as = F.coalesce("person", "company")
+    fault = (
+        F.when(F.col("type").isNull(), "unregistered")
+        .when(F.col("person").isNotNull() & F.col("company").isNotNull(), "person_and_company")
+        .when(detailed_as.isNull(), "no_details")
+        .when(detailed_as != F.col("type"), "wrong_type")
+    )
+    return (
+        ledger.shareholder.join(people, "shareholder_id", "full")
+        .join(companies, "shareholder_id", "full")
+        .filter(fault.isNotNull())
+        .join(nonzero_balances(ledger).groupBy("shareholder_id").count(), "shareholder_id", "left")
+        .select("shareholder_id", "type", fault.alias("fault"), or_zero("count").alias("positions"))
+    )
+
+
 def validity_interval_audit(ledger: Ledger) -> DataFrame:
     """Authorization and price histories with gaps, overlaps, reversed rows or not one open row."""
     histories = union_all(
@@ -118,7 +149,7 @@ def _history_faults(ledger: Ledger, table: str, keys: list[str], value: str) ->
 
 
 def share_reconciliation(ledger: Ledger) -> DataFrame:
-    """Each stock's outstanding shares, split by who has them: registered, unregistered or nobody."""
+    """Each stock's outstanding shares, by who has them: registered holders, others or nobody."""
     shares = F.col("shares")
 
     def shares_where(condition: Column) -> Column:

@@ -35,9 +35,25 @@ LEDGER_REFERENCE_AUDIT = "\nUNION ALL\n".join(
     for table, column in (name.split(".") for name in columns.split())
 )
 
+HOLDER_REGISTER_AUDIT = f"""{WITH_POSITIONS}, holder AS (
+  SELECT shareholder_id, max(type) AS type, count(detail) AS details, max(detail) AS detail
+  FROM (SELECT shareholder_id, type, NULL AS detail FROM shareholder
+        UNION ALL SELECT direct_holder_id, NULL, 'Direct_Holder' FROM direct_holder
+        UNION ALL SELECT company_id, NULL, 'Company' FROM company)
+  GROUP BY shareholder_id
+)
+SELECT shareholder_id, type,
+       CASE WHEN type IS NULL THEN 'unregistered' WHEN details = 2 THEN 'person_and_company'
+            WHEN details = 0 THEN 'no_details' WHEN detail <> type THEN 'wrong_type' END AS fault,
+       (SELECT count(*) FROM balance
+        WHERE balance.shareholder_id = holder.shareholder_id AND shares <> 0) AS positions
+FROM holder WHERE fault IS NOT NULL
+"""
+
 VALIDITY_INTERVAL_AUDIT = """
 WITH version AS (
-  SELECT 'shares_authorized' AS table_name, stock_id, NULL::BIGINT AS stock_ex_id, time_start, time_end
+  SELECT 'shares_authorized' AS table_name, stock_id, NULL::BIGINT AS stock_ex_id,
+         time_start, time_end
   FROM (SELECT DISTINCT * FROM shares_authorized)
   UNION ALL
   SELECT 'stock_price', stock_id, stock_ex_id, time_start, time_end

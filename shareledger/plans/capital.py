@@ -36,7 +36,9 @@ def monthly_outstanding(ledger: Ledger) -> DataFrame:
     next_month = F.add_months("month_start", 1).cast("timestamp_ntz")
     months = (
         _every_month(ledger, flows)
-        .withColumn("outstanding", _to_date(F.col("issued") - F.col("bought_back")).cast(SHARE_TOTAL))
+        .withColumn(
+            "outstanding", _to_date(F.col("issued") - F.col("bought_back")).cast(SHARE_TOTAL)
+        )
         .withColumn("month_end", next_month - F.expr("INTERVAL 1 MICROSECOND"))
     )
     return _with_authorized(ledger, months, at="month_end", row_id="month_start").drop("month_end")

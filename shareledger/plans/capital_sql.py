@@ -13,7 +13,8 @@ _CALENDAR = """calendar AS (
 MONTHLY_OUTSTANDING = f"""
 WITH {_CALENDAR}, flow AS (
   SELECT stock_id, month_start, next_month, transaction_time >= month_start AS in_month,
-         if(seller_id = company_id, shares, 0) AS sold, if(buyer_id = company_id, shares, 0) AS bought
+         if(seller_id = company_id, shares, 0) AS sold,
+         if(buyer_id = company_id, shares, 0) AS bought
   FROM calendar JOIN trade USING (stock_id) WHERE transaction_time < next_month
 )
 SELECT stock_id, month_start, sum(if(in_month, sold, 0))::DECIMAL(28,4) AS issued,
@@ -47,6 +48,7 @@ SHAREHOLDER_BASE_CHANGES = f"""{WITH_STATEMENT_LINES}, {_CALENDAR}, standing AS
   GROUP BY calendar.stock_id, month_start, shareholder_id
 )
 SELECT stock_id, month_start, count(*) FILTER (owns) AS owners,
-       count(*) FILTER (owns AND NOT owned) AS joined, count(*) FILTER (owned AND NOT owns) AS departed
+       count(*) FILTER (owns AND NOT owned) AS joined,
+       count(*) FILTER (owned AND NOT owns) AS departed
 FROM standing GROUP BY ALL
 """

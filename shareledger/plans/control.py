@@ -142,7 +142,8 @@ def look_through_ownership(
         .select("holder_id", "company_id", weight.alias("weight"))
     )
     pair = ["direct_holder_id", "company_id"]
-    direct = links.join(ledger.direct_holder, F.col("holder_id") == F.col("direct_holder_id")).select(
+    of_people = links.join(ledger.direct_holder, F.col("holder_id") == F.col("direct_holder_id"))
+    direct = of_people.select(
         *pair, F.col("weight").alias("stake"), F.col("weight").alias("direct_stake")
     )
     by_length, reached = [direct], True

@@ -16,7 +16,8 @@ ULTIMATE_PARENTS = f"""{_WITH_STAKES}, parent AS (
   FROM company LEFT JOIN stake
     ON stake.company_id = company.company_id AND corporate AND 2 * shares > held
 ), descent AS (
-  SELECT company_id, company_id AS ultimate_parent_id, 0 AS depth FROM parent WHERE parent_id IS NULL
+  SELECT company_id, company_id AS ultimate_parent_id, 0 AS depth
+  FROM parent WHERE parent_id IS NULL
   UNION ALL
   SELECT parent.company_id, ultimate_parent_id, depth + 1
   FROM descent JOIN parent ON parent_id = descent.company_id

@@ -19,7 +19,9 @@ def duplicate_direct_holders(ledger: Ledger) -> DataFrame:
     Equal names come first, then the lowest id.
     """
     people = materialize(
-        ledger.direct_holder.select("direct_holder_id", *[comparable_name(n).alias(n) for n in _NAME])
+        ledger.direct_holder.select(
+            "direct_holder_id", *[comparable_name(n).alias(n) for n in _NAME]
+        )
     ).filter((F.col("first_name") != "") & (F.col("last_name") != ""))
     names = people.groupBy(*_NAME).agg(F.min("direct_holder_id").alias("first_id"))
     with_near = names.join(_earlier_near_names(names), "first_id", "left")
@@ -52,7 +54,9 @@ def _earlier_near_names(names: DataFrame) -> DataFrame:
     pattern = F.md5(F.concat_ws(":", F.length("first_name"), kept, "first_name", before, after))
     patterns = (
         names.withColumn("replaced", F.explode(F.array(F.lit(0), F.lit(1))))
-        .withColumn("kept", F.explode(F.sequence(F.lit(0), F.length("last_name") - F.col("replaced"))))
+        .withColumn(
+            "kept", F.explode(F.sequence(F.lit(0), F.length("last_name") - F.col("replaced")))
+        )
         .select("first_id", F.unhex(pattern).alias("pattern"))
     )
     return (

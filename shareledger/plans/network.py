@@ -48,7 +48,7 @@ def circular_trades(ledger: Ledger) -> DataFrame:
 
 
 def _relayed_legs(trades: DataFrame) -> DataFrame:
-    """Per lot, the trades whose two holders each buy and sell it; `rising` if the buyer is busier."""
+    """Per lot, the trades whose holders both buy and sell it; `rising` if the buyer is busier."""
     day = day_of("transaction_time")
     legs = trades.withColumn("first_day", F.explode(F.array(day, F.date_sub(day, 1))))
     relays = materialize(
@@ -72,7 +72,9 @@ def _holder_rings(legs: DataFrame) -> DataFrame:
     A ring is found from its least busy holder, whose links are the fewest to combine.
     """
     time = F.col("transaction_time")
-    link = F.struct("seller_id", "buyer_id", F.min(time).alias("earliest"), F.max(time).alias("latest"))
+    link = F.struct(
+        "seller_id", "buyer_id", F.min(time).alias("earliest"), F.max(time).alias("latest")
+    )
     links = legs.groupBy(*_LOT, "seller_id", "buyer_id", "rising").agg(link.alias("link"))
     inward = links.filter(~F.col("rising")).drop("rising").toDF(*_LOT, "a", "b", "ab")
     outward = links.filter(F.col("rising")).drop("rising").toDF(*_LOT, "b", "c", "bc")

@@ -1,4 +1,4 @@
-"""DuckDB statements of positions and stock statistics, and the tables that other statements share."""
+"""DuckDB statements of positions and stock statistics, and tables that other statements share."""
 
 # Purchases and sales are summed apart and then joined, unlike in the Spark plan.
 WITH_POSITIONS = """

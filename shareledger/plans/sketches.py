@@ -1,4 +1,4 @@
-"""Estimates from summaries of bounded size, for questions whose exact answer needs a big shuffle."""
+"""Estimates from summaries of bounded size, where the exact answer would need a big shuffle."""
 
 import math
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from shareledger.functions.decimals import CONVERTED
 from shareledger.functions.times import to_second_text
-from shareledger.operators.joins import join_summary
 from shareledger.operators.ranking import keep_highest
 from shareledger.plans.currencies import with_quoted_rate
 from shareledger.plans.positions import issuer_names, registered_holdings

@@ -1,5 +1,9 @@
-"""Spark settings that the jobs rely on."""
+"""The Spark settings that jobs rely on, and how they share a session."""
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Split a hot join key across tasks even when the next step must then shuffle again.
@@ -13,6 +17,8 @@ STREAMING_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_CONCURRENT_ACTIONS = 8
+
 
 def apply_defaults(spark: SparkSession, defaults: dict[str, str]) -> None:
     """Set each of `defaults` on the session unless its owner has already chosen a value."""
@@ -25,3 +31,10 @@ def parallelism(spark: SparkSession) -> int:
     """The number of tasks that a shuffle of a large table is expected to use."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
+    """Run a Spark action per item side by side, so that small ones don't wait for large ones."""
+    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [future.result() for future in started]

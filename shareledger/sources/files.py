@@ -2,14 +2,12 @@
 
 import re
 import uuid
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-_CONCURRENT_ACTIONS = 8
+from shareledger.session import concurrently
+
 _QUALIFIED = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*:/")
 
 
@@ -62,13 +60,6 @@ class Location:
         rows.write.parquet(str(draft))
         self._adopt(draft)
 
-    def new_scratch_folder(self) -> "Location":
-        """Make a uniquely named folder in this one, to be removed when the application ends."""
-        made = self / f"scratch-{uuid.uuid4().hex}"
-        self._fs.mkdirs(made._path)
-        self._fs.deleteOnExit(made._path)
-        return made
-
     def _draft(self) -> "Location":
         return Location(self.spark, f"{self._path.getParent()}/_draft-{uuid.uuid4().hex}")
 
@@ -77,17 +68,23 @@ class Location:
             raise FileExistsError(f"{self} exists already; is another job writing there?")
 
 
-def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
-    """Run a Spark action per item side by side, so that small tables don't wait for large ones."""
-    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in started]
+class ScratchFolder(Location):
+    """A new, uniquely named folder that lasts until `discard` or until the application ends."""
+
+    def __init__(self, parent: Location):
+        super().__init__(parent.spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)
 
 
 def publish_missing(
     spark: SparkSession, tables: dict[str, DataFrame], folder: str
 ) -> dict[str, DataFrame]:
-    """Write each table to the subfolder of its name, unless an earlier run has, and read it back."""
+    """Write each table to the subfolder of its name, unless an earlier run has; read them back."""
 
     def publish(name: str) -> DataFrame:
         target = Location(spark, folder) / name

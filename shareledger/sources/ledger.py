@@ -6,6 +6,7 @@ committed to it, it is also a `Store`, whose commits say which files make up eac
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shareledger.session import BATCH_DEFAULTS, apply_defaults
@@ -15,6 +16,7 @@ from shareledger.sources.schemas import (
     OUTCOME_SCHEMA,
     OUTCOMES,
     SCHEMAS,
+    SchemaError,
     check_schema,
     empty_table,
 )
@@ -68,7 +70,7 @@ class Ledger:
         def open_table(table: str) -> DataFrame:
             paths = table_paths(snapshot, table)
             if validate:
-                check_schema(table, spark.read.parquet(*paths).schema)
+                _check_files(spark, table, paths)
             rows = spark.read.schema(SCHEMAS[table]).parquet(*paths)
             return unsettled(snapshot, rows) if table == "ledger_request" else rows
 
@@ -101,6 +103,14 @@ class Ledger:
         return self[name]
 
 
+def _check_files(spark: SparkSession, table: str, paths: list[str]) -> None:
+    try:
+        found = spark.read.parquet(*paths).schema
+    except AnalysisException as error:
+        raise SchemaError(f"table {table} is missing: {error.getMessage()}") from error
+    check_schema(table, found)
+
+
 def table_paths(store: Store, table: str) -> list[str]:
     """The files and folders that hold one table of a ledger folder."""
     return store.paths(table) or [str(store.folder / f"{table}.parquet")]

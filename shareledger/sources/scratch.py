@@ -4,15 +4,19 @@ import logging
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shareledger.sources.files import Location
+from shareledger.sources.files import Location, ScratchFolder
 
 _scratch_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_block_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,13 +39,28 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return str(out_dir)
 
 
+def _new_scratch_folder(spark: SparkSession) -> ScratchFolder:
+    return ScratchFolder(Location(spark, shared_folder(spark)) / "shareledger")
+
+
 def new_scratch_path(spark: SparkSession) -> str:
-    """An unused path for intermediate rows, which go when the application ends."""
+    """An unused path for intermediate rows, which go when the application ends at the latest."""
     context = spark.sparkContext
     if context not in _scratch_folders:
-        parent = Location(spark, shared_folder(spark)) / "shareledger"
-        _scratch_folders[context] = str(parent.new_scratch_folder())
-    return f"{_scratch_folders[context]}/{uuid.uuid4().hex}"
+        _scratch_folders[context] = str(_new_scratch_folder(spark))
+    return f"{_block_folder.get() or _scratch_folders[context]}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Discard the scratch tables of a block at its end, so that an endless job fills no disk."""
+    folder = _new_scratch_folder(spark)
+    token = _block_folder.set(str(folder))
+    try:
+        yield
+    finally:
+        _block_folder.reset(token)
+        folder.discard()
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

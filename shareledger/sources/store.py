@@ -18,7 +18,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shareledger.sources.files import Location, concurrently
+from shareledger.session import concurrently
+from shareledger.sources.files import Location
 from shareledger.sources.schemas import empty_table
 
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shareledger.session import STREAMING_DEFAULTS, apply_defaults
 from shareledger.sources.ledger import Ledger
-from shareledger.sources.scratch import materialize
+from shareledger.sources.scratch import materialize, short_lived_scratch
 from shareledger.sources.store import Store
 
 
@@ -66,9 +66,10 @@ class StoreJob(StreamJob):
         return changes.outputMode("update" if self.stateful else "append").foreachBatch(self._take)
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
-        if self.stateful:
-            # Spark saves its state as the rows are computed. That must happen exactly once, even
-            # for a batch that was committed just before a stop and is now delivered again.
-            batch = materialize(batch, self.spark)
-        if not self.store.has_commit(name := f"batch-{batch_id}"):
-            self.commit(batch, name)
+        with short_lived_scratch(self.spark):
+            if self.stateful:
+                # Spark saves its state as the rows are computed. That must happen exactly once,
+                # even for a batch that was committed just before a stop and now comes again.
+                batch = materialize(batch, self.spark)
+            if not self.store.has_commit(name := f"batch-{batch_id}"):
+                self.commit(batch, name)

@@ -61,7 +61,8 @@ class DailyVolumeLeaders(StoreJob):
     def __init__(self, ledger: Ledger, out_dir: str):
         super().__init__(ledger, out_dir)
         columns = (
-            "stock_ex_id bigint, trade_date date, stock_id bigint, shares decimal(28,4), trades bigint"
+            "stock_ex_id bigint, trade_date date, stock_id bigint, "
+            "shares decimal(28,4), trades bigint"
         )
         self.volumes = KeyedTable(self.store, "volumes", _VOLUME_KEY, columns)
         self.leaders = KeyedTable(self.store, "leaders", _VOLUME_KEY, columns)

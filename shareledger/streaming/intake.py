@@ -38,7 +38,9 @@ def check_trades(ledger: Ledger, trades: DataFrame) -> DataFrame:
         .when(unknown("buyer_id", "buyer") | unknown("seller_id", "seller"), "unknown_holder")
     )
     exchanges = known(ledger.stock_exchange, "exchange", stock_ex_id="stock_ex_id")
-    listings = known(ledger.stock_listing, "listing", stock_id="stock_id", stock_ex_id="stock_ex_id")
+    listings = known(
+        ledger.stock_listing, "listing", stock_id="stock_id", stock_ex_id="stock_ex_id"
+    )
     return (
         trades.join(exchanges, "stock_ex_id", "left")
         .join(issuers(ledger), "stock_id", "left")
@@ -79,10 +81,14 @@ class HolderRegistrations(StoreJob):
         self._highest_id = highest_id(ledger, "shareholder_id")
 
     def transform(self, arriving: DataFrame) -> DataFrame:
-        return arriving.filter(F.col("kind") == "register_holder").select("request_id", *PERSON_NAME)
+        return arriving.filter(F.col("kind") == "register_holder").select(
+            "request_id", *PERSON_NAME
+        )
 
     def commit(self, batch: DataFrame, name: str) -> None:
-        change = register_direct_holders(self.ledger, unsettled(self.store, batch), self._highest_id)
+        change = register_direct_holders(
+            self.ledger, unsettled(self.store, batch), self._highest_id
+        )
         registered = change.outcomes.count()
         replace(change, records={"registrations": change.outcomes}).commit_to(self.store, name)
         self._highest_id += registered

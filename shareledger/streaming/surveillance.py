@@ -55,7 +55,7 @@ class RoundTrips(StoreJob):
         self.store.commit(name, append={"seen": batch, "alerts": self._new_pairs(batch, earlier)})
 
     def _new_pairs(self, batch: DataFrame, earlier: DataFrame) -> DataFrame:
-        """The round trips with a trade in `batch`. A trade meets only the slots within its reach."""
+        """The round trips with a trade in `batch`. A trade meets only the slots in its reach."""
         reach = timedelta(minutes=self.minutes)
         time, trade = F.col("transaction_time"), F.struct("transaction_time", "trade_id")
 
@@ -113,7 +113,9 @@ class TradingSessions(StoreJob):
             "shareholder_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
             "trades bigint, shares decimal(28,4)"
         )
-        self.sessions = KeyedTable(self.store, "sessions", ["shareholder_id", "session_start"], columns)
+        self.sessions = KeyedTable(
+            self.store, "sessions", ["shareholder_id", "session_start"], columns
+        )
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         return on_exchange(arriving).select("buyer_id", "seller_id", "transaction_time", "shares")
@@ -128,7 +130,9 @@ class TradingSessions(StoreJob):
         absorbed = pieces.filter(
             F.col("is_new").isNull() & (F.col("session_start") != F.col("joined_start"))
         )
-        commit_upserts(self.store, name, {self.sessions: union_all([merged, as_deletions(absorbed)])})
+        commit_upserts(
+            self.store, name, {self.sessions: union_all([merged, as_deletions(absorbed)])}
+        )
 
     def _nearby(self, trades: DataFrame) -> DataFrame:
         """The stored sessions within the gap of the span in which their holder made `trades`."""
@@ -142,7 +146,9 @@ class TradingSessions(StoreJob):
             return (F.col("session_end") >= first) & (F.col("session_start") <= last)
 
         in_batch_span = meets(*_time_span(trades, self.gap_minutes))
-        in_own_span = (F.col("shareholder_id") == F.col("holder")) & meets(F.col("first"), F.col("last"))
+        in_own_span = (F.col("shareholder_id") == F.col("holder")) & meets(
+            F.col("first"), F.col("last")
+        )
         return self.sessions.read(
             lambda stored: stored.filter(in_batch_span).join(spans, in_own_span, "left_semi")
         )

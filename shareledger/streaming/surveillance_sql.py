@@ -14,7 +14,7 @@ TRADING_SESSIONS = """
 WITH activity AS (
   SELECT *, transaction_time > lag(transaction_time) OVER (
     PARTITION BY shareholder_id ORDER BY transaction_time) + INTERVAL 30 MINUTES AS after_pause
-  FROM (SELECT unnest(list_distinct([buyer_id, seller_id])) AS shareholder_id, transaction_time, shares
+  FROM (SELECT *, unnest(list_distinct([buyer_id, seller_id])) AS shareholder_id
         FROM trade WHERE stock_ex_id IS NOT NULL)
 ), numbered AS (
   SELECT *, count(*) FILTER (after_pause) OVER (

@@ -58,7 +58,9 @@ def awkward_tables(seed: int) -> dict[str, list]:
     pick = rng.choice
 
     def time() -> datetime:
-        offset = timedelta(minutes=30 * rng.randrange(8), microseconds=pick([0, 0, 0, 1, 59_500_000]))
+        offset = timedelta(
+            minutes=30 * rng.randrange(8), microseconds=pick([0, 0, 0, 1, 59_500_000])
+        )
         return datetime.fromisoformat(pick(_DAYS)) + offset
 
     issued = [*rng.sample(_STOCKS, 9), *[None] * 5]
@@ -74,7 +76,14 @@ def awkward_tables(seed: int) -> dict[str, list]:
             (n, name, f"X{n}", pick([1, 2, 3, 6])) for n, name in enumerate(_EXCHANGE_NAMES, 1)
         ],
         "company": [
-            (n, name, pick([1, 2, 9, None]), stock, pick([1, 7.77, 10_000, None]), pick([1, 2, None]))
+            (
+                n,
+                name,
+                pick([1, 2, 9, None]),
+                stock,
+                pick([1, 7.77, 10_000, None]),
+                pick([1, 2, None]),
+            )
             for n, (name, stock) in enumerate(zip(names, issued), 1)
         ],
         "direct_holder": [(n, pick(_FIRST_NAMES), pick(_LAST_NAMES)) for n in [2, *range(15, 24)]],
@@ -82,7 +91,12 @@ def awkward_tables(seed: int) -> dict[str, list]:
             (n, "Company" if n < 14 else "Direct_Holder") for n in range(1, 24) if n not in (4, 16)
         ],
         "shares_authorized": [
-            (stock, start, pick([None, time(), time()]), pick([None, 0, 50, 9000, 9000, 9000, 9000]))
+            (
+                stock,
+                start,
+                pick([None, time(), time()]),
+                pick([None, 0, 50, 9000, 9000, 9000, 9000]),
+            )
             for stock in _STOCKS
             for start in sorted({time() for _ in range(3)})
         ],
@@ -92,7 +106,13 @@ def awkward_tables(seed: int) -> dict[str, list]:
             if rng.random() < 0.6
         ],
         "stock_price": [
-            (pick([3, 3, pick(_STOCKS)]), pick([1, 1, 2, 3]), pick([None, 0, 2, 2.5, 40]), time(), end)
+            (
+                pick([3, 3, pick(_STOCKS)]),
+                pick([1, 1, 2, 3]),
+                pick([None, 0, 2, 2.5, 40]),
+                time(),
+                end,
+            )
             for end in (pick([None, time(), time(), time()]) for _ in range(300))
         ],
         "trade": _awkward_trades(rng, time),
@@ -100,13 +120,36 @@ def awkward_tables(seed: int) -> dict[str, list]:
     }
 
 
+def extreme_tables(seed: int) -> dict[str, list]:
+    """An awkward ledger in which some trades have the most shares or money that a column holds."""
+    rng, tables = random.Random(seed), awkward_tables(seed)
+
+    def sometimes(extreme: str, usual):
+        return rng.choice([extreme, extreme, f"-{extreme}"]) if rng.random() < 0.03 else usual
+
+    tables["trade"] = [
+        (-trade_id, stock, time, sometimes("99999999999999.9999", shares), exchange)
+        + (sometimes("9999999999999999.99", price), *sides)
+        for trade_id, stock, time, shares, exchange, price, *sides in tables["trade"]
+    ]
+    return tables
+
+
 def _awkward_trades(rng: random.Random, time) -> list[tuple]:
     pick = rng.choice
     anyone, dealers = [None, *range(1, 26)], [2, 15, 17, 18]
     sizes = [-5, 0, 0.0001, 1.5, 10, 10, 100, 100, 333.3333]
     exchanges, prices = [None, None, 1, 1, 2, 3, 4, 5, 6], [None, None, 0, 0.01, 25, 1000]
     contents = [
-        (pick(_STOCKS), time(), pick(sizes), pick(exchanges), pick(prices), pick(anyone), pick(anyone))
+        (
+            pick(_STOCKS),
+            time(),
+            pick(sizes),
+            pick(exchanges),
+            pick(prices),
+            pick(anyone),
+            pick(anyone),
+        )
         for _ in range(700)
     ]
     contents += [(3, time(), 10, 1, 25, pick(dealers), pick(dealers)) for _ in range(150)]
@@ -146,7 +189,11 @@ def _awkward_requests(rng: random.Random) -> list[dict]:
         "reverse_split": "stock_id factor",
     }
     requests = [
-        {"request_id": request_id, "kind": kind, "submitted_at": datetime(2024, 5, pick(range(25, 32)))}
+        {
+            "request_id": request_id,
+            "kind": kind,
+            "submitted_at": datetime(2024, 5, pick(range(25, 32))),
+        }
         | {name: pick(choices[name]) for name in arguments[kind].split()}
         for request_id, kind in zip(
             rng.sample(range(2**33, 2**33 + 9000), 300),

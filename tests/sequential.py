@@ -47,7 +47,8 @@ class SequentialLedger:
 
     def _highest(self, *columns: str) -> int:
         tables = [rows for name, rows in self.tables.items() if name != "ledger_request"]
-        return max((row.get(c) or 0 for rows in tables for row in rows for c in columns), default=0)
+        ids = {row.get(column) for rows in tables for row in rows for column in columns}
+        return max(ids - {None}, default=0)
 
     def _new_holder(self, kind: str) -> int:
         self.last_holder += 1

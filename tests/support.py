@@ -113,7 +113,9 @@ def _tuples(table: pa.Table) -> list[tuple]:
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Rows sorted with nulls last, ignoring floating-point columns."""
-    return sorted(rows, key=lambda row: [(v is None, 0 if isinstance(v, float) else v) for v in row])
+    return sorted(
+        rows, key=lambda row: [(v is None, 0 if isinstance(v, float) else v) for v in row]
+    )
 
 
 def listed(result: DataFrame, *columns: str) -> list[tuple]:

@@ -21,7 +21,8 @@ from shareledger.plans import (
     valuation_sql,
 )
 from shareledger.streaming import balances_sql, boards_sql, intake_sql, surveillance_sql
-from tests.support import assert_matches_sql, settings
+from tests.ledgers import extreme_tables
+from tests.support import assert_matches_sql, settings, write_ledger
 
 STATEMENTS = {
     reports.current_positions: positions_sql.CURRENT_POSITIONS,
@@ -63,6 +64,7 @@ STATEMENTS = {
     reports.market_capitalization: valuation_sql.MARKET_CAPITALIZATION,
     publishing.ledger_scan: audits_sql.COLUMN_PROFILE,
     reports.ledger_reference_audit: audits_sql.LEDGER_REFERENCE_AUDIT,
+    reports.holder_register_audit: audits_sql.HOLDER_REGISTER_AUDIT,
     reports.validity_interval_audit: audits_sql.VALIDITY_INTERVAL_AUDIT,
     reports.share_reconciliation: audits_sql.SHARE_RECONCILIATION,
     reports.circular_trades: network_sql.CIRCULAR_TRADES,
@@ -117,3 +119,21 @@ def comparisons(request, spark, data_dir, awkward_dir):
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 def test_job_matches_its_statement(comparisons, job):
     comparisons[job].result()
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        reports.direct_holder_ownership,
+        reports.largest_trade_by_value,
+        reports.portfolio_valuation,
+        reports.exchange_turnover_rollup,
+        reports.cross_listing_spreads,
+        reports.fifo_tax_lots,
+        maintenance.price_history_merge,
+        changes.split_stock_as_written,
+    ],
+)
+def test_arithmetic_stays_exact_at_the_limits_of_the_columns(spark, tmp_path, job):
+    ledger_dir = write_ledger(tmp_path, **extreme_tables(seed=4))
+    assert_matches_sql(job(spark, ledger_dir), STATEMENTS[job], ledger_dir)

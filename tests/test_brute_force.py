@@ -17,7 +17,9 @@ def edits(one: str, other: str) -> int:
     for row, letter in enumerate(one, 1):
         above, costs = costs, [row]
         for column, its_letter in enumerate(other):
-            costs.append(min(above[column] + (letter != its_letter), above[column + 1] + 1, costs[-1] + 1))
+            costs.append(
+                min(above[column] + (letter != its_letter), above[column + 1] + 1, costs[-1] + 1)
+            )
     return costs[-1]
 
 
@@ -26,21 +28,28 @@ def test_duplicate_direct_holders(spark):
     rng = random.Random(1)
     letters = ["a", "A", "é", "é", "Ж", " ", ":", "\U0001d49c"]
     people = [
-        (n, rng.choice(["Ana", " ANA ", "Bo", " ", None]), "".join(rng.choices(letters, k=rng.randrange(5))))
+        (
+            n,
+            rng.choice(["Ana", " ANA ", "Bo", " ", None]),
+            "".join(rng.choices(letters, k=rng.randrange(5))),
+        )
         for n in rng.sample(range(10_000), 400)
     ] + [(10_001, "Bo", "x" * 900), (10_002, "bo", "x" * 899 + "y"), (10_003, "Bo", None)]
 
     def tidy(name: str | None) -> str:
         return unicodedata.normalize("NFC", (name or "").strip(" ")).lower()
 
-    named = [(n, tidy(first), tidy(last)) for n, first, last in people if tidy(first) and tidy(last)]
+    named = [
+        (n, tidy(first), tidy(last)) for n, first, last in people if tidy(first) and tidy(last)
+    ]
     expected = []
     for n, first, last in named:
         earlier = [(edits(last, other), m) for m, same, other in named if m < n and same == first]
         distance, match = min(earlier, default=(2, None))
         if distance <= 1:
             expected.append((n, match, distance))
-    assert rows_of(duplicate_direct_holders(ledger_of(spark, direct_holder=people))) == sorted(expected)
+    found = duplicate_direct_holders(ledger_of(spark, direct_holder=people))
+    assert rows_of(found) == sorted(expected)
 
 
 def control_by_brute_force(ledger_dir: str) -> list[tuple]:
@@ -73,7 +82,9 @@ def test_joint_control_through_pooled_stakes_chains_and_circles(spark, tmp_path)
     ledger_dir = write_ledger(
         tmp_path,
         company=[(company, "Issuer", None, company) for company in owners],
-        trade=[(i, c, "2024-01-01", n, None, None, holder, c) for i, (c, holder, n) in enumerate(sales)],
+        trade=[
+            (i, c, "2024-01-01", n, None, None, holder, c) for i, (c, holder, n) in enumerate(sales)
+        ],
     )
     control = rows_of(reports.joint_company_control(spark, ledger_dir))
     assert [row[1] for row in control if row[0] == 90] == [1, 2, 3, 4]
@@ -88,14 +99,20 @@ def test_joint_control_on_the_sample_ledger(spark, data_dir):
 
 def test_trader_centrality(spark, awkward_dir):
     sales = sql_rows(
-        "SELECT seller_id, buyer_id FROM trade WHERE stock_ex_id IS NOT NULL AND seller_id <> buyer_id",
+        """SELECT seller_id, buyer_id FROM trade
+        WHERE stock_ex_id IS NOT NULL AND seller_id <> buyer_id""",
         awkward_dir,
     )
-    sold, holders = Counter(seller for seller, _ in sales), {holder for sale in sales for holder in sale}
+    sold, holders = Counter(seller for seller, _ in sales), {
+        holder for sale in sales for holder in sale
+    }
     scores = dict.fromkeys(holders, 1 / len(holders))
     for _ in range(200):
         passed = Counter()
         for seller, buyer in sales:
             passed[buyer] += 0.85 * scores[seller] / sold[seller]
-        scores = {holder: passed[holder] + (1 - passed.total()) / len(holders) for holder in holders}
-    assert dict(listed(reports.trader_centrality(spark, awkward_dir))) == pytest.approx(scores, rel=1e-3)
+        scores = {
+            holder: passed[holder] + (1 - passed.total()) / len(holders) for holder in holders
+        }
+    result = dict(listed(reports.trader_centrality(spark, awkward_dir)))
+    assert result == pytest.approx(scores, rel=1e-3)

@@ -21,12 +21,16 @@ def ledger_dir(request, data_dir, awkward_dir):
 
 def test_active_traders(spark, ledger_dir):
     exact = sql_rows(
-        """SELECT stock_ex_id, date_trunc('month', transaction_time)::DATE AS month, count(DISTINCT holder)
+        """SELECT stock_ex_id, date_trunc('month', transaction_time)::DATE AS month,
+                  count(DISTINCT holder)
         FROM (SELECT *, unnest([buyer_id, seller_id]) AS holder FROM trade)
-        WHERE stock_ex_id IS NOT NULL AND holder IS NOT NULL GROUP BY ROLLUP (stock_ex_id, month)""",
+        WHERE stock_ex_id IS NOT NULL AND holder IS NOT NULL
+        GROUP BY ROLLUP (stock_ex_id, month)""",
         ledger_dir,
     )
-    estimates = {row[:2]: row[2] for row in listed(publishing.approx_active_traders(spark, ledger_dir))}
+    estimates = {
+        row[:2]: row[2] for row in listed(publishing.approx_active_traders(spark, ledger_dir))
+    }
     assert estimates == pytest.approx({row[:2]: row[2] for row in exact}, rel=0.05, abs=2)
 
 
@@ -34,7 +38,9 @@ def test_trade_size_quantiles(spark, ledger_dir):
     statement = """SELECT stock_id, list(shares ORDER BY shares) FROM trade
         WHERE stock_ex_id IS NOT NULL AND shares > 0 GROUP BY stock_id"""
     exact = dict(sql_rows(statement, ledger_dir))
-    for stock, trades, blocks, *values in listed(reports.approx_trade_size_quantiles(spark, ledger_dir)):
+    for stock, trades, blocks, *values in listed(
+        reports.approx_trade_size_quantiles(spark, ledger_dir)
+    ):
         sizes = exact.pop(stock)
         assert (trades, blocks) == (len(sizes), sum(size > 50_000 for size in sizes))
         for level, value in zip((0.5, 0.9, 0.99), values, strict=True):
@@ -56,13 +62,18 @@ def test_frequent_buyers_among_far_more_buyers_than_are_tracked(spark):
     buyer = F.when(n % 500 == 1, -2).when(n % 1010 == 2, -3).when(n % 3 == 0, -1).otherwise(n)
     trades = spark.range(300_000).select(F.lit(1).alias("stock_ex_id"), buyer.alias("buyer_id"))
     exact = dict(listed(trades.filter("buyer_id < 0").groupBy("buyer_id").count()))
-    found = rows_of(sketches.approx_frequent_buyers(Ledger.of(spark, trade=as_rows_of("trade", trades))))
-    assert found == [(1, buyer, pytest.approx(exact[buyer], abs=300), 300_000) for buyer in (-2, -1)]
+    found = rows_of(
+        sketches.approx_frequent_buyers(Ledger.of(spark, trade=as_rows_of("trade", trades)))
+    )
+    assert found == [
+        (1, buyer, pytest.approx(exact[buyer], abs=300), 300_000) for buyer in (-2, -1)
+    ]
 
 
 def test_frequent_buyers_per_exchange(spark, ledger_dir):
     exact = sql_rows(
-        """SELECT stock_ex_id, buyer_id, count(*), (sum(count(*)) OVER (PARTITION BY stock_ex_id))::INT
+        """SELECT stock_ex_id, buyer_id, count(*),
+                  (sum(count(*)) OVER (PARTITION BY stock_ex_id))::INT
         FROM trade WHERE stock_ex_id IS NOT NULL AND buyer_id IS NOT NULL GROUP BY 1, 2""",
         ledger_dir,
     )
@@ -84,11 +95,14 @@ def test_audit_sample_is_complete_fair_and_repeatable(spark, data_dir):
     assert rows_of(audits.trade_audit_sample(shuffled)) == sample
 
     strata = sql_rows(
-        """SELECT stock_ex_id, date_trunc('month', transaction_time)::DATE, count(*), median(trade_id)
+        """SELECT stock_ex_id, date_trunc('month', transaction_time)::DATE,
+                  count(*), median(trade_id)
         FROM trade GROUP BY ALL""",
         ledger_dir,
     )
-    drawn = Counter((exchange, month, size, weight) for _, exchange, month, _, size, weight in sample)
+    drawn = Counter(
+        (exchange, month, size, weight) for _, exchange, month, _, size, weight in sample
+    )
     assert drawn == {(*s[:3], s[2] / min(s[2], 25)): min(s[2], 25) for s in strata}
     middle = {stratum[:2]: stratum[3] for stratum in strata}
     early = [row[0] < middle[row[1:3]] for row in sample if row[4] > 100]

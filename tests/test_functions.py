@@ -20,8 +20,13 @@ def test_percentages_on_and_next_to_a_half(spark):
     rng = random.Random(1)
     wholes = [D(2 * 10 ** rng.randrange(14)) for _ in range(300)]
     nudges = [D("-0.0001"), D(0), D("0.0001")]
-    pairs = [(w * (2 * rng.randrange(-9999, 9999) + 1) / 20_000 + n, w) for w in wholes for n in nudges]
-    pairs += [(D(rng.randrange(-(10**18), 10**18)) / 10**4, D(3 ** rng.randrange(35)) / -(10**4)) for _ in range(300)]
+    pairs = [
+        (w * (2 * rng.randrange(-9999, 9999) + 1) / 20_000 + n, w) for w in wholes for n in nudges
+    ]
+    pairs += [
+        (D(rng.randrange(-(10**18), 10**18)) / 10**4, D(3 ** rng.randrange(35)) / -(10**4))
+        for _ in range(300)
+    ]
     table = frame(spark, "part decimal(28,4), whole decimal(28,4)", [*pairs, (1, 0), (1, None)])
     expected = [(exactly_rounded(100 * Fraction(a) / Fraction(b), 2),) for a, b in pairs]
     assert listed(table.select(percent(table.part, table.whole))) == [*expected, (None,), (None,)]

@@ -11,16 +11,23 @@ from tests.support import rows_of, write_ledger
 
 def test_every_job_copes_with_an_empty_ledger(spark, tmp_path):
     ledger_dir = write_ledger(tmp_path)
-    jobs = {name: job for name, job in cli.all_jobs().items() if "ledger_dir" in job.__annotations__}
+    jobs = {
+        name: job for name, job in cli.all_jobs().items() if "ledger_dir" in job.__annotations__
+    }
     with ThreadPoolExecutor(6) as pool:
-        counts = dict(zip(jobs, pool.map(lambda job: len(job(spark, ledger_dir).collect()), jobs.values())))
+        counts = dict(
+            zip(jobs, pool.map(lambda job: len(job(spark, ledger_dir).collect()), jobs.values()))
+        )
     with_rows = {name: count for name, count in counts.items() if count}
     assert with_rows == {"key_high_water_marks": 3, "ledger_scan": 44, "report_batch_run": 12}
 
 
 def test_command_line_passes_typed_options_and_writes_the_result(spark, tmp_path):
-    ledger_dir, result = write_ledger(tmp_path / "ledger", **WORKED_EXAMPLE), str(tmp_path / "result")
-    cli.main(["share_register_as_of", ledger_dir, "--record-date", "2020-01-03", "--result", result])
+    ledger_dir = write_ledger(tmp_path / "ledger", **WORKED_EXAMPLE)
+    result = str(tmp_path / "result")
+    cli.main(
+        ["share_register_as_of", ledger_dir, "--record-date", "2020-01-03", "--result", result]
+    )
     assert rows_of(spark.read.parquet(result)) == [(11, 5, "Direct_Holder", 120_000, 100)]
 
 

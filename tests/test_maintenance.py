@@ -47,7 +47,9 @@ def test_merged_positions_equal_a_rebuild_in_any_order_of_batches(spark, awkward
     batches = tmp_path / "batches"
     trades.withColumn("n", F.col("trade_id") % 3).write.partitionBy("n").parquet(str(batches))
     for number in (2, 0, 0, 1, 2):
-        stored = maintenance.merge_positions(spark, f"{batches}/n={number}", out_dir=tmp_path / "out")
+        stored = maintenance.merge_positions(
+            spark, f"{batches}/n={number}", out_dir=tmp_path / "out"
+        )
     rebuilt = f"""
         SELECT shareholder_id, stock_id, sum(share_change)::DECIMAL(28,4) AS shares,
                max(transaction_time) AS last_trade_time
@@ -56,8 +58,12 @@ def test_merged_positions_equal_a_rebuild_in_any_order_of_batches(spark, awkward
 
 
 def test_removing_double_bookings_keeps_every_other_trade(spark, awkward_dir, tmp_path):
-    copies = listed(maintenance.double_booked_trades(spark, awkward_dir, out_dir=tmp_path), "trade_id")
-    before, after = (rows_of(Ledger.load(spark, folder).trade) for folder in (awkward_dir, tmp_path))
+    copies = listed(
+        maintenance.double_booked_trades(spark, awkward_dir, out_dir=tmp_path), "trade_id"
+    )
+    before, after = (
+        rows_of(Ledger.load(spark, folder).trade) for folder in (awkward_dir, tmp_path)
+    )
     assert copies and after == [row for row in before if row[:1] not in copies]
     assert maintenance.double_booked_trades(spark, tmp_path).isEmpty()
 
@@ -65,7 +71,9 @@ def test_removing_double_bookings_keeps_every_other_trade(spark, awkward_dir, tm
 def test_split_repair_changes_only_the_counterparties(spark, awkward_dir, tmp_path):
     repairs = maintenance.split_counterparty_repair(spark, awkward_dir, out_dir=tmp_path)
     sides = {row[0]: row[1:] for row in listed(repairs, "trade_id", "buyer_id", "seller_id")}
-    before, after = (rows_of(Ledger.load(spark, folder).trade) for folder in (awkward_dir, tmp_path))
+    before, after = (
+        rows_of(Ledger.load(spark, folder).trade) for folder in (awkward_dir, tmp_path)
+    )
     assert sides and after == [row[:6] + sides.get(row[0], row[6:]) for row in before]
     assert maintenance.split_counterparty_repair(spark, tmp_path).isEmpty()
 

@@ -1,4 +1,4 @@
-"""Models are accurate on what they were not shown, and what they were not shown cannot sway them."""
+"""Models are accurate on what they were not shown, and that cannot sway them."""
 
 from collections import Counter, defaultdict
 
@@ -58,12 +58,24 @@ def test_fewer_distinct_buyers_than_segments(spark):
     assert rows_of(holder_segments(ledger), "shareholder_id", "segment") == [(0, 0), (1, 0), (2, 1)]
 
 
+def test_all_segments_are_used_when_one_kind_of_buyer_dominates(spark):
+    sizes = [100] * 200 + [1, 2, 101, 102, 50_000]
+    ledger = ledger_of(
+        spark,
+        shareholder=[(n, "Direct_Holder") for n in range(len(sizes))],
+        trade=[(n, 11, "2024-01-01", size, 1, None, n) for n, size in enumerate(sizes)],
+    )
+    labels = dict(listed(holder_segments(ledger), "mean_shares", "segment"))
+    assert set(labels.values()) == set(range(5))
+
+
 def purchases(ledger_dir: str) -> tuple[dict, dict]:
     """Each person's stocks, bought before the cut-off and bought from then on."""
     before, later = defaultdict(set), defaultdict(set)
     for person, stock, day in sql_rows(
         """SELECT buyer_id, stock_id, transaction_time::DATE FROM trade
-        JOIN direct_holder ON direct_holder_id = buyer_id WHERE stock_ex_id IS NOT NULL AND shares > 0""",
+        JOIN direct_holder ON direct_holder_id = buyer_id
+        WHERE stock_ex_id IS NOT NULL AND shares > 0""",
         ledger_dir,
     ):
         (before if day < TRAINING_CUTOFF else later)[person].add(stock)
@@ -89,7 +101,9 @@ def test_recommendations_beat_popularity(ledger, ledger_dir):
 
     buyers = Counter(stock for stocks in before.values() for stock in stocks)
     popular = sorted(buyers, key=lambda stock: (-buyers[stock], stock))
-    baseline = sum(len(later[p] & set([s for s in popular if s not in before[p]][:10])) for p in before)
+    baseline = sum(
+        len(later[p] & set([s for s in popular if s not in before[p]][:10])) for p in before
+    )
     assert sum(stock in later[person] for person, _, stock, _ in recommendations) >= 1.5 * baseline
     blind = stock_recommendations(only_before(ledger, TRAINING_CUTOFF), TRAINING_CUTOFF)
     assert rows_of(blind) == recommendations
@@ -113,7 +127,7 @@ def test_forecast_beats_repeating_last_month(ledger):
 def test_inactivity_risk_ranks_and_is_calibrated(ledger, ledger_dir):
     result = holder_inactivity_risk(ledger, TRAINING_CUTOFF)
     facts = """SELECT direct_holder_id, count(*) FILTER (transaction_time < '2024-03-01') AS past,
-                      count(*) FILTER (transaction_time::DATE BETWEEN '2024-03-01' AND '2024-05-31') = 0
+            count(*) FILTER (transaction_time::DATE BETWEEN '2024-03-01' AND '2024-05-31') = 0
         FROM (SELECT *, unnest(list_distinct([buyer_id, seller_id])) AS direct_holder_id FROM trade)
         JOIN direct_holder USING (direct_holder_id)
         WHERE stock_ex_id IS NOT NULL GROUP BY 1 HAVING past > 0"""
@@ -137,14 +151,20 @@ def test_price_estimates_are_close_to_the_held_out_prices(ledger):
 
 
 def test_price_is_estimated_for_a_stock_and_an_exchange_never_priced(spark):
-    trades = [(1, 11, "2024-01-02", 10, 1, 50), (2, 11, "2024-01-03", 4, 1), (3, 12, "2024-01-03", 2, 9)]
-    estimates = dict(listed(missing_price_estimates(ledger_of(spark, trade=trades)).drop("price_total")))
+    trades = [
+        (1, 11, "2024-01-02", 10, 1, 50), (2, 11, "2024-01-03", 4, 1), (3, 12, "2024-01-03", 2, 9)
+    ]
+    estimates = dict(
+        listed(missing_price_estimates(ledger_of(spark, trade=trades)).drop("price_total"))
+    )
     assert estimates == pytest.approx({2: 20, 3: 10})
 
 
 def test_planted_oddities_get_high_scores_for_the_right_reason(ledger):
     # Some trades are falsified on purpose, each in one respect.
-    lot = F.when(F.col("stock_ex_id").isNotNull() & (F.col("price_total") > 0), F.hash("trade_id") % 150)
+    lot = F.when(
+        F.col("stock_ex_id").isNotNull() & (F.col("price_total") > 0), F.hash("trade_id") % 150
+    )
     planted = F.when(lot == 1, "size").when(lot == 2, "price").when(lot == 3, "time")
     at_night = F.to_date("transaction_time").cast("timestamp_ntz") + F.expr("INTERVAL 3 HOURS")
     falsified = ledger.trade.withColumns(
@@ -152,17 +172,27 @@ def test_planted_oddities_get_high_scores_for_the_right_reason(ledger):
             "shares": F.col("shares") * F.when(planted == "size", 10_000).otherwise(1),
             "price_total": F.col("price_total")
             * F.when(planted == "size", 10_000).when(planted == "price", 3).otherwise(1),
-            "transaction_time": F.when(planted == "time", at_night).otherwise(F.col("transaction_time")),
+            "transaction_time": F.when(planted == "time", at_night).otherwise(
+                F.col("transaction_time")
+            ),
         }
     )
     scores = unusual_trade_scores(ledger.with_tables(trade=falsified))
-    result = scores.join(ledger.trade.select("trade_id", planted.alias("planted")), "trade_id").toPandas()
+    truth = ledger.trade.select("trade_id", planted.alias("planted"))
+    result = scores.join(truth, "trade_id").toPandas()
     assert len(result) == result.trade_id.nunique() == ledger.trade.count()
     for aspect in ("size", "price", "time"):
         assert area_under_curve(result[f"{aspect}_score"], result.planted == aspect) >= 0.8
     assert area_under_curve(result.score, result.planted.notna()) >= 0.85
 
 
+def test_stranger_and_self_trade_are_unusual_counterparties(spark):
+    sides = [(1, 2)] * 40 + [(1, 3), (1, 1)]
+    trades = [(n, 11, "2024-01-02 10:00", 10, 1, 50, *pair) for n, pair in enumerate(sides)]
+    scores = unusual_trade_scores(ledger_of(spark, trade=trades)).filter("score > 0.1")
+    assert rows_of(scores, "trade_id", "main_reason") == [(n, "counterparty") for n in (40, 41)]
+
+
 @pytest.mark.parametrize(
     ("job", "prediction"),
     [

@@ -22,8 +22,11 @@ EDGES = "source long, target long"
 @pytest.mark.usefixtures("tiny_segments")
 def test_running_measures_carry_across_segments(spark):
     rng = random.Random(1)
-    rows = [(rng.choice([1, 1, None, n]), n, rng.choice([None] * 9 + [-3, 5, 8])) for n in range(600)]
-    table, value = frame(spark, "key int, step int, value long", rng.sample(rows, 600)), F.col("value")
+    rows = [
+        (rng.choice([1, 1, None, n]), n, rng.choice([None] * 9 + [-3, 5, 8])) for n in range(600)
+    ]
+    table = frame(spark, "key int, step int, value long", rng.sample(rows, len(rows)))
+    value = F.col("value")
     segments = Segments(table, ["key"], ["step"])
     result = segments.running(
         table, sum=total(value), top=highest(value), last=latest(value), before=previous(value)
@@ -53,7 +56,9 @@ def test_keys_are_consecutive_however_rows_are_partitioned(spark, partitions):
 def test_ranks_keep_ties_and_pass_over_nulls(spark):
     rng = random.Random(2)
     rows = [(n, rng.randrange(3), rng.choice([None, *range(-9, 30)])) for n in range(150)]
-    table, valued = frame(spark, "id int, team int, value int", rows), [r for r in rows if r[2] is not None]
+    table, valued = frame(spark, "id int, team int, value int", rows), [
+        r for r in rows if r[2] is not None
+    ]
     in_team = {r: 1 + sum(o[1] == r[1] and o[2] > r[2] for o in valued) for r in valued}
     overall = {r: 1 + sum(o[2] > r[2] for o in valued) for r in valued}
 
@@ -61,7 +66,9 @@ def test_ranks_keep_ties_and_pass_over_nulls(spark):
     assert rows_of(keep_highest(table, "value", ["team"])) == [r for r in valued if in_team[r] == 1]
     top = keep_top_ranks(table, "value", ["team"], 4, "rank")
     assert rows_of(top, "id", "rank") == [(r[0], in_team[r]) for r in valued if in_team[r] <= 4]
-    assert rows_of(with_overall_rank(table, "value", "rank")) == [(*r, overall.get(r)) for r in rows]
+    assert rows_of(with_overall_rank(table, "value", "rank")) == [
+        (*r, overall.get(r)) for r in rows
+    ]
 
 
 @pytest.mark.usefixtures("tiny_segments")
@@ -69,7 +76,12 @@ def test_ranks_keep_ties_and_pass_over_nulls(spark):
 def test_version_in_force_among_nested_open_and_reversed_intervals(spark, short_history):
     rng = random.Random(3)
     history = [
-        (rng.randrange(2), start, start + rng.choice([-1, 0, 1, 2, 3, 9, 70]), rng.choice([None, 1, 2]))
+        (
+            rng.randrange(2),
+            start,
+            start + rng.choice([-1, 0, 1, 2, 3, 9, 70]),
+            rng.choice([None, 1, 2]),
+        )
         for start in rng.choices(range(200), k=150)
     ] + [(1, 90, None, 5), (2, 10, None, None)]
     probes = [(n, n % 4, n // 4 - 5) for n in range(1200)]
@@ -84,7 +96,9 @@ def test_version_in_force_among_nested_open_and_reversed_intervals(spark, short_
     )
 
     def winner(key, at):
-        in_force = [(s, v) for k, s, e, v in history if k == key and s <= at and (e is None or at < e)]
+        in_force = [
+            (s, v) for k, s, e, v in history if k == key and s <= at and (e is None or at < e)
+        ]
         return max(in_force, key=lambda found: (found[0], found[1] or 0), default=(None, None))
 
     assert rows_of(result) == [(n, key, at, *winner(key, at)) for n, key, at in probes]
@@ -100,7 +114,9 @@ def test_similar_sets_misses_no_pair(spark, percent):
         (a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b]))
         for a, b in combinations([n for n in sets if len(sets[n]) >= 3], 2)
     ]
-    expected = [(a, b, both, both / any_) for a, b, both, any_ in overlaps if 100 * both >= percent * any_]
+    expected = [
+        (a, b, both, both / any_) for a, b, both, any_ in overlaps if 100 * both >= percent * any_
+    ]
     assert_same_rows(listed(similar_sets(members, percent, min_size=3)), expected)
 
 
@@ -133,7 +149,9 @@ def test_strong_components(spark):
     reach = reachable(tangled_graph())
     rings = {node: {other for other in reach[node] if node in reach[other]} for node in reach}
     expected = [(node, min(ring), len(ring)) for node, ring in rings.items() if len(ring) > 1]
-    assert_same_rows(listed(graphs.strong_components(frame(spark, EDGES, tangled_graph()))), expected)
+    assert_same_rows(
+        listed(graphs.strong_components(frame(spark, EDGES, tangled_graph()))), expected
+    )
 
 
 def test_roots_and_ancestors_along_a_long_chain_and_into_a_circle(spark):
@@ -142,14 +160,19 @@ def test_roots_and_ancestors_along_a_long_chain_and_into_a_circle(spark):
     parents = frame(spark, "node long, parent long", chain + circle)
     roots = [(node, 0, node) for node, _ in chain] + [(node, None, None) for node, _ in circle]
     assert rows_of(graphs.follow_to_roots(parents)) == roots
-    above = [(node, other) for node, reach in reachable(chain + circle).items() for other in reach - {node}]
+    above = [
+        (node, other)
+        for node, reach in reachable(chain + circle).items()
+        for other in reach - {node}
+    ]
     assert rows_of(graphs.ancestors(parents)) == sorted(above)
 
 
 def test_page_rank_is_within_its_tolerance_of_the_exact_solution(spark):
     rng = random.Random(5)
     # Nodes 25 to 29 only receive, node 30 only gives, and many edges repeat.
-    edges = [(rng.randrange(25), rng.choice([0, rng.randrange(30)])) for _ in range(400)] + [(30, 1)]
+    edges = [(rng.randrange(25), rng.choice([0, rng.randrange(30)])) for _ in range(400)]
+    edges.append((30, 1))
     counts = np.zeros((31, 31))
     for source, target in edges:
         counts[target, source] += 1

@@ -23,7 +23,10 @@ def assert_same_ledger(spark, out_dir, expected: SequentialLedger) -> None:
 
 def split_outcomes(expected: SequentialLedger) -> list[tuple]:
     statuses = expected.apply("split", "reverse_split")
-    return [(*outcome, *expected.split_results.get(outcome[0], (None, None))) for outcome in statuses.items()]
+    return [
+        (*outcome, *expected.split_results.get(outcome[0], (None, None)))
+        for outcome in statuses.items()
+    ]
 
 
 def test_journal_gives_the_same_ledger_even_after_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
@@ -54,7 +57,10 @@ def test_flotation_gives_the_same_ledger_even_after_a_stop(spark, data_dir, tmp_
 
     assert_same_ledger(spark, tmp_path, expected)
     wanted = [
-        tuple(({"company_name": company["name"]} | company | limit | listing | price)[c] for c in floated.columns)
+        tuple(
+            ({"company_name": company["name"]} | company | limit | listing | price)[c]
+            for c in floated.columns
+        )
         for company in expected.tables["company"][old_companies:]
         for limit in expected.find("shares_authorized", stock_id=company["stock_id"])
         for listing in expected.find("stock_listing", stock_id=company["stock_id"])

@@ -12,9 +12,10 @@ from pyspark.sql.types import StructType
 from shareledger import Ledger
 from shareledger.changes.changeset import REJECTED
 from shareledger.jobs import changes, publishing, reports
+from shareledger.sources.files import Location
 from shareledger.sources.keyed import KeyedTable, commit_upserts
 from shareledger.sources.schemas import LEDGER_SCHEMAS, SchemaError
-from shareledger.sources.scratch import materialize, shared_folder
+from shareledger.sources.scratch import materialize, shared_folder, short_lived_scratch
 from shareledger.sources.store import Store
 from tests.ledgers import WORKED_EXAMPLE
 from tests.support import assert_matches_sql, frame, listed, rows_of, stopping_at, write_ledger
@@ -25,7 +26,9 @@ IDS = StructType().add("id", "long")
 
 def test_commit_is_all_or_nothing_and_happens_once(spark, tmp_path, monkeypatch):
     def second_commit():
-        Store(spark, tmp_path).commit("second", {"log": spark.range(1, 2)}, {"state": spark.range(7, 8)})
+        Store(spark, tmp_path).commit(
+            "second", {"log": spark.range(1, 2)}, {"state": spark.range(7, 8)}
+        )
 
     def contents():
         return [rows_of(Store(spark, tmp_path).read(table, IDS)) for table in ("log", "state")]
@@ -57,7 +60,9 @@ def test_copied_store_reads_its_own_files(spark, tmp_path):
 def test_keyed_table_upserts_deletes_and_rewrites(spark, tmp_path):
     store = Store(spark, tmp_path)
     table = KeyedTable(store, "values", ["key"], "key int, value string", max_parts=2)
-    batches = [[(1, "a"), (2, "b"), (3, "c")], [(1, "d"), (2, "b", True)], [(3, "c", True)], [(2, "e")]]
+    batches = [
+        [(1, "a"), (2, "b"), (3, "c")], [(1, "d"), (2, "b", True)], [(3, "c", True)], [(2, "e")]
+    ]
     for number, batch in enumerate(batches):
         rows = frame(spark, "key int, value string, deleted boolean", batch)
         commit_upserts(store, f"batch-{number}", {table: rows})
@@ -68,16 +73,25 @@ def test_keyed_table_upserts_deletes_and_rewrites(spark, tmp_path):
 def test_dump_keeps_values_and_types(spark, awkward_dir, tmp_path):
     publishing.ledger_scan(spark, awkward_dir, out_dir=tmp_path)
     for table in LEDGER_SCHEMAS:
-        assert_matches_sql(spark.read.parquet(f"{tmp_path}/{table}.parquet"), f"FROM {table}", awkward_dir)
+        assert_matches_sql(
+            spark.read.parquet(f"{tmp_path}/{table}.parquet"), f"FROM {table}", awkward_dir
+        )
 
 
 def test_scan_names_missing_and_mistyped_columns(spark, tmp_path):
     ledger_dir = write_ledger(tmp_path)
     pq.write_table(pa.table({"place_id": ["1"], "city": ["Lyon"]}), tmp_path / "place.parquet")
-    with pytest.raises(SchemaError, match="place.place_id is string, not bigint; place.country is missing"):
+    with pytest.raises(
+        SchemaError, match="place.place_id is string, not bigint; place.country is missing"
+    ):
         publishing.ledger_scan(spark, ledger_dir)
 
 
+def test_scan_names_a_missing_table(spark, tmp_path):
+    with pytest.raises(SchemaError, match="table trade is missing"):
+        publishing.ledger_scan(spark, str(tmp_path))
+
+
 def test_change_in_place_settles_each_request_once(spark, tmp_path):
     asked = {"kind": "assign_stock", "authorized": 10}
     queue = [asked | {"request_id": 1, "company_name": "Dune"}, asked | {"request_id": 2}]
@@ -88,7 +102,9 @@ def test_change_in_place_settles_each_request_once(spark, tmp_path):
 
     assert rows_of(Ledger.load(spark, folder).company, "stock_id") == [(11,), (12,), (13,), (14,)]
     assert rows_of(before.company, "stock_id") == [(11,), (12,), (13,), (None,)]
-    rejected = Store(spark, folder).read(REJECTED, StructType.fromDDL("request_id long, reason string"))
+    rejected = Store(spark, folder).read(
+        REJECTED, StructType.fromDDL("request_id long, reason string")
+    )
     assert listed(rejected) == [(2, "not_found")]
 
 
@@ -110,6 +126,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_only_the_scratch_tables_of_a_block_go_at_its_end(spark):
+    lasting = materialize(spark.range(3))
+    with short_lived_scratch(spark):
+        passing = materialize(lasting).inputFiles()
+    assert not any(Location(spark, path).exists() for path in passing)
+    assert lasting.count() == 3
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -1,4 +1,4 @@
-"""Streams give their batch result despite shuffled arrival and a stop on either side of a commit."""
+"""Streams give their batch result despite late rows and a stop on either side of a commit."""
 
 from pathlib import Path
 
@@ -80,7 +80,9 @@ def test_request_sent_in_several_batches_gets_one_id(spark, tmp_path, monkeypatc
         return [name | {"request_id": request_id} for request_id in request_ids]
 
     ledger_dir, out_dir = tmp_path / "ledger", tmp_path / "out"
-    batches = [asking(30, 10, 10), asking(10, 20), [{"request_id": 5, "kind": "split"}], asking(20, 1)]
+    batches = [
+        asking(30, 10, 10), asking(10, 20), [{"request_id": 5, "kind": "split"}], asking(20, 1)
+    ]
     write_files(ledger_dir / "ledger_request.parquet", "ledger_request", *batches)
     write_ledger(ledger_dir, **WORKED_EXAMPLE)
     with stopping_at(monkeypatch, "batch-1", just_after=True):

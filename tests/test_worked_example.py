@@ -11,7 +11,9 @@ from tests.ledgers import WORKED_EXAMPLE
 from tests.support import frame, listed, rows_of
 
 AS_OF, MIDNIGHT = datetime(2024, 6, 1, 12, 34, 56), datetime(2024, 6, 1)
-STOCK_REQUEST = "request_id long, company_name string, authorized int, price int, currency_name string"
+STOCK_REQUEST = (
+    "request_id long, company_name string, authorized int, price int, currency_name string"
+)
 SPLIT_REQUEST = "request_id long, stock_id long, factor double"
 
 
@@ -121,7 +123,9 @@ def test_trades_on_exchange_need_one_exchange_of_that_name(example):
     assert rows_of(trading.trades_on_exchange(example, "North")) == on_north
     assert trading.trades_on_exchange(example, "north").isEmpty()
     with pytest.raises(ValueError, match="several exchanges"):
-        trading.trades_on_exchange(with_more(example, stock_exchange=[(5, "North", "", 1)]), "North")
+        trading.trades_on_exchange(
+            with_more(example, stock_exchange=[(5, "North", "", 1)]), "North"
+        )
 
 
 def test_trade_largest_holding(example):
@@ -136,7 +140,9 @@ def test_next_ids_skip_those_that_are_used_but_not_registered(example):
 
 
 def test_people_and_companies_draw_on_one_series_of_ids(spark, example):
-    person = frame(spark, "request_id long, first_name string, last_name string", [(1, "Di", "")] * 2)
+    person = frame(
+        spark, "request_id long, first_name string, last_name string", [(1, "Di", "")] * 2
+    )
     ledger = holders.register_direct_holders(example, person).apply_to(example)
     company = frame(
         spark,
@@ -144,7 +150,9 @@ def test_people_and_companies_draw_on_one_series_of_ids(spark, example):
         [(3, "Fir", "Nowhere", "Japan"), (2, "Elm", "Lyon", "France")],
     )
     ledger = holders.register_companies(ledger, company).apply_to(ledger)
-    assert rows_of(ledger.shareholder)[7:] == [(8, "Direct_Holder"), (9, "Company"), (10, "Company")]
+    assert rows_of(ledger.shareholder)[7:] == [
+        (8, "Direct_Holder"), (9, "Company"), (10, "Company")
+    ]
     assert rows_of(ledger.direct_holder)[3:] == [(8, "Di", None)]
     assert [row[:4] for row in rows_of(ledger.company)[4:]] == [
         (9, "Elm", 2, None),
@@ -153,7 +161,9 @@ def test_people_and_companies_draw_on_one_series_of_ids(spark, example):
 
 
 def test_assigning_replaces_a_stock(spark, example):
-    requests = frame(spark, STOCK_REQUEST, [(1, "Dune", 900, 5, "Yen"), (2, "Acme", 800, 6, "Lira")])
+    requests = frame(
+        spark, STOCK_REQUEST, [(1, "Dune", 900, 5, "Yen"), (2, "Acme", 800, 6, "Lira")]
+    )
     ledger = stocks.assign_stock(example, requests, AS_OF).apply_to(example)
     companies = rows_of(ledger.company)
     assert (companies[0], companies[3]) == ((1, "Acme", 1, 15, 6, None), (4, "Dune", 1, 14, 5, 3))
@@ -189,7 +199,9 @@ def test_converted_listing(spark, example, as_written, price):
 
 
 def test_split_books_a_trade_per_holder_and_gives_reasons(spark, example):
-    requests = [(1, 12, 1), (2, 12, 2), (3, 12, 3), (4, 11, 2), (5, 13, 2), (6, 99, 2), (7, None, 2)]
+    requests = [
+        (1, 12, 1), (2, 12, 2), (3, 12, 3), (4, 11, 2), (5, 13, 2), (6, 99, 2), (7, None, 2)
+    ]
     change = splits.split_stock(example, frame(spark, SPLIT_REQUEST, requests), AS_OF)
     assert rows_of(change.apply_to(example).trade)[7:] == [
         (8, 12, AS_OF, 50_000, None, None, 5, 2),
@@ -218,11 +230,15 @@ def test_reverse_split_and_split_undo_each_other(spark, example):
     halved = splits.reverse_split(example, halve, AS_OF).apply_to(example)
     assert listed(positions.stock_stats(halved))[0] == (11, 200_000, 55_000)
     restored = splits.split_stock(halved, double, AS_OF).apply_to(halved)
-    assert listed(positions.current_positions(restored)) == listed(positions.current_positions(example))
+    assert listed(positions.current_positions(restored)) == listed(
+        positions.current_positions(example)
+    )
 
 
 def test_removed_person_leaves_the_report_but_keeps_the_position(spark, example):
-    request = frame(spark, "request_id long, first_name string, last_name string", [(1, "Cy", "Lee")])
+    request = frame(
+        spark, "request_id long, first_name string, last_name string", [(1, "Cy", "Lee")]
+    )
     ledger = holders.remove_direct_holders(example, request).apply_to(example)
     assert ("Lee",) not in listed(ownership.direct_holder_ownership(ledger), "last_name")
     assert (7,) in listed(positions.current_positions(ledger), "shareholder_id")
