@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shareledger.functions.decimals import SHARE_TOTAL, or_zero
 from shareledger.functions.times import day_of
+from shareledger.models.linear import linear_score
 from shareledger.plans.selections import market_trades
 from shareledger.sources.ledger import Ledger
 from shareledger.sources.scratch import materialize_counting
@@ -26,17 +27,18 @@ def volume_forecast(ledger: Ledger, month: date) -> DataFrame:
     """
     is_past = F.col("target") < 0
     examples, past = materialize_counting(_examples(ledger, month), is_past)
-    features = array_to_vector(F.array(*[c for c in examples.columns if c.startswith("log_")]))
-    examples = examples.withColumns({"features": features, "label": F.log1p("actual_volume")})
-    upcoming = examples.filter(~is_past)
+    history = F.array(*[column for column in examples.columns if column.startswith("log_")])
     if past >= _MIN_EXAMPLES:
-        regression = LinearRegression(solver="normal", regParam=0.01)
-        predicted = regression.fit(examples.filter(is_past)).transform(upcoming)
+        training = examples.filter(is_past).select(
+            array_to_vector(history).alias("features"), F.log1p("actual_volume").alias("label")
+        )
+        model = LinearRegression(solver="normal", regParam=0.01).fit(training)
+        log_forecast = linear_score(model, history)
     else:
-        predicted = upcoming.withColumn("prediction", F.col("log_quarter"))
+        log_forecast = F.col("log_quarter")
     # No sum of shares reaches e^60, so the ceiling only keeps an extrapolation finite.
-    forecast = F.expm1(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(60.0)))
-    return predicted.select(
+    forecast = F.expm1(F.least(F.greatest(log_forecast, F.lit(0.0)), F.lit(60.0)))
+    return examples.filter(~is_past).select(
         "stock_id", "previous_volume", forecast.alias("forecast_volume"), "actual_volume"
     )
 

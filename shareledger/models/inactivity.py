@@ -4,10 +4,11 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shareledger.functions.times import day_of
+from shareledger.models.linear import linear_score
 from shareledger.plans.positions import movements
 from shareledger.plans.selections import on_exchange
 from shareledger.sources.ledger import Ledger
@@ -21,7 +22,7 @@ def holder_inactivity_risk(ledger: Ledger, cutoff: date, months: int = 3) -> Dat
     """Each person's `risk` of making no on-exchange trade in the `months` from `cutoff`.
 
     A logistic regression learns the same question asked `months` earlier, whose answer is known by
-    the cut-off. Later trades only fill in `went_inactive`, against which the risk can be judged.
+    the cut-off. Later trades only fill in `went_inactive`, against which the risk can be checked.
     """
     past, inactive = F.col("is_past"), F.col("went_inactive")
     examples, counts = materialize_measuring(
@@ -34,8 +35,7 @@ def holder_inactivity_risk(ledger: Ledger, cutoff: date, months: int = 3) -> Dat
     )
     if 0 < counts["inactive"] < counts["past"]:
         model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples.filter(past))
-        terms = [F.col("history")[i] * float(weight) for i, weight in enumerate(model.coefficients)]
-        risk = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+        risk = 1 / (1 + F.exp(-linear_score(model, F.col("history"))))
     else:
         risk = F.lit((counts["inactive"] + 1) / (counts["past"] + 2))
     return examples.filter(~past).select(
@@ -53,16 +53,13 @@ def _examples(ledger: Ledger, cutoff: date, months: int) -> DataFrame:
         )
         .withColumn("is_past", F.explode(F.array(F.lit(True), F.lit(False))))
     )
-
-    def shifted(past_months: int) -> Column:
-        earlier, later = (F.add_months(F.lit(cutoff), past_months + n) for n in (0, months))
-        return F.when(F.col("is_past"), earlier).otherwise(later)
-
-    age = F.date_diff(shifted(-months), "day")
+    start = F.add_months(F.lit(cutoff), F.when(F.col("is_past"), -months).otherwise(0))
+    end = F.add_months(F.lit(cutoff), F.when(F.col("is_past"), 0).otherwise(months))
+    age = F.date_diff(start, "day")
     recent_trades = [F.count_if(age.between(1, span)) for span in LOOKBACK_DAYS]
     history = [F.min(F.when(age > 0, age)), *recent_trades]
     return (
-        days.filter(F.col("day") < shifted(0))
+        days.filter(F.col("day") < end)
         .groupBy("direct_holder_id", "is_past")
         .agg(
             F.count_if(age > 0).alias("past_trades"),

@@ -1,5 +1,7 @@
 """Segments of shareholders who buy alike."""
 
+import math
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -7,12 +9,13 @@ from pyspark.sql import functions as F
 
 from shareledger.operators.keys import assign_keys
 from shareledger.plans.selections import market_trades
-from shareledger.session import concurrently, parallelism
+from shareledger.session import concurrently
 from shareledger.sources.ledger import Ledger
 from shareledger.sources.scratch import materialize, materialize_counting
 
 _HABITS = ["purchases", "stocks", "mean_shares"]
 _SEEDINGS = 3
+_POINTS_PER_TASK = 250_000
 
 
 def holder_segments(ledger: Ledger, segments: int = 5, seed: int = 0) -> DataFrame:
@@ -27,8 +30,8 @@ def holder_segments(ledger: Ledger, segments: int = 5, seed: int = 0) -> DataFra
         labelled = habits.join(assign_keys(points, _HABITS, -1, "segment"), _HABITS)
     else:
         features = _standardised(habits)
-        # Seeding draws rows by their place in a partition, so that place is made repeatable.
-        spread = points.repartition(parallelism(ledger.spark), *_HABITS)
+        # Seeding draws rows by their place in a partition, so that is fixed by the points alone.
+        spread = points.repartition(math.ceil(distinct_points / _POINTS_PER_TASK), *_HABITS)
         ordered = spread.sortWithinPartitions(*_HABITS)
         model = _fit(ordered.withColumn("features", features), segments, seed)
         labelled = model.transform(habits.withColumn("features", features))

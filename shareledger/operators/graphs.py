@@ -155,9 +155,8 @@ def _pivots(edges: DataFrame) -> DataFrame:
         shortcuts = pivots.select(
             "forward", F.explode(F.array("node", "pivot")).alias("teller"), "node"
         )
-        heard = arcs.unionByName(shortcuts).join(
-            pivots.select("forward", F.col("node").alias("teller"), "pivot"), ["forward", "teller"]
-        )
+        told = pivots.select("forward", F.col("node").alias("teller"), "pivot")
+        heard = join_summary(arcs.unionByName(shortcuts), told, ["forward", "teller"])
         chosen = heard.groupBy("forward", "node").agg(
             F.min_by("pivot", F.xxhash64("pivot")).alias("pivot"),
             F.max(F.when(F.col("teller") == F.col("node"), F.col("pivot"))).alias("before"),

@@ -161,7 +161,9 @@ class Segments:
             step = 1 << bit
             passed = F.get("_cuts", segment + (step - 1)) < position
             rows = rows.withColumn("_segment", segment + F.when(passed, step).otherwise(0))
-        return rows.drop("_cuts")
+        # Exploding the one value changes no row. It keeps the optimizer from tracing this join key
+        # back through the search, at a cost that would double with every step.
+        return rows.drop("_cuts").withColumn("_segment", F.explode(F.array(segment)))
 
     def _carried(self, rows: DataFrame, measures: dict[str, Running]) -> DataFrame:
         """Per segment of a cut group, each measure over all earlier segments."""

@@ -1,6 +1,6 @@
 """The network of who sells to whom: its central traders, and lots that go around in rings."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shareledger.functions.times import day_of
@@ -88,7 +88,7 @@ def _holder_rings(legs: DataFrame) -> DataFrame:
 
 def _with_trades(rings: DataFrame, legs: DataFrame, place: str) -> DataFrame:
     """Pair each ring with every trade along its link `place`."""
-    sides: dict[str, Column] = {side: F.col(place)[side] for side in ("seller_id", "buyer_id")}
+    sides = {side: F.col(place)[side] for side in ("seller_id", "buyer_id")}
     trades = legs.select(
         *_LOT,
         *sides,

@@ -132,9 +132,8 @@ def trades_on_exchange(ledger: Ledger, exchange_name: str) -> DataFrame:
 
 def trade_largest_holding(ledger: Ledger) -> DataFrame:
     """Each trade on a known exchange beside the largest registered holding of its stock today."""
-    largest = registered_holdings(ledger).groupBy("stock_id").agg(
-        F.max("shares").alias("max_holding")
-    )
+    held = registered_holdings(ledger)
+    largest = held.groupBy("stock_id").agg(F.max("shares").alias("max_holding"))
     per_stock = materialize(issuer_names(ledger).join(largest, "stock_id", "left"))
     return (
         ledger.trade.join(ledger.stock_exchange, "stock_ex_id", "left_semi")

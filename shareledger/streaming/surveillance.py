@@ -137,18 +137,19 @@ class TradingSessions(StoreJob):
     def _nearby(self, trades: DataFrame) -> DataFrame:
         """The stored sessions within the gap of the span in which their holder made `trades`."""
         gap = timedelta(minutes=self.gap_minutes)
-        spans = movements(trades).groupBy(F.col("shareholder_id").alias("holder")).agg(
-            (F.min("transaction_time") - gap).alias("first"),
-            (F.max("transaction_time") + gap).alias("last"),
+        time = F.col("transaction_time")
+        spans = (
+            movements(trades)
+            .groupBy(F.col("shareholder_id").alias("holder"))
+            .agg((F.min(time) - gap).alias("first"), (F.max(time) + gap).alias("last"))
         )
 
         def meets(first: Column, last: Column) -> Column:
             return (F.col("session_end") >= first) & (F.col("session_start") <= last)
 
         in_batch_span = meets(*_time_span(trades, self.gap_minutes))
-        in_own_span = (F.col("shareholder_id") == F.col("holder")) & meets(
-            F.col("first"), F.col("last")
-        )
+        same_holder = F.col("shareholder_id") == F.col("holder")
+        in_own_span = same_holder & meets(F.col("first"), F.col("last"))
         return self.sessions.read(
             lambda stored: stored.filter(in_batch_span).join(spans, in_own_span, "left_semi")
         )

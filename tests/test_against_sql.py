@@ -111,7 +111,7 @@ def comparisons(request, spark, data_dir, awkward_dir):
     # On the awkward ledger, small groups are cut into segments as if they were huge.
     segment_rows = {MIN_SEGMENT_ROWS: 10} if request.param == "awkward" else {}
     with settings(spark, segment_rows), ThreadPoolExecutor(6) as pool:
-        jobs = [case["job"] for case in selected if case["comparisons"] == request.param]
+        jobs = [case["job"] for case in selected if case.get("comparisons") == request.param]
         yield {job: pool.submit(compare, job) for job in jobs}
         pool.shutdown(cancel_futures=True)
 
