@@ -42,6 +42,7 @@ def replay_journal(store: Store, as_of: datetime) -> DataFrame:
 
     Returns a row per request with its `kind` and `status` and, where it was applied, the new
     holder's id, the new stock's or listing's ids, or the number of trades that a split booked.
+    A request of any other kind than the nine stays in the queue.
     """
     run = f"journal@{as_of.isoformat()}"
     registered = apply_once(store, f"{run}/holders", _register_and_remove)

@@ -13,7 +13,8 @@ from shareledger.streaming.balances import AuthorizedHeadroom, Positions
 from shareledger.streaming.base import StreamJob
 from shareledger.streaming.boards import DailyVolumeLeaders, LatestPrices
 from shareledger.streaming.intake import HolderRegistrations, TradeIngest
-from shareledger.streaming.surveillance import BlockTrades, RoundTrips, TradingSessions
+from shareledger.streaming.sessions import TradingSessions
+from shareledger.streaming.surveillance import BlockTrades, RoundTrips
 
 BATCHES = 3
 
@@ -22,7 +23,8 @@ def _replay(
     job: type[StreamJob], spark: SparkSession, ledger_dir: str, out_dir: str | None, batches: int
 ) -> DataFrame:
     out_dir = output_folder(spark, out_dir)
-    arriving = replay_table(spark, ledger_dir, job.source_table, f"{out_dir}/feed", batches)
+    feed_dir = f"{out_dir}/feeds/{job.source_table}"
+    arriving = replay_table(spark, ledger_dir, job.source_table, feed_dir, batches)
     return job(Ledger.load(spark, ledger_dir), out_dir).catch_up(arriving)
 
 

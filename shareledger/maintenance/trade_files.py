@@ -7,7 +7,7 @@ the fields are checked here and such lines are set aside rather than altered.
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, LongType, StructField, StructType
+from pyspark.sql.types import DecimalType, LongType, StructField, StructType
 
 from shareledger.sources.schemas import SCHEMAS
 from shareledger.sources.scratch import materialize
@@ -19,36 +19,38 @@ _OPTIONAL_COLUMNS = {"stock_ex_id", "price_total", "buyer_id", "seller_id"}
 HEADER = ",".join(_TRADE.names)
 
 
-def _notation(kind: DataType) -> str:
-    """How a value is written if reading it as `kind` loses nothing."""
+def _notation(column: StructField) -> str:
+    """A pattern for the texts that can be read into a column without losing anything."""
+    kind = column.dataType
     if isinstance(kind, LongType):
-        return r"^[+-]?\d+$"
-    if isinstance(kind, DecimalType):
-        return rf"^[+-]?\d*(\.\d{{0,{kind.scale}}}0*)?$"
-    return r"^\d{4}-\d\d-\d\d([ T]\d\d:\d\d(:\d\d(\.\d{1,6}0*)?)?)?$"
+        pattern = r"[+-]?\d+"
+    elif isinstance(kind, DecimalType):
+        pattern = rf"[+-]?(?=\.?\d)\d*(?:\.\d{{0,{kind.scale}}}0*)?"
+    else:
+        pattern = r"\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d{1,6}0*)?)?)?"
+    return f"(?:{pattern})?" if column.name in _OPTIONAL_COLUMNS else pattern
 
 
 def parse_trade_lines(lines: DataFrame) -> DataFrame:
     """Add the trade columns to each `line`, and a `fault` that is null if it is well-formed."""
-    fields = F.col("fields")
-
-    def faulty(index: int, column: StructField) -> Column:
-        text = F.get(fields, index)
-        fits = F.col(column.name).isNotNull() & text.rlike(_notation(column.dataType))
-        allowed = fits | (text == "") if column.name in _OPTIONAL_COLUMNS else fits
-        return F.when(~allowed, f"bad {column.name}")
-
-    values = {c.name: F.get(fields, index).try_cast(c.dataType) for index, c in enumerate(_TRADE)}
-    fault = F.coalesce(
-        F.when(F.size(fields) != len(_TRADE), "wrong number of fields"),
-        *[faulty(index, column) for index, column in enumerate(_TRADE)],
-    )
+    texts = {column.name: F.get("fields", index) for index, column in enumerate(_TRADE)}
+    values = {c.name: F.nullif(texts[c.name], F.lit("")).try_cast(c.dataType) for c in _TRADE}
+
+    def fault_in(column: StructField) -> Column:
+        text = texts[column.name]
+        # One match of the whole line spares nearly all lines a match per field.
+        written_well = F.col("written_well") | text.rlike(f"^{_notation(column)}$")
+        in_range = (text == "") | F.col(column.name).isNotNull()
+        return F.when(~(written_well & in_range), f"bad {column.name}")
+
+    miscounted = F.when(F.size("fields") != len(_TRADE), "wrong number of fields")
     return (
         lines.filter(F.col("line") != HEADER)
+        .withColumn("written_well", F.col("line").rlike(f"^{','.join(map(_notation, _TRADE))}$"))
         .withColumn("fields", F.split("line", ","))
         .withColumns(values)
-        .withColumn("fault", fault)
-        .drop("fields")
+        .withColumn("fault", F.coalesce(miscounted, *map(fault_in, _TRADE)))
+        .drop("written_well", "fields")
     )
 
 

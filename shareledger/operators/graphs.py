@@ -127,11 +127,14 @@ def _trim(edges: DataFrame) -> tuple[DataFrame, int]:
     edges, remaining = materialize_counting(edges)
     shrinking = True
     while remaining and shrinking:
-        entered = edges.select(F.col("target").alias("source")).distinct()
-        continued = edges.select(F.col("source").alias("target")).distinct()
-        inner = join_summary(edges, entered, "source", "left_semi")
-        inner = join_summary(inner, continued, "target", "left_semi")
-        edges, kept = materialize_counting(inner.select("source", "target"))
+        passed_through = (
+            edges.selectExpr("stack(2, source, true, target, false) AS (node, leaves)")
+            .groupBy("node")
+            .agg((F.bool_or("leaves") & ~F.bool_and("leaves")).alias("passed"))
+            .filter("passed")
+        )
+        inner = _label_ends(edges, passed_through).select("source", "target")
+        edges, kept = materialize_counting(inner)
         shrinking, remaining = kept < 0.9 * remaining, kept
     return edges, remaining
 

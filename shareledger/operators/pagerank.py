@@ -1,5 +1,7 @@
 """PageRank by power iteration, stopped by a proven bound on its error."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,18 +37,29 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
             scores,
             score_sum=F.sum("score"),
             stuck=F.sum(F.when(F.col("dead_end"), F.col("score")).otherwise(0.0)),
-            change=F.max(change),
+            relative_change=F.max(change / F.col("score")),
             change_sum=F.sum(change),
         )
-        score_sum, stuck = measured["score_sum"], measured["stuck"]
-        # A last change of at most x * spread everywhere bounds every relative error by x. The
-        # second term bounds the error of the sum by which the scores are then divided.
-        error = measured["change"] / spread + measured["change_sum"] / (1 - damping) / score_sum
-        if error <= tolerance:
+        score_sum, stuck = measured["score_sum"], measured.pop("stuck")
+        if _error_bound(damping, spread, **measured) <= tolerance:
             break
     return scores.select("node", F.try_divide("score", F.lit(score_sum)).alias("score"))
 
 
+def _error_bound(
+    damping: float, spread: float, score_sum: float, relative_change: float, change_sum: float
+) -> float:
+    """The most by which any final score can be off, relatively, given the last step's changes.
+
+    No later step changes a score by a greater fraction than the last one did. And all that is still
+    to change shrinks by `damping` per step, so it soon falls below that fraction of even the lowest
+    score, `spread`. The last term allows for the error of the sum that the scores are divided by.
+    """
+    tail = 1 / (1 - damping)
+    steps_to_fade = math.log(spread / score_sum, damping)
+    return relative_change * (steps_to_fade + tail) + change_sum / score_sum * tail
+
+
 def _outgoing(links: DataFrame) -> DataFrame:
     """Every node, as a `source`, with its number of `outgoing` edges and of distinct `targets`."""
     ends = links.selectExpr("stack(2, source, count, target, 0L) AS (source, count)")

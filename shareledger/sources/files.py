@@ -5,8 +5,10 @@ import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shareledger.session import concurrently
+from shareledger.sources.schemas import empty_table
 
 _QUALIFIED = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*:/")
 
@@ -15,7 +17,7 @@ class Location:
     """A fully qualified file or folder."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark, self._text = spark, str(path).rstrip("/")
+        self.spark, self._text = spark, str(path).rstrip("/").replace(":///", ":/")
         if not _QUALIFIED.match(self._text):
             self._text = self._fs.makeQualified(self._path).toString()
 
@@ -81,6 +83,11 @@ class ScratchFolder(Location):
         self._fs.delete(self._path, True)
 
 
+def read_parquet(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
+    """The rows in some Parquet files and folders, of which there may be none."""
+    return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
+
+
 def publish_missing(
     spark: SparkSession, tables: dict[str, DataFrame], folder: str
 ) -> dict[str, DataFrame]:

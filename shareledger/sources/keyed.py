@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shareledger.sources.files import read_parquet
 from shareledger.sources.store import Store
 
 # A true value in this optional column of an upsert deletes the row's key.
@@ -25,19 +26,24 @@ class KeyedTable:
         self.store, self.name, self.keys, self.max_parts = store, name, list(keys), max_parts
         self._schema = StructType.fromDDL(f"{columns}, {DELETED} boolean, version bigint")
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The current rows, or those of them that `narrow` keeps.
 
         Spark applies a condition on the keys before it picks the newest versions. `narrow` does the
         same for any other, so once it keeps a version of a key it must keep the later ones.
         """
-        versions = self.store.read(self.name, self._schema)
-        versions = versions if narrow is None else narrow(versions)
-        return self._newest(versions).drop(DELETED, "version")
+        paths = self.store.paths(self.name)
+        oldest, later = (
+            read_parquet(self.store.spark, some, self._schema).transform(narrow)
+            for some in (paths[:1], paths[1:])
+        )
+        # The oldest part is the bulk of the table. It need not be shuffled while the rest is small.
+        current = oldest.join(later, self.keys, "left_anti").unionByName(self._newest(later))
+        return current.filter(~F.col(DELETED)).select(*self._schema.names).drop(DELETED, "version")
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
-        return versions.withColumn("age", age).filter(f"age = 1 AND NOT {DELETED}").drop("age")
+        return versions.withColumn("age", age).filter("age = 1").drop("age")
 
     def is_due_for_rewrite(self) -> bool:
         return len(self.store.paths(self.name)) >= self.max_parts
@@ -50,7 +56,8 @@ class KeyedTable:
             *[F.col(field.name).cast(field.dataType) for field in self._schema]
         )
         if self.is_due_for_rewrite():
-            return self._newest(self.store.read(self.name, self._schema).unionByName(part))
+            versions = self.store.read(self.name, self._schema).unionByName(part)
+            return self._newest(versions).filter(~F.col(DELETED))
         return part
 
 

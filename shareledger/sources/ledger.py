@@ -1,7 +1,7 @@
 """The ledger as a bundle of DataFrames, and the folders that hold one.
 
 A ledger folder has a Parquet file or folder `<table>.parquet` per table. Once changes have been
-committed to it, it is also a `Store`, whose commits say which files make up each table.
+committed to it, it is also a `Store`, whose commits add to those files or stand in for them.
 """
 
 from collections.abc import Callable
@@ -23,8 +23,6 @@ from shareledger.sources.schemas import (
 from shareledger.sources.scratch import output_folder
 from shareledger.sources.store import Store
 
-_OPENING_COMMIT = "opening-tables"
-
 
 class Ledger:
     """An unchanging view of the eleven ledger tables and the queue of requests to change them.
@@ -113,7 +111,10 @@ def _check_files(spark: SparkSession, table: str, paths: list[str]) -> None:
 
 def table_paths(store: Store, table: str) -> list[str]:
     """The files and folders that hold one table of a ledger folder."""
-    return store.paths(table) or [str(store.folder / f"{table}.parquet")]
+    original, committed = store.folder / f"{table}.parquet", store.paths(table)
+    if committed and (store.was_replaced(table) or not original.exists()):
+        return committed
+    return [str(original), *committed]
 
 
 def unsettled(store: Store, requests: DataFrame) -> DataFrame:
@@ -128,6 +129,10 @@ def open_for_changes(spark: SparkSession, ledger_dir: str, out_dir: str | None)
     own that starts from the files in `ledger_dir`, which are neither copied nor touched.
     """
     source, target = Store(spark, ledger_dir), Store(spark, output_folder(spark, out_dir))
-    paths = {table: table_paths(source, table) for table in SCHEMAS}
-    target.link(_OPENING_COMMIT, {**paths, OUTCOMES: source.paths(OUTCOMES)})
+    if str(target.folder) != str(source.folder):
+        opening = f"opened from {source.folder}"
+        if target.version and not target.has_commit(opening):
+            raise ValueError(f"{target.folder} already holds something other than this ledger")
+        paths = {table: table_paths(source, table) for table in SCHEMAS}
+        target.link(opening, {**paths, OUTCOMES: source.paths(OUTCOMES)})
     return target

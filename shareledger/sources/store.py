@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shareledger.session import concurrently
-from shareledger.sources.files import Location
-from shareledger.sources.schemas import empty_table
+from shareledger.sources.files import Location, read_parquet
 
 
 class Store:
@@ -44,22 +43,23 @@ class Store:
     def has_commit(self, name: str) -> bool:
         return name in self._commits
 
+    def was_replaced(self, table: str) -> bool:
+        """Whether any commit has swapped the table out rather than added to it."""
+        return any(table in entry["replaced"] for entry in self._commits.values())
+
     def paths(self, table: str) -> list[str]:
         """The Parquet files and folders that make up a table; none if it was never written."""
         return [str(self.folder / part) for part in self._parts.get(table, [])]
 
     def read(self, table: str, schema: StructType) -> DataFrame:
         """A table's rows; none if it was never written."""
-        paths = self.paths(table)
-        if not paths:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return read_parquet(self.spark, self.paths(table), schema)
 
     def read_commit(self, name: str, table: str) -> DataFrame:
         """The rows that one commit wrote to a table."""
         entry = self._commits[name]
         paths = [str(self.folder / part) for part in entry["added"][table]]
-        return self.spark.read.schema(StructType.fromJson(entry["schemas"][table])).parquet(*paths)
+        return read_parquet(self.spark, paths, StructType.fromJson(entry["schemas"][table]))
 
     def commit(
         self,

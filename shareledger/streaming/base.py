@@ -1,10 +1,13 @@
 """What all streaming jobs share: a checkpoint, and a sink that takes each batch exactly once."""
 
 from abc import ABC, abstractmethod
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shareledger.functions.times import moment
 from shareledger.session import STREAMING_DEFAULTS, apply_defaults
 from shareledger.sources.ledger import Ledger
 from shareledger.sources.scratch import materialize, short_lived_scratch
@@ -22,6 +25,8 @@ class StreamJob(ABC):
 
     def __init__(self, ledger: Ledger, out_dir: str):
         self.ledger, self.spark, self.out_dir = ledger, ledger.spark, out_dir
+        # Keeps apart the checkpoints and commits of jobs that take turns on one folder.
+        self.name = type(self).__name__
 
     @abstractmethod
     def writer(self, arriving: DataFrame) -> DataStreamWriter:
@@ -34,7 +39,8 @@ class StreamJob(ABC):
     def start(self, arriving: DataFrame, **trigger) -> StreamingQuery:
         """Start on a streaming DataFrame. `trigger` is as for `DataStreamWriter.trigger`."""
         apply_defaults(self.spark, STREAMING_DEFAULTS)
-        writer = self.writer(arriving).option("checkpointLocation", f"{self.out_dir}/checkpoint")
+        checkpoint = f"{self.out_dir}/checkpoints/{self.name}"
+        writer = self.writer(arriving).option("checkpointLocation", checkpoint)
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, arriving: DataFrame) -> DataFrame:
@@ -71,5 +77,14 @@ class StoreJob(StreamJob):
                 # Spark saves its state as the rows are computed. That must happen exactly once,
                 # even for a batch that was committed just before a stop and now comes again.
                 batch = materialize(batch, self.spark)
-            if not self.store.has_commit(name := f"batch-{batch_id}"):
+            if not self.store.has_commit(name := f"{self.name}/batch-{batch_id}"):
                 self.commit(batch, name)
+
+
+def time_span(trades: DataFrame, margin_minutes: int) -> tuple[Column, Column]:
+    """The first and last time of `trades`, widened by a margin, as literals that a scan can use."""
+    margin = timedelta(minutes=margin_minutes)
+    first, last = trades.agg(F.min("transaction_time"), F.max("transaction_time")).first()
+    if first is None:
+        return F.lit(None), F.lit(None)
+    return moment(first) - margin, moment(last) + margin

@@ -1,26 +1,23 @@
-"""Watching trades as they arrive: block trades, round trips and bursts of activity.
+"""Watching trades as they arrive, for block trades and round trips.
 
-A trade may arrive any time late and must still meet its neighbours in time. Spark's own joins and
-session windows would need a watermark that drops such trades, so the history is kept in Parquet
-instead, and each batch reads only the span of time that it touches.
+A trade may arrive any time late and must still meet its neighbours in time. Spark's own stream
+joins would need a watermark that drops such trades, so the history is kept in Parquet instead, and
+each batch reads only the span of time that it touches.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from shareledger.functions.times import moment, slot_of
+from shareledger.functions.times import slot_of
 from shareledger.operators.joins import union_all
-from shareledger.plans.positions import movements
-from shareledger.plans.selections import between_two_holders, market_trades, on_exchange
+from shareledger.plans.selections import between_two_holders, market_trades
 from shareledger.plans.trading import block_trade_notices
-from shareledger.sources.keyed import KeyedTable, as_deletions, commit_upserts
 from shareledger.sources.ledger import Ledger
-from shareledger.sources.scratch import materialize
-from shareledger.streaming.base import StoreJob, StreamJob
+from shareledger.streaming.base import StoreJob, StreamJob, time_span
 
 _DEAL = ["stock_id", "shares", "seller_id", "buyer_id"]
 
@@ -48,7 +45,7 @@ class RoundTrips(StoreJob):
         return between_two_holders(market_trades(arriving)).drop("stock_ex_id", "price_total")
 
     def commit(self, batch: DataFrame, name: str) -> None:
-        span = _time_span(batch, self.minutes)
+        span = time_span(batch, self.minutes)
         earlier = self.store.read("seen", batch.schema).filter(
             F.col("transaction_time").between(*span)
         )
@@ -101,99 +98,3 @@ class RoundTrips(StoreJob):
             "shares decimal(18,4), seller_id bigint, buyer_id bigint"
         )
         return self.store.read("alerts", StructType.fromDDL(columns))
-
-
-class TradingSessions(StoreJob):
-    """Keeps each holder's sessions: runs of on-exchange trades at most `gap_minutes` apart."""
-
-    def __init__(self, ledger: Ledger, out_dir: str, gap_minutes: int = 30):
-        super().__init__(ledger, out_dir)
-        self.gap_minutes = gap_minutes
-        columns = (
-            "shareholder_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
-            "trades bigint, shares decimal(28,4)"
-        )
-        self.sessions = KeyedTable(
-            self.store, "sessions", ["shareholder_id", "session_start"], columns
-        )
-
-    def transform(self, arriving: DataFrame) -> DataFrame:
-        return on_exchange(arriving).select("buyer_id", "seller_id", "transaction_time", "shares")
-
-    def commit(self, batch: DataFrame, name: str) -> None:
-        pieces = materialize(self._link(union_all([self._nearby(batch), self._bursts(batch)])))
-        merged = pieces.groupBy("shareholder_id", F.col("joined_start").alias("session_start")).agg(
-            F.max("session_end").alias("session_end"),
-            F.sum("trades").alias("trades"),
-            F.sum("shares").alias("shares"),
-        )
-        absorbed = pieces.filter(
-            F.col("is_new").isNull() & (F.col("session_start") != F.col("joined_start"))
-        )
-        commit_upserts(
-            self.store, name, {self.sessions: union_all([merged, as_deletions(absorbed)])}
-        )
-
-    def _nearby(self, trades: DataFrame) -> DataFrame:
-        """The stored sessions within the gap of the span in which their holder made `trades`."""
-        gap = timedelta(minutes=self.gap_minutes)
-        time = F.col("transaction_time")
-        spans = (
-            movements(trades)
-            .groupBy(F.col("shareholder_id").alias("holder"))
-            .agg((F.min(time) - gap).alias("first"), (F.max(time) + gap).alias("last"))
-        )
-
-        def meets(first: Column, last: Column) -> Column:
-            return (F.col("session_end") >= first) & (F.col("session_start") <= last)
-
-        in_batch_span = meets(*_time_span(trades, self.gap_minutes))
-        same_holder = F.col("shareholder_id") == F.col("holder")
-        in_own_span = same_holder & meets(F.col("first"), F.col("last"))
-        return self.sessions.read(
-            lambda stored: stored.filter(in_batch_span).join(spans, in_own_span, "left_semi")
-        )
-
-    def _bursts(self, trades: DataFrame) -> DataFrame:
-        """One row per holder and slot as long as the gap, since no session ends inside a slot.
-
-        So the calendar, not the number of trades, bounds what even the busiest dealer has to link.
-        """
-        return (
-            movements(trades)
-            .groupBy("shareholder_id", slot_of("transaction_time", self.gap_minutes).alias("slot"))
-            .agg(
-                F.min("transaction_time").alias("session_start"),
-                F.max("transaction_time").alias("session_end"),
-                F.count("*").alias("trades"),
-                F.sum("shares").alias("shares"),
-                F.lit(True).alias("is_new"),
-            )
-            .drop("slot")
-        )
-
-    def _link(self, pieces: DataFrame) -> DataFrame:
-        """The pieces of sessions with a new burst, each with its session's `joined_start`."""
-        in_time = Window.partitionBy("shareholder_id").orderBy("session_start", "is_new")
-        reached = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-        continues = F.col("session_start") <= reached + timedelta(minutes=self.gap_minutes)
-        touched = F.bool_or("is_new").over(Window.partitionBy("shareholder_id", "joined_start"))
-        return (
-            pieces.withColumn("opens", F.when(continues, None).otherwise(F.col("session_start")))
-            .withColumn("joined_start", F.max("opens").over(in_time))
-            .withColumn("touched", touched)
-            .filter("touched")
-            .drop("opens", "touched")
-        )
-
-    def result(self) -> DataFrame:
-        return self.sessions.read()
-
-
-def _time_span(trades: DataFrame, margin_minutes: int) -> tuple[Column, Column]:
-    """The first and last time of `trades`, widened by a margin, as literals that a scan can use."""
-    margin = timedelta(minutes=margin_minutes)
-    first, last = trades.agg(F.min("transaction_time"), F.max("transaction_time")).first()
-    if first is None:
-        return F.lit(None), F.lit(None)
-    return moment(first) - margin, moment(last) + margin

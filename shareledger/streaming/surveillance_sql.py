@@ -1,4 +1,4 @@
-"""DuckDB statements of the alerts and sessions once all trades have arrived."""
+"""The DuckDB statement of the round trips once all trades have arrived."""
 
 ROUND_TRIPS = """
 WITH sale AS (FROM trade WHERE stock_ex_id IS NOT NULL AND shares > 0 AND buyer_id <> seller_id)
@@ -9,19 +9,3 @@ WHERE back.buyer_id = there.seller_id AND back.seller_id = there.buyer_id
   AND back.transaction_time > there.transaction_time
   AND back.transaction_time <= there.transaction_time + INTERVAL 60 MINUTES
 """
-
-TRADING_SESSIONS = """
-WITH activity AS (
-  SELECT *, transaction_time > lag(transaction_time) OVER (
-    PARTITION BY shareholder_id ORDER BY transaction_time) + INTERVAL 30 MINUTES AS after_pause
-  FROM (SELECT *, unnest(list_distinct([buyer_id, seller_id])) AS shareholder_id
-        FROM trade WHERE stock_ex_id IS NOT NULL)
-), numbered AS (
-  SELECT *, count(*) FILTER (after_pause) OVER (
-    PARTITION BY shareholder_id ORDER BY transaction_time) AS session
-  FROM activity
-)
-SELECT shareholder_id, min(transaction_time) AS session_start, max(transaction_time) AS session_end,
-       count(*) AS trades, sum(shares)::DECIMAL(28,4) AS shares
-FROM numbered GROUP BY shareholder_id, session
-"""

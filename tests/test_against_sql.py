@@ -20,7 +20,13 @@ from shareledger.plans import (
     trading_sql,
     valuation_sql,
 )
-from shareledger.streaming import balances_sql, boards_sql, intake_sql, surveillance_sql
+from shareledger.streaming import (
+    balances_sql,
+    boards_sql,
+    intake_sql,
+    sessions_sql,
+    surveillance_sql,
+)
 from tests.ledgers import extreme_tables
 from tests.support import assert_matches_sql, settings, write_ledger
 
@@ -94,7 +100,7 @@ STATEMENTS = {
     streams.stream_latest_prices: boards_sql.LATEST_PRICES,
     streams.stream_daily_volume_leaders: boards_sql.DAILY_VOLUME_LEADERS,
     streams.stream_round_trips: surveillance_sql.ROUND_TRIPS,
-    streams.stream_trading_sessions: surveillance_sql.TRADING_SESSIONS,
+    streams.stream_trading_sessions: sessions_sql.TRADING_SESSIONS,
     streams.stream_trade_ingest: intake_sql.TRADE_STATUSES,
 }
 

@@ -58,6 +58,11 @@ def test_few_issuers_are_matched_before_the_trades_are_summed(spark, ledger_dir)
     assert plan.index("partial_sum") < plan.index("LeftSemi") < plan.index("Generate")
 
 
+def test_audit_sample_is_cut_down_before_it_is_shuffled(spark, ledger_dir):
+    plan = executed_plan(reports.trade_audit_sample(spark, ledger_dir))
+    assert re.search(r"WindowGroupLimit .* Partial", plan)
+
+
 def test_views_lose_their_sort_when_joined(spark, ledger_dir):
     assert "rangepartitioning" not in executed_plan(reports.named_views(spark, ledger_dir))
 

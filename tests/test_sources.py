@@ -14,6 +14,7 @@ from shareledger.changes.changeset import REJECTED
 from shareledger.jobs import changes, publishing, reports
 from shareledger.sources.files import Location
 from shareledger.sources.keyed import KeyedTable, commit_upserts
+from shareledger.sources.ledger import open_for_changes
 from shareledger.sources.schemas import LEDGER_SCHEMAS, SchemaError
 from shareledger.sources.scratch import materialize, shared_folder, short_lived_scratch
 from shareledger.sources.store import Store
@@ -108,6 +109,12 @@ def test_change_in_place_settles_each_request_once(spark, tmp_path):
     assert listed(rejected) == [(2, "not_found")]
 
 
+def test_output_folder_of_another_ledger_is_refused(spark, awkward_dir, tmp_path):
+    open_for_changes(spark, awkward_dir, tmp_path / "out")
+    with pytest.raises(ValueError, match="already holds"):
+        open_for_changes(spark, write_ledger(tmp_path / "other"), tmp_path / "out")
+
+
 def test_report_batch_finishes_only_what_is_missing(spark, awkward_dir, tmp_path):
     reports.block_trades(spark, awkward_dir).write.parquet(str(tmp_path / "block_trades"))
     finished = sorted((tmp_path / "block_trades").iterdir())

@@ -9,7 +9,9 @@ from shareledger.jobs import streams
 from shareledger.sources.replay import replay_table
 from shareledger.sources.schemas import SCHEMAS
 from shareledger.streaming.boards import DailyVolumeLeaders
-from shareledger.streaming.surveillance import BlockTrades, TradingSessions
+from shareledger.streaming.intake import TradeIngest
+from shareledger.streaming.sessions import TradingSessions
+from shareledger.streaming.surveillance import BlockTrades
 from tests.ledgers import WORKED_EXAMPLE
 from tests.support import (
     assert_matches_sql,
@@ -95,6 +97,18 @@ def test_request_sent_in_several_batches_gets_one_id(spark, tmp_path, monkeypatc
     assert rows_of(ledger.direct_holder)[3:] == [(n, "Di", None) for n in range(8, 12)]
 
 
+def test_two_streams_take_turns_adding_to_one_ledger(spark, tmp_path):
+    queue = [{"request_id": 1, "kind": "register_holder"}]
+    folder = write_ledger(tmp_path / "ledger", **WORKED_EXAMPLE, ledger_request=queue)
+    streams.stream_holder_registrations(spark, folder, out_dir=folder)
+    purchases = [(buyer, 11, "2024-01-01", 5, 1, None, buyer, 5) for buyer in (8, 9)]
+    ingest = TradeIngest(Ledger.load(spark, folder), folder)
+    statuses = ingest.catch_up(arriving(spark, tmp_path / "in", purchases))
+
+    assert rows_of(statuses, "trade_id", "status") == [(8, "accepted"), (9, "unknown_holder")]
+    assert rows_of(Ledger.load(spark, folder).trade, "trade_id") == [(n,) for n in range(1, 9)]
+
+
 def test_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path):
     write_files(tmp_path / "trade.parquet", "trade", *[[row] for row in WORKED_EXAMPLE["trade"]])
     assert replay_table(spark, tmp_path, "trade", tmp_path / "feed", batches=3).isStreaming
