@@ -1,8 +1,9 @@
 """Which further stocks each person is likely to buy.
 
-People who bought one stock tend to buy certain others soon before or after. The model counts such
-neighbouring first purchases and keeps each stock's strongest companions. A person's score for a
-stock sums what its own stocks say for it, plus a little for its recent popularity.
+People who take up one stock tend to take up certain others soon before or after. The model takes
+a person's next stock to depend on its last `ORDER` new ones, and learns from all such sequences how
+strongly each stock points to each other. A stock's score for a person is the strongest pointer to
+it from those last stocks, plus a little for its recent popularity.
 """
 
 from datetime import date
@@ -10,107 +11,95 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shareledger.functions.decimals import or_zero
-from shareledger.functions.times import day_of, moment
-from shareledger.operators.joins import union_all
-from shareledger.operators.keys import assign_keys
+from shareledger.functions.times import moment
+from shareledger.operators.joins import join_summary, union_all
 from shareledger.operators.ordered import running, total
 from shareledger.plans.selections import market_trades
 from shareledger.sources.ledger import Ledger
 from shareledger.sources.scratch import materialize
 
-# A first purchase is related to this many that follow it, so the pairs grow with the purchases
-# rather than with the square of a portfolio.
-CONTEXT = 4
-# The size of the model: how many companions it remembers per stock.
-COMPANIONS = 20
-# Added to a stock's pair count, so that a stock seen a few times speaks softly.
+ORDER = 4
+# Added to a stock's number of neighbours, so that a stock seen a few times points weakly.
 _SHRINKAGE = 20
-_POPULARITY_DECAY_DAYS = 90
+_POPULARITY_DECAY_SECONDS = 90 * 24 * 3600
 _POPULARITY_WEIGHT = 0.02
-# Scores are summed as whole numbers of this many parts, so no order of rows can change a ranking.
-_SCALE = 10**9
+# Recent buyers are summed in whole parts of a vote, so no order of rows can change a ranking.
+_PARTS_PER_VOTE = 10**6
 
-_BOUGHT = ["direct_holder_id", "stock_id"]
+_PERSON = "direct_holder_id"
 
 
 def stock_recommendations(ledger: Ledger, learn_before: date, picks: int = 10) -> DataFrame:
     """For each person, the best `picks` stocks that others bought before the date and it didn't.
 
-    The picks are exactly the best of all stocks, though few are scored: one that is no companion
-    of the person's stocks has only its popularity, so it can't beat `picks` more popular ones.
+    The picks are exactly the best of all stocks, though few are scored. Each of a person's last
+    stocks ranks all that it points to, and so does popularity. Someone with n stocks finds `picks`
+    new ones within the first n + `picks` places of a ranking, so nothing further down can win.
     """
     bought = _first_purchases(ledger, learn_before)
-    popular = _by_popularity(bought, learn_before)
-    companions = _companions(bought).join(
-        popular.select(F.col("stock_id").alias("companion_id"), "popularity"), "companion_id"
-    )
-    related = bought.join(materialize(companions), "stock_id").select(
-        "direct_holder_id", F.col("companion_id").alias("stock_id"), "affinity", "popularity"
-    )
-    # Of the most popular stocks, a person needs `picks` plus one for each stock that it has.
+    popular = _by_popularity(bought)
     turn = F.col("turn")
     places = F.when(turn == 1, F.sequence(turn, turn + picks)).otherwise(F.array(turn + picks))
-    wanted_places = bought.select("direct_holder_id", F.explode(places).alias("place"))
-    owned = bought.select(*_BOUGHT, F.lit(True).alias("owned"))
-
-    score = (or_zero(F.sum("affinity")) + F.max("popularity")) / _SCALE
-    best_first = Window.partitionBy("direct_holder_id").orderBy(F.desc("score"), "stock_id")
+    in_reach = bought.select(_PERSON, F.explode(places).alias("place"))
+    last_stocks = bought.filter(turn <= ORDER).select(_PERSON, F.col("stock_id").alias("from_id"))
+    candidates = [
+        in_reach.join(last_stocks, _PERSON).join(_pointers(bought, popular), ["from_id", "place"]),
+        in_reach.join(popular, "place"),
+        bought.select(_PERSON, "stock_id", F.lit(True).alias("owned")),
+    ]
+    best_first = Window.partitionBy(_PERSON).orderBy(F.desc("score"), "stock_id")
     return (
-        union_all([related, wanted_places.join(popular, "place"), owned])
-        .groupBy(*_BOUGHT)
-        .agg(score.alias("score"), F.max("owned").alias("owned"))
+        union_all(candidates)
+        .groupBy(_PERSON, "stock_id")
+        .agg(F.max("score").alias("score"), F.max("owned").alias("owned"))
         .filter(F.col("owned").isNull())
         .withColumn("pick_rank", F.row_number().over(best_first))
         .filter(F.col("pick_rank") <= picks)
-        .select("direct_holder_id", "pick_rank", "stock_id", "score")
+        .select(_PERSON, "pick_rank", "stock_id", "score")
     )
 
 
+def _ranked(rows: DataFrame, per: list[str], name: str) -> DataFrame:
+    """Number the rows of each group by ascending `sort_key`, then by stock."""
+    numbered = running(materialize(rows), per, ["sort_key", "stock_id"], **{name: total(F.lit(1))})
+    return materialize(numbered.drop("sort_key"))
+
+
 def _first_purchases(ledger: Ledger, learn_before: date) -> DataFrame:
-    """When each person `first_bought` each stock, and which of its stocks that was in `turn`."""
+    """The `age` of each person's first purchase of each stock, and its `turn` from the latest."""
+    cutoff = moment(learn_before)
     firsts = (
         market_trades(ledger.trade)
-        .filter(F.col("transaction_time") < moment(learn_before))
-        .groupBy(F.col("buyer_id").alias("direct_holder_id"), "stock_id")
-        .agg(F.min("transaction_time").alias("first_bought"))
-        .join(ledger.direct_holder, "direct_holder_id", "left_semi")
-    )
-    order = ["first_bought", "stock_id"]
-    return materialize(
-        running(materialize(firsts), ["direct_holder_id"], order, turn=total(F.lit(1)))
+        .filter(F.col("transaction_time") < cutoff)
+        .groupBy(F.col("buyer_id").alias(_PERSON), "stock_id")
+        .agg((cutoff - F.min("transaction_time")).cast("long").alias("age"))
+        .join(ledger.direct_holder, _PERSON, "left_semi")
     )
+    return _ranked(firsts.withColumn("sort_key", F.col("age")), [_PERSON], "turn")
 
 
-def _companions(bought: DataFrame) -> DataFrame:
-    """Per stock, the `affinity` of each `companion_id`: its part in the purchases nearby."""
-    following = bought.select(
-        "direct_holder_id",
-        F.col("stock_id").alias("other_id"),
-        F.explode(F.sequence(F.col("turn") + 1, F.col("turn") + CONTEXT)).alias("turn"),
-    )
-    pairs = materialize(
-        following.join(bought, ["direct_holder_id", "turn"])
-        .selectExpr("stack(2, stock_id, other_id, other_id, stock_id) AS (stock_id, companion_id)")
-        .groupBy("stock_id", "companion_id")
+def _by_popularity(bought: DataFrame) -> DataFrame:
+    """Every stock's `place` by recent new buyers, with a `score` that falls by place."""
+    vote = (F.exp(-F.col("age") / _POPULARITY_DECAY_SECONDS) * _PARTS_PER_VOTE).cast("long")
+    votes = bought.groupBy("stock_id").agg((-F.sum(vote)).alias("sort_key"))
+    return _ranked(votes, [], "place").withColumn("score", _POPULARITY_WEIGHT / F.col("place"))
+
+
+def _pointers(bought: DataFrame, popular: DataFrame) -> DataFrame:
+    """Per stock `from_id`, the `score` and `place` of every stock that was bought near it."""
+    nearby_turn = F.explode(F.sequence(F.col("turn") + 1, F.col("turn") + ORDER))
+    neighbours = materialize(
+        bought.select(_PERSON, F.col("stock_id").alias("later"), nearby_turn.alias("turn"))
+        .join(bought, [_PERSON, "turn"])
+        .selectExpr("stack(2, stock_id, later, later, stock_id) AS (from_id, stock_id)")
+        .groupBy("from_id", "stock_id")
         .count()
     )
-    totals = pairs.groupBy("stock_id").agg(F.sum("count").alias("pairs"))
-    strongest = Window.partitionBy("stock_id").orderBy(F.desc("count"), "companion_id")
-    kept = pairs.withColumn("place", F.row_number().over(strongest)).filter(
-        F.col("place") <= COMPANIONS
+    totals = neighbours.groupBy("from_id").agg(F.sum("count").alias("neighbours"))
+    score = F.col("count") / (F.col("neighbours") + _SHRINKAGE) + F.col("score")
+    scored = (
+        join_summary(neighbours, totals, "from_id")
+        .join(popular, "stock_id")
+        .select("from_id", "stock_id", score.alias("score"), (-score).alias("sort_key"))
     )
-    affinity = F.col("count") / (F.col("pairs") + _SHRINKAGE) * _SCALE
-    return kept.join(totals, "stock_id").select(
-        "stock_id", "companion_id", affinity.cast("long").alias("affinity")
-    )
-
-
-def _by_popularity(bought: DataFrame, learn_before: date) -> DataFrame:
-    """Every stock's `place` by recent new buyers, with a `popularity` that falls by place."""
-    age = F.date_diff(F.lit(learn_before), day_of("first_bought"))
-    vote = (F.exp(-age / _POPULARITY_DECAY_DAYS) * 1e6).cast("long")
-    votes = materialize(bought.groupBy("stock_id").agg((-F.sum(vote)).alias("most_first")))
-    score = (_POPULARITY_WEIGHT * _SCALE / F.col("place")).cast("long")
-    placed = assign_keys(votes, ["most_first", "stock_id"], 0, "place")
-    return materialize(placed.select("place", "stock_id", score.alias("popularity")))
+    return _ranked(scored, ["from_id"], "place")

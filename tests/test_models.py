@@ -12,11 +12,15 @@ from shareledger.jobs import models
 from shareledger.jobs.defaults import FORECAST_MONTH, TRAINING_CUTOFF
 from shareledger.models.anomalies import unusual_trade_scores
 from shareledger.models.forecast import volume_forecast
+from shareledger.models.forecast_sql import KNOWN_VOLUMES
 from shareledger.models.inactivity import holder_inactivity_risk
+from shareledger.models.inactivity_sql import PAST_AND_LATER_ACTIVITY
 from shareledger.models.prices import missing_price_estimates
+from shareledger.models.prices_sql import TRADES_TO_ESTIMATE
 from shareledger.models.recommendations import stock_recommendations
 from shareledger.models.segments import holder_segments
-from tests.support import assert_same_rows, ledger_of, listed, rows_of, sql_rows
+from shareledger.models.segments_sql import BUYING_HABITS
+from tests.support import assert_matches_sql, assert_same_rows, ledger_of, listed, rows_of, sql_rows
 
 
 @pytest.fixture(scope="module")
@@ -109,6 +113,13 @@ def test_recommendations_beat_popularity(ledger, ledger_dir):
     assert rows_of(blind) == recommendations
 
 
+@pytest.mark.usefixtures("tiny_segments")
+def test_few_picks_are_the_best_of_a_ranking_of_all_stocks(spark, data_dir):
+    ledger = Ledger.load(spark, data_dir / "sf0.001")
+    few, every = (rows_of(stock_recommendations(ledger, TRAINING_CUTOFF, n)) for n in (2, 100))
+    assert few == [row for row in every if row[1] <= 2]
+
+
 def test_people_with_few_candidates_get_them_all(spark, awkward_dir):
     before, _ = purchases(awkward_dir)
     assert_well_formed(rows_of(models.stock_recommendations(spark, awkward_dir)), before)
@@ -124,14 +135,8 @@ def test_forecast_beats_repeating_last_month(ledger):
     assert_same_rows(listed(blind.drop("actual_volume")), listed(result.drop("actual_volume")))
 
 
-def test_inactivity_risk_ranks_and_is_calibrated(ledger, ledger_dir):
+def test_inactivity_risk_ranks_and_is_calibrated(ledger):
     result = holder_inactivity_risk(ledger, TRAINING_CUTOFF)
-    facts = """SELECT direct_holder_id, count(*) FILTER (transaction_time < '2024-03-01') AS past,
-            count(*) FILTER (transaction_time::DATE BETWEEN '2024-03-01' AND '2024-05-31') = 0
-        FROM (SELECT *, unnest(list_distinct([buyer_id, seller_id])) AS direct_holder_id FROM trade)
-        JOIN direct_holder USING (direct_holder_id)
-        WHERE stock_ex_id IS NOT NULL GROUP BY 1 HAVING past > 0"""
-    assert_same_rows(listed(result.drop("risk")), sql_rows(facts, ledger_dir))
     people = result.toPandas()
     assert area_under_curve(people.risk, people.went_inactive) >= 0.82
     assert people.risk.mean() == pytest.approx(people.went_inactive.mean(), abs=0.08)
@@ -194,15 +199,24 @@ def test_stranger_and_self_trade_are_unusual_counterparties(spark):
 
 
 @pytest.mark.parametrize(
-    ("job", "prediction"),
+    ("job", "prediction", "facts"),
     [
-        (models.holder_segments, "segment"),
-        (models.volume_forecast, "forecast_volume"),
-        (models.holder_inactivity_risk, "risk"),
-        (models.missing_price_estimates, "estimated_total"),
-        (models.unusual_trade_scores, "score"),
+        (models.holder_segments, "segment", BUYING_HABITS),
+        (models.volume_forecast, "forecast_volume", KNOWN_VOLUMES),
+        (models.holder_inactivity_risk, "risk", PAST_AND_LATER_ACTIVITY),
+        (models.missing_price_estimates, "estimated_total", TRADES_TO_ESTIMATE),
     ],
+    ids=["segments", "forecast", "inactivity", "prices"],
 )
-def test_predictions_on_odd_rows_are_finite_and_not_negative(spark, awkward_dir, job, prediction):
-    values = np.array(listed(job(spark, awkward_dir), prediction), dtype=float)
+def test_odd_rows_get_exact_facts_and_sane_predictions(spark, awkward_dir, job, prediction, facts):
+    result = job(spark, awkward_dir)
+    assert_matches_sql(result.drop(prediction), facts, awkward_dir)
+    values = np.array(listed(result, prediction), dtype=float)
     assert len(values) and np.isfinite(values).all() and (values >= 0).all()
+
+
+def test_every_odd_trade_gets_one_finite_score(spark, awkward_dir):
+    scores = models.unusual_trade_scores(spark, awkward_dir)
+    assert_matches_sql(scores.select("trade_id"), "SELECT trade_id FROM trade", awkward_dir)
+    values = np.array(listed(scores, "score"), dtype=float)
+    assert np.isfinite(values).all() and (values >= 0).all()
