@@ -56,6 +56,7 @@ def _high_water_mark(ledger: Ledger, series: str) -> DataFrame:
 
 def renumber_trades(ledger: Ledger) -> DataFrame:
     """A `new_trade_id` for every trade, consecutive in time order and above all existing ids."""
-    after = highest_id(ledger, "trade_id")
-    renumbered = assign_keys(ledger.trade.select(*TRADE_ORDER), TRADE_ORDER, after, "new_trade_id")
+    trades = ledger.trade.select(*TRADE_ORDER)
+    count, after = trades.agg(F.count("*"), or_zero(F.max("trade_id"))).first()
+    renumbered = assign_keys(trades, TRADE_ORDER, after, "new_trade_id", row_count=count)
     return renumbered.select("trade_id", "new_trade_id")

@@ -14,10 +14,10 @@ from pyspark.sql.types import StringType
 from shareledger.functions.text import empty_as_null
 from shareledger.operators.joins import join_summary
 from shareledger.operators.keys import assign_keys
-from shareledger.operators.ordered import Segments, previous
+from shareledger.operators.ordered import previous, store_and_run
 from shareledger.sources.ledger import Ledger
 from shareledger.sources.schemas import REQUEST_SCHEMA
-from shareledger.sources.scratch import materialize, materialize_counting
+from shareledger.sources.scratch import materialize
 
 # The statuses of a request. All but the first two are reasons for rejecting it.
 APPLIED = "applied"
@@ -70,11 +70,9 @@ def mark_preceded(requests: DataFrame, target: Sequence[str], valid: Column) ->
 
     A target with a null in it is nobody's.
     """
-    requests, count = materialize_counting(requests)
     claims = reduce(and_, [F.col(column).isNotNull() for column in target], valid)
-    marked = Segments(requests, target, ["request_id"], count).running(
-        requests, preceded=previous(F.when(claims, True))
-    )
+    earlier_claim = previous(F.when(claims, True))
+    marked = store_and_run(requests, target, ["request_id"], preceded=earlier_claim)
     return marked.fillna({"preceded": False})
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shareledger.functions.times import moment
 from shareledger.operators.joins import join_summary, union_all
-from shareledger.operators.ordered import running, total
+from shareledger.operators.ordered import store_and_run, total
 from shareledger.plans.selections import market_trades
 from shareledger.sources.ledger import Ledger
 from shareledger.sources.scratch import materialize
@@ -61,7 +61,7 @@ def stock_recommendations(ledger: Ledger, learn_before: date, picks: int = 10) -
 
 def _ranked(rows: DataFrame, per: list[str], name: str) -> DataFrame:
     """Number the rows of each group by ascending `sort_key`, then by stock."""
-    numbered = running(materialize(rows), per, ["sort_key", "stock_id"], **{name: total(F.lit(1))})
+    numbered = store_and_run(rows, per, ["sort_key", "stock_id"], **{name: total(F.lit(1))})
     return materialize(numbered.drop("sort_key"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shareledger.operators.joins import join_summary, union_all
-from shareledger.operators.ordered import highest, latest, running, total
+from shareledger.operators.ordered import highest, latest, running, store_and_run, total
 from shareledger.sources.scratch import materialize
 
 SHORT_HISTORY = 32
@@ -97,7 +97,7 @@ def _timeline(versions: DataFrame, keys: list[str]) -> DataFrame:
     """
     instants = versions.select(*keys, F.explode(F.array("time_start", "time_end")).alias("_time"))
     numbered = materialize(
-        running(materialize(instants.distinct()), keys, ["_time"], _number=total(F.lit(1)))
+        store_and_run(instants.distinct(), keys, ["_time"], _number=total(F.lit(1)))
     )
     ranges = versions.join(
         numbered.withColumnsRenamed({"_time": "time_start", "_number": "_from"}),

@@ -5,18 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shareledger.operators.ordered import running, total
+from shareledger.operators.ordered import Segments, total
 
 
 def assign_keys(
-    rows: DataFrame, order_by: Sequence[str], after: int, name: str, where: Column | bool = True
+    rows: DataFrame,
+    order_by: Sequence[str],
+    after: int,
+    name: str,
+    where: Column | bool = True,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add column `name`, counting up from `after + 1` without gaps in the order of `order_by`.
 
     Rows that don't satisfy `where` get a null and use up no id. `order_by` must tell all rows
     apart. The ids then depend on the rows alone, not on how they are partitioned, so a retried task
-    or a rerun hands out the same ones.
+    or a rerun hands out the same ones. A known `row_count` saves counting the rows.
     """
     wanted = F.lit(where)
-    numbered = running(rows, [], order_by, **{name: total(wanted.cast("int"))})
+    segments = Segments(rows, [], order_by, row_count)
+    numbered = segments.running(rows, **{name: total(wanted.cast("int"))})
     return numbered.withColumn(name, F.when(wanted, F.col(name) + after))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shareledger.session import parallelism
-from shareledger.sources.scratch import materialize
+from shareledger.sources.scratch import materialize_counting
 
 # Session setting: a group is cut only if it is likely to have more rows than this.
 MIN_SEGMENT_ROWS = "spark.shareledger.minSegmentRows"
@@ -81,6 +81,14 @@ def running(
     return Segments(rows, keys, order).running(rows, **measures)
 
 
+def store_and_run(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Running
+) -> DataFrame:
+    """`running` for rows that are costly to compute, since it reads them several times."""
+    stored, count = materialize_counting(rows)
+    return Segments(stored, keys, order, count).running(stored, **measures)
+
+
 class Segments:
     """Where to cut the large groups of a table. A known bound as `row_count` saves a count."""
 
@@ -132,7 +140,7 @@ class Segments:
         If no group had to be cut, the rows are where they belong already and are not shuffled.
         """
         if self.any_cut:
-            return running(materialize(rows), self.keys, order, **measures)
+            return store_and_run(rows, self.keys, order, **measures)
         return rows.withColumns(_windowed(measures, self.keys, order))
 
     def _sample_cuts(self, rows: DataFrame, segment_rows: float) -> DataFrame:

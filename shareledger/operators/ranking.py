@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shareledger.operators.joins import join_summary
-from shareledger.operators.ordered import running, total
+from shareledger.operators.ordered import store_and_run, total
 
 
 def keep_highest(rows: DataFrame, value: str, per: Sequence[str] = ()) -> DataFrame:
@@ -43,7 +43,7 @@ def with_overall_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
         .agg(F.count("*").alias("_tied"))
         .withColumn("_descending", -F.col(value))
     )
-    ranks = running(values, [], ["_descending"], _through=total(F.col("_tied"))).select(
+    ranks = store_and_run(values, [], ["_descending"], _through=total(F.col("_tied"))).select(
         value, (F.col("_through") - F.col("_tied") + 1).alias(name)
     )
     return join_summary(rows, ranks, value, "left").select(*rows.columns, name)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shareledger.operators.joins import join_summary
-from shareledger.operators.ordered import running, total
+from shareledger.operators.ordered import store_and_run, total
 from shareledger.sources.scratch import materialize
 
 
@@ -43,8 +43,8 @@ def _rank_members(members: DataFrame, min_size: int) -> DataFrame:
     sizes = members.groupBy("set_id").agg(F.count("*").alias("size"))
     frequencies = members.groupBy("member").agg(F.count("*").alias("frequency"))
     sized = join_summary(members, sizes.filter(F.col("size") >= min_size), "set_id")
-    placed = running(
-        materialize(join_summary(sized, frequencies, "member")),
+    placed = store_and_run(
+        join_summary(sized, frequencies, "member"),
         ["set_id"],
         ["frequency", "member"],
         place=total(F.lit(1)),
