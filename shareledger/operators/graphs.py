@@ -1,8 +1,8 @@
 """Graph algorithms as repeated joins.
 
-Each runs until it is done, however long the paths, and those that follow paths shorten them as
-they go, so that a chain of length n takes about log n passes. Every pass ends in a scratch table,
-so a lost executor costs at most one pass.
+Each runs until it is done, however long the paths, and shortens them as it goes: a chain of length
+n takes about log n passes, or the square of that for strong components. Every pass ends in a
+scratch table, so a lost executor costs at most one pass.
 """
 
 from pyspark.sql import Column, DataFrame

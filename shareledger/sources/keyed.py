@@ -29,8 +29,8 @@ class KeyedTable:
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The current rows, or those of them that `narrow` keeps.
 
-        Spark applies a condition on the keys before it picks the newest versions. `narrow` does the
-        same for any other, so once it keeps a version of a key it must keep the later ones.
+        `narrow` sees the stored versions before the newest are picked, which saves shuffling the
+        rest. So once it keeps a version of a key, it must keep the later ones too.
         """
         paths = self.store.paths(self.name)
         oldest, later = (
