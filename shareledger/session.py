@@ -1,7 +1,8 @@
 """The Spark settings that jobs rely on, and how they share a session."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -18,6 +19,7 @@ STREAMING_DEFAULTS = {
 }
 
 _CONCURRENT_ACTIONS = 8
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def apply_defaults(spark: SparkSession, defaults: dict[str, str]) -> None:
@@ -27,6 +29,17 @@ def apply_defaults(spark: SparkSession, defaults: dict[str, str]) -> None:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in a block as soon as the action ends."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that a shuffle of a large table is expected to use."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
