@@ -1,13 +1,14 @@
 """What a batch of requests does to the ledger, and how that is made durable."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shareledger.changes.requests import APPLIED, SKIPPED
-from shareledger.sources.ledger import Ledger
+from shareledger.changes.requests import APPLIED, SKIPPED, of_kind
+from shareledger.sources.ledger import Ledger, unsettled
 from shareledger.sources.schemas import OUTCOMES, as_rows_of
 from shareledger.sources.store import Store
 
@@ -43,24 +44,54 @@ class ChangeSet:
         grown = {table: ledger[table].unionByName(rows) for table, rows in added.items()}
         return ledger.with_tables(**grown, **_shaped(self.replace))
 
-    def commit_to(self, store: Store, name: str) -> None:
+    def commit_to(self, store: Store, name: str, **notes) -> None:
         """Write the change, its outcomes and its rejections to a ledger folder, all or nothing."""
         logs = {OUTCOMES: self.outcomes, REJECTED: self.rejected}
         added = _shaped(self.append, "request_id")
-        store.commit(name, {**added, **self.records, **logs}, _shaped(self.replace))
+        store.commit(name, {**added, **self.records, **logs}, _shaped(self.replace), notes=notes)
 
 
 def _shaped(tables: Mapping[str, DataFrame], *extra: str) -> dict[str, DataFrame]:
     return {name: as_rows_of(name, rows, *extra) for name, rows in tables.items()}
 
 
-def apply_once(
-    store: Store, name: str, change: Callable[[Ledger], ChangeSet], report: str = OUTCOMES
-) -> DataFrame:
-    """Work out a change to the ledger in `store` and commit it, unless `name` is committed already.
-
-    Either way, returns the change's stored outcomes, or another of its tables named by `report`.
-    """
-    if not store.has_commit(name):
-        change(Ledger.in_store(store)).commit_to(store, name)
-    return store.read_commit(name, report)
+@dataclass(frozen=True)
+class Run:
+    """A run at time `as_of` that applies some of `requests` to the ledger in `store`."""
+
+    store: Store
+    requests: DataFrame
+    as_of: datetime
+
+    def apply(
+        self,
+        step: str,
+        kinds: Sequence[str],
+        change: Callable[[Ledger, DataFrame], ChangeSet],
+        report: str = OUTCOMES,
+        as_written: bool = False,
+    ) -> DataFrame:
+        """Commit the `change` for the unsettled requests of some kinds; return one of its tables.
+
+        A step that is repeated after a stop returns what it committed before. That is refused if it
+        would be the answer to something else: to the other mode, or to fewer requests.
+        """
+        name = self._commit_name(step)
+        waiting = unsettled(self.store, of_kind(self.requests, *kinds))
+        if not self.store.has_commit(name):
+            changed = change(Ledger.in_store(self.store), waiting)
+            changed.commit_to(self.store, name, as_written=as_written)
+        elif self.store.notes(name).get("as_written", as_written) != as_written:
+            raise ValueError(
+                f"{self.store.folder} has {name} in the other mode; use another folder"
+            )
+        elif not waiting.isEmpty():
+            raise ValueError(f"requests have come since {name}; apply them with a later as_of")
+        return self.written(step, report)
+
+    def written(self, step: str, table: str) -> DataFrame:
+        """The rows that a step of this run wrote to a table."""
+        return self.store.read_commit(self._commit_name(step), table)
+
+    def _commit_name(self, step: str) -> str:
+        return f"{step}@{self.as_of.isoformat()}"

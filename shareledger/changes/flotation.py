@@ -1,39 +1,31 @@
 """Taking new companies from registration through their first stock to a listing."""
 
-from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from shareledger.changes.changeset import apply_once
+from shareledger.changes.changeset import Run
 from shareledger.changes.holders import register_companies
 from shareledger.changes.listings import list_stock_at_price
-from shareledger.changes.requests import is_applied, queued
+from shareledger.changes.requests import is_applied
 from shareledger.changes.stocks import assign_stock
-from shareledger.sources.store import Store
 
 
-def float_companies(store: Store, as_of: datetime) -> DataFrame:
+def float_companies(run: Run) -> DataFrame:
     """Apply the queued company registrations, then stock assignments, then priced listings.
 
     Each stage sees the ones before it and is a commit of its own, so a restart continues after the
     last finished stage. Returns a row per new listing of a newly registered company.
     """
-    run = f"flotation@{as_of.isoformat()}"
-    registered = apply_once(
-        store,
-        f"{run}/companies",
-        lambda ledger: register_companies(ledger, queued(ledger, "register_company")),
-    ).filter(is_applied())
-    assigned = apply_once(
-        store,
-        f"{run}/stocks",
-        lambda ledger: assign_stock(ledger, queued(ledger, "assign_stock"), as_of),
-    ).filter(is_applied())
-    listed = apply_once(
-        store,
-        f"{run}/listings",
-        lambda ledger: list_stock_at_price(ledger, queued(ledger, "list_at_price"), as_of),
-    ).filter(is_applied())
+    stages = {
+        "register_company": register_companies,
+        "assign_stock": partial(assign_stock, as_of=run.as_of),
+        "list_at_price": partial(list_stock_at_price, as_of=run.as_of),
+    }
+    registered, assigned, listed = [
+        run.apply(f"flotation/{kind}", [kind], change).filter(is_applied())
+        for kind, change in stages.items()
+    ]
     return (
         registered.join(assigned, "company_id")
         .join(listed, "stock_id")

@@ -39,10 +39,11 @@ def highest_id(ledger: Ledger, series: str) -> int:
 
 
 def _high_water_mark(ledger: Ledger, series: str) -> DataFrame:
+    """From plain maxima of columns, which a reader that pushes them down takes from footers."""
     register = next(iter(ID_COLUMNS[series]))
     ids = union_all(
-        ledger[table].select(
-            F.greatest(F.lit(None), *columns).alias("id"),
+        ledger[table].agg(
+            F.greatest(F.lit(None), *map(F.max, columns)).alias("id"),
             F.lit(table == register).alias("registered"),
         )
         for table, columns in ID_COLUMNS[series].items()

@@ -11,24 +11,22 @@ here: it acts on the result of the first.
 
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shareledger.changes import holders, listings, stocks
-from shareledger.changes.changeset import ChangeSet, apply_once
+from shareledger.changes.changeset import ChangeSet, Run
 from shareledger.changes.compound import split_in_order, split_requests
 from shareledger.changes.holders import PERSON_NAME
 from shareledger.changes.ids import highest_id
-from shareledger.changes.requests import APPLIED, distinct_requests, is_applied, queued, settle
+from shareledger.changes.requests import APPLIED, distinct_requests, is_applied, of_kind, settle
 from shareledger.functions.times import midnight, moment
-from shareledger.operators.intervals import with_version_in_force
 from shareledger.operators.joins import join_summary, union_all
-from shareledger.operators.ordered import previous, running
-from shareledger.sources.ledger import Ledger, table_paths
-from shareledger.sources.schemas import REQUEST_SCHEMA
+from shareledger.operators.ordered import latest, previous, running, store_and_run
+from shareledger.sources.ledger import Ledger
 from shareledger.sources.scratch import materialize
-from shareledger.sources.store import Store
 
 # The record of which company issued which stock, from which request until which.
 TENURES = "stock_tenures"
@@ -37,28 +35,35 @@ TENURES = "stock_tenures"
 _FROM_THE_START = -(2**63)
 
 
-def replay_journal(store: Store, as_of: datetime) -> DataFrame:
-    """Apply every queued request to the ledger in `store`; a restart skips the finished stages.
+def replay_journal(run: Run) -> DataFrame:
+    """Apply every request of a run; a restart skips the finished stages.
 
     Returns a row per request with its `kind` and `status` and, where it was applied, the new
     holder's id, the new stock's or listing's ids, or the number of trades that a split booked.
     A request of any other kind than the nine stays in the queue.
     """
-    run = f"journal@{as_of.isoformat()}"
-    registered = apply_once(store, f"{run}/holders", _register_and_remove)
-    created = apply_once(
-        store, f"{run}/stocks", lambda ledger: _create_stocks(ledger, registered, as_of)
+    registered = run.apply(
+        "journal/holders",
+        ["register_holder", "register_company", "remove_holder"],
+        _register_and_remove,
     )
-    tenures = store.read_commit(f"{run}/stocks", TENURES)
-    listed = apply_once(
-        store, f"{run}/listings", lambda ledger: _list(ledger, registered, tenures, as_of)
+    created = run.apply(
+        "journal/stocks",
+        ["assign_stock", "declare_stock"],
+        partial(_create_stocks, registered, run.as_of),
+    )
+    tenures = run.written("journal/stocks", TENURES)
+    listed = run.apply(
+        "journal/listings",
+        ["list_at_price", "list_converted"],
+        partial(_list, registered, tenures, run.as_of),
+    )
+    split = run.apply(
+        "journal/splits", ["split", "reverse_split"], partial(_split, tenures, run.as_of)
     )
-    split = apply_once(store, f"{run}/splits", lambda ledger: _split(ledger, tenures, as_of))
-
-    queue = store.spark.read.schema(REQUEST_SCHEMA).parquet(*table_paths(store, "ledger_request"))
     return (
         union_all([registered, created, listed, split])
-        .join(distinct_requests(queue, "kind"), "request_id")
+        .join(distinct_requests(run.requests, "kind"), "request_id")
         .select(
             "request_id",
             "kind",
@@ -71,18 +76,18 @@ def replay_journal(store: Store, as_of: datetime) -> DataFrame:
     )
 
 
-def _register_and_remove(ledger: Ledger) -> ChangeSet:
+def _register_and_remove(ledger: Ledger, requests: DataFrame) -> ChangeSet:
     """People and companies share one series of ids. A removal spares people registered after it."""
     decided = union_all(
         [
-            holders.decide_people(queued(ledger, "register_holder")),
-            holders.decide_companies(ledger, queued(ledger, "register_company")),
+            holders.decide_people(of_kind(requests, "register_holder")),
+            holders.decide_companies(ledger, of_kind(requests, "register_company")),
         ]
     )
     details = ["shareholder_id", "type", *PERSON_NAME, "company_name", "place_id"]
     registered = settle(decided, details, "shareholder_id", highest_id(ledger, "shareholder_id"))
 
-    removals = distinct_requests(queued(ledger, "remove_holder"), *PERSON_NAME)
+    removals = distinct_requests(of_kind(requests, "remove_holder"), *PERSON_NAME)
     last_removals = removals.groupBy(*PERSON_NAME).agg(F.max("request_id").alias("removed_at"))
     people = union_all([ledger.direct_holder, holders.new_people(registered)])
     remaining = join_summary(people, last_removals, PERSON_NAME, "left").filter(
@@ -98,10 +103,10 @@ def _register_and_remove(ledger: Ledger) -> ChangeSet:
     )
 
 
-def _create_stocks(ledger: Ledger, registered: DataFrame, as_of: datetime) -> ChangeSet:
-    requests = distinct_requests(
-        queued(ledger, "assign_stock", "declare_stock"), "kind", *stocks.STOCK_ARGUMENTS
-    )
+def _create_stocks(
+    registered: DataFrame, as_of: datetime, ledger: Ledger, requests: DataFrame
+) -> ChangeSet:
+    requests = distinct_requests(requests, "kind", *stocks.STOCK_ARGUMENTS)
     checked = stocks.check_stock_requests(ledger, _with_company_then(ledger, registered, requests))
     declares = F.col("kind") == "declare_stock"
     change = stocks.create_stocks(
@@ -115,17 +120,20 @@ def _create_stocks(ledger: Ledger, registered: DataFrame, as_of: datetime) -> Ch
     )
 
 
-def _list(ledger: Ledger, registered: DataFrame, tenures: DataFrame, as_of: datetime) -> ChangeSet:
-    by_names = distinct_requests(queued(ledger, "list_at_price"), *listings.PRICED_ARGUMENTS)
-    with_stock = with_version_in_force(
-        materialize(_with_company_then(ledger, registered, by_names).drop("stock_id")),
-        tenures,
+def _list(
+    registered: DataFrame, tenures: DataFrame, as_of: datetime, ledger: Ledger, requests: DataFrame
+) -> ChangeSet:
+    by_names = distinct_requests(of_kind(requests, "list_at_price"), *listings.PRICED_ARGUMENTS)
+    asking = _with_company_then(ledger, registered, by_names).drop("stock_id")
+    changes = tenures.select("company_id", F.col("time_start").alias("request_id"), "stock_id")
+    # Only requests have `companies`.
+    with_stock = store_and_run(
+        union_all([asking, changes]),
         ["company_id"],
-        at="request_id",
-        row_id="request_id",
-        value="stock_id",
-    )
-    by_ids = distinct_requests(queued(ledger, "list_converted"), *listings.CONVERTED_ARGUMENTS)
+        ["request_id", "companies"],
+        stock_id=latest(F.col("stock_id")),
+    ).dropna(subset=["companies"])
+    by_ids = distinct_requests(of_kind(requests, "list_converted"), *listings.CONVERTED_ARGUMENTS)
     proposed = [
         listings.propose_at_price(ledger, with_stock, as_of),
         listings.propose_converted(ledger, _with_issuer_then(tenures, by_ids), as_of),
@@ -133,9 +141,8 @@ def _list(ledger: Ledger, registered: DataFrame, tenures: DataFrame, as_of: date
     return listings.create_listings(ledger, union_all(proposed))
 
 
-def _split(ledger: Ledger, tenures: DataFrame, as_of: datetime) -> ChangeSet:
-    requests = split_requests(queued(ledger, "split", "reverse_split"))
-    return split_in_order(ledger, _with_issuer_then(tenures, requests), as_of)
+def _split(tenures: DataFrame, as_of: datetime, ledger: Ledger, requests: DataFrame) -> ChangeSet:
+    return split_in_order(ledger, _with_issuer_then(tenures, split_requests(requests)), as_of)
 
 
 def _since() -> Column:

@@ -4,8 +4,6 @@ A request that cannot be applied is rejected as data, with a reason, and never f
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +12,9 @@ from pyspark.sql.types import StringType
 from shareledger.functions.text import empty_as_null
 from shareledger.operators.joins import join_summary
 from shareledger.operators.keys import assign_keys
-from shareledger.operators.ordered import previous, store_and_run
 from shareledger.sources.ledger import Ledger
 from shareledger.sources.schemas import REQUEST_SCHEMA
-from shareledger.sources.scratch import materialize
+from shareledger.sources.scratch import materialize, materialize_counting
 
 # The statuses of a request. All but the first two are reasons for rejecting it.
 APPLIED = "applied"
@@ -36,7 +33,11 @@ def is_applied() -> Column:
 
 def queued(ledger: Ledger, *kinds: str) -> DataFrame:
     """The ledger's waiting requests of some kinds."""
-    return ledger.ledger_request.filter(F.col("kind").isin(*kinds))
+    return of_kind(ledger.ledger_request, *kinds)
+
+
+def of_kind(requests: DataFrame, *kinds: str) -> DataFrame:
+    return requests.filter(F.col("kind").isin(*kinds))
 
 
 def distinct_requests(requests: DataFrame, *arguments: str) -> DataFrame:
@@ -70,10 +71,10 @@ def mark_preceded(requests: DataFrame, target: Sequence[str], valid: Column) ->
 
     A target with a null in it is nobody's.
     """
-    claims = reduce(and_, [F.col(column).isNotNull() for column in target], valid)
-    earlier_claim = previous(F.when(claims, True))
-    marked = store_and_run(requests, target, ["request_id"], preceded=earlier_claim)
-    return marked.fillna({"preceded": False})
+    firsts = requests.filter(valid).groupBy(*target).agg(F.min("request_id").alias("first_claim"))
+    preceded = (F.col("first_claim") < F.col("request_id")).eqNullSafe(True)
+    claimed = join_summary(requests, firsts, target, "left")
+    return claimed.withColumn("preceded", preceded).drop("first_claim")
 
 
 def settle(
@@ -90,7 +91,8 @@ def settle(
     The outcomes are computed once, as they go on to feed several tables.
     """
     if new_id:
-        decided = assign_keys(decided, ["request_id"], after, new_id, where=is_applied())
+        stored, count = materialize_counting(decided)
+        decided = assign_keys(stored, ["request_id"], after, new_id, is_applied(), count)
     shown = [
         name if name in always else F.when(is_applied(), F.col(name)).alias(name)
         for name in details

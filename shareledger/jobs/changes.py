@@ -1,6 +1,10 @@
-"""Jobs that apply the requests queued in a ledger folder.
+"""Jobs that apply requests to change a ledger.
 
-Each commits its changes, its outcomes and its rejections to the ledger in `out_dir`, which starts
+Each is called as `job(spark, ledger_dir, out_dir=None, as_of=RUN_TIME, requests_dir=None)`. It
+takes the requests of its kind from the ledger's queue, or from the Parquet files in `requests_dir`,
+which have the queue's columns. A `request_id` is settled once per ledger, wherever it came from.
+
+A job commits its changes, its outcomes and its rejections to the ledger in `out_dir`, which starts
 from the tables in `ledger_dir` and may be that same folder. `as_of` is the time of the run, and a
 job commits once per time. Unless it says otherwise, a job returns the outcome of each request.
 """
@@ -12,176 +16,160 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shareledger.changes import compound, holders, listings, splits, stocks
-from shareledger.changes.changeset import ChangeSet, apply_once
+from shareledger.changes.changeset import ChangeSet, Run
 from shareledger.changes.flotation import float_companies
 from shareledger.changes.journal import replay_journal
-from shareledger.changes.requests import queued
 from shareledger.jobs.defaults import RUN_TIME
 from shareledger.plans.positions import stock_stats
-from shareledger.sources.ledger import Ledger, open_for_changes
-from shareledger.sources.schemas import OUTCOMES
+from shareledger.sources.ledger import Ledger, all_requests, open_for_changes, unsettled
+from shareledger.sources.schemas import OUTCOMES, SchemaError, as_rows_of
 from shareledger.sources.scratch import output_folder
 from shareledger.sources.store import Store
 
 
-def _apply_queued(
-    store: Store,
-    kinds: list[str],
-    change: Callable[[Ledger, DataFrame], ChangeSet],
-    as_of: datetime,
-    report: str = OUTCOMES,
-) -> DataFrame:
-    name = f"{'+'.join(kinds)}@{as_of.isoformat()}"
-    return apply_once(store, name, lambda ledger: change(ledger, queued(ledger, *kinds)), report)
+def _requests(spark: SparkSession, ledger_dir: str, requests_dir: str | None) -> DataFrame:
+    if requests_dir is None:
+        return all_requests(spark, ledger_dir)
+    given = spark.read.parquet(str(requests_dir))
+    if missing := {"request_id", "kind"} - set(given.columns):
+        raise SchemaError(f"the requests in {requests_dir} lack {' and '.join(sorted(missing))}")
+    return as_rows_of("ledger_request", given)
+
+
+def _change_job(work: Callable[[Run], DataFrame]) -> Callable[..., DataFrame]:
+    """Give `work` the arguments that all change jobs take."""
+
+    def job(
+        spark: SparkSession,
+        ledger_dir: str,
+        *,
+        out_dir: str | None = None,
+        as_of: datetime = RUN_TIME,
+        requests_dir: str | None = None,
+    ) -> DataFrame:
+        requests = _requests(spark, ledger_dir, requests_dir)
+        return work(Run(open_for_changes(spark, ledger_dir, out_dir), requests, as_of))
+
+    job.__name__, job.__qualname__, job.__doc__ = work.__name__, work.__qualname__, work.__doc__
+    return job
 
 
-def _book_queued(
-    store: Store, kind: str, change: Callable[[Ledger, DataFrame], ChangeSet], as_of: datetime
+def _apply_dated(
+    run: Run, kind: str, change: Callable[..., ChangeSet], report: str = OUTCOMES, **mode: bool
 ) -> DataFrame:
-    return _apply_queued(store, [kind], change, as_of, "trade").select(
+    return run.apply(kind, [kind], partial(change, as_of=run.as_of, **mode), report, **mode)
+
+
+def _book(run: Run, kind: str, change: Callable[..., ChangeSet], **mode: bool) -> DataFrame:
+    return _apply_dated(run, kind, change, "trade", **mode).select(
         "trade_id", "request_id", "stock_id", "transaction_time", "shares", "buyer_id", "seller_id"
     )
 
 
-def register_direct_holders(
-    spark: SparkSession, ledger_dir: str, *, out_dir: str | None = None, as_of: datetime = RUN_TIME
-) -> DataFrame:
+@_change_job
+def register_direct_holders(run: Run) -> DataFrame:
     """Register people as shareholders under new ids. No such request is ever refused."""
-    store = open_for_changes(spark, ledger_dir, out_dir)
-    outcomes = _apply_queued(store, ["register_holder"], holders.register_direct_holders, as_of)
-    return outcomes.drop("status")
+    kind = "register_holder"
+    return run.apply(kind, [kind], holders.register_direct_holders).drop("status")
 
 
-def register_companies(
-    spark: SparkSession, ledger_dir: str, *, out_dir: str | None = None, as_of: datetime = RUN_TIME
-) -> DataFrame:
+@_change_job
+def register_companies(run: Run) -> DataFrame:
     """Register companies as shareholders under new ids."""
-    store = open_for_changes(spark, ledger_dir, out_dir)
-    return _apply_queued(store, ["register_company"], holders.register_companies, as_of)
+    return run.apply("register_company", ["register_company"], holders.register_companies)
 
 
-def remove_direct_holders(
-    spark: SparkSession, ledger_dir: str, *, out_dir: str | None = None, as_of: datetime = RUN_TIME
-) -> DataFrame:
+@_change_job
+def remove_direct_holders(run: Run) -> DataFrame:
     """Delete people by name, and return those who remain."""
-    store = open_for_changes(spark, ledger_dir, out_dir)
-    change = holders.remove_direct_holders
-    return _apply_queued(store, ["remove_holder"], change, as_of, "direct_holder")
+    kind = "remove_holder"
+    return run.apply(kind, [kind], holders.remove_direct_holders, "direct_holder")
 
 
-def assign_stock(
-    spark: SparkSession, ledger_dir: str, *, out_dir: str | None = None, as_of: datetime = RUN_TIME
-) -> DataFrame:
+@_change_job
+def assign_stock(run: Run) -> DataFrame:
     """Give companies a new stock, replacing any they had."""
-    store = open_for_changes(spark, ledger_dir, out_dir)
-    change = partial(stocks.assign_stock, as_of=as_of)
-    return _apply_queued(store, ["assign_stock"], change, as_of)
+    return _apply_dated(run, "assign_stock", stocks.assign_stock)
 
 
-def declare_stock(
-    spark: SparkSession, ledger_dir: str, *, out_dir: str | None = None, as_of: datetime = RUN_TIME
-) -> DataFrame:
+@_change_job
+def declare_stock(run: Run) -> DataFrame:
     """Give companies their first stock, leaving alone those that have one."""
-    store = open_for_changes(spark, ledger_dir, out_dir)
-    change = partial(stocks.declare_stock, as_of=as_of)
-    return _apply_queued(store, ["declare_stock"], change, as_of)
+    return _apply_dated(run, "declare_stock", stocks.declare_stock)
 
 
-def list_stock_at_price(
-    spark: SparkSession, ledger_dir: str, *, out_dir: str | None = None, as_of: datetime = RUN_TIME
-) -> DataFrame:
+@_change_job
+def list_stock_at_price(run: Run) -> DataFrame:
     """List stocks on exchanges at a stated opening price."""
-    store = open_for_changes(spark, ledger_dir, out_dir)
-    change = partial(listings.list_stock_at_price, as_of=as_of)
-    return _apply_queued(store, ["list_at_price"], change, as_of)
+    return _apply_dated(run, "list_at_price", listings.list_stock_at_price)
 
 
-def list_stock_converted(
-    spark: SparkSession, ledger_dir: str, *, out_dir: str | None = None, as_of: datetime = RUN_TIME
-) -> DataFrame:
+@_change_job
+def list_stock_converted(run: Run) -> DataFrame:
     """List stocks on exchanges at their starting price, converted to the exchange's currency."""
-    store = open_for_changes(spark, ledger_dir, out_dir)
-    change = partial(listings.list_stock_converted, as_of=as_of)
-    return _apply_queued(store, ["list_converted"], change, as_of)
+    return _apply_dated(run, "list_converted", listings.list_stock_converted)
 
 
-def list_stock_converted_as_written(
-    spark: SparkSession, ledger_dir: str, *, out_dir: str | None = None, as_of: datetime = RUN_TIME
-) -> DataFrame:
+@_change_job
+def list_stock_converted_as_written(run: Run) -> DataFrame:
     """List stocks as the legacy system did, with its two-place rates and its overflow limit."""
-    store = open_for_changes(spark, ledger_dir, out_dir)
-    change = partial(listings.list_stock_converted, as_of=as_of, as_written=True)
-    return _apply_queued(store, ["list_converted"], change, as_of)
+    return _apply_dated(run, "list_converted", listings.list_stock_converted, as_written=True)
 
 
-def split_stock(
-    spark: SparkSession, ledger_dir: str, *, out_dir: str | None = None, as_of: datetime = RUN_TIME
-) -> DataFrame:
+@_change_job
+def split_stock(run: Run) -> DataFrame:
     """Split stocks, and return the trades that book each holder's extra shares."""
-    store = open_for_changes(spark, ledger_dir, out_dir)
-    change = partial(splits.split_stock, as_of=as_of)
-    return _book_queued(store, "split", change, as_of)
+    return _book(run, "split", splits.split_stock)
 
 
-def split_stock_as_written(
-    spark: SparkSession, ledger_dir: str, *, out_dir: str | None = None, as_of: datetime = RUN_TIME
-) -> DataFrame:
+@_change_job
+def split_stock_as_written(run: Run) -> DataFrame:
     """Split stocks as the legacy system did, and return the new trades."""
-    store = open_for_changes(spark, ledger_dir, out_dir)
-    change = partial(splits.split_stock, as_of=as_of, as_written=True)
-    return _book_queued(store, "split", change, as_of)
+    return _book(run, "split", splits.split_stock, as_written=True)
 
 
-def reverse_split(
-    spark: SparkSession, ledger_dir: str, *, out_dir: str | None = None, as_of: datetime = RUN_TIME
-) -> DataFrame:
+@_change_job
+def reverse_split(run: Run) -> DataFrame:
     """Merge shares, and return the trades that book what each holder surrenders."""
-    store = open_for_changes(spark, ledger_dir, out_dir)
-    change = partial(splits.reverse_split, as_of=as_of)
-    return _book_queued(store, "reverse_split", change, as_of)
+    return _book(run, "reverse_split", splits.reverse_split)
 
 
-def reverse_split_as_written(
-    spark: SparkSession, ledger_dir: str, *, out_dir: str | None = None, as_of: datetime = RUN_TIME
-) -> DataFrame:
+@_change_job
+def reverse_split_as_written(run: Run) -> DataFrame:
     """Merge shares as the legacy system did, and return the new trades."""
-    store = open_for_changes(spark, ledger_dir, out_dir)
-    change = partial(splits.reverse_split, as_of=as_of, as_written=True)
-    return _book_queued(store, "reverse_split", change, as_of)
+    return _book(run, "reverse_split", splits.reverse_split, as_written=True)
 
 
-def compound_splits(
-    spark: SparkSession, ledger_dir: str, *, out_dir: str | None = None, as_of: datetime = RUN_TIME
-) -> DataFrame:
+@_change_job
+def compound_splits(run: Run) -> DataFrame:
     """Apply splits and reverse splits in order, each on the result of those before it."""
-    store = open_for_changes(spark, ledger_dir, out_dir)
-    change = partial(compound.compound_splits, as_of=as_of)
-    return _apply_queued(store, ["split", "reverse_split"], change, as_of)
+    change = partial(compound.compound_splits, as_of=run.as_of)
+    return run.apply("split+reverse_split", ["split", "reverse_split"], change)
 
 
-def company_flotation(
-    spark: SparkSession, ledger_dir: str, *, out_dir: str | None = None, as_of: datetime = RUN_TIME
-) -> DataFrame:
+@_change_job
+def company_flotation(run: Run) -> DataFrame:
     """Register companies, give them a stock and list it; return the new companies' listings."""
-    return float_companies(open_for_changes(spark, ledger_dir, out_dir), as_of)
+    return float_companies(run)
 
 
-def request_journal_replay(
-    spark: SparkSession, ledger_dir: str, *, out_dir: str | None = None, as_of: datetime = RUN_TIME
-) -> DataFrame:
+@_change_job
+def request_journal_replay(run: Run) -> DataFrame:
     """Apply requests of all kinds in request order, each seeing the effects of earlier ones."""
-    return replay_journal(open_for_changes(spark, ledger_dir, out_dir), as_of)
+    return replay_journal(run)
 
 
 def ledger_roundtrip(
-    spark: SparkSession, ledger_dir: str, *, out_dir: str | None = None, as_of: datetime = RUN_TIME
+    spark: SparkSession,
+    ledger_dir: str,
+    *,
+    out_dir: str | None = None,
+    as_of: datetime = RUN_TIME,
+    requests_dir: str | None = None,
 ) -> DataFrame:
     """Save a full copy of the ledger, commit the splits to it, and return its stock statistics."""
-    source, copy_dir = Ledger.load(spark, ledger_dir), output_folder(spark, out_dir)
-    source.save(copy_dir)
-    apply_once(
-        open_for_changes(spark, copy_dir, copy_dir),
-        f"split@{as_of.isoformat()}",
-        lambda saved: splits.split_stock(saved, queued(source, "split"), as_of),
-    )
+    source, copy_dir = Store(spark, ledger_dir), output_folder(spark, out_dir)
+    Ledger.in_store(source).save(copy_dir)
+    requests = unsettled(source, _requests(spark, ledger_dir, requests_dir))
+    _book(Run(Store(spark, copy_dir), requests, as_of), "split", splits.split_stock)
     return stock_stats(Ledger.load(spark, copy_dir, validate=True))

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from shareledger.jobs.defaults import HOME_EXCHANGE
 from shareledger.operators.joins import union_all
-from shareledger.plans import audits, ownership, positions, sketches, trading
+from shareledger.plans import audits, ownership, positions, trading
 from shareledger.sources.files import publish_missing
 from shareledger.sources.ledger import Ledger
 from shareledger.sources.scratch import materialize, output_folder
+from shareledger.streaming.activity import ActiveTraders
 
 
 def _standard_reports(ledger: Ledger, exchange_name: str) -> dict[str, DataFrame]:
@@ -39,9 +40,11 @@ def report_batch_run(
     """Publish the twelve standard reports, each to its own folder, and count the rows of each.
 
     A report's folder appears only once it is complete, and a restart writes just the missing ones.
+    A folder that holds the reports of another ledger, or of this one before a change, is refused.
     """
     ledger, out_dir = Ledger.load(spark, ledger_dir, validate=True), output_folder(spark, out_dir)
-    published = publish_missing(spark, _standard_reports(ledger, exchange_name), out_dir)
+    made_from = f"{ledger.identity} {exchange_name}"
+    published = publish_missing(spark, _standard_reports(ledger, exchange_name), out_dir, made_from)
     return union_all(
         rows.agg(F.lit(name).alias("report"), F.count("*").alias("row_count"))
         for name, rows in published.items()
@@ -58,7 +61,6 @@ def ledger_scan(spark: SparkSession, ledger_dir: str, *, out_dir: str | None = N
 def approx_active_traders(
     spark: SparkSession, ledger_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Store a daily sketch of each exchange's traders, and estimate monthly figures from those."""
-    daily = {"daily_traders": sketches.daily_trader_sketches(Ledger.load(spark, ledger_dir))}
-    stored = publish_missing(spark, daily, output_folder(spark, out_dir))
-    return sketches.approx_active_traders(stored["daily_traders"])
+    """Merge new trades into daily sketches of each exchange's traders; estimate monthly figures."""
+    job = ActiveTraders(Ledger.load(spark, ledger_dir), output_folder(spark, out_dir))
+    return job.backfill(ledger_dir, batches=1)

@@ -1,13 +1,12 @@
 """Jobs that replay a ledger table through a streaming job, and return what that has published.
 
-They backfill `out_dir` in about `batches` batches. To follow a live feed, start the same streaming
-job on a streaming DataFrame of your own.
+They backfill `out_dir` in `batches` batches, and when run again take in the rows added since. To
+follow a live feed, start the same streaming job on a streaming DataFrame of your own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shareledger.sources.ledger import Ledger, open_for_changes
-from shareledger.sources.replay import replay_table
 from shareledger.sources.scratch import output_folder
 from shareledger.streaming.balances import AuthorizedHeadroom, Positions
 from shareledger.streaming.base import StreamJob
@@ -22,10 +21,8 @@ BATCHES = 3
 def _replay(
     job: type[StreamJob], spark: SparkSession, ledger_dir: str, out_dir: str | None, batches: int
 ) -> DataFrame:
-    out_dir = output_folder(spark, out_dir)
-    feed_dir = f"{out_dir}/feeds/{job.source_table}"
-    arriving = replay_table(spark, ledger_dir, job.source_table, feed_dir, batches)
-    return job(Ledger.load(spark, ledger_dir), out_dir).catch_up(arriving)
+    started = job(Ledger.load(spark, ledger_dir), output_folder(spark, out_dir))
+    return started.backfill(ledger_dir, batches)
 
 
 def stream_trade_ingest(
@@ -89,4 +86,5 @@ def stream_holder_registrations(
 ) -> DataFrame:
     """Register people from a stream of requests into the ledger in `out_dir`, each exactly once."""
     changed_dir = str(open_for_changes(spark, ledger_dir, out_dir).folder)
-    return _replay(HolderRegistrations, spark, changed_dir, changed_dir, batches)
+    job = HolderRegistrations(Ledger.load(spark, changed_dir), changed_dir)
+    return job.backfill(ledger_dir, batches)

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shareledger.operators.joins import union_all
 from shareledger.plans.positions import POSITION_KEY, movements
-from shareledger.sources.keyed import KeyedTable, as_deletions, commit_upserts
+from shareledger.sources.partitioned import PartitionedTable
 from shareledger.sources.scratch import materialize
 from shareledger.sources.store import Store
 
@@ -23,8 +22,8 @@ class PositionTable:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._store = Store(spark, folder)
-        self._open = KeyedTable(self._store, "positions", POSITION_KEY, _COLUMNS)
-        self._closed = KeyedTable(self._store, "closed_positions", POSITION_KEY, _COLUMNS)
+        self._open = PartitionedTable(self._store, "positions", _COLUMNS, POSITION_KEY)
+        self._closed = PartitionedTable(self._store, "closed_positions", _COLUMNS, POSITION_KEY)
 
     def read(self) -> DataFrame:
         return self._open.read()
@@ -32,38 +31,27 @@ class PositionTable:
     def merge(self, batch_name: str, trades: DataFrame) -> None:
         """Insert, update and delete the positions that a batch of trades touches, all or nothing.
 
-        A batch is merged once per name, so delivering it again changes nothing.
+        Only the buckets that hold those positions are read and rewritten. A batch is merged once
+        per name, so delivering it again changes nothing.
         """
         if self._store.has_commit(batch_name):
             return
-        changes = materialize(
-            movements(trades)
-            .groupBy(*POSITION_KEY)
-            .agg(
-                F.sum("share_change").alias("shares"),
-                F.max("transaction_time").alias("last_trade_time"),
-            )
-        )
-        stored = self._open.read().unionByName(self._closed.read())
-        before = stored.join(changes, POSITION_KEY, "left_semi").withColumn(
-            "was_open", F.col("shares") != 0
-        )
-        merged = materialize(
-            union_all([before, changes])
-            .groupBy(*POSITION_KEY)
-            .agg(
-                F.sum("shares").alias("shares"),
-                F.max("last_trade_time").alias("last_trade_time"),
-                F.max("was_open").alias("was_open"),
-            )
-        )
-        is_open, was_open = F.col("shares") != 0, F.col("was_open")
-        opened, closed = merged.filter(is_open), merged.filter(~is_open)
-        commit_upserts(
-            self._store,
-            batch_name,
-            {
-                self._open: union_all([opened, as_deletions(closed.filter(was_open))]),
-                self._closed: union_all([closed, as_deletions(opened.filter(~was_open))]),
-            },
+        legs = movements(trades).withColumns(
+            {"shares": F.col("share_change"), "last_trade_time": F.col("transaction_time")}
         )
+        changes = materialize(_summed(legs))
+        touched = self._open.touched_by(changes)
+        stored = self._open.read(touched).unionByName(self._closed.read(touched))
+        before = stored.join(changes, POSITION_KEY, "left_semi")
+        merged = materialize(_summed(before.unionByName(changes)))
+        after = stored.join(changes, POSITION_KEY, "left_anti").unionByName(merged)
+        is_open = F.col("shares") != 0
+        opened = self._open.as_partitions(after.filter(is_open), touched)
+        closed = self._closed.as_partitions(after.filter(~is_open), touched)
+        self._store.commit(batch_name, partitions=opened | closed)
+
+
+def _summed(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*POSITION_KEY).agg(
+        F.sum("shares").alias("shares"), F.max("last_trade_time").alias("last_trade_time")
+    )

@@ -2,7 +2,9 @@
 
 import re
 import uuid
+from collections.abc import Sequence
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -39,6 +41,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def names(self, pattern: str) -> list[str]:
+        """The names in this folder that fit a pattern."""
+        return [found.getPath().getName() for found in self._fs.globStatus((self / pattern)._path)]
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -83,15 +89,45 @@ class ScratchFolder(Location):
         self._fs.delete(self._path, True)
 
 
+class DataFile(NamedTuple):
+    """A file's `path` for opening it, its `uri` as Spark's readers report it, and its size."""
+
+    path: str
+    uri: str
+    size: int
+
+
+def list_files(spark: SparkSession, paths: Sequence[str]) -> list[DataFile]:
+    """The data files among and in `paths`, in the order of `paths` and then by name."""
+    if not paths:
+        return []
+    listing = spark.read.format("binaryFile").load(list(paths))
+    files = [
+        DataFile(*row) for row in listing.select("path", "_metadata.file_path", "length").collect()
+    ]
+    place = {path: number for number, path in enumerate(paths)}
+    return sorted(files, key=lambda f: (place.get(f.path.rpartition("/")[0], 0), f.path))
+
+
 def read_parquet(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
     """The rows in some Parquet files and folders, of which there may be none."""
     return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
 
 
 def publish_missing(
-    spark: SparkSession, tables: dict[str, DataFrame], folder: str
+    spark: SparkSession, tables: dict[str, DataFrame], folder: str, made_from: str
 ) -> dict[str, DataFrame]:
-    """Write each table to the subfolder of its name, unless an earlier run has; read them back."""
+    """Write each table to the subfolder of its name, unless an earlier run has; read them back.
+
+    `made_from` identifies the input. A folder with tables made from anything else is refused.
+    """
+    origin = Location(spark, folder) / "_made_from"
+    if not origin.exists() and not any(
+        (Location(spark, folder) / name).exists() for name in tables
+    ):
+        origin.publish_text(made_from)
+    if not origin.exists() or origin.read_text() != made_from:
+        raise ValueError(f"{folder} already holds tables that were made from other input")
 
     def publish(name: str) -> DataFrame:
         target = Location(spark, folder) / name

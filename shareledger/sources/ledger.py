@@ -4,13 +4,16 @@ A ledger folder has a Parquet file or folder `<table>.parquet` per table. Once c
 committed to it, it is also a `Store`, whose commits add to those files or stand in for them.
 """
 
+import hashlib
+import uuid
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shareledger.session import BATCH_DEFAULTS, apply_defaults
-from shareledger.sources.files import publish_missing
+from shareledger.sources.files import list_files, publish_missing, read_parquet
 from shareledger.sources.schemas import (
     LEDGER_SCHEMAS,
     OUTCOME_SCHEMA,
@@ -43,10 +46,15 @@ class Ledger:
     place: DataFrame
     ledger_request: DataFrame
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        open_table: Callable[[str], DataFrame],
+        store: Store | None = None,
+    ):
         apply_defaults(spark, BATCH_DEFAULTS)
         self.spark = spark
-        self._open_table = open_table
+        self._open_table, self._store = open_table, store
         self._tables: dict[str, DataFrame] = {}
 
     @classmethod
@@ -69,10 +77,10 @@ class Ledger:
             paths = table_paths(snapshot, table)
             if validate:
                 _check_files(spark, table, paths)
-            rows = spark.read.schema(SCHEMAS[table]).parquet(*paths)
+            rows = read_parquet(spark, paths, SCHEMAS[table])
             return unsettled(snapshot, rows) if table == "ledger_request" else rows
 
-        return cls(spark, open_table)
+        return cls(spark, open_table, snapshot)
 
     @classmethod
     def of(cls, spark: SparkSession, **tables: DataFrame) -> "Ledger":
@@ -88,7 +96,16 @@ class Ledger:
     def save(self, folder: str) -> None:
         """Write a self-contained copy of the eleven tables, or finish one that was interrupted."""
         tables = {f"{table}.parquet": self[table] for table in LEDGER_SCHEMAS}
-        publish_missing(self.spark, tables, folder)
+        publish_missing(self.spark, tables, folder, self.identity)
+
+    @cached_property
+    def identity(self) -> str:
+        """The same for two ledgers only if both were loaded from the same files."""
+        if self._store is None:
+            return uuid.uuid4().hex
+        paths = [path for table in LEDGER_SCHEMAS for path in table_paths(self._store, table)]
+        present = [path for path in paths if (self._store.folder / path).exists()]
+        return hashlib.sha256(repr(list_files(self.spark, present)).encode()).hexdigest()
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._tables:
@@ -110,13 +127,20 @@ def _check_files(spark: SparkSession, table: str, paths: list[str]) -> None:
 
 
 def table_paths(store: Store, table: str) -> list[str]:
-    """The files and folders that hold one table of a ledger folder."""
+    """The files and folders that hold one table of a ledger folder. The queue may be absent."""
     original, committed = store.folder / f"{table}.parquet", store.paths(table)
-    if committed and (store.was_replaced(table) or not original.exists()):
+    optional = committed or table == "ledger_request"
+    if optional and (store.was_replaced(table) or not original.exists()):
         return committed
     return [str(original), *committed]
 
 
+def all_requests(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Every request that was ever queued in a ledger folder, settled or not."""
+    paths = table_paths(Store(spark, ledger_dir), "ledger_request")
+    return read_parquet(spark, paths, SCHEMAS["ledger_request"])
+
+
 def unsettled(store: Store, requests: DataFrame) -> DataFrame:
     """The requests that no commit to a ledger folder has applied, skipped or rejected yet."""
     return requests.join(store.read(OUTCOMES, OUTCOME_SCHEMA), "request_id", "left_anti")

@@ -1,33 +1,98 @@
-"""Reading a stored table as a stream, to backfill a streaming job."""
+"""Reading a stored table as a stream, where it lies, to backfill a job and keep it current.
 
+Spark's file stream takes whole files from one folder, but a table may be a single file, and it
+grows by commits to other folders. So what is streamed is a folder of delivery notes, each naming
+some ranges of rows in the table's own files, and a note is joined to the rows that it names.
+"""
+
+import json
 import math
+from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shareledger.sources.files import Location
+from shareledger.sources.files import DataFile, Location, list_files
 from shareledger.sources.ledger import table_paths
 from shareledger.sources.schemas import SCHEMAS
 from shareledger.sources.store import Store
 
-# Per table that can be streamed, the column that follows the order in which its rows arrived.
-ARRIVAL_ORDER = {"trade": "trade_id", "stock_price": "time_start", "ledger_request": "submitted_at"}
+
+class TableReplaced(ValueError):
+    """Rows that a stream has taken in are no longer part of their table."""
+
+
+class _Range(NamedTuple):
+    """Rows `start` up to `end` of the `rows` that a file has."""
+
+    file: DataFile
+    rows: int
+    start: int
+    end: int
 
 
 def replay_table(
-    spark: SparkSession, ledger_dir: str, table: str, feed_dir: str, batches: int
-) -> DataFrame:
-    """A ledger table's rows, unchanged, as a stream of about `batches` batches.
+    spark: SparkSession, ledger_dir: str, table: str, notes_dir: str, batches: int
+) -> Iterator[DataFrame]:
+    """Streams of one batch each, which together have the table's rows that are still to come.
 
-    A file stream takes whole files from one folder. A table that is one folder of enough files is
-    streamed where it lies. Any other is first laid out in `feed_dir`, once.
+    Run them to their end one after the other, under one checkpoint. Rows come unchanged and in the
+    order of their files, at most one part in `batches` of the table at a time. The last batch of an
+    earlier run is offered again, and the checkpoint skips it if it was finished.
     """
-    schema, paths = SCHEMAS[table], table_paths(Store(spark, ledger_dir), table)
-    rows = spark.read.schema(schema).parquet(*paths)
-    feed = Location(spark, feed_dir)
-    if not feed.exists() and (len(paths) > 1 or len(rows.inputFiles()) < max(batches, 2)):
-        files = batches * max(len(rows.inputFiles()), spark.sparkContext.defaultParallelism)
-        feed.publish_table(rows.repartitionByRange(files, ARRIVAL_ORDER[table]))
-    folder = str(feed) if feed.exists() else paths[0]
-    files = len(spark.read.schema(schema).parquet(folder).inputFiles())
-    per_batch = max(1, math.ceil(files / batches))
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(folder)
+    folder, notes = Location(spark, notes_dir), []
+    while (note := folder / f"{len(notes):08d}.json").exists():
+        listed = json.loads(note.read_text())["ranges"]
+        notes.append([_Range(DataFile(*file), *numbers) for file, *numbers in listed])
+    reached = {part.file: part for note in notes for part in note}
+    files = list_files(spark, table_paths(Store(spark, ledger_dir), table))
+    if gone := set(reached) - set(files):
+        raise TableReplaced(
+            f"table {table} has not just grown since it was last streamed: {min(gone).path} is "
+            "changed or no longer part of it. Start again in a new output folder."
+        )
+    if notes:
+        yield _stream(spark, table, folder, len(notes) - 1, notes[-1])
+
+    counts = _row_counts(spark, table, [file for file in files if file not in reached])
+    parts = [reached.get(file) or _Range(file, counts.get(file.uri, 0), 0, 0) for file in files]
+    waiting = [part._replace(start=part.end, end=part.rows) for part in parts]
+    batch_rows = math.ceil(sum(part.rows for part in parts) / batches)
+    for number, ranges in enumerate(_cut(waiting, batch_rows), len(notes)):
+        note = folder / f"{number:08d}.json"
+        note.publish_text(json.dumps({"delivery": number, "ranges": ranges}))
+        yield _stream(spark, table, folder, number, ranges)
+
+
+def _row_counts(spark: SparkSession, table: str, files: list[DataFile]) -> dict[str, int]:
+    """The rows of each file, for which Spark reads no more than its footer."""
+    if not files:
+        return {}
+    rows = spark.read.schema(SCHEMAS[table]).parquet(*[file.path for file in files])
+    return dict(rows.select("_metadata.file_path").groupBy("file_path").count().collect())
+
+
+def _cut(ranges: list[_Range], batch_rows: int) -> Iterator[list[_Range]]:
+    batch, room = [], batch_rows
+    for part in ranges:
+        while taken := min(room, part.end - part.start):
+            batch.append(part._replace(end=part.start + taken))
+            part, room = part._replace(start=part.start + taken), room - taken
+            if not room:
+                yield batch
+                batch, room = [], batch_rows
+    if batch:
+        yield batch
+
+
+def _stream(
+    spark: SparkSession, table: str, folder: Location, number: int, ranges: list[_Range]
+) -> DataFrame:
+    rows = spark.read.schema(SCHEMAS[table]).parquet(*[part.file.path for part in ranges])
+    for part in ranges:
+        if (part.start, part.end) != (0, part.rows):
+            inside = F.col("_metadata.row_index").between(part.start, part.end - 1)
+            rows = rows.filter(inside | (F.col("_metadata.file_path") != part.file.uri))
+    notes = spark.readStream.schema("delivery int").json(str(folder))
+    return notes.join(rows.withColumn("delivery", F.lit(number)), "delivery").drop("delivery")

@@ -6,6 +6,7 @@ readable, an append costs only its new rows, and nothing is ever overwritten or
 
     <folder>/_commits/00000000.json
     <folder>/<table>/00000000-<random>/part-*.parquet
+    <folder>/<partitioned table>/00000000-<random>/partition=<name>/part-*.parquet
 
 One job may write to a store at a time.
 """
@@ -13,7 +14,8 @@ One job may write to a store at a time.
 import copy
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,6 +23,15 @@ from pyspark.sql.types import StructType
 from shareledger.session import concurrently
 from shareledger.sources.files import Location, read_parquet
 
+PARTITION = "partition"
+
+
+class Partitions(NamedTuple):
+    """Rows with a `PARTITION` column, to be added once the partitions `replaced` are emptied."""
+
+    rows: DataFrame
+    replaced: Sequence[str]
+
 
 class Store:
     """The tables under one folder, as of the last commit."""
@@ -43,6 +54,10 @@ class Store:
     def has_commit(self, name: str) -> bool:
         return name in self._commits
 
+    def notes(self, name: str) -> dict:
+        """What was noted with a commit."""
+        return self._commits[name].get("notes", {})
+
     def was_replaced(self, table: str) -> bool:
         """Whether any commit has swapped the table out rather than added to it."""
         return any(table in entry["replaced"] for entry in self._commits.values())
@@ -51,6 +66,12 @@ class Store:
         """The Parquet files and folders that make up a table; none if it was never written."""
         return [str(self.folder / part) for part in self._parts.get(table, [])]
 
+    def partition_paths(self, table: str, names: Sequence[str] | None = None) -> list[str]:
+        """The folders that make up all or some partitions of a partitioned table."""
+        prefix = f"{table}/{PARTITION}="
+        wanted = self._parts if names is None else [prefix + name for name in names]
+        return [path for key in wanted if key.startswith(prefix) for path in self.paths(key)]
+
     def read(self, table: str, schema: StructType) -> DataFrame:
         """A table's rows; none if it was never written."""
         return read_parquet(self.spark, self.paths(table), schema)
@@ -66,21 +87,34 @@ class Store:
         name: str,
         append: Mapping[str, DataFrame] | None = None,
         replace: Mapping[str, DataFrame] | None = None,
+        partitions: Mapping[str, Partitions] | None = None,
+        notes: Mapping | None = None,
     ) -> None:
         """Add rows to some tables and swap out others, unless `name` was committed before."""
         if self.has_commit(name):
             return
-        tables = {**(append or {}), **(replace or {})}
+        tables, partitions = {**(append or {}), **(replace or {})}, partitions or {}
+        writers = {table: rows.write for table, rows in tables.items()} | {
+            table: change.rows.hint("rebalance", PARTITION).write.partitionBy(PARTITION)
+            for table, change in partitions.items()
+        }
         part = f"{self.version:08d}-{uuid.uuid4().hex[:12]}"
         root = str(self.folder)
         concurrently(
-            self.spark, lambda table: tables[table].write.parquet(f"{root}/{table}/{part}"), tables
+            self.spark, lambda table: writers[table].parquet(f"{root}/{table}/{part}"), writers
         )
+        added, replaced = {table: [f"{table}/{part}"] for table in tables}, list(replace or {})
+        # Each partition is listed like a table of its own.
+        for table, change in partitions.items():
+            written = (self.folder / f"{table}/{part}").names(f"{PARTITION}=*")
+            added |= {f"{table}/{child}": [f"{table}/{part}/{child}"] for child in written}
+            replaced += [f"{table}/{PARTITION}={partition}" for partition in change.replaced]
         self._record(
             name=name,
-            added={table: [f"{table}/{part}"] for table in tables},
-            replaced=list(replace or {}),
+            added=added,
+            replaced=replaced,
             schemas={table: rows.schema.jsonValue() for table, rows in tables.items()},
+            notes=dict(notes or {}),
         )
 
     def link(self, name: str, paths: Mapping[str, list[str]]) -> None:

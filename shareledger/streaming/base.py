@@ -1,15 +1,13 @@
 """What all streaming jobs share: a checkpoint, and a sink that takes each batch exactly once."""
 
 from abc import ABC, abstractmethod
-from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shareledger.functions.times import moment
 from shareledger.session import STREAMING_DEFAULTS, apply_defaults
 from shareledger.sources.ledger import Ledger
+from shareledger.sources.replay import replay_table
 from shareledger.sources.scratch import materialize, short_lived_scratch
 from shareledger.sources.store import Store
 
@@ -48,6 +46,13 @@ class StreamJob(ABC):
         self.start(arriving, availableNow=True).awaitTermination()
         return self.result()
 
+    def backfill(self, ledger_dir: str, batches: int) -> DataFrame:
+        """`catch_up` on the rows of a ledger's `source_table` that no earlier run has taken in."""
+        notes_dir = f"{self.out_dir}/checkpoints/{self.name}/deliveries"
+        for arriving in replay_table(self.spark, ledger_dir, self.source_table, notes_dir, batches):
+            self.start(arriving, availableNow=True).awaitTermination()
+        return self.result()
+
 
 class StoreJob(StreamJob):
     """A `StreamJob` that turns each batch into one commit to the `Store` in its folder."""
@@ -79,12 +84,3 @@ class StoreJob(StreamJob):
                 batch = materialize(batch, self.spark)
             if not self.store.has_commit(name := f"{self.name}/batch-{batch_id}"):
                 self.commit(batch, name)
-
-
-def time_span(trades: DataFrame, margin_minutes: int) -> tuple[Column, Column]:
-    """The first and last time of `trades`, widened by a margin, as literals that a scan can use."""
-    margin = timedelta(minutes=margin_minutes)
-    first, last = trades.agg(F.min("transaction_time"), F.max("transaction_time")).first()
-    if first is None:
-        return F.lit(None), F.lit(None)
-    return moment(first) - margin, moment(last) + margin

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shareledger.functions.times import day_of
-from shareledger.operators.joins import union_all
 from shareledger.operators.ranking import keep_highest
 from shareledger.plans.selections import LISTING_KEY, on_exchange
-from shareledger.sources.keyed import KeyedTable, as_deletions, commit_upserts
 from shareledger.sources.ledger import Ledger
-from shareledger.sources.scratch import materialize, materialize_measuring
+from shareledger.sources.partitioned import PartitionedTable
+from shareledger.sources.scratch import materialize
 from shareledger.streaming.base import StoreJob
 
 _EXCHANGE_DAY = ["stock_ex_id", "trade_date"]
@@ -31,7 +30,7 @@ class LatestPrices(StoreJob):
             "stock_id bigint, stock_ex_id bigint, price decimal(18,2), "
             "time_start timestamp_ntz, time_end timestamp_ntz"
         )
-        self.board = KeyedTable(self.store, "price_board", LISTING_KEY, columns)
+        self.board = PartitionedTable(self.store, "price_board", columns, LISTING_KEY)
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         is_open = F.col("time_end").isNull().alias("is_open")
@@ -43,7 +42,7 @@ class LatestPrices(StoreJob):
         )
 
     def commit(self, batch: DataFrame, name: str) -> None:
-        commit_upserts(self.store, name, {self.board: batch})
+        self.store.commit(name, partitions=self.board.upsert(batch, LISTING_KEY))
 
     def result(self) -> DataFrame:
         return self.board.read()
@@ -56,42 +55,32 @@ class DailyVolumeLeaders(StoreJob):
     so all volumes are stored and the days that a batch touches are ranked again.
     """
 
-    stateful = True
-
     def __init__(self, ledger: Ledger, out_dir: str):
         super().__init__(ledger, out_dir)
         columns = (
             "stock_ex_id bigint, trade_date date, stock_id bigint, "
             "shares decimal(28,4), trades bigint"
         )
-        self.volumes = KeyedTable(self.store, "volumes", _VOLUME_KEY, columns)
-        self.leaders = KeyedTable(self.store, "leaders", _VOLUME_KEY, columns)
+        self.volumes, self.leaders = (
+            PartitionedTable(self.store, table, columns, ["stock_ex_id"], F.col("trade_date"))
+            for table in ("volumes", "leaders")
+        )
 
     def transform(self, arriving: DataFrame) -> DataFrame:
-        return (
-            on_exchange(arriving)
-            .withColumn("trade_date", day_of("transaction_time"))
-            .groupBy(*_VOLUME_KEY)
-            .agg(F.sum("shares").alias("shares"), F.count("*").alias("trades"))
-        )
+        dated = on_exchange(arriving).withColumn("trade_date", day_of("transaction_time"))
+        return dated.select(*_VOLUME_KEY, "shares", F.lit(1).alias("trades"))
 
     def commit(self, batch: DataFrame, name: str) -> None:
-        days, span = materialize_measuring(
-            batch.select(*_EXCHANGE_DAY).distinct(),
-            first=F.min(F.unix_date("trade_date")),
-            last=F.max(F.unix_date("trade_date")),
+        sums = [F.sum(column).alias(column) for column in ("shares", "trades")]
+        added = materialize(batch.groupBy(*_VOLUME_KEY).agg(*sums), self.spark)
+        touched = self.volumes.touched_by(added)
+        volumes = materialize(
+            self.volumes.read(touched).unionByName(added).groupBy(*_VOLUME_KEY).agg(*sums)
         )
-        first, last = (F.date_from_unix_date(F.lit(span[end])) for end in ("first", "last"))
-
-        def on_those_days(table: KeyedTable) -> DataFrame:
-            within_span = table.read().filter(F.col("trade_date").between(first, last))
-            return within_span.join(days, _EXCHANGE_DAY, "left_semi")
-
-        unchanged = on_those_days(self.volumes).join(batch, _VOLUME_KEY, "left_anti")
-        leading = materialize(keep_highest(batch.unionByName(unchanged), "shares", _EXCHANGE_DAY))
-        overtaken = on_those_days(self.leaders).join(leading, _VOLUME_KEY, "left_anti")
-        leaders = union_all([leading, as_deletions(overtaken)])
-        commit_upserts(self.store, name, {self.volumes: batch, self.leaders: leaders})
+        leaders = self.leaders.as_partitions(
+            keep_highest(volumes, "shares", _EXCHANGE_DAY), touched
+        )
+        self.store.commit(name, partitions=self.volumes.as_partitions(volumes, touched) | leaders)
 
     def result(self) -> DataFrame:
         return self.leaders.read()

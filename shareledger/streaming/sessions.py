@@ -1,8 +1,9 @@
 """Each holder's arriving trades, grouped into bursts of activity.
 
 A trade may arrive any time late and then join two sessions into one. Spark's own session windows
-would need a watermark that drops such trades, so the sessions are kept in a table instead, and each
-batch revises only those near its trades.
+would need a watermark that drops such trades, so the sessions are kept in a table instead. They are
+stored cut at midnight, so that a batch revises only the days of its trades, and joined up on
+reading.
 """
 
 from datetime import timedelta
@@ -10,13 +11,19 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shareledger.functions.times import slot_of
-from shareledger.operators.joins import union_all
+from shareledger.functions.decimals import SHARE_TOTAL
+from shareledger.functions.times import day_of, slot_of
 from shareledger.plans.positions import movements
 from shareledger.plans.selections import on_exchange
-from shareledger.sources.keyed import DELETED, KeyedTable, commit_upserts
 from shareledger.sources.ledger import Ledger
-from shareledger.streaming.base import StoreJob, time_span
+from shareledger.sources.partitioned import PartitionedTable
+from shareledger.sources.scratch import materialize
+from shareledger.streaming.base import StoreJob
+
+_COLUMNS = (
+    "shareholder_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
+    "trades bigint, shares decimal(28,4)"
+)
 
 
 class TradingSessions(StoreJob):
@@ -24,80 +31,49 @@ class TradingSessions(StoreJob):
 
     def __init__(self, ledger: Ledger, out_dir: str, gap_minutes: int = 30):
         super().__init__(ledger, out_dir)
-        self.gap_minutes = gap_minutes
-        columns = (
-            "shareholder_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
-            "trades bigint, shares decimal(28,4)"
-        )
-        self.sessions = KeyedTable(
-            self.store, "sessions", ["shareholder_id", "session_start"], columns
+        self.gap_minutes, self._gap = gap_minutes, timedelta(minutes=gap_minutes)
+        self.pieces = PartitionedTable(
+            self.store, "sessions", _COLUMNS, ["shareholder_id"], day_of("session_start")
         )
 
     def transform(self, arriving: DataFrame) -> DataFrame:
-        return on_exchange(arriving).select("buyer_id", "seller_id", "transaction_time", "shares")
-
-    def commit(self, batch: DataFrame, name: str) -> None:
-        pieces = union_all([self._nearby(batch), self._bursts(batch)])
-        commit_upserts(self.store, name, {self.sessions: self._revisions(pieces)})
-
-    def _nearby(self, trades: DataFrame) -> DataFrame:
-        """The stored sessions within the gap of the span in which their holder made `trades`."""
-        gap = timedelta(minutes=self.gap_minutes)
-        time = F.col("transaction_time")
-        spans = (
-            movements(trades)
-            .groupBy(F.col("shareholder_id").alias("holder"))
-            .agg((F.min(time) - gap).alias("first"), (F.max(time) + gap).alias("last"))
+        return movements(on_exchange(arriving)).select(
+            "shareholder_id",
+            *[F.col("transaction_time").alias(end) for end in ("session_start", "session_end")],
+            F.lit(1).alias("trades"),
+            "shares",
         )
 
-        def meets(first: Column, last: Column) -> Column:
-            return (F.col("session_end") >= first) & (F.col("session_start") <= last)
-
-        in_batch_span = meets(*time_span(trades, self.gap_minutes))
-        same_holder = F.col("shareholder_id") == F.col("holder")
-        in_own_span = same_holder & meets(F.col("first"), F.col("last"))
-        return self.sessions.read(
-            lambda stored: stored.filter(in_batch_span).join(spans, in_own_span, "left_semi")
-        )
-
-    def _bursts(self, trades: DataFrame) -> DataFrame:
-        """One row per holder and slot as long as the gap, since no session ends inside a slot.
+    def commit(self, batch: DataFrame, name: str) -> None:
+        # No session ends inside a slot as long as the gap. So even the busiest dealer has only a
+        # few rows a day to link.
+        day, slot = day_of("session_start"), slot_of("session_start", self.gap_minutes)
+        bursts = materialize(_merged(batch, day, slot), self.spark)
+        touched = self.pieces.touched_by(bursts)
+        revised = self._linked(self.pieces.read(touched).unionByName(bursts), day)
+        self.store.commit(name, partitions=self.pieces.as_partitions(revised, touched))
 
-        So the calendar, not the number of trades, bounds what even the busiest dealer has to link.
-        """
-        return (
-            movements(trades)
-            .groupBy("shareholder_id", slot_of("transaction_time", self.gap_minutes).alias("slot"))
-            .agg(
-                F.min("transaction_time").alias("session_start"),
-                F.max("transaction_time").alias("session_end"),
-                F.count("*").alias("trades"),
-                F.sum("shares").alias("shares"),
-                F.lit(True).alias("is_new"),
-            )
-            .drop("slot")
-        )
+    def result(self) -> DataFrame:
+        pieces, start, end = self.pieces.read(), F.col("session_start"), F.col("session_end")
+        near_midnight = day_of(start - self._gap) != day_of(end + self._gap)
+        return pieces.filter(~near_midnight).unionByName(self._linked(pieces.filter(near_midnight)))
 
-    def _revisions(self, pieces: DataFrame) -> DataFrame:
-        """The sessions that have gained a burst, and deletions of those that they have absorbed."""
-        start = F.col("session_start")
-        in_time = Window.partitionBy("shareholder_id").orderBy(start, "is_new")
+    def _linked(self, pieces: DataFrame, *within: Column) -> DataFrame:
+        """Merge the pieces of a holder that are at most the gap apart."""
+        in_time = Window.partitionBy("shareholder_id", *within).orderBy("session_start")
         reached = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-        opens = reached.isNull() | (start > reached + timedelta(minutes=self.gap_minutes))
-        session = Window.partitionBy("shareholder_id", "session_number")
-        whole_session = {
-            "session_end": F.max("session_end").over(session),
-            "trades": F.sum("trades").over(session),
-            "shares": F.sum("shares").over(session),
-            "changed": F.bool_or("is_new").over(session),
-        }
-        return (
-            pieces.withColumn("opens", opens)
-            .withColumn("session_number", F.count_if("opens").over(in_time))
-            .withColumns(whole_session)
-            .filter(F.col("changed") & (F.col("opens") | F.col("is_new").isNull()))
-            .withColumn(DELETED, ~F.col("opens"))
+        opens = reached.isNull() | (F.col("session_start") > reached + self._gap)
+        numbered = pieces.withColumn("opens", opens).withColumn(
+            "session_number", F.count_if("opens").over(in_time)
         )
+        return _merged(numbered, *within, F.col("session_number"))
 
-    def result(self) -> DataFrame:
-        return self.sessions.read()
+
+def _merged(pieces: DataFrame, *by: Column) -> DataFrame:
+    merged = pieces.groupBy("shareholder_id", *by).agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("trades").alias("trades"),
+        F.sum("shares").cast(SHARE_TOTAL).alias("shares"),
+    )
+    return merged.select("shareholder_id", "session_start", "session_end", "trades", "shares")

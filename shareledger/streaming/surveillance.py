@@ -1,8 +1,8 @@
 """Watching trades as they arrive, for block trades and round trips.
 
 A trade may arrive any time late and must still meet its neighbours in time. Spark's own stream
-joins would need a watermark that drops such trades, so the history is kept in Parquet instead, and
-each batch reads only the span of time that it touches.
+joins would need a watermark that drops such trades, so the history is kept in Parquet instead, by
+date and deal, and each batch reads only the partitions in which its trades could find a partner.
 """
 
 from datetime import timedelta
@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from shareledger.functions.times import slot_of
+from shareledger.functions.times import day_of, slot_of
 from shareledger.operators.joins import union_all
 from shareledger.plans.selections import between_two_holders, market_trades
 from shareledger.plans.trading import block_trade_notices
+from shareledger.sources.files import Location, read_parquet
 from shareledger.sources.ledger import Ledger
-from shareledger.streaming.base import StoreJob, StreamJob, time_span
+from shareledger.sources.partitioned import PartitionedTable
+from shareledger.streaming.base import StoreJob, StreamJob
 
 _DEAL = ["stock_id", "shares", "seller_id", "buyer_id"]
 
@@ -31,7 +33,8 @@ class BlockTrades(StreamJob):
 
     def result(self) -> DataFrame:
         schema = block_trade_notices(Ledger.of(self.spark)).schema
-        return self.spark.read.schema(schema).parquet(f"{self.out_dir}/notices")
+        notices = Location(self.spark, self.out_dir) / "notices"
+        return read_parquet(self.spark, [str(notices)] if notices.exists() else [], schema)
 
 
 class RoundTrips(StoreJob):
@@ -40,16 +43,32 @@ class RoundTrips(StoreJob):
     def __init__(self, ledger: Ledger, out_dir: str, minutes: int = 60):
         super().__init__(ledger, out_dir)
         self.minutes = minutes
+        columns = (
+            "trade_id bigint, stock_id bigint, transaction_time timestamp_ntz, "
+            "shares decimal(18,4), buyer_id bigint, seller_id bigint"
+        )
+        either_way = [
+            "stock_id",
+            F.least("buyer_id", "seller_id"),
+            F.greatest("buyer_id", "seller_id"),
+        ]
+        self.seen = PartitionedTable(
+            self.store, "seen", columns, either_way, day_of("transaction_time")
+        )
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         return between_two_holders(market_trades(arriving)).drop("stock_ex_id", "price_total")
 
     def commit(self, batch: DataFrame, name: str) -> None:
-        span = time_span(batch, self.minutes)
-        earlier = self.store.read("seen", batch.schema).filter(
-            F.col("transaction_time").between(*span)
+        reach, time = timedelta(minutes=self.minutes), F.col("transaction_time")
+        days = F.sequence(F.unix_date(day_of(time - reach)), F.unix_date(day_of(time + reach)))
+        in_reach = batch.withColumn("day", F.explode(days)).withColumn(
+            "transaction_time", F.date_from_unix_date("day")
+        )
+        alerts = self._new_pairs(batch, self.seen.read(self.seen.touched_by(in_reach)))
+        self.store.commit(
+            name, append={"alerts": alerts}, partitions=self.seen.as_partitions(batch)
         )
-        self.store.commit(name, append={"seen": batch, "alerts": self._new_pairs(batch, earlier)})
 
     def _new_pairs(self, batch: DataFrame, earlier: DataFrame) -> DataFrame:
         """The round trips with a trade in `batch`. A trade meets only the slots in its reach."""

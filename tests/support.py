@@ -12,7 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -58,6 +58,35 @@ def stopping_at(monkeypatch, commit: str, *, just_after: bool = False):
         yield
 
 
+@contextmanager
+def partitions_read(monkeypatch):
+    """Gather the folders of partitioned tables that a block opens."""
+    opened, paths_of = [], Store.partition_paths
+
+    def noting(*arguments):
+        opened.extend(paths := paths_of(*arguments))
+        return paths
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Store, "partition_paths", noting)
+        yield opened
+
+
+@contextmanager
+def tables_written(monkeypatch):
+    """Gather the plan and the rows of every table that a block writes, scratch tables included."""
+    written, write = [], DataFrameWriter.parquet
+
+    def noting(writer, path):
+        write(writer, path)
+        plan = writer._df._jdf.queryExecution().executedPlan().toString()
+        written.append((plan, pq.read_table(path.removeprefix("file:"))))
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", noting)
+        yield written
+
+
 def _typed(value, kind: pa.DataType):
     if value is not None and pa.types.is_decimal(kind):
         return Decimal(str(value))
@@ -152,9 +181,12 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, ledger_dir: str) -> None:
-    """The result has the statement's columns, types and rows."""
+def assert_matches_sql(
+    result: DataFrame, statement: str, ledger_dir: str, may_be_empty: bool = False
+) -> None:
+    """The result has the statement's columns, types and rows, of which there must be some."""
     actual, expected = result.toArrow(), run_sql(statement, ledger_dir)
+    assert expected.num_rows or may_be_empty, "comparing empty results proves nothing"
     columns, expected_columns = ([(f.name, f.type) for f in t.schema] for t in (actual, expected))
     assert columns == expected_columns, f"{columns} != {expected_columns}"
     assert_same_rows(_tuples(actual), _tuples(expected))

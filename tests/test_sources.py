@@ -13,13 +13,22 @@ from shareledger import Ledger
 from shareledger.changes.changeset import REJECTED
 from shareledger.jobs import changes, publishing, reports
 from shareledger.sources.files import Location
-from shareledger.sources.keyed import KeyedTable, commit_upserts
 from shareledger.sources.ledger import open_for_changes
+from shareledger.sources.partitioned import BUCKETS, PartitionedTable
 from shareledger.sources.schemas import LEDGER_SCHEMAS, SchemaError
 from shareledger.sources.scratch import materialize, shared_folder, short_lived_scratch
 from shareledger.sources.store import Store
 from tests.ledgers import WORKED_EXAMPLE
-from tests.support import assert_matches_sql, frame, listed, rows_of, stopping_at, write_ledger
+from tests.support import (
+    Stop,
+    assert_matches_sql,
+    frame,
+    listed,
+    rows_of,
+    settings,
+    stopping_at,
+    write_ledger,
+)
 from tests.test_against_sql import STATEMENTS
 
 IDS = StructType().add("id", "long")
@@ -58,17 +67,20 @@ def test_copied_store_reads_its_own_files(spark, tmp_path):
     assert copy.read("log", IDS).count() == 3
 
 
-def test_keyed_table_upserts_deletes_and_rewrites(spark, tmp_path):
-    store = Store(spark, tmp_path)
-    table = KeyedTable(store, "values", ["key"], "key int, value string", max_parts=2)
+def test_partitioned_table_upserts_and_deletes_and_keeps_its_buckets(spark, tmp_path):
     batches = [
         [(1, "a"), (2, "b"), (3, "c")], [(1, "d"), (2, "b", True)], [(3, "c", True)], [(2, "e")]
     ]
     for number, batch in enumerate(batches):
+        with settings(spark, {BUCKETS: 2 + 5 * number}):
+            table = PartitionedTable(
+                Store(spark, tmp_path), "values", "key int, value string", ["key"]
+            )
         rows = frame(spark, "key int, value string, deleted boolean", batch)
-        commit_upserts(store, f"batch-{number}", {table: rows})
+        revised = table.upsert(rows, ["key"], delete=rows.deleted.isNotNull())
+        table.store.commit(f"batch-{number}", partitions=revised)
     assert rows_of(table.read()) == [(1, "d"), (2, "e")]
-    assert len(store.paths("values")) == 2
+    assert len(table.store.partition_paths("values")) <= 2
 
 
 def test_dump_keeps_values_and_types(spark, awkward_dir, tmp_path):
@@ -109,14 +121,64 @@ def test_change_in_place_settles_each_request_once(spark, tmp_path):
     assert listed(rejected) == [(2, "not_found")]
 
 
+def test_a_twin_never_answers_with_the_other_modes_rows(spark, tmp_path):
+    queue = [{"request_id": 1, "kind": "reverse_split", "stock_id": 11, "factor": 0.5}]
+    folder = write_ledger(tmp_path / "in", **WORKED_EXAMPLE, ledger_request=queue)
+    out_dir = tmp_path / "out"
+    first = rows_of(changes.reverse_split(spark, folder, out_dir=out_dir))
+    assert rows_of(changes.reverse_split(spark, folder, out_dir=out_dir)) == first != []
+    with pytest.raises(ValueError, match="other mode"):
+        changes.reverse_split_as_written(spark, folder, out_dir=out_dir)
+
+
+def test_new_requests_are_applied_or_refused_but_never_passed_over(spark, tmp_path):
+    folder, requests_dir = write_ledger(tmp_path / "in", **WORKED_EXAMPLE), str(tmp_path / "asked")
+
+    def register(request_id, **options):
+        asked = [(request_id, "register_holder", "Di")]
+        requests = frame(spark, "request_id int, kind string, first_name string", asked)
+        requests.write.parquet(requests_dir, mode="append")
+        options |= {"out_dir": folder, "requests_dir": requests_dir}
+        outcomes = changes.register_direct_holders(spark, folder, **options)
+        return rows_of(outcomes, "request_id", "shareholder_id")
+
+    assert register(1) == [(1, 8)]
+    with pytest.raises(ValueError, match="later as_of"):
+        register(2)
+    assert register(2, as_of=datetime(2024, 6, 2)) == [(2, 9)]
+
+
+def test_published_folders_refuse_other_input_and_need_no_queue(spark, awkward_dir, tmp_path):
+    folder, copy = write_ledger(tmp_path / "in", **WORKED_EXAMPLE), str(tmp_path / "copy")
+    for _ in range(2):
+        Ledger.load(spark, folder).save(copy)
+    assert Ledger.load(spark, copy).ledger_request.isEmpty()
+    Store(spark, folder).commit(
+        "more", {"trade": frame(spark, "trade", [(8, 11, "2021-01-01", 1)])}
+    )
+    for job in (publishing.ledger_scan, changes.ledger_roundtrip):
+        for other in (folder, awkward_dir):
+            with pytest.raises(ValueError, match="other input"):
+                job(spark, other, out_dir=copy)
+
+
 def test_output_folder_of_another_ledger_is_refused(spark, awkward_dir, tmp_path):
     open_for_changes(spark, awkward_dir, tmp_path / "out")
     with pytest.raises(ValueError, match="already holds"):
         open_for_changes(spark, write_ledger(tmp_path / "other"), tmp_path / "out")
 
 
-def test_report_batch_finishes_only_what_is_missing(spark, awkward_dir, tmp_path):
-    reports.block_trades(spark, awkward_dir).write.parquet(str(tmp_path / "block_trades"))
+def test_report_batch_finishes_only_what_is_missing(spark, awkward_dir, tmp_path, monkeypatch):
+    publish = Location.publish_table
+
+    def publish_one_and_stop(target, rows):
+        if not str(target).endswith("block_trades"):
+            raise Stop
+        publish(target, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Location, "publish_table", publish_one_and_stop)
+        publishing.report_batch_run(spark, awkward_dir, out_dir=tmp_path)
     finished = sorted((tmp_path / "block_trades").iterdir())
     counts = dict(listed(publishing.report_batch_run(spark, awkward_dir, out_dir=tmp_path)))
 

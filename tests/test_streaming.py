@@ -5,17 +5,21 @@ from pathlib import Path
 import pytest
 
 from shareledger import Ledger
-from shareledger.jobs import streams
-from shareledger.sources.replay import replay_table
+from shareledger.jobs import publishing, streams
+from shareledger.sources.replay import TableReplaced, replay_table
 from shareledger.sources.schemas import SCHEMAS
+from shareledger.sources.store import Store
 from shareledger.streaming.boards import DailyVolumeLeaders
 from shareledger.streaming.intake import TradeIngest
 from shareledger.streaming.sessions import TradingSessions
-from shareledger.streaming.surveillance import BlockTrades
+from shareledger.streaming.surveillance import BlockTrades, RoundTrips
 from tests.ledgers import WORKED_EXAMPLE
 from tests.support import (
     assert_matches_sql,
+    frame,
     listed,
+    partitions_read,
+    read_tables,
     rows_of,
     stopping_at,
     write_files,
@@ -109,7 +113,71 @@ def test_two_streams_take_turns_adding_to_one_ledger(spark, tmp_path):
     assert rows_of(Ledger.load(spark, folder).trade, "trade_id") == [(n,) for n in range(1, 9)]
 
 
-def test_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path):
-    write_files(tmp_path / "trade.parquet", "trade", *[[row] for row in WORKED_EXAMPLE["trade"]])
-    assert replay_table(spark, tmp_path, "trade", tmp_path / "feed", batches=3).isStreaming
-    assert not (tmp_path / "feed").exists()
+@pytest.mark.parametrize(
+    ("job", "table", "files"),
+    [
+        (streams.stream_trade_ingest, "trade", 1),
+        (streams.stream_positions, "trade", 6),
+        (streams.stream_block_trades, "trade", 1),
+        (streams.stream_latest_prices, "stock_price", 1),
+    ],
+)
+def test_stream_resumes_over_a_table_that_has_grown(
+    spark, awkward_dir, tmp_path, job, table, files
+):
+    tables, folder, out_dir = read_tables(awkward_dir), tmp_path / "a ledger", tmp_path / "out"
+    early, late = tables[table][::2], tables[table][1::2]
+    if files > 1:
+        write_files(folder / f"{table}.parquet", table, *[early[n::files] for n in range(files)])
+    job(spark, write_ledger(folder, **tables | {table: early}), out_dir=out_dir, batches=2)
+    Store(spark, folder).commit("more rows", {table: frame(spark, table, late)})
+
+    assert_matches_sql(job(spark, folder, out_dir=out_dir, batches=2), STATEMENTS[job], awkward_dir)
+    assert len(list(out_dir.glob("checkpoints/*/commits/[0-9]*"))) == 3
+
+
+def test_table_is_streamed_where_it_lies_and_may_not_be_replaced(spark, example, tmp_path):
+    folder, notes = write_ledger(tmp_path / "ledger", **WORKED_EXAMPLE), tmp_path / "notes"
+    batches = replay_table(spark, folder, "trade", notes, 3)
+    assert [rows.isStreaming for rows in batches] == [True] * 3
+    assert not list(notes.glob("**/*.parquet"))
+    Store(spark, folder).commit("rewrite", replace={"trade": example.trade})
+    with pytest.raises(TableReplaced, match="new output folder"):
+        list(replay_table(spark, folder, "trade", notes, 3))
+
+
+@pytest.mark.parametrize(
+    ("job_type", "table", "columns", "expected"),
+    [
+        (RoundTrips, "seen", ["first_trade_id", "second_trade_id"], (10, 99)),
+        (TradingSessions, "sessions", ["shareholder_id", "trades"], (5, 2)),
+        (DailyVolumeLeaders, "volumes", ["shares", "trades"], (20, 2)),
+    ],
+)
+def test_one_late_trade_touches_only_its_day(
+    spark, example, tmp_path, monkeypatch, job_type, table, columns, expected
+):
+    job = job_type(example, str(tmp_path / "out"))
+    history = [(day, 11, f"2024-01-{day:02} 12:00", 10, 1, None, 5, 6) for day in range(1, 31)]
+    job.catch_up(arriving(spark, tmp_path / "in", history))
+    before = set(job.store.partition_paths(table))
+    late = arriving(spark, tmp_path / "in", [(99, 11, "2024-01-10 12:20", 10, 1, None, 6, 5)])
+    with partitions_read(monkeypatch) as read:
+        job.start(late, availableNow=True).awaitTermination()
+    rewritten = before ^ set(job.store.partition_paths(table))
+
+    assert len(before) == 30 and read and rewritten
+    assert all("2024-01-10" in path for path in {*read, *rewritten})
+    assert expected in rows_of(job.result(), *columns)
+
+
+def test_active_traders_take_in_a_new_day(spark, tmp_path):
+    def overall():
+        estimates = publishing.approx_active_traders(spark, folder, out_dir=tmp_path / "out")
+        return estimates.filter("stock_ex_id IS NULL").first().active_holders
+
+    folder = write_ledger(tmp_path / "ledger", **WORKED_EXAMPLE)
+    assert overall() == 4
+    new = [(8, 11, "2020-06-01", 1, 1, None, 70, 5), (9, 11, "2020-03-05", 1, 1, None, 71, 6)]
+    Store(spark, folder).commit("more rows", {"trade": frame(spark, "trade", new)})
+    assert overall() == 6
