@@ -1,19 +1,20 @@
 """Look up the version of a history that was in force at a given time.
 
 Histories are untidy: versions overlap, leave gaps or never end, and an older one applies again
-once a newer one has ended. A join on the key alone would pair every row with every version.
+once a newer one has ended. A join on the key alone would pair every row with every version. So the
+history is flattened into a timeline of changes, and that is cut into a page per key and period. A
+row joins exactly one page, in a join that Spark can split or broadcast, and searches it by halves.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shareledger.functions.times import day_of
 from shareledger.operators.joins import join_summary, union_all
-from shareledger.operators.ordered import highest, latest, running, store_and_run, total
-from shareledger.sources.scratch import materialize
-
-SHORT_HISTORY = 32
+from shareledger.operators.ordered import count_leading, store_and_run, total
+from shareledger.sources.scratch import materialize, materialize_measuring
 
 
 def with_version_in_force(
@@ -22,69 +23,61 @@ def with_version_in_force(
     keys: Sequence[str],
     *,
     at: str,
-    row_id: str,
     value: str,
-    short_history: int = SHORT_HISTORY,
+    period_of: Callable[[Column], Column] = day_of,
 ) -> DataFrame:
     """Add the `time_start` and `value` of the version in force at each row's time `at`.
 
     A version is in force from its `time_start` until just before its `time_end`, or for ever if
     that is null. Of several, the latest start wins and then the highest value. Without one, both
-    columns are null. `row_id` is a non-null column by which many rows with the same keys and time
-    can be spread over tasks.
+    columns are null. `period_of` must keep the order of times. It changes no result, but one key's
+    changes within a period have to fit in a row. `rows` are read twice.
     """
     keys = list(keys)
-    versions = history.filter(_ends_after(F.col("time_end"), F.col("time_start"))).select(
+    versions = history.filter(~(F.col("time_end") <= F.col("time_start")).eqNullSafe(True)).select(
         *keys, "time_start", "time_end", F.struct("time_start", value).alias("_version")
     )
-    longest = versions.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    if longest <= short_history:
-        matched = _search_lists(rows, versions, keys, at)
-    else:
-        matched = _merge_with_timeline(rows, versions, keys, at, row_id)
-    return matched.select(*rows.columns, "_version.*")
-
-
-def _ends_after(time_end: Column, time: Column) -> Column:
-    return time_end.isNull() | (time_end > time)
-
-
-def _search_lists(rows: DataFrame, versions: DataFrame, keys: list[str], at: str) -> DataFrame:
-    """For histories known to be short: give each row its key's versions and pick among them."""
-    lists = versions.groupBy(*keys).agg(
-        F.collect_list(F.struct("_version", "time_end")).alias("_versions")
-    )
-    in_force = F.filter(
-        "_versions",
-        lambda entry: (entry["_version"]["time_start"] <= F.col(at))
-        & _ends_after(entry["time_end"], F.col(at)),
+    asking = rows.withColumn("_period", period_of(F.col(at)))
+    pages, measured = materialize_measuring(
+        _pages(asking, _timeline(versions, keys), keys, period_of), longest=F.max(
+            F.size("_changes")
+        )
     )
-    return join_summary(rows, lists, keys, "left").withColumn(
-        "_version", F.array_max(in_force)["_version"]
+    searched = count_leading(
+        asking.join(pages, [*keys, "_period"], "left"),
+        "_changes",
+        lambda change: change["_time"] <= F.col(at),
+        measured["longest"] or 0,
+        into="_passed",
     )
+    passed = F.col("_passed")
+    version = F.when(passed > 0, F.get("_changes", passed - 1)).otherwise(F.col("_opening"))
+    return searched.withColumn("_found", version).select(*rows.columns, "_found._version.*")
 
 
-def _merge_with_timeline(
-    rows: DataFrame, versions: DataFrame, keys: list[str], at: str, row_id: str
+def _pages(
+    asking: DataFrame, timeline: DataFrame, keys: list[str], period_of: Callable[[Column], Column]
 ) -> DataFrame:
-    """For histories of any length: sort the rows in among the changes and carry those forward."""
-    # The wrapping struct makes "no version from here on" a change like any other.
-    ending = _timeline(versions.filter(F.col("time_end").isNotNull()), keys).select(
-        *keys, F.col("_time").alias(at), F.struct("_version").alias("_ending")
-    )
-    lasting = versions.filter(F.col("time_end").isNull()).select(
-        *keys, F.col("time_start").alias(at), F.col("_version").alias("_lasting")
-    )
-    # Changes have a null `_row`, which sorts them ahead of the rows of the same instant.
-    merged = running(
-        union_all([rows.withColumn("_row", F.col(row_id)), materialize(ending), lasting]),
-        keys,
-        [at, "_row"],
-        _best_ending=latest(F.col("_ending")),
-        _best_lasting=highest(F.col("_lasting")),
+    """Per key and `_period` asked for: its sorted `_changes`, and the `_opening` one before."""
+    change = F.struct("_time", "_version").alias("_change")
+    entries = [
+        timeline.select(*keys, period_of(F.col("_time")).alias("_period"), change),
+        asking.select(*keys, "_period", F.lit(True).alias("_asked")).distinct(),
+    ]
+    # A partition has a row per period, however busy its key.
+    earlier = Window.partitionBy(*keys).orderBy("_period").rowsBetween(
+        Window.unboundedPreceding, -1
     )
-    return merged.filter(F.col("_row").isNotNull()).withColumn(
-        "_version", F.greatest("_best_ending._version", "_best_lasting")
+    closing = F.try_element_at("_changes", F.lit(-1))
+    return (
+        union_all(entries)
+        .groupBy(*keys, "_period")
+        .agg(
+            F.sort_array(F.collect_list("_change")).alias("_changes"),
+            F.max("_asked").alias("_asked"),
+        )
+        .withColumn("_opening", F.last(closing, ignorenulls=True).over(earlier))
+        .filter("_asked")
     )
 
 
@@ -95,16 +88,19 @@ def _timeline(versions: DataFrame, keys: list[str]) -> DataFrame:
     into aligned blocks of 1, 2, 4, ... numbers, at most two of a size, and each instant consults
     the one block of each size that holds it. However the versions overlap, the work is n log n.
     """
-    instants = versions.select(*keys, F.explode(F.array("time_start", "time_end")).alias("_time"))
+    # The end of an open version is an instant after all others.
+    start, end = (
+        F.struct(F.isnull(time).alias("never"), F.col(time).alias("time"))
+        for time in ("time_start", "time_end")
+    )
+    instants = versions.select(*keys, F.explode(F.array(start, end)).alias("_instant"))
     numbered = materialize(
-        store_and_run(instants.distinct(), keys, ["_time"], _number=total(F.lit(1)))
+        store_and_run(instants.distinct(), keys, ["_instant"], _number=total(F.lit(1)))
     )
-    ranges = versions.join(
-        numbered.withColumnsRenamed({"_time": "time_start", "_number": "_from"}),
-        [*keys, "time_start"],
-    ).join(
-        numbered.withColumnsRenamed({"_time": "time_end", "_number": "_until"}),
-        [*keys, "time_end"],
+    ranges = (
+        versions.withColumns({"_start": start, "_end": end})
+        .join(numbered.toDF(*keys, "_start", "_from"), [*keys, "_start"])
+        .join(numbered.toDF(*keys, "_end", "_until"), [*keys, "_end"])
     )
 
     top_level = F.length(F.bin(F.col("_until") - F.col("_from"))) - 1
@@ -124,6 +120,7 @@ def _timeline(versions: DataFrame, keys: list[str]) -> DataFrame:
         join_summary(numbered, blocks.select(*keys, "_level").distinct(), keys)
         .withColumn("_block", F.expr("shiftright(_number, _level)"))
         .join(blocks, [*keys, "_level", "_block"], "left")
-        .groupBy(*keys, "_time")
+        .filter(~F.col("_instant.never"))
+        .groupBy(*keys, F.col("_instant.time").alias("_time"))
         .agg(F.max("_version").alias("_version"))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shareledger.session import parallelism
-from shareledger.sources.scratch import materialize_counting
+from shareledger.sources.scratch import materialize_counting, materialize_measuring
 
 # Session setting: a group is cut only if it is likely to have more rows than this.
 MIN_SEGMENT_ROWS = "spark.shareledger.minSegmentRows"
@@ -89,6 +89,22 @@ def store_and_run(
     return Segments(stored, keys, order, count).running(stored, **measures)
 
 
+def count_leading(
+    rows: DataFrame, array: str, holds: Callable[[Column], Column], longest: int, into: str
+) -> DataFrame:
+    """Add `into`: for how many elements of each row's sorted `array` a condition `holds`.
+
+    It is a binary search with one projection per step, so that it stays in generated code.
+    """
+    count = F.col(into)
+    rows = rows.withColumn(into, F.lit(0))
+    for bit in reversed(range(longest.bit_length())):
+        step = 1 << bit
+        passed = holds(F.get(array, count + (step - 1)))
+        rows = rows.withColumn(into, count + F.when(passed, step).otherwise(0))
+    return rows
+
+
 class Segments:
     """Where to cut the large groups of a table. A known bound as `row_count` saves a count."""
 
@@ -109,10 +125,9 @@ class Segments:
         smallest = int(spark.conf.get(MIN_SEGMENT_ROWS, str(_DEFAULT_MIN_SEGMENT_ROWS)))
         if row_count > smallest:
             sampled = self._sample_cuts(rows, max(row_count / segments, smallest))
-            cuts = sampled.toArrow()
-            if cuts.num_rows:
-                self._cuts = spark.createDataFrame(cuts, sampled.schema)
-                self._most_cuts = max(len(group_cuts) for group_cuts in cuts["_cuts"])
+            cuts, measured = materialize_measuring(sampled, most=F.max(F.size("_cuts")))
+            if measured["most"]:
+                self._cuts, self._most_cuts = cuts, measured["most"]
 
     @property
     def any_cut(self) -> bool:
@@ -162,13 +177,8 @@ class Segments:
             rows = _join_bounded(rows, self._cuts, self.keys, "left")
         else:
             rows = rows.withColumn("_cuts", self._cuts.scalar())
-        # A binary search, one projection per step, so that it stays in generated code.
         position, segment = F.struct(*self.order), F.col("_segment")
-        rows = rows.withColumn("_segment", F.lit(0))
-        for bit in reversed(range(self._most_cuts.bit_length())):
-            step = 1 << bit
-            passed = F.get("_cuts", segment + (step - 1)) < position
-            rows = rows.withColumn("_segment", segment + F.when(passed, step).otherwise(0))
+        rows = count_leading(rows, "_cuts", lambda cut: cut < position, self._most_cuts, "_segment")
         # Exploding the one value changes no row. It keeps the optimizer from tracing this join key
         # back through the search, at a cost that would double with every step.
         return rows.drop("_cuts").withColumn("_segment", F.explode(F.array(segment)))
@@ -205,8 +215,8 @@ def _windowed(
 
 def _window(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
     # An empty `partition` occurs only for rows known to be few: a table below the segment size, or
-    # one summary per segment. A constant spares the logs Spark's warning about unbounded windows.
-    return Window.partitionBy(*(partition or [F.hash(*order) % 1])).orderBy(*order)
+    # one summary per segment.
+    return Window.partitionBy(*partition).orderBy(*order)
 
 
 def _join_bounded(rows: DataFrame, bounded: DataFrame, on: list[str], how: str) -> DataFrame:

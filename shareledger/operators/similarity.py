@@ -1,76 +1,80 @@
-"""An exact set-similarity join by prefix filtering (Xiao, Wang, Lin and Yu, WWW 2008)."""
+"""A set-similarity join by MinHash bands (Broder, 1997), with every candidate counted exactly."""
+
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shareledger.operators.joins import join_summary
-from shareledger.operators.ordered import store_and_run, total
 from shareledger.sources.scratch import materialize
 
+# A band is made so long that a pair right on the threshold agrees in it about this often.
+_BAND_AGREEMENT = 1 / 16
+# A set is compared in pieces of about this many members, so that a huge one is never one row.
+_PIECE_MEMBERS = 1024
+
 
-def similar_sets(members: DataFrame, min_percent: int, min_size: int = 1) -> DataFrame:
-    """All pairs of sets whose intersection is at least `min_percent` of their union.
+def similar_sets(
+    members: DataFrame, min_percent: int, min_size: int = 1, miss_chance: float = 0.001
+) -> DataFrame:
+    """The pairs of sets whose intersection is at least `min_percent` of their union.
 
     `members` has one row per `set_id` and `member`; sets below `min_size` are left out. Returns
     `set_a` (the lower id), `set_b`, their `common` members and their Jaccard `similarity`.
 
-    With every set sorted rarest member first, two similar sets must meet within their first few
-    members. Only those meetings are followed up, so a member found in most sets pairs up only
-    sets that have little else. No set is ever gathered into one row.
+    A pair right on the threshold is missed with `miss_chance`, a more similar one far less often,
+    and equal sets never. The same input gives the same pairs.
     """
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must be above 0 and at most 100")
-    ranked = _rank_members(materialize(members), min_size)
-    candidates = _candidate_pairs(ranked, min_percent)
-    union = F.col("small_size") + F.col("large_size") - F.col("common")
+    sizes = members.groupBy("set_id").agg(F.count("*").alias("size"))
+    sized = materialize(join_summary(members, sizes.filter(F.col("size") >= min_size), "set_id"))
+    union = F.col("size_a") + F.col("size_b") - F.col("common")
     return (
-        candidates.join(ranked.select(F.col("set_id").alias("small"), "member"), "small")
-        .join(ranked.select(F.col("set_id").alias("large"), "member"), ["large", "member"])
-        .groupBy(*candidates.columns)
-        .agg(F.count("*").alias("common"))
+        _count_common(candidate_pairs(sized, min_percent, miss_chance), sized)
         .filter(F.col("common") * 100 >= union * min_percent)
-        .select(
-            F.least("small", "large").alias("set_a"),
-            F.greatest("small", "large").alias("set_b"),
-            "common",
-            (F.col("common") / union).alias("similarity"),
-        )
-    )
-
-
-def _rank_members(members: DataFrame, min_size: int) -> DataFrame:
-    """Add each set's `size`, and how many of its members are `left` from this one on."""
-    sizes = members.groupBy("set_id").agg(F.count("*").alias("size"))
-    frequencies = members.groupBy("member").agg(F.count("*").alias("frequency"))
-    sized = join_summary(members, sizes.filter(F.col("size") >= min_size), "set_id")
-    placed = store_and_run(
-        join_summary(sized, frequencies, "member"),
-        ["set_id"],
-        ["frequency", "member"],
-        place=total(F.lit(1)),
+        .select("set_a", "set_b", "common", (F.col("common") / union).alias("similarity"))
     )
-    left = F.col("size") - F.col("place") + 1
-    return materialize(placed.select("member", "set_id", "size", left.alias("left")))
 
 
-def _candidate_pairs(ranked: DataFrame, min_percent: int) -> DataFrame:
-    """Pairs of sets that meet at a member while both have enough members left to qualify."""
+def candidate_pairs(sized: DataFrame, min_percent: int, miss_chance: float) -> DataFrame:
+    """Pairs of sets of comparable `size` that agree in all the minimum hashes of some band.
 
-    def suffices(common: Column, sizes: Column) -> Column:
-        return common * (100 + min_percent) >= sizes * min_percent
-
-    left, size = F.col("left"), F.col("size")
-    small = ranked.filter(suffices(left, 2 * size)).toDF(
-        "member", "small", "small_size", "small_left"
-    )
-    large = ranked.filter(left * 100 >= size * min_percent).toDF(
-        "member", "large", "large_size", "large_left"
+    Sharing a member is not enough, so members that are in very many sets pair up few of them.
+    """
+    threshold = min(min_percent, 90) / 100
+    length = max(1, round(math.log(_BAND_AGREEMENT, threshold)))
+    bands = math.ceil(math.log(miss_chance, 1 - threshold**length))
+    minima = [F.min(F.xxhash64("member", "band", F.lit(place))) for place in range(length)]
+    signatures = materialize(
+        sized.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .groupBy("set_id", "size", "band")
+        .agg(F.xxhash64(*minima).alias("signature"))
+        .drop("band")
     )
-    both_sizes = F.col("small_size") + F.col("large_size")
     return (
-        small.join(large, "member")
-        .filter(F.expr("(small_size, small) < (large_size, large)"))
-        .filter(suffices(F.least("small_left", "large_left"), both_sizes))
-        .select("small", "small_size", "large", "large_size")
+        signatures.toDF("set_a", "size_a", "signature")
+        .join(signatures.toDF("set_b", "size_b", "signature"), "signature")
+        .filter(F.col("set_a") < F.col("set_b"))
+        .filter(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * min_percent)
+        .drop("signature")
         .distinct()
     )
+
+
+def _count_common(pairs: DataFrame, sized: DataFrame) -> DataFrame:
+    """Add `common`. Pieces come in powers of two, so one of a larger set meets one of a smaller."""
+
+    def pieces_for(size: str) -> Column:
+        return F.pow(2, F.ceil(F.log2(F.ceil(F.col(size) / _PIECE_MEMBERS)))).cast("long")
+
+    piece = F.pmod(F.xxhash64("member"), pieces_for("size"))
+    pieces = sized.groupBy("set_id", piece).agg(F.collect_list("member"))
+    finest = F.greatest(pieces_for("size_a"), pieces_for("size_b"))
+    meetings = pairs.withColumn("piece", F.explode(F.sequence(F.lit(0), finest - 1)))
+    for side in "ab":
+        key = [f"set_{side}", f"piece_{side}"]
+        meetings = meetings.withColumn(key[1], F.col("piece") % pieces_for(f"size_{side}"))
+        meetings = join_summary(meetings, pieces.toDF(*key, f"members_{side}"), key)
+    common = F.size(F.array_intersect("members_a", "members_b"))
+    return meetings.groupBy(*pairs.columns).agg(F.sum(common).alias("common"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shareledger.functions.decimals import SHARE_TOTAL, SHARES
-from shareledger.operators.ordered import Segments, latest, previous, total
+from shareledger.operators.ordered import Segments, latest, previous, store_and_run, total
 from shareledger.plans.currencies import with_quoted_rate
 from shareledger.plans.positions import (
     POSITION_KEY,
@@ -75,8 +75,11 @@ def stake_threshold_crossings(ledger: Ledger, percent: int = 5) -> DataFrame:
     trades = Segments(ledger.trade, ["stock_id"], TRADE_ORDER).running(
         ledger.trade.join(issuers(ledger), "stock_id"), outstanding=total(net_issue())
     )
-    assessed = _accounts(ledger.trade).running(
-        movements(trades).filter(F.col("shareholder_id") != F.col("issuer_id")),
+    legs = movements(trades).filter(F.col("shareholder_id") != F.col("issuer_id"))
+    assessed = store_and_run(
+        legs.select(*POSITION_KEY, *TRADE_ORDER, "share_change", "outstanding"),
+        POSITION_KEY,
+        TRADE_ORDER,
         balance=total(F.col("share_change")),
         outstanding_before=previous(F.col("outstanding")),
     )

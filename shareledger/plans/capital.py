@@ -41,7 +41,7 @@ def monthly_outstanding(ledger: Ledger) -> DataFrame:
         )
         .withColumn("month_end", next_month - F.expr("INTERVAL 1 MICROSECOND"))
     )
-    return _with_authorized(ledger, months, at="month_end", row_id="month_start").drop("month_end")
+    return _with_authorized(ledger, months, at="month_end").drop("month_end")
 
 
 def authorization_breaches(ledger: Ledger) -> DataFrame:
@@ -55,7 +55,7 @@ def authorization_breaches(ledger: Ledger) -> DataFrame:
     issues = trades.filter((F.col("shares") > 0) & (net_issue() > 0)).select(
         "trade_id", "stock_id", "transaction_time", F.col("outstanding_after").cast(SHARE_TOTAL)
     )
-    return _with_authorized(ledger, issues, at="transaction_time", row_id="trade_id").filter(
+    return _with_authorized(ledger, issues, at="transaction_time").filter(
         F.col("authorized").isNull() | (F.col("outstanding_after") > F.col("authorized"))
     )
 
@@ -99,7 +99,7 @@ def _every_month(ledger: Ledger, figures: DataFrame) -> DataFrame:
     return calendar.join(figures, _STOCK_MONTH, "left").withColumns(filled)
 
 
-def _with_authorized(ledger: Ledger, rows: DataFrame, at: str, row_id: str) -> DataFrame:
+def _with_authorized(ledger: Ledger, rows: DataFrame, at: str) -> DataFrame:
     return with_version_in_force(
-        rows, ledger.shares_authorized, ["stock_id"], at=at, row_id=row_id, value="authorized"
+        materialize(rows), ledger.shares_authorized, ["stock_id"], at=at, value="authorized"
     ).drop("time_start")

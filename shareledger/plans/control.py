@@ -4,7 +4,7 @@ A stake is a holder's position, if above zero, over the sum of all such position
 issuer's own position is left out and unregistered holders count. Thresholds are compared exactly.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shareledger.functions.decimals import SHARE_TOTAL, or_zero
@@ -15,6 +15,10 @@ from shareledger.sources.ledger import Ledger
 from shareledger.sources.scratch import materialize, materialize_counting
 
 _CONTROL_KEY = ["controller_id", "company_id"]
+_CHAIN_END = ["direct_holder_id", "company_id", "depth", "echo"]
+_UNKNOWN_DEPTH = 2**31 - 1
+# More than floating point can lose in a sum of stakes.
+_ROUNDING = 1e-12
 
 
 def stakes(ledger: Ledger) -> DataFrame:
@@ -133,7 +137,8 @@ def look_through_ownership(
     """The people who own at least `min_stake` of a company, directly or through companies.
 
     A chain of up to `max_links` stakes, each of `min_link_percent` or more, weighs the product of
-    its stakes. Chains are never listed: each step sums them per person and company.
+    its stakes. Chains are never listed: each step sums them per person and company, and follows a
+    person's chains only while they can still matter to a total of `min_stake`.
     """
     weight = F.col("shares").cast("double") / F.col("held").cast("double")
     links = materialize(
@@ -141,27 +146,76 @@ def look_through_ownership(
         .filter(_at_least(min_link_percent))
         .select("holder_id", "company_id", weight.alias("weight"))
     )
-    pair = ["direct_holder_id", "company_id"]
+    links = materialize(links.join(_places_in_chains(links, max_links), "company_id"))
     of_people = links.join(ledger.direct_holder, F.col("holder_id") == F.col("direct_holder_id"))
-    direct = of_people.select(
-        *pair, F.col("weight").alias("stake"), F.col("weight").alias("direct_stake")
-    )
-    by_length, reached = [direct], True
-    while reached and len(by_length) < max_links:
-        longer, reached = materialize_counting(
-            by_length[-1]
-            .withColumnRenamed("company_id", "holder_id")
+    figures = ["direct_stake", "total_stake", "onward"]
+    pairs = of_people.select(*_CHAIN_END, *[F.col("weight").alias(name) for name in figures])
+    for _ in range(max_links - 1):
+        pairs, unfinished = materialize_counting(_promising(pairs, min_stake), F.col("onward") > 0)
+        if not unfinished:
+            break
+        added = F.col("onward") * F.col("weight")
+        longer = (
+            pairs.filter(F.col("onward") > 0)
+            .select("direct_holder_id", F.col("company_id").alias("holder_id"), "onward")
             .join(links, "holder_id")
-            .groupBy(*pair)
-            .agg(F.sum(F.col("stake") * F.col("weight")).alias("stake"))
+            .select(*_CHAIN_END, added.alias("total_stake"), added.alias("onward"))
         )
-        by_length.append(longer)
-    return (
-        union_all(by_length)
-        .groupBy(*pair)
-        .agg(
-            or_zero(F.max("direct_stake")).alias("direct_stake"),
-            F.sum("stake").alias("total_stake"),
+        sums = [or_zero(F.sum(name)).alias(name) for name in figures]
+        pairs = union_all([pairs.drop("onward"), longer]).groupBy(*_CHAIN_END).agg(*sums)
+    return pairs.filter(F.col("total_stake") >= min_stake).select(
+        "direct_holder_id", "company_id", "direct_stake", "total_stake"
+    )
+
+
+def _places_in_chains(links: DataFrame, max_links: int) -> DataFrame:
+    """Per company, its `depth` and its `echo`.
+
+    The depth is the length of the longest chain into it, so chains only ever lead deeper. It is
+    null from `max_links` on, as in and below a circle. No company has more than all of itself to
+    give, so a stake adds to any other at most its own size, times the `echo` of chains that come
+    back to it.
+    """
+    ends, reached = [links.select("company_id", F.lit(1).alias("depth"))], True
+    while reached and len(ends) < max_links:
+        holders = ends[-1].select(F.col("company_id").alias("holder_id"))
+        deeper = links.join(holders, "holder_id", "left_semi").select("company_id").distinct()
+        deeper, reached = materialize_counting(deeper.withColumn("depth", F.lit(len(ends) + 1)))
+        ends.append(deeper)
+    depth = F.nullif(F.max("depth"), F.lit(max_links)).alias("depth")
+    depths = union_all(ends).groupBy("company_id").agg(depth)
+    # A chain can come back only from a holder of unknown depth, and takes two links or more to do
+    # so.
+    returning = F.sum("weight")
+    echoes = (
+        links.join(
+            ends[-1].select(F.col("company_id").alias("holder_id")), "holder_id", "left_semi"
         )
-        .filter(F.col("total_stake") >= min_stake)
+        .groupBy("company_id")
+        .agg(sum(F.pow(returning, laps) for laps in range((max_links + 1) // 2)).alias("echo"))
+    )
+    return depths.join(echoes, "company_id", "left").fillna({"echo": 1.0})
+
+
+def _promising(pairs: DataFrame, min_stake: float) -> DataFrame:
+    """Drop totals that can't reach `min_stake`, and `onward` stakes that lead to no other."""
+    bar, depth = min_stake - _ROUNDING, F.coalesce("depth", F.lit(_UNKNOWN_DEPTH))
+    by_depth = pairs.groupBy("direct_holder_id", depth.alias("level")).agg(
+        F.sum(F.col("onward") * F.col("echo")).alias("to_come"), F.max("total_stake").alias("best")
+    )
+    # A partition has a row per depth.
+    person = Window.partitionBy("direct_holder_id")
+    prospects = (
+        by_depth.withColumn("to_come", F.sum("to_come").over(person))
+        .filter(F.col("best") + F.col("to_come") >= bar)
+        .groupBy("direct_holder_id")
+        .agg(F.max("to_come").alias("to_come"), F.max("level").alias("deepest"))
+    )
+    may_lead_there = (depth < F.col("deepest")) | (F.col("deepest") == _UNKNOWN_DEPTH)
+    useful = (F.col("to_come") >= bar) | may_lead_there
+    return (
+        join_summary(pairs, prospects, "direct_holder_id")
+        .withColumn("onward", F.when(useful, F.col("onward")).otherwise(0.0))
+        .filter((F.col("onward") > 0) | (F.col("total_stake") + F.col("to_come") >= bar))
+        .select(*pairs.columns)
     )

@@ -63,7 +63,6 @@ def trades_at_quoted_price(ledger: Ledger) -> DataFrame:
         ledger.stock_price.filter(F.col("price").isNotNull()),
         LISTING_KEY,
         at="transaction_time",
-        row_id="trade_id",
         value="price",
     )
     at_quote = F.col("shares").cast("double") * F.col("price")

@@ -5,32 +5,42 @@ from pyspark.sql import functions as F
 
 from shareledger.functions.decimals import or_zero
 from shareledger.operators.intervals import with_version_in_force
-from shareledger.operators.joins import join_summary
-from shareledger.operators.ordered import running, total
+from shareledger.operators.joins import join_summary, union_all
+from shareledger.operators.ordered import running, store_and_run, total
 from shareledger.plans.accounts import holder_statements
-from shareledger.plans.positions import issuers
+from shareledger.plans.positions import POSITION_KEY, issuer_positions, issuers
 from shareledger.sources.ledger import Ledger
 from shareledger.sources.scratch import materialize
 
 _MOMENT = ["stock_id", "transaction_time"]
+# Late bookings blur some holders' balances, so a majority of this many is proof as well.
+_CONVINCING_HOLDERS = 3
 
 
-def past_splits(ledger: Ledger, min_holders: int = 3) -> DataFrame:
+def past_splits(ledger: Ledger) -> DataFrame:
     """The splits and reverse splits in the trades, each with its `split_time` and `factor`.
 
     A split shows as unpriced, off-exchange trades of one stock at one moment, each between a holder
-    and the issuer. It is told from a batch of new issues in that more than half of those trades,
-    and at least `min_holders`, scale their holder's balance by the same factor, to four places.
-    `as_written` marks a split that the legacy system booked against the stock's id.
+    and the issuer. It is told from a batch of new issues in that more than half of those trades
+    scale their holder's balance by the same factor, to four places, and in that this is so for
+    every registered holder with a position, or for several holders. A further issue to a sole
+    holder looks just the same, so such a case is `doubtful`. `as_written` marks a split that the
+    legacy system booked against the stock's id.
     """
     rows = materialize(_trades_with_issuer(ledger))
-    moments = materialize(rows.groupBy(*_MOMENT).count().filter(F.col("count") >= min_holders))
-    stocks = moments.select("stock_id").distinct()
-    trades = join_summary(ledger.trade, stocks, "stock_id", "left_semi")
-    lines = holder_statements(ledger.with_tables(trade=materialize(trades)))
+    moments = materialize(rows.groupBy(*_MOMENT).count())
+    trades = join_summary(
+        ledger.trade, moments.select("stock_id").distinct(), "stock_id", "left_semi"
+    )
+    lines = materialize(
+        holder_statements(ledger.with_tables(trade=materialize(trades)))
+        .join(issuer_positions(ledger), POSITION_KEY, "left_anti")
+        .join(ledger.shareholder, "shareholder_id", "left")
+    )
 
     after = F.col("balance").cast("double")
     before = (F.col("balance") - F.col("share_change")).cast("double")
+    holders = F.col("holders")
     return (
         lines.join(rows.drop(*_MOMENT), ["trade_id", "shareholder_id"])
         .withColumn("ratio", F.round(F.try_divide(after, before) * 10_000))
@@ -39,15 +49,30 @@ def past_splits(ledger: Ledger, min_holders: int = 3) -> DataFrame:
         .agg(
             (F.sum(F.abs(after)) / F.sum(F.abs(before))).alias("factor"),
             F.count("*").alias("holders"),
+            F.count("type").alias("registered"),
             F.bool_or("as_written").alias("as_written"),
         )
         .join(moments, _MOMENT)
-        .filter((F.col("holders") >= min_holders) & (2 * F.col("holders") > F.col("count")))
-        .select(*_MOMENT, "factor", "holders", "as_written")
+        .filter(2 * holders > F.col("count"))
+        .join(_positions_before(lines, moments), _MOMENT)
+        .filter((F.col("registered") >= F.col("positions")) | (holders >= _CONVINCING_HOLDERS))
+        .select(*_MOMENT, "factor", "holders", "as_written", (holders == 1).alias("doubtful"))
         .withColumnRenamed("transaction_time", "split_time")
     )
 
 
+def _positions_before(lines: DataFrame, moments: DataFrame) -> DataFrame:
+    """How many registered holders had `positions` in the stock just before each moment."""
+    balance = F.col("balance")
+    opened = (balance != 0).cast("int") - (balance != F.col("share_change")).cast("int")
+    steps = lines.filter(F.col("type").isNotNull() & (opened != 0)).select(
+        *_MOMENT, opened.alias("step")
+    )
+    net = union_all([steps, moments]).groupBy(*_MOMENT).agg(or_zero(F.sum("step")).alias("step"))
+    counted = store_and_run(net, ["stock_id"], ["transaction_time"], open=total(F.col("step")))
+    return counted.select(*_MOMENT, (F.col("open") - F.col("step")).alias("positions"))
+
+
 def _trades_with_issuer(ledger: Ledger) -> DataFrame:
     """Unpriced, off-exchange trades with the issuer, or its stock's id, and the holder in each."""
     buyer, seller = F.col("buyer_id"), F.col("seller_id")
@@ -75,7 +100,8 @@ def split_adjusted_prices(ledger: Ledger) -> DataFrame:
     """Every posted price with its `adjusted_price`: the price of one of today's shares.
 
     Splits leave posted prices as they were, so a history jumps at each. `later_factor` is the
-    product of the factors of the stock's splits after the price's `time_start`.
+    product of the factors of the stock's splits after the price's `time_start`, and `doubtful` says
+    that one of those may have been no split.
     """
     splits = materialize(past_splits(ledger)).withColumn("log_factor", F.log("factor"))
     so_far = running(splits, ["stock_id"], ["split_time"], so_far=total(F.col("log_factor")))
@@ -87,13 +113,16 @@ def split_adjusted_prices(ledger: Ledger) -> DataFrame:
         history,
         ["stock_id"],
         at="posted",
-        row_id="stock_ex_id",
         value="so_far",
     ).withColumn("time_start", F.col("posted"))
-    overall = splits.groupBy("stock_id").agg(F.sum("log_factor").alias("overall"))
+    overall = splits.groupBy("stock_id").agg(
+        F.sum("log_factor").alias("overall"),
+        F.max(F.when(F.col("doubtful"), F.col("split_time"))).alias("last_doubt"),
+    )
     later_factor = F.exp(or_zero("overall") - or_zero("so_far"))
     return join_summary(prices, overall, "stock_id", "left").select(
         *ledger.stock_price.columns,
         later_factor.alias("later_factor"),
         (F.col("price") / later_factor).alias("adjusted_price"),
+        (F.col("posted") < F.col("last_doubt")).eqNullSafe(True).alias("doubtful"),
     )

@@ -72,8 +72,8 @@ def test_ranks_keep_ties_and_pass_over_nulls(spark):
 
 
 @pytest.mark.usefixtures("tiny_segments")
-@pytest.mark.parametrize("short_history", [0, 1000], ids=["timeline", "lists"])
-def test_version_in_force_among_nested_open_and_reversed_intervals(spark, short_history):
+@pytest.mark.parametrize("period", [7, 1000], ids=["many pages", "one page"])
+def test_version_in_force_among_nested_open_and_reversed_intervals(spark, period):
     rng = random.Random(3)
     history = [
         (
@@ -90,9 +90,8 @@ def test_version_in_force_among_nested_open_and_reversed_intervals(spark, short_
         frame(spark, "key int, time_start int, time_end int, value int", history),
         ["key"],
         at="at",
-        row_id="id",
         value="value",
-        short_history=short_history,
+        period_of=lambda at: F.floor(at / period),
     )
 
     def winner(key, at):

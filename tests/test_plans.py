@@ -1,19 +1,24 @@
 """Properties of the physical plans that only matter, and so only show, on a large ledger."""
 
 import re
+from datetime import datetime, timedelta
+from random import Random
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shareledger import Ledger
-from shareledger.jobs import reports
+from shareledger.jobs import models, reports
 from shareledger.operators.joins import join_summary
 from shareledger.operators.ordered import MIN_SEGMENT_ROWS, running, total
+from shareledger.operators.similarity import candidate_pairs
+from shareledger.plans.control import look_through_ownership
+from shareledger.plans.market import trades_at_quoted_price
 from shareledger.sources.schemas import SCHEMAS
 from shareledger.streaming.intake import TradeIngest
 from tests.ledgers import WORKED_EXAMPLE
-from tests.support import settings, write_files
+from tests.support import frame, ledger_of, rows_of, settings, tables_written, write_files
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -103,3 +108,60 @@ def test_joins_in_a_stateless_stream_are_still_adaptive(spark, tmp_path):
     arriving = spark.readStream.schema(SCHEMAS["trade"]).parquet(str(tmp_path / "in"))
     Probe(Ledger.of(spark), str(tmp_path / "out")).catch_up(arriving)
     assert adaptive == ["true"]
+
+
+@pytest.mark.usefixtures("tiny_segments")
+def test_threshold_crossings_run_the_stock_window_once(spark, ledger_dir, monkeypatch):
+    with tables_written(monkeypatch) as written:
+        crossings = reports.stake_threshold_crossings(spark, ledger_dir)
+    assert sum("Window" in plan for plan, _ in written) == 1
+    assert not any("trade.parquet" in path for path in crossings.inputFiles())
+
+
+def test_unusual_trades_are_scored_without_a_copy_of_them(spark, ledger_dir, monkeypatch):
+    with tables_written(monkeypatch) as written:
+        models.unusual_trade_scores(spark, ledger_dir)
+    assert not any("trade_id" in table.column_names for _, table in written)
+
+
+def test_a_trade_meets_one_page_of_however_many_prices(spark):
+    times = [datetime(2024, 1, 1) + timedelta(minutes=n) for n in range(3000)]
+    ledger = ledger_of(
+        spark,
+        trade=[(n, 11, time, 1, 1, n) for n, time in enumerate(times)],
+        stock_price=[(11, 1, n, time) for n, time in enumerate(times)],
+    )
+    quoted = trades_at_quoted_price(ledger)
+    plan = executed_plan(quoted)
+    assert len(re.findall(r"\wJoin ", plan)) == 1 and "Window" not in plan
+    assert rows_of(quoted, "trade_id", "quoted_price") == [(n, n) for n in range(3000)]
+
+
+def test_a_few_institutions_in_every_stock_do_not_pair_all_stocks(spark):
+    random, stocks = Random(0), 600
+    members = [(n, owner, 8) for n in range(stocks) for owner in random.sample(range(60), 8)]
+    candidates = candidate_pairs(
+        frame(spark, "set_id int, member int, size int", members), 50, 0.001
+    )
+    # Seven in ten of all pairs share an owner.
+    assert candidates.count() < 0.04 * stocks * (stocks - 1) / 2
+
+
+def test_small_owners_above_a_hub_are_not_followed_to_all_below_it(spark, monkeypatch):
+    hub, below, people = 1, range(100, 400), range(1000, 1020)
+    stakes = [(hub, company) for company in below]
+    stakes += [pair for person in people for pair in ((person, person + 50), (person + 50, hub))]
+    ledger = ledger_of(
+        spark,
+        direct_holder=[(person,) for person in people],
+        company=[(company, None, None, company) for company in {company for _, company in stakes}],
+        trade=[
+            (0, company, "2024-01-01", 10, None, None, holder, company)
+            for holder, company in stakes
+        ],
+    )
+    with tables_written(monkeypatch) as written:
+        found = rows_of(look_through_ownership(ledger))
+    assert found == [(person, person + 50, 1.0, 1.0) for person in people]
+    by_person = [table for _, table in written if "direct_holder_id" in table.column_names]
+    assert max(table.num_rows for table in by_person) <= 2 * len(people)

@@ -43,7 +43,7 @@ def ledger(spark) -> Ledger:
 
 
 def test_booked_splits_are_found_and_new_issues_are_not(ledger):
-    expected = [(50, MARCH, 3.0, 4, False), (50, MAY, 0.25, 4, True)]
+    expected = [(50, MARCH, 3.0, 4, False, False), (50, MAY, 0.25, 4, True, False)]
     assert_same_rows(listed(past_splits(ledger)), expected)
 
 
@@ -51,3 +51,27 @@ def test_adjusted_prices_do_not_jump_at_splits(ledger):
     prices = listed(split_adjusted_prices(ledger), "price", "later_factor", "adjusted_price")
     steady = [(30, 0.75, 40.0), (10, 0.25, 40.0), (40, 1.0, 40.0)]
     assert_same_rows(prices, [*steady, (None, 0.75, None), (7, 1.0, 7.0)])
+
+
+def test_a_reverse_split_among_two_holders_doubles_the_earlier_price(spark, example):
+    request = frame(spark, "request_id long, stock_id long, factor double", [(1, 11, 0.5)])
+    priced = example.with_tables(
+        stock_price=frame(spark, "stock_price", [(11, 1, 10, "2021-01-01")])
+    )
+    merged = reverse_split(priced, request, MAY).apply_to(priced)
+    assert_same_rows(listed(past_splits(merged)), [(11, MAY, 0.5, 2, False, False)])
+    assert_same_rows(
+        listed(split_adjusted_prices(merged), "adjusted_price", "doubtful"), [(20.0, False)]
+    )
+
+
+def test_an_issue_to_a_sole_holder_is_doubtful_and_one_to_some_holders_is_no_split(spark):
+    issues = [(50, "2024-01-01", 2), (50, MAY, 2), *[(51, "2024-01-01", n) for n in (2, 3, 4)]]
+    issues += [(51, MAY, 2), (51, MAY, 3)]
+    ledger = ledger_of(
+        spark,
+        company=[(500, "Acme", None, 50), (510, "Birch", None, 51)],
+        shareholder=[(holder, "Direct_Holder") for holder in (2, 3, 4)],
+        trade=[(n, s, day, 10, None, None, who, s * 10) for n, (s, day, who) in enumerate(issues)],
+    )
+    assert listed(past_splits(ledger)) == [(50, MAY, 2.0, 1, False, True)]
