@@ -2,80 +2,93 @@
 
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shareledger.functions.decimals import SHARE_TOTAL, or_zero
 from shareledger.functions.times import day_of
-from shareledger.models.linear import linear_score
 from shareledger.plans.selections import market_trades
 from shareledger.sources.ledger import Ledger
-from shareledger.sources.scratch import materialize_counting
+from shareledger.sources.scratch import materialize
 
-TRAINING_MONTHS = 6
-# With fewer examples than this a regression would chase noise, so recent months are averaged.
-_MIN_EXAMPLES = 100
+# An example counts half as much as one this many months younger.
+_HALF_LIFE_MONTHS = 4
+# The pull toward the last quarter's average. It is fixed, so it fades as examples grow in number.
+_PENALTY = 100.0
 
 
 def volume_forecast(ledger: Ledger, month: date) -> DataFrame:
     """Forecast each stock's on-exchange volume in `month`, beside the last and the actual volume.
 
-    One regression over all stocks learns a month's log volume from the months before it, using the
-    `TRAINING_MONTHS` that precede `month`. Nothing from `month` on reaches the forecast.
+    One ridge regression over all stocks and all earlier months learns how a month's log volume
+    departs from the average of the three before it. Nothing from `month` on reaches the forecast.
     """
-    is_past = F.col("target") < 0
-    examples, past = materialize_counting(_examples(ledger, month), is_past)
-    history = F.array(*[column for column in examples.columns if column.startswith("log_")])
-    if past >= _MIN_EXAMPLES:
-        training = examples.filter(is_past).select(
-            array_to_vector(history).alias("features"), F.log1p("actual_volume").alias("label")
-        )
-        model = LinearRegression(solver="normal", regParam=0.01).fit(training)
-        log_forecast = linear_score(model, history)
-    else:
-        log_forecast = F.col("log_quarter")
+    examples = materialize(_examples(ledger, month))
+    average = F.col("log_quarter")
+    features = [
+        F.lit(1.0),
+        *[F.col(name) - average for name in ("log_month", "log_year", "log_year_mean")],
+        F.col("log_month_trades") - F.col("log_year_trades"),
+        F.col("log_year_trades"),
+    ]
+    weights = _ridge(
+        examples.filter(F.col("offset") < 0),
+        features,
+        label=F.log1p("actual_volume") - average,
+        weight=F.pow(2, F.col("offset") / _HALF_LIFE_MONTHS),
+    )
+    log_forecast = sum((feature * weight for feature, weight in zip(features, weights)), average)
     # No sum of shares reaches e^60, so the ceiling only keeps an extrapolation finite.
     forecast = F.expm1(F.least(F.greatest(log_forecast, F.lit(0.0)), F.lit(60.0)))
-    return examples.filter(~is_past).select(
+    return examples.filter(F.col("offset") == 0).select(
         "stock_id", "previous_volume", forecast.alias("forecast_volume"), "actual_volume"
     )
 
 
+def _ridge(rows: DataFrame, features: list[Column], label: Column, weight: Column) -> list[float]:
+    """Solve the penalised normal equations, whose sums Spark takes in one pass."""
+    sums = [or_zero(F.sum(weight * a * b)) for a in features for b in (*features, label)]
+    moments = np.array(rows.agg(F.array(*sums)).first()[0]).reshape(len(features), -1)
+    solved = np.linalg.solve(moments[:, :-1] + _PENALTY * np.eye(len(features)), moments[:, -1])
+    # The last digits depend on the order in which rows were summed.
+    return solved.round(6).tolist()
+
+
 def _examples(ledger: Ledger, month: date) -> DataFrame:
-    """Per stock and `target` month, counted from `month`: its volume and its history until then."""
+    """Per stock and month after its first, as an `offset` from `month`: its volume and history."""
     day = day_of("transaction_time")
     offset = (F.year(day) - month.year) * 12 + F.month(day) - month.month
     monthly = (
         market_trades(ledger.trade)
-        .groupBy("stock_id", offset.alias("offset"))
+        .filter(offset <= 0)
+        .groupBy("stock_id", offset.alias("traded"))
         .agg(F.sum("shares").alias("volume"), F.count("*").alias("trades"))
     )
-    ago, volume, trades = F.col("target") - F.col("offset"), F.col("volume"), F.col("trades")
-
-    def volume_of(months_ago: int) -> Column:
-        return or_zero(F.max(F.when(ago == months_ago, volume))).cast(SHARE_TOTAL)
+    # A partition has a row per calendar month. Each traded month brings the quiet ones after it.
+    stock = Window.partitionBy("stock_id")
+    next_traded = F.lead("traded", default=1).over(stock.orderBy("traded"))
+    calendar = monthly.withColumn("until", next_traded - 1).withColumn(
+        "offset", F.explode(F.sequence("traded", "until"))
+    )
+    volume, trades = (
+        F.when(F.col("offset") == F.col("traded"), F.col(name)).otherwise(0)
+        for name in ("volume", "trades")
+    )
+    in_time = stock.orderBy("offset")
 
     def mean(value: Column, months: int) -> Column:
-        """The mean over the last months, quiet ones included, but none before the first trade."""
-        recent = F.when(ago.between(1, months), value.cast("double"))
-        return F.try_divide(or_zero(F.sum(recent)), F.least(F.max(ago), F.lit(months)))
+        return F.avg(value.cast("double")).over(in_time.rowsBetween(-months, -1))
 
-    return (
-        monthly.withColumn("target", F.explode(F.sequence(F.lit(-TRAINING_MONTHS), F.lit(0))))
-        .filter(ago >= 0)
-        .groupBy("stock_id", "target")
-        .agg(
-            F.max(ago).alias("months_traded"),
-            volume_of(0).alias("actual_volume"),
-            volume_of(1).alias("previous_volume"),
-            mean(F.log1p(volume), 1).alias("log_month"),
-            mean(F.log1p(volume), 3).alias("log_quarter"),
-            mean(F.log1p(volume), 12).alias("log_year"),
-            F.log1p(mean(volume, 12)).alias("log_year_mean"),
-            F.log1p(mean(trades, 1)).alias("log_month_trades"),
-            F.log1p(mean(trades, 12)).alias("log_year_trades"),
-        )
-        .filter(F.col("months_traded") > 0)
-    )
+    return calendar.select(
+        "stock_id",
+        "offset",
+        volume.cast(SHARE_TOTAL).alias("actual_volume"),
+        F.lag(volume).over(in_time).cast(SHARE_TOTAL).alias("previous_volume"),
+        mean(F.log1p(volume), 1).alias("log_month"),
+        mean(F.log1p(volume), 3).alias("log_quarter"),
+        mean(F.log1p(volume), 12).alias("log_year"),
+        F.log1p(mean(volume, 12)).alias("log_year_mean"),
+        F.log1p(mean(trades, 1)).alias("log_month_trades"),
+        F.log1p(mean(trades, 12)).alias("log_year_trades"),
+    ).dropna(subset=["previous_volume"])

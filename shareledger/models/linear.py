@@ -1,14 +1,11 @@
 """Applying a fitted linear model as a plain column expression."""
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def linear_score(
-    model: LinearRegressionModel | LogisticRegressionModel, features: Column
-) -> Column:
+def linear_score(model: LogisticRegressionModel, features: Column) -> Column:
     """The model's intercept plus its weighted sum of an array of features.
 
     The last digits of a weight depend on the order in which rows were summed. They are dropped, so

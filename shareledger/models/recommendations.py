@@ -1,14 +1,14 @@
 """Which further stocks each person is likely to buy.
 
-People who take up one stock tend to take up certain others soon before or after. The model takes
-a person's next stock to depend on its last `ORDER` new ones, and learns from all such sequences how
-strongly each stock points to each other. A stock's score for a person is the strongest pointer to
-it from those last stocks, plus a little for its recent popularity.
+People who take up one stock tend to take up certain others before or after. The model learns from
+all such sequences how strongly each stock points to each other, the less the further apart they
+were bought. A stock's score for a person is the strongest pointer to it from any of the person's
+stocks, with older purchases pointing more weakly, or else a little for its recent popularity.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shareledger.functions.times import moment
@@ -18,7 +18,8 @@ from shareledger.plans.selections import market_trades
 from shareledger.sources.ledger import Ledger
 from shareledger.sources.scratch import materialize
 
-ORDER = 4
+# A purchase points with the strength of its turn, counted from the latest, to minus this power.
+_FADING = 0.5
 # Added to a stock's number of neighbours, so that a stock seen a few times points weakly.
 _SHRINKAGE = 20
 _POPULARITY_DECAY_SECONDS = 90 * 24 * 3600
@@ -32,30 +33,56 @@ _PERSON = "direct_holder_id"
 def stock_recommendations(ledger: Ledger, learn_before: date, picks: int = 10) -> DataFrame:
     """For each person, the best `picks` stocks that others bought before the date and it didn't.
 
-    The picks are exactly the best of all stocks, though few are scored. Each of a person's last
-    stocks ranks all that it points to, and so does popularity. Someone with n stocks finds `picks`
-    new ones within the first n + `picks` places of a ranking, so nothing further down can win.
+    The picks are exactly the best of all stocks, though few are scored. Someone with n stocks finds
+    `picks` new ones within the first n + `picks` places of any ranking. The rankings by popularity
+    and by the latest purchase thus set a bar, and the other purchases need fetch only what beats
+    it.
     """
     bought = _first_purchases(ledger, learn_before)
     popular = _by_popularity(bought)
-    turn = F.col("turn")
+    pointers = _pointers(bought, popular)
+    turn, score = F.col("turn"), F.col("score")
+    sources = bought.select(_PERSON, "turn", F.col("stock_id").alias("from_id"))
+
     places = F.when(turn == 1, F.sequence(turn, turn + picks)).otherwise(F.array(turn + picks))
     in_reach = bought.select(_PERSON, F.explode(places).alias("place"))
-    last_stocks = bought.filter(turn <= ORDER).select(_PERSON, F.col("stock_id").alias("from_id"))
-    candidates = [
-        in_reach.join(last_stocks, _PERSON).join(_pointers(bought, popular), ["from_id", "place"]),
-        in_reach.join(popular, "place"),
-        bought.select(_PERSON, "stock_id", F.lit(True).alias("owned")),
-    ]
-    best_first = Window.partitionBy(_PERSON).orderBy(F.desc("score"), "stock_id")
+    from_latest = in_reach.join(sources.filter(turn == 1), _PERSON).join(
+        pointers, ["from_id", "place"]
+    )
+    so_far = materialize(_best([from_latest, in_reach.join(popular, "place")], bought, picks))
+
+    bars = so_far.filter(F.col("pick_rank") == 1).select(_PERSON, "bar")
+    strength = F.pow(turn, -_FADING)
+    octaves = F.sequence(F.lit(0), _octave(F.col("bar") / strength))
+    from_earlier = (
+        sources.filter(turn > 1)
+        .join(bars, _PERSON)
+        .withColumn("octave", F.explode(octaves))
+        .join(pointers.withColumn("octave", _octave(score)), ["from_id", "octave"])
+        .withColumn("score", score * strength)
+        .filter(score >= F.col("bar"))
+    )
+    return _best([so_far, from_earlier], bought, picks).drop("bar")
+
+
+def _octave(score: Column) -> Column:
+    """How often a score of 1 can be halved without falling below this one."""
+    return F.greatest(F.floor(-F.log2(score)), F.lit(0)).cast("int")
+
+
+def _best(candidates: list[DataFrame], bought: DataFrame, picks: int) -> DataFrame:
+    """Each person's best candidates that it hasn't bought, with their lowest score as `bar`."""
+    scored = [each.select(_PERSON, "stock_id", "score") for each in candidates]
+    owned = bought.select(_PERSON, "stock_id", F.lit(True).alias("owned"))
+    person = Window.partitionBy(_PERSON)
     return (
-        union_all(candidates)
+        union_all([*scored, owned])
         .groupBy(_PERSON, "stock_id")
         .agg(F.max("score").alias("score"), F.max("owned").alias("owned"))
         .filter(F.col("owned").isNull())
-        .withColumn("pick_rank", F.row_number().over(best_first))
+        .withColumn("pick_rank", F.row_number().over(person.orderBy(F.desc("score"), "stock_id")))
         .filter(F.col("pick_rank") <= picks)
-        .select(_PERSON, "pick_rank", "stock_id", "score")
+        .select(_PERSON, "pick_rank", "stock_id", "score", F.min("score").over(person).alias("bar"))
     )
 
 
@@ -86,12 +113,22 @@ def _by_popularity(bought: DataFrame) -> DataFrame:
 
 
 def _pointers(bought: DataFrame, popular: DataFrame) -> DataFrame:
-    """Per stock `from_id`, the `score` and `place` of every stock that was bought near it."""
-    nearby_turn = F.explode(F.sequence(F.col("turn") + 1, F.col("turn") + ORDER))
+    """Per stock `from_id`, the `score` and `place` of every stock that its buyers bought too.
+
+    Two purchases d turns apart should count about 1/d. Rather than pair all of a person's
+    purchases, each meets one later one from each range of distances 1, 2-3, 4-7 and so on, picked
+    by a hash.
+    """
+    turn, nearest = F.col("turn"), F.expr("shiftleft(1L, doublings)")
+    distance = nearest + F.pmod(F.xxhash64(_PERSON, turn, "doublings"), nearest)
+    meetings = (
+        bought.filter(turn > 1)
+        .withColumn("doublings", F.explode(F.sequence(F.lit(0), F.length(F.bin(turn - 1)) - 1)))
+        .select(_PERSON, F.col("stock_id").alias("earlier"), (turn - distance).alias("turn"))
+    )
     neighbours = materialize(
-        bought.select(_PERSON, F.col("stock_id").alias("later"), nearby_turn.alias("turn"))
-        .join(bought, [_PERSON, "turn"])
-        .selectExpr("stack(2, stock_id, later, later, stock_id) AS (from_id, stock_id)")
+        meetings.join(bought, [_PERSON, "turn"])
+        .selectExpr("stack(2, stock_id, earlier, earlier, stock_id) AS (from_id, stock_id)")
         .groupBy("from_id", "stock_id")
         .count()
     )

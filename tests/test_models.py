@@ -135,6 +135,33 @@ def test_forecast_beats_repeating_last_month(ledger):
     assert_same_rows(listed(blind.drop("actual_volume")), listed(result.drop("actual_volume")))
 
 
+def test_forecast_learns_from_few_examples_and_from_old_ones(spark):
+    def forecast(growth):
+        old = [(n, 12, f"2022-{n:02}-01", growth**n, 1) for n in range(1, 13)]
+        ledger = ledger_of(spark, trade=[(0, 11, "2024-04-01", 100, 1), *old])
+        forecasts = volume_forecast(ledger, FORECAST_MONTH)
+        return forecasts.filter("stock_id = 11").first().forecast_volume
+
+    steady, growing = forecast(1), forecast(3)
+    assert steady != growing and [steady, growing] == pytest.approx([100, 100], rel=0.1)
+
+
+def test_the_oldest_of_many_purchases_still_points_to_a_stock(spark):
+    lists = {1: [100, *range(1, 9)]} | {person: [100, 200] for person in range(2, 12)}
+    lists |= {person: [300] for person in range(12, 60)}
+    ledger = ledger_of(
+        spark,
+        direct_holder=[(person,) for person in lists],
+        trade=[
+            (0, stock, f"2024-01-{day:02}", 1, 1, None, person)
+            for person, stocks in lists.items()
+            for day, stock in enumerate(stocks, 1)
+        ],
+    )
+    picks = stock_recommendations(ledger, TRAINING_CUTOFF).filter("direct_holder_id = 1")
+    assert rows_of(picks, "pick_rank", "stock_id") == [(1, 200), (2, 300)]
+
+
 def test_inactivity_risk_ranks_and_is_calibrated(ledger):
     result = holder_inactivity_risk(ledger, TRAINING_CUTOFF)
     people = result.toPandas()
@@ -191,6 +218,17 @@ def test_planted_oddities_get_high_scores_for_the_right_reason(ledger):
     assert area_under_curve(result.score, result.planted.notna()) >= 0.85
 
 
+def test_a_trade_is_no_evidence_for_its_own_price(spark):
+    totals = {1: (11, 1000), 2: (12, 10), 3: (12, 1000), 4: (13, 10), 5: (13, 1000)}
+    trades = [
+        (n, s, f"2024-01-0{2 + (n == 5)}", 1, 1, paid, 1, 2) for n, (s, paid) in totals.items()
+    ]
+    posted = [(stock, 1, 10, "2024-01-01") for stock in (11, 12, 13)]
+    scores = unusual_trade_scores(ledger_of(spark, trade=trades, stock_price=posted))
+    by_trade = dict(listed(scores, "trade_id", "price_score"))
+    assert min(by_trade[1], by_trade[3], by_trade[5]) > 15 and max(by_trade[2], by_trade[4]) < 0.1
+
+
 def test_stranger_and_self_trade_are_unusual_counterparties(spark):
     sides = [(1, 2)] * 40 + [(1, 3), (1, 1)]
     trades = [(n, 11, "2024-01-02 10:00", 10, 1, 50, *pair) for n, pair in enumerate(sides)]
