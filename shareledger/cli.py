@@ -37,11 +37,13 @@ def _argument_parser() -> argparse.ArgumentParser:
             "--result", help="new folder for the result; else its first rows print"
         )
         for option in options:
+            required = option.default is option.empty
             command.add_argument(
                 "--" + option.name.replace("_", "-"),
                 type=_READERS.get(option.annotation, str),
                 default=option.default,
-                help="default: %(default)s",
+                required=required,
+                help=None if required else "default: %(default)s",
             )
     return parser
 

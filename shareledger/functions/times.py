@@ -30,6 +30,12 @@ def month_of(column: str) -> Column:
     return F.trunc(day_of(column), "month")
 
 
+def weekday_number(day: Column) -> Column:
+    """Counts the days from Monday to Friday. A weekend has the number of the Monday after it."""
+    since_monday = F.unix_date(day) + 3
+    return F.floor(since_monday / 7) * 5 + F.least(F.pmod(since_monday, 7), F.lit(5))
+
+
 def slot_of(column: Column | str, minutes: int) -> Column:
     """The number of the `minutes`-long slot that a time falls in, counted from 1970."""
     elapsed = F.unix_date(day_of(column)).cast("long") * 1440

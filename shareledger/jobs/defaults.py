@@ -7,6 +7,7 @@ from datetime import date, datetime
 
 RUN_TIME = datetime(2024, 6, 1, 12, 34, 56)
 RECORD_DATE = date(2024, 1, 1)
+CLOSING_DATE = date(2024, 1, 1)
 HOME_EXCHANGE = "Korvane Stock Exchange"
 
 # Models learn from the trades before these dates, so that later ones can show how good they are.

@@ -4,14 +4,19 @@ The corrections commit the corrected table to the ledger in `out_dir`, which sta
 in `ledger_dir` and may be that same folder. Running one on its own result corrects nothing more.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shareledger.maintenance import price_history, repairs, trade_files
+from shareledger.jobs.defaults import CLOSING_DATE
+from shareledger.maintenance import period_close, price_history, register, repairs, trade_files
 from shareledger.maintenance.position_table import PositionTable
+from shareledger.plans.namesakes import duplicate_direct_holders
 from shareledger.sources.files import Location
 from shareledger.sources.ledger import Ledger, open_for_changes
 from shareledger.sources.schemas import SCHEMAS
 from shareledger.sources.scratch import materialize, output_folder
+from shareledger.sources.store import Store
 
 
 def double_booked_trades(
@@ -54,6 +59,46 @@ def price_history_merge(
     return Ledger.in_store(store).stock_price
 
 
+def ledger_period_close(
+    spark: SparkSession,
+    ledger_dir: str,
+    *,
+    out_dir: str | None = None,
+    closing: date = CLOSING_DATE,
+) -> DataFrame:
+    """Archive the trades before a date, carry their positions forward, and return the rest."""
+    store = open_for_changes(spark, ledger_dir, out_dir)
+    archived, live = period_close.close_period(Ledger.in_store(store), closing)
+    if not archived.isEmpty():
+        store.commit(f"close-{store.version}", {period_close.ARCHIVE: archived}, {"trade": live})
+    return Ledger.in_store(store).trade
+
+
+def remove_holders_by_id(
+    spark: SparkSession, ledger_dir: str, *, ids_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Delete the holders whose `shareholder_id` is in the Parquet files of `ids_dir`."""
+    store = open_for_changes(spark, ledger_dir, out_dir)
+    revision = register.remove_holders(Ledger.in_store(store), spark.read.parquet(str(ids_dir)))
+    return _revise(store, "removed_holder", revision)
+
+
+def merge_duplicate_holders(
+    spark: SparkSession, ledger_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
+    """Merge the people who were registered more than once, and return who went into whom."""
+    store = open_for_changes(spark, ledger_dir, out_dir)
+    ledger = Ledger.in_store(store)
+    revision = register.merge_people(ledger, duplicate_direct_holders(ledger))
+    return _revise(store, "merged_holder", revision)
+
+
+def _revise(store: Store, log: str, revision: register.Revision) -> DataFrame:
+    name = f"{log}-{store.version}"
+    store.commit(name, append={log: revision.report}, replace=revision.tables)
+    return store.read_commit(name, log)
+
+
 def load_trade_files(
     spark: SparkSession, files_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:

@@ -16,6 +16,8 @@ from shareledger.plans import (
     network,
     ownership,
     positions,
+    price_index,
+    risk,
     sketches,
     split_history,
     trading,
@@ -306,3 +308,15 @@ def approx_trade_size_quantiles(spark: SparkSession, ledger_dir: str) -> DataFra
 def approx_frequent_buyers(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """The buyers behind a notable part of each exchange's trades."""
     return sketches.approx_frequent_buyers(Ledger.load(spark, ledger_dir))
+
+
+def exchange_price_index(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Each exchange's daily price index, weighted by the value of outstanding shares."""
+    return price_index.exchange_price_index(Ledger.load(spark, ledger_dir))
+
+
+def portfolio_value_at_risk(
+    spark: SparkSession, ledger_dir: str, *, tail_percent: int = 1
+) -> DataFrame:
+    """What each holder's current holdings would have lost on the worst of past days."""
+    return risk.portfolio_value_at_risk(Ledger.load(spark, ledger_dir), tail_percent)

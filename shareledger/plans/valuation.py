@@ -22,7 +22,7 @@ from shareledger.sources.scratch import materialize
 def unit_values(ledger: Ledger) -> DataFrame:
     """The `unit_value` of one share of each stock that has an open price with a quoted rate.
 
-    The latest price wins, then the one on the lowest exchange id, then the highest.
+    The latest price wins, then the one on the lowest `stock_ex_id`, then the highest.
     """
     open_prices = ledger.stock_price.filter(F.col("time_end").isNull() & F.col("price").isNotNull())
     precedence = F.struct("time_start", F.bitwise_not("stock_ex_id"), "price")
@@ -30,7 +30,10 @@ def unit_values(ledger: Ledger) -> DataFrame:
     return (
         with_quoted_rate(ledger, open_prices)
         .groupBy("stock_id")
-        .agg(F.max_by(value, precedence).alias("unit_value"))
+        .agg(
+            F.max_by(value, precedence).alias("unit_value"),
+            F.max_by("stock_ex_id", precedence).alias("stock_ex_id"),
+        )
     )
 
 
@@ -61,7 +64,7 @@ def market_capitalization(ledger: Ledger) -> DataFrame:
         issuer_names(ledger)
         .drop("issuer_id")
         .join(outstanding_shares(ledger), "stock_id", "left")
-        .join(unit_values(ledger), "stock_id", "left")
+        .join(unit_values(ledger).drop("stock_ex_id"), "stock_id", "left")
         .withColumn("market_cap", _to_cents(_value_units("outstanding")))
     )
     return with_overall_rank(materialize(valued), "market_cap", "cap_rank")

@@ -6,7 +6,7 @@ import pytest
 
 from shareledger.changes import holders_sql, ids_sql, listings_sql, splits_sql, stocks_sql
 from shareledger.jobs import changes, maintenance, publishing, reports, streams
-from shareledger.maintenance import price_history_sql, repairs_sql
+from shareledger.maintenance import period_close_sql, price_history_sql, register_sql, repairs_sql
 from shareledger.operators.ordered import MIN_SEGMENT_ROWS
 from shareledger.plans import (
     accounts_sql,
@@ -17,6 +17,8 @@ from shareledger.plans import (
     network_sql,
     ownership_sql,
     positions_sql,
+    price_index_sql,
+    risk_sql,
     trading_sql,
     valuation_sql,
 )
@@ -28,7 +30,7 @@ from shareledger.streaming import (
     surveillance_sql,
 )
 from tests.ledgers import extreme_tables
-from tests.support import assert_matches_sql, settings, write_ledger
+from tests.support import assert_matches_sql, settings, sql_rows, write_ledger
 
 STATEMENTS = {
     reports.current_positions: positions_sql.CURRENT_POSITIONS,
@@ -68,6 +70,10 @@ STATEMENTS = {
     reports.daily_net_settlement: market_sql.DAILY_NET_SETTLEMENT,
     reports.portfolio_valuation: valuation_sql.PORTFOLIO_VALUATION,
     reports.market_capitalization: valuation_sql.MARKET_CAPITALIZATION,
+    reports.exchange_price_index: price_index_sql.EXCHANGE_PRICE_INDEX,
+    reports.portfolio_value_at_risk: risk_sql.PORTFOLIO_VALUE_AT_RISK,
+    maintenance.ledger_period_close: period_close_sql.LIVE_TRADES_AFTER_CLOSE,
+    maintenance.merge_duplicate_holders: register_sql.MERGED_DUPLICATE_HOLDERS,
     publishing.ledger_scan: audits_sql.COLUMN_PROFILE,
     reports.ledger_reference_audit: audits_sql.LEDGER_REFERENCE_AUDIT,
     reports.holder_register_audit: audits_sql.HOLDER_REGISTER_AUDIT,
@@ -112,7 +118,7 @@ def comparisons(request, spark, data_dir, awkward_dir):
     selected = [item.callspec.params for item in request.session.items if item.path == request.path]
 
     def compare(job):
-        assert_matches_sql(job(spark, ledger_dir), STATEMENTS[job], ledger_dir)
+        assert_matches_sql(job(spark, ledger_dir), STATEMENTS[job], ledger_dir, may_be_empty=True)
 
     # On the awkward ledger, small groups are cut into segments as if they were huge.
     segment_rows = {MIN_SEGMENT_ROWS: 10} if request.param == "awkward" else {}
@@ -127,6 +133,11 @@ def test_job_matches_its_statement(comparisons, job):
     comparisons[job].result()
 
 
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_one_of_the_compared_ledgers_gives_rows(data_dir, awkward_dir, job):
+    assert any(sql_rows(STATEMENTS[job], folder) for folder in (awkward_dir, data_dir / "sf0.001"))
+
+
 @pytest.mark.parametrize(
     "job",
     [

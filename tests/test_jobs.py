@@ -1,6 +1,7 @@
 """What holds for every job, and the command line that runs them."""
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
@@ -14,6 +15,8 @@ def test_every_job_copes_with_an_empty_ledger(spark, tmp_path):
     jobs = {
         name: job for name, job in cli.all_jobs().items() if "ledger_dir" in job.__annotations__
     }
+    no_ids = f"{ledger_dir}/shareholder.parquet"
+    jobs["remove_holders_by_id"] = partial(jobs["remove_holders_by_id"], ids_dir=no_ids)
     with ThreadPoolExecutor(6) as pool:
         counts = dict(
             zip(jobs, pool.map(lambda job: len(job(spark, ledger_dir).collect()), jobs.values()))

@@ -3,13 +3,30 @@
 from datetime import datetime
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
 from shareledger import Ledger
 from shareledger.jobs import maintenance
+from shareledger.maintenance.period_close import ARCHIVE
+from shareledger.maintenance.position_table import PositionTable
 from shareledger.maintenance.trade_files import HEADER, TradeFileLoad
 from shareledger.plans.accounts_sql import HOLDER_STATEMENTS
-from tests.support import assert_matches_sql, listed, rows_of
+from shareledger.plans.positions import nonzero_balances
+from shareledger.sources.partitioned import BUCKETS
+from shareledger.sources.schemas import SCHEMAS
+from shareledger.sources.store import Store
+from tests.ledgers import WORKED_EXAMPLE
+from tests.support import (
+    assert_matches_sql,
+    frame,
+    listed,
+    partitions_read,
+    rows_of,
+    settings,
+    stopping_at,
+    write_ledger,
+)
 
 
 def test_file_load_sets_malformed_lines_aside_and_takes_each_file_once(spark, tmp_path):
@@ -81,3 +98,81 @@ def test_split_repair_changes_only_the_counterparties(spark, awkward_dir, tmp_pa
 def test_merging_prices_again_changes_nothing(spark, awkward_dir, tmp_path):
     once = rows_of(maintenance.price_history_merge(spark, awkward_dir, out_dir=tmp_path))
     assert rows_of(maintenance.price_history_merge(spark, tmp_path, out_dir=tmp_path)) == once
+
+
+def test_one_late_trade_is_merged_into_one_bucket(spark, tmp_path, monkeypatch):
+    with settings(spark, {BUCKETS: 16}):
+        table = PositionTable(spark, str(tmp_path))
+    table.merge(
+        "history", frame(spark, "trade", [(n, 11, "2024-01-02", 5, 1, None, n) for n in range(300)])
+    )
+    before = set(Store(spark, tmp_path).partition_paths("positions"))
+    with partitions_read(monkeypatch) as read:
+        table.merge("late", frame(spark, "trade", [(300, 11, "2024-01-01", 5, 1, None, None, 7)]))
+    replaced = before - set(Store(spark, tmp_path).partition_paths("positions"))
+    assert len(before) == 16 and len(read) == 1 and replaced == set(read)
+    assert table.read().count() == 299
+
+
+def test_closing_keeps_every_trade_and_position_despite_a_stop(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    with stopping_at(monkeypatch, "close-1"):
+        maintenance.ledger_period_close(spark, awkward_dir, out_dir=tmp_path)
+    live = rows_of(maintenance.ledger_period_close(spark, awkward_dir, out_dir=tmp_path))
+    assert rows_of(maintenance.ledger_period_close(spark, tmp_path, out_dir=tmp_path)) == live
+
+    before, after = Ledger.load(spark, awkward_dir), Ledger.load(spark, tmp_path)
+    original, archived = rows_of(before.trade), Store(spark, tmp_path).read(
+        ARCHIVE, SCHEMAS["trade"]
+    )
+    assert not archived.isEmpty()
+    assert rows_of(archived.union(after.trade))[: len(original)] == original
+    positions = [rows_of(nonzero_balances(ledger).drop("has_sold")) for ledger in (before, after)]
+    assert positions[0] == positions[1]
+
+
+def test_a_position_too_large_for_one_trade_fails_the_close(spark, tmp_path):
+    trades = [(n, 11, "2023-01-01", 9 * 10**13, None, None, 5) for n in (1, 2)]
+    with pytest.raises(Exception, match="holder 5's position in stock 11 fits no trade"):
+        maintenance.ledger_period_close(spark, write_ledger(tmp_path, trade=trades))
+
+
+def test_deleting_by_id_spares_namesakes_and_trades(spark, tmp_path):
+    people = [*WORKED_EXAMPLE["direct_holder"], (8, "Ana", "Ito")]
+    folder = write_ledger(tmp_path / "ledger", **WORKED_EXAMPLE | {"direct_holder": people})
+    ids_dir = str(tmp_path / "ids")
+    frame(spark, "shareholder_id int", [(5,), (5,), (2,), (99,), (None,)]).write.parquet(ids_dir)
+    report = maintenance.remove_holders_by_id(spark, folder, ids_dir=ids_dir, out_dir=folder)
+    assert rows_of(report) == [
+        (2, "applied", True, False, True, 2, 12),
+        (5, "applied", True, True, False, 4, None),
+        (99, "not_found", False, False, False, 0, None),
+    ]
+    again = maintenance.remove_holders_by_id(spark, folder, ids_dir=ids_dir, out_dir=folder)
+    assert rows_of(again, "status") == [("not_found",)] * 3
+    ledger = Ledger.load(spark, folder)
+    assert rows_of(ledger.direct_holder) == people[1:]
+    assert [ledger[table].count() for table in ("shareholder", "company", "trade")] == [5, 3, 7]
+
+
+def test_merging_follows_a_chain_of_slips_to_one_survivor(spark, tmp_path):
+    sides = [(11, 3, 9), (11, 9, 1), (12, 2, 3), (13, 2, None)]
+    folder = write_ledger(
+        tmp_path,
+        direct_holder=[
+            (1, "Ana", "Ito"),
+            (2, "ana ", "Itto"),
+            (3, "Ana", "Ittor"),
+            (9, "Bo", "Ito"),
+        ],
+        shareholder=[(n, "Direct_Holder") for n in (2, 3, 9)],
+        trade=[(n, stock, "2024-01-01", 5, 1, 7, *pair) for n, (stock, *pair) in enumerate(sides)],
+    )
+    merged = maintenance.merge_duplicate_holders(spark, folder, out_dir=folder)
+    assert rows_of(merged) == [(2, 1, 2, 1), (3, 1, 2, 1)]
+    assert maintenance.merge_duplicate_holders(spark, folder, out_dir=folder).isEmpty()
+    ledger = Ledger.load(spark, folder)
+    assert [row[-2:] for row in rows_of(ledger.trade)] == [(1, 9), (9, 1), (1, 1), (1, None)]
+    assert rows_of(ledger.shareholder) == [(1, "Direct_Holder"), (9, "Direct_Holder")]
+    assert rows_of(ledger.direct_holder, "direct_holder_id") == [(1,), (9,)]
