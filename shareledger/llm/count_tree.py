@@ -1,8 +1,8 @@
 """An R-tree over the count vectors of sets, which finds those that may be similar to a given one.
 
-A set's tokens are hashed into groups, and the numbers per group make a point. Two sets share at most
-the sum of their points' coordinate-wise minima, and no set below a node shares more than that sum
-with the node's upper corner (Zhang et al., ICDE 2017).
+A set's tokens are hashed into groups, and the numbers per group make a point. Two sets share at
+most the sum of their points' coordinate-wise minima, and no set below a node shares more than that
+sum with the node's upper corner (Zhang et al., ICDE 2017).
 """
 
 from collections.abc import Iterator
@@ -66,7 +66,7 @@ class CountTree:
         return cls(counts, sizes, levels)
 
     def search(self, probes: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Batches of pairs, of a probe and a member of higher index, that the bound can't rule out."""
+        """Batches of probes with the members of higher index that the bound can't rule out."""
         step = _STEP_COORDINATES // (self.counts.shape[1] * _FANOUT)
         waiting = [(len(self.levels) - 1, probes, np.zeros_like(probes))]
         while waiting:

@@ -66,7 +66,14 @@ _UNSEEN = "script style title textarea noscript template iframe svg noframes obj
 _END_OF_UNSEEN = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in _UNSEEN.split()}
 _VOID = set("area base br col embed hr img input link meta source track wbr html head body".split())
 _CELLS, _TERMS = {"td", "th"}, {"dt", "dd"}
-_CLOSES = {"li": {"li"}, "dt": _TERMS, "dd": _TERMS, "td": _CELLS, "th": _CELLS, "tr": {*_CELLS, "tr"}}
+_CLOSES = {
+    "li": {"li"},
+    "dt": _TERMS,
+    "dd": _TERMS,
+    "td": _CELLS,
+    "th": _CELLS,
+    "tr": {*_CELLS, "tr"},
+}
 
 # The words with which sites name the parts of their pages, in classes, ids and roles.
 _HINT_WORDS = {
@@ -74,8 +81,8 @@ _HINT_WORDS = {
     Hint.HEADER: r"head|header|hdr|top|hero",
     Hint.FURNITURE: (
         r"ads?|adv|adbox|adslot|adsbygoogle|advert\w*|sponsor\w*|promo\w*|banner|teaser\w*"
-        r"|\w*nav|navbar|navi\w*|\w*menu\w*|\w*crumbs?|pager|pagination|masthead|topbar|toolbar|skip"
-        r"|foot|\w*footer|ftr|copyright|legal|colophon|contentinfo|disclaimer"
+        r"|\w*nav|navbar|navi\w*|\w*menu\w*|\w*crumbs?|pager|pagination|masthead|topbar|toolbar"
+        r"|foot|\w*footer|ftr|copyright|legal|colophon|contentinfo|disclaimer|skip"
         r"|side|sidebar\w*|aside|rail|widgets?|complementary|related|recommend\w*|popular|trending"
         r"|comment|comments\w*|commentlist|repl(?:y|ies)|respond|responses|discussion|disqus"
         r"|cookie\w*|consent|gdpr|notice|notification|alert\w*|modal|popup|overlay|dialog|paywall"
@@ -83,6 +90,8 @@ _HINT_WORDS = {
     ),
 }
 _HINTS = {int(hint): re.compile(rf"\b(?:{words})\b") for hint, words in _HINT_WORDS.items()}
+# A name like "has-sidebar" says what an element contains, not what it is.
+_MODIFIER = re.compile(r"\b(?:has|with|without|no)[-_]\S*")
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 
 _MARKUP = re.compile(
@@ -138,7 +147,8 @@ class Forest:
 
     def above(self, values: np.ndarray) -> np.ndarray:
         """For each node, the sum of `values` over it and its ancestors."""
-        return np.cumsum(values - np.bincount(self.end, values, len(self) + 1)[:-1]).astype(np.int64)
+        ending = np.bincount(self.end, values, len(self) + 1)[:-1]
+        return np.cumsum(values - ending).astype(np.int64)
 
 
 class _Builder:
@@ -247,7 +257,9 @@ class _Builder:
             text = text.strip(" ")
             size, marks = len(text), text.count(".") + text.count(",")
             linked, flagged = min(self._link_chars, size), min(self._flagged_chars, size)
-            self._add_node(text, self._open[-1][1], len(self._open), 0, 0, size, linked, flagged, marks)
+            self._add_node(
+                text, self._open[-1][1], len(self._open), 0, 0, size, linked, flagged, marks
+            )
         self._run, self._link_chars, self._flagged_chars = [], 0, 0
 
     def _add_node(self, text: str | None, *fields: int) -> None:
@@ -271,7 +283,7 @@ def _read_hints(attributes: str) -> int:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     hints = 0
     if names := " ".join(values[name] for name in _NAMING_ATTRIBUTES if name in values):
-        words = " ".join(_NAME_WORD.findall(names)).lower()
+        words = " ".join(_NAME_WORD.findall(_MODIFIER.sub("", names))).lower()
         hints = sum(hint for hint, pattern in _HINTS.items() if pattern.search(words))
     if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
         hints |= _HIDDEN

@@ -1,15 +1,18 @@
 """An exact self-join of documents by the Jaccard similarity of their word shingles.
 
-Pairs come from count-vector R-trees and are then verified. One tree over a whole corpus would fit no
-task, and in hundreds of dimensions it would rule out too little, so Spark first decides which sets
-have to meet in a tree. None of these steps loses a link:
+Pairs come from count-vector R-trees and are then verified. One tree over a whole corpus would fit
+no task, and in hundreds of dimensions it would rule out too little, so Spark first decides which
+sets have to meet in a tree. None of these steps loses a link:
 
 1. Documents with equal sets are copies, and one stands for all.
 2. A shingle that only one set has is in no overlap, so only its count is kept. Sets that then look
-   alike, as pages of one template do, become one point. Those with too few shared shingles drop out.
+   alike, as pages of one template do, become one point. Those with too few shared shingles drop
+   out.
 3. With all shingles ordered by frequency, two linked sets have one of their rarest in common. A set
-   goes to a block for each of those shingles, and shingles with the same first holder share a block.
-4. A large block is cut into tiles of bounded size, and a task searches one tile's tree with another.
+   goes to a block for each of those shingles, and shingles with the same first holder share a
+   block.
+4. A large block is cut into tiles of bounded size, and a task searches one tile's tree with
+   another.
 
 The work is near linear, but for a group of distinct near copies, whose links are all counted. Even
 there, a task returns a row per set and not per link.
@@ -69,7 +72,10 @@ class JaccardJoin:
         self._sets, sums = materialize_measuring(
             self._rows.filter(F.col("size") > 0)
             .groupBy("fingerprint", "size")
-            .agg(F.min(F.struct(*_seniority(), "holder")).alias("first"), F.count("*").alias("copies"))
+            .agg(
+                F.min(F.struct(*_seniority(), "holder")).alias("first"),
+                F.count("*").alias("copies"),
+            )
             .select("fingerprint", "size", "copies", "first.key", "first.holder"),
             shingles=F.sum("size"),
         )
@@ -78,8 +84,8 @@ class JaccardJoin:
     def components(self) -> DataFrame:
         """Per document: `id`, `n_shingles`, `component_id` and `n_links`.
 
-        The component's id is the lowest one reachable by links. `n_links` counts the other documents
-        that this one links with directly, copies included.
+        The component's id is the lowest one reachable by links. `n_links` counts the other
+        documents that this one links with directly, copies included.
         """
         return self._rows.join(self._linked_sets, "fingerprint", "left").select(
             "key.id",
@@ -115,7 +121,9 @@ class JaccardJoin:
             self._candidates, tile_join.list_links, "holder long, other long, overlap long"
         )
         ends = self._sets.select("holder", F.struct("key.id", "size"))
-        links = links.join(ends.toDF("holder", "a"), "holder").join(ends.toDF("other", "b"), "other")
+        links = links.join(ends.toDF("holder", "a"), "holder").join(
+            ends.toDF("other", "b"), "other"
+        )
         return links.select(
             F.least("a", "b").id.alias("id"),
             F.greatest("a", "b").id.alias("other_id"),
@@ -166,7 +174,9 @@ class JaccardJoin:
             F.sum("documents").alias("point_documents"),
             F.bool_or(reaches(self._percent, shared, size, size)).alias("twins_link"),
         )
-        placed = materialize(join_summary(self._candidates.select("holder", "point"), twins, "point"))
+        placed = materialize(
+            join_summary(self._candidates.select("holder", "point"), twins, "point")
+        )
         standing = placed.filter(F.col("holder") == F.col("point_holder")).select(
             "holder", F.col("point_documents").alias("documents")
         )
@@ -197,7 +207,9 @@ class JaccardJoin:
             )
             .filter(F.col("n_links") > 0)
         )
-        leaders = linked.groupBy("component").agg(F.min(F.struct(*_seniority())).key.alias("leader"))
+        leaders = linked.groupBy("component").agg(
+            F.min(F.struct(*_seniority())).key.alias("leader")
+        )
         return join_summary(linked, leaders, "component").select("fingerprint", "n_links", "leader")
 
     def _search(self, sets: DataFrame, join_tiles: Callable, schema: str) -> DataFrame:

@@ -68,7 +68,9 @@ def archive_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
     originals = responses.select(
         F.col("record_id").alias("refers_to"), F.col("page_id").alias("original"), "payload"
     ).distinct()
-    revisits = join_summary(records.filter(~is_response).drop("payload"), originals, "refers_to", "left")
+    revisits = join_summary(
+        records.filter(~is_response).drop("payload"), originals, "refers_to", "left"
+    )
     return responses.unionByName(revisits, allowMissingColumns=True).select(
         "page_id", "payload.*", "record_type", F.col("original").alias("refers_to")
     )
@@ -77,7 +79,9 @@ def archive_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's probability of being good, learned without labels, and whether it is kept."""
     documents = read_table(spark, corpus_dir, "documents")
-    scored = documents.select("doc_id", QualityClassifier.fit(documents).score("text").alias("score"))
+    scored = documents.select(
+        "doc_id", QualityClassifier.fit(documents).score("text").alias("score")
+    )
     return scored.withColumn("kept", F.col("score") >= QUALITY_THRESHOLD)
 
 
@@ -134,7 +138,9 @@ def balanced_shards(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The main text of each page."""
     extracted = main_text.extract(read_table(spark, corpus_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
 
 
 def token_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -151,4 +157,6 @@ def token_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def rule_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's measures and verdict under the quality rules, with its source as its host."""
-    return host_rules.judge(read_table(spark, corpus_dir, "documents")).select("doc_id", "verdict.*")
+    return host_rules.judge(read_table(spark, corpus_dir, "documents")).select(
+        "doc_id", "verdict.*"
+    )

@@ -1,8 +1,8 @@
 """The main text of web pages, without menus, sidebars, notices, adverts, forms and comments.
 
 Boosted trees give each DOM node the odds that its subtree holds main text. Taken one by one, those
-answers could keep a paragraph while dropping the comment thread that it is in, so the nodes of a page
-are chosen together: the best set in which every kept node has a kept parent.
+answers could keep a paragraph while dropping the comment thread that it is in, so the nodes of a
+page are chosen together: the best set in which every kept node has a kept parent.
 
 Pages are extracted where they are read, with no shuffle.
 """
@@ -23,7 +23,7 @@ from shareledger.llm.frames import bounded_sample, prepare, whole_text
 from shareledger.llm.node_features import node_features
 from shareledger.llm.page_layouts import labelled_pages
 
-_TRAINING_PAGES = 1200
+_TRAINING_PAGES = 2500
 
 
 @dataclass(frozen=True)

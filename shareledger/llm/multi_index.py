@@ -57,7 +57,7 @@ class Codebooks:
                 heapq.heappush(heap, (row_distances[row + 1] + column_distances[0], row + 1, 0))
 
     def nearest_cells(self, query: np.ndarray, cell_sizes: list[int], entries: int) -> list[int]:
-        """The nearest cells that aren't empty, until they hold `entries` entries or all there are."""
+        """The nearest cells that aren't empty, until they hold that many `entries` or all."""
         found = []
         for cell in self.traverse(query):
             if cell_sizes[cell]:

@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by inner product, over an inverted multi-index stored in blocks.
 
-The entries lie in the order of their cells, in blocks of bounded size; a crowded cell takes several.
-A query walks the cells once and is sent only to the blocks that hold those it chose, where their
-entries are reranked exactly. How far to walk depends on how clustered the vectors are, so it is
-measured: a few queries are answered by brute force, and the walk is made long enough for them.
+The entries lie in the order of their cells, in blocks of bounded size; a crowded cell takes
+several. A query walks the cells once and is sent only to the blocks that hold those it chose, where
+their entries are reranked exactly. How far to walk depends on how clustered the vectors are, so it
+is measured: a few queries are answered by brute force, and the walk is made long enough for them.
 """
 
 import math
@@ -54,10 +54,10 @@ class _Layout:
 class NeighbourIndex:
     """An index of all rows of `vectors`, with codebooks fitted to at most `training_rows` of them.
 
-    A row takes no part, as entry or as query, if its id is null or its vector is null, empty or zero
-    or holds a null or non-finite component. Shorter vectors are padded with zeros. Rows that share an
-    id are one neighbour, with the best of their scores. No rows give no neighbours, and other columns
-    are ignored. `block_entries` bounds the load of a task and changes no result.
+    A row takes no part, as entry or as query, if its id is null or its vector is null, empty or
+    zero or holds a null or non-finite component. Shorter vectors are padded with zeros. Rows that
+    share an id are one neighbour, with the best of their scores. No rows give no neighbours, and
+    other columns are ignored. `block_entries` bounds the load of a task and changes no result.
     """
 
     def __init__(
@@ -125,13 +125,15 @@ class NeighbourIndex:
         return self._search(asked, k, entries).drop("cell")
 
     def _entries_for_recall(self, trial: DataFrame, k: int, recall: float) -> int:
-        """How many entries a walk must cover to enter the cells of that share of true neighbours."""
+        """How many entries a walk must cover to reach that share of the true neighbours."""
         layout = self._layout.value
         sizes = np.diff(layout.starts)
         truth, asked = self._search(trial, k, self.size).toArrow(), trial.toArrow()
         query_ids, cells = truth["query_id"].to_numpy(), truth["cell"].to_numpy()
         needed = [[1]]
-        for query_id, query in zip(asked["id"].to_numpy(), _matrix(asked["vector"], layout.dimension)):
+        for query_id, query in zip(
+            asked["id"].to_numpy(), _matrix(asked["vector"], layout.dimension)
+        ):
             order = np.fromiter(layout.codebooks.traverse(query), np.int64)
             before = np.empty_like(sizes)
             before[order] = offsets_of(sizes[order])[:-1]
@@ -152,13 +154,16 @@ class NeighbourIndex:
         return (
             leading.groupBy("query_id", "id")
             .agg(F.max("score").alias("score"), F.max_by("cell", "score").alias("cell"))
-            .select("query_id", F.row_number().over(best_first).alias("rank"), "id", "score", "cell")
+            .select(
+                "query_id", F.row_number().over(best_first).alias("rank"), "id", "score", "cell"
+            )
         )
 
 
 def _usable(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
     typed = rows.select(
-        F.col(id_column).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector")
+        F.col(id_column).cast("long").alias("id"),
+        F.col(vector).cast("array<double>").alias("vector"),
     )
     # In Spark's order, NaN is above infinity.
     finite = F.forall("vector", lambda number: F.abs(number) < math.inf)
@@ -238,7 +243,11 @@ def _rerank(k: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _score_cells(
-    queries: np.ndarray, vectors: np.ndarray, cells: np.ndarray, askers: np.ndarray, asked: np.ndarray
+    queries: np.ndarray,
+    vectors: np.ndarray,
+    cells: np.ndarray,
+    askers: np.ndarray,
+    asked: np.ndarray,
 ) -> np.ndarray:
     """The inner products of each cell's entries with its askers, and minus infinity elsewhere."""
     scores = np.full((len(queries), len(vectors)), -np.inf)

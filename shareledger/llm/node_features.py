@@ -4,7 +4,8 @@ import numpy as np
 
 from shareledger.llm.dom import Forest, Hint, Kind
 
-# An element named like furniture is a mere wrapper if it has the title and this share of the text.
+# An element named like furniture is a mere wrapper if it has this share of the text, and the title
+# or, on a page without one, the content.
 _WRAPPER_SHARE = 0.5
 # How much text inside furniture counts when looking for the densest container.
 _FURNITURE_DISCOUNT = 0.001
@@ -36,7 +37,11 @@ class _View:
         self.has_title = forest.below(forest.kind == Kind.TITLE) > 0
 
         self.named_furniture = self._hinted(Hint.FURNITURE) | self._is(Kind.FURNITURE, Kind.FORM)
-        wraps = self.has_title & (self.prose >= _WRAPPER_SHARE * self.prose[self.root])
+        named_content = self._is(Kind.ARTICLE) | self._hinted(Hint.CONTENT)
+        named_content &= ~self.named_furniture
+        dominant = self.prose >= _WRAPPER_SHARE * self.prose[self.root]
+        has_content = forest.below(named_content & dominant) > 0
+        wraps = dominant & np.where(self.has_title[self.root], self.has_title, has_content)
         wraps |= forest.below(self._is(Kind.MAIN) | self._is(Kind.ARTICLE) & self.has_title) > 0
         self.in_furniture = forest.above(self.named_furniture & ~wraps) > 0
         self.in_furniture |= forest.above(self._hinted(Hint.HIDDEN)) > 0
@@ -109,7 +114,11 @@ class _View:
         densest = self._best_per_page(held * np.where(self.has_title, 2, 1))
         titles = self._is(Kind.TITLE) & ~self.in_furniture
         title = self._best_per_page(titles * (self.prose + 0.5))
-        features = [forest.depth[self.element], titles[title], _ratio(held, held[densest])[self.container]]
+        features = [
+            forest.depth[self.element],
+            titles[title],
+            _ratio(held, held[densest])[self.container],
+        ]
         for anchor in (densest, title):
             holds_anchor = (self.index <= anchor) & (anchor < forest.end)
             shared_depth = forest.above(holds_anchor) - 1
@@ -125,7 +134,8 @@ class _View:
     def _best_per_page(self, scores: np.ndarray) -> np.ndarray:
         """For each node, the first node of its page with the highest score."""
         is_best = scores == np.maximum.reduceat(scores, self.roots)[self.page]
-        return np.minimum.reduceat(np.where(is_best, self.index, len(scores)), self.roots)[self.page]
+        best = np.where(is_best, self.index, len(scores))
+        return np.minimum.reduceat(best, self.roots)[self.page]
 
     def _is(self, *kinds: Kind) -> np.ndarray:
         return np.isin(self.forest.kind, kinds)

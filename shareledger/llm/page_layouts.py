@@ -23,12 +23,12 @@ _DRESS = {
     "article": ("article", "post article-body entry-content story"),
     "heading": ("header", "entry-header title"),
     "body": ("section div", "text body inner"),
-    "wrapper": ("div", "page layout container has-sidebar row"),
+    "wrapper": ("div", "page layout container has-sidebar row grid sidebar-layout"),
 }
 
 
 def labelled_pages(count: int, seed: int = 0) -> Iterator[str]:
-    """Pages whose main text is in `data-main="1"` elements, but not in their `data-main="0"` ones."""
+    """Pages whose main text is in `data-main="1"` elements, less their `data-main="0"` ones."""
     for number in range(count):
         yield _Site(Random(f"{seed} {number}")).page()
 
@@ -36,7 +36,9 @@ def labelled_pages(count: int, seed: int = 0) -> Iterator[str]:
 class _Site:
     def __init__(self, random: Random):
         self.random = random
-        self.tagged, self.named = random.choice([(1, 1), (1, 0), (0, 1), (0, 0), (0, 0), (0.5, 0.5)])
+        self.tagged, self.named = random.choice(
+            [(1, 1), (1, 0), (0, 1), (0, 0), (0, 0), (0.5, 0.5)]
+        )
         self.paragraph_tag = random.choice(["p", "p", "p", "div"])
         self.paragraph_words = random.choice([4, 12, 30, 30, 60, 120])
 
@@ -48,7 +50,9 @@ class _Site:
         column += self._some(0.3, self._share, self._advert, self._teasers, self._form)
         column += self._some(0.5, self._comments)
         sides = [self._sidebar() for _ in range(self.random.choice([0, 1, 1, 2]))]
-        top = self._some(0.75, self._masthead, self._menu) + self._some(0.35, self._notice, self._advert)
+        top = self._some(0.75, self._masthead, self._menu) + self._some(
+            0.35, self._notice, self._advert
+        )
         bottom = self._some(0.9, self._footer) + self._some(0.15, self._notice)
         if self._chance(0.12):
             cells = "".join(f"<td>{cell}</td>" for cell in self._shuffled([column, *sides]))
@@ -57,12 +61,15 @@ class _Site:
                 return f"{top}<table>{middle}</table>{bottom}"
             return f"<table><tr><td>{top}</td></tr>{middle}<tr><td>{bottom}</td></tr></table>"
         middle = "".join(self._shuffled([self._maybe_in("column", column, 0.55), *sides]))
-        whole = self._maybe_in("wrapper", top + self._maybe_in("wrapper", middle, 0.4) + bottom, 0.3)
+        whole = self._maybe_in(
+            "wrapper", top + self._maybe_in("wrapper", middle, 0.4) + bottom, 0.3
+        )
         return f"<form>{whole}</form>" if self._chance(0.03) else whole
 
     def _fragment(self) -> str:
         """Main text with little or nothing around it."""
-        text = self._box("article", self._prose(), _MAIN) if self._chance(0.3) else self._blocks(_MAIN)
+        boxed = self._chance(0.3)
+        text = self._box("article", self._prose(), _MAIN) if boxed else self._blocks(_MAIN)
         return self._some(0.2, self._menu) + text + self._some(0.2, self._footer)
 
     def _article(self) -> str:
@@ -174,7 +181,9 @@ class _Site:
             return f"<li>{content}</li>" if listed else self._box("comment", content)
 
         thread = self._several(1, 7, comment)
-        return self._box("comments", self._heading() + (f"<ol>{thread}</ol>" if listed else thread), _OTHER)
+        return self._box(
+            "comments", self._heading() + (f"<ol>{thread}</ol>" if listed else thread), _OTHER
+        )
 
     def _links(self) -> str:
         longest = self.random.choice([1, 2, 7])

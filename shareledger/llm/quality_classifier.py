@@ -1,8 +1,9 @@
 """A quality classifier that needs no labelled documents.
 
-Heuristic labellers vote on every document, and the counts of their vote patterns fit a `LabelModel`.
-Its posteriors then train a linear scorer over hashed words and word shapes. The scorer decides, so
-documents on which the labellers abstain or disagree are judged by what they resemble.
+Heuristic labellers vote on every document, and the counts of their vote patterns fit a
+`LabelModel`. Its posteriors then train a linear scorer over hashed words and word shapes. The
+scorer decides, so documents on which the labellers abstain or disagree are judged by what they
+resemble.
 
 The texts are read twice, once for the votes and once to score, and are never shuffled.
 """
@@ -81,7 +82,7 @@ class QualityClassifier:
         return cls(weights, bias, dict(zip(names, label_model.accuracies.tolist())))
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a whole text of any length is good; 0 if it is null or has no word."""
+        """The probability that a whole text of any length is good; 0 if null or without words."""
 
         def score_batch(texts: pa.Array) -> pa.Array:
             batch = TextBatch(texts)

@@ -72,8 +72,8 @@ def write_shards(assigned: DataFrame, folder: str, place: str = "place") -> None
 
     The files of a shard hold consecutive ranges of its slots, so a huge shard takes several tasks.
     """
-    flat = assigned.withColumns({name: F.col(place)[name] for name in ("shard", "slot")}).drop(place)
-    flat.orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)
+    flat = assigned.withColumns({name: F.col(place)[name] for name in ("shard", "slot")})
+    flat.drop(place).orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
 def least_loaded_first(sizes: Sequence[int], shards: int) -> Iterator[int]:

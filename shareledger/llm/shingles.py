@@ -1,7 +1,7 @@
 """The word shingles of texts, and which of them a text shares with any other.
 
-Shingles are known by a 64-bit hash. Most occur in one text only, so they cross the network in packed
-lists, and only the shared ones ever become rows of their own.
+Shingles are known by a 64-bit hash. Most occur in one text only, so they cross the network in
+packed lists, and only the shared ones ever become rows of their own.
 """
 
 from collections.abc import Iterable, Iterator
@@ -62,7 +62,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Lists:
 
 
 def summarize(text: Column, width: int) -> Column:
-    """A struct of the `size` and 128-bit `fingerprint` of a text's set, and some `frequent` shingles.
+    """A struct of the `size` and 128-bit `fingerprint` of a text's set, and `frequent` shingles.
 
     Each shingle that is frequent in a batch is listed once, by the first text that has it.
     """
@@ -101,8 +101,9 @@ def hot_shingles(summaries: DataFrame) -> HotShingles:
 def shared_shingles(texts: DataFrame, width: int, hot: HotShingles, total: int) -> DataFrame:
     """A row for each `holder` of a `text` and each `shingle` that another holder may have too.
 
-    Every shingle that two holders have is there, with the same `frequency` and `first_holder` in all
-    its rows. The frequency of a hot shingle only ranks it. `total` is the sum of the sets' sizes.
+    Every shingle that two holders have is there, with the same `frequency` and `first_holder` in
+    all its rows. The frequency of a hot shingle only ranks it. `total` is the sum of the sets'
+    sizes.
     """
     spark = texts.sparkSession
     buckets = max(total // _BUCKET_SHINGLES + 1, parallelism(spark))

@@ -3,9 +3,9 @@
 Records are compressed one by one so that each can be fetched alone, which costs most of what pages
 have in common. A dictionary trained on a bounded sample of the records wins that back.
 
-Tasks stream their files to and from the folder through Arrow's file systems. They write drafts under
-names of their own, and only the drafts of the attempts that Spark accepts are moved into place, so a
-lost executor leaves neither half a file nor a record twice.
+Tasks stream their files to and from the folder through Arrow's file systems. They write drafts
+under names of their own, and only the drafts of the attempts that Spark accepts are moved into
+place, so a lost executor leaves neither half a file nor a record twice.
 """
 
 import uuid
@@ -50,8 +50,8 @@ _BATCH_BYTES = 4 << 20
 class Options:
     """How archives are written.
 
-    The dictionary is trained on at most `sample_records` records, whose payload and URL take at most
-    `largest_sample` bytes. A file is closed once it has reached `file_bytes`.
+    The dictionary is trained on at most `sample_records` records, whose payload and URL take at
+    most `largest_sample` bytes. A file is closed once it has reached `file_bytes`.
     """
 
     min_revisit_bytes: int = 100

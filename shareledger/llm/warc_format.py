@@ -1,7 +1,7 @@
 """WARC 1.1 records, and files of them in the IIPC's Zstandard layout.
 
-A file starts with a skippable frame that holds the dictionary. Each record follows as a frame of its
-own, so that it can be read from its offset without those before it.
+A file starts with a skippable frame that holds the dictionary. Each record follows as a frame of
+its own, so that it can be read from its offset without those before it.
 """
 
 import hashlib
