@@ -3,8 +3,9 @@
     python corpus_pipeline.py CORPUS_DIR RESULT_DIR
 
 Each stage takes all that the one before it kept. Its result is written as Parquet under
-`spark.checkpoint.dir` and read again, so a lost executor never costs more than one stage. All stages
-but the last return the columns that they were given, whatever their names, and no rows give no rows.
+`spark.checkpoint.dir` and read again, so a lost executor never costs more than one stage. All
+stages but the last return the columns that they were given, whatever their names, and no rows give
+no rows.
 """
 
 import sys
