@@ -2,14 +2,19 @@
 
 Each runs until it is done, however long the paths, and shortens them as it goes: a chain of length
 n takes about log n passes, or the square of that for strong components. Every pass ends in a
-scratch table, so a lost executor costs at most one pass.
+scratch table, so a lost executor costs at most one pass. It is discarded once nothing reads it.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shareledger.operators.joins import join_summary, union_all
-from shareledger.sources.scratch import materialize, materialize_counting, materialize_measuring
+from shareledger.sources.scratch import (
+    Passes,
+    materialize,
+    materialize_counting,
+    materialize_measuring,
+)
 
 
 def follow_to_roots(parents: DataFrame) -> DataFrame:
@@ -20,7 +25,7 @@ def follow_to_roots(parents: DataFrame) -> DataFrame:
     jumps = parents.select(
         "node", F.col("parent").alias("root"), F.lit(1).cast("long").alias("depth")
     ).withColumn("arrived", F.lit(False))
-    arrived_before = 0
+    arrived_before, passes = 0, Passes(parents.sparkSession)
     while True:
         onward = jumps.toDF("root", "next_root", "next_depth", "next_arrived")
         doubled = jumps.join(onward, "root", "left").select(
@@ -29,9 +34,10 @@ def follow_to_roots(parents: DataFrame) -> DataFrame:
             (F.col("depth") + F.coalesce("next_depth", F.lit(0))).alias("depth"),
             F.coalesce("next_arrived", F.lit(True)).alias("arrived"),
         )
-        jumps, counts = materialize_measuring(
-            doubled, nodes=F.count("*"), arrived=F.count_if("arrived")
-        )
+        with passes.next():
+            jumps, counts = materialize_measuring(
+                doubled, nodes=F.count("*"), arrived=F.count_if("arrived")
+            )
         # Depths have no gaps, so once a pass brings no node to a root, no later pass will.
         if counts["arrived"] in (counts["nodes"], arrived_before):
             break
@@ -43,7 +49,7 @@ def follow_to_roots(parents: DataFrame) -> DataFrame:
 def ancestors(parents: DataFrame) -> DataFrame:
     """For each `node` with one `parent`, every other node above it, as `ancestor`."""
     known = parents.select("node", F.col("parent").alias("ancestor"), F.lit(1).alias("steps"))
-    reach, unfinished = 1, True
+    reach, unfinished, passes = 1, True, Passes(parents.sparkSession)
     while unfinished:
         farthest = known.filter(F.col("steps") == reach).select("node", "ancestor")
         beyond = (
@@ -55,7 +61,8 @@ def ancestors(parents: DataFrame) -> DataFrame:
         nearest = known.unionByName(beyond).groupBy("node", "ancestor").agg(
             F.min("steps").alias("steps")
         )
-        known, unfinished = materialize_counting(nearest, F.col("steps") == reach)
+        with passes.next():
+            known, unfinished = materialize_counting(nearest, F.col("steps") == reach)
     return known.filter(F.col("node") != F.col("ancestor")).drop("steps")
 
 
@@ -65,8 +72,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Directions are ignored. Each pass merges every node into a neighbour picked by hash, which
     removes a good part of the nodes whatever their ids (Bögeholz, Brand and Todor, ICDE 2020).
     """
-    merges = []
-    edges, remaining = materialize_counting(edges.select("source", "target"))
+    merges, passes = [], Passes(edges.sparkSession)
+    with passes.next():
+        edges, remaining = materialize_counting(edges.select("source", "target"))
     while remaining or not merges:
         seed = F.lit(len(merges))
         neighbours = edges.select(
@@ -79,7 +87,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             )
         )
         merges.append(merge)
-        edges, remaining = materialize_counting(
+        contracted = (
             _label_ends(edges, merge)
             .filter(F.col("source_label") != F.col("target_label"))
             .select(
@@ -88,6 +96,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             )
             .distinct()
         )
+        with passes.next():
+            edges, remaining = materialize_counting(contracted)
     labels = merges.pop()
     for merge in reversed(merges):
         labels = merge.join(labels.toDF("label", "final"), "label", "left").select(
@@ -124,8 +134,9 @@ def _agree(pivots: str) -> Column:
 
 def _trim(edges: DataFrame) -> tuple[DataFrame, int]:
     """Drop edges that no edge leads into or on from, for as long as that shrinks the graph fast."""
-    edges, remaining = materialize_counting(edges)
-    shrinking = True
+    shrinking, passes = True, Passes(edges.sparkSession)
+    with passes.next():
+        edges, remaining = materialize_counting(edges)
     while remaining and shrinking:
         passed_through = (
             edges.selectExpr("stack(2, source, true, target, false) AS (node, leaves)")
@@ -134,7 +145,8 @@ def _trim(edges: DataFrame) -> tuple[DataFrame, int]:
             .filter("passed")
         )
         inner = _label_ends(edges, passed_through).select("source", "target")
-        edges, kept = materialize_counting(inner)
+        with passes.next():
+            edges, kept = materialize_counting(inner)
         shrinking, remaining = kept < 0.9 * remaining, kept
     return edges, remaining
 
@@ -152,7 +164,7 @@ def _pivots(edges: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("pivot", F.col("node"))
     )
-    changed = True
+    changed, passes = True, Passes(edges.sparkSession)
     while changed:
         # A node hears from its neighbours, from itself and, as a shortcut, from its pivot.
         shortcuts = pivots.select(
@@ -164,7 +176,8 @@ def _pivots(edges: DataFrame) -> DataFrame:
             F.min_by("pivot", F.xxhash64("pivot")).alias("pivot"),
             F.max(F.when(F.col("teller") == F.col("node"), F.col("pivot"))).alias("before"),
         )
-        pivots, changed = materialize_counting(chosen, F.col("pivot") != F.col("before"))
+        with passes.next():
+            pivots, changed = materialize_counting(chosen, F.col("pivot") != F.col("before"))
     return pivots.groupBy("node").agg(
         F.struct(
             F.max(F.when(F.col("forward"), F.col("pivot"))).alias("upstream"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shareledger.operators.joins import join_summary
-from shareledger.sources.scratch import materialize, materialize_measuring
+from shareledger.sources.scratch import Passes, materialize, materialize_measuring
 
 # Steps between two scratch tables. They share one shuffle of the links.
 _STEPS_PER_PASS = 6
@@ -28,18 +28,20 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     # Scores average one while they settle. Whatever is not passed along a link is spread evenly.
     scores = nodes.select(F.col("source").alias("node"), F.lit(1.0).alias("score"))
     score_sum, stuck = float(counts["nodes"]), float(counts["dead_ends"])
+    passes = Passes(edges.sparkSession)
     while counts["nodes"]:
         spread = (score_sum - damping * (score_sum - stuck)) / counts["nodes"]
         for _ in range(_STEPS_PER_PASS):
             scores = _step(bundles, scores, spread, damping)
         change = F.abs(F.col("score") - F.col("before"))
-        scores, measured = materialize_measuring(
-            scores,
-            score_sum=F.sum("score"),
-            stuck=F.sum(F.when(F.col("dead_end"), F.col("score")).otherwise(0.0)),
-            relative_change=F.max(change / F.col("score")),
-            change_sum=F.sum(change),
-        )
+        with passes.next():
+            scores, measured = materialize_measuring(
+                scores,
+                score_sum=F.sum("score"),
+                stuck=F.sum(F.when(F.col("dead_end"), F.col("score")).otherwise(0.0)),
+                relative_change=F.max(change / F.col("score")),
+                change_sum=F.sum(change),
+            )
         score_sum, stuck = measured["score_sum"], measured.pop("stuck")
         if _error_bound(damping, spread, **measured) <= tolerance:
             break

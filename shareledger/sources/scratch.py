@@ -40,13 +40,14 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 
 
 def _new_scratch_folder(spark: SparkSession) -> ScratchFolder:
-    return ScratchFolder(Location(spark, shared_folder(spark)) / "shareledger")
+    parent = _block_folder.get() or f"{shared_folder(spark)}/shareledger"
+    return ScratchFolder(Location(spark, parent))
 
 
 def new_scratch_path(spark: SparkSession) -> str:
     """An unused path for intermediate rows, which go when the application ends at the latest."""
     context = spark.sparkContext
-    if context not in _scratch_folders:
+    if not _block_folder.get() and context not in _scratch_folders:
         _scratch_folders[context] = str(_new_scratch_folder(spark))
     return f"{_block_folder.get() or _scratch_folders[context]}/{uuid.uuid4().hex}"
 
@@ -55,12 +56,36 @@ def new_scratch_path(spark: SparkSession) -> str:
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Discard the scratch tables of a block at its end, so that an endless job fills no disk."""
     folder = _new_scratch_folder(spark)
+    try:
+        with _scratch_in(folder):
+            yield
+    finally:
+        folder.discard()
+
+
+class Passes:
+    """Scratch space for a loop in which each pass reads only the one before it."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._last = spark, None
+
+    @contextmanager
+    def next(self) -> Iterator[None]:
+        """Keep the scratch tables of a block, and at its end discard those of the last one."""
+        with _scratch_in(folder := _new_scratch_folder(self._spark)):
+            yield
+        if self._last:
+            self._last.discard()
+        self._last = folder
+
+
+@contextmanager
+def _scratch_in(folder: ScratchFolder) -> Iterator[None]:
     token = _block_folder.set(str(folder))
     try:
         yield
     finally:
         _block_folder.reset(token)
-        folder.discard()
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
