@@ -29,9 +29,9 @@ class BoostedTrees:
         cls,
         features: np.ndarray,
         labels: np.ndarray,
-        trees: int = 150,
+        trees: int = 220,
         depth: int = 6,
-        learning_rate: float = 0.3,
+        learning_rate: float = 0.2,
     ) -> "BoostedTrees":
         """Minimise the logistic loss by Newton steps. `features` has a row per feature."""
         random = np.random.default_rng(0)

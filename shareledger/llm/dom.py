@@ -32,6 +32,7 @@ class Kind(IntEnum):
     HEADER = auto()
     FURNITURE = auto()
     FORM = auto()
+    CONTROL = auto()
 
 
 class Hint(IntFlag):
@@ -58,8 +59,9 @@ _TAGS = {
     Kind.TABLE: "table tr",
     Kind.CELL: "td th",
     Kind.HEADER: "header",
-    Kind.FURNITURE: "nav aside footer menu dialog button select label legend",
+    Kind.FURNITURE: "nav aside footer menu dialog",
     Kind.FORM: "form fieldset",
+    Kind.CONTROL: "button select label legend",
 }
 _KIND_OF = {tag: int(kind) for kind, tags in _TAGS.items() for tag in tags.split()}
 _UNSEEN = "script style title textarea noscript template iframe svg noframes object video audio"

@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from shareledger.llm.arrays import offsets_of
 from shareledger.llm.dom import Forest, Hint, Kind
 
 # An element named like furniture is a mere wrapper if it has this share of the text, and the title
@@ -25,10 +26,18 @@ class _View:
         self.root = self.roots[self.page]
         self.is_text = forest.kind == Kind.TEXT
         self.children = np.bincount(forest.parent[self.index != self.root], minlength=len(forest))
-        # A text that is all of its element is described as that element.
+        # A text that is all of its element is described as that element. Its group is the first
+        # ancestor that is more than a bare box around it.
         only_child = self.is_text & (self.children[forest.parent] == 1)
         self.element = np.where(only_child, forest.parent, self.index)
+        bare = (self.children == 1) & self._is(Kind.BOX) & ~self._hinted(
+            Hint.CONTENT | Hint.FURNITURE
+        )
+        outward = np.where(bare & (forest.below(self.is_text) == 1), forest.parent, self.index)
+        while (outward != outward[outward]).any():
+            outward = outward[outward]
         self.container = forest.parent[self.element]
+        self.group = outward[self.container]
 
         self.chars, self.blocks = forest.below(forest.chars), forest.below(self.is_text)
         self.link_density = _ratio(forest.below(forest.link_chars), self.chars)
@@ -36,11 +45,13 @@ class _View:
         self.prose = forest.below(self.own_prose)
         self.has_title = forest.below(forest.kind == Kind.TITLE) > 0
 
-        self.named_furniture = self._hinted(Hint.FURNITURE) | self._is(Kind.FURNITURE, Kind.FORM)
+        furniture = self._hinted(Hint.FURNITURE) | self._is(Kind.FURNITURE)
+        self.named_furniture = furniture | self._is(Kind.FORM, Kind.CONTROL)
         named_content = self._is(Kind.ARTICLE) | self._hinted(Hint.CONTENT)
         named_content &= ~self.named_furniture
-        dominant = self.prose >= _WRAPPER_SHARE * self.prose[self.root]
+        self.dominant = dominant = self.prose >= _WRAPPER_SHARE * self.prose[self.root]
         has_content = forest.below(named_content & dominant) > 0
+        has_content |= self._is(Kind.FORM) & (forest.below(furniture | self._is(Kind.LIST)) > 0)
         wraps = dominant & np.where(self.has_title[self.root], self.has_title, has_content)
         wraps |= forest.below(self._is(Kind.MAIN) | self._is(Kind.ARTICLE) & self.has_title) > 0
         self.in_furniture = forest.above(self.named_furniture & ~wraps) > 0
@@ -62,6 +73,8 @@ class _View:
             _ratio(forest.below(forest.flagged_chars), self.chars),
             forest.above(self._is(Kind.HEADER) | self._hinted(Hint.HEADER)),
             forest.above(self._is(Kind.LIST)),
+            forest.above(self._hinted(Hint.CONTENT) & self.dominant),
+            forest.above(self.named_furniture & ~self._hinted(Hint.CONTENT)),
             *[forest.above(marked) for marked in (article, content)],
             *[forest.below(marked)[self.root] for marked in (article, content)],
             forest.below(article | content),
@@ -78,6 +91,7 @@ class _View:
             self.blocks,
             self.clear_prose,
             self.clear_prose[self.root],
+            _ratio(np.bincount(self.group, self.own_prose)[self.group], self.prose[self.root]),
             _ratio(self.chars, forest.end - self.index),
             _ratio(forest.below(forest.punctuation), self.chars),
             *[
@@ -119,6 +133,12 @@ class _View:
             titles[title],
             _ratio(held, held[densest])[self.container],
         ]
+        # Comments and footers follow the article, so much of the page's text comes before them.
+        passed = offsets_of(self.own_prose * ~self.in_furniture)
+        before = passed[self.group] - passed[self.root]
+        features += [before, _ratio(before, self.clear_prose[self.group])]
+        opening = np.minimum(self.group + 1, len(forest) - 1)
+        features.append(np.where(forest.kind[opening] == Kind.HEADING, self.chars[opening], -1))
         for anchor in (densest, title):
             holds_anchor = (self.index <= anchor) & (anchor < forest.end)
             shared_depth = forest.above(holds_anchor) - 1

@@ -20,11 +20,14 @@ _DRESS = {
     "comments": ("section", "comments discussion"),
     "comment": ("article div", "comment reply comment-body"),
     "column": ("main", "main content wrapper container"),
-    "article": ("article", "post article-body entry-content story"),
+    "article": ("article", "post article-body entry-content story " * 4 + "story-share-enabled"),
     "heading": ("header", "entry-header title"),
     "body": ("section div", "text body inner"),
     "wrapper": ("div", "page layout container has-sidebar row grid sidebar-layout"),
 }
+# How a site sets a paragraph: its outer tag and what is inside.
+_PARAGRAPHS = [("p", "{}")] * 9 + [("div", "{}")] * 2
+_PARAGRAPHS += [("div", "<p>{}</p>"), ("div", "<div><p>{}</p></div>")]
 
 
 def labelled_pages(count: int, seed: int = 0) -> Iterator[str]:
@@ -39,16 +42,18 @@ class _Site:
         self.tagged, self.named = random.choice(
             [(1, 1), (1, 0), (0, 1), (0, 0), (0, 0), (0.5, 0.5)]
         )
-        self.paragraph_tag = random.choice(["p", "p", "p", "div"])
+        self.paragraph_tag, self.paragraph = random.choice(_PARAGRAPHS)
+        self.full_stop = "." * self._chance(0.88)
         self.paragraph_words = random.choice([4, 12, 30, 30, 60, 120])
 
     def page(self) -> str:
         if self._chance(0.08):
             return self._fragment()
         column = self._some(0.2, self._links, self._advert)
-        column += self._article() if self._chance(0.96) else ""
-        column += self._some(0.3, self._share, self._advert, self._teasers, self._form)
-        column += self._some(0.5, self._comments)
+        after = self._some(0.3, self._share, self._advert, self._teasers, self._form)
+        if self._chance(0.96):
+            after = self._article() + after + self._some(0.45, self._comments)
+        column += after
         sides = [self._sidebar() for _ in range(self.random.choice([0, 1, 1, 2]))]
         top = self._some(0.75, self._masthead, self._menu) + self._some(
             0.35, self._notice, self._advert
@@ -73,7 +78,7 @@ class _Site:
         return self._some(0.2, self._menu) + text + self._some(0.2, self._footer)
 
     def _article(self) -> str:
-        level = self.random.choice(["h1"] * 6 + ["h2", ""])
+        level = self.random.choice(["h1"] * 5 + ["h2", "", ""])
         title = f"<{level}{_MAIN}>{self._words(1, 14)}</{level}>" if level else ""
         if title and self._chance(0.2):
             byline = f'<div class="byline"{_OTHER}>{self._words(2, 6)} {self._link()}</div>'
@@ -81,19 +86,31 @@ class _Site:
         if self._chance(0.12):
             body = "<br><br>".join(self._prose() for _ in range(self.random.randint(1, 6)))
         elif self._chance(0.2):
-            sections = [self._box("body", self._blocks()) for _ in range(self.random.randint(2, 5))]
-            body = "".join(section + self._inset(0.25) for section in sections)
+            heading = f"<h2>{self._words(1, 5)}</h2>" * self._chance(0.6)
+            body = self._several(
+                2, 5, lambda: self._box("body", heading + self._blocks()) + self._inset(0.25)
+            )
+        elif self._chance(0.06):
+            steps = [f"<div>{self._aside_text(40)}" for _ in range(self.random.randint(2, 9))]
+            body = "".join(steps) + "</div>" * len(steps)
         else:
             body = self._maybe_in("body", self._blocks(), 0.25)
+        if self._chance(0.15):
+            halves = [self._box("article", half, _MAIN) for half in (title + body, self._blocks())]
+            return self._inset(1).join(halves)
         if self._chance(0.15):
             return title + self._box("article", body, _MAIN)
-        after = self._some(0.15, self._share) + self._some(0.12 * self.named, self._comments)
+        after = self._some(0.15, self._share)
+        after += self._some(0.15 * (self.named == 1), self._comments)
+        if self._chance(0.1 * (self.tagged == 1)):
+            nested = self._several(1, 5, lambda: f"<article>{self._aside_text(30)}</article>")
+            after += f"<section{_OTHER}>{self._heading()}{nested}</section>"
         return self._box("article", title + body + after, _MAIN)
 
     def _blocks(self, label: str = "") -> str:
         parts = []
         for place in range(self.random.choice([1, 1, 2, 3, 4, 6, 9, 16])):
-            tag, content = self.paragraph_tag, self._prose()
+            tag, content = self.paragraph_tag, self.paragraph.format(self._prose())
             if place and self._chance(0.22):
                 tag, content = self._special_block()
             parts.append((self._inset(0.08) if place else "") + f"<{tag}{label}>{content}</{tag}>")
@@ -181,6 +198,10 @@ class _Site:
             return f"<li>{content}</li>" if listed else self._box("comment", content)
 
         thread = self._several(1, 7, comment)
+        if not listed and self._chance(0.25):
+            remarks = self._several(1, 6, lambda: f"<p>{self._prose(min(words, 25))}</p>")
+            heading = f"<h3>{self._words(1, 2)}</h3>" * (self.tagged < 1 or self._chance(0.3))
+            return self._box("comments", heading + remarks, _OTHER)
         return self._box(
             "comments", self._heading() + (f"<ol>{thread}</ol>" if listed else thread), _OTHER
         )
@@ -214,7 +235,8 @@ class _Site:
         clauses = [self._words(1, min(int(words) + 1, 13)) for _ in range(int(words) // 7 + 1)]
         if words > 8 and self._chance(0.2):
             clauses.insert(1, self._link(4))
-        return self.random.choice([". ", ", ", ". ", " "]).join(clauses) + "." * self._chance(0.9)
+        marks = [self.full_stop * self._chance(0.85) for _ in range(2)]
+        return f"{marks[0]} ".join(clauses) + marks[1]
 
     def _link(self, longest: int = 3) -> str:
         return f'<a href="/">{self._words(1, longest)}</a>'
