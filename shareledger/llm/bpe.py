@@ -1,12 +1,11 @@
 """Byte-level BPE encoding and decoding with a published vocabulary, as column functions.
 
-Neither shuffles. The vocabulary is broadcast, and each worker remembers the ids of a bounded number
-of short pre-tokens, so that `merge_pairs` runs about once per distinct word.
+Neither shuffles. The vocabulary is broadcast, and within a batch each distinct word is split once
+and each distinct pre-token goes through the `PairMerger` once.
 """
 
 import base64
 import os
-from array import array
 from functools import cached_property
 from pathlib import Path
 
@@ -17,30 +16,31 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from shareledger.llm.arrays import Lists, offsets_of
+from shareledger.llm.arrays import offsets_of
 from shareledger.llm.frames import prepare, whole_text
-from shareledger.llm.rank_queue import RankQueue, merge_pairs
+from shareledger.llm.rank_queue import PairMerger
 from shareledger.sources.files import Location
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 # The pre-tokens that the published rank files were trained on.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_PRE_TOKEN = regex.compile(SPLIT_PATTERN)
 _MAX_IDS = 1 << 20
-_REMEMBERED_PIECES = 400_000
-_LONGEST_REMEMBERED = 32
+# The bytes with which a white space character can start in UTF-8.
+_MAY_START_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
 
 
 class Tokenizer:
     """Encodes and decodes columns by `ranks`, which must hold every single byte."""
 
-    def __init__(self, spark: SparkSession, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, spark: SparkSession, ranks: dict[bytes, int]):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         if max(ranks.values()) >= _MAX_IDS:
             raise ValueError(f"a vocabulary may have at most {_MAX_IDS} ids")
         prepare(spark)
-        self._vocabulary = spark.sparkContext.broadcast(Vocabulary(ranks, pattern))
+        self._vocabulary = spark.sparkContext.broadcast(Vocabulary(ranks))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str | None = None) -> "Tokenizer":
@@ -80,14 +80,16 @@ def parse_ranks(text: str) -> dict[bytes, int]:
 class Vocabulary:
     """What a worker needs to encode and decode its batches."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self._ranks, self._pattern = ranks, regex.compile(pattern)
+    def __init__(self, ranks: dict[bytes, int]):
+        self._ranks, self._merger = ranks, PairMerger(ranks)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        ids_of = self._pieces.__getitem__
-        packed = [b"".join(map(ids_of, self._pattern.findall(text))) for text in texts.to_pylist()]
-        ids = np.frombuffer(b"".join(packed), np.intc)
-        return Lists(ids, offsets_of([len(row) // ids.itemsize for row in packed])).to_arrow()
+        stretches, of_texts = _stretches(texts)
+        stretches = stretches.dictionary_encode()
+        pieces, of_stretches = _pre_tokens(stretches.dictionary)
+        pieces = pieces.dictionary_encode()
+        ids = _concatenated(self._ids_of(pieces.dictionary), pieces.indices, of_stretches)
+        return _concatenated(ids, stretches.indices, of_texts)
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         ids = lists.flatten()
@@ -97,9 +99,13 @@ class Vocabulary:
         spelled = pa.ListArray.from_arrays(offsets, tokens, mask=lists.is_null())
         return pc.binary_join(spelled, b"")
 
-    @cached_property
-    def _pieces(self) -> "_EncodedPieces":
-        return _EncodedPieces(self._ranks)
+    def _ids_of(self, pieces: pa.Array) -> pa.ListArray:
+        """A piece that is a token is that token, whether or not merging would get there."""
+        whole = pc.index_in(pieces, self._tokens)
+        to_merge = pc.if_else(whole.is_null(), pieces, b"").to_numpy(zero_copy_only=False)
+        merged = self._merger.merge(to_merge).to_arrow().cast(pa.list_(pa.int32()))
+        singles = pa.ListArray.from_arrays(np.arange(len(pieces) + 1), whole)
+        return pc.if_else(whole.is_null(), merged, singles)
 
     @cached_property
     def _tokens(self) -> pa.Array:
@@ -107,20 +113,39 @@ class Vocabulary:
         return pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
 
 
-class _EncodedPieces(dict):
-    """Maps a pre-token to its ids as packed integers, working out those that it hasn't seen."""
+def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All bytes of the texts, their offsets, and where a pre-token starts whatever precedes it.
 
-    def __init__(self, ranks: dict[bytes, int]):
-        super().__init__()
-        self._ranks, self._queue = ranks, RankQueue(max(ranks.values()) + 1)
-
-    def __missing__(self, piece: str) -> bytes:
-        spelling = piece.encode()
-        whole = self._ranks.get(spelling)
-        ids = merge_pairs(spelling, self._ranks, self._queue) if whole is None else [whole]
-        packed = array("i", ids).tobytes()
-        if len(spelling) <= _LONGEST_REMEMBERED:
-            if len(self) >= _REMEMBERED_PIECES:
-                self.clear()
-            self[piece] = packed
-        return packed
+    That is so at a space whose text goes on with something other than white space.
+    """
+    data = np.frombuffer(b"".join(texts.cast(pa.large_binary()).to_numpy(False)), np.uint8)
+    offsets = offsets_of(pc.binary_length(texts).to_numpy())
+    certain = np.zeros(len(data) + 1, bool)
+    certain[:-2] = (data[:-1] == ord(" ")) & ~_MAY_START_SPACE[data[1:]]
+    certain[offsets - 1] = False
+    return data, offsets, certain
+
+
+def _stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut into stretches that can be encoded apart, and where each text's begin."""
+    data, offsets, cuts = _bytes_of(texts)
+    cuts[offsets] = True
+    cuts = np.flatnonzero(cuts)
+    buffers = pa.py_buffer(cuts), pa.py_buffer(data)
+    return pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers), cuts.searchsorted(offsets)
+
+
+def _pre_tokens(stretches: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The matches of the pattern, and where each stretch's begin. Most are found in long runs."""
+    data, offsets, certain = _bytes_of(stretches)
+    runs, pieces = offsets[~certain[offsets]].tolist(), []
+    for start, end in zip([0, *runs], runs):
+        pieces += _PRE_TOKEN.findall(data[start:end].tobytes().decode())
+    pieces = pa.array(pieces, pa.string()).cast(pa.binary())
+    return pieces, offsets_of(pc.binary_length(pieces).to_numpy()).searchsorted(offsets)
+
+
+def _concatenated(lists: pa.ListArray, picks: pa.Array, offsets: np.ndarray) -> pa.ListArray:
+    """Per range of `picks`, the picked `lists` joined into one."""
+    picked = lists.take(picks)
+    return pa.ListArray.from_arrays(picked.offsets.take(offsets), picked.values)

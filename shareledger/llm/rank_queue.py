@@ -1,5 +1,11 @@
 """Byte-pair merging through a queue whose cost per step doesn't grow with the input's length."""
 
+from collections.abc import Sequence
+
+import numpy as np
+
+from shareledger.llm.arrays import Lists, offsets_of
+
 _WORD_SHIFT = 6
 _WORD_MASK = (1 << _WORD_SHIFT) - 1
 
@@ -7,13 +13,12 @@ _WORD_MASK = (1 << _WORD_SHIFT) - 1
 class RankQueue:
     """Positions waiting in one bucket per rank, under a hierarchy of 64-bit bitmaps.
 
-    A bit of the lowest level says that a bucket has entries, and a bit of a higher level that a word
-    of the level below has bits. Finding the first set bit on each level leads to the lowest rank.
+    A bit of the lowest level says that a bucket has entries, and a bit of a higher level that a
+    word of the level below has bits. The first set bit on each level leads to the lowest rank.
     """
 
     def __init__(self, ranks: int):
-        self._buckets: dict[int, list[int]] = {}
-        self._unsorted: set[int] = set()
+        self._buckets: dict[int, list[np.ndarray]] = {}
         self._levels: list[list[int]] = []
         while not self._levels or ranks > 1:
             ranks = (ranks + _WORD_MASK) >> _WORD_SHIFT
@@ -22,74 +27,128 @@ class RankQueue:
     def __bool__(self) -> bool:
         return bool(self._buckets)
 
-    def push(self, rank: int, position: int) -> None:
-        if rank in self._buckets:
-            self._buckets[rank].append(position)
-            self._unsorted.add(rank)
+    def push(self, ranks: np.ndarray, positions: np.ndarray) -> None:
+        """Put each position in the bucket of its rank."""
+        if not len(ranks):
             return
-        self._buckets[rank] = [position]
-        for level in self._levels:
-            level[rank >> _WORD_SHIFT] |= 1 << (rank & _WORD_MASK)
-            rank >>= _WORD_SHIFT
+        order = ranks.argsort()
+        ranks, positions = ranks[order], positions[order]
+        starts = [0, *((ranks[1:] != ranks[:-1]).nonzero()[0] + 1).tolist()]
+        for rank, start, end in zip(ranks[starts].tolist(), starts, [*starts[1:], None]):
+            if rank not in self._buckets:
+                self._open(rank)
+            self._buckets[rank].append(positions[start:end])
 
-    def pop(self) -> tuple[int, int]:
-        """Remove and return the lowest rank with its lowest position."""
+    def pop(self) -> tuple[int, np.ndarray]:
+        """Remove and return the lowest rank with all its positions."""
         rank = 0
         for level in reversed(self._levels):
             word = level[rank]
             rank = (rank << _WORD_SHIFT) + (word & -word).bit_length() - 1
-        bucket = self._buckets[rank]
-        if rank in self._unsorted:
-            self._unsorted.remove(rank)
-            bucket.sort(reverse=True)
-        position = bucket.pop()
-        if not bucket:
-            self._close(rank)
-        return rank, position
-
-    def _close(self, rank: int) -> None:
-        del self._buckets[rank]
+        return rank, np.concatenate(self._close(rank))
+
+    def _open(self, rank: int) -> None:
+        self._buckets[rank] = []
+        for level in self._levels:
+            level[rank >> _WORD_SHIFT] |= 1 << (rank & _WORD_MASK)
+            rank >>= _WORD_SHIFT
+
+    def _close(self, rank: int) -> list[np.ndarray]:
+        bucket = self._buckets.pop(rank)
         for level in self._levels:
             level[rank >> _WORD_SHIFT] ^= 1 << (rank & _WORD_MASK)
             rank >>= _WORD_SHIFT
             if level[rank]:
-                return
+                break
+        return bucket
 
 
-def merge_pairs(piece: bytes, ranks: dict[bytes, int], queue: RankQueue) -> list[int]:
-    """The ids of `piece` after merging, again and again, its leftmost pair of the lowest rank.
+class PairMerger:
+    """Merges, in each piece and again and again, the leftmost pair of tokens of the lowest rank.
 
-    The tokens form a linked list, each known by the position of its first byte. A merge leaves the
-    queue's entries for the pairs that it destroys; they are skipped when their turn comes. `queue`
-    must be empty, and is so again afterwards.
+    The tokens of all pieces form one linked list, with a separator around each piece, and share one
+    queue. So a step merges all pairs of a rank, be they in many words or in one very long one.
+    Merges leave the entries of the pairs that they destroy in the queue, to be skipped in their
+    turn.
     """
-    end = len(piece)
-    following, preceding = list(range(1, end + 2)), list(range(-1, end))
-    pair_rank: list[int | None] = [None] * end
-
-    def offer(start: int) -> None:
-        second = following[start]
-        rank = ranks.get(piece[start : following[second]]) if second < end else None
-        pair_rank[start] = rank
-        if rank is not None:
-            queue.push(rank, start)
-
-    for start in range(end - 1):
-        offer(start)
-    while queue:
-        rank, start = queue.pop()
-        if pair_rank[start] != rank:
-            continue
-        absorbed = following[start]
-        pair_rank[absorbed] = None
-        following[start] = following[absorbed]
-        preceding[following[start]] = start
-        offer(start)
-        if start:
-            offer(preceding[start])
-
-    ids, start = [], 0
-    while start < end:
-        ids.append(ranks[piece[start : following[start]]])
-        start = following[start]
-    return ids
+
+    def __init__(self, ranks: dict[bytes, int]):
+        # Stands for the separator as a token, and for "cannot merge" as a rank.
+        self._none = none = max(ranks.values()) + 1
+        self._byte_tokens = np.array([ranks.get(bytes([byte]), none) for byte in range(256)])
+        pairs = [
+            (ranks[token[:cut]] * (none + 1) + ranks[token[cut:]], rank)
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        ]
+        self._pairs, self._pair_ranks = np.array([*sorted(pairs), ((none + 1) ** 2, none)]).T.copy()
+
+    def merge(self, pieces: Sequence[bytes]) -> Lists:
+        """The token ids of each piece."""
+        none, offsets = self._none, offsets_of([len(piece) for piece in pieces])
+        tokens = np.insert(
+            self._byte_tokens[np.frombuffer(b"".join(pieces), np.uint8)], offsets, none
+        )
+        following, preceding = np.arange(1, len(tokens) + 1), np.arange(-1, len(tokens) - 1)
+        pair_rank, queue = np.full(len(tokens), none), RankQueue(none)
+        separators = offsets + np.arange(len(offsets))
+
+        def offer(starts: np.ndarray) -> None:
+            pair_rank[starts] = ranks = self._rank_of(tokens[starts], tokens[following[starts]])
+            mergeable = ranks < none
+            queue.push(ranks[mergeable], starts[mergeable])
+
+        offer(np.arange(len(tokens) - 1))
+        while queue:
+            rank, starts = queue.pop()
+            starts = starts[pair_rank[starts] == rank]
+            if not len(starts):
+                continue
+            if len(starts) > 1:
+                starts.sort()
+                piece = separators.searchsorted(starts)
+                if (piece[1:] == piece[:-1]).any():
+                    starts, later = self._in_order(
+                        rank, starts, piece, tokens, following, preceding
+                    )
+                    queue.push(pair_rank[later], later)
+            absorbed = following[starts]
+            following[starts] = beyond = following[absorbed]
+            preceding[beyond] = starts
+            tokens[starts], tokens[absorbed], pair_rank[absorbed] = rank, none, none
+            before = preceding[starts]
+            pair_rank[starts] = -1
+            offer(np.concatenate([starts, before[pair_rank[before] >= 0]]))
+        kept = np.flatnonzero(tokens < none)
+        return Lists(tokens[kept], kept.searchsorted(separators))
+
+    def _rank_of(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
+        pairs = left * (self._none + 1) + right
+        place = self._pairs.searchsorted(pairs)
+        return np.where(self._pairs[place] == pairs, self._pair_ranks[place], self._none)
+
+    def _in_order(
+        self,
+        rank: int,
+        starts: np.ndarray,
+        piece: np.ndarray,
+        tokens: np.ndarray,
+        following: np.ndarray,
+        preceding: np.ndarray,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs that going from left to right would merge now, and those that it would put off.
+
+        Of overlapping pairs, as in "aaa", every other one merges. A merge that brings about a pair
+        of lower rank puts off the rest of its piece.
+        """
+        place = np.arange(len(starts))
+        overlaps = np.concatenate([[False], following[starts[:-1]] == starts[1:]])
+        alternate = (place - np.maximum.accumulate(place * ~overlaps)) % 2 == 0
+        starts, piece, skipped = starts[alternate], piece[alternate], starts[~alternate]
+        beyond, left = following[following[starts]], tokens[preceding[starts]]
+        left[1:][beyond[:-1] == starts[1:]] = rank
+        interrupts = self._rank_of(left, rank) < rank
+        interrupts |= self._rank_of(rank, tokens[beyond]) < rank
+        waits = np.concatenate([[0], np.maximum.accumulate(piece * interrupts)[:-1]]) == piece
+        return starts[~waits], np.concatenate([starts[waits], skipped])
