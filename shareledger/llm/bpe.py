@@ -59,7 +59,8 @@ class Tokenizer:
         def encode_batch(texts: pa.Array) -> pa.Array:
             return vocabulary.value.encode(texts)
 
-        return F.arrow_udf(encode_batch, "array<int>")(whole_text(text))
+        # Spark would otherwise encode again for every Python function that takes the ids.
+        return F.arrow_udf(encode_batch, "array<int>").asNondeterministic()(whole_text(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that `ids` stand for; null if they are null or hold a null or unknown id."""
