@@ -94,4 +94,5 @@ class Run:
         return self.store.read_commit(self._commit_name(step), table)
 
     def _commit_name(self, step: str) -> str:
-        return f"{step}@{self.as_of.isoformat()}"
+        job, slash, stage = step.partition("/")
+        return f"{job}@{self.as_of.isoformat()}{slash}{stage}"

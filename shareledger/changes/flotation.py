@@ -17,14 +17,14 @@ def float_companies(run: Run) -> DataFrame:
     Each stage sees the ones before it and is a commit of its own, so a restart continues after the
     last finished stage. Returns a row per new listing of a newly registered company.
     """
-    stages = {
-        "register_company": register_companies,
-        "assign_stock": partial(assign_stock, as_of=run.as_of),
-        "list_at_price": partial(list_stock_at_price, as_of=run.as_of),
-    }
+    stages = [
+        ("companies", "register_company", register_companies),
+        ("stocks", "assign_stock", partial(assign_stock, as_of=run.as_of)),
+        ("listings", "list_at_price", partial(list_stock_at_price, as_of=run.as_of)),
+    ]
     registered, assigned, listed = [
-        run.apply(f"flotation/{kind}", [kind], change).filter(is_applied())
-        for kind, change in stages.items()
+        run.apply(f"flotation/{stage}", [kind], change).filter(is_applied())
+        for stage, kind, change in stages
     ]
     return (
         registered.join(assigned, "company_id")

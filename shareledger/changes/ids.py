@@ -39,15 +39,17 @@ def highest_id(ledger: Ledger, series: str) -> int:
 
 
 def _high_water_mark(ledger: Ledger, series: str) -> DataFrame:
-    """From plain maxima of columns, which a reader that pushes them down takes from footers."""
     register = next(iter(ID_COLUMNS[series]))
-    ids = union_all(
-        ledger[table].agg(
-            F.greatest(F.lit(None), *map(F.max, columns)).alias("id"),
-            F.lit(table == register).alias("registered"),
-        )
-        for table, columns in ID_COLUMNS[series].items()
-    )
+
+    def ids_in(table: str, columns: list[str]) -> DataFrame:
+        rows = ledger[table]
+        if table == "trade":
+            # Plain maxima, which a session with aggregate pushdown takes from the files' footers.
+            rows = rows.agg(*[F.max(column).alias(column) for column in columns])
+        registered = F.lit(table == register).alias("registered")
+        return rows.select(F.greatest(F.lit(None), *columns).alias("id"), registered)
+
+    ids = union_all(ids_in(table, columns) for table, columns in ID_COLUMNS[series].items())
     return ids.agg(
         F.lit(series).alias("key_name"),
         F.max(F.when(F.col("registered"), F.col("id"))).alias("max_id"),

@@ -107,11 +107,10 @@ def _create_stocks(
     registered: DataFrame, as_of: datetime, ledger: Ledger, requests: DataFrame
 ) -> ChangeSet:
     requests = distinct_requests(requests, "kind", *stocks.STOCK_ARGUMENTS)
-    checked = stocks.check_stock_requests(ledger, _with_company_then(ledger, registered, requests))
     declares = F.col("kind") == "declare_stock"
     change = stocks.create_stocks(
         ledger,
-        checked,
+        _with_company_then(ledger, registered, requests),
         stocks.stock_status(skipped=declares & stocks.has_stock()),
         F.when(declares, moment(as_of)).otherwise(moment(midnight(as_of))),
     )

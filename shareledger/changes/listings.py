@@ -24,6 +24,7 @@ from shareledger.functions.times import midnight, moment
 from shareledger.plans.positions import issuers
 from shareledger.plans.selections import LISTING_KEY
 from shareledger.sources.ledger import Ledger
+from shareledger.sources.scratch import materialize
 
 PRICED_ARGUMENTS = ["company_name", "exchange_name", "stock_symbol", "price"]
 CONVERTED_ARGUMENTS = [*LISTING_KEY, "stock_symbol"]
@@ -100,9 +101,8 @@ def propose_converted(
 def create_listings(ledger: Ledger, proposed: DataFrame) -> ChangeSet:
     """Create the first faultless proposal for each stock and exchange that is not listed yet."""
     listed = ledger.stock_listing.select(*LISTING_KEY, F.lit(True).alias("listed"))
-    checked = mark_preceded(
-        proposed.join(listed, LISTING_KEY, "left"), LISTING_KEY, valid=F.col("fault").isNull()
-    )
+    proposed = materialize(proposed.join(listed, LISTING_KEY, "left"))
+    checked = mark_preceded(proposed, LISTING_KEY, valid=F.col("fault").isNull())
     repeated = F.when(F.col("listed") | F.col("preceded"), DUPLICATE)
     outcomes = settle(
         checked.withColumn("status", F.coalesce(repeated, "fault", F.lit(APPLIED))), _LISTING

@@ -14,7 +14,7 @@ from shareledger.operators.joins import join_summary
 from shareledger.operators.keys import assign_keys
 from shareledger.sources.ledger import Ledger
 from shareledger.sources.schemas import REQUEST_SCHEMA
-from shareledger.sources.scratch import materialize, materialize_counting
+from shareledger.sources.scratch import materialize
 
 # The statuses of a request. All but the first two are reasons for rejecting it.
 APPLIED = "applied"
@@ -69,7 +69,7 @@ def look_up(requests: DataFrame, table: DataFrame, on: Sequence[str], matches: s
 def mark_preceded(requests: DataFrame, target: Sequence[str], valid: Column) -> DataFrame:
     """Add `preceded`: whether a `valid` request with a lower id aims at the same `target`.
 
-    A target with a null in it is nobody's.
+    A target with a null in it is nobody's. `requests` are read twice.
     """
     firsts = requests.filter(valid).groupBy(*target).agg(F.min("request_id").alias("first_claim"))
     preceded = (F.col("first_claim") < F.col("request_id")).eqNullSafe(True)
@@ -83,16 +83,17 @@ def settle(
     new_id: str | None = None,
     after: int = 0,
     always: Sequence[str] = (),
+    row_count: int | None = None,
 ) -> DataFrame:
     """Fix the outcome of each request: its id, its `status` and its `details`.
 
     The details are null unless the request was applied, except for those named in `always`.
     Applied requests get consecutive ids in column `new_id`, in request order, from `after + 1`.
-    The outcomes are computed once, as they go on to feed several tables.
+    The outcomes are computed once, as they go on to feed several tables. A known `row_count` saves
+    counting the requests.
     """
     if new_id:
-        stored, count = materialize_counting(decided)
-        decided = assign_keys(stored, ["request_id"], after, new_id, is_applied(), count)
+        decided = assign_keys(decided, ["request_id"], after, new_id, is_applied(), row_count)
     shown = [
         name if name in always else F.when(is_applied(), F.col(name)).alias(name)
         for name in details

@@ -25,6 +25,7 @@ from shareledger.changes.requests import (
 )
 from shareledger.functions.times import midnight, moment
 from shareledger.sources.ledger import Ledger
+from shareledger.sources.scratch import materialize_counting
 
 STOCK_ARGUMENTS = ["company_name", "authorized", "price", "currency_name"]
 # The columns of `company` that a new stock sets.
@@ -33,15 +34,14 @@ STOCK_TERMS = ["stock_id", "starting_price", "currency_id"]
 
 def assign_stock(ledger: Ledger, requests: DataFrame, as_of: datetime) -> ChangeSet:
     """Give each named company a new stock, replacing any it had, authorized from midnight."""
-    checked = check_stock_requests(ledger, _with_company(ledger, requests))
     status = stock_status(duplicate=F.col("preceded"))
-    return create_stocks(ledger, checked, status, moment(midnight(as_of)))
+    return create_stocks(ledger, _with_company(ledger, requests), status, moment(midnight(as_of)))
 
 
 def declare_stock(ledger: Ledger, requests: DataFrame, as_of: datetime) -> ChangeSet:
     """Give each named company its first stock, authorized from `as_of`; skip those with one."""
-    checked = check_stock_requests(ledger, _with_company(ledger, requests))
-    return create_stocks(ledger, checked, stock_status(skipped=has_stock()), moment(as_of))
+    status = stock_status(skipped=has_stock())
+    return create_stocks(ledger, _with_company(ledger, requests), status, moment(as_of))
 
 
 def look_up_company(ledger: Ledger, requests: DataFrame) -> DataFrame:
@@ -54,13 +54,6 @@ def _with_company(ledger: Ledger, requests: DataFrame) -> DataFrame:
     return look_up_company(ledger, distinct_requests(requests, *STOCK_ARGUMENTS))
 
 
-def check_stock_requests(ledger: Ledger, with_company: DataFrame) -> DataFrame:
-    """Look up each request's currency, and whether an earlier valid one has the same company."""
-    currencies = ledger.currency.select(F.col("name").alias("currency_name"), "currency_id")
-    requests = look_up(with_company, currencies, ["currency_name"], "currencies")
-    return mark_preceded(requests, ["company_id"], valid=F.col("currencies") <= 1)
-
-
 def has_stock() -> Column:
     """Whether a checked request's company has a stock by the time the request takes effect."""
     return F.col("stock_id").isNotNull() | F.col("preceded")
@@ -79,14 +72,23 @@ def stock_status(skipped: Column | bool = False, duplicate: Column | bool = Fals
 
 
 def create_stocks(
-    ledger: Ledger, checked: DataFrame, status: Column, time_start: Column
+    ledger: Ledger, with_company: DataFrame, status: Column, time_start: Column
 ) -> ChangeSet:
-    """Create and authorize a stock per applied request. Each company keeps its last one."""
+    """Create and authorize a stock per applied request. Each company keeps its last one.
+
+    `status` can use the number of `currencies` of the name, and whether the request is `preceded`
+    by a valid one for the same company.
+    """
+    currencies = ledger.currency.select(F.col("name").alias("currency_name"), "currency_id")
+    requests, count = materialize_counting(
+        look_up(with_company, currencies, ["currency_name"], "currencies")
+    )
+    checked = mark_preceded(requests, ["company_id"], valid=F.col("currencies") <= 1)
     decided = checked.withColumns(
         {"status": status, "time_start": time_start, "starting_price": F.col("price")}
     ).drop("stock_id")
     details = ["company_id", *STOCK_TERMS, "authorized", "time_start"]
-    outcomes = settle(decided, details, "stock_id", highest_id(ledger, "stock_id"))
+    outcomes = settle(decided, details, "stock_id", highest_id(ledger, "stock_id"), row_count=count)
     created = outcomes.filter(is_applied())
     last = created.groupBy("company_id").agg(
         F.max_by(F.struct(*STOCK_TERMS), "request_id").alias("new")
