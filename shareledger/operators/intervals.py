@@ -65,9 +65,8 @@ def _pages(
         asking.select(*keys, "_period", F.lit(True).alias("_asked")).distinct(),
     ]
     # A partition has a row per period, however busy its key.
-    earlier = Window.partitionBy(*keys).orderBy("_period").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    in_time = Window.partitionBy(*keys).orderBy("_period")
+    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
     closing = F.try_element_at("_changes", F.lit(-1))
     return (
         union_all(entries)

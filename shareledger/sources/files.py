@@ -7,6 +7,7 @@ from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shareledger.session import concurrently
@@ -90,21 +91,22 @@ class ScratchFolder(Location):
 
 
 class DataFile(NamedTuple):
-    """A file's `path` for opening it, its `uri` as Spark's readers report it, and its size."""
+    """A file's `path` for opening it, its `uri` as Spark's readers report it, and its state."""
 
     path: str
     uri: str
     size: int
+    modified: int
 
 
 def list_files(spark: SparkSession, paths: Sequence[str]) -> list[DataFile]:
     """The data files among and in `paths`, in the order of `paths` and then by name."""
     if not paths:
         return []
-    listing = spark.read.format("binaryFile").load(list(paths))
-    files = [
-        DataFile(*row) for row in listing.select("path", "_metadata.file_path", "length").collect()
-    ]
+    listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True).select(
+        "path", "_metadata.file_path", "length", F.unix_millis("modificationTime")
+    )
+    files = [DataFile(*row) for row in listing.collect()]
     place = {path: number for number, path in enumerate(paths)}
     return sorted(files, key=lambda f: (place.get(f.path.rpartition("/")[0], 0), f.path))
 

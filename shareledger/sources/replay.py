@@ -7,17 +7,22 @@ some ranges of rows in the table's own files, and a note is joined to the rows t
 
 import json
 import math
+import re
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shareledger.operators.joins import union_all
 from shareledger.sources.files import DataFile, Location, list_files
 from shareledger.sources.ledger import table_paths
 from shareledger.sources.schemas import SCHEMAS
 from shareledger.sources.store import Store
 
+_PARTITIONED_PATH = re.compile(r"(?P<base>.+?)(/[^/=]+=[^/]*)+/[^/]+")
+
 
 class TableReplaced(ValueError):
     """Rows that a stream has taken in are no longer part of their table."""
@@ -69,8 +74,22 @@ def _row_counts(spark: SparkSession, table: str, files: list[DataFile]) -> dict[
     """The rows of each file, for which Spark reads no more than its footer."""
     if not files:
         return {}
-    rows = spark.read.schema(SCHEMAS[table]).parquet(*[file.path for file in files])
-    return dict(rows.select("_metadata.file_path").groupBy("file_path").count().collect())
+    return dict(_rows_in(spark, table, files).groupBy("file_path").count().collect())
+
+
+def _rows_in(spark: SparkSession, table: str, files: list[DataFile]) -> DataFrame:
+    """The files' rows, with their `file_path` and `row_index` and the columns that paths hold."""
+    by_base = defaultdict(list)
+    for file in files:
+        partitioned = _PARTITIONED_PATH.fullmatch(file.path)
+        by_base[partitioned and partitioned["base"]].append(file.path)
+    return union_all(
+        spark.read.schema(SCHEMAS[table])
+        .options(**({"basePath": base} if base else {}))
+        .parquet(*paths)
+        .select(*SCHEMAS[table].names, "_metadata.file_path", "_metadata.row_index")
+        for base, paths in by_base.items()
+    )
 
 
 def _cut(ranges: list[_Range], batch_rows: int) -> Iterator[list[_Range]]:
@@ -89,10 +108,12 @@ def _cut(ranges: list[_Range], batch_rows: int) -> Iterator[list[_Range]]:
 def _stream(
     spark: SparkSession, table: str, folder: Location, number: int, ranges: list[_Range]
 ) -> DataFrame:
-    rows = spark.read.schema(SCHEMAS[table]).parquet(*[part.file.path for part in ranges])
+    rows = _rows_in(spark, table, [part.file for part in ranges])
     for part in ranges:
         if (part.start, part.end) != (0, part.rows):
-            inside = F.col("_metadata.row_index").between(part.start, part.end - 1)
-            rows = rows.filter(inside | (F.col("_metadata.file_path") != part.file.uri))
-    notes = spark.readStream.schema("delivery int").json(str(folder))
-    return notes.join(rows.withColumn("delivery", F.lit(number)), "delivery").drop("delivery")
+            inside = F.col("row_index").between(part.start, part.end - 1)
+            rows = rows.filter(inside | (F.col("file_path") != part.file.uri))
+    # A batch has one note of one row, so the table's rows need not move.
+    notes = F.broadcast(spark.readStream.schema("delivery int").json(str(folder)))
+    delivered = notes.join(rows.withColumn("delivery", F.lit(number)), "delivery")
+    return delivered.select(*SCHEMAS[table].names)

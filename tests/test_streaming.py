@@ -136,6 +136,12 @@ def test_stream_resumes_over_a_table_that_has_grown(
     assert len(list(out_dir.glob("checkpoints/*/commits/[0-9]*"))) == 3
 
 
+def test_columns_that_partition_a_table_are_streamed_too(spark, example, tmp_path):
+    example.trade.write.partitionBy("stock_ex_id").parquet(str(tmp_path / "trade.parquet"))
+    notices = streams.stream_block_trades(spark, write_ledger(tmp_path, **WORKED_EXAMPLE))
+    assert rows_of(notices, "trade_id") == [(2,), (3,)]
+
+
 def test_table_is_streamed_where_it_lies_and_may_not_be_replaced(spark, example, tmp_path):
     folder, notes = write_ledger(tmp_path / "ledger", **WORKED_EXAMPLE), tmp_path / "notes"
     batches = replay_table(spark, folder, "trade", notes, 3)
