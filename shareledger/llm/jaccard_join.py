@@ -5,37 +5,28 @@ no task, and in hundreds of dimensions it would rule out too little, so Spark fi
 sets have to meet in a tree. None of these steps loses a link:
 
 1. Documents with equal sets are copies, and one stands for all.
-2. A shingle that only one set has is in no overlap, so only its count is kept. Sets that then look
-   alike, as pages of one template do, become one point. Those with too few shared shingles drop
-   out.
+2. A shingle that only one set has is in no overlap, so only its count is kept. Sets with too few
+   shared shingles drop out.
 3. With all shingles ordered by frequency, two linked sets have one of their rarest in common. A set
-   goes to a block for each of those shingles, and shingles with the same first holder share a
-   block.
-4. A large block is cut into tiles of bounded size, and a task searches one tile's tree with
-   another.
+   goes to a block for each of those, and shingles with the same first holder share a block.
+4. A large block is cut into tiles of bounded size, and a task searches a tile's tree with another.
 
-The work is near linear, but for a group of distinct near copies, whose links are all counted. Even
-there, a task returns a row per set and not per link.
+For components, a crowd of near copies takes near linear work. Counting or listing its links can't.
 """
 
-from collections.abc import Callable
 from functools import cached_property
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shareledger.llm import shingles, tile_join
-from shareledger.llm.count_tree import reaches
-from shareledger.llm.frames import attach, lookup_table, prepare, unused_name, whole_text
+from shareledger.llm import shingles
+from shareledger.llm.block_search import BlockSearch
+from shareledger.llm.frames import attach, prepare, unused_name, whole_text
 from shareledger.operators.graphs import connected_components
 from shareledger.operators.joins import join_summary
 from shareledger.session import freeing_shuffle_files
 from shareledger.sources.scratch import materialize, materialize_measuring
 
-# What a set adds to the load of a tile besides its shingles, which bounds the sets in a tile.
-_SET_OVERHEAD = 512
-
 
 class JaccardJoin:
     """Links the documents whose sets of `width`-word shingles are at least `percent` alike.
@@ -81,24 +72,29 @@ class JaccardJoin:
         )
         self._total_shingles = sums["shingles"] or 0
 
-    def components(self) -> DataFrame:
-        """Per document: `id`, `n_shingles`, `component_id` and `n_links`.
+    def components(self, count_links: bool = False) -> DataFrame:
+        """Per document: its `id`, `n_shingles` and `component_id`, the lowest id that links reach.
 
-        The component's id is the lowest one reachable by links. `n_links` counts the other
-        documents that this one links with directly, copies included.
+        `count_links` adds `n_links`: the other documents, copies too, that it links with directly.
         """
-        return self._rows.join(self._linked_sets, "fingerprint", "left").select(
-            "key.id",
+        rows = self._rows.join(self._leaders, "fingerprint", "left")
+        columns = [
+            F.col("key.id"),
             F.col("size").alias("n_shingles"),
             F.coalesce("leader.id", "key.id").alias("component_id"),
-            F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        )
+        ]
+        if count_links:
+            links = F.col("copies") - 1 + F.coalesce("linked", F.lit(0))
+            counted = self._sets.join(self._search.link_counts(), "holder", "left")
+            rows = rows.join(counted.select("fingerprint", links.alias("n")), "fingerprint", "left")
+            columns.append(F.coalesce("n", F.lit(0)).alias("n_links"))
+        return rows.select(*columns)
 
     def one_of_each(self) -> DataFrame:
         """Of each component, one row with the lowest id, with its columns unchanged."""
         documents, leads = self._documents, unused_name(self._documents, "_leads")
         linked = (
-            self._rows.join(self._linked_sets, "fingerprint")
+            self._rows.join(self._leaders, "fingerprint")
             .groupBy("key", (F.col("key") == F.col("leader")).alias("value"))
             .count()
             .filter(~F.col("value") | (F.col("count") > 1))
@@ -117,13 +113,9 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """Each link between representatives: the lower `id`, `other_id`, `overlap` and `union`."""
-        links = self._search(
-            self._candidates, tile_join.list_links, "holder long, other long, overlap long"
-        )
         ends = self._sets.select("holder", F.struct("key.id", "size"))
-        links = links.join(ends.toDF("holder", "a"), "holder").join(
-            ends.toDF("other", "b"), "other"
-        )
+        links = self._search.pairs().join(ends.toDF("holder", "a"), "holder")
+        links = links.join(ends.toDF("other", "b"), "other")
         return links.select(
             F.least("a", "b").id.alias("id"),
             F.greatest("a", "b").id.alias("other_id"),
@@ -132,8 +124,8 @@ class JaccardJoin:
         )
 
     @cached_property
-    def _candidates(self) -> DataFrame:
-        """The sets that may have a link, with their shared `shingles`, `blocks` and `point`."""
+    def _search(self) -> BlockSearch:
+        """Over the sets that may have a link, each with its shared `shingles` and its `blocks`."""
         holders = self._sets.select("key", F.col("holder").alias("value"))
         texts = self._documents.select(self._key.alias("key"), self._text.alias("text"))
         texts = attach(texts, F.col("key"), holders, "holder").dropna(subset=["holder"])
@@ -145,100 +137,43 @@ class JaccardJoin:
         )
         # A set, because a repeated row sends its shingles twice.
         held = F.collect_set(F.struct("frequency", "shingle", "first_holder"))
-        least_overlap = F.expr(f"(size * {self._percent} + 99) div 100")
-        # An overlap that large can't leave out all of this many shingles.
-        rarest = (F.size("held") - least_overlap + 1).cast("int")
         candidates = (
             shared.groupBy("holder")
             .agg(F.sort_array(held).alias("held"))
             .join(self._sets.select("holder", "size", "copies"), "holder")
-            .filter(rarest > 0)
+            .filter(F.size("held").cast("long") * 100 >= F.col("size") * self._percent)
             .select(
                 "holder",
                 "size",
-                F.col("copies").alias("documents"),
+                "copies",
                 F.col("held.shingle").alias("shingles"),
-                F.array_distinct(F.slice("held.first_holder", 1, rarest)).alias("blocks"),
+                _blocks(self._percent, 100).alias("blocks"),
+                # The overlap with a set that is no smaller has to be larger still.
+                F.size(_blocks(2 * self._percent, 100 + self._percent)).alias("leading_blocks"),
             )
         )
-        digest = [F.xxhash64(F.lit(half), "size", "shingles").alias(half) for half in ("a", "b")]
         with freeing_shuffle_files(self._documents.sparkSession):
-            return materialize(candidates.withColumn("point", F.struct(*digest)))
+            return BlockSearch(materialize(candidates), self._percent, self._tile_shingles)
 
     @cached_property
-    def _linked_sets(self) -> DataFrame:
-        """Per `fingerprint` with links or copies: `n_links`, and its component's `leader`."""
-        size, shared = F.col("size"), F.size("shingles").cast("long")
-        twins = self._candidates.groupBy("point").agg(
-            F.min("holder").alias("point_holder"),
-            F.sum("documents").alias("point_documents"),
-            F.bool_or(reaches(self._percent, shared, size, size)).alias("twins_link"),
-        )
-        placed = materialize(
-            join_summary(self._candidates.select("holder", "point"), twins, "point")
-        )
-        standing = placed.filter(F.col("holder") == F.col("point_holder")).select(
-            "holder", F.col("point_documents").alias("documents")
-        )
-        found = materialize(
-            self._search(
-                self._candidates.drop("documents").join(lookup_table(standing), "holder"),
-                tile_join.summarize_links,
-                "holder long, root long, documents long",
-            )
-        )
-        labels = connected_components(found.selectExpr("holder AS source", "root AS target"))
-        outside = (
-            found.groupBy(F.col("holder").alias("node"))
-            .agg(F.sum("documents").alias("outside"))
-            .join(labels, "node")
-            .select(F.col("node").alias("point_holder"), "component", "outside")
-        )
-        twins_link = F.col("twins_link")
-        inside = F.when(twins_link, F.col("point_documents")).otherwise(F.col("copies")) - 1
-        component = F.coalesce("component", F.when(twins_link, F.col("point_holder")), "holder")
-        linked = materialize(
-            self._sets.join(join_summary(placed, outside, "point_holder", "left"), "holder", "left")
-            .select(
-                "fingerprint",
-                "key",
-                component.alias("component"),
-                (inside + F.coalesce("outside", F.lit(0))).alias("n_links"),
-            )
-            .filter(F.col("n_links") > 0)
-        )
-        leaders = linked.groupBy("component").agg(
-            F.min(F.struct(*_seniority())).key.alias("leader")
-        )
-        return join_summary(linked, leaders, "component").select("fingerprint", "n_links", "leader")
-
-    def _search(self, sets: DataFrame, join_tiles: Callable, schema: str) -> DataFrame:
-        """Run `join_tiles` on each tile of each block, and on each two tiles of a block."""
-        members = sets.select("*", F.explode("blocks").alias("block"))
-        load = F.sum(F.size("shingles") + _SET_OVERHEAD)
-        blocks = (
-            members.groupBy("block")
-            .agg(F.count("*").alias("sets"), F.ceil(load / self._tile_shingles).alias("tiles"))
-            .filter(F.col("sets") > 1)
-            .select("block", F.least("sets", "tiles").alias("tiles"))
-        )
-        tiled = members.join(lookup_table(blocks), "block").select(
-            "block",
-            "holder",
-            "size",
-            "documents",
-            "shingles",
-            F.filter("blocks", lambda block: block < F.col("block")).alias("earlier_blocks"),
-            F.pmod(F.xxhash64("holder"), "tiles").alias("tile"),
-            F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other_tile"),
-        )
-        percent = self._percent
-
-        def run(task: tuple, rows: pa.Table) -> pa.Table:
-            return join_tiles(rows, task[1] == task[2], percent)
-
-        ends = {"low": F.least("tile", "other_tile"), "high": F.greatest("tile", "other_tile")}
-        return tiled.withColumns(ends).groupBy("block", "low", "high").applyInArrow(run, schema)
+    def _leaders(self) -> DataFrame:
+        """Per `fingerprint` with links or copies, the key of its component's `leader`."""
+        labels = connected_components(self._search.connections().toDF("source", "target"))
+        grouped = materialize(
+            self._sets.join(labels, F.col("holder") == F.col("node"), "left")
+            .filter(F.col("node").isNotNull() | (F.col("copies") > 1))
+            .select("fingerprint", "key", F.coalesce("component", "holder").alias("component"))
+        )
+        leader = F.min(F.struct(*_seniority())).key.alias("leader")
+        led = join_summary(grouped, grouped.groupBy("component").agg(leader), "component")
+        return led.select("fingerprint", "leader")
+
+
+def _blocks(numerator: int, denominator: int) -> Column:
+    """The blocks of so many of a set's rarest shingles that an overlap of this share has one."""
+    least_overlap = F.expr(f"(size * {numerator} + {denominator - 1}) div {denominator}")
+    rarest = F.greatest(F.size("held") - least_overlap + 1, F.lit(0)).cast("int")
+    return F.array_distinct(F.slice("held.first_holder", 1, rarest))
 
 
 def _seniority() -> list[Column]:

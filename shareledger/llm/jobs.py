@@ -45,7 +45,7 @@ def nearest_neighbours(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Each document's group of exact and near copies, and the number that it resembles directly."""
+    """Each document's group of exact and near copies, named by its lowest id."""
     join = JaccardJoin(read_table(spark, corpus_dir, "documents"))
     return join.components().withColumnRenamed("id", "doc_id")
 

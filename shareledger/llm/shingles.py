@@ -127,6 +127,7 @@ def _deal(
     width: int, buckets: int, hot: Broadcast, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        batch = batch.take(np.unique(batch["holder"].to_numpy(), return_index=True)[1])
         sets = shingle_sets(batch["text"], width)
         holders = np.repeat(batch["holder"].to_numpy(), sets.lengths)
         salted = sets.values + holders * (hot.value.find(sets.values) >= 0)

@@ -1,6 +1,6 @@
-"""The links within one tile of sets, or between two: what a task of the Jaccard join does."""
+"""The links within a tile of sets and between two: what one task of the Jaccard join does."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -8,52 +8,85 @@ import pyarrow as pa
 from shareledger.llm.arrays import Lists, dense_codes, offsets_of, opens_run, ranges
 from shareledger.llm.count_tree import CountTree, count_vectors, reaches
 
-
-def list_links(members: pa.Table, one_tile: bool, percent: int) -> pa.Table:
-    """A row per link: the `holder`, the `other` and their `overlap`."""
-    members = members.sort_by("tile")
-    holders = members["holder"].to_numpy()
-    found = [np.empty((3, 0), np.int64)]
-    for left, right, overlap in _links(members, one_tile, percent):
-        found.append(np.stack([holders[left], holders[right], overlap]))
-    return pa.table(list(np.concatenate(found, axis=1)), ["holder", "other", "overlap"])
-
-
-def summarize_links(members: pa.Table, one_tile: bool, percent: int) -> pa.Table:
-    """A row per linked `holder`: the `root` of its component here, and the `documents` it links to.
-
-    That is all that components and link counts need, and it doesn't grow with the number of links.
-    """
-    members = members.sort_by([("tile", "ascending"), ("holder", "ascending")])
-    holders, documents = members["holder"].to_numpy(), members["documents"].to_numpy()
-    roots, linked = np.arange(len(holders)), np.zeros(len(holders), np.int64)
-    for left, right, _ in _links(members, one_tile, percent):
-        np.add.at(linked, left, documents[right])
-        np.add.at(linked, right, documents[left])
-        roots = _unite(roots, left, right)
-    lowest = holders.copy()
-    np.minimum.at(lowest, roots, holders)
-    summary = pa.table({"holder": holders, "root": lowest[roots], "documents": linked})
-    return summary.filter(linked > 0)
-
-
-def _links(
-    members: pa.Table, one_tile: bool, percent: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Batches of linked rows of `members`, which are sorted by tile, with their overlaps."""
-    tile, sizes = members["tile"].to_numpy(), members["size"].to_numpy()
-    if not one_tile and tile[0] == tile[-1]:
-        return
-    shingles = Lists.of(members["shingles"])
-    tree = CountTree.over(np.flatnonzero(tile == tile[-1]), count_vectors(shingles), sizes)
-    shingles, earlier = _renumbered(shingles), _renumbered(Lists.of(members["earlier_blocks"]))
-    for left, right in tree.search(np.flatnonzero(tile == tile[0]), percent):
-        # Two sets may meet in several blocks, and count as linked in the first only.
-        first_meeting = _overlaps(earlier, left, right) == 0
-        left, right = left[first_meeting], right[first_meeting]
-        overlap = _overlaps(shingles, left, right)
-        linked = reaches(percent, overlap, sizes[left], sizes[right])
-        yield left[linked], right[linked], overlap[linked]
+_Pairs = tuple[np.ndarray, np.ndarray]
+
+
+class Tiles:
+    """The members of one `tile` of a block, or of two. Each is the set of some `holder`."""
+
+    def __init__(self, members: pa.Table, percent: int):
+        self._members = members.sort_by([("tile", "ascending"), ("holder", "ascending")])
+        self._percent = percent
+        tile, self._holders, self._sizes = (
+            self._members[name].to_numpy() for name in ("tile", "holder", "size")
+        )
+        self._first, self._second = (np.flatnonzero(tile == tile[end]) for end in (0, -1))
+        shingles = Lists.of(self._members["shingles"])
+        self._counts, self._shingles = count_vectors(shingles), _renumbered(shingles)
+        self._roots = np.arange(len(tile))
+
+    def pairs(self) -> pa.Table:
+        """A row per link: the `holder`, the `other` and their `overlap`."""
+        found = [np.empty((3, 0), np.int64)]
+        for (left, right), overlap in self._links_of_this_block():
+            found.append(np.stack([self._holders[left], self._holders[right], overlap]))
+        return pa.table(list(np.concatenate(found, axis=1)), ["holder", "other", "overlap"])
+
+    def link_counts(self) -> pa.Table:
+        """A row per linked `holder`, with the `copies` of all the sets that it links with."""
+        copies, linked = self._members["copies"].to_numpy(), np.zeros_like(self._holders)
+        for (left, right), _ in self._links_of_this_block():
+            np.add.at(linked, left, copies[right])
+            np.add.at(linked, right, copies[left])
+        return pa.table({"holder": self._holders, "copies": linked}).filter(linked > 0)
+
+    def components(self) -> pa.Table:
+        """Each `holder` with the `root` of its component under the links from tile to tile."""
+        self._connect(self._first, self._second)
+        return self._with_roots().filter(self._holders != self._holders[self._roots])
+
+    def components_around_core(self) -> pa.Table:
+        """`components` under all links, and who is `in_core`: connected to tile 0's largest one.
+
+        That component depends on tile 0 alone, so the core is connected across tasks as well.
+        """
+        self._connect(self._first, self._first)
+        core = np.bincount(self._roots).argmax()
+        if self._second[0]:
+            self._connect(self._first, self._second)
+            self._connect(self._second, self._second)
+        has_first_tile = self._members["tile"][0].as_py() == 0
+        in_core = pa.array((self._roots == self._roots[core]) & has_first_tile)
+        found = self._with_roots().append_column("block", self._members["block"])
+        linked = np.bincount(self._roots)[self._roots] > 1
+        return found.append_column("in_core", in_core).filter(linked)
+
+    def _with_roots(self) -> pa.Table:
+        return pa.table({"holder": self._holders, "root": self._holders[self._roots]})
+
+    def _connect(self, probes: np.ndarray, indexed: np.ndarray) -> None:
+        def apart(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            return self._roots[left] != self._roots[right]
+
+        for pairs, _ in self._links(probes, indexed, apart):
+            self._roots = _unite(self._roots, *pairs)
+
+    def _links_of_this_block(self) -> Iterator[tuple[_Pairs, np.ndarray]]:
+        """Two sets may meet in several blocks, and their link belongs to the first."""
+        earlier = _renumbered(Lists.of(self._members["earlier_blocks"]))
+        return self._links(self._first, self._second, lambda *pair: _overlaps(earlier, *pair) == 0)
+
+    def _links(
+        self, probes: np.ndarray, indexed: np.ndarray, wanted: Callable[..., np.ndarray]
+    ) -> Iterator[tuple[_Pairs, np.ndarray]]:
+        """Batches of the `wanted` pairs that survive the tree and prove linked, with overlaps."""
+        tree = CountTree.over(indexed, self._counts, self._sizes)
+        for left, right in tree.search(probes, self._percent):
+            chosen = wanted(left, right)
+            left, right = left[chosen], right[chosen]
+            overlap = _overlaps(self._shingles, left, right)
+            linked = reaches(self._percent, overlap, self._sizes[left], self._sizes[right])
+            yield (left[linked], right[linked]), overlap[linked]
 
 
 def _renumbered(sets: Lists) -> Lists:
@@ -76,7 +109,7 @@ def _overlaps(sets: Lists, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The root of each node once these links have joined their components."""
+    """The lowest node of each node's component, once these links have joined some."""
     while (apart := roots[left] != roots[right]).any():
         left, right = roots[left[apart]], roots[right[apart]]
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))

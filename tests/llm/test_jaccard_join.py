@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shareledger.llm import jobs
+from shareledger.llm.block_search import BlockSearch
 from shareledger.llm.count_tree import CountTree, count_vectors
 from shareledger.llm.jaccard_join import JaccardJoin
 from shareledger.llm.shingles import shingle_sets
@@ -76,7 +77,7 @@ def join(spark, rows):
 
 
 def test_components_and_link_counts(join, rows):
-    assert rows_of(join.components()) == brute_force(rows)
+    assert rows_of(join.components(count_links=True)) == brute_force(rows)
 
 
 def test_pairs_between_representatives(join, rows):
@@ -95,14 +96,14 @@ def test_one_of_each(join, rows):
 
 def test_small_tiles_and_shuffled_lookups_change_nothing(spark, rows, no_broadcasts):
     tiled = JaccardJoin(documents(spark, rows), tile_shingles=15_000)
-    assert rows_of(tiled.components()) == brute_force(rows)
+    assert rows_of(tiled.components(count_links=True)) == brute_force(rows)
 
 
 def test_sets_from_a_tiny_vocabulary_with_many_exact_ties(spark):
     random = Random(2)
     texts = [" ".join(random.sample("abcdefghijklmn", random.randint(1, 9))) for _ in range(150)]
-    found = JaccardJoin(documents(spark, enumerate(texts)), width=1, percent=60).components()
-    assert rows_of(found) == brute_force(enumerate(texts), 1, 60)
+    join = JaccardJoin(documents(spark, enumerate(texts)), width=1, percent=60, tile_shingles=2000)
+    assert rows_of(join.components(count_links=True)) == brute_force(enumerate(texts), 1, 60)
 
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
@@ -111,7 +112,7 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     names = ["key", "holder", "size", "set", "_leads", "value", "id"]
     clashing = documents(spark, given).withColumns({name: F.lit(0) for name in names})
     join = JaccardJoin(clashing)
-    assert rows_of(join.components()) == [
+    assert rows_of(join.components(count_links=True)) == [
         *[(5, 1, 5, 0), (5, 3, 5, 2), (5, 3, 5, 2), (7, 0, 7, 0), (7, 0, 7, 0)],
         *[(None, 2, None, 0), (None, 4, 5, 2)],
     ]
@@ -126,6 +127,18 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     ]
 
 
+def test_crowds_of_near_copies_and_of_near_misses_are_not_paired_off(spark, monkeypatch):
+    random, dealt, run = Random(4), [], BlockSearch._run
+    base, passage = prose(random, 150), prose(random, 84)
+    texts = [edited(random, base, 2) for _ in range(3000)]
+    texts += [f"{passage} {prose(random, 22)}" for _ in range(3000)]
+    monkeypatch.setattr(BlockSearch, "_run", lambda *a: dealt.append(a[1].count()) or run(*a))
+    found = JaccardJoin(documents(spark, enumerate(texts)), tile_shingles=40_000).components()
+    assert rows_of(found, "id", "component_id") == [(n, n * (n >= 3000)) for n in range(6000)]
+    # Meeting every tile of its crowd would send each text to about fifty tasks.
+    assert len(dealt) == 2 and sum(dealt) < 6 * len(texts)
+
+
 def test_no_rows(spark):
     join = JaccardJoin(documents(spark, []))
     assert join.components().isEmpty() and join.one_of_each().isEmpty()
@@ -144,4 +157,4 @@ def test_the_tree_keeps_every_link_and_rules_out_nearly_all_else():
 def test_the_job_on_the_sample_corpus(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     given = rows_of(jobs.read_table(spark, folder, "documents"), "doc_id", "text")
-    assert rows_of(jobs.near_duplicates(spark, folder)) == brute_force(given)
+    assert rows_of(jobs.near_duplicates(spark, folder)) == [row[:3] for row in brute_force(given)]
