@@ -54,8 +54,9 @@ class Extractor:
 
     @classmethod
     @cache
-    def for_common_layouts(cls) -> "Extractor":
-        return cls.train(labelled_pages(_TRAINING_PAGES))
+    def for_common_layouts(cls, training_rows: int = _TRAINING_PAGES) -> "Extractor":
+        """`train` on that many generated pages, which gives the same model every time."""
+        return cls.train(labelled_pages(training_rows))
 
     def main_text(self, html: Column | str) -> Column:
         def extract_batch(pages: pa.Array) -> pa.Array:

@@ -30,14 +30,8 @@ class _View:
         # ancestor that is more than a bare box around it.
         only_child = self.is_text & (self.children[forest.parent] == 1)
         self.element = np.where(only_child, forest.parent, self.index)
-        bare = (self.children == 1) & self._is(Kind.BOX) & ~self._hinted(
-            Hint.CONTENT | Hint.FURNITURE
-        )
-        outward = np.where(bare & (forest.below(self.is_text) == 1), forest.parent, self.index)
-        while (outward != outward[outward]).any():
-            outward = outward[outward]
         self.container = forest.parent[self.element]
-        self.group = outward[self.container]
+        self.group = self._beyond_bare_boxes()[self.container]
 
         self.chars, self.blocks = forest.below(forest.chars), forest.below(self.is_text)
         self.link_density = _ratio(forest.below(forest.link_chars), self.chars)
@@ -151,6 +145,14 @@ class _View:
             ]
         return features
 
+    def _beyond_bare_boxes(self) -> np.ndarray:
+        bare = self._is(Kind.BOX) & ~self._hinted(Hint.CONTENT | Hint.FURNITURE)
+        bare &= (self.children == 1) & (self.forest.below(self.is_text) == 1)
+        outward = np.where(bare, self.forest.parent, self.index)
+        while (outward != outward[outward]).any():
+            outward = outward[outward]
+        return outward
+
     def _best_per_page(self, scores: np.ndarray) -> np.ndarray:
         """For each node, the first node of its page with the highest score."""
         is_best = scores == np.maximum.reduceat(scores, self.roots)[self.page]

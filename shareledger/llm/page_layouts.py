@@ -55,9 +55,8 @@ class _Site:
             after = self._article() + after + self._some(0.45, self._comments)
         column += after
         sides = [self._sidebar() for _ in range(self.random.choice([0, 1, 1, 2]))]
-        top = self._some(0.75, self._masthead, self._menu) + self._some(
-            0.35, self._notice, self._advert
-        )
+        top = self._some(0.75, self._masthead, self._menu)
+        top += self._some(0.35, self._notice, self._advert)
         bottom = self._some(0.9, self._footer) + self._some(0.15, self._notice)
         if self._chance(0.12):
             cells = "".join(f"<td>{cell}</td>" for cell in self._shuffled([column, *sides]))

@@ -117,8 +117,8 @@ class PairMerger:
             following[starts] = beyond = following[absorbed]
             preceding[beyond] = starts
             tokens[starts], tokens[absorbed], pair_rank[absorbed] = rank, none, none
-            before = preceding[starts]
-            pair_rank[starts] = -1
+            # The mark keeps a new token that precedes another from being offered twice.
+            before, pair_rank[starts] = preceding[starts], -1
             offer(np.concatenate([starts, before[pair_rank[before] >= 0]]))
         kept = np.flatnonzero(tokens < none)
         return Lists(tokens[kept], kept.searchsorted(separators))
