@@ -58,18 +58,25 @@ class _Site:
         top = self._some(0.75, self._masthead, self._menu)
         top += self._some(0.35, self._notice, self._advert)
         bottom = self._some(0.9, self._footer) + self._some(0.15, self._notice)
-        if self._chance(0.12):
-            cells = "".join(f"<td>{cell}</td>" for cell in self._shuffled([column, *sides]))
-            middle = f"<tr>{cells}</tr>"
-            if self._chance(0.5):
-                return f"{top}<table>{middle}</table>{bottom}"
-            return f"<table><tr><td>{top}</td></tr>{middle}<tr><td>{bottom}</td></tr></table>"
+        if self._chance(0.16):
+            return self._table(top, [column, *sides], bottom)
         middle = "".join(self._shuffled([self._maybe_in("column", column, 0.55), *sides]))
         whole = self._maybe_in(
             "wrapper", top + self._maybe_in("wrapper", middle, 0.4) + bottom, 0.3
         )
         return f"<form>{whole}</form>" if self._chance(0.03) else whole
 
+    def _table(self, top: str, columns: list[str], bottom: str) -> str:
+        """A page laid out in cells, some of which may hold bare text."""
+        if self._chance(0.6):
+            top = self.random.choice([self._words(1, 5), self._link()])
+            bottom = self._prose(self.random.choice([3, 12]))
+            columns = [columns[0], self._links(), *[self._prose(12)] * self._chance(0.3)]
+        middle = "".join(f"<td>{cell}</td>" for cell in self._shuffled(columns))
+        if self._chance(0.3):
+            return f"{top}<table><tr>{middle}</tr></table>{bottom}"
+        return f"<table><tr><td>{top}<tr>{middle}<tr><td>{bottom}</table>"
+
     def _fragment(self) -> str:
         """Main text with little or nothing around it."""
         boxed = self._chance(0.3)
@@ -82,6 +89,9 @@ class _Site:
         if title and self._chance(0.2):
             byline = f'<div class="byline"{_OTHER}>{self._words(2, 6)} {self._link()}</div>'
             title = self._box("heading", title + byline * self._chance(0.5))
+        if self._chance(0.06):
+            rows = self._several(2, 9, lambda: f"<tr><td>{self._prose()}")
+            return f"{title}<table{_MAIN}>{rows}</table>"
         if self._chance(0.12):
             body = "<br><br>".join(self._prose() for _ in range(self.random.randint(1, 6)))
         elif self._chance(0.2):
