@@ -101,9 +101,10 @@ def split_adjusted_prices(ledger: Ledger) -> DataFrame:
 
     Splits leave posted prices as they were, so a history jumps at each. `later_factor` is the
     product of the factors of the stock's splits after the price's `time_start`, and `doubtful` says
-    that one of those may have been no split.
+    that it leaves out a later one that may have been no split.
     """
-    splits = materialize(past_splits(ledger)).withColumn("log_factor", F.log("factor"))
+    log_factor = F.when(F.col("doubtful"), 0.0).otherwise(F.log("factor"))
+    splits = materialize(past_splits(ledger)).withColumn("log_factor", log_factor)
     so_far = running(splits, ["stock_id"], ["split_time"], so_far=total(F.col("log_factor")))
     history = so_far.withColumns(
         {"time_start": F.col("split_time"), "time_end": F.lit(None).cast("timestamp_ntz")}

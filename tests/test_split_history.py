@@ -72,6 +72,8 @@ def test_an_issue_to_a_sole_holder_is_doubtful_and_one_to_some_holders_is_no_spl
         spark,
         company=[(500, "Acme", None, 50), (510, "Birch", None, 51)],
         shareholder=[(holder, "Direct_Holder") for holder in (2, 3, 4)],
+        stock_price=[(50, 1, 10, MARCH)],
         trade=[(n, s, day, 10, None, None, who, s * 10) for n, (s, day, who) in enumerate(issues)],
     )
     assert listed(past_splits(ledger)) == [(50, MAY, 2.0, 1, False, True)]
+    assert listed(split_adjusted_prices(ledger), "adjusted_price", "doubtful") == [(10.0, True)]
