@@ -1,5 +1,6 @@
 """Stored tables of which a batch reads and rewrites only the partitions that it touches."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,14 +11,15 @@ from shareledger.session import parallelism
 from shareledger.sources.files import read_parquet
 from shareledger.sources.store import PARTITION, Partitions, Store
 
-# Session setting: the key buckets of the tables in a new folder. A folder keeps its first number.
+# Session settings: the key buckets of the tables in a new folder, and the days in a partition of
+# those that have dates. A folder keeps the numbers that it began with.
 BUCKETS = "spark.shareledger.buckets"
-# By default a table has a bucket per task of a shuffle. A day has about this many times fewer rows.
-_DAYS = 256
+PARTITION_DAYS = "spark.shareledger.partitionDays"
+_DEFAULT_DAYS = 7
 
 
 class PartitionedTable:
-    """Plain Parquet in a `Store`, partitioned by a hash of `bucket_by` and by `day`, if given."""
+    """Plain Parquet in a `Store`, partitioned by a hash of `bucket_by` and any runs of `day`s."""
 
     def __init__(
         self,
@@ -28,11 +30,19 @@ class PartitionedTable:
         day: Column | None = None,
     ):
         self.store, self.name, self._schema = store, name, StructType.fromDDL(columns)
-        usual = parallelism(store.spark) if day is None else parallelism(store.spark) // _DAYS + 1
-        layout = "buckets" if day is None else "buckets per date"
-        store.commit(layout, notes={"buckets": int(store.spark.conf.get(BUCKETS, str(usual)))})
-        bucket = F.pmod(F.xxhash64(*bucket_by), F.lit(store.notes(layout)["buckets"]))
-        self._partition = F.concat_ws("_", *([] if day is None else [day]), bucket)
+        settings = store.spark.conf
+        days = int(settings.get(PARTITION_DAYS, str(_DEFAULT_DAYS)))
+        # By default a table, or a year of one with dates, has a partition per task of a shuffle.
+        usual = math.ceil(parallelism(store.spark) * (1 if day is None else days / 365))
+        commit = "layout" if day is None else "layout by date"
+        store.commit(
+            commit, notes={"buckets": int(settings.get(BUCKETS, str(usual))), "days": days}
+        )
+        layout = store.notes(commit)
+        parts = [F.pmod(F.xxhash64(*bucket_by), F.lit(layout["buckets"]))]
+        if day is not None:
+            parts.insert(0, day - F.pmod(F.unix_date(day), F.lit(layout["days"])))
+        self._partition = F.concat_ws("_", *parts)
 
     def touched_by(self, rows: DataFrame) -> list[str]:
         """The partitions that `rows` belong in: at most the buckets times the days."""

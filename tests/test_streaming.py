@@ -6,6 +6,7 @@ import pytest
 
 from shareledger import Ledger
 from shareledger.jobs import publishing, streams
+from shareledger.sources.partitioned import BUCKETS, PARTITION_DAYS
 from shareledger.sources.replay import TableReplaced, replay_table
 from shareledger.sources.schemas import SCHEMAS
 from shareledger.sources.store import Store
@@ -21,6 +22,7 @@ from tests.support import (
     partitions_read,
     read_tables,
     rows_of,
+    settings,
     stopping_at,
     write_files,
     write_ledger,
@@ -163,7 +165,8 @@ def test_table_is_streamed_where_it_lies_and_may_not_be_replaced(spark, example,
 def test_one_late_trade_touches_only_its_day(
     spark, example, tmp_path, monkeypatch, job_type, table, columns, expected
 ):
-    job = job_type(example, str(tmp_path / "out"))
+    with settings(spark, {PARTITION_DAYS: 1, BUCKETS: 1}):
+        job = job_type(example, str(tmp_path / "out"))
     history = [(day, 11, f"2024-01-{day:02} 12:00", 10, 1, None, 5, 6) for day in range(1, 31)]
     job.catch_up(arriving(spark, tmp_path / "in", history))
     before = set(job.store.partition_paths(table))
