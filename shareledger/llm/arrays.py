@@ -1,5 +1,6 @@
 """Numpy steps on the batch that one task holds."""
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -43,6 +44,28 @@ def dense_codes(values: np.ndarray) -> np.ndarray:
     return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
 
 
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The lowest node of each node's component, once these links have joined some."""
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """The same rows, cut so that no run of equal values of `key` is split."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        if last_start := np.flatnonzero(opens_run(batch[key].to_numpy()))[-1]:
+            yield pa.Table.from_batches([*waiting, batch[:last_start]])
+            waiting = []
+        waiting.append(batch[last_start:])
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 @dataclass(frozen=True)
 class Lists:
     """Lists of numbers, stored end to end."""

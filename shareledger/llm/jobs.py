@@ -12,8 +12,10 @@ from shareledger.jobs.defaults import RUN_TIME
 from shareledger.llm import host_rules, main_text, sharding, url_filter, warc
 from shareledger.llm.bpe import Tokenizer
 from shareledger.llm.jaccard_join import JaccardJoin
+from shareledger.llm.minhash_dedup import MinHashDedup
 from shareledger.llm.mixing import Corpus
 from shareledger.llm.neighbours import NeighbourIndex
+from shareledger.llm.periodic_runs import find_runs
 from shareledger.llm.quality_classifier import QualityClassifier
 from shareledger.llm.url_filter import Rule
 from shareledger.operators.joins import join_summary
@@ -160,3 +162,32 @@ def rule_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return host_rules.judge(read_table(spark, corpus_dir, "documents")).select(
         "doc_id", "verdict.*"
     )
+
+
+def close_copies(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's group of copies that share 85% of their word triples, and if it is kept."""
+    dedup = MinHashDedup(read_table(spark, corpus_dir, "documents"), width=3, percent=85)
+    return dedup.components().withColumnRenamed("id", "doc_id")
+
+
+def summarize_runs(documents: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs and its longest one, the earliest of equals.
+
+    Two digests stand for the list of all runs and for the text with its runs collapsed.
+    """
+    runs = F.col("repetition.runs")
+    by_length = F.transform(runs, lambda run: F.struct(-run["length"], run.alias("run")))
+    lines = F.transform(
+        runs, lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"])
+    )
+    summaries = find_runs(documents).select(
+        "doc_id",
+        F.size(runs).cast("long").alias("n_runs"),
+        F.array_min(by_length).run.alias("longest"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("repetition.collapsed", 256).alias("collapsed_sha256"),
+    )
+    exponent = F.expr("1000 * longest.length div longest.period").alias("exponent_milli")
+    return summaries.select(
+        "doc_id", "n_runs", "longest.*", exponent, "runs_sha256", "collapsed_sha256"
+    )

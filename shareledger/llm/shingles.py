@@ -61,6 +61,20 @@ def shingle_sets(texts: pa.Array, width: int) -> Lists:
     return Lists(shingles[distinct], offsets_of(sizes))
 
 
+def shingle_set(text: Column, width: int) -> Column:
+    """The `shingle_sets` of a column of texts."""
+
+    def shingle_batch(texts: pa.Array) -> pa.Array:
+        return shingle_sets(texts, width).to_arrow()
+
+    return F.arrow_udf(shingle_batch, "array<long>")(text)
+
+
+def fingerprints(sets: Lists) -> pa.Array:
+    """A 128-bit hash of each set."""
+    return pa.array([xxhash.xxh3_128_digest(sets[n]) for n in range(len(sets))], pa.binary())
+
+
 def summarize(text: Column, width: int) -> Column:
     """A struct of the `size` and 128-bit `fingerprint` of a text's set, and `frequent` shingles.
 

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
-from shareledger.llm.arrays import Lists, dense_codes, offsets_of, opens_run, ranges
+from shareledger.llm.arrays import Lists, dense_codes, offsets_of, opens_run, ranges, unite
 from shareledger.llm.count_tree import CountTree, count_vectors, reaches
 
 _Pairs = tuple[np.ndarray, np.ndarray]
@@ -69,7 +69,7 @@ class Tiles:
             return self._roots[left] != self._roots[right]
 
         for pairs, _ in self._links(probes, indexed, apart):
-            self._roots = _unite(self._roots, *pairs)
+            self._roots = unite(self._roots, *pairs)
 
     def _links_of_this_block(self) -> Iterator[tuple[_Pairs, np.ndarray]]:
         """Two sets may meet in several blocks, and their link belongs to the first."""
@@ -106,13 +106,3 @@ def _overlaps(sets: Lists, left: np.ndarray, right: np.ndarray) -> np.ndarray:
             overlaps[start:end] = np.diff(hits[offsets_of(lengths[others])])
             marked[own] = False
     return overlaps
-
-
-def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The lowest node of each node's component, once these links have joined some."""
-    while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    return roots
