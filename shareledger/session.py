@@ -1,8 +1,10 @@
 """The Spark settings that jobs rely on, and how they share a session."""
 
+import os
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from pathlib import Path
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -20,6 +22,7 @@ STREAMING_DEFAULTS = {
 
 _CONCURRENT_ACTIONS = 8
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_RETRY_ON_MISMATCH = "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch"
 
 
 def apply_defaults(spark: SparkSession, defaults: dict[str, str]) -> None:
@@ -29,15 +32,37 @@ def apply_defaults(spark: SparkSession, defaults: dict[str, str]) -> None:
             spark.conf.set(key, value)
 
 
-@contextmanager
-def freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+def freeing_shuffle_files(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free the shuffle files of each action in a block as soon as the action ends."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    return _switched_on(spark, _SHUFFLE_CLEANUP)
+
+
+def repeating_changed_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark repeat all readers of a shuffle if a lost task's rows come out otherwise.
+
+    A block needs this if its tasks number their rows by position before shuffling them.
+    """
+    return _switched_on(spark, _RETRY_ON_MISMATCH)
+
+
+@contextmanager
+def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(setting, before)
+
+
+def let_workers_import(spark: SparkSession) -> None:
+    """Tell Python workers where this library lies, which is enough on one machine.
+
+    A cluster needs it installed or passed with `--py-files`.
+    """
+    environment = spark.sparkContext.environment
+    folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[1])]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
 
 
 def parallelism(spark: SparkSession) -> int:
