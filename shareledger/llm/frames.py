@@ -1,12 +1,9 @@
 """DataFrame steps that the corpus operators share."""
 
-import os
-from pathlib import Path
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shareledger.session import BATCH_DEFAULTS, apply_defaults
+from shareledger.session import BATCH_DEFAULTS, apply_defaults, let_workers_import
 from shareledger.sources.scratch import materialize_measuring
 
 # A Python worker needs some twenty times the size of the batch that it works on.
@@ -21,15 +18,9 @@ _HASH_RANGE = 1 << 48
 
 
 def prepare(spark: SparkSession) -> None:
-    """Fill in the session settings that keep batches small and split hot join keys.
-
-    Python workers are also told where this library lies, which is enough on one machine. A cluster
-    needs it installed or passed with `--py-files`.
-    """
+    """Fill in the settings that keep batches small and split hot join keys; ready the workers."""
     apply_defaults(spark, CORPUS_DEFAULTS)
-    environment = spark.sparkContext.environment
-    folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
-    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
+    let_workers_import(spark)
 
 
 def whole_text(column: Column | str) -> Column:

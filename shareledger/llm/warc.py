@@ -17,7 +17,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -44,20 +44,23 @@ _RECORDS = pa.schema(
     }
 )
 _BATCH_BYTES = 4 << 20
+_LONGEST_CHARACTER = 4
 
 
 @dataclass(frozen=True)
 class Options:
     """How archives are written.
 
-    The dictionary is trained on at most `sample_records` records, whose payload and URL take at
-    most `largest_sample` bytes. A file is closed once it has reached `file_bytes`.
+    The dictionary is trained on at most `sample_records` records of any size, whose payloads and
+    URLs take at most `sample_bytes` together. One of over `excerpt_bytes` lends that much of its two
+    ends, where pages have most in common. A file is closed once it has reached `file_bytes`.
     """
 
     min_revisit_bytes: int = 100
     dictionary_bytes: int = 112_640
     sample_records: int = 2000
-    largest_sample: int = 128 << 10
+    sample_bytes: int = 16 << 20
+    excerpt_bytes: int = 128 << 10
     level: int = 6
     file_bytes: int = 256 << 20
 
@@ -109,13 +112,31 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     return listing.select("path").mapInArrow(_read_files, from_arrow_schema(_RECORDS))
 
 
-def _train(captures: DataFrame, captured_at: datetime, options: Options) -> bytes:
+def _sample(captures: DataFrame, options: Options) -> list[Capture]:
+    """The pages to train on, picked by a hash. There is at least one, unless there are none."""
+    most = min(options.excerpt_bytes, options.sample_bytes // 2)
+    first, last = (F.substring("payload", start, most // 2) for start in (1, -(most // 2)))
+    payload = F.when(F.octet_length("payload") > most, F.concat(first, last))
+    excerpts = captures.select(
+        "page_id",
+        F.substring("url", 1, most // _LONGEST_CHARACTER).alias("url"),
+        payload.otherwise(F.col("payload")).alias("payload"),
+    )
     size = F.octet_length("payload") + F.octet_length("url")
-    modest = captures.filter(size <= options.largest_sample)
-    sample = bounded_sample(modest, ["page_id", "url"], captures.count(), options.sample_records)
-    chosen = [Capture(*row) for row in sample.collect()] or [Capture(None, None, b"")]
-    records = [warc_format.format_record(capture, captured_at) for capture in chosen]
-    return warc_format.train_dictionary(records, options.dictionary_bytes)
+    count, mean = excerpts.agg(F.count("*"), F.avg(size)).first()
+    bound = min(options.sample_records, int(options.sample_bytes / (mean or 1)))
+    # The window sees only the sample, in the one task that has drawn it.
+    so_far = Window.orderBy(F.xxhash64("*")).rowsBetween(Window.unboundedPreceding, 0)
+    drawn = bounded_sample(excerpts, excerpts.columns, count, bound)
+    fitting = drawn.withColumn("fits", F.sum(size).over(so_far) <= options.sample_bytes)
+    # Copies of a row are drawn together, so a table of little else may yield nothing.
+    rows = fitting.filter("fits").drop("fits").collect() or excerpts.take(1)
+    return [Capture(*row) for row in rows]
+
+
+def _train(captures: DataFrame, captured_at: datetime, options: Options) -> bytes:
+    records = [warc_format.format_record(page, captured_at) for page in _sample(captures, options)]
+    return warc_format.train_dictionary(records, options.dictionary_bytes) if records else b""
 
 
 def _with_originals(captures: DataFrame, options: Options) -> DataFrame:

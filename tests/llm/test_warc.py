@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shareledger.llm import jobs, warc_format
 from shareledger.llm.jobs_sql import ARCHIVED_PAGES
-from shareledger.llm.warc import Options, read_archives, write_archives
+from shareledger.llm.warc import Options, _sample, read_archives, write_archives
 from tests.llm.samples import prose, sql_rows
 from tests.support import frame, rows_of
 
@@ -79,6 +79,26 @@ def test_each_record_is_a_frame_after_a_dictionary_that_pays(spark, data_dir, tm
     assert len(data) < 0.9 * without_dictionary
 
 
+def test_the_dictionary_pays_where_all_pages_are_large(spark, tmp_path):
+    random = Random(2)
+    head, foot, pool = prose(random, 3000), prose(random, 3000), prose(random, 26_000).split()
+    bodies = (" ".join(random.sample(pool, len(pool))) for _ in range(40))
+    rows = [(n, f"http://a.example/{n}", f"{head}{body}{foot}") for n, body in enumerate(bodies)]
+    assert min(len(html) for _, _, html in rows) > 190_000
+    files = write_archives(frame(spark, PAGE, rows).coalesce(1), str(tmp_path / "out"), CAPTURED)
+    without_dictionary = sum(len(zstandard.compress(html.encode(), 6)) for _, _, html in rows)
+    assert files.first().bytes < 0.95 * without_dictionary
+
+
+def test_the_sample_has_pages_of_every_size_within_its_bytes(spark):
+    rows = [(n, "u", b"x" * (100 if n % 2 else 300_000)) for n in range(80)]
+    captures = frame(spark, "page_id long, url string, payload binary", rows)
+    sizes = [len(page.payload) for page in _sample(captures, Options(sample_bytes=1 << 20))]
+    assert set(sizes) == {100, Options.excerpt_bytes} and sum(sizes) <= 1 << 20
+    copies = frame(spark, "page_id long, url string, payload binary", rows[1:2] * 5000)
+    assert _sample(copies, Options(sample_records=1)) == [warc_format.Capture(*rows[1])]
+
+
 def test_a_file_cut_short_is_refused():
     record = warc_format.format_record(warc_format.Capture(1, "u", b"text"), CAPTURED)
     dictionary = warc_format.train_dictionary([record], 4096)
