@@ -1,23 +1,32 @@
 """Shards of near equal size that keep groups whole, by longest-processing-time scheduling.
 
 Groups go, largest first, to the shard with the least load. A heap can't take billions of groups one
-by one, so Spark sorts them by size and cuts that order into parcels: a group above a small share of
-a shard is a parcel of its own, and smaller neighbours travel together. Only the parcels' totals go
-through the heap, and their number depends on the number of shards, not on the data.
+by one, but it needn't: among groups of one size, the shards take turns in a cycle that changes only
+when another shard joins it. So Spark counts the groups of each size, the heap deals each size in
+bulk, and a group's rank within its size tells its turn. The result is that of going one by one.
+
+Only the distinct sizes pass through the heap's task, and sizes that add up to n are fewer than the
+square root of 2n, plus one.
 """
 
 import heapq
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from shareledger.llm.frames import attach, prepare
+from shareledger.llm.frames import attach, lookup_table, prepare
 from shareledger.operators.ordered import Segments, store_and_run, total
-from shareledger.sources.scratch import materialize, materialize_measuring
+from shareledger.sources.scratch import materialize, materialize_counting
 
-_MAX_PARCELS = 1 << 20
+_TURNS = pa.schema(
+    {name: pa.int64() for name in ("size", "first_rank", "cycle", "turn")} | {"shard": pa.int32()}
+)
+_TURNS_PER_BATCH = 10_000
 
 
 def assign_shards(
@@ -27,41 +36,38 @@ def assign_shards(
     group: Column,
     size: Column,
     order: Column,
-    parcels_per_shard: int = 1024,
     into: str = "place",
 ) -> DataFrame:
     """Add a struct `into` of each row's `shard`, from 0, and its `slot` there, gapless from 0.
 
     Rows with the same `group` get consecutive slots of one shard, in `order`. The loads of two
-    shards differ by at most the largest group, or two parcels if that is more.
+    shards differ by at most the largest group.
 
     Null is a group like any other, and a null or negative `size` counts as 0. Groups of equal size
     go in the order of their keys, and to the lowest of equally loaded shards. Repeated rows each
-    get a slot. Shards stay empty if there are too few groups. All other columns pass through, but
-    for one named `into`, which is replaced.
+    get a slot. Shards stay empty if there are too few groups, and no rows give no rows. All other
+    columns pass through, however long, but for one named `into`, which is replaced.
     """
-    if not 0 < shards <= _MAX_PARCELS:
-        raise ValueError(f"shards must be between 1 and {_MAX_PARCELS}")
+    if shards < 1:
+        raise ValueError("shards must be positive")
     prepare(rows.sparkSession)
-    members, sums = materialize_measuring(
+    members, count = materialize_counting(
         rows.select(
             F.struct("*").alias("row"),
             group.alias("group"),
             F.greatest(size.cast("long"), F.lit(0)).alias("size"),
             order.alias("order"),
-        ),
-        count=F.count("*"),
-        size=F.sum("size"),
-    )
-    parcel_size = (sums["size"] or 0) // min(shards * parcels_per_shard, _MAX_PARCELS) + 1
-    groups = _groups_in_parcels(members, parcel_size)
-    first_slot = F.col("rows_before") + F.col("slot_shift")
-    places = groups.join(F.broadcast(_schedule(groups, shards)), "parcel").select(
-        F.col("group").alias("key"), F.struct("shard", first_slot.alias("slot")).alias("value")
+        )
     )
-    numbered = Segments(members, ["group"], ["order"], sums["count"]).running(
-        members, number=total(F.lit(1))
+    filled = store_and_run(
+        _scheduled_groups(members, shards).withColumn("descending", -F.col("size")),
+        ["shard"],
+        ["descending", "group"],
+        rows_through=total(F.col("rows")),
     )
+    first_slot = (F.col("rows_through") - F.col("rows")).alias("slot")
+    places = filled.select(F.col("group").alias("key"), F.struct("shard", first_slot).alias("value"))
+    numbered = Segments(members, ["group"], ["order"], count).running(members, number=total(F.lit(1)))
     place = F.struct("first.shard", (F.col("first.slot") + F.col("number") - 1).alias("slot"))
     kept = [F.col("row")[name].alias(name) for name in rows.columns if name.lower() != into.lower()]
     return attach(numbered, F.col("group"), places, "first").select(*kept, place.alias(into))
@@ -76,54 +82,61 @@ def write_shards(assigned: DataFrame, folder: str, place: str = "place") -> None
     flat.drop(place).orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
-def least_loaded_first(sizes: Sequence[int], shards: int) -> Iterator[int]:
-    """For each size in turn, the shard that has the least load when it comes."""
-    loads = [(0, shard) for shard in range(shards)]
-    for size in sizes:
-        load, shard = loads[0]
-        heapq.heapreplace(loads, (load + size, shard))
-        yield shard
-
+def deal_in_bulk(counts: Iterable[tuple[int, int]], shards: int) -> Iterator[tuple[int, int, list]]:
+    """From each size and its number of groups, largest first, the cycles of shards that take them.
 
-def _groups_in_parcels(members: DataFrame, parcel_size: int) -> DataFrame:
-    """Each `group`, largest first, with its `parcel` and the `rows_before` it in that order."""
-    groups = members.groupBy("group").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
-    ordered = store_and_run(
-        groups.withColumn("descending", -F.col("size")),
-        [],
-        ["descending", "group"],
-        size_through=total(F.col("size")),
-        rows_through=total(F.col("rows")),
+    Yields a size, a rank among its groups and a cycle. The groups from that rank up to the next
+    cycle's go round that cycle.
+    """
+    heap = [(0, shard) for shard in range(shards)]
+    for size, groups in counts:
+        dealt = 0
+        while left := groups - dealt:
+            # The least loaded shard, and all whose turn comes before its next one.
+            cycle = [heapq.heappop(heap)]
+            comes_again = (cycle[0][0] + size, cycle[0][1])
+            while heap and heap[0] < comes_again and len(cycle) < left:
+                cycle.append(heapq.heappop(heap))
+            laps = left // len(cycle)
+            if heap and size:
+                (last_load, last), (waiting_load, waiting) = cycle[-1], heap[0]
+                laps = min(laps, (waiting_load - last_load - (waiting < last)) // size + 1)
+            for load, shard in cycle:
+                heapq.heappush(heap, (load + laps * size, shard))
+            yield size, dealt, [shard for _, shard in cycle]
+            dealt += laps * len(cycle)
+
+
+def _scheduled_groups(members: DataFrame, shards: int) -> DataFrame:
+    """Each `group` with its `size`, its number of `rows` and its `shard`."""
+    groups, count = materialize_counting(
+        members.groupBy("group").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
     )
-    return materialize(
-        ordered.select(
-            "group",
-            "size",
-            "rows",
-            F.expr(f"(size_through - size) div {parcel_size}").alias("parcel"),
-            (F.col("rows_through") - F.col("rows")).alias("rows_before"),
-        )
+    counts = groups.groupBy("size").count().repartition(1).sortWithinPartitions(F.desc("size"))
+    turns = materialize(counts.mapInArrow(partial(_turns, shards), from_arrow_schema(_TURNS)))
+    cycles = (
+        turns.filter(F.col("turn") == 0)
+        .groupBy("size")
+        .agg(F.collect_list(F.struct("first_rank", "cycle")).alias("cycles"))
+    )
+    rank = F.col("number") - 1
+    own = F.array_max(F.filter("cycles", lambda cycle: cycle.first_rank <= rank))
+    return (
+        Segments(groups, ["size"], ["group"], count)
+        .running(groups, number=total(F.lit(1)))
+        .join(lookup_table(cycles), "size")
+        .withColumns({"first_rank": own.first_rank, "turn": (rank - own.first_rank) % own.cycle})
+        .join(lookup_table(turns.drop("cycle")), ["size", "first_rank", "turn"])
+        .select("group", "size", "rows", "shard")
     )
 
 
-def _schedule(groups: DataFrame, shards: int) -> DataFrame:
-    """Each `parcel`'s `shard`, and the `slot_shift` from its rows' overall numbers to slots."""
-    parcels = (
-        groups.groupBy("parcel")
-        .agg(
-            F.sum("size").alias("size"),
-            F.sum("rows").alias("rows"),
-            F.min("rows_before").alias("rows_before"),
-        )
-        .toArrow()
-        .sort_by([("size", "descending"), ("parcel", "ascending")])
-        .to_pydict()
+def _turns(shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = (pair for batch in batches for pair in zip(*batch.to_pydict().values()))
+    turns = (
+        (size, first_rank, len(cycle), turn, shard)
+        for size, first_rank, cycle in deal_in_bulk(counts, shards)
+        for turn, shard in enumerate(cycle)
     )
-    chosen = list(least_loaded_first(parcels["size"], shards))
-    filled, shifts = [0] * shards, []
-    for shard, rows, rows_before in zip(chosen, parcels["rows"], parcels["rows_before"]):
-        shifts.append(filled[shard] - rows_before)
-        filled[shard] += rows
-    schema = pa.schema({"parcel": pa.int64(), "shard": pa.int32(), "slot_shift": pa.int64()})
-    plan = pa.table([parcels["parcel"], chosen, shifts], schema=schema)
-    return groups.sparkSession.createDataFrame(plan)
+    for some in batched(turns, _TURNS_PER_BATCH):
+        yield pa.record_batch(list(zip(*some)), schema=_TURNS)

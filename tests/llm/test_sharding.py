@@ -5,10 +5,13 @@ from collections import Counter, defaultdict
 from random import Random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shareledger.llm import jobs
-from shareledger.llm.sharding import assign_shards, write_shards
+from shareledger.llm.sharding import assign_shards, deal_in_bulk, write_shards
+from tests.llm.samples import documents
 from tests.support import frame, rows_of
 
 
@@ -36,26 +39,59 @@ def placements(result):
     return rows_of(result, "group", "size", "place.shard", "place.slot")
 
 
-def test_few_groups_are_scheduled_exactly_one_by_one(spark):
-    random = Random(1)
-    rows = [(n, f"g{random.randrange(150):03}", random.randint(20, 400)) for n in range(400)]
-    sizes, loads, expected = Counter(), [0] * 7, {}
+def one_by_one(rows, shards):
+    """Each group's shard and each shard's load, given (order, group, size)."""
+    sizes, loads, shard_of = Counter(), [0] * shards, {}
     for _, group, size in rows:
         sizes[group] += size
     for group in sorted(sizes, key=lambda group: (-sizes[group], group)):
-        expected[group] = loads.index(min(loads))
-        loads[expected[group]] += sizes[group]
-    placed = placements(assigned(spark, rows, 7))
-    assert loads_of(placed, 7) == loads
-    assert {group: shard for group, _, shard, _ in placed} == expected
+        shard_of[group] = loads.index(min(loads))
+        loads[shard_of[group]] += sizes[group]
+    return shard_of, loads
+
+
+def assert_as_one_by_one(spark, rows, shards):
+    placed = placements(assigned(spark, rows, shards))
+    shard_of = {group: shard for group, _, shard, _ in placed}
+    assert (shard_of, loads_of(placed, shards)) == one_by_one(rows, shards)
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.dictionaries(st.integers(0, 60), st.integers(1, 70), max_size=8), st.integers(1, 9))
+def test_dealing_in_bulk_equals_dealing_one_by_one(counts, shards):
+    cycles = list(deal_in_bulk(sorted(counts.items(), reverse=True), shards))
+    dealt = {
+        (size, rank): cycle[(rank - first) % len(cycle)]
+        for size, first, cycle in cycles
+        for rank in range(first, counts[size])
+    }
+    groups = [(0, (size, rank), size) for size in counts for rank in range(counts[size])]
+    assert dealt == one_by_one(groups, shards)[0]
+    assert len(cycles) <= (shards + 1) * len(counts)
+
+
+def test_a_trillion_groups_take_a_few_cycles():
+    assert len(list(deal_in_bulk([(10**9, 3), (17, 10**12 + 1)], 40))) <= 5
 
 
-def test_parcels_stay_balanced_around_a_group_with_a_third_of_the_rows(spark, tiny_segments):
+def test_few_groups_are_scheduled_exactly_one_by_one(spark):
+    random = Random(1)
+    rows = [(n, f"g{random.randrange(150):03}", random.randint(20, 400)) for n in range(400)]
+    assert_as_one_by_one(spark, rows, 7)
+
+
+def test_so_are_a_hundred_thousand(spark):
+    random = Random(3)
+    rows = [(n, f"g{n}", int(random.lognormvariate(6, 1.2))) for n in range(100_000)]
+    assert_as_one_by_one(spark, rows, 40)
+
+
+def test_one_group_has_a_third_of_the_rows_and_one_size_another(spark, tiny_segments, no_broadcasts):
     random = Random(2)
-    rows = [(n, f"g{n}" if n % 3 else "hot", random.randint(1, 50)) for n in range(6000)]
-    loads = loads_of(placements(assigned(spark, rows, 6, parcels_per_shard=32)), 6)
-    assert loads[0] == sum(size for _, group, size in rows if group == "hot")
-    assert max(loads[1:]) - min(loads[1:]) <= 2 * sum(loads) / (6 * 32)
+    rows = [
+        (n, f"g{n}" if n % 3 else "hot", random.randint(1, 50) if n % 2 else 16) for n in range(6000)
+    ]
+    assert_as_one_by_one(spark, rows, 6)
 
 
 def test_nulls_repeats_and_a_round_trip_through_files(spark, tmp_path):
@@ -83,3 +119,11 @@ def test_the_job_on_the_sample_corpus(spark, data_dir):
     }
     loads = loads_of([(texts[row.doc_id], row.size, row.shard, row.slot) for row in rows], 40)
     assert max(loads) < 1.01 * min(loads)
+
+
+def test_the_job_on_null_empty_and_long_texts(spark, tmp_path):
+    texts = [None, "", "é" * 2_000_000, "same", "same"]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows_of(jobs.balanced_shards(spark, str(tmp_path)), "doc_id", "size", "shard", "slot") == [
+        *[(0, 16, 2, 0), (1, 16, 2, 1), (2, 4_000_016, 0, 0), (3, 20, 1, 0), (4, 20, 1, 1)]
+    ]
