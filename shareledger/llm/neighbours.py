@@ -2,8 +2,9 @@
 
 The entries lie in the order of their cells, in blocks of bounded size; a crowded cell takes
 several. A query walks the cells once and is sent only to the blocks that hold those it chose, where
-their entries are reranked exactly. How far to walk depends on how clustered the vectors are, so it
-is measured: a few queries are answered by brute force, and the walk is made long enough for them.
+their entries are reranked exactly (see `rerank`). How far to walk depends on how clustered the
+vectors are, so it is measured: a few queries are answered by brute force, and the walk is made long
+enough for them.
 """
 
 import math
@@ -18,17 +19,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shareledger.llm.arrays import Lists, offsets_of, opens_run, ranges, scramble
-from shareledger.llm.frames import bounded_sample, prepare
+from shareledger.llm.frames import bounded_sample, lookup_table, prepare
 from shareledger.llm.multi_index import Codebooks
+from shareledger.llm.rerank import FOUND, Vectors, rerank
+from shareledger.session import parallelism
 from shareledger.sources.scratch import materialize, materialize_counting
 
 _RESULT = "query_id long, rank int, id long, score double"
 _ENTRIES_PER_CELL = 12
 # Bounds the codebooks and the sizes of the cells, which are collected and broadcast.
 _MAX_CENTROIDS = 1024
+# The components that are quantised are those that this share of the vectors doesn't exceed.
+_USUAL_LENGTH = 0.99
+_MAX_DIMENSION = 4096
+_SAMPLE_NUMBERS = 1 << 23
 _BLOCK_NUMBERS = 1 << 19
 _BLOCK_ENTRIES = 8192
 _QUERIES_PER_VISIT = 256
+_WISHES_PER_PARTY = 1 << 21
+# A block whose visits take more bytes than this is searched by several tasks.
+_VISIT_BYTES_PER_TASK = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -55,9 +65,11 @@ class NeighbourIndex:
     """An index of all rows of `vectors`, with codebooks fitted to at most `training_rows` of them.
 
     A row takes no part, as entry or as query, if its id is null or its vector is null, empty or
-    zero or holds a null or non-finite component. Shorter vectors are padded with zeros. Rows that
-    share an id are one neighbour, with the best of their scores. No rows give no neighbours, and
-    other columns are ignored. `block_entries` bounds the load of a task and changes no result.
+    zero or holds a null or non-finite component. Vectors may differ in length, and missing
+    components count as zeros. An unusually long one is filed by its first components and scored by
+    all of them, and makes no other vector longer. Rows that share an id are one neighbour, with the
+    best of their scores. No rows give no neighbours, and other columns are ignored. `block_entries`
+    bounds the load of a task and changes no result.
     """
 
     def __init__(
@@ -72,16 +84,22 @@ class NeighbourIndex:
         self._spark, self._columns = vectors.sparkSession, (id_column, vector)
         prepare(self._spark)
         usable = _usable(vectors, *self._columns)
-        self.size, dimension = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
+        length = F.size("vector")
+        self.size, usual, mean = usable.agg(
+            F.count("*"), F.percentile_approx(length, _USUAL_LENGTH), F.avg(length)
+        ).first()
         if not self.size:
             return
-        sample = bounded_sample(usable, ["id"], self.size, training_rows).toArrow()
+        dimension = min(usual, _MAX_DIMENSION)
+        heads = usable.withColumn("vector", F.slice("vector", 1, dimension))
+        bound = min(training_rows, _SAMPLE_NUMBERS // dimension)
+        sample = bounded_sample(heads, ["id"], self.size, bound).toArrow()
         centroids = min(math.isqrt(self.size // _ENTRIES_PER_CELL) + 1, _MAX_CENTROIDS)
-        codebooks = Codebooks.fit(_matrix(sample["vector"], dimension), centroids)
+        codebooks = Codebooks.fit(Vectors.of(sample["vector"], dimension).heads, centroids)
         shared = self._spark.sparkContext.broadcast(codebooks)
 
         def cell_of(batch: pa.Array) -> pa.Array:
-            return pa.array(shared.value.cell_of(_matrix(batch, dimension)))
+            return pa.array(shared.value.cell_of(Vectors.of(batch, dimension).heads))
 
         entries = materialize(
             usable.select("*", F.arrow_udf(cell_of, "long")("vector").alias("cell")).withColumn(
@@ -91,7 +109,7 @@ class NeighbourIndex:
         filled = entries.groupBy("cell").count().toArrow()
         sizes = np.zeros(codebooks.cells, np.int64)
         sizes[filled["cell"].to_numpy()] = filled["count"].to_numpy()
-        block_entries = max(1, min(block_entries, _BLOCK_NUMBERS // dimension))
+        block_entries = max(1, min(block_entries, _BLOCK_NUMBERS // max(dimension, int(mean))))
         self._layout = layout = self._spark.sparkContext.broadcast(
             _Layout(codebooks, dimension, offsets_of(sizes), block_entries)
         )
@@ -99,13 +117,12 @@ class NeighbourIndex:
         def block_of(cells: pa.Array, spread: pa.Array) -> pa.Array:
             return pa.array(layout.value.block_of(cells.to_numpy(), spread.to_numpy()))
 
-        def pack(rows: pa.Table) -> pa.Table:
-            return _pack_block(rows, dimension)
-
         self._blocks = materialize(
             entries.withColumn("block", F.arrow_udf(block_of, "long")("cell", "spread"))
             .groupBy("block")
-            .applyInArrow(pack, "block long, ids array<long>, cells array<long>, vectors binary")
+            .agg(F.sort_array(F.collect_list(F.struct("cell", "id", "vector"))).alias("entries"))
+            .select("block", "entries.id", "entries.cell", "entries.vector")
+            .toDF("block", "ids", "cells", "vectors")
         )
 
     def search(
@@ -126,28 +143,39 @@ class NeighbourIndex:
 
     def _entries_for_recall(self, trial: DataFrame, k: int, recall: float) -> int:
         """How many entries a walk must cover to reach that share of the true neighbours."""
-        layout = self._layout.value
-        sizes = np.diff(layout.starts)
-        truth, asked = self._search(trial, k, self.size).toArrow(), trial.toArrow()
-        query_ids, cells = truth["query_id"].to_numpy(), truth["cell"].to_numpy()
-        needed = [[1]]
-        for query_id, query in zip(
-            asked["id"].to_numpy(), _matrix(asked["vector"], layout.dimension)
-        ):
-            order = np.fromiter(layout.codebooks.traverse(query), np.int64)
-            before = np.empty_like(sizes)
-            before[order] = offsets_of(sizes[order])[:-1]
-            needed.append(before[cells[query_ids == query_id]] + 1)
-        return int(np.quantile(np.concatenate(needed), recall, method="higher"))
+        truth = self._search(trial, k, self.size).groupBy(F.col("query_id").alias("id"))
+        walks = (
+            materialize(truth.agg(F.collect_list("cell").alias("cells")).join(trial, "id"))
+            .repartition(parallelism(self._spark))
+            .mapInArrow(partial(_entries_walked, self._layout), "entries long")
+        )
+        needed = walks.agg(F.ceil(F.percentile("entries", recall))).first()[0]
+        return needed or 1
 
     def _search(self, queries: DataFrame, k: int, entries: int) -> DataFrame:
-        visits = queries.mapInArrow(
-            partial(_plan_visits, self._layout, entries),
-            "block long, query_ids array<long>, queries binary, askers binary, asked binary",
+        visits = materialize(
+            queries.mapInArrow(
+                partial(_plan_visits, self._layout, entries),
+                "block long, bytes long, query_ids array<long>, queries array<array<double>>, "
+                "askers binary, asked binary",
+            )
         )
-        found = visits.join(self._blocks.hint("merge"), "block").mapInArrow(
-            partial(_rerank, k), "query_id long, id long, score double, cell long"
+        tasks = F.ceil(F.sum("bytes") / _VISIT_BYTES_PER_TASK).alias("tasks")
+        visited = lookup_table(visits.groupBy("block").agg(tasks))
+        own_task = F.pmod(F.xxhash64("query_ids"), "tasks")
+        each_task = F.explode(F.sequence(F.lit(0), F.col("tasks") - 1))
+        visits, blocks = (
+            side.join(visited.toDF("block", "tasks"), "block")
+            .select(*side.columns, task.alias("task"))
+            .groupBy("block", "task")
+            for side, task in ((visits, own_task), (self._blocks, each_task))
         )
+
+        def rerank_block(its_visits: pa.Table, block: pa.Table) -> pa.Table:
+            return rerank(its_visits, block, k, dimension)
+
+        dimension = self._layout.value.dimension
+        found = visits.cogroup(blocks).applyInArrow(rerank_block, FOUND)
         best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
         # Spark applies this limit before it shuffles, so a task sends on few rows per query.
         leading = found.withColumn("place", F.dense_rank().over(best_first)).filter(f"place <= {k}")
@@ -171,25 +199,19 @@ def _usable(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
     return typed.filter(F.col("id").isNotNull() & finite & nonzero)
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
-    """A row per vector. Components beyond `dimension` would only meet zeros, and are left out."""
-    lists = Lists.of(vectors)
-    width = max(dimension, lists.lengths.max(initial=0))
-    matrix = np.zeros((len(lists), width))
-    matrix[np.arange(width) < lists.lengths[:, None]] = lists.values
-    return matrix[:, :dimension]
-
-
-def _pack_block(rows: pa.Table, dimension: int) -> pa.Table:
-    rows = rows.sort_by("cell")
-    return pa.table(
-        {
-            "block": rows["block"][:1],
-            "ids": [rows["id"].to_numpy()],
-            "cells": [rows["cell"].to_numpy()],
-            "vectors": [_matrix(rows["vector"], dimension).tobytes()],
-        }
-    )
+def _entries_walked(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each of a query's `cells`, how many `entries` its walk needs to get into that cell."""
+    layout: _Layout = shared.value
+    sizes = np.diff(layout.starts).tolist()
+    for batch in batches:
+        queries = Vectors.of(batch["vector"], layout.dimension).heads
+        for query, cells in zip(queries, batch["cells"].to_pylist()):
+            walk, sought, reached, passed = layout.codebooks.traverse(query), set(cells), {}, 0
+            while len(reached) < len(sought):
+                if (cell := next(walk)) in sought:
+                    reached[cell] = passed + 1
+                passed += sizes[cell]
+            yield pa.record_batch({"entries": [reached[cell] for cell in cells]})
 
 
 def _plan_visits(
@@ -197,76 +219,34 @@ def _plan_visits(
 ) -> Iterator[pa.RecordBatch]:
     """A row per block and party of queries: which of them (`askers`) want which cells (`asked`)."""
     layout: _Layout = shared.value
-    sizes = np.diff(layout.starts).tolist()
+    sizes, filled = np.diff(layout.starts).tolist(), np.flatnonzero(np.diff(layout.starts))
+
+    def walk(query: np.ndarray) -> np.ndarray:
+        if entries >= layout.starts[-1]:
+            return filled
+        return np.array(layout.codebooks.nearest_cells(query, sizes, entries))
+
+    # Long walks make small parties, which bounds the wishes that are sorted at once.
+    party_size = int(np.clip(_WISHES_PER_PARTY // min(entries, len(filled)), 1, _QUERIES_PER_VISIT))
     for batch in batches:
-        for start in range(0, len(batch), _QUERIES_PER_VISIT):
-            party = batch.slice(start, _QUERIES_PER_VISIT)
-            ids, queries = party["id"].to_numpy(), _matrix(party["vector"], layout.dimension)
-            walks = [np.array(layout.codebooks.nearest_cells(q, sizes, entries)) for q in queries]
-            askers = np.repeat(np.arange(len(walks)), [len(walk) for walk in walks])
+        for start in range(0, len(batch), party_size):
+            party = batch.slice(start, party_size)
+            walks = list(map(walk, Vectors.of(party["vector"], layout.dimension).heads))
+            askers = np.repeat(np.arange(len(walks)), list(map(len, walks)))
             cells = np.concatenate(walks)
             blocks = layout.blocks_of(cells)
             order = np.argsort(blocks.values, kind="stable")
             firsts = np.flatnonzero(opens_run(blocks.values[order]))
             for first, wishes in zip(firsts, np.split(blocks.owners[order], firsts[1:])):
-                visitors, asker = np.unique(askers[wishes], return_inverse=True)
+                chosen, asker = np.unique(askers[wishes], return_inverse=True)
+                visitors, asked = party.take(chosen), cells[wishes].astype(np.uint32)
                 yield pa.record_batch(
                     {
                         "block": [blocks.values[order[first]]],
-                        "query_ids": [ids[visitors]],
-                        "queries": [queries[visitors].tobytes()],
+                        "bytes": [visitors.nbytes + asked.nbytes],
+                        "query_ids": pa.ListArray.from_arrays([0, len(chosen)], visitors["id"]),
+                        "queries": pa.ListArray.from_arrays([0, len(chosen)], visitors["vector"]),
                         "askers": [asker.astype(np.uint16).tobytes()],
-                        "asked": [cells[wishes].astype(np.uint32).tobytes()],
+                        "asked": [asked.tobytes()],
                     }
                 )
-
-
-def _rerank(k: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per visit, each query's `k` best entries among the cells that it asked for."""
-    for visit in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-        query_ids, ids, cells = (Lists.of(visit[c]).values for c in ("query_ids", "ids", "cells"))
-        queries = np.frombuffer(visit["queries"][0].as_buffer()).reshape(len(query_ids), -1).copy()
-        vectors = np.frombuffer(visit["vectors"][0].as_buffer()).reshape(len(ids), -1).copy()
-        askers = np.frombuffer(visit["askers"][0].as_buffer(), np.uint16)
-        asked = np.frombuffer(visit["asked"][0].as_buffer(), np.uint32)
-
-        scores = _score_cells(queries, vectors, cells, askers, asked)
-        scores[query_ids[:, None] == ids] = -np.inf
-        query, entry = _contenders(scores, queries, vectors, k + len(ids) - len(np.unique(ids)))
-        exact = sum(column[query] * other[entry] for column, other in zip(queries.T, vectors.T))
-
-        order = np.lexsort((ids[entry], -exact, query))
-        order = order[opens_run(query[order], ids[entry[order]])]
-        best = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
-        columns = [query_ids[query[best]], ids[entry[best]], exact[best], cells[entry[best]]]
-        yield pa.record_batch(columns, ["query_id", "id", "score", "cell"])
-
-
-def _score_cells(
-    queries: np.ndarray,
-    vectors: np.ndarray,
-    cells: np.ndarray,
-    askers: np.ndarray,
-    asked: np.ndarray,
-) -> np.ndarray:
-    """The inner products of each cell's entries with its askers, and minus infinity elsewhere."""
-    scores = np.full((len(queries), len(vectors)), -np.inf)
-    order = np.argsort(asked, kind="stable")
-    wanted, firsts = np.unique(asked[order], return_index=True)
-    starts, ends = np.searchsorted(cells, wanted), np.searchsorted(cells, wanted, "right")
-    for start, end, party in zip(starts, ends, np.split(askers[order].astype(np.intp), firsts[1:])):
-        scores[party, start:end] = queries[party] @ vectors[start:end].T
-    return scores
-
-
-def _contenders(
-    scores: np.ndarray, queries: np.ndarray, vectors: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs within rounding of each query's `k` best, to be summed again in one fixed order.
-
-    A matrix product may round equal vectors differently, which would break their tie by chance.
-    """
-    k = min(k, scores.shape[1])
-    bar = np.partition(scores, -k, axis=1)[:, -k]
-    rounding = 1e-12 * np.abs(queries).sum(axis=1) * np.abs(vectors).max()
-    return np.nonzero((scores >= (bar - rounding)[:, None]) & (scores > -np.inf))

@@ -4,9 +4,10 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
-from shareledger.llm import jobs
+from shareledger.llm import jobs, neighbours
 from shareledger.llm.multi_index import Codebooks
 from shareledger.llm.neighbours import NeighbourIndex
 from tests.support import frame, rows_of
@@ -50,6 +51,30 @@ def test_clustered_vectors_of_many_lengths_with_a_third_of_them_equal(spark, mon
     assert index._blocks.agg(F.max(F.size("ids"))).first()[0] < 300
 
 
+def test_a_block_reaches_python_once_per_task_however_many_visits(spark, monkeypatch):
+    random = np.random.default_rng(2)
+    matrix = random.normal(size=(20, 16))[np.arange(2000) % 20] + random.normal(0, 0.1, (2000, 16))
+    vectors, sides, cogroup = frame(spark, VECTOR, enumerate(matrix.tolist())), [], GroupedData.cogroup
+    monkeypatch.setattr(GroupedData, "cogroup", lambda *a: sides.append(a) or cogroup(*a))
+    index, results = NeighbourIndex(vectors, block_entries=200), []
+    for visit_bytes in (1 << 30, 20_000):
+        monkeypatch.setattr(neighbours, "_VISIT_BYTES_PER_TASK", visit_bytes)
+        results.append(rows_of(index._search(vectors.toDF("id", "vector"), 5, 100)))
+    (visits, whole), (_, split) = ([side._df.count() for side in pair] for pair in sides)
+    assert whole <= index._blocks.count() < split < visits and results[0] == results[1]
+
+
+def test_vectors_of_a_million_components_are_scored_whole_and_pad_no_other(spark):
+    rows = list(enumerate(np.random.default_rng(3).normal(size=(400, 8)).tolist()))
+    rows += [(n, [5.0] * 8 + [0.5] * length) for n, length in ((400, 999_992), (401, 600_000))]
+    index = NeighbourIndex(vectors := frame(spark, VECTOR, rows))
+    assert index._layout.value.dimension == 8
+    assert rows_of(index.search(vectors.filter("vec_id >= 400"), 1)) == [
+        (400, 1, 401, 150_200.0),
+        (401, 1, 400, 150_200.0),
+    ]
+
+
 def test_unusable_vectors_ties_and_repeated_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     rows = [(1, [1.0, 0.0]), (4, [2.0, 1.0]), (4, [2.0, 1.0]), (3, [2.0]), (2, [-1.0, 0.0, 5.0])]
