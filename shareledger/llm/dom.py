@@ -1,20 +1,21 @@
 """The block structure of HTML pages, as flat arrays.
 
-Nodes are the block-level elements and, as leaves, the runs of text between their tags. Inline
-elements only leave counts on the run that they are part of. Like a browser, the parser accepts any
-input: it closes what was left open and ignores end tags that close nothing.
+Nodes are the block-level elements, the inline ones that are named like furniture and, as leaves,
+the runs of text between their tags. Like a browser, the parser accepts any input: it closes what
+was left open and ignores end tags that close nothing.
 """
 
 import re
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
-from enum import IntEnum, IntFlag, auto
-from functools import lru_cache
+from enum import IntEnum, auto
 from html import unescape
 
 import numpy as np
 
+from shareledger.llm.hints import Hint, hints_in
+
 
 class Kind(IntEnum):
     TEXT = 0
@@ -33,17 +34,7 @@ class Kind(IntEnum):
     FURNITURE = auto()
     FORM = auto()
     CONTROL = auto()
-
-
-class Hint(IntFlag):
-    """What an element's attributes say. The `LABELLED` ones are for training pages only."""
-
-    CONTENT = auto()
-    HEADER = auto()
-    FURNITURE = auto()
-    HIDDEN = auto()
-    LABELLED_MAIN = auto()
-    LABELLED_OTHER = auto()
+    INLINE = auto()
 
 
 # HTML's elements by their part in a page's layout. Any other element is inline.
@@ -64,8 +55,13 @@ _TAGS = {
     Kind.CONTROL: "button select label legend",
 }
 _KIND_OF = {tag: int(kind) for kind, tags in _TAGS.items() for tag in tags.split()}
-_UNSEEN = "script style title textarea noscript template iframe svg noframes object video audio"
-_END_OF_UNSEEN = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in _UNSEEN.split()}
+# Elements that show no text. The content of the raw ones is no markup, and code ends only at its tag.
+_CODE = {"script", "style"}
+_RAW = {*_CODE, "title", "textarea", "noscript", "iframe", "noframes", "noembed"}
+_UNSEEN = {*_RAW, "template", "svg", "object", "video", "audio", "canvas", "datalist"}
+_END_TAG = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in _RAW}
+_ANY_TAG = {tag: re.compile(rf"<(/?){tag}(?=[\s/>])", re.I) for tag in _UNSEEN}
+_NEARBY = 500
 _VOID = set("area base br col embed hr img input link meta source track wbr html head body".split())
 _CELLS, _TERMS = {"td", "th"}, {"dt", "dd"}
 _CLOSES = {
@@ -77,36 +73,17 @@ _CLOSES = {
     "tr": {*_CELLS, "tr"},
 }
 
-# The words with which sites name the parts of their pages, in classes, ids and roles.
-_HINT_WORDS = {
-    Hint.CONTENT: r"article\w*|body|content|entry|main\w*|post|postbody|prose|story\w*|text",
-    Hint.HEADER: r"head|header|hdr|top|hero",
-    Hint.FURNITURE: (
-        r"ads?|adv|adbox|adslot|adsbygoogle|advert\w*|sponsor\w*|promo\w*|banner|teaser\w*"
-        r"|\w*nav|navbar|navi\w*|\w*menu\w*|\w*crumbs?|pager|pagination|masthead|topbar|toolbar"
-        r"|foot|\w*footer|ftr|copyright|legal|colophon|contentinfo|disclaimer|skip"
-        r"|side|sidebar\w*|aside|rail|widgets?|complementary|related|recommend\w*|popular|trending"
-        r"|comment|comments\w*|commentlist|repl(?:y|ies)|respond|responses|discussion|disqus"
-        r"|cookie\w*|consent|gdpr|notice|notification|alert\w*|modal|popup|overlay|dialog|paywall"
-        r"|newsletter|subscri\w*|signup|login|search\w*|share|sharing|social|tags|byline|meta"
-    ),
-}
-_HINTS = {int(hint): re.compile(rf"\b(?:{words})\b") for hint, words in _HINT_WORDS.items()}
-# A name like "has-sidebar" says what an element contains, not what it is.
-_MODIFIER = re.compile(r"\b(?:has|with|without|no)[-_]\S*")
-_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
-
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)(?:>|\Z)"""
     r"|!--(?:-?>|.*?(?:--!?>|\Z))|[!?][^>]*+(?:>|\Z))",
     re.S | re.A,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+_CLOSING = re.compile(r"</([a-zA-Z][^\s/>]*+)", re.A)
+# A slash that ends an unquoted value belongs to that value.
+_SELF_CLOSING = re.compile(r"""(?:^|[\s"'])[^\s"'=/]*+/\Z""")
 _WHITE_SPACE = re.compile(r"\s+", re.A)
 _OVERLONG_NUMBER = re.compile(r"&#0*+([0-9]{0,8})(?<=[0-9])[0-9]*+")
-_FLAGS, _HIDDEN = int(Hint.FURNITURE | Hint.HIDDEN), int(Hint.HIDDEN)
+_FURNITURE, _HIDDEN = int(Hint.FURNITURE | Hint.FURNITURE_ID), int(Hint.HIDDEN)
 
 
 @dataclass(frozen=True)
@@ -114,6 +91,7 @@ class Forest:
     """The nodes of some pages in document order. A node's subtree runs from it up to its `end`.
 
     A page's root is its own `parent`. The counts are of a node's own text, which only leaves have.
+    A text is `spaced` unless it goes on from the one before with no white space or block between.
     """
 
     parent: np.ndarray
@@ -122,8 +100,8 @@ class Forest:
     hints: np.ndarray
     chars: np.ndarray
     link_chars: np.ndarray
-    flagged_chars: np.ndarray
     punctuation: np.ndarray
+    spaced: np.ndarray
     end: np.ndarray
     texts: np.ndarray
 
@@ -160,14 +138,15 @@ class _Builder:
         self.texts: list[str | None] = []
 
     def add_page(self, html: str) -> None:
+        self._html, self._last_closed = html, None
         self._open: list[tuple[str, int]] = []
         self._open_tags: Counter[str] = Counter()
         self._run: list[str] = []
-        self._link_chars = self._flagged_chars = 0
-        # The depth at which a link began, and the inline element that hides or flags what follows.
-        self._link_depth = self._flag_depth = self._flag_nesting = self._flags = 0
-        self._flag_tag = None
-        self._start_block("", Kind.PAGE.value, 0)
+        self._spaced, self._in_code = True, False
+        self._link_chars = self._link_depth = 0
+        # The open inline element that is a node, and how many elements with its tag are open.
+        self._inline, self._inline_nesting = None, 0
+        self._start_node("", Kind.PAGE.value, 0)
         position = 0
         while found := _MARKUP.search(html, position):
             start, after = found.span()
@@ -177,121 +156,158 @@ class _Builder:
             closing, tag, attributes = found.groups()
             if not tag:
                 continue
-            tag = tag.lower()
+            tag, hints = tag.lower(), hints_in(attributes) if attributes else 0
             if closing:
                 self._end_tag(tag)
-            elif tag not in _END_OF_UNSEEN:
-                self._start_tag(tag, attributes)
-            elif not attributes.endswith("/"):
-                position = _skip_unseen(html, tag, position)
+            elif kind := _KIND_OF.get(tag):
+                self._start_block(tag, kind, hints)
+            elif tag in _UNSEEN or hints & _HIDDEN and tag not in _VOID:
+                position = self._after_unseen(tag, attributes, position)
+            else:
+                self._start_inline(tag, attributes, hints)
         self._add_text(html[position:])
-        self._end_run()
+        self._end_line()
         while self._open:
-            self._end_block()
+            self._end_node()
 
-    def _start_tag(self, tag: str, attributes: str) -> None:
-        hints = _hints_in(attributes) if attributes else 0
-        if kind := _KIND_OF.get(tag):
-            self._end_run()
-            while (current := self._open[-1][0]) == "p" or current in _CLOSES.get(tag, ()):
-                self._end_block()
-            self._start_block(tag, kind, hints)
-        elif tag == "br":
+    def _start_block(self, tag: str, kind: int, hints: int) -> None:
+        self._end_line()
+        while self._is_closed_by(tag):
+            self._end_node()
+        self._start_node(tag, kind, hints)
+
+    def _is_closed_by(self, tag: str) -> bool:
+        """Whether the innermost open block ends where a block with this tag starts."""
+        current = self._open[-2 if self._open[-1][0] == self._inline else -1][0]
+        return current == "p" or current in _CLOSES.get(tag, ())
+
+    def _start_inline(self, tag: str, attributes: str, hints: int) -> None:
+        if tag == "br":
             self._run.append(" ")
         elif tag == "hr":
-            self._end_run()
-        elif tag == self._flag_tag:
-            self._flag_nesting += 1
-        elif hints & _FLAGS and not self._flags and tag not in _VOID:
-            self._flag_tag, self._flags = tag, hints & _FLAGS
-            self._flag_depth, self._flag_nesting = len(self._open), 1
+            self._end_line()
+        elif tag == "code":
+            self._in_code = True
+        elif tag == self._inline:
+            self._inline_nesting += 1
+        elif hints & _FURNITURE and tag not in _VOID and not _SELF_CLOSING.search(attributes):
+            # In highlighted code, names like "comment" are about the code.
+            if not (self._in_code or self._open_tags["pre"]):
+                self._end_run()
+                self._start_node(tag, Kind.INLINE.value, hints)
+                self._inline, self._inline_nesting = tag, 1
         if tag == "a" and "href" in attributes.lower():
             self._link_depth = len(self._open)
 
     def _end_tag(self, tag: str) -> None:
         if tag in _KIND_OF:
-            self._end_run()
-            if self._open_tags[tag]:
-                while self._end_block() != tag:
-                    pass
-        elif tag == self._flag_tag:
-            self._flag_nesting -= 1
-            if not self._flag_nesting:
-                self._flag_tag, self._flags = None, 0
+            self._end_line()
+            self._close(tag)
+        elif tag == self._inline:
+            self._inline_nesting -= 1
+            if not self._inline_nesting:
+                self._end_run()
+                self._close(tag)
+        elif tag == "code":
+            self._in_code = False
         if tag == "a":
             self._link_depth = 0
 
-    def _start_block(self, tag: str, kind: int, hints: int) -> None:
+    def _close(self, tag: str) -> None:
+        if self._open_tags[tag]:
+            while self._end_node() != tag:
+                pass
+
+    def _after_unseen(self, tag: str, attributes: str, position: int) -> int:
+        """Where an element that shows no text ends: at its end tag, or else with its parent.
+
+        If the page has no such end tag at all, it also ends where the next block starts.
+        """
+        if (end := self._after_plain(tag, attributes, position)) is not None:
+            return end
+        inside, is_closed = Counter([tag]), self._is_closed_after(tag, position)
+        while found := _MARKUP.search(self._html, position):
+            closing, inner, attributes = found.groups("")
+            inner, position = inner.lower(), found.end()
+            if closing and inside[inner]:
+                inside[inner] -= 1
+                if not inside[tag]:
+                    return position
+            elif closing and self._open_tags[inner]:
+                return found.start()
+            elif not is_closed and (closing or inner in _KIND_OF):
+                return found.start()
+            elif not closing:
+                end = self._after_plain(inner, attributes, position)
+                inside[inner] += end is None
+                position = end or position
+        return len(self._html)
+
+    def _after_plain(self, tag: str, attributes: str, position: int) -> int | None:
+        """Where an element ends if it has no markup inside, being empty or raw."""
+        if attributes.endswith("/") and _SELF_CLOSING.search(attributes):
+            # HTML ignores that slash but for drawings, so an end tag that comes next still counts.
+            search = tag != "svg" and _ANY_TAG.get(tag)
+            following = search and search.search(self._html, position)
+            if not (following and following[1]):
+                return position
+        if tag in _CODE or tag in _RAW and self._is_closed_after(tag, position):
+            closed = _END_TAG[tag].search(self._html, position)
+            return _MARKUP.match(self._html, closed.start()).end() if closed else len(self._html)
+        return None
+
+    def _is_closed_after(self, tag: str, position: int) -> bool:
+        # Most such elements are short, which spares most pages the list of their end tags.
+        if self._html.find(f"</{tag}>", position, position + _NEARBY) >= 0:
+            return True
+        if self._last_closed is None:
+            self._last_closed = {end[1].lower(): end.start() for end in _CLOSING.finditer(self._html)}
+        return self._last_closed.get(tag, -1) >= position
+
+    def _start_node(self, tag: str, kind: int, hints: int) -> None:
         index = len(self.ends)
         parent = self._open[-1][1] if self._open else index
         self._add_node(None, parent, len(self._open), kind, hints, 0, 0, 0, 0)
         self._open.append((tag, index))
         self._open_tags[tag] += 1
 
-    def _end_block(self) -> str:
+    def _end_node(self) -> str:
         if self._link_depth == len(self._open):
             self._link_depth = 0
-        if self._flag_depth == len(self._open):
-            self._flag_tag, self._flags = None, 0
         tag, index = self._open.pop()
+        if tag == self._inline:
+            self._inline = None
         self._open_tags[tag] -= 1
         self.ends[index] = len(self.ends)
         return tag
 
     def _add_text(self, text: str) -> None:
-        if self._flags & _HIDDEN:
-            return
         if "&" in text:
             text = unescape(_OVERLONG_NUMBER.sub(r"&#0\1", text) if "&#" in text else text)
         self._run.append(text)
         if self._link_depth:
             self._link_chars += len(text)
-        if self._flags:
-            self._flagged_chars += len(text)
+
+    def _end_line(self) -> None:
+        if self._run:
+            self._end_run()
+        self._spaced, self._in_code = True, False
 
     def _end_run(self) -> None:
-        if not self._run:
-            return
         text = "".join(self._run)
-        if text and not text.isspace():
+        if text.isspace():
+            self._spaced = True
+        elif text:
             if "  " in text or not text.isprintable():
                 text = _WHITE_SPACE.sub(" ", text)
+            spaced, self._spaced = self._spaced or text[0] == " ", text[-1] == " "
             text = text.strip(" ")
             size, marks = len(text), text.count(".") + text.count(",")
-            linked, flagged = min(self._link_chars, size), min(self._flagged_chars, size)
-            self._add_node(
-                text, self._open[-1][1], len(self._open), 0, 0, size, linked, flagged, marks
-            )
-        self._run, self._link_chars, self._flagged_chars = [], 0, 0
+            place = self._open[-1][1], len(self._open)
+            self._add_node(text, *place, 0, 0, size, min(self._link_chars, size), marks, spaced)
+        self._run, self._link_chars = [], 0
 
     def _add_node(self, text: str | None, *fields: int) -> None:
         self.nodes += fields
         self.texts.append(text)
         self.ends.append(len(self.texts))
-
-
-def _skip_unseen(html: str, tag: str, position: int) -> int:
-    """Where the content of an element that shows no text ends."""
-    if closed := _END_OF_UNSEEN[tag].search(html, position):
-        return closed.start()
-    return len(html)
-
-
-def _hints_in(attributes: str) -> int:
-    return (_remembered_hints if len(attributes) < 200 else _read_hints)(attributes)
-
-
-def _read_hints(attributes: str) -> int:
-    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    hints = 0
-    if names := " ".join(values[name] for name in _NAMING_ATTRIBUTES if name in values):
-        words = " ".join(_NAME_WORD.findall(_MODIFIER.sub("", names))).lower()
-        hints = sum(hint for hint, pattern in _HINTS.items() if pattern.search(words))
-    if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
-        hints |= _HIDDEN
-    if "data-main" in values:
-        hints |= int(Hint.LABELLED_MAIN if values["data-main"] == "1" else Hint.LABELLED_OTHER)
-    return hints
-
-
-_remembered_hints = lru_cache(maxsize=1 << 16)(_read_hints)

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from shareledger.llm.arrays import opens_run
 from shareledger.llm.boosting import BoostedTrees
-from shareledger.llm.dom import Forest, Hint, Kind
+from shareledger.llm.dom import Forest, Kind
 from shareledger.llm.frames import bounded_sample, prepare, whole_text
+from shareledger.llm.hints import Hint
 from shareledger.llm.node_features import node_features
 from shareledger.llm.page_layouts import labelled_pages
 
@@ -71,7 +72,10 @@ class Extractor:
         kept = decode(forest, self.trees.log_odds(node_features(forest)))
         chosen = np.flatnonzero(kept & (forest.kind == Kind.TEXT))
         starts = np.searchsorted(forest.page[chosen], np.arange(1, len(pages)))
-        return [" ".join(blocks) for blocks in np.split(forest.texts[chosen], starts)]
+        texts = forest.texts[chosen]
+        spaced = np.diff(np.cumsum(forest.spaced)[chosen], prepend=0) > 0
+        texts[spaced] = " " + texts[spaced]
+        return ["".join(of_page).lstrip(" ") for of_page in np.split(texts, starts)]
 
 
 def extract(
@@ -81,9 +85,10 @@ def extract(
 
     Character references are decoded, and ASCII white space within a block becomes one space. A page
     that is null or empty, or has no main text, gives the empty text. Long, deep and malformed pages
-    are read whole. A subtree with even odds is dropped. Each page is judged alone, so repeated rows
-    get the same text, and no rows give no rows. All other columns pass through, but for one named
-    `into`, which is replaced.
+    are read whole: an element left open ends with its parent, except that a script or style takes
+    the rest of the page, as in a browser. A subtree with even odds is dropped. Each page is judged
+    alone, so repeated rows get the same text, and no rows give no rows. All other columns pass
+    through, but for one named `into`, which is replaced.
     """
     prepare(pages.sparkSession)
     return pages.withColumn(into, (extractor or Extractor.for_common_layouts()).main_text(html))

@@ -3,7 +3,8 @@
 import numpy as np
 
 from shareledger.llm.arrays import offsets_of
-from shareledger.llm.dom import Forest, Hint, Kind
+from shareledger.llm.dom import Forest, Kind
+from shareledger.llm.hints import Hint
 
 # An element named like furniture is a mere wrapper if it has this share of the text, and the title
 # or, on a page without one, the content.
@@ -26,20 +27,26 @@ class _View:
         self.root = self.roots[self.page]
         self.is_text = forest.kind == Kind.TEXT
         self.children = np.bincount(forest.parent[self.index != self.root], minlength=len(forest))
-        # A text that is all of its element is described as that element. Its group is the first
-        # ancestor that is more than a bare box around it.
-        only_child = self.is_text & (self.children[forest.parent] == 1)
+        # A text that is all of its element but for inline nodes is described as that element. Its
+        # group is the first ancestor that is more than a bare box around it.
+        texts, inlines = (
+            np.bincount(forest.parent, self._is(kind), len(forest)) for kind in (Kind.TEXT, Kind.INLINE)
+        )
+        is_one_line = (self.children == texts + inlines) & (texts <= inlines + 1)
+        only_child = self.is_text & is_one_line[forest.parent]
         self.element = np.where(only_child, forest.parent, self.index)
         self.container = forest.parent[self.element]
         self.group = self._beyond_bare_boxes()[self.container]
 
         self.chars, self.blocks = forest.below(forest.chars), forest.below(self.is_text)
         self.link_density = _ratio(forest.below(forest.link_chars), self.chars)
-        self.own_prose = forest.chars - np.maximum(forest.link_chars, forest.flagged_chars)
+        self.own_prose = forest.chars - forest.link_chars
         self.prose = forest.below(self.own_prose)
         self.has_title = forest.below(forest.kind == Kind.TITLE) > 0
 
-        furniture = self._hinted(Hint.FURNITURE) | self._is(Kind.FURNITURE)
+        # A heading's id is there to be linked to, whatever it says.
+        furniture = self._hinted(Hint.FURNITURE_ID) & ~self._is(Kind.TITLE, Kind.HEADING)
+        furniture |= self._hinted(Hint.FURNITURE) | self._is(Kind.FURNITURE)
         self.named_furniture = furniture | self._is(Kind.FORM, Kind.CONTROL)
         named_content = self._is(Kind.ARTICLE) | self._hinted(Hint.CONTENT)
         named_content &= ~self.named_furniture
@@ -64,7 +71,8 @@ class _View:
             self.is_text,
             self.named_furniture[self.element],
             self.in_furniture,
-            _ratio(forest.below(forest.flagged_chars), self.chars),
+            forest.above(self._is(Kind.INLINE)),
+            forest.above(self._hinted(Hint.DOUBTFUL) & ~self.has_title),
             forest.above(self._is(Kind.HEADER) | self._hinted(Hint.HEADER)),
             forest.above(self._is(Kind.LIST)),
             forest.above(self._hinted(Hint.CONTENT) & self.dominant),
@@ -146,7 +154,7 @@ class _View:
         return features
 
     def _beyond_bare_boxes(self) -> np.ndarray:
-        bare = self._is(Kind.BOX) & ~self._hinted(Hint.CONTENT | Hint.FURNITURE)
+        bare = self._is(Kind.BOX) & ~self._hinted(Hint.CONTENT | Hint.FURNITURE | Hint.FURNITURE_ID)
         bare &= (self.children == 1) & (self.forest.below(self.is_text) == 1)
         outward = np.where(bare, self.forest.parent, self.index)
         while (outward != outward[outward]).any():

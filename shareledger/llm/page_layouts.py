@@ -13,10 +13,10 @@ _DRESS = {
     "menu": ("nav", "menu navbar main-nav breadcrumbs"),
     "masthead": ("header", "header site-header masthead top"),
     "footer": ("footer", "footer site-footer legal"),
-    "sidebar": ("aside", "sidebar widget related-content"),
+    "sidebar": ("aside", "sidebar widget related-content " * 2 + "side-extras"),
     "notice": ("dialog div", "cookie-notice consent alert"),
     "advert": ("aside div", "ad advert sponsored-content promo"),
-    "share": ("footer div", "share social post-tags"),
+    "share": ("footer div", "share social post-tags social-follow"),
     "comments": ("section", "comments discussion"),
     "comment": ("article div", "comment reply comment-body"),
     "column": ("main", "main content wrapper container"),
@@ -25,6 +25,8 @@ _DRESS = {
     "body": ("section div", "text body inner"),
     "wrapper": ("div", "page layout container has-sidebar row grid sidebar-layout"),
 }
+# Attributes of an article's own sections and headings, which only sound like furniture.
+_SUBJECTS = [' id="side-effects"', ' id="discussion"', ' class="legal-history"', ""]
 # How a site sets a paragraph: its outer tag and what is inside.
 _PARAGRAPHS = [("p", "{}")] * 9 + [("div", "{}")] * 2
 _PARAGRAPHS += [("div", "<p>{}</p>"), ("div", "<div><p>{}</p></div>")]
@@ -45,10 +47,14 @@ class _Site:
         self.paragraph_tag, self.paragraph = random.choice(_PARAGRAPHS)
         self.full_stop = "." * self._chance(0.88)
         self.paragraph_words = random.choice([4, 12, 30, 30, 60, 120])
+        # Whether its furniture always says what it is. Only then may it look like an article.
+        self.is_clear = 1 in (self.tagged, self.named)
 
     def page(self) -> str:
         if self._chance(0.08):
             return self._fragment()
+        if self._chance(0.15 * self.is_clear):
+            return self._article() + self._some(0.3, self._comments, self._sidebar)
         column = self._some(0.2, self._links, self._advert)
         after = self._some(0.3, self._share, self._advert, self._teasers, self._form)
         if self._chance(0.96):
@@ -85,7 +91,8 @@ class _Site:
 
     def _article(self) -> str:
         level = self.random.choice(["h1"] * 5 + ["h2", "", ""])
-        title = f"<{level}{_MAIN}>{self._words(1, 14)}</{level}>" if level else ""
+        words = self._link(14) if self._chance(0.08 * self.is_clear) else self._words(1, 14)
+        title = f"<{level}{_MAIN}>{words}</{level}>" if level else ""
         if title and self._chance(0.2):
             byline = f'<div class="byline"{_OTHER}>{self._words(2, 6)} {self._link()}</div>'
             title = self._box("heading", title + byline * self._chance(0.5))
@@ -99,6 +106,9 @@ class _Site:
             body = self._several(
                 2, 5, lambda: self._box("body", heading + self._blocks()) + self._inset(0.25)
             )
+        elif self._chance(0.2):
+            parts = [self._section() for _ in range(self.random.randint(1, 3))]
+            body = "".join(self._shuffled([*parts, self._some(0.7, self._blocks)]))
         elif self._chance(0.06):
             steps = [f"<div>{self._aside_text(40)}" for _ in range(self.random.randint(2, 9))]
             body = "".join(steps) + "</div>" * len(steps)
@@ -116,13 +126,25 @@ class _Site:
             after += f"<section{_OTHER}>{self._heading()}{nested}</section>"
         return self._box("article", title + body + after, _MAIN)
 
+    def _section(self) -> str:
+        tag, subject = self.random.choice(["section", "div"]), self.random.choice(_SUBJECTS)
+        heading = f"<h2>{self._words(1, 5)}</h2>" * self._chance(0.8)
+        return f"<{tag}{subject}>{heading}{self._blocks()}</{tag}>"
+
     def _blocks(self, label: str = "") -> str:
         parts = []
         for place in range(self.random.choice([1, 1, 2, 3, 4, 6, 9, 16])):
             tag, content = self.paragraph_tag, self.paragraph.format(self._prose())
             if place and self._chance(0.22):
                 tag, content = self._special_block()
-            parts.append((self._inset(0.08) if place else "") + f"<{tag}{label}>{content}</{tag}>")
+            elif self._chance(0.03 * self.is_clear):
+                parts.append(f"<p{label}>{self._link(self.random.choice([3, 12, 40]))}</p>")
+            elif self._chance(0.04):
+                pieces = [self._prose(), self._inline_advert(), self._some(0.5, self._prose)]
+                content = self.paragraph.format(" ".join(self._shuffled(pieces)))
+            named = self.random.choice(_SUBJECTS) * (tag[0] == "h" or self._chance(0.02))
+            inset = self._inset(0.08) if place else ""
+            parts.append(f"{inset}<{tag}{named}{label}>{content}</{tag}>")
         return "".join(parts)
 
     def _special_block(self) -> tuple[str, str]:
@@ -139,12 +161,19 @@ class _Site:
             "blockquote": lambda: self.random.choice(["{}", "<p>{}</p>"]).format(self._prose()),
             "figure": lambda: f"<img><figcaption>{self._prose(8)}</figcaption>",
         }
+        if self._chance(0.3 * self.is_clear):
+            makers = {
+                "p": lambda: self._link(self.random.choice([3, 12, 40])),
+                "h2": lambda: self._link(8),
+                "ol": lambda: self._several(1, 4, lambda: f"<li>{self._link(9)}</li>"),
+            }
         tag = self.random.choice(list(makers))
         return tag, makers[tag]()
 
     def _inset(self, chance: float) -> str:
         """Furniture in the middle of an article."""
         makers = [self._advert, self._advert, self._teasers, self._form, self._share]
+        makers.append(self._inline_advert)
         return self.random.choice(makers)() if self._chance(chance) else ""
 
     def _masthead(self) -> str:
@@ -168,6 +197,8 @@ class _Site:
             makers = [about, self._teasers, self._links, self._advert, self._form]
             return self._maybe_in("wrapper", self.random.choice(makers)(), 0.4)
 
+        if self._chance(0.1 * self.is_clear):
+            return self._box("sidebar", self._long_read())
         return self._box("sidebar", self._several(1, 3, widget))
 
     def _notice(self) -> str:
@@ -180,6 +211,15 @@ class _Site:
         pitch = self.random.choice(pitches + [self._aside_text(14)] * (1 + 2 * (self.named == 1)))
         return self._box("advert", label + pitch, _OTHER)
 
+    def _inline_advert(self) -> str:
+        pitch = self.random.choice([self._link(9), self._prose(6), self._prose()])
+        return f'<span class="advert"{_OTHER}>{pitch}</span>'
+
+    def _long_read(self) -> str:
+        """Furniture that may dwarf the article."""
+        words = self.random.choice([12, 30, 60, 120])
+        return self._heading() + self._several(4, 40, lambda: f"<p>{self._prose(words)}</p>")
+
     def _share(self) -> str:
         return self._box("share", f"{self._words(0, 2)} {self._links()}", _OTHER)
 
@@ -196,6 +236,8 @@ class _Site:
         return f"<form{_OTHER}>{self._aside_text(14) * self._chance(0.6)}{fields}</form>"
 
     def _comments(self) -> str:
+        if self._chance(0.2 * (self.named == 1)):
+            return self._box("comments", self._long_read(), _OTHER)
         words, listed = self.random.choice([8, 20, 50, 90]), self._chance(0.25)
         author = self.random.choice(["<div>{}</div>", "<b>{}</b> ", "<h4>{}</h4>", "<p>{}</p>", ""])
         linked, answerable = self._chance(0.5), self._chance(0.4)

@@ -13,7 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shareledger.llm import jobs
-from shareledger.llm.dom import Forest, Hint, Kind
+from shareledger.llm.dom import Forest, Kind
+from shareledger.llm.hints import Hint
 from shareledger.llm.main_text import Extractor, decode, extract
 from shareledger.llm.node_features import node_features
 from shareledger.llm.page_layouts import labelled_pages
@@ -58,6 +59,55 @@ def test_pages_written_by_hand(extractor, layout):
     assert extractor.texts_of([PAGES[layout]]) == [f"Title {A} {B} {C}"]
 
 
+# What stands among an article's paragraphs, and the text that it adds.
+INSETS = {
+    **{
+        f"<section {name}><h2>Part</h2><p>{C}</p></section>": f"Part {C}"
+        for name in ("id=side-effects", "id=related-work", "id=legal-background", "id=discussion")
+        + ("id=cookie-recipes", "class=social-history")
+    },
+    f'<h2 id="social-policy">Part</h2><p>{C}</p>': f"Part {C}",
+    f'<h2 id="navigation">Part</h2><p>{C}</p>': f"Part {C}",
+    '<p><a href="/report">Read the full report</a></p>': "Read the full report",
+    f'<p><a href="/report">{NOISE}</a></p>': NOISE,
+    '<pre>x = 1 <span class="comment"># one</span></pre>': "x = 1 # one",
+    f'<p>A <em class="legal-term">lien</em>. {C}</p>': f"A lien. {C}",
+    "<div><video src=a.mp4></div>": "",
+    f"<div><audio src=a.ogg></div><p>{C}</p><audio><p>No player</p></audio>": C,
+    f"<object data=a.pdf><p>{C}</p>": C,
+    "<div><iframe src=/a></div>": "",
+    "<script src=//cdn.example/lib/>code()</script>": "",
+    f'<script src="a.js"/><p>{C}</p><script>code()</script>': C,
+    "<svg><svg><path/></svg><svg/><text>drawn</text></svg>": "",
+    "<template><template></template><p>later</p></template>": "",
+    f'<ins class="adsbygoogle">{NOISE}</ins>': "",
+    '<span class="advert">Buy <span>now</span> and save</span>': "",
+    f'<p>{NOISE} <span class="advert">Buy now</span> {C}</p>': f"{NOISE} {C}",
+    f'<p>Un<a class="ad" href="/">Buy now</a>broken. {C}</p>': f"Unbroken. {C}",
+    f'<p>{NOISE} <span class="advert">Buy now<p>{C}</p>': f"{NOISE} {C}",
+}
+
+
+@pytest.mark.parametrize("inset", INSETS, ids=lambda inset: inset[:40])
+def test_what_stands_among_the_paragraphs(extractor, inset):
+    frames = ["{}", f"<nav><ul>{LINKS}</ul></nav><main>{{}}</main><footer>{NOISE}</footer>"]
+    for around, place in product(frames, (1, 2, 3)):
+        parts = [("<h1>Title</h1>", "Title"), (f"<p>{A}</p>", A), (f"<p>{B}</p>", B)]
+        markup, texts = zip(*parts[:place], (inset, INSETS[inset]), *parts[place:])
+        page = around.format(f"<article>{''.join(markup)}</article>")
+        assert extractor.texts_of([page]) == [" ".join(filter(None, texts))]
+
+
+@pytest.mark.parametrize("box", ['div class="comments"', "aside", 'section id="comments"'])
+@pytest.mark.parametrize("paragraphs", [30, 500])
+def test_furniture_that_dwarfs_the_article(extractor, box, paragraphs):
+    article = f"<article><h1>Title</h1><p>{NOISE}</p><p>{C}</p>{{}}</article>"
+    furniture = f"<{box}>{f'<p>{LONG_NOISE}</p><p>{B}</p>' * (paragraphs // 2)}</{box.split()[0]}>"
+    alone = article.format("")
+    pages = [alone + furniture, furniture + alone, article.format(furniture)]
+    assert extractor.texts_of(pages) == [f"Title {NOISE} {C}"] * 3
+
+
 def test_markup_references_and_white_space(extractor):
     page = f"""<!DOCTYPE html><title>No</title><style>p > a {{}}</style><ARTICLE><h1>T</h1>
         <p title="a > b">  un<b>bro</b>ken,\n\t<a href=x>linked</a> 1 < 2 &lt;p&gt; &amp;amp; {A}
@@ -95,6 +145,7 @@ def test_odd_pages(spark):
         "<": "<",
         f"<nav>{LINKS}</nav><footer>{NOISE}</footer><script>": "",
         A: A,
+        "<div><video><iframe></div>" * 20_000 + f"<p>{A}</p>": A,
         "<div>" * 20_000 + f"<p>{A}</p>": A,
         f"<article>{f'<p>{A}</p>' * 5000}</article>": " ".join([A] * 5000),
     }
