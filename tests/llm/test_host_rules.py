@@ -2,6 +2,7 @@
 
 from collections import Counter
 from random import Random
+from statistics import fmean, pvariance
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,6 +65,23 @@ def test_a_bad_record_rejects_a_large_host_but_not_a_small_one(hosts):
     assert "farm" not in kept and (kept["small"], kept["h0"], kept[None]) == (3, 40, 51)
 
 
+def test_the_job_against_plain_shrinkage_where_a_host_is_rejected(spark, hosts, tmp_path):
+    hosts.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = [row for row in rows_of(hosts) if row[2]]
+    sizes = Counter(host for _, _, host in rows)
+    failures = Counter(host for _, text, host in rows if plain_measures(text)[2])
+    rates = [failures[host] / size for host, size in sizes.items()]
+    mean, inverse = fmean(rates), fmean(1 / size for size in sizes.values())
+    correlation = (pvariance(rates) / (mean * (1 - mean)) - inverse) / (1 - inverse)
+    strength = 1 / correlation - 1
+    shrunken = [(failures[host] + mean * strength) / (sizes[host] + strength) for *_, host in rows]
+
+    result = jobs.rule_verdicts(spark, str(tmp_path)).dropna(subset="host_failure_rate")
+    _, found, kept, failed = zip(*rows_of(result, "doc_id", "host_failure_rate", "kept", "base_failed"))
+    assert found == pytest.approx(shrunken) and not any(failed) and kept.count(False) == 60
+    assert list(kept) == [1 - rate >= (1 - mean) / 2 for rate in shrunken]
+
+
 def test_verdicts_are_the_same_without_a_broadcast(hosts, no_broadcasts):
     kept = keep_passing(hosts)
     assert "Broadcast" not in physical_plan(kept)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shareledger.llm import jobs
-from shareledger.llm.mixing import Corpus
+from shareledger.llm.mixing import Corpus, _draw
 from tests.llm.samples import documents, words_of
 from tests.support import frame, rows_of
 
@@ -54,6 +54,20 @@ def test_a_hot_source_is_refined_to_one_document_and_budgets_nest(spark, no_broa
         assert small.copies <= middle.copies <= large.copies
 
 
+def test_thresholds_take_what_sorting_by_the_hash_would(spark):
+    random = Random(2)
+    rows = [(n, "w " * random.randint(1, 40), "abbc"[n % 4]) for n in range(6000)]
+    corpus = Corpus(documents(spark, rows))
+    allocation = corpus.allocation(corpus.plan(weights(spark, a=5.0, b=2.0, c=1.3)))
+    in_order = allocation.orderBy(_draw(F.col("id"))).collect()
+    for source in "abc":
+        own = [row for row in in_order if row.source == source]
+        passes, wanted = divmod(own[0].target, sum(row.size for row in own))
+        for row in own:
+            assert row.copies == passes + (2 * wanted >= row.size)
+            wanted -= row.size
+
+
 def test_the_mix_repeats_odd_rows_as_allocated_and_keeps_their_columns(spark):
     rows = [(n, "w " * 10, "small") for n in range(10)] + [
         (n, "w " * 30, None) for n in range(10, 40)

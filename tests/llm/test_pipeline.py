@@ -49,3 +49,13 @@ def test_a_stage_takes_odd_rows_and_no_rows(spark, rows, name, stage):
     assert result.columns == given.columns or stage is corpus_pipeline.STAGES[-1][1]
     assert {1, 2, 400} <= {row.doc_id for row in result.select("doc_id").collect()}
     assert stage(spark, given.limit(0), "").isEmpty()
+
+
+def test_ties_pass_the_rules_and_count_as_near_copies(spark):
+    words = [f"w{n}" for n in range(64)]
+    given = documents(spark, [(n, " ".join(words[:n]), "a") for n in (48, 49, 50)])
+    assert rows_of(corpus_pipeline.apply_quality_rules(spark, given, ""), "doc_id") == [(50,)]
+    # 45 and 44 of the longest text's 60 shingles.
+    texts = [" ".join(part) for part in (words, words[:49], words[-48:])]
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents(spark, enumerate(texts)), "")
+    assert rows_of(kept, "doc_id") == [(0,), (2,)]

@@ -1,12 +1,13 @@
-"""The label model against known accuracies, and the classifier against unseen labels."""
+"""The label model against known accuracies and plain EM, and the classifier on held-out texts."""
 
+import math
 from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shareledger.llm import jobs
+from shareledger.llm import jobs, label_model
 from shareledger.llm.label_model import ABSTAIN, LabelModel
 from shareledger.llm.quality_classifier import QualityClassifier
 from tests.llm.samples import documents, junk, prose
@@ -25,6 +26,29 @@ def test_accuracies_are_recovered_from_agreement_alone():
     assert ((model.posterior(votes) > 0.5) == truth[:, 0]).mean() > (majority == truth[:, 0]).mean()
 
 
+def test_counting_patterns_equals_going_document_by_document():
+    random = Random(0)
+    truths = [random.random() < 0.7 for _ in range(300)]
+    votes = [random.choices([truth, 1 - truth, ABSTAIN], [7, 1, 2], k=4) for truth in truths]
+    belief = label_model._PRIOR_DOCUMENTS + label_model._PRIOR_SHARE * len(votes)
+    shares, rates = [0.5, 0.5], np.tile(label_model._PRIOR_VOTES, (4, 1, 1))
+    for _ in range(150):
+        sizes, seen = [belief, belief], np.tile(belief * label_model._PRIOR_VOTES, (4, 1, 1))
+        for cast in (list(enumerate(map(int, row))) for row in votes):
+            joint = [
+                shares[c] * math.prod(rates[n, c, vote] for n, vote in cast if vote != ABSTAIN)
+                for c in (0, 1)
+            ]
+            for c in (0, 1):
+                sizes[c] += joint[c] / sum(joint)
+                for n, vote in cast:
+                    seen[n, c, vote] += joint[c] / sum(joint)
+        shares, rates = [size / sum(sizes) for size in sizes], seen / np.array(sizes)[:, None]
+    model = LabelModel.fit(*np.unique(votes, axis=0, return_counts=True))
+    assert model.class_shares == pytest.approx(shares, abs=1e-6)
+    assert model.vote_rates == pytest.approx(rates, abs=1e-6)
+
+
 def corpus(spark, seed, good, bad):
     random = Random(seed)
     rows = [(n, prose(random, random.randint(20, 300))) for n in range(good)]
@@ -58,6 +82,13 @@ def test_odd_rows(spark, classifier):
     assert rows_of(rows.filter("doc_id > 0").select(classifier.score("text"))) == [(0.0,)] * 3
 
 
+def test_a_score_exactly_on_the_threshold_is_kept(spark, classifier):
+    row = corpus(spark, 5, 1, 0)
+    (score,) = row.select(classifier.score("text")).first()
+    thresholds = (score, math.nextafter(score, 2))
+    assert [classifier.keep_good(row, threshold=bar).count() for bar in thresholds] == [1, 0]
+
+
 def test_no_rows(spark):
     nothing = documents(spark, [])
     untrained = QualityClassifier.fit(nothing)
