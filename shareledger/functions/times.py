@@ -4,11 +4,16 @@ Several of Spark's time functions go through the session's zone and so move a ti
 daylight-saving gap. The ones here give the same result in any zone.
 """
 
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The texts that can be read as a time without losing anything.
+TIME_NOTATION = r"\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d{1,6}0*)?)?)?"
+
+_EPOCH = date(1970, 1, 1)
+
 
 def moment(value: date | datetime) -> Column:
     """A zone-free literal; a bare date means its midnight."""
@@ -25,7 +30,7 @@ def day_of(column: Column | str) -> Column:
     return F.to_date(column)
 
 
-def month_of(column: str) -> Column:
+def month_of(column: Column | str) -> Column:
     """The first day of a time's calendar month."""
     return F.trunc(day_of(column), "month")
 
@@ -42,6 +47,18 @@ def slot_of(column: Column | str, minutes: int) -> Column:
     return F.floor((elapsed + F.hour(column) * 60 + F.minute(column)) / minutes)
 
 
+def to_micros(column: Column | str) -> Column:
+    """A time as the microseconds since 1970."""
+    elapsed = (F.col(column) if isinstance(column, str) else column) - moment(_EPOCH)
+    return (elapsed.cast("decimal(18,6)") * 1_000_000).cast("long")
+
+
+def from_micros(column: Column | str) -> Column:
+    """Undo `to_micros`."""
+    micros = F.col(column) if isinstance(column, str) else column
+    return moment(_EPOCH) + F.lit(timedelta(microseconds=1)) * micros
+
+
 def to_second_text(value: Column) -> Column:
     """A time written like `2024-03-05 14:07:09`, with fractions of a second cut."""
     return F.substring_index(value.cast("string"), ".", 1)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shareledger.jobs.defaults import HOME_EXCHANGE
 from shareledger.operators.joins import union_all
 from shareledger.plans import audits, ownership, positions, trading
+from shareledger.sources.feeds import BATCH_BYTES
 from shareledger.sources.files import publish_missing
 from shareledger.sources.ledger import Ledger
 from shareledger.sources.scratch import materialize, output_folder
@@ -59,8 +60,12 @@ def ledger_scan(spark: SparkSession, ledger_dir: str, *, out_dir: str | None = N
 
 
 def approx_active_traders(
-    spark: SparkSession, ledger_dir: str, *, out_dir: str | None = None
+    spark: SparkSession,
+    ledger_dir: str,
+    *,
+    out_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Merge new trades into daily sketches of each exchange's traders; estimate monthly figures."""
     job = ActiveTraders(Ledger.load(spark, ledger_dir), output_folder(spark, out_dir))
-    return job.backfill(ledger_dir, batches=1)
+    return job.backfill(ledger_dir, batch_bytes)

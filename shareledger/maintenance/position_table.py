@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shareledger.plans.positions import POSITION_KEY, movements
-from shareledger.sources.partitioned import PartitionedTable
-from shareledger.sources.scratch import materialize
+from shareledger.sources.folded import FoldedTable
+from shareledger.sources.scratch import short_lived_scratch
 from shareledger.sources.store import Store
 
 _COLUMNS = (
@@ -16,22 +16,29 @@ _COLUMNS = (
 class PositionTable:
     """Every non-zero position with the time of its latest trade, stored in `folder`.
 
-    A position that returns to zero moves to a second table. Should a late trade reopen it, its
-    latest time is still known, so any order of batches gives the table that a rebuild would.
+    A position that returns to zero leaves the table but not its files. Should a late trade reopen
+    it, its latest time is still known, so any order of batches gives the table that a rebuild would.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._store = Store(spark, folder)
-        self._open = PartitionedTable(self._store, "positions", _COLUMNS, POSITION_KEY)
-        self._closed = PartitionedTable(self._store, "closed_positions", _COLUMNS, POSITION_KEY)
+        self._totals = FoldedTable(
+            self._store,
+            "positions",
+            _COLUMNS,
+            POSITION_KEY,
+            shares=F.sum("shares"),
+            last_trade_time=F.max("last_trade_time"),
+        )
 
     def read(self) -> DataFrame:
-        return self._open.read()
+        """The table as it is now. It stays readable through the next merge, but not beyond."""
+        return self._totals.read().filter(F.col("shares") != 0)
 
     def merge(self, batch_name: str, trades: DataFrame) -> None:
         """Insert, update and delete the positions that a batch of trades touches, all or nothing.
 
-        Only the buckets that hold those positions are read and rewritten. A batch is merged once
+        That costs about what the batch does, whatever the size of the table. A batch is merged once
         per name, so delivering it again changes nothing.
         """
         if self._store.has_commit(batch_name):
@@ -39,19 +46,5 @@ class PositionTable:
         legs = movements(trades).withColumns(
             {"shares": F.col("share_change"), "last_trade_time": F.col("transaction_time")}
         )
-        changes = materialize(_summed(legs))
-        touched = self._open.touched_by(changes)
-        stored = self._open.read(touched).unionByName(self._closed.read(touched))
-        before = stored.join(changes, POSITION_KEY, "left_semi")
-        merged = materialize(_summed(before.unionByName(changes)))
-        after = stored.join(changes, POSITION_KEY, "left_anti").unionByName(merged)
-        is_open = F.col("shares") != 0
-        opened = self._open.as_partitions(after.filter(is_open), touched)
-        closed = self._closed.as_partitions(after.filter(~is_open), touched)
-        self._store.commit(batch_name, partitions=opened | closed)
-
-
-def _summed(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*POSITION_KEY).agg(
-        F.sum("shares").alias("shares"), F.max("last_trade_time").alias("last_trade_time")
-    )
+        with short_lived_scratch(self._store.spark):
+            self._store.commit(batch_name, partitions=self._totals.add(legs))

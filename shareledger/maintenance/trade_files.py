@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StructField, StructType
 
+from shareledger.functions.times import TIME_NOTATION
+from shareledger.sources.feeds import file_stream
 from shareledger.sources.schemas import SCHEMAS
 from shareledger.sources.scratch import materialize
 from shareledger.streaming.base import StoreJob
@@ -27,7 +29,7 @@ def _notation(column: StructField) -> str:
     elif isinstance(kind, DecimalType):
         pattern = rf"[+-]?(?=\.?\d)\d*(?:\.\d{{0,{kind.scale}}}0*)?"
     else:
-        pattern = r"\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d{1,6}0*)?)?)?"
+        pattern = TIME_NOTATION
     return f"(?:{pattern})?" if column.name in _OPTIONAL_COLUMNS else pattern
 
 
@@ -81,6 +83,5 @@ class TradeFileLoad(StoreJob):
 
 def arriving_lines(spark: SparkSession, files_dir: str) -> DataFrame:
     """A stream of the lines of the files in a folder. A job's checkpoint takes each file once."""
-    return spark.readStream.text(files_dir).select(
-        F.col("_metadata.file_path").alias("file"), F.col("value").alias("line")
-    )
+    lines = file_stream(spark).text(str(files_dir))
+    return lines.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))

@@ -42,6 +42,9 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._fs.getFileStatus(self._path).isDirectory()
+
     def names(self, pattern: str) -> list[str]:
         """The names in this folder that fit a pattern."""
         return [found.getPath().getName() for found in self._fs.globStatus((self / pattern)._path)]
@@ -77,6 +80,17 @@ class Location:
             raise FileExistsError(f"{self} exists already; is another job writing there?")
 
 
+class NewFolder(Location):
+    """An unused path in `parent`. What this run writes there is its own, and it may delete that."""
+
+    def __init__(self, parent: Location, prefix: str):
+        self.name = f"{prefix}-{uuid.uuid4().hex[:12]}"
+        super().__init__(parent.spark, f"{parent}/{self.name}")
+
+    def discard(self, child: str) -> None:
+        self._fs.delete((self / child)._path, True)
+
+
 class ScratchFolder(Location):
     """A new, uniquely named folder that lasts until `discard` or until the application ends."""
 
@@ -90,25 +104,12 @@ class ScratchFolder(Location):
         self._fs.delete(self._path, True)
 
 
-class DataFile(NamedTuple):
-    """A file's `path` for opening it, its `uri` as Spark's readers report it, and its state."""
-
-    path: str
-    uri: str
-    size: int
-    modified: int
-
-
-def list_files(spark: SparkSession, paths: Sequence[str]) -> list[DataFile]:
-    """The data files among and in `paths`, in the order of `paths` and then by name."""
+def file_listing(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The `path`, `length` and time `modified` of the data files among and in `paths`."""
     if not paths:
-        return []
-    listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True).select(
-        "path", "_metadata.file_path", "length", F.unix_millis("modificationTime")
-    )
-    files = [DataFile(*row) for row in listing.collect()]
-    place = {path: number for number, path in enumerate(paths)}
-    return sorted(files, key=lambda f: (place.get(f.path.rpartition("/")[0], 0), f.path))
+        return empty_table(spark, StructType.fromDDL("path string, length long, modified long"))
+    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return files.select("path", "length", F.unix_millis("modificationTime").alias("modified"))
 
 
 def read_parquet(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:

@@ -4,21 +4,23 @@ A ledger folder has a Parquet file or folder `<table>.parquet` per table. Once c
 committed to it, it is also a `Store`, whose commits add to those files or stand in for them.
 """
 
-import hashlib
 import uuid
 from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shareledger.session import BATCH_DEFAULTS, apply_defaults
-from shareledger.sources.files import list_files, publish_missing, read_parquet
+from shareledger.sources.files import file_listing, publish_missing, read_parquet
 from shareledger.sources.schemas import (
     LEDGER_SCHEMAS,
     OUTCOME_SCHEMA,
     OUTCOMES,
     SCHEMAS,
+    USED_ID_SCHEMA,
+    USED_IDS,
     SchemaError,
     check_schema,
     empty_table,
@@ -26,6 +28,8 @@ from shareledger.sources.schemas import (
 from shareledger.sources.scratch import output_folder
 from shareledger.sources.store import Store
 
+_STORED = {**SCHEMAS, USED_IDS: USED_ID_SCHEMA}
+
 
 class Ledger:
     """An unchanging view of the eleven ledger tables and the queue of requests to change them.
@@ -75,9 +79,9 @@ class Ledger:
 
         def open_table(table: str) -> DataFrame:
             paths = table_paths(snapshot, table)
-            if validate:
+            if validate and table in SCHEMAS:
                 _check_files(spark, table, paths)
-            rows = read_parquet(spark, paths, SCHEMAS[table])
+            rows = read_parquet(spark, paths, _STORED[table])
             return unsettled(snapshot, rows) if table == "ledger_request" else rows
 
         return cls(spark, open_table, snapshot)
@@ -85,7 +89,7 @@ class Ledger:
     @classmethod
     def of(cls, spark: SparkSession, **tables: DataFrame) -> "Ledger":
         """A ledger of the given DataFrames; its other tables are empty."""
-        return cls(spark, lambda table: empty_table(spark, SCHEMAS[table])).with_tables(**tables)
+        return cls(spark, lambda table: empty_table(spark, _STORED[table])).with_tables(**tables)
 
     def with_tables(self, **tables: DataFrame) -> "Ledger":
         """This ledger with some tables exchanged."""
@@ -96,6 +100,8 @@ class Ledger:
     def save(self, folder: str) -> None:
         """Write a self-contained copy of the eleven tables, or finish one that was interrupted."""
         tables = {f"{table}.parquet": self[table] for table in LEDGER_SCHEMAS}
+        if self[USED_IDS].inputFiles():
+            tables[f"{USED_IDS}.parquet"] = self[USED_IDS]
         publish_missing(self.spark, tables, folder, self.identity)
 
     @cached_property
@@ -105,7 +111,8 @@ class Ledger:
             return uuid.uuid4().hex
         paths = [path for table in LEDGER_SCHEMAS for path in table_paths(self._store, table)]
         present = [path for path in paths if (self._store.folder / path).exists()]
-        return hashlib.sha256(repr(list_files(self.spark, present)).encode()).hexdigest()
+        files = file_listing(self.spark, present)
+        return "{}-{}".format(*files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first())
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._tables:
@@ -127,9 +134,9 @@ def _check_files(spark: SparkSession, table: str, paths: list[str]) -> None:
 
 
 def table_paths(store: Store, table: str) -> list[str]:
-    """The files and folders that hold one table of a ledger folder. The queue may be absent."""
+    """The files and folders that hold one table of a ledger folder. Not all must exist."""
     original, committed = store.folder / f"{table}.parquet", store.paths(table)
-    optional = committed or table == "ledger_request"
+    optional = committed or table not in LEDGER_SCHEMAS
     if optional and (store.was_replaced(table) or not original.exists()):
         return committed
     return [str(original), *committed]
@@ -157,6 +164,6 @@ def open_for_changes(spark: SparkSession, ledger_dir: str, out_dir: str | None)
         opening = f"opened from {source.folder}"
         if target.version and not target.has_commit(opening):
             raise ValueError(f"{target.folder} already holds something other than this ledger")
-        paths = {table: table_paths(source, table) for table in SCHEMAS}
+        paths = {table: table_paths(source, table) for table in _STORED}
         target.link(opening, {**paths, OUTCOMES: source.paths(OUTCOMES)})
     return target

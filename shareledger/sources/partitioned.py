@@ -48,6 +48,16 @@ class PartitionedTable:
         """The partitions that `rows` belong in: at most the buckets times the days."""
         return [name for (name,) in rows.select(self._partition).distinct().collect()]
 
+    def from_day_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that dated `rows` belong in, and all later ones of the same buckets."""
+        touched = sorted(self.touched_by(rows), reverse=True)
+        earliest = {name.partition("_")[2]: name for name in touched}
+        return sorted(
+            name
+            for name in {*touched, *self.store.partition_names(self.name)}
+            if (bucket := name.partition("_")[2]) in earliest and name >= earliest[bucket]
+        )
+
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The whole table, or some of its partitions without opening the others."""
         return read_parquet(
@@ -60,12 +70,3 @@ class PartitionedTable:
         """For `Store.commit`: `rows`, added once the partitions `replacing` are emptied."""
         typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self._schema])
         return {self.name: Partitions(typed.withColumn(PARTITION, self._partition), replacing)}
-
-    def upsert(
-        self, changes: DataFrame, keys: list[str], delete: Column | bool = False
-    ) -> dict[str, Partitions]:
-        """For `Store.commit`: `changes` replace the rows with their `keys`, or `delete` them."""
-        touched = self.touched_by(changes)
-        others = self.read(touched).join(changes, keys, "left_anti")
-        current = changes.filter(~F.lit(delete)).select(*others.columns)
-        return self.as_partitions(others.unionByName(current), touched)

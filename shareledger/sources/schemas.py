@@ -84,6 +84,10 @@ SCHEMAS = {**LEDGER_SCHEMAS, "ledger_request": REQUEST_SCHEMA}
 OUTCOMES = "outcomes"
 OUTCOME_SCHEMA = _table(request_id=_ID, status=_TEXT)
 
+# A ledger in which tables were rewritten remembers the highest ids that those had.
+USED_IDS = "used_id"
+USED_ID_SCHEMA = _table(key_name=_TEXT, max_id=_ID)
+
 
 class SchemaError(ValueError):
     """Stored files do not have the columns declared for their table."""

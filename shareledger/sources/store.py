@@ -2,7 +2,8 @@
 
 Spark writes each commit's rows to new folders; a small JSON file then lists those folders, and
 only listed folders are read. A job that stops half-way therefore leaves the earlier tables
-readable, an append costs only its new rows, and nothing is ever overwritten or deleted.
+readable, an append costs only its new rows, and nothing is ever overwritten. An application deletes
+only partitions that it wrote itself, one commit after they were replaced.
 
     <folder>/_commits/00000000.json
     <folder>/<table>/00000000-<random>/part-*.parquet
@@ -13,18 +14,22 @@ One job may write to a store at a time.
 
 import copy
 import json
-import uuid
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shareledger.session import concurrently
-from shareledger.sources.files import Location, read_parquet
+from shareledger.sources.files import Location, NewFolder, read_parquet
 
 PARTITION = "partition"
 
+# Per application and store, the partitions that it has written, each with the folder that has it.
+_own_partitions: WeakKeyDictionary[SparkContext, dict[str, dict[str, NewFolder]]] = WeakKeyDictionary()
+
 
 class Partitions(NamedTuple):
     """Rows with a `PARTITION` column, to be added once the partitions `replaced` are emptied."""
@@ -58,6 +63,11 @@ class Store:
         """What was noted with a commit."""
         return self._commits[name].get("notes", {})
 
+    def latest_note(self, key: str, default):
+        """What the last commit to note anything under `key` noted."""
+        noted = (entry.get("notes", {}) for entry in reversed(self._commits.values()))
+        return next((notes[key] for notes in noted if key in notes), default)
+
     def was_replaced(self, table: str) -> bool:
         """Whether any commit has swapped the table out rather than added to it."""
         return any(table in entry["replaced"] for entry in self._commits.values())
@@ -66,11 +76,21 @@ class Store:
         """The Parquet files and folders that make up a table; none if it was never written."""
         return [str(self.folder / part) for part in self._parts.get(table, [])]
 
+    def appended_paths(self, table: str) -> list[str]:
+        """All that commits have appended to a table, even if it has been replaced since."""
+        appends = (entry for entry in self._commits.values() if table not in entry["replaced"])
+        return [str(self.folder / part) for entry in appends for part in entry["added"].get(table, [])]
+
+    def partition_names(self, table: str) -> list[str]:
+        """The partitions of a table that have rows, in the order in which they first appeared."""
+        prefix = f"{table}/{PARTITION}="
+        filled = (key for key, parts in self._parts.items() if parts)
+        return [key.removeprefix(prefix) for key in filled if key.startswith(prefix)]
+
     def partition_paths(self, table: str, names: Sequence[str] | None = None) -> list[str]:
         """The folders that make up all or some partitions of a partitioned table."""
-        prefix = f"{table}/{PARTITION}="
-        wanted = self._parts if names is None else [prefix + name for name in names]
-        return [path for key in wanted if key.startswith(prefix) for path in self.paths(key)]
+        names = self.partition_names(table) if names is None else names
+        return [path for name in names for path in self.paths(f"{table}/{PARTITION}={name}")]
 
     def read(self, table: str, schema: StructType) -> DataFrame:
         """A table's rows; none if it was never written."""
@@ -98,17 +118,17 @@ class Store:
             table: change.rows.hint("rebalance", PARTITION).write.partitionBy(PARTITION)
             for table, change in partitions.items()
         }
-        part = f"{self.version:08d}-{uuid.uuid4().hex[:12]}"
-        root = str(self.folder)
-        concurrently(
-            self.spark, lambda table: writers[table].parquet(f"{root}/{table}/{part}"), writers
-        )
-        added, replaced = {table: [f"{table}/{part}"] for table in tables}, list(replace or {})
+        new = {table: NewFolder(self.folder / table, f"{self.version:08d}") for table in writers}
+        concurrently(self.spark, lambda table: writers[table].parquet(str(new[table])), writers)
+        added = {table: [f"{table}/{new[table].name}"] for table in tables}
+        replaced, written = list(replace or {}), {}
         # Each partition is listed like a table of its own.
         for table, change in partitions.items():
-            written = (self.folder / f"{table}/{part}").names(f"{PARTITION}=*")
-            added |= {f"{table}/{child}": [f"{table}/{part}/{child}"] for child in written}
+            for child in new[table].names(f"{PARTITION}=*"):
+                added[f"{table}/{child}"] = [part := f"{table}/{new[table].name}/{child}"]
+                written[part] = new[table]
             replaced += [f"{table}/{PARTITION}={partition}" for partition in change.replaced]
+        readable = {part for parts in self._parts.values() for part in parts}
         self._record(
             name=name,
             added=added,
@@ -116,6 +136,10 @@ class Store:
             schemas={table: rows.schema.jsonValue() for table, rows in tables.items()},
             notes=dict(notes or {}),
         )
+        own = _own_partitions.setdefault(self.spark.sparkContext, {}).setdefault(str(self.folder), {})
+        for part in own.keys() - readable:
+            own.pop(part).discard(part.rpartition("/")[2])
+        own |= written
 
     def link(self, name: str, paths: Mapping[str, list[str]]) -> None:
         """Commit tables that consist of existing files, without copying them."""

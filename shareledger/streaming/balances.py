@@ -13,8 +13,8 @@ from shareledger.plans.positions import (
     label_positions,
     movements,
 )
+from shareledger.sources.folded import UpsertTable
 from shareledger.sources.ledger import Ledger
-from shareledger.sources.partitioned import PartitionedTable
 from shareledger.sources.scratch import materialize
 from shareledger.streaming.base import StoreJob
 
@@ -27,15 +27,14 @@ class Positions(StoreJob):
     def __init__(self, ledger: Ledger, out_dir: str):
         super().__init__(ledger, out_dir)
         columns = "shareholder_id bigint, type string, stock_id bigint, shares decimal(28,4)"
-        self.positions = PartitionedTable(self.store, "positions", columns, POSITION_KEY)
+        self.positions = UpsertTable(self.store, "positions", columns, POSITION_KEY)
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         return movements(arriving).groupBy(*POSITION_KEY).agg(F.sum("share_change").alias("shares"))
 
     def commit(self, batch: DataFrame, name: str) -> None:
         changed = label_positions(self.ledger, batch.withColumn("closed", F.col("shares") == 0))
-        revised = self.positions.upsert(materialize(changed), POSITION_KEY, delete=F.col("closed"))
-        self.store.commit(name, partitions=revised)
+        self.store.commit(name, partitions=self.positions.upsert(changed, delete=F.col("closed")))
 
     def result(self) -> DataFrame:
         return self.positions.read()
@@ -54,7 +53,7 @@ class AuthorizedHeadroom(StoreJob):
             "stock_id bigint, issued decimal(28,4), bought_back decimal(28,4), "
             "authorized decimal(18,4), headroom decimal(28,4)"
         )
-        self.headroom = PartitionedTable(self.store, "headroom", columns, ["stock_id"])
+        self.headroom = UpsertTable(self.store, "headroom", columns, ["stock_id"])
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         return issuer_trades(self.ledger.with_tables(trade=arriving)).select(
@@ -63,8 +62,7 @@ class AuthorizedHeadroom(StoreJob):
 
     def commit(self, batch: DataFrame, name: str) -> None:
         flows = materialize(batch.groupBy("stock_id").agg(*issue_totals()))
-        touched = self.headroom.touched_by(flows)
-        before = self.headroom.read(touched).select(*flows.columns)
+        before = self.headroom.read().join(flows, "stock_id", "left_semi").select(*flows.columns)
         limits = (
             self.ledger.shares_authorized.filter(F.col("time_end").isNull())
             .groupBy("stock_id")
@@ -77,7 +75,7 @@ class AuthorizedHeadroom(StoreJob):
             .join(limits, "stock_id", "left")
             .withColumn("headroom", F.col("authorized") + F.col("bought_back") - F.col("issued"))
         )
-        self.store.commit(name, partitions=self.headroom.as_partitions(changed, touched))
+        self.store.commit(name, partitions=self.headroom.upsert(changed))
 
     def result(self) -> DataFrame:
         return self.headroom.read()

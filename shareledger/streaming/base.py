@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shareledger.session import STREAMING_DEFAULTS, apply_defaults
+from shareledger.sources.feeds import BATCH_BYTES, follow_table, require_only_growth
+from shareledger.sources.files import Location, read_parquet
 from shareledger.sources.ledger import Ledger
-from shareledger.sources.replay import replay_table
 from shareledger.sources.scratch import materialize, short_lived_scratch
 from shareledger.sources.store import Store
 
@@ -19,39 +20,65 @@ class StreamJob(ABC):
     left behind carries on where that run stopped.
     """
 
-    source_table = "trade"
+    # The tables whose rows arrive. Methods take a streaming DataFrame for each, in this order.
+    source_tables = ("trade",)
 
     def __init__(self, ledger: Ledger, out_dir: str):
         self.ledger, self.spark, self.out_dir = ledger, ledger.spark, out_dir
         # Keeps apart the checkpoints and commits of jobs that take turns on one folder.
         self.name = type(self).__name__
+        self.query: StreamingQuery | None = None
 
     @abstractmethod
-    def writer(self, arriving: DataFrame) -> DataStreamWriter:
+    def writer(self, *arriving: DataFrame) -> DataStreamWriter:
         """The query over the arriving rows, with its sink."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """What the job has published so far."""
 
-    def start(self, arriving: DataFrame, **trigger) -> StreamingQuery:
-        """Start on a streaming DataFrame. `trigger` is as for `DataStreamWriter.trigger`."""
+    def start(self, *arriving: DataFrame, **trigger) -> StreamingQuery:
+        """Start the job's `query`. `trigger` is as for `DataStreamWriter.trigger`."""
         apply_defaults(self.spark, STREAMING_DEFAULTS)
-        checkpoint = f"{self.out_dir}/checkpoints/{self.name}"
-        writer = self.writer(arriving).option("checkpointLocation", checkpoint)
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        writer = self.writer(*arriving).option("checkpointLocation", self._checkpoint)
+        self.query = (writer.trigger(**trigger) if trigger else writer).start()
+        return self.query
 
-    def catch_up(self, arriving: DataFrame) -> DataFrame:
+    def catch_up(self, *arriving: DataFrame) -> DataFrame:
         """Work through everything that has arrived, stop, and return the `result`."""
-        self.start(arriving, availableNow=True).awaitTermination()
+        self.start(*arriving, availableNow=True).awaitTermination()
         return self.result()
 
-    def backfill(self, ledger_dir: str, batches: int) -> DataFrame:
-        """`catch_up` on the rows of a ledger's `source_table` that no earlier run has taken in."""
-        notes_dir = f"{self.out_dir}/checkpoints/{self.name}/deliveries"
-        for arriving in replay_table(self.spark, ledger_dir, self.source_table, notes_dir, batches):
-            self.start(arriving, availableNow=True).awaitTermination()
-        return self.result()
+    def backfill(self, ledger_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        """`catch_up` on the files of a ledger's `source_tables` that no earlier run has taken in."""
+        for table in self.source_tables:
+            require_only_growth(self.spark, ledger_dir, table, f"{self._checkpoint}/files/{table}")
+        return self.catch_up(
+            *[follow_table(self.spark, ledger_dir, table, batch_bytes) for table in self.source_tables]
+        )
+
+    @property
+    def _checkpoint(self) -> str:
+        return f"{self.out_dir}/checkpoints/{self.name}"
+
+
+class AppendJob(StreamJob):
+    """A `StreamJob` whose rows, once made, never change, and go to Spark's own file sink."""
+
+    sink_folder = "notices"
+
+    @abstractmethod
+    def rows(self, ledger: Ledger) -> DataFrame:
+        """What to publish, from a ledger whose `source_tables` are streams."""
+
+    def writer(self, *arriving: DataFrame) -> DataStreamWriter:
+        rows = self.rows(self.ledger.with_tables(**dict(zip(self.source_tables, arriving, strict=True))))
+        return rows.writeStream.format("parquet").option("path", f"{self.out_dir}/{self.sink_folder}")
+
+    def result(self) -> DataFrame:
+        sink = Location(self.spark, self.out_dir) / self.sink_folder
+        schema = self.rows(Ledger.of(self.spark)).schema
+        return read_parquet(self.spark, [str(sink)] if sink.exists() else [], schema)
 
 
 class StoreJob(StreamJob):

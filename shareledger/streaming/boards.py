@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shareledger.functions.times import day_of
 from shareledger.operators.ranking import keep_highest
 from shareledger.plans.selections import LISTING_KEY, on_exchange
+from shareledger.sources.folded import UpsertTable
 from shareledger.sources.ledger import Ledger
 from shareledger.sources.partitioned import PartitionedTable
 from shareledger.sources.scratch import materialize
@@ -21,7 +22,7 @@ class LatestPrices(StoreJob):
     The latest start wins, then the latest end, with an open row latest, then the highest price.
     """
 
-    source_table = "stock_price"
+    source_tables = ("stock_price",)
     stateful = True
 
     def __init__(self, ledger: Ledger, out_dir: str):
@@ -30,7 +31,7 @@ class LatestPrices(StoreJob):
             "stock_id bigint, stock_ex_id bigint, price decimal(18,2), "
             "time_start timestamp_ntz, time_end timestamp_ntz"
         )
-        self.board = PartitionedTable(self.store, "price_board", columns, LISTING_KEY)
+        self.board = UpsertTable(self.store, "price_board", columns, LISTING_KEY)
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         is_open = F.col("time_end").isNull().alias("is_open")
@@ -42,7 +43,7 @@ class LatestPrices(StoreJob):
         )
 
     def commit(self, batch: DataFrame, name: str) -> None:
-        self.store.commit(name, partitions=self.board.upsert(batch, LISTING_KEY))
+        self.store.commit(name, partitions=self.board.upsert(batch))
 
     def result(self) -> DataFrame:
         return self.board.read()

@@ -73,7 +73,7 @@ class HolderRegistrations(StoreJob):
     `out_dir` must be a ledger folder that is open for changes, and `ledger` the ledger in it.
     """
 
-    source_table = "ledger_request"
+    source_tables = ("ledger_request",)
 
     def __init__(self, ledger: Ledger, out_dir: str):
         super().__init__(ledger, out_dir)
@@ -86,9 +86,8 @@ class HolderRegistrations(StoreJob):
         )
 
     def commit(self, batch: DataFrame, name: str) -> None:
-        change = register_direct_holders(
-            self.ledger, unsettled(self.store, batch), self._highest_id
-        )
+        waiting = unsettled(self.store, materialize(batch, self.spark))
+        change = register_direct_holders(self.ledger, waiting, self._highest_id)
         registered = change.outcomes.count()
         replace(change, records={"registrations": change.outcomes}).commit_to(self.store, name)
         self._highest_id += registered

@@ -9,32 +9,25 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from shareledger.functions.times import day_of, slot_of
 from shareledger.operators.joins import union_all
 from shareledger.plans.selections import between_two_holders, market_trades
 from shareledger.plans.trading import block_trade_notices
-from shareledger.sources.files import Location, read_parquet
 from shareledger.sources.ledger import Ledger
 from shareledger.sources.partitioned import PartitionedTable
-from shareledger.streaming.base import StoreJob, StreamJob
+from shareledger.sources.scratch import materialize
+from shareledger.streaming.base import AppendJob, StoreJob
 
 _DEAL = ["stock_id", "shares", "seller_id", "buyer_id"]
 
 
-class BlockTrades(StreamJob):
+class BlockTrades(AppendJob):
     """Appends a labelled notice for each block trade."""
 
-    def writer(self, arriving: DataFrame) -> DataStreamWriter:
-        notices = block_trade_notices(self.ledger.with_tables(trade=arriving))
-        return notices.writeStream.format("parquet").option("path", f"{self.out_dir}/notices")
-
-    def result(self) -> DataFrame:
-        schema = block_trade_notices(Ledger.of(self.spark)).schema
-        notices = Location(self.spark, self.out_dir) / "notices"
-        return read_parquet(self.spark, [str(notices)] if notices.exists() else [], schema)
+    def rows(self, ledger: Ledger) -> DataFrame:
+        return block_trade_notices(ledger)
 
 
 class RoundTrips(StoreJob):
@@ -60,6 +53,7 @@ class RoundTrips(StoreJob):
         return between_two_holders(market_trades(arriving)).drop("stock_ex_id", "price_total")
 
     def commit(self, batch: DataFrame, name: str) -> None:
+        batch = materialize(batch, self.spark)
         reach, time = timedelta(minutes=self.minutes), F.col("transaction_time")
         days = F.sequence(F.unix_date(day_of(time - reach)), F.unix_date(day_of(time + reach)))
         in_reach = batch.withColumn("day", F.explode(days)).withColumn(

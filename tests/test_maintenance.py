@@ -3,6 +3,7 @@
 from datetime import datetime
 from decimal import Decimal as D
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,17 +14,15 @@ from shareledger.maintenance.position_table import PositionTable
 from shareledger.maintenance.trade_files import HEADER, TradeFileLoad
 from shareledger.plans.accounts_sql import HOLDER_STATEMENTS
 from shareledger.plans.positions import nonzero_balances
-from shareledger.sources.partitioned import BUCKETS
 from shareledger.sources.schemas import SCHEMAS
+from shareledger.sources.scratch import materialize
 from shareledger.sources.store import Store
 from tests.ledgers import WORKED_EXAMPLE
 from tests.support import (
     assert_matches_sql,
     frame,
     listed,
-    partitions_read,
     rows_of,
-    settings,
     stopping_at,
     write_ledger,
 )
@@ -100,18 +99,25 @@ def test_merging_prices_again_changes_nothing(spark, awkward_dir, tmp_path):
     assert rows_of(maintenance.price_history_merge(spark, tmp_path, out_dir=tmp_path)) == once
 
 
-def test_one_late_trade_is_merged_into_one_bucket(spark, tmp_path, monkeypatch):
-    with settings(spark, {BUCKETS: 16}):
-        table = PositionTable(spark, str(tmp_path))
-    table.merge(
-        "history", frame(spark, "trade", [(n, 11, "2024-01-02", 5, 1, None, n) for n in range(300)])
-    )
-    before = set(Store(spark, tmp_path).partition_paths("positions"))
-    with partitions_read(monkeypatch) as read:
-        table.merge("late", frame(spark, "trade", [(300, 11, "2024-01-01", 5, 1, None, None, 7)]))
-    replaced = before - set(Store(spark, tmp_path).partition_paths("positions"))
-    assert len(before) == 16 and len(read) == 1 and replaced == set(read)
-    assert table.read().count() == 299
+def test_scattered_batches_cost_their_own_size_and_fill_no_disk(spark, data_dir, tmp_path):
+    def stored():
+        return {path: pq.read_metadata(path).num_rows for path in tmp_path.glob("**/*.parquet")}
+
+    trades, table = Ledger.load(spark, data_dir / "sf0.1").trade, PositionTable(spark, str(tmp_path))
+    # About 500 trades each, from all over the ledger.
+    batch = F.pmod(F.xxhash64("trade_id"), F.lit(875))
+    table.merge("history", trades.filter(batch >= 30))
+    size, written = sum(stored().values()), []
+    later = materialize(trades.filter(batch < 30))
+    for number in range(30):
+        before = stored()
+        table.merge(f"batch {number}", later.filter(batch == number))
+        written.append(sum(rows for path, rows in stored().items() if path not in before))
+        assert sum(stored().values()) < 1.5 * size
+    assert written[0] < size / 50 and sum(written) / len(written) < size / 20
+    assert len(Store(spark, tmp_path).partition_names("positions")) <= 5
+    rebuilt = nonzero_balances(Ledger.of(spark, trade=trades)).drop("has_sold")
+    assert rows_of(table.read().drop("last_trade_time")) == rows_of(rebuilt)
 
 
 def test_closing_keeps_every_trade_and_position_despite_a_stop(

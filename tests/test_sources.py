@@ -14,6 +14,7 @@ from shareledger.changes.changeset import REJECTED
 from shareledger.jobs import changes, publishing, reports
 from shareledger.sources.files import Location
 from shareledger.sources.ledger import open_for_changes
+from shareledger.sources.folded import UpsertTable
 from shareledger.sources.partitioned import BUCKETS, PartitionedTable
 from shareledger.sources.schemas import LEDGER_SCHEMAS, SchemaError
 from shareledger.sources.scratch import materialize, shared_folder, short_lived_scratch
@@ -67,22 +68,39 @@ def test_copied_store_reads_its_own_files(spark, tmp_path):
     assert copy.read("log", IDS).count() == 3
 
 
-def test_partitioned_table_upserts_and_deletes_and_keeps_its_buckets(spark, tmp_path):
+def test_upserts_and_deletes_across_runs(spark, tmp_path):
     batches = [
         [(1, "a"), (2, "b"), (3, "c")], [(1, "d"), (2, "b", True)], [(3, "c", True)], [(2, "e")]
     ]
     for number, batch in enumerate(batches):
-        with settings(spark, {BUCKETS: 2 + 5 * number}):
-            table = PartitionedTable(
-                Store(spark, tmp_path), "values", "key int, value string", ["key"]
-            )
+        table = UpsertTable(Store(spark, tmp_path), "values", "key int, value string", ["key"])
         rows = frame(spark, "key int, value string, deleted boolean", batch)
-        revised = table.upsert(rows, ["key"], delete=rows.deleted.isNotNull())
+        revised = table.upsert(rows, delete=rows.deleted.isNotNull())
         table.store.commit(f"batch-{number}", partitions=revised)
     assert rows_of(table.read()) == [(1, "d"), (2, "e")]
     assert len(table.store.partition_paths("values")) <= 2
 
 
+def test_partitioned_table_keeps_its_buckets(spark, tmp_path):
+    for number in range(2):
+        with settings(spark, {BUCKETS: 2 + 5 * number}):
+            table = PartitionedTable(Store(spark, tmp_path), "values", "id long", ["id"])
+        table.store.commit(f"batch-{number}", partitions=table.as_partitions(spark.range(50)))
+    assert table.read().count() == 100 and len(table.store.partition_names("values")) == 2
+
+
+def test_only_partitions_that_this_application_wrote_are_deleted(spark, tmp_path):
+    def rewrite(folder):
+        table = UpsertTable(Store(spark, folder), "values", "id long, value long", ["id"])
+        revised = table.upsert(spark.range(3).selectExpr("id", "id AS value"))
+        table.store.commit(f"batch-{table.store.version}", partitions=revised)
+        return sorted(path.name for path in folder.glob("values/*/partition=*"))
+
+    rewrite(tmp_path / "here")
+    inherited = shutil.copytree(tmp_path / "here", tmp_path / "there")
+    assert [rewrite(inherited) for _ in range(3)][-1] == [f"partition={n}" for n in (0, 2, 3)]
+
+
 def test_dump_keeps_values_and_types(spark, awkward_dir, tmp_path):
     publishing.ledger_scan(spark, awkward_dir, out_dir=tmp_path)
     for table in LEDGER_SCHEMAS:
