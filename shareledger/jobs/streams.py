@@ -1,90 +1,166 @@
-"""Jobs that replay a ledger table through a streaming job, and return what that has published.
+"""Jobs that stream a ledger's tables through a streaming job, and return what that has published.
 
-They backfill `out_dir` in `batches` batches, and when run again take in the rows added since. To
-follow a live feed, start the same streaming job on a streaming DataFrame of your own.
+Each is one query that takes the table's files into `out_dir`, about `batch_bytes` at a time. When
+run again it takes in the files added since. To follow a live feed, start the same streaming job on a
+streaming DataFrame of your own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shareledger.sources.feeds import BATCH_BYTES
 from shareledger.sources.ledger import Ledger, open_for_changes
 from shareledger.sources.scratch import output_folder
 from shareledger.streaming.balances import AuthorizedHeadroom, Positions
 from shareledger.streaming.base import StreamJob
 from shareledger.streaming.boards import DailyVolumeLeaders, LatestPrices
+from shareledger.streaming.halts import TradingHalts
 from shareledger.streaming.intake import HolderRegistrations, TradeIngest
+from shareledger.streaming.reactions import BlockPriceReactions
 from shareledger.streaming.sessions import TradingSessions
 from shareledger.streaming.surveillance import BlockTrades, RoundTrips
+from shareledger.streaming.volume import VolumeAlerts
 
-BATCHES = 3
 
-
-def _replay(
-    job: type[StreamJob], spark: SparkSession, ledger_dir: str, out_dir: str | None, batches: int
+def _backfill(
+    job: type[StreamJob],
+    spark: SparkSession,
+    ledger_dir: str,
+    out_dir: str | None,
+    batch_bytes: int,
 ) -> DataFrame:
     started = job(Ledger.load(spark, ledger_dir), output_folder(spark, out_dir))
-    return started.backfill(ledger_dir, batches)
+    return started.backfill(ledger_dir, batch_bytes)
 
 
 def stream_trade_ingest(
-    spark: SparkSession, ledger_dir: str, *, out_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    ledger_dir: str,
+    *,
+    out_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Check arriving trades against the registers; keep the sound ones and quarantine the rest."""
-    return _replay(TradeIngest, spark, ledger_dir, out_dir, batches)
+    return _backfill(TradeIngest, spark, ledger_dir, out_dir, batch_bytes)
 
 
 def stream_positions(
-    spark: SparkSession, ledger_dir: str, *, out_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    ledger_dir: str,
+    *,
+    out_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep every holder's positions current as trades arrive."""
-    return _replay(Positions, spark, ledger_dir, out_dir, batches)
+    return _backfill(Positions, spark, ledger_dir, out_dir, batch_bytes)
 
 
 def stream_authorized_headroom(
-    spark: SparkSession, ledger_dir: str, *, out_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    ledger_dir: str,
+    *,
+    out_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Track how many more shares each company may issue."""
-    return _replay(AuthorizedHeadroom, spark, ledger_dir, out_dir, batches)
+    return _backfill(AuthorizedHeadroom, spark, ledger_dir, out_dir, batch_bytes)
 
 
 def stream_block_trades(
-    spark: SparkSession, ledger_dir: str, *, out_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    ledger_dir: str,
+    *,
+    out_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Publish a notice for each block trade as it arrives."""
-    return _replay(BlockTrades, spark, ledger_dir, out_dir, batches)
+    return _backfill(BlockTrades, spark, ledger_dir, out_dir, batch_bytes)
 
 
 def stream_daily_volume_leaders(
-    spark: SparkSession, ledger_dir: str, *, out_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    ledger_dir: str,
+    *,
+    out_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep each exchange's most traded stock of the day current, revising it for late trades."""
-    return _replay(DailyVolumeLeaders, spark, ledger_dir, out_dir, batches)
+    return _backfill(DailyVolumeLeaders, spark, ledger_dir, out_dir, batch_bytes)
 
 
 def stream_latest_prices(
-    spark: SparkSession, ledger_dir: str, *, out_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    ledger_dir: str,
+    *,
+    out_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep a board of the latest posted price per stock and exchange."""
-    return _replay(LatestPrices, spark, ledger_dir, out_dir, batches)
+    return _backfill(LatestPrices, spark, ledger_dir, out_dir, batch_bytes)
 
 
 def stream_trading_sessions(
-    spark: SparkSession, ledger_dir: str, *, out_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    ledger_dir: str,
+    *,
+    out_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Group each holder's arriving trades into bursts of activity."""
-    return _replay(TradingSessions, spark, ledger_dir, out_dir, batches)
+    return _backfill(TradingSessions, spark, ledger_dir, out_dir, batch_bytes)
 
 
 def stream_round_trips(
-    spark: SparkSession, ledger_dir: str, *, out_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    ledger_dir: str,
+    *,
+    out_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Raise an alert when two holders trade the same shares there and back within an hour."""
-    return _replay(RoundTrips, spark, ledger_dir, out_dir, batches)
+    return _backfill(RoundTrips, spark, ledger_dir, out_dir, batch_bytes)
 
 
 def stream_holder_registrations(
-    spark: SparkSession, ledger_dir: str, *, out_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    ledger_dir: str,
+    *,
+    out_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Register people from a stream of requests into the ledger in `out_dir`, each exactly once."""
     changed_dir = str(open_for_changes(spark, ledger_dir, out_dir).folder)
     job = HolderRegistrations(Ledger.load(spark, changed_dir), changed_dir)
-    return job.backfill(ledger_dir, batches)
+    return job.backfill(ledger_dir, batch_bytes)
+
+
+def stream_volume_alerts(
+    spark: SparkSession,
+    ledger_dir: str,
+    *,
+    out_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
+    """Raise an alert when a stock's volume in a sliding hour is high, correcting for late trades."""
+    return _backfill(VolumeAlerts, spark, ledger_dir, out_dir, batch_bytes)
+
+
+def stream_block_price_reactions(
+    spark: SparkSession,
+    ledger_dir: str,
+    *,
+    out_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
+    """Match arriving block trades with the prices posted in the following day."""
+    return _backfill(BlockPriceReactions, spark, ledger_dir, out_dir, batch_bytes)
+
+
+def stream_trading_halts(
+    spark: SparkSession,
+    ledger_dir: str,
+    *,
+    out_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
+    """Call a day's halt when a posted price moves by a tenth, revising it for late postings."""
+    return _backfill(TradingHalts, spark, ledger_dir, out_dir, batch_bytes)

@@ -2,12 +2,14 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from shareledger import Ledger
 from shareledger.jobs import publishing, streams
+from shareledger.sources.feeds import TableReplaced
+from shareledger.sources.ledger import open_for_changes
 from shareledger.sources.partitioned import BUCKETS, PARTITION_DAYS
-from shareledger.sources.replay import TableReplaced, replay_table
 from shareledger.sources.schemas import SCHEMAS
 from shareledger.sources.store import Store
 from shareledger.streaming.boards import DailyVolumeLeaders
@@ -30,6 +32,15 @@ from tests.support import (
 from tests.test_against_sql import STATEMENTS
 
 
+@pytest.fixture(scope="module")
+def delivered_dir(awkward_dir, tmp_path_factory):
+    """The awkward ledger, with its trades and its prices in three files each."""
+    tables, folder = read_tables(awkward_dir), tmp_path_factory.mktemp("delivered")
+    for table in ("trade", "stock_price"):
+        write_files(folder / f"{table}.parquet", table, *[tables[table][n::3] for n in range(3)])
+    return write_ledger(folder, **tables)
+
+
 @pytest.mark.parametrize(
     ("job", "just_after"),
     [
@@ -40,12 +51,15 @@ from tests.test_against_sql import STATEMENTS
         (streams.stream_trading_sessions, True),
         (streams.stream_round_trips, False),
         (streams.stream_trade_ingest, True),
+        (streams.stream_volume_alerts, True),
+        (streams.stream_trading_halts, False),
     ],
 )
-def test_stream_resumes_after_a_stop(spark, awkward_dir, tmp_path, monkeypatch, job, just_after):
+def test_stream_resumes_after_a_stop(spark, delivered_dir, tmp_path, monkeypatch, job, just_after):
     with stopping_at(monkeypatch, "batch-1", just_after=just_after):
-        job(spark, awkward_dir, out_dir=tmp_path)
-    assert_matches_sql(job(spark, awkward_dir, out_dir=tmp_path), STATEMENTS[job], awkward_dir)
+        job(spark, delivered_dir, out_dir=tmp_path, batch_bytes=1)
+    result = job(spark, delivered_dir, out_dir=tmp_path, batch_bytes=1)
+    assert_matches_sql(result, STATEMENTS[job], delivered_dir)
 
 
 def arriving(spark, folder: Path, *batches: list):
@@ -94,8 +108,8 @@ def test_request_sent_in_several_batches_gets_one_id(spark, tmp_path, monkeypatc
     write_files(ledger_dir / "ledger_request.parquet", "ledger_request", *batches)
     write_ledger(ledger_dir, **WORKED_EXAMPLE)
     with stopping_at(monkeypatch, "batch-1", just_after=True):
-        streams.stream_holder_registrations(spark, ledger_dir, out_dir=out_dir, batches=4)
-    result = streams.stream_holder_registrations(spark, ledger_dir, out_dir=out_dir, batches=4)
+        streams.stream_holder_registrations(spark, ledger_dir, out_dir=out_dir, batch_bytes=1)
+    result = streams.stream_holder_registrations(spark, ledger_dir, out_dir=out_dir, batch_bytes=1)
 
     assert dict(listed(result, "request_id", "shareholder_id")) == {10: 8, 30: 9, 20: 10, 1: 11}
     ledger = Ledger.load(spark, out_dir)
@@ -131,11 +145,11 @@ def test_stream_resumes_over_a_table_that_has_grown(
     early, late = tables[table][::2], tables[table][1::2]
     if files > 1:
         write_files(folder / f"{table}.parquet", table, *[early[n::files] for n in range(files)])
-    job(spark, write_ledger(folder, **tables | {table: early}), out_dir=out_dir, batches=2)
+    job(spark, write_ledger(folder, **tables | {table: early}), out_dir=out_dir)
     Store(spark, folder).commit("more rows", {table: frame(spark, table, late)})
 
-    assert_matches_sql(job(spark, folder, out_dir=out_dir, batches=2), STATEMENTS[job], awkward_dir)
-    assert len(list(out_dir.glob("checkpoints/*/commits/[0-9]*"))) == 3
+    assert_matches_sql(job(spark, folder, out_dir=out_dir), STATEMENTS[job], awkward_dir)
+    assert len(list(out_dir.glob("checkpoints/*/commits/[0-9]*"))) == 2
 
 
 def test_columns_that_partition_a_table_are_streamed_too(spark, example, tmp_path):
@@ -144,14 +158,27 @@ def test_columns_that_partition_a_table_are_streamed_too(spark, example, tmp_pat
     assert rows_of(notices, "trade_id") == [(2,), (3,)]
 
 
-def test_table_is_streamed_where_it_lies_and_may_not_be_replaced(spark, example, tmp_path):
-    folder, notes = write_ledger(tmp_path / "ledger", **WORKED_EXAMPLE), tmp_path / "notes"
-    batches = replay_table(spark, folder, "trade", notes, 3)
-    assert [rows.isStreaming for rows in batches] == [True] * 3
-    assert not list(notes.glob("**/*.parquet"))
-    Store(spark, folder).commit("rewrite", replace={"trade": example.trade})
+def test_one_query_takes_each_committed_file_as_a_batch(spark, example, tmp_path, monkeypatch):
+    folder, second = write_ledger(tmp_path / "ledger", **WORKED_EXAMPLE), tmp_path / "second"
+    Store(spark, folder).commit("two more", {"trade": example.trade.limit(2).coalesce(1)})
+    with stopping_at(monkeypatch, "abandoned"):
+        Store(spark, folder).commit("abandoned", {"trade": example.trade})
+    open_for_changes(spark, folder, second).commit("one more", {"trade": example.trade.limit(1)})
+    job = TradeIngest(example, str(tmp_path / "out"))
+    assert job.backfill(second, batch_bytes=1).count() == 10
+    assert [batch.numInputRows for batch in job.query.recentProgress] == [7 + 2, 1]
+
+
+@pytest.mark.parametrize("by_commit", [True, False])
+def test_a_streamed_table_may_not_be_replaced(spark, example, tmp_path, by_commit):
+    folder = write_ledger(tmp_path / "ledger", **WORKED_EXAMPLE)
+    streams.stream_block_trades(spark, folder, out_dir=tmp_path / "out")
+    if by_commit:
+        Store(spark, folder).commit("rewrite", replace={"trade": example.trade})
+    else:
+        pq.write_table(example.trade.limit(3).toArrow(), f"{folder}/trade.parquet")
     with pytest.raises(TableReplaced, match="new output folder"):
-        list(replay_table(spark, folder, "trade", notes, 3))
+        streams.stream_block_trades(spark, folder, out_dir=tmp_path / "out")
 
 
 @pytest.mark.parametrize(
