@@ -15,6 +15,7 @@ from shareledger.plans import (
     namesakes,
     network,
     ownership,
+    performance,
     positions,
     price_index,
     risk,
@@ -320,3 +321,8 @@ def portfolio_value_at_risk(
 ) -> DataFrame:
     """What each holder's current holdings would have lost on the worst of past days."""
     return risk.portfolio_value_at_risk(Ledger.load(spark, ledger_dir), tail_percent)
+
+
+def monthly_portfolio_performance(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Each holder's monthly profit or loss and average exposure, with holdings marked to market."""
+    return performance.monthly_portfolio_performance(Ledger.load(spark, ledger_dir))

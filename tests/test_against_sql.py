@@ -16,6 +16,7 @@ from shareledger.plans import (
     market_sql,
     network_sql,
     ownership_sql,
+    performance_sql,
     positions_sql,
     price_index_sql,
     risk_sql,
@@ -25,9 +26,12 @@ from shareledger.plans import (
 from shareledger.streaming import (
     balances_sql,
     boards_sql,
+    halts_sql,
     intake_sql,
+    reactions_sql,
     sessions_sql,
     surveillance_sql,
+    volume_sql,
 )
 from tests.ledgers import extreme_tables
 from tests.support import assert_matches_sql, settings, sql_rows, write_ledger
@@ -108,6 +112,10 @@ STATEMENTS = {
     streams.stream_round_trips: surveillance_sql.ROUND_TRIPS,
     streams.stream_trading_sessions: sessions_sql.TRADING_SESSIONS,
     streams.stream_trade_ingest: intake_sql.TRADE_STATUSES,
+    streams.stream_volume_alerts: volume_sql.VOLUME_ALERTS,
+    streams.stream_block_price_reactions: reactions_sql.BLOCK_PRICE_REACTIONS,
+    streams.stream_trading_halts: halts_sql.TRADING_HALTS,
+    reports.monthly_portfolio_performance: performance_sql.MONTHLY_PORTFOLIO_PERFORMANCE,
 }
 
 

@@ -15,6 +15,7 @@ from shareledger.plans import (
     ownership,
     valuation,
 )
+from shareledger.plans.performance import monthly_portfolio_performance
 from shareledger.plans.price_index import exchange_price_index
 from shareledger.plans.risk import portfolio_value_at_risk
 from shareledger.sources.schemas import SCHEMAS
@@ -22,7 +23,7 @@ from shareledger.streaming.balances import AuthorizedHeadroom
 from shareledger.streaming.boards import LatestPrices
 from shareledger.streaming.surveillance import RoundTrips
 from tests.ledgers import WORKED_EXAMPLE
-from tests.support import assert_same_rows, ledger_of, listed, write_files
+from tests.support import assert_same_rows, frame, ledger_of, listed, write_files
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
 
@@ -371,9 +372,28 @@ def test_a_hundred_and_one_scenarios_have_a_tail_of_two(ledger):
     check(portfolio_value_at_risk(given), (5, 100.0, 20.0, 35.0), (6, 100.0, 0.0, 12.5))
 
 
+def test_a_holding_is_marked_to_market_through_a_short_spell_and_an_idle_month(ledger):
+    # April has 30 days: 10 shares at 2 for ten, 10 at 5 for five, and 20 short at 5 for ten.
+    prices = [(11, 1, 2, at("02-10")), (11, 2, 4, at("04-16")), (11, 3, 9000, at("04-16"))]
+    prices += [(11, 1, None, at("04-20")), (11, 1, 3, at("06-01"))]
+    trades = [
+        (1, 11, at("04-06"), 10, 2, 16, 5, 1),
+        (2, 11, at("04-21"), 30, None, 99, 99, 5),
+        (3, 11, at("06-30"), 7, 1, 7, 5, 5),
+    ]
+    given = ledger(stock_price=prices)
+    check(
+        monthly_portfolio_performance(given.with_tables(trade=frame(given.spark, "trade", trades))),
+        (5, date(2024, 4, 1), -100, (200 + 250 + 1000) / 30, 20, 1, -120),
+        (5, date(2024, 5, 1), -100, 100.0, 0, 0, 0),
+        (5, date(2024, 6, 1), -60, 60.0, 0, 0, 40),
+    )
+
+
 def after_batches(job, folder, *batches):
-    write_files(folder, job.source_table, *batches)
-    reader = job.spark.readStream.schema(SCHEMAS[job.source_table]).option("maxFilesPerTrigger", 1)
+    (table,) = job.source_tables
+    write_files(folder, table, *batches)
+    reader = job.spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", 1)
     return job.catch_up(reader.parquet(str(folder)))
 
 
