@@ -1,12 +1,13 @@
 """What a batch of requests does to the ledger, and how that is made durable."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shareledger.changes.ids import record_of_used_ids
 from shareledger.changes.requests import APPLIED, SKIPPED, of_kind
 from shareledger.sources.ledger import Ledger, unsettled
 from shareledger.sources.schemas import OUTCOMES, as_rows_of
@@ -79,8 +80,9 @@ class Run:
         name = self._commit_name(step)
         waiting = unsettled(self.store, of_kind(self.requests, *kinds))
         if not self.store.has_commit(name):
-            changed = change(Ledger.in_store(self.store), waiting)
-            changed.commit_to(self.store, name, as_written=as_written)
+            changed = change(ledger := Ledger.in_store(self.store), waiting)
+            records = {**changed.records, **record_of_used_ids(ledger, changed.replace)}
+            replace(changed, records=records).commit_to(self.store, name, as_written=as_written)
         elif self.store.notes(name).get("as_written", as_written) != as_written:
             raise ValueError(
                 f"{self.store.folder} has {name} in the other mode; use another folder"

@@ -1,4 +1,10 @@
-"""The ledger's three series of ids, and where each may safely continue."""
+"""The ledger's three series of ids, and where each may safely continue.
+
+No id is handed out twice. Rows leave a ledger only when a table is rewritten, and every commit that
+does so also records that table's highest ids.
+"""
+
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +14,7 @@ from shareledger.operators.joins import union_all
 from shareledger.operators.keys import assign_keys
 from shareledger.plans.selections import TRADE_ORDER
 from shareledger.sources.ledger import Ledger
+from shareledger.sources.schemas import USED_IDS
 
 # Per series, every place where its ids occur. The first is the table that registers them.
 ID_COLUMNS = {
@@ -29,15 +36,30 @@ ID_COLUMNS = {
 
 
 def key_high_water_marks(ledger: Ledger) -> DataFrame:
-    """Per series, its highest registered id, and the `next_id` above every id in use anywhere."""
+    """Per series, its highest registered id, and the `next_id` above every id ever in use."""
     return union_all(_high_water_mark(ledger, series) for series in ID_COLUMNS)
 
 
 def highest_id(ledger: Ledger, series: str) -> int:
-    """The highest id of a series that any table uses, or zero if none does."""
+    """The highest id of a series that any table has ever used, or zero if none has."""
     return _high_water_mark(ledger, series).first().next_id - 1
 
 
+def record_of_used_ids(ledger: Ledger, rewritten: Iterable[str]) -> dict[str, DataFrame]:
+    """What a commit appends, so that the series outlast the rows that some tables may lose."""
+
+    def highest_in(table: str) -> DataFrame:
+        highest = [
+            F.struct(F.lit(series), F.max(F.greatest(F.lit(None), *tables[table])))
+            for series, tables in ID_COLUMNS.items()
+            if table in tables
+        ]
+        return ledger[table].agg(F.array(*highest).alias("ids")).select(F.inline("ids"))
+
+    marks = [highest_in(table).toDF("key_name", "max_id") for table in rewritten]
+    return {USED_IDS: union_all(marks)} if marks else {}
+
+
 def _high_water_mark(ledger: Ledger, series: str) -> DataFrame:
     register = next(iter(ID_COLUMNS[series]))
 
@@ -49,7 +71,8 @@ def _high_water_mark(ledger: Ledger, series: str) -> DataFrame:
         registered = F.lit(table == register).alias("registered")
         return rows.select(F.greatest(F.lit(None), *columns).alias("id"), registered)
 
-    ids = union_all(ids_in(table, columns) for table, columns in ID_COLUMNS[series].items())
+    earlier = ledger[USED_IDS].filter(F.col("key_name") == series).select(F.col("max_id").alias("id"))
+    ids = union_all([*(ids_in(*place) for place in ID_COLUMNS[series].items()), earlier])
     return ids.agg(
         F.lit(series).alias("key_name"),
         F.max(F.when(F.col("registered"), F.col("id"))).alias("max_id"),

@@ -8,9 +8,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shareledger.changes.ids import record_of_used_ids
 from shareledger.jobs.defaults import CLOSING_DATE
 from shareledger.maintenance import period_close, price_history, register, repairs, trade_files
 from shareledger.maintenance.position_table import PositionTable
+from shareledger.maintenance.request_feed import RequestFeedLoad
+from shareledger.maintenance.versions import AuditTrail
 from shareledger.plans.namesakes import duplicate_direct_holders
 from shareledger.sources.files import Location
 from shareledger.sources.ledger import Ledger, open_for_changes
@@ -26,11 +29,8 @@ def double_booked_trades(
     store = open_for_changes(spark, ledger_dir, out_dir)
     ledger = Ledger.in_store(store)
     copies = materialize(repairs.double_booked_trades(ledger))
-    store.commit(
-        f"double-bookings-{store.version}",
-        append={"removed_trade": copies},
-        replace={"trade": repairs.without_trades(ledger.trade, copies)},
-    )
+    remaining = repairs.without_trades(ledger.trade, copies)
+    _rewrite(store, "double-bookings", {"removed_trade": copies}, {"trade": remaining})
     return copies
 
 
@@ -41,11 +41,8 @@ def split_counterparty_repair(
     store = open_for_changes(spark, ledger_dir, out_dir)
     ledger = Ledger.in_store(store)
     repaired = materialize(repairs.repaired_split_trades(ledger))
-    store.commit(
-        f"split-repairs-{store.version}",
-        append={"repaired_trade": repaired},
-        replace={"trade": repairs.with_repairs(ledger.trade, repaired)},
-    )
+    corrected = repairs.with_repairs(ledger.trade, repaired)
+    _rewrite(store, "split-repairs", {"repaired_trade": repaired}, {"trade": corrected})
     return repaired.select("trade_id", "stock_id", "side", "shares", "buyer_id", "seller_id")
 
 
@@ -55,7 +52,7 @@ def price_history_merge(
     """Roll each listing's price history forward from its latest trade, and return the history."""
     store = open_for_changes(spark, ledger_dir, out_dir)
     merged = price_history.merged_price_history(Ledger.in_store(store))
-    store.commit(f"price-history-{store.version}", replace={"stock_price": merged})
+    _rewrite(store, "price-history", {}, {"stock_price": merged})
     return Ledger.in_store(store).stock_price
 
 
@@ -70,7 +67,7 @@ def ledger_period_close(
     store = open_for_changes(spark, ledger_dir, out_dir)
     archived, live = period_close.close_period(Ledger.in_store(store), closing)
     if not archived.isEmpty():
-        store.commit(f"close-{store.version}", {period_close.ARCHIVE: archived}, {"trade": live})
+        _rewrite(store, "close", {period_close.ARCHIVE: archived}, {"trade": live})
     return Ledger.in_store(store).trade
 
 
@@ -80,7 +77,7 @@ def remove_holders_by_id(
     """Delete the holders whose `shareholder_id` is in the Parquet files of `ids_dir`."""
     store = open_for_changes(spark, ledger_dir, out_dir)
     revision = register.remove_holders(Ledger.in_store(store), spark.read.parquet(str(ids_dir)))
-    return _revise(store, "removed_holder", revision)
+    return _revise(store, register.REMOVED_HOLDERS, revision)
 
 
 def merge_duplicate_holders(
@@ -90,13 +87,39 @@ def merge_duplicate_holders(
     store = open_for_changes(spark, ledger_dir, out_dir)
     ledger = Ledger.in_store(store)
     revision = register.merge_people(ledger, duplicate_direct_holders(ledger))
-    return _revise(store, "merged_holder", revision)
+    return _revise(store, register.MERGED_HOLDERS, revision)
+
+
+def issued_holder_ids(spark: SparkSession, changed_dir: str) -> DataFrame:
+    """List the holder ids that a ledger folder has handed out, and what has become of each."""
+    return register.issued_holder_ids(Store(spark, changed_dir))
 
 
 def _revise(store: Store, log: str, revision: register.Revision) -> DataFrame:
-    name = f"{log}-{store.version}"
-    store.commit(name, append={log: revision.report}, replace=revision.tables)
-    return store.read_commit(name, log)
+    return store.read_commit(_rewrite(store, log, {log: revision.report}, revision.tables), log)
+
+
+def _rewrite(store: Store, job: str, logs: dict[str, DataFrame], tables: dict[str, DataFrame]) -> str:
+    """Commit the new contents of some tables, and return the commit's name."""
+    name = f"{job}-{store.version}"
+    store.commit(name, logs | record_of_used_ids(Ledger.in_store(store), tables), tables)
+    return name
+
+
+def ledger_version_diff(
+    spark: SparkSession, older_dir: str, *, newer_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Write every row that two versions of a ledger differ in, and return the keys that changed."""
+    older, newer = (Ledger.load(spark, folder, validate=True) for folder in (older_dir, newer_dir))
+    return AuditTrail.between(older, newer, output_folder(spark, out_dir)).summary(newer)
+
+
+def load_request_feed(
+    spark: SparkSession, files_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
+    """Queue the requests in a folder's new JSON files, and return all that were ever queued."""
+    load = RequestFeedLoad(Ledger.of(spark), output_folder(spark, out_dir))
+    return load.catch_up(trade_files.arriving_lines(spark, files_dir))
 
 
 def load_trade_files(

@@ -4,15 +4,21 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shareledger.changes.requests import APPLIED, NOT_FOUND
 from shareledger.functions.decimals import or_zero
 from shareledger.operators.graphs import follow_to_roots
 from shareledger.operators.joins import join_summary
 from shareledger.plans.positions import POSITION_KEY, movements
+from shareledger.sources.files import read_parquet
 from shareledger.sources.ledger import Ledger
 from shareledger.sources.schemas import DIRECT_HOLDER
 from shareledger.sources.scratch import materialize
+from shareledger.sources.store import Store
+
+# The tables in which a ledger keeps the reports of these two changes.
+REMOVED_HOLDERS, MERGED_HOLDERS = "removed_holder", "merged_holder"
 
 _REGISTERS = ["shareholder", "direct_holder", "company"]
 
@@ -79,6 +85,30 @@ def merge_people(ledger: Ledger, duplicates: DataFrame) -> Revision:
     return Revision(_merge_report(ledger, survivors.toDF("shareholder_id", "survivor_id")), tables)
 
 
+def issued_holder_ids(store: Store) -> DataFrame:
+    """Each `shareholder_id` that a ledger folder has handed out, with its `request_id` and `type`.
+
+    Its `state` is 'merged' into a `survivor_id`, 'deleted' by id, or else 'live'.
+    """
+    issued = read_parquet(
+        store.spark,
+        store.appended_paths("shareholder"),
+        StructType.fromDDL("shareholder_id long, request_id long, type string"),
+    )
+    merged = store.read(MERGED_HOLDERS, StructType.fromDDL("direct_holder_id long, survivor_id long"))
+    removed = store.read(REMOVED_HOLDERS, StructType.fromDDL("shareholder_id long, status string"))
+    state = (
+        F.when(F.col("survivor_id").isNotNull(), "merged")
+        .when(F.col("status").isNotNull(), "deleted")
+        .otherwise("live")
+    )
+    return (
+        issued.join(merged.toDF("shareholder_id", "survivor_id"), "shareholder_id", "left")
+        .join(removed.filter(F.col("status") == APPLIED), "shareholder_id", "left")
+        .select(*issued.columns, state.alias("state"), "survivor_id")
+    )
+
+
 def _merge_report(ledger: Ledger, survivors: DataFrame) -> DataFrame:
     involved = materialize(
         survivors.union(survivors.select("survivor_id", "survivor_id").distinct())
