@@ -5,8 +5,8 @@ no task, and in hundreds of dimensions it would rule out too little, so Spark fi
 sets have to meet in a tree. None of these steps loses a link:
 
 1. Documents with equal sets are copies, and one stands for all.
-2. A shingle that only one set has is in no overlap, so only its count is kept. Sets with too few
-   shared shingles drop out.
+2. A shingle that only one document has is in no overlap, so only its count is kept. Sets with too
+   few shared shingles drop out.
 3. With all shingles ordered by frequency, two linked sets have one of their rarest in common. A set
    goes to a block for each of those, and shingles with the same first holder share a block.
 4. A large block is cut into tiles of bounded size, and a task searches a tile's tree with another.
@@ -19,13 +19,13 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shareledger.llm import shingles
 from shareledger.llm.block_search import BlockSearch
-from shareledger.llm.frames import attach, prepare, unused_name, whole_text
+from shareledger.llm.copies import component_leaders, document_key, keep_leaders, senior_key
+from shareledger.llm.frames import prepare, whole_text
+from shareledger.llm.shared_shingles import count_shingles
 from shareledger.operators.graphs import connected_components
-from shareledger.operators.joins import join_summary
-from shareledger.session import freeing_shuffle_files
-from shareledger.sources.scratch import materialize, materialize_measuring
+from shareledger.session import freeing_shuffle_files, repeating_changed_shuffles
+from shareledger.sources.scratch import materialize
 
 
 class JaccardJoin:
@@ -50,27 +50,21 @@ class JaccardJoin:
     ):
         if width < 1 or not 0 < percent <= 100:
             raise ValueError("width must be positive, and percent between 1 and 100")
-        prepare(documents.sparkSession)
-        self._documents, self._text = documents, whole_text(text)
-        self._width, self._percent, self._tile_shingles = width, percent, tile_shingles
-        self._key = F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_hash"))
-        # Ids may be of any type, null or repeated, so rows get numbers, which storing them fixes.
-        self._rows = materialize(
-            documents.select(
-                self._key.alias("key"), shingles.summarize(self._text, width).alias("set")
-            ).select("key", "set.*", F.monotonically_increasing_id().alias("holder"))
-        )
-        self._sets, sums = materialize_measuring(
+        prepare(spark := documents.sparkSession)
+        self._documents, self._key = documents, document_key(id_column, text)
+        self._percent, self._tile_shingles = percent, tile_shingles
+        texts = documents.select(self._key.alias("key"), whole_text(text).alias("text"))
+        with freeing_shuffle_files(spark), repeating_changed_shuffles(spark):
+            self._rows, self._sharing = count_shingles(texts, width, percent)
+        self._sets = materialize(
             self._rows.filter(F.col("size") > 0)
             .groupBy("fingerprint", "size")
             .agg(
-                F.min(F.struct(*_seniority(), "holder")).alias("first"),
                 F.count("*").alias("copies"),
+                senior_key().alias("key"),
+                F.min("holder").alias("holder"),
             )
-            .select("fingerprint", "size", "copies", "first.key", "first.holder"),
-            shingles=F.sum("size"),
         )
-        self._total_shingles = sums["shingles"] or 0
 
     def components(self, count_links: bool = False) -> DataFrame:
         """Per document: its `id`, `n_shingles` and `component_id`, the lowest id that links reach.
@@ -92,17 +86,7 @@ class JaccardJoin:
 
     def one_of_each(self) -> DataFrame:
         """Of each component, one row with the lowest id, with its columns unchanged."""
-        documents, leads = self._documents, unused_name(self._documents, "_leads")
-        linked = (
-            self._rows.join(self._leaders, "fingerprint")
-            .groupBy("key", (F.col("key") == F.col("leader")).alias("value"))
-            .count()
-            .filter(~F.col("value") | (F.col("count") > 1))
-        )
-        marked = attach(documents, self._key, linked, leads)
-        repeated_leaders = marked.filter(F.col(leads)).withColumn(leads, self._key)
-        others = marked.filter(F.col(leads).isNull()).drop(leads)
-        return others.union(repeated_leaders.dropDuplicates([leads]).drop(leads))
+        return keep_leaders(self._documents, self._key, self._rows, self._leaders)
 
     def membership(self) -> DataFrame:
         """Each document's `id`, and the `representative`: the lowest id with the same set."""
@@ -126,56 +110,27 @@ class JaccardJoin:
     @cached_property
     def _search(self) -> BlockSearch:
         """Over the sets that may have a link, each with its shared `shingles` and its `blocks`."""
-        holders = self._sets.select("key", F.col("holder").alias("value"))
-        texts = self._documents.select(self._key.alias("key"), self._text.alias("text"))
-        texts = attach(texts, F.col("key"), holders, "holder").dropna(subset=["holder"])
-        shared = shingles.shared_shingles(
-            texts.select("holder", "text"),
-            self._width,
-            shingles.hot_shingles(self._rows),
-            self._total_shingles,
-        )
-        # A set, because a repeated row sends its shingles twice.
-        held = F.collect_set(F.struct("frequency", "shingle", "first_holder"))
-        candidates = (
-            shared.groupBy("holder")
-            .agg(F.sort_array(held).alias("held"))
-            .join(self._sets.select("holder", "size", "copies"), "holder")
-            .filter(F.size("held").cast("long") * 100 >= F.col("size") * self._percent)
-            .select(
-                "holder",
-                "size",
-                "copies",
-                F.col("held.shingle").alias("shingles"),
-                _blocks(self._percent, 100).alias("blocks"),
-                # The overlap with a set that is no smaller has to be larger still.
-                F.size(_blocks(2 * self._percent, 100 + self._percent)).alias("leading_blocks"),
-            )
-        )
+        candidates = self._sharing.select(
+            "holder",
+            "size",
+            "shingles",
+            _blocks(self._percent, 100).alias("blocks"),
+            # The overlap with a set that is no smaller has to be larger still.
+            F.size(_blocks(2 * self._percent, 100 + self._percent)).alias("leading_blocks"),
+        ).join(self._sets.select("holder", "copies"), "holder")
         with freeing_shuffle_files(self._documents.sparkSession):
             return BlockSearch(materialize(candidates), self._percent, self._tile_shingles)
 
     @cached_property
     def _leaders(self) -> DataFrame:
         """Per `fingerprint` with links or copies, the key of its component's `leader`."""
-        labels = connected_components(self._search.connections().toDF("source", "target"))
-        grouped = materialize(
-            self._sets.join(labels, F.col("holder") == F.col("node"), "left")
-            .filter(F.col("node").isNotNull() | (F.col("copies") > 1))
-            .select("fingerprint", "key", F.coalesce("component", "holder").alias("component"))
-        )
-        leader = F.min(F.struct(*_seniority())).key.alias("leader")
-        led = join_summary(grouped, grouped.groupBy("component").agg(leader), "component")
-        return led.select("fingerprint", "leader")
+        with freeing_shuffle_files(self._documents.sparkSession):
+            labels = connected_components(self._search.connections().toDF("source", "target"))
+            return component_leaders(self._sets, labels)
 
 
 def _blocks(numerator: int, denominator: int) -> Column:
     """The blocks of so many of a set's rarest shingles that an overlap of this share has one."""
     least_overlap = F.expr(f"(size * {numerator} + {denominator - 1}) div {denominator}")
-    rarest = F.greatest(F.size("held") - least_overlap + 1, F.lit(0)).cast("int")
-    return F.array_distinct(F.slice("held.first_holder", 1, rarest))
-
-
-def _seniority() -> list[Column]:
-    """Orders rows by id, with null last."""
-    return [F.col("key.id").isNull().alias("unnamed"), F.col("key")]
+    rarest = F.greatest(F.size("shingles") - least_overlap + 1, F.lit(0)).cast("int")
+    return F.array_distinct(F.slice("first_holders", 1, rarest))

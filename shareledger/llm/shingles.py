@@ -1,44 +1,14 @@
-"""The word shingles of texts, and which of them a text shares with any other.
-
-Shingles are known by a 64-bit hash. Most occur in one text only, so they cross the network in
-packed lists, and only the shared ones ever become rows of their own.
-"""
-
-from collections.abc import Iterable, Iterator
-from functools import partial
-from typing import NamedTuple
+"""The word shingles of texts, each known by a 64-bit hash."""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shareledger.llm.arrays import Lists, offsets_of, opens_run, scramble
 from shareledger.llm.words import Words
-from shareledger.session import parallelism
-
-_BUCKET_SHINGLES = 750_000
-# A shingle is frequent if this many texts of one batch have it.
-_FREQUENT_IN_BATCH = 8
-# So many of the most frequent shingles are counted up front and spread over all buckets. The others
-# are counted in their buckets, where none of them can have a large share of the corpus.
-_MAX_HOT_SHINGLES = 200_000
-_HOT_FREQUENCY = 1 << 40
-
-
-class HotShingles(NamedTuple):
-    """The most frequent shingles, with their frequencies and first holders."""
-
-    shingle: np.ndarray
-    frequency: np.ndarray
-    first_holder: np.ndarray
-
-    def find(self, shingles: np.ndarray) -> np.ndarray:
-        """The place of each shingle here, or -1."""
-        return pc.index_in(shingles, pa.array(self.shingle)).fill_null(-1).to_numpy()
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Lists:
@@ -73,109 +43,3 @@ def shingle_set(text: Column, width: int) -> Column:
 def fingerprints(sets: Lists) -> pa.Array:
     """A 128-bit hash of each set."""
     return pa.array([xxhash.xxh3_128_digest(sets[n]) for n in range(len(sets))], pa.binary())
-
-
-def summarize(text: Column, width: int) -> Column:
-    """A struct of the `size` and 128-bit `fingerprint` of a text's set, and `frequent` shingles.
-
-    Each shingle that is frequent in a batch is listed once, by the first text that has it.
-    """
-
-    def summarize_batch(texts: pa.Array) -> pa.Array:
-        sets = shingle_sets(texts, width)
-        ordered = np.sort(sets.values)
-        ahead = ordered[_FREQUENT_IN_BATCH - 1 :]
-        frequent = np.unique(ahead[ahead == ordered[: len(ahead)]])
-        uses = np.flatnonzero(pc.is_in(sets.values, pa.array(frequent)))
-        firsts = np.sort(uses[np.unique(sets.values[uses], return_index=True)[1]])
-        listed = Lists(sets.values[firsts], np.searchsorted(firsts, sets.offsets))
-        prints = [xxhash.xxh3_128_digest(sets[index]) for index in range(len(sets))]
-        columns = [sets.lengths, pa.array(prints, pa.binary()), listed.to_arrow()]
-        return pa.StructArray.from_arrays(columns, ["size", "fingerprint", "frequent"])
-
-    return F.arrow_udf(summarize_batch, "size long, fingerprint binary, frequent array<long>")(text)
-
-
-def hot_shingles(summaries: DataFrame) -> HotShingles:
-    """From the `frequent` shingles that `summarize` gave each `holder`."""
-    top = (
-        summaries.select("holder", F.explode("frequent").alias("shingle"))
-        .groupBy("shingle")
-        .agg(
-            (F.count("*") + _HOT_FREQUENCY).alias("frequency"),
-            F.min("holder").alias("first_holder"),
-        )
-        .orderBy(F.desc("frequency"), "shingle")
-        .limit(_MAX_HOT_SHINGLES)
-        .toArrow()
-    )
-    return HotShingles(*(top[name].to_numpy() for name in HotShingles._fields))
-
-
-def shared_shingles(texts: DataFrame, width: int, hot: HotShingles, total: int) -> DataFrame:
-    """A row for each `holder` of a `text` and each `shingle` that another holder may have too.
-
-    Every shingle that two holders have is there, with the same `frequency` and `first_holder` in
-    all its rows. The frequency of a hot shingle only ranks it. `total` is the sum of the sets'
-    sizes.
-    """
-    spark = texts.sparkSession
-    buckets = max(total // _BUCKET_SHINGLES + 1, parallelism(spark))
-    shared_hot = spark.sparkContext.broadcast(hot)
-
-    def count_bucket(packed: pa.Table) -> pa.Table:
-        return _count_bucket(shared_hot.value, packed)
-
-    return (
-        texts.mapInArrow(
-            partial(_deal, width, buckets, shared_hot),
-            "bucket int, shingles array<long>, holders array<long>",
-        )
-        .repartitionById(buckets, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(count_bucket, "holder long, shingle long, frequency long, first_holder long")
-    )
-
-
-def _deal(
-    width: int, buckets: int, hot: Broadcast, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        batch = batch.take(np.unique(batch["holder"].to_numpy(), return_index=True)[1])
-        sets = shingle_sets(batch["text"], width)
-        holders = np.repeat(batch["holder"].to_numpy(), sets.lengths)
-        salted = sets.values + holders * (hot.value.find(sets.values) >= 0)
-        bucket = (scramble(salted) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
-        starts = np.flatnonzero(opens_run(bucket[order]))
-        offsets = np.append(starts, len(order))
-        yield pa.record_batch(
-            {
-                "bucket": bucket[order[starts]].astype(np.int32),
-                "shingles": Lists(sets.values[order], offsets).to_arrow(),
-                "holders": Lists(holders[order], offsets).to_arrow(),
-            }
-        )
-
-
-def _count_bucket(hot: HotShingles, packed: pa.Table) -> pa.Table:
-    shingles = Lists.of(packed["shingles"]).values
-    order = np.argsort(shingles)
-    shingles, holders = shingles[order], Lists.of(packed["holders"]).values[order]
-    starts = np.flatnonzero(opens_run(shingles))
-    uses = np.diff(starts, append=len(shingles))
-    frequency, first_holder = uses.copy(), np.minimum.reduceat(holders, starts)
-    place = hot.find(shingles[starts])
-    is_hot = place >= 0
-    frequency[is_hot] = hot.frequency[place[is_hot]]
-    first_holder[is_hot] = hot.first_holder[place[is_hot]]
-    shared = frequency > 1
-    kept = np.repeat(shared, uses)
-    return pa.table(
-        {
-            "holder": holders[kept],
-            "shingle": shingles[kept],
-            "frequency": np.repeat(frequency[shared], uses[shared]),
-            "first_holder": np.repeat(first_holder[shared], uses[shared]),
-        }
-    )

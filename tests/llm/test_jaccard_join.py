@@ -8,12 +8,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shareledger.llm import jobs
+from shareledger.llm import jobs, packed_shuffle, shared_shingles
+from shareledger.llm.arrays import scramble
 from shareledger.llm.block_search import BlockSearch
 from shareledger.llm.count_tree import CountTree, count_vectors
 from shareledger.llm.jaccard_join import JaccardJoin
 from shareledger.llm.shingles import shingle_sets
-from tests.llm.samples import documents, edited, prose
+from tests.llm.samples import documents, edited, physical_plan, prose
 from tests.support import rows_of
 
 
@@ -139,6 +140,34 @@ def test_crowds_of_near_copies_and_of_near_misses_are_not_paired_off(spark, monk
     assert len(dealt) == 2 and sum(dealt) < 6 * len(texts)
 
 
+def test_texts_are_read_once_and_many_small_buckets_change_nothing(
+    spark, rows, no_broadcasts, monkeypatch
+):
+    plans, store = [], shared_shingles.materialize
+    monkeypatch.setattr(shared_shingles, "_BUCKET_SHINGLES", 1)
+    monkeypatch.setattr(packed_shuffle, "_FANOUT", 4)
+    monkeypatch.setattr(
+        shared_shingles, "materialize", lambda rows: plans.append(physical_plan(rows)) or store(rows)
+    )
+    join = JaccardJoin(store(documents(spark, rows).repartition(8)))
+    assert rows_of(join.components()) == [row[:3] for row in brute_force(rows)]
+    before_the_shuffle = plans[0].partition("Exchange")[2]
+    assert "MapInArrow" in before_the_shuffle and "Exchange" not in before_the_shuffle
+    assert "Join" not in plans[0] and "text#" not in physical_plan(join._sharing)
+
+
+def test_rows_stay_packed_with_far_more_buckets_than_a_task_has_entries():
+    shuffle = packed_shuffle.PackedShuffle.sized_for(lambda e: e[0].view(np.uint64), 10**12, 10**5, 8)
+    assert shuffle.buckets[-1] >= 10**7
+    for cut, coarser in enumerate([1, *shuffle.buckets[:-1]]):
+        hashes = (scramble(np.arange(10**5)) >> np.uint64(24)).view(np.int64)
+        entries = np.stack([hashes * coarser, np.arange(10**5) * (-1) ** np.arange(10**5)])
+        packed = shuffle.pack(entries, cut)
+        assert len(packed) <= 256
+        restored = np.hstack(list(packed_shuffle._unpacked(lambda e: e, np.inf, [packed])))
+        assert (restored[:, np.argsort(abs(restored[1]))] == entries).all()
+
+
 def test_no_rows(spark):
     join = JaccardJoin(documents(spark, []))
     assert join.components().isEmpty() and join.one_of_each().isEmpty()
