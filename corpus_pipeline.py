@@ -5,7 +5,7 @@
 Each stage takes all that the one before it kept. Its result is written as Parquet under
 `spark.checkpoint.dir` and read again, so a lost executor never costs more than one stage. All
 stages but the last return the columns that they were given, whatever their names, and no rows give
-no rows. Every stage takes a text of any length whole. A value exactly on a quality limit passes, and
+no rows. Every stage takes a text of any length whole. A value right on a quality limit passes, and
 a similarity exactly on the threshold makes a near copy.
 """
 

@@ -15,7 +15,7 @@ _STEP_WORDS = 1 << 20
 class Pool:
     """Rows of `holder`, `label`, `signature` and band `buckets`. A holder may have several.
 
-    Two holders are candidates if they share a bucket, unless their labels show them to be connected.
+    Two holders are candidates if they share a bucket, unless equal labels show them connected.
     """
 
     def __init__(self, members: pa.Table, scheme: Scheme):

@@ -36,7 +36,9 @@ def component_leaders(sets: DataFrame, labels: DataFrame) -> DataFrame:
     return join_summary(grouped, leaders, "component").select("fingerprint", "leader")
 
 
-def keep_leaders(documents: DataFrame, key: Column, rows: DataFrame, leaders: DataFrame) -> DataFrame:
+def keep_leaders(
+    documents: DataFrame, key: Column, rows: DataFrame, leaders: DataFrame
+) -> DataFrame:
     """The `documents` that are in no component, and of each component its leader, once."""
     leads = unused_name(documents, "_leads")
     linked = (

@@ -55,7 +55,7 @@ _TAGS = {
     Kind.CONTROL: "button select label legend",
 }
 _KIND_OF = {tag: int(kind) for kind, tags in _TAGS.items() for tag in tags.split()}
-# Elements that show no text. The content of the raw ones is no markup, and code ends only at its tag.
+# Elements that show no text. The raw ones hold no markup, and code ends only at its end tag.
 _CODE = {"script", "style"}
 _RAW = {*_CODE, "title", "textarea", "noscript", "iframe", "noframes", "noembed"}
 _UNSEEN = {*_RAW, "template", "svg", "object", "video", "audio", "canvas", "datalist"}
@@ -261,7 +261,8 @@ class _Builder:
         if self._html.find(f"</{tag}>", position, position + _NEARBY) >= 0:
             return True
         if self._last_closed is None:
-            self._last_closed = {end[1].lower(): end.start() for end in _CLOSING.finditer(self._html)}
+            ends = _CLOSING.finditer(self._html)
+            self._last_closed = {end[1].lower(): end.start() for end in ends}
         return self._last_closed.get(tag, -1) >= position
 
     def _start_node(self, tag: str, kind: int, hints: int) -> None:

@@ -47,7 +47,7 @@ class Scheme:
         Half of it is left to the bands, and half is spread over the batches of the test.
         """
         if not (0 < percent <= 100 and 0 < miss_probability < 1):
-            raise ValueError("percent must be between 1 and 100, and miss_probability within (0, 1)")
+            raise ValueError("percent must be from 1 to 100, and miss_probability between 0 and 1")
         similarity, allowed = min(percent, 99) / 100, miss_probability / 2
         rows = int(np.clip(math.log(_BAND_AGREEMENT, similarity), 1, _LONGEST_BAND))
         bands = math.ceil(math.log(allowed, 1 - similarity**rows))
@@ -73,7 +73,8 @@ class Scheme:
             minima = self.min_hashes(sets)
             signatures = pa.array(map(bytes, self.signatures(minima)), pa.binary())
             fields = [sets.lengths, fingerprints(sets), signatures, self.buckets(minima).to_arrow()]
-            return pa.StructArray.from_arrays(fields, ["size", "fingerprint", "signature", "buckets"])
+            names = ["size", "fingerprint", "signature", "buckets"]
+            return pa.StructArray.from_arrays(fields, names)
 
         result = "size long, fingerprint binary, signature binary, buckets array<long>"
         return F.arrow_udf(sketch_batch, result)(text)

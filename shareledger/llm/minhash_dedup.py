@@ -103,7 +103,8 @@ class MinHashDedup:
         """The `component` of each holder that has a link, as `node`."""
         members, sums = materialize_measuring(_in_blocks(sets), load=F.sum("load"))
         # Small blocks fall into tasks at random, so those are filled only half on average.
-        shared_tasks = 2 * (sums["load"] or 0) // self._tile_shingles + parallelism(sets.sparkSession)
+        shared_tasks = 2 * (sums["load"] or 0) // self._tile_shingles
+        shared_tasks += parallelism(sets.sparkSession)
         blocks = lookup_table(members.groupBy("block").agg(self._tiles().alias("tiles")))
         members, is_cut = members.join(blocks, "block"), F.col("tiles") > 1
         task = F.when(is_cut, F.xxhash64("block", _tile_among(F.col("tiles")))).otherwise(
@@ -117,7 +118,9 @@ class MinHashDedup:
             return labels
         return self._across_tiles(members.filter(is_cut), materialize(labels), shingles)
 
-    def _across_tiles(self, members: DataFrame, labels: DataFrame, shingles: DataFrame) -> DataFrame:
+    def _across_tiles(
+        self, members: DataFrame, labels: DataFrame, shingles: DataFrame
+    ) -> DataFrame:
         """`labels` once the sets outside each block's main component have met all of the block."""
         labelled = materialize(
             members.join(labels.toDF("holder", "label"), "holder", "left").withColumn(
@@ -153,7 +156,7 @@ class MinHashDedup:
         return F.least(F.ceil(F.sum("load") / self._tile_shingles), F.count("*"))
 
     def _plausible(self, members: DataFrame, task: Column) -> tuple[DataFrame, int]:
-        """Per `task`, the members with a candidate that survives the test; and how many they are."""
+        """Per `task`, the members with a candidate that survives the test; and their number."""
         scheme = self._scheme
 
         def prune(pool: pa.Table) -> pa.Table:

@@ -199,7 +199,9 @@ def _usable(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
     return typed.filter(F.col("id").isNotNull() & finite & nonzero)
 
 
-def _entries_walked(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _entries_walked(
+    shared: Broadcast, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """For each of a query's `cells`, how many `entries` its walk needs to get into that cell."""
     layout: _Layout = shared.value
     sizes = np.diff(layout.starts).tolist()

@@ -30,7 +30,8 @@ class _View:
         # A text that is all of its element but for inline nodes is described as that element. Its
         # group is the first ancestor that is more than a bare box around it.
         texts, inlines = (
-            np.bincount(forest.parent, self._is(kind), len(forest)) for kind in (Kind.TEXT, Kind.INLINE)
+            np.bincount(forest.parent, self._is(kind), len(forest))
+            for kind in (Kind.TEXT, Kind.INLINE)
         )
         is_one_line = (self.children == texts + inlines) & (texts <= inlines + 1)
         only_child = self.is_text & is_one_line[forest.parent]

@@ -2,7 +2,7 @@
 
 There may be far more buckets than a task has entries at hand, and a row per bucket would then hold
 a single entry. So entries are shuffled only to a bounded number of partitions. Each partition then
-cuts its rows into finer buckets, by a bounded factor at a time, and Spark's local sort gathers those.
+cuts its rows into finer buckets, by a bounded factor at a time, which Spark's local sort gathers.
 """
 
 import math
@@ -51,7 +51,7 @@ class PackedShuffle:
         return cls(route, tuple(buckets), bucket_entries)
 
     def pack(self, entries: np.ndarray, cut: int = 0) -> pa.RecordBatch:
-        """`PACKED_ROWS`, one per bucket. Fields that change little from entry to entry cost little."""
+        """`PACKED_ROWS`, one per bucket. A field costs little if it changes little per entry."""
         buckets, compressor = self.buckets[cut], zstandard.ZstdCompressor(1)
         bucket = (self.route(entries) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
         order = np.argsort(bucket, kind="stable")

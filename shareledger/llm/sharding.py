@@ -66,8 +66,9 @@ def assign_shards(
         rows_through=total(F.col("rows")),
     )
     first_slot = (F.col("rows_through") - F.col("rows")).alias("slot")
-    places = filled.select(F.col("group").alias("key"), F.struct("shard", first_slot).alias("value"))
-    numbered = Segments(members, ["group"], ["order"], count).running(members, number=total(F.lit(1)))
+    places = filled.select("group", F.struct("shard", first_slot)).toDF("key", "value")
+    in_groups = Segments(members, ["group"], ["order"], count)
+    numbered = in_groups.running(members, number=total(F.lit(1)))
     place = F.struct("first.shard", (F.col("first.slot") + F.col("number") - 1).alias("slot"))
     kept = [F.col("row")[name].alias(name) for name in rows.columns if name.lower() != into.lower()]
     return attach(numbered, F.col("group"), places, "first").select(*kept, place.alias(into))

@@ -37,7 +37,8 @@ def count_shingles(texts: DataFrame, width: int, percent: int) -> tuple[DataFram
     holders of equal sets, at least the lowest takes part in the rest.
 
     The second are the holders that share `percent` of their shingles. They have their `size`, those
-    `shingles` from the rarest to the most frequent, and for each its lowest holder in `first_holders`.
+    `shingles` from the rarest to the most frequent, and each one's lowest holder in `first_holders`
+    at the same place.
     """
     total = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_SHINGLE
     # At least the root of the total, so that a shingle's entries from all parcels fit a bucket too.

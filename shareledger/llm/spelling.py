@@ -48,7 +48,7 @@ def group_variants(
 
     Such words are near if one inserted, deleted or replaced code point tells them apart. Each
     `word` gets its count `n` and its `n_near` near words. Its `form` is the most frequent of those,
-    with its count as `form_n`, if that is at least `ratio` times `n`; else both are null. Its `root`
+    with its count as `form_n`, if that is at least `ratio` times `n`, and else null. Its `root`
     is where following forms ends, which is the word itself if it has no form.
 
     Of equally frequent near words, the first in code-point order is the form. Null and empty words
@@ -56,7 +56,7 @@ def group_variants(
     and other columns are ignored. `block_words` bounds the work per word and changes no result.
     """
     if min_length < 1 or ratio <= 1:
-        raise ValueError("min_length must be positive, and ratio above 1 so that forms can't circle")
+        raise ValueError("min_length must be positive, and ratio above 1 so that forms end")
     prepare(occurrences.sparkSession)
     vocabulary = materialize(
         occurrences.select(whole_text(word).alias("word"))

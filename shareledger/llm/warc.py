@@ -52,7 +52,7 @@ class Options:
     """How archives are written.
 
     The dictionary is trained on at most `sample_records` records of any size, whose payloads and
-    URLs take at most `sample_bytes` together. One of over `excerpt_bytes` lends that much of its two
+    URLs take at most `sample_bytes` in all. One of over `excerpt_bytes` lends that much of its two
     ends, where pages have most in common. A file is closed once it has reached `file_bytes`.
     """
 

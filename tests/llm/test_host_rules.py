@@ -77,7 +77,8 @@ def test_the_job_against_plain_shrinkage_where_a_host_is_rejected(spark, hosts,
     shrunken = [(failures[host] + mean * strength) / (sizes[host] + strength) for *_, host in rows]
 
     result = jobs.rule_verdicts(spark, str(tmp_path)).dropna(subset="host_failure_rate")
-    _, found, kept, failed = zip(*rows_of(result, "doc_id", "host_failure_rate", "kept", "base_failed"))
+    columns = ["doc_id", "host_failure_rate", "kept", "base_failed"]
+    _, found, kept, failed = zip(*rows_of(result, *columns))
     assert found == pytest.approx(shrunken) and not any(failed) and kept.count(False) == 60
     assert list(kept) == [1 - rate >= (1 - mean) / 2 for rate in shrunken]
 

@@ -147,7 +147,7 @@ def test_texts_are_read_once_and_many_small_buckets_change_nothing(
     monkeypatch.setattr(shared_shingles, "_BUCKET_SHINGLES", 1)
     monkeypatch.setattr(packed_shuffle, "_FANOUT", 4)
     monkeypatch.setattr(
-        shared_shingles, "materialize", lambda rows: plans.append(physical_plan(rows)) or store(rows)
+        shared_shingles, "materialize", lambda df: plans.append(physical_plan(df)) or store(df)
     )
     join = JaccardJoin(store(documents(spark, rows).repartition(8)))
     assert rows_of(join.components()) == [row[:3] for row in brute_force(rows)]
@@ -157,7 +157,10 @@ def test_texts_are_read_once_and_many_small_buckets_change_nothing(
 
 
 def test_rows_stay_packed_with_far_more_buckets_than_a_task_has_entries():
-    shuffle = packed_shuffle.PackedShuffle.sized_for(lambda e: e[0].view(np.uint64), 10**12, 10**5, 8)
+    def route(entries):
+        return entries[0].view(np.uint64)
+
+    shuffle = packed_shuffle.PackedShuffle.sized_for(route, 10**12, 10**5, 8)
     assert shuffle.buckets[-1] >= 10**7
     for cut, coarser in enumerate([1, *shuffle.buckets[:-1]]):
         hashes = (scramble(np.arange(10**5)) >> np.uint64(24)).view(np.int64)

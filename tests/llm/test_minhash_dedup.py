@@ -29,7 +29,8 @@ def deduplicated(spark, rows, width=3, percent=85, **options):
 def rows():
     random = Random(1)
     base, passage, long = prose(random, 150), prose(random, 120), prose(random, 30_000)
-    texts = [None, None, "", " \n", "one", "ONE", "one two", "É", "é", long, edited(random, long, 99)]
+    texts = [None, None, "", " \n", "one", "ONE", "one two", "É", "é"]
+    texts += [long, edited(random, long, 99)]
     texts += [base] * 40 + [base.upper(), base.replace(" ", "\n\t")]
     texts += [edited(random, base, random.randint(1, 7)) for _ in range(120)]
     texts += [f"{passage} {prose(random, own)}" for own in (3, 3, 9, 10, 10, 11, 14, 17, 18, 60)]
@@ -78,7 +79,9 @@ def test_a_crowd_of_near_copies_is_not_paired_off(spark, monkeypatch):
     base = prose(random, 150)
     texts = [edited(random, base, 2) for _ in range(4000)]
     texts += [edited(random, base, 12) for _ in range(20)]
-    monkeypatch.setattr(MinHashDedup, "_plausible", lambda *a: dealt.append(a[1].count()) or deal(*a))
+    monkeypatch.setattr(
+        MinHashDedup, "_plausible", lambda *a: dealt.append(a[1].count()) or deal(*a)
+    )
     found = deduplicated(spark, enumerate(texts), tile_shingles=20_000).components()
     assert rows_of(found, "id", "component_id") == [(n, n * (n >= 4000)) for n in range(4020)]
     # Meeting every tile would send each text to about eighty tasks in each of its blocks.

@@ -54,7 +54,8 @@ def test_clustered_vectors_of_many_lengths_with_a_third_of_them_equal(spark, mon
 def test_a_block_reaches_python_once_per_task_however_many_visits(spark, monkeypatch):
     random = np.random.default_rng(2)
     matrix = random.normal(size=(20, 16))[np.arange(2000) % 20] + random.normal(0, 0.1, (2000, 16))
-    vectors, sides, cogroup = frame(spark, VECTOR, enumerate(matrix.tolist())), [], GroupedData.cogroup
+    vectors = frame(spark, VECTOR, enumerate(matrix.tolist()))
+    sides, cogroup = [], GroupedData.cogroup
     monkeypatch.setattr(GroupedData, "cogroup", lambda *a: sides.append(a) or cogroup(*a))
     index, results = NeighbourIndex(vectors, block_entries=200), []
     for visit_bytes in (1 << 30, 20_000):

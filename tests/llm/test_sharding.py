@@ -86,10 +86,11 @@ def test_so_are_a_hundred_thousand(spark):
     assert_as_one_by_one(spark, rows, 40)
 
 
-def test_one_group_has_a_third_of_the_rows_and_one_size_another(spark, tiny_segments, no_broadcasts):
+def test_a_hot_group_and_a_hot_size(spark, tiny_segments, no_broadcasts):
     random = Random(2)
     rows = [
-        (n, f"g{n}" if n % 3 else "hot", random.randint(1, 50) if n % 2 else 16) for n in range(6000)
+        (n, f"g{n}" if n % 3 else "hot", random.randint(1, 50) if n % 2 else 16)
+        for n in range(6000)
     ]
     assert_as_one_by_one(spark, rows, 6)
 
@@ -124,6 +125,7 @@ def test_the_job_on_the_sample_corpus(spark, data_dir):
 def test_the_job_on_null_empty_and_long_texts(spark, tmp_path):
     texts = [None, "", "é" * 2_000_000, "same", "same"]
     documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
-    assert rows_of(jobs.balanced_shards(spark, str(tmp_path)), "doc_id", "size", "shard", "slot") == [
-        *[(0, 16, 2, 0), (1, 16, 2, 1), (2, 4_000_016, 0, 0), (3, 20, 1, 0), (4, 20, 1, 1)]
+    result = jobs.balanced_shards(spark, str(tmp_path))
+    assert rows_of(result, "doc_id", "size", "shard", "slot") == [
+        (0, 16, 2, 0), (1, 16, 2, 1), (2, 4_000_016, 0, 0), (3, 20, 1, 0), (4, 20, 1, 1)
     ]

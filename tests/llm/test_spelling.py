@@ -19,7 +19,8 @@ def runs_of(text):
 
 
 def brute_force(occurrences, min_length=5, min_count=3):
-    counts = {w: n for w, n in Counter(occurrences).items() if len(w) >= min_length and n >= min_count}
+    counted = Counter(word for word in occurrences if len(word) >= min_length)
+    counts = {word: n for word, n in counted.items() if n >= min_count}
     letters, forms, near = {"", *"".join(counts)}, {}, {}
     for word, n in counts.items():
         cuts = [(word[:at], word[at + gone :]) for at in range(len(word) + 1) for gone in (0, 1)]
