@@ -11,6 +11,7 @@ from shareledger.plans import (
     audits,
     capital,
     control,
+    limits,
     market,
     namesakes,
     network,
@@ -326,3 +327,18 @@ def portfolio_value_at_risk(
 def monthly_portfolio_performance(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """Each holder's monthly profit or loss and average exposure, with holdings marked to market."""
     return performance.monthly_portfolio_performance(Ledger.load(spark, ledger_dir))
+
+
+def short_spells_by_authorization(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Each short position against the share capital that was authorized while it lasted."""
+    return limits.short_spells_by_authorization(Ledger.load(spark, ledger_dir))
+
+
+def peak_holder_volume(spark: SparkSession, ledger_dir: str, *, hours: int = 24) -> DataFrame:
+    """The most shares that each holder traded in any stretch of so many hours."""
+    return limits.peak_holder_volume(Ledger.load(spark, ledger_dir), hours)
+
+
+def approx_shared_traders(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Estimated numbers of holders who trade on both of two exchanges."""
+    return sketches.approx_shared_traders(Ledger.load(spark, ledger_dir))

@@ -10,9 +10,12 @@ from shareledger.functions.times import day_of, month_of
 from shareledger.plans.positions import movements
 from shareledger.plans.selections import BLOCK_TRADE_SHARES, market_trades, on_exchange
 from shareledger.sources.ledger import Ledger
+from shareledger.sources.scratch import materialize
 
 # 2^14 buckets: at most 16 KB per summary, and a standard error of 0.8%.
 _HLL_BITS = 14
+# Theta sketches are exact up to 2^14 holders, and beyond have that standard error too.
+_THETA_BITS = 14
 # Quantiles are off by at most one in this many ranks.
 _QUANTILE_ACCURACY = 1000
 # Smaller sizes have at most 15 digits, so a double holds them exactly.
@@ -42,6 +45,38 @@ def approx_active_traders(sketches: DataFrame) -> DataFrame:
     )
 
 
+def approx_shared_traders(ledger: Ledger) -> DataFrame:
+    """For each two known exchanges, an estimate of the holders who have traded on both.
+
+    The lower id is `stock_ex_id`. `shared_holders` is off by a few percent of `combined_holders`,
+    those on either, at most. Exchanges that seem to share nobody have no row. Unlike HyperLogLog
+    sketches, theta sketches can be intersected, so no holder is shuffled.
+    """
+    sketches = materialize(
+        movements(on_exchange(ledger.trade))
+        .groupBy("stock_ex_id", F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(F.theta_sketch_agg("shareholder_id", _THETA_BITS).alias("sketch"))
+        .groupBy("stock_ex_id")
+        .agg(F.theta_union_agg("sketch", _THETA_BITS).alias("sketch"))
+        .join(ledger.stock_exchange, "stock_ex_id", "left_semi")
+    )
+    exchanges = ledger.stock_exchange.agg(F.collect_list("stock_ex_id")).scalar()
+    both = F.theta_intersection("sketch", "other_sketch")
+    either = F.theta_union("sketch", "other_sketch", _THETA_BITS)
+    return (
+        sketches.withColumn("other_stock_ex_id", F.explode(exchanges))
+        .filter(F.col("stock_ex_id") < F.col("other_stock_ex_id"))
+        .join(sketches.toDF("other_stock_ex_id", "other_sketch"), "other_stock_ex_id")
+        .select(
+            "stock_ex_id",
+            "other_stock_ex_id",
+            F.theta_sketch_estimate(both).alias("shared_holders"),
+            F.theta_sketch_estimate(either).alias("combined_holders"),
+        )
+        .filter(F.col("shared_holders") > 0)
+    )
+
+
 def approx_frequent_buyers(ledger: Ledger, min_fraction: float = 0.002) -> DataFrame:
     """The buyers behind a notable part of each exchange's trades, with estimated counts.
 

@@ -13,6 +13,7 @@ from shareledger.plans import (
     audits_sql,
     capital_sql,
     control_sql,
+    limits_sql,
     market_sql,
     network_sql,
     ownership_sql,
@@ -116,6 +117,8 @@ STATEMENTS = {
     streams.stream_block_price_reactions: reactions_sql.BLOCK_PRICE_REACTIONS,
     streams.stream_trading_halts: halts_sql.TRADING_HALTS,
     reports.monthly_portfolio_performance: performance_sql.MONTHLY_PORTFOLIO_PERFORMANCE,
+    reports.short_spells_by_authorization: limits_sql.SHORT_SPELLS_BY_AUTHORIZATION,
+    reports.peak_holder_volume: limits_sql.PEAK_HOLDER_VOLUME,
 }
 
 

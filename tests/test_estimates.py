@@ -34,6 +34,25 @@ def test_active_traders(spark, ledger_dir):
     assert estimates == pytest.approx({row[:2]: row[2] for row in exact}, rel=0.05, abs=2)
 
 
+def test_shared_traders_are_exact_while_they_are_few(spark, ledger_dir):
+    statement = """WITH traders AS (
+          SELECT stock_ex_id AS id, list(DISTINCT holder) AS holders
+          FROM (SELECT *, unnest([buyer_id, seller_id]) AS holder FROM trade)
+          SEMI JOIN stock_exchange USING (stock_ex_id) WHERE holder IS NOT NULL GROUP BY 1)
+        SELECT a.id, b.id AS other, len(list_intersect(a.holders, b.holders)) AS shared,
+               len(a.holders) + len(b.holders) - shared AS combined
+        FROM traders a JOIN traders b ON a.id < b.id WHERE shared > 0 ORDER BY ALL"""
+    exact = sql_rows(statement, ledger_dir)
+    assert exact and rows_of(reports.approx_shared_traders(spark, ledger_dir)) == exact
+
+
+def test_shared_traders_beyond_the_size_of_a_sketch(spark, example):
+    columns = ["1 + id div 300000 AS stock_ex_id", "id % 500000 AS buyer_id"]
+    trades = as_rows_of("trade", spark.range(600_000).selectExpr(*columns))
+    (pair,) = listed(sketches.approx_shared_traders(example.with_tables(trade=trades)))
+    assert pair[:2] == (1, 2) and pair[2:] == pytest.approx((100_000, 500_000), rel=0.05)
+
+
 def test_trade_size_quantiles(spark, ledger_dir):
     statement = """SELECT stock_id, list(shares ORDER BY shares) FROM trade
         WHERE stock_ex_id IS NOT NULL AND shares > 0 GROUP BY stock_id"""

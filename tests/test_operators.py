@@ -1,7 +1,8 @@
 """The general operators against brute force."""
 
 import random
-from itertools import accumulate, combinations
+from datetime import datetime, timedelta
+from itertools import accumulate, combinations, product
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from shareledger.operators.intervals import with_version_in_force
 from shareledger.operators.keys import assign_keys
 from shareledger.operators.ordered import Segments, highest, latest, previous, total
 from shareledger.operators.pagerank import page_rank
+from shareledger.operators.ranges import _binned, moving_totals, overlap_join
 from shareledger.operators.ranking import keep_highest, keep_top_ranks, with_overall_rank
 from shareledger.operators.similarity import similar_sets
 from tests.support import assert_same_rows, frame, listed, rows_of
@@ -181,3 +183,46 @@ def test_page_rank_is_within_its_tolerance_of_the_exact_solution(spark):
     scores = [score for _, score in rows_of(page_rank(frame(spark, EDGES, edges)))]
     assert scores == pytest.approx(exact, rel=1e-3)
     assert sum(scores) == pytest.approx(1)
+
+
+def test_ranges_of_all_lengths_overlap_exactly_once(spark):
+    rng = random.Random(7)
+
+    def some_range():
+        start = datetime(1969, 6, 1) + timedelta(hours=rng.randrange(40) * rng.choice([1, 500]))
+        length = rng.choice([-1, 0, 1, 9, 10, 150, 160, 2500, 40_000, 9_000_000, None])
+        end = None if length is None else start + timedelta(hours=length)
+        return rng.choice([1, 1, 2]), start, end
+
+    left, right = ([(n, *some_range()) for n in range(120)] for _ in range(2))
+    expected = []
+    for (a, key, a_start, a_end), (b, other_key, b_start, b_end) in product(left, right):
+        start, end = max(a_start, b_start), min(filter(None, [a_end, b_end]), default=None)
+        if key == other_key and (end is None or start < end):
+            expected.append((a, b, start, end))
+    sides = [
+        frame(spark, f"{n} int, key int, {n}0 timestamp_ntz, {n}1 timestamp_ntz", rows)
+        for n, rows in (("a", left), ("b", right))
+    ]
+    joined = overlap_join(*sides, ["key"], ("a0", "a1"), ("b0", "b1"))
+    assert rows_of(joined, "a", "b", "overlap_start", "overlap_end") == expected
+
+
+def test_short_ranges_of_one_key_meet_only_their_neighbours(spark):
+    start = "timestamp_ntz'2000-01-01' + make_dt_interval(0, int(id))"
+    hours = spark.range(20_000).selectExpr(f"{start} AS a", f"{start} + INTERVAL 1 HOUR AS b")
+    left, right = (_binned(hours, ("a", "b"), "span", side) for side in (True, False))
+    assert left.join(right, ["_bits", "_left_is_home", "_bin"]).count() < 15 * 20_000
+
+
+def test_moving_totals_across_the_cuts_of_a_hot_key(spark, tiny_segments):
+    rng, day = random.Random(8), timedelta(hours=24)
+    times = [datetime(2024, 3, 8) + timedelta(hours=rng.randrange(120)) for _ in range(300)]
+    rows = [(rng.choice([1, 1, 1, 2]), time, rng.randint(-3, 9)) for time in times]
+    expected = {
+        (key, time, sum(v for k, t, v in rows if k == key and time - day < t <= time))
+        for key, time, _ in rows
+    }
+    table = frame(spark, "key int, time timestamp_ntz, value int", rows)
+    totals = moving_totals(table, ["key"], "time", day, sum=F.col("value"))
+    assert rows_of(totals) == sorted(expected)
