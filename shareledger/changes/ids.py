@@ -71,7 +71,7 @@ def _high_water_mark(ledger: Ledger, series: str) -> DataFrame:
         registered = F.lit(table == register).alias("registered")
         return rows.select(F.greatest(F.lit(None), *columns).alias("id"), registered)
 
-    earlier = ledger[USED_IDS].filter(F.col("key_name") == series).select(F.col("max_id").alias("id"))
+    earlier = ledger[USED_IDS].filter(F.col("key_name") == series).select("max_id").toDF("id")
     ids = union_all([*(ids_in(*place) for place in ID_COLUMNS[series].items()), earlier])
     return ids.agg(
         F.lit(series).alias("key_name"),

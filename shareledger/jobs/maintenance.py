@@ -99,7 +99,9 @@ def _revise(store: Store, log: str, revision: register.Revision) -> DataFrame:
     return store.read_commit(_rewrite(store, log, {log: revision.report}, revision.tables), log)
 
 
-def _rewrite(store: Store, job: str, logs: dict[str, DataFrame], tables: dict[str, DataFrame]) -> str:
+def _rewrite(
+    store: Store, job: str, logs: dict[str, DataFrame], tables: dict[str, DataFrame]
+) -> str:
     """Commit the new contents of some tables, and return the commit's name."""
     name = f"{job}-{store.version}"
     store.commit(name, logs | record_of_used_ids(Ledger.in_store(store), tables), tables)

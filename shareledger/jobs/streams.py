@@ -1,7 +1,7 @@
 """Jobs that stream a ledger's tables through a streaming job, and return what that has published.
 
 Each is one query that takes the table's files into `out_dir`, about `batch_bytes` at a time. When
-run again it takes in the files added since. To follow a live feed, start the same streaming job on a
+run again it takes in the files added since. To follow a live feed, start the job's class on a
 streaming DataFrame of your own.
 """
 
@@ -140,7 +140,7 @@ def stream_volume_alerts(
     out_dir: str | None = None,
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Raise an alert when a stock's volume in a sliding hour is high, correcting for late trades."""
+    """Raise an alert when a stock's volume in a sliding hour is high, late trades included."""
     return _backfill(VolumeAlerts, spark, ledger_dir, out_dir, batch_bytes)
 
 

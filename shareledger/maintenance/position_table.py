@@ -17,7 +17,7 @@ class PositionTable:
     """Every non-zero position with the time of its latest trade, stored in `folder`.
 
     A position that returns to zero leaves the table but not its files. Should a late trade reopen
-    it, its latest time is still known, so any order of batches gives the table that a rebuild would.
+    it, its latest time is still known, so any order of batches gives what a rebuild would.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -95,7 +95,8 @@ def issued_holder_ids(store: Store) -> DataFrame:
         store.appended_paths("shareholder"),
         StructType.fromDDL("shareholder_id long, request_id long, type string"),
     )
-    merged = store.read(MERGED_HOLDERS, StructType.fromDDL("direct_holder_id long, survivor_id long"))
+    merges = StructType.fromDDL("direct_holder_id long, survivor_id long")
+    merged = store.read(MERGED_HOLDERS, merges)
     removed = store.read(REMOVED_HOLDERS, StructType.fromDDL("shareholder_id long, status string"))
     state = (
         F.when(F.col("survivor_id").isNotNull(), "merged")

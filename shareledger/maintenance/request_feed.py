@@ -3,7 +3,7 @@
 A line is one object with `request_id`, `kind`, `submitted_at` and `arguments`, an object with those
 other columns of the queue that its kind needs. Ids and decimals are numbers, and the rest are text.
 Reading it with a schema would round surplus places, take a number for a name and ignore whatever
-follows the object. So a line is parsed as a variant and each value's own type is checked, and a line
+follows the object. So a line is parsed as a variant, each value's own type is checked, and a line
 that would be altered is set aside instead.
 """
 
@@ -45,13 +45,14 @@ def parse_request_lines(lines: DataFrame) -> DataFrame:
     }
     values = [given[c.name].try_cast(c.dataType).alias(c.name) for c in REQUEST_SCHEMA]
     written = [
-        F.struct(_json_type(value).alias("type"), value.try_cast("string").alias("text")).alias(name)
+        F.struct(_json_type(value).alias("type"), value.cast("string").alias("text")).alias(name)
         for name, value in given.items()
     ]
     is_whole = part("[1]").try_cast("long").eqNullSafe(seal) & part("[2]").isNull()
+    is_object = _json_type(part("[0]")).eqNullSafe("OBJECT")
     faults = [
         F.when(~F.is_valid_utf8("line"), "not UTF-8"),
-        F.when(~is_whole | ~_json_type(part("[0]")).eqNullSafe("OBJECT"), "not one complete object"),
+        F.when(~(is_whole & is_object), "not one complete object"),
         *[F.when(F.col(f"written.{name}.type").isNull(), f"no {name}") for name in _REQUIRED],
         F.when(_json_type(part("[0].arguments")) != "OBJECT", "bad arguments"),
         *[F.when(_is_altered(c.name, c.dataType), f"bad {c.name}") for c in REQUEST_SCHEMA],
@@ -64,7 +65,7 @@ def parse_request_lines(lines: DataFrame) -> DataFrame:
 
 
 def _json_type(value: Column) -> Column:
-    """OBJECT, ARRAY, STRING, BOOLEAN, BIGINT, DECIMAL or DOUBLE; null for an absent or null value."""
+    """OBJECT, ARRAY, STRING, BOOLEAN, BIGINT, DECIMAL or DOUBLE; null if absent or null."""
     return F.nullif(F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0), F.lit("VOID"))
 
 

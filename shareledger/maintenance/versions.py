@@ -56,13 +56,15 @@ class AuditTrail:
         """The newer version, from the older one and the trail."""
         return older.with_tables(
             **{
-                table: older[table].exceptAll(self.rows(table, REMOVED)).union(self.rows(table, ADDED))
+                table: older[table]
+                .exceptAll(self.rows(table, REMOVED))
+                .union(self.rows(table, ADDED))
                 for table in LEDGER_SCHEMAS
             }
         )
 
     def summary(self, newer: Ledger) -> DataFrame:
-        """Per `table_name` and key whose rows differ: its `change`, `rows_removed` and `rows_added`.
+        """Per `table_name` and key whose rows differ: `change`, `rows_removed` and `rows_added`.
 
         The key is in `first_id`, `second_id` and `time_start`, which are null where it lacks them.
         A new key is 'inserted', one that has vanished 'deleted', and any other 'updated'.
@@ -75,7 +77,10 @@ class AuditTrail:
                 for side in (REMOVED, ADDED)
             )
             .groupBy("key")
-            .agg(*[F.count_if(F.col("side") == side).alias(f"rows_{side}") for side in (REMOVED, ADDED)])
+            .agg(
+                F.count_if(F.col("side") == REMOVED).alias("rows_removed"),
+                F.count_if(F.col("side") == ADDED).alias("rows_added"),
+            )
         )
         present = (
             union_all(newer[table].select(_key_of(table)) for table in LEDGER_SCHEMAS)

@@ -34,7 +34,7 @@ def monthly_portfolio_performance(ledger: Ledger) -> DataFrame:
     posted together, that of the lowest exchange id counts, and then the highest.
 
     `closing_value` is what the holdings are worth as the month ends, and `average_exposure` the
-    month's time-weighted mean of their absolute values. `net_invested` is what the month's purchases
+    month's time-weighted mean of their absolute values. `net_invested` is what its purchases
     cost less what its sales brought, without the `unvalued_trades` that lack a price or a rate.
     `profit` is the change in the closing value less that. All are in the reporting currency.
     """
@@ -68,7 +68,7 @@ def monthly_portfolio_performance(ledger: Ledger) -> DataFrame:
 
 
 def _price_curve(ledger: Ledger, first_month: Column, last_month: Column) -> DataFrame:
-    """Per stock and month, each `unit_value` in turn. Its `price` has the month's area before it."""
+    """Per stock and month, each `unit_value` in turn. Its `price` has the month's area so far."""
     month, value = F.col("month_start"), (F.col("price") * F.col("exchange_rate")).cast(CONVERTED)
     posted = materialize(
         with_quoted_rate(ledger, ledger.stock_price.filter(F.col("price").isNotNull()))
@@ -82,13 +82,15 @@ def _price_curve(ledger: Ledger, first_month: Column, last_month: Column) -> Dat
         posted.groupBy(*_STOCK_MONTH)
         .agg(F.max_by("unit_value", "time").alias("unit_value"))
         .withColumn("until", F.coalesce(next_posting, last_month))
-        .withColumn("month_start", _months(F.greatest(F.add_months(month, 1), first_month), "until"))
+        .withColumn("month_start", F.greatest(F.add_months(month, 1), first_month))
+        .withColumn("month_start", _months(month, "until"))
         .withColumns({"time": to_micros(month.cast("timestamp_ntz")), "event": F.lit(_CARRIED)})
     )
     steps, count = materialize_counting(
         union_all([carried.drop("until"), posted.withColumn("event", F.lit(_POSTED))])
     )
-    height, segments = F.abs("unit_value").cast("double"), Segments(steps, _STOCK_MONTH, _IN_TIME, count)
+    height = F.abs("unit_value").cast("double")
+    segments = Segments(steps, _STOCK_MONTH, _IN_TIME, count)
     lagged = segments.running(steps, before=previous(F.struct("time", height.alias("height"))))
     strip = F.col("before.height") * (F.col("time") - F.col("before.time"))
     curve = segments.running_again(lagged, _IN_TIME, area=total(or_zero(strip)))
@@ -149,10 +151,11 @@ def _traded_months(legs: DataFrame) -> DataFrame:
 
 
 def _through_months(traded: DataFrame, last_month: Column) -> DataFrame:
-    """Add a row for each month in which a holding just stands, and an empty one per holder and month."""
+    """Add a row per month in which a holding just stands, and an empty one per holder and month."""
     month = F.col("month_start")
     next_trade = F.lead(month).over(Window.partitionBy(*POSITION_KEY).orderBy(month))
-    until = F.coalesce(F.when(F.col("shares") == 0, month), F.add_months(next_trade, -1), last_month)
+    until = F.coalesce(F.add_months(next_trade, -1), last_month)
+    until = F.when(F.col("shares") == 0, month).otherwise(until)
     holdings = (
         traded.withColumns({"traded_in": month, "until": until})
         .withColumn("month_start", _months(month, "until"))

@@ -48,6 +48,7 @@ WITH rate AS (
   FROM stretch GROUP BY 1, 2
 )
 SELECT *, closing_value - net_invested
-          - lag(closing_value, 1, 0) OVER (PARTITION BY shareholder_id ORDER BY month_start) AS profit
+          - lag(closing_value, 1, 0) OVER (PARTITION BY shareholder_id ORDER BY month_start)
+          AS profit
 FROM summed
 """

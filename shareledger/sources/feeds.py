@@ -42,7 +42,8 @@ def follow_table(
 
     # Only the first folder can have columns in the names of its subfolders.
     is_folder = paths and Location(spark, paths[0]).is_folder()
-    return follow(paths[:1], **({"basePath": paths[0]} if is_folder else {})).union(follow(paths[1:]))
+    first = follow(paths[:1], basePath=paths[0]) if is_folder else follow(paths[:1])
+    return first.union(follow(paths[1:]))
 
 
 def require_only_growth(spark: SparkSession, ledger_dir: str, table: str, seen_dir: str) -> None:

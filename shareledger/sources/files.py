@@ -4,7 +4,6 @@ import re
 import uuid
 from collections.abc import Sequence
 from functools import cached_property
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

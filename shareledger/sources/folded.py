@@ -39,7 +39,8 @@ class FoldedTable:
             size += rows
         if absorbed:
             run = self._folded(run.union(self._rows_in(absorbed)))
-        return {self.name: Partitions(run.withColumn(PARTITION, F.lit(self.store.version)), absorbed)}
+        named = run.withColumn(PARTITION, F.lit(self.store.version))
+        return {self.name: Partitions(named, absorbed)}
 
     def _rows_in(self, runs: Sequence[str]) -> DataFrame:
         paths = self.store.partition_paths(self.name, runs)
@@ -57,7 +58,8 @@ class UpsertTable:
         self.store, self._keys, self._schema = store, keys, StructType.fromDDL(columns)
         self._values = StructType([field for field in self._schema if field.name not in keys])
         stored = StructType([self._schema[key] for key in keys]).toDDL()
-        stored += f", latest struct<revision: int, deleted: boolean, row: {self._values.simpleString()}>"
+        row = self._values.simpleString()
+        stored += f", latest struct<revision: int, deleted: boolean, row: {row}>"
         self._revisions = FoldedTable(store, name, stored, keys, latest=F.max("latest"))
 
     def read(self) -> DataFrame:

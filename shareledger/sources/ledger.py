@@ -112,7 +112,8 @@ class Ledger:
         paths = [path for table in LEDGER_SCHEMAS for path in table_paths(self._store, table)]
         present = [path for path in paths if (self._store.folder / path).exists()]
         files = file_listing(self.spark, present)
-        return "{}-{}".format(*files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first())
+        count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
+        return f"{count}-{digest}"
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._tables:

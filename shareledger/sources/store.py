@@ -28,7 +28,7 @@ from shareledger.sources.files import Location, NewFolder, read_parquet
 PARTITION = "partition"
 
 # Per application and store, the partitions that it has written, each with the folder that has it.
-_own_partitions: WeakKeyDictionary[SparkContext, dict[str, dict[str, NewFolder]]] = WeakKeyDictionary()
+_own_partitions = WeakKeyDictionary[SparkContext, dict[str, dict[str, NewFolder]]]()
 
 
 class Partitions(NamedTuple):
@@ -79,7 +79,8 @@ class Store:
     def appended_paths(self, table: str) -> list[str]:
         """All that commits have appended to a table, even if it has been replaced since."""
         appends = (entry for entry in self._commits.values() if table not in entry["replaced"])
-        return [str(self.folder / part) for entry in appends for part in entry["added"].get(table, [])]
+        parts = (part for entry in appends for part in entry["added"].get(table, []))
+        return [str(self.folder / part) for part in parts]
 
     def partition_names(self, table: str) -> list[str]:
         """The partitions of a table that have rows, in the order in which they first appeared."""
@@ -136,7 +137,8 @@ class Store:
             schemas={table: rows.schema.jsonValue() for table, rows in tables.items()},
             notes=dict(notes or {}),
         )
-        own = _own_partitions.setdefault(self.spark.sparkContext, {}).setdefault(str(self.folder), {})
+        of_application = _own_partitions.setdefault(self.spark.sparkContext, {})
+        own = of_application.setdefault(str(self.folder), {})
         for part in own.keys() - readable:
             own.pop(part).discard(part.rpartition("/")[2])
         own |= written

@@ -50,11 +50,11 @@ class StreamJob(ABC):
         return self.result()
 
     def backfill(self, ledger_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-        """`catch_up` on the files of a ledger's `source_tables` that no earlier run has taken in."""
+        """`catch_up` on the files of a ledger's `source_tables` that no earlier run has taken."""
         for table in self.source_tables:
             require_only_growth(self.spark, ledger_dir, table, f"{self._checkpoint}/files/{table}")
         return self.catch_up(
-            *[follow_table(self.spark, ledger_dir, table, batch_bytes) for table in self.source_tables]
+            *[follow_table(self.spark, ledger_dir, t, batch_bytes) for t in self.source_tables]
         )
 
     @property
@@ -72,8 +72,9 @@ class AppendJob(StreamJob):
         """What to publish, from a ledger whose `source_tables` are streams."""
 
     def writer(self, *arriving: DataFrame) -> DataStreamWriter:
-        rows = self.rows(self.ledger.with_tables(**dict(zip(self.source_tables, arriving, strict=True))))
-        return rows.writeStream.format("parquet").option("path", f"{self.out_dir}/{self.sink_folder}")
+        feeds = dict(zip(self.source_tables, arriving, strict=True))
+        writer = self.rows(self.ledger.with_tables(**feeds)).writeStream
+        return writer.format("parquet").option("path", f"{self.out_dir}/{self.sink_folder}")
 
     def result(self) -> DataFrame:
         sink = Location(self.spark, self.out_dir) / self.sink_folder

@@ -25,7 +25,7 @@ from shareledger.sources.partitioned import PartitionedTable
 from shareledger.sources.scratch import materialize
 from shareledger.streaming.base import StoreJob
 
-# Times are in microseconds and prices in cents. A listing's state is the price that the next posting
+# Times are in microseconds and prices in cents. A listing's state is the price the next posting
 # is compared with, and the start of its latest halt.
 _LISTING = "stock_id bigint, stock_ex_id bigint"
 _STATE = ["reference", "last_halt"]

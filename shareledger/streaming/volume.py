@@ -28,7 +28,7 @@ _MINUTE = 60_000_000
 class VolumeAlerts(StoreJob):
     """Keeps the windows in which more than `above` shares of a stock were traded on exchanges.
 
-    A window lasts `slots` slots of `slot_minutes`, and one starts with every slot. It closes once an
+    A window lasts `slots` slots of `slot_minutes`, and one starts with each slot. It closes once an
     earlier batch has had a trade more than `grace_minutes` after its end.
     """
 

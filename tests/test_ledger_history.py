@@ -34,7 +34,8 @@ def test_deleted_ids_stay_used_in_every_copy_of_the_ledger(spark, tmp_path):
     assert next_ids(spark, copy) == {"shareholder_id": 41, "stock_id": 71, "trade_id": 91}
     queue = f"{folder}/ledger_request.parquet"
     changes.register_direct_holders(spark, copy, out_dir=copy, requests_dir=queue)
-    assert rows_of(maintenance.issued_holder_ids(spark, copy)) == [(41, 1, "Direct_Holder", "live", None)]
+    issued = maintenance.issued_holder_ids(spark, copy)
+    assert rows_of(issued) == [(41, 1, "Direct_Holder", "live", None)]
 
 
 def test_so_do_archived_ids_and_those_deleted_by_name(spark, tmp_path):
@@ -52,22 +53,25 @@ def test_so_do_archived_ids_and_those_deleted_by_name(spark, tmp_path):
 
 def test_the_trail_between_two_versions_turns_one_into_the_other(spark, tmp_path):
     day, quote = datetime(2024, 3, 10, 2, 30), (11, 1, None, "2024-03-10 02:30")
-    older = write_ledger(tmp_path / "older", **WORKED_EXAMPLE, stock_price=[quote] * 3 + [(12, 1, 5, day)])
+    prices = [quote] * 3 + [(12, 1, 5, day)]
+    older = write_ledger(tmp_path / "older", **WORKED_EXAMPLE, stock_price=prices)
     changed = {
         "stock_price": [quote, (12, 1, 5, day), *[(12, 1, 6, day)] * 25_000, (13, 1, 6, day)],
         "place": [(2, "Lyon", "France"), (1, "osaka", "Japan")],
         "currency_conversion": WORKED_EXAMPLE["currency_conversion"][:-1],
         "trade": WORKED_EXAMPLE["trade"][::-1],
     }
-    newer, out_dir = write_ledger(tmp_path / "newer", **WORKED_EXAMPLE | changed), tmp_path / "trail"
-    assert rows_of(maintenance.ledger_version_diff(spark, older, newer_dir=newer, out_dir=out_dir)) == [
+    newer, out_dir = write_ledger(tmp_path / "newer", **WORKED_EXAMPLE | changed), tmp_path / "out"
+    summary = maintenance.ledger_version_diff(spark, older, newer_dir=newer, out_dir=out_dir)
+    assert rows_of(summary) == [
         ("currency_conversion", 3, 1, None, "deleted", 1, 0),
         ("place", 1, None, None, "updated", 1, 1),
         ("stock_price", 11, 1, day, "updated", 2, 0),
         ("stock_price", 12, 1, day, "updated", 0, 25_000),
         ("stock_price", 13, 1, day, "inserted", 0, 1),
     ]
-    rebuilt, expected = AuditTrail(spark, out_dir).apply_to(Ledger.load(spark, older)), read_tables(newer)
+    rebuilt = AuditTrail(spark, out_dir).apply_to(Ledger.load(spark, older))
+    expected = read_tables(newer)
     for table in LEDGER_SCHEMAS:
         assert rows_of(rebuilt[table]) == in_order(tuple(row.values()) for row in expected[table])
 
@@ -79,7 +83,8 @@ def test_a_trail_folder_refuses_other_versions(spark, tmp_path):
 
 
 def line(request_id="1", time='"2024-03-10T02:30:00.000001"', kind='"split"', arguments="{}"):
-    return f'{{"request_id":{request_id},"kind":{kind},"submitted_at":{time},"arguments":{arguments}}}'
+    envelope = f'"request_id":{request_id},"kind":{kind},"submitted_at":{time}'
+    return f'{{{envelope},"arguments":{arguments}}}'
 
 
 # Made-up lines, each damaged in one way.
@@ -120,7 +125,7 @@ def test_a_feed_is_queued_exactly_and_once_and_bad_lines_are_set_aside(spark, tm
     for _ in range(2):
         queued = maintenance.load_request_feed(spark, feed, out_dir=folder)
 
-    assert rows_of(queued, "request_id", "first_name", "last_name", "price", "factor", "authorized") == [
+    assert rows_of(queued, "request_id", *names, "price", "factor", "authorized") == [
         (2, *names.values(), None, None, None),
         (3, None, None, None, None, None),
         (2**63 - 1, None, None, D("9999999999999999.99"), D("2.5"), D("1.5")),

@@ -103,7 +103,8 @@ def test_scattered_batches_cost_their_own_size_and_fill_no_disk(spark, data_dir,
     def stored():
         return {path: pq.read_metadata(path).num_rows for path in tmp_path.glob("**/*.parquet")}
 
-    trades, table = Ledger.load(spark, data_dir / "sf0.1").trade, PositionTable(spark, str(tmp_path))
+    trades = Ledger.load(spark, data_dir / "sf0.1").trade
+    table = PositionTable(spark, str(tmp_path))
     # About 500 trades each, from all over the ledger.
     batch = F.pmod(F.xxhash64("trade_id"), F.lit(875))
     table.merge("history", trades.filter(batch >= 30))

@@ -42,7 +42,8 @@ def test_windows_close_leave_the_state_and_are_corrected(spark, tmp_path):
     first = [(1, 11, at(2), 60, 1), (2, 11, at(2.75), 41, 2), (3, 12, at(2), 100, 1)]
     ignored = [(4, 12, at(2), 5, None), (5, 12, at(2), -5, 1)]
     deliver(job, tmp_path, trade=[*first, *ignored, (6, 13, at(27), 1, 1)])
-    assert rows_of(job.result()) == [(11, at(2), at(3), 101, 2, 60)] and job.closed_alerts().isEmpty()
+    assert rows_of(job.result()) == [(11, at(2), at(3), 101, 2, 60)]
+    assert job.closed_alerts().isEmpty()
 
     deliver(job, tmp_path, trade=[(7, 13, at(99), 1, 1)])
     assert rows_of(job.closed_alerts()) == rows_of(job.result()) and job.late_trades().isEmpty()
@@ -57,7 +58,8 @@ def test_windows_close_leave_the_state_and_are_corrected(spark, tmp_path):
 
 def test_a_block_and_a_posting_meet_once_whichever_comes_first(spark, tmp_path):
     job = BlockPriceReactions(Ledger.of(spark), str(tmp_path / "out"))
-    posted = [(11, 1, 2, at(hours)) for hours in (1, 25, 25.01)] + [(11, 2, 2, at(2)), (11, 1, 0, at(2))]
+    posted = [(11, 1, 2, at(hours)) for hours in (1, 25, 25.01)]
+    posted += [(11, 2, 2, at(2)), (11, 1, 0, at(2))]
     assert deliver(job, tmp_path, stock_price=[*posted, (12, 1, 2, at(9000))]).isEmpty()
     blocks = [(1, 11, at(1), 60_000, 1, 60_000), (2, 11, at(1), 50_000, 1, 1)]
     deliver(job, tmp_path, trade=[*blocks, (3, 12, at(1), 60_000, 1)])
@@ -73,7 +75,8 @@ def test_late_postings_withdraw_and_revise_halts_from_their_day_on(spark, tmp_pa
         job = TradingHalts(Ledger.of(spark), str(tmp_path / "out"))
 
     def halts_after(*postings):
-        result = deliver(job, tmp_path, stock_price=[(11, 1, p, at(hours)) for p, hours in postings])
+        prices = [(11, 1, price, at(hours)) for price, hours in postings]
+        result = deliver(job, tmp_path, stock_price=prices)
         return rows_of(result, "halt_start", "reference_price", "trigger_price", "ignored_postings")
 
     assert halts_after((100, -500), (110, 2), (500, 25.9), (120.99, 26)) == [(at(2), 100, 110, 1)]
@@ -88,7 +91,11 @@ def test_late_postings_withdraw_and_revise_halts_from_their_day_on(spark, tmp_pa
 
 @pytest.mark.parametrize(
     "job",
-    [streams.stream_volume_alerts, streams.stream_trading_halts, streams.stream_block_price_reactions],
+    [
+        streams.stream_volume_alerts,
+        streams.stream_trading_halts,
+        streams.stream_block_price_reactions,
+    ],
 )
 def test_a_busy_month_with_rows_that_are_up_to_weeks_late(spark, tmp_path, job):
     random = Random(1)
@@ -100,6 +107,7 @@ def test_a_busy_month_with_rows_that_are_up_to_weeks_late(spark, tmp_path, job):
     ]
     prices = [(random.choice([11, 11, 12]), 1, random.randint(99, 112), at(hour)) for hour in hours]
     for table, rows in (("trade", trades), ("stock_price", prices)):
-        write_files(tmp_path / f"{table}.parquet", table, *[rows[n : n + 375] for n in range(0, 1500, 375)])
+        batches = [rows[n : n + 375] for n in range(0, 1500, 375)]
+        write_files(tmp_path / f"{table}.parquet", table, *batches)
     folder = write_ledger(tmp_path)
     assert_matches_sql(job(spark, folder, batch_bytes=1), STATEMENTS[job], folder)
