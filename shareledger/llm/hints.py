@@ -42,6 +42,8 @@ _HINT_WORDS = {
     ),
 }
 _WORDS = {hint: re.compile(words) for hint, words in _HINT_WORDS.items()}
+# Those of the doubtful words that, standing alone, are also usual titles of sections.
+_SECTION_TITLE = re.compile(r"discussion|legal|rail|recommendations?|responses|sharing")
 # A name like "has-sidebar" says what an element contains, not what it is.
 _MODIFIER = re.compile(r"\b(?:has|with|without|no)[-_]\S*")
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
@@ -77,8 +79,8 @@ def _meaning(name: str, is_id: bool) -> Hint:
 
     Ids are often made from headings, so they get more of that doubt than classes do.
     """
-    words, said, only_layout = _NAME_WORD.findall(name), Hint(0), True
-    for word in words:
+    said, only_layout = Hint(0), True
+    for word in _NAME_WORD.findall(name):
         meant = [hint for hint, pattern in _WORDS.items() if pattern.fullmatch(word.lower())]
         said, only_layout = said | sum(meant), only_layout and bool(meant)
     furniture = said & (Hint.FURNITURE | Hint.DOUBTFUL)
@@ -86,6 +88,6 @@ def _meaning(name: str, is_id: bool) -> Hint:
     if not furniture:
         return other
     if is_id:
-        is_sure = only_layout and (Hint.FURNITURE in said or len(words) > 1)
+        is_sure = only_layout and not _SECTION_TITLE.fullmatch(name.lower())
         return other | (Hint.FURNITURE_ID if is_sure else Hint.DOUBTFUL)
     return other | (Hint.FURNITURE if only_layout or Hint.FURNITURE in said else Hint.DOUBTFUL)

@@ -72,6 +72,7 @@ INSETS = {
     f'<p><a href="/report">{NOISE}</a></p>': NOISE,
     '<pre>x = 1 <span class="comment"># one</span></pre>': "x = 1 # one",
     f'<p>A <em class="legal-term">lien</em>. {C}</p>': f"A lien. {C}",
+    f'<div id="related"><h3>Related</h3><ul>{LINKS}</ul></div>': "",
     "<div><video src=a.mp4></div>": "",
     f"<div><audio src=a.ogg></div><p>{C}</p><audio><p>No player</p></audio>": C,
     f"<object data=a.pdf><p>{C}</p>": C,
