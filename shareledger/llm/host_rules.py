@@ -5,7 +5,8 @@ little about one document, since good code or tables fail them too, but much abo
 them all the time. Failures are counted per host, and each host's rate is shrunk toward a beta prior
 fitted to all hosts, so that a few bad documents don't condemn a small host.
 
-The texts are read twice, once to count and once to judge, and only the counts are shuffled.
+Where the texts are handed on, they are read twice, once to count and once to judge, so that no copy
+of them is stored. `verdict_table` returns no text, and so measures each only once.
 """
 
 from dataclasses import dataclass
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shareledger.llm.frames import attach, prepare, unused_name, whole_text
 from shareledger.llm.words import Words
-from shareledger.sources.scratch import materialize_measuring
+from shareledger.sources.scratch import materialize, materialize_measuring
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -87,10 +88,19 @@ def host_verdicts(
     documents: DataFrame, rules: Rules = Rules(), *, text: str = "text", host: str = "source"
 ) -> DataFrame:
     """Per `host`: its `documents`, `failures`, shrunken `failure_rate` and whether it is `kept`."""
+    return _judge_hosts(_measured(documents, text, host), rules)
+
+
+def _measured(documents: DataFrame, text: str, host: str, *carried: Column) -> DataFrame:
     prepare(documents.sparkSession)
+    return documents.select(
+        F.col(host).cast("string").alias("host"), measure(text).alias("measures"), *carried
+    )
+
+
+def _judge_hosts(measured: DataFrame, rules: Rules) -> DataFrame:
     counts = (
-        documents.filter(F.col(host).isNotNull())
-        .select(F.col(host).cast("string").alias("host"), measure(text).alias("measures"))
+        measured.filter(F.col("host").isNotNull())
         .groupBy("host")
         .agg(
             F.count("*").alias("documents"),
@@ -127,23 +137,31 @@ def judge(
     each count and get the same verdict, and no rows give no rows. All other columns pass through,
     but for one named `into`, which is replaced.
     """
-    hosts = host_verdicts(documents, rules, text=text, host=host).select(
-        F.col("host").alias("key"), F.struct("failure_rate", "kept").alias("value")
-    )
+    hosts = _as_lookup(host_verdicts(documents, rules, text=text, host=host))
     own, of_host = unused_name(documents, "_measures"), unused_name(documents, "_host")
     joined = attach(documents, F.col(host).cast("string"), hosts, of_host)
-    base_failed = rules.base_failed(F.col(own))
-    host_kept = F.coalesce(F.col(of_host).kept, F.lit(True))
-    verdict = F.struct(
-        *[F.col(own)[name].alias(name) for name in MEASURES],
-        base_failed.alias("base_failed"),
-        (~base_failed & host_kept).alias("kept"),
-        F.col(of_host).failure_rate.alias("host_failure_rate"),
-        host_kept.alias("host_kept"),
-    )
+    verdict = _verdict(rules, F.col(own), F.col(of_host))
     return joined.withColumn(own, measure(text)).withColumn(into, verdict).drop(own, of_host)
 
 
+def verdict_table(
+    documents: DataFrame,
+    rules: Rules = Rules(),
+    *,
+    key: str = "doc_id",
+    text: str = "text",
+    host: str = "source",
+) -> DataFrame:
+    """Each document's `key` and its `verdict`, as `judge` gives it, from one pass over the texts.
+
+    Keys are only carried along, so they may be null or repeated.
+    """
+    measured = materialize(_measured(documents, text, host, F.col(key).alias("key")))
+    hosts = _as_lookup(_judge_hosts(measured, rules))
+    verdict = _verdict(rules, F.col("measures"), F.col("of_host"))
+    return attach(measured, F.col("host"), hosts, "of_host").select("key", verdict.alias("verdict"))
+
+
 def keep_passing(
     documents: DataFrame, rules: Rules = Rules(), *, text: str = "text", host: str = "source"
 ) -> DataFrame:
@@ -153,6 +171,22 @@ def keep_passing(
     return judged.filter(F.col(verdict).kept).drop(verdict)
 
 
+def _as_lookup(hosts: DataFrame) -> DataFrame:
+    return hosts.select(F.col("host").alias("key"), F.struct("failure_rate", "kept").alias("value"))
+
+
+def _verdict(rules: Rules, measures: Column, of_host: Column) -> Column:
+    base_failed = rules.base_failed(measures)
+    host_kept = F.coalesce(of_host.kept, F.lit(True))
+    return F.struct(
+        *[measures[name].alias(name) for name in MEASURES],
+        base_failed.alias("base_failed"),
+        (~base_failed & host_kept).alias("kept"),
+        of_host.failure_rate.alias("host_failure_rate"),
+        host_kept.alias("host_kept"),
+    )
+
+
 def _measure_batch(texts: pa.Array) -> pa.Array:
     words = Words.of(texts)
     lengths = pc.utf8_length(words.vocabulary).to_numpy()

@@ -159,9 +159,8 @@ def token_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def rule_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's measures and verdict under the quality rules, with its source as its host."""
-    return host_rules.judge(read_table(spark, corpus_dir, "documents")).select(
-        "doc_id", "verdict.*"
-    )
+    verdicts = host_rules.verdict_table(read_table(spark, corpus_dir, "documents"))
+    return verdicts.select(F.col("key").alias("doc_id"), "verdict.*")
 
 
 def close_copies(spark: SparkSession, corpus_dir: str) -> DataFrame:

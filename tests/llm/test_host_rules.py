@@ -8,9 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from shareledger.llm import jobs
-from shareledger.llm.host_rules import MEASURES, BetaPrior, host_verdicts, judge, keep_passing
+from shareledger.llm.host_rules import (
+    MEASURES,
+    BetaPrior,
+    host_verdicts,
+    judge,
+    keep_passing,
+    verdict_table,
+)
 from tests.llm.samples import documents, junk, physical_plan, prose, words_of
-from tests.support import rows_of
+from tests.support import rows_of, tables_written
 
 
 def plain_measures(text):
@@ -89,6 +96,14 @@ def test_verdicts_are_the_same_without_a_broadcast(hosts, no_broadcasts):
     assert kept.count() == hosts.count() - 61
 
 
+def test_the_verdict_table_agrees_with_judging_the_documents(spark, hosts):
+    odd = hosts.union(documents(spark, [(None, "", "farm"), (None, None, "h0")] * 2))
+    clashing = odd.withColumns({name: F.lit(7) for name in ("key", "host", "measures", "of_host")})
+    expected = judge(clashing).select("doc_id", "verdict")
+    assert Counter(verdict_table(clashing).collect()) == Counter(expected.collect())
+    assert verdict_table(documents(spark, [])).isEmpty()
+
+
 def test_the_prior_recovers_the_beta_that_made_the_hosts():
     random = Random(3)
     rates = [random.binomialvariate(30, random.betavariate(2, 8)) / 30 for _ in range(20_000)]
@@ -107,13 +122,15 @@ def test_repeated_rows_clashing_columns_and_no_rows(spark):
     assert judge(documents(spark, [])).isEmpty()
 
 
-def test_the_job_on_the_sample_corpus(spark, data_dir):
+def test_the_job_on_the_sample_corpus(spark, data_dir, monkeypatch):
     folder = str(data_dir / "sf0.001")
     expected = []
     for doc_id, text in rows_of(jobs.read_table(spark, folder, "documents"), "doc_id", "text"):
         measures = plain_measures(text)
         failed = measures[0] < 50 or 100 * measures[4] > 50 * measures[0]
         expected.append((doc_id, *measures, failed, not failed))
-    result = jobs.rule_verdicts(spark, folder)
-    assert physical_plan(result).count("ArrowEvalPython") == 1
+    with tables_written(monkeypatch) as written:
+        result = jobs.rule_verdicts(spark, folder)
+    plans = [physical_plan(result), *(plan for plan, _ in written)]
+    assert sum(plan.count("ArrowEvalPython") for plan in plans) == 1
     assert rows_of(result, "doc_id", *MEASURES, "base_failed", "kept") == expected
