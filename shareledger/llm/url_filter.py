@@ -6,7 +6,8 @@ and `^` for the edge of a token, which is a run of ASCII letters and digits.
 
 Any URL that a rule fits must hold all the tokens that the rule spells out in full. Each rule is
 therefore filed under the one of them that the fewest URLs hold. A URL's tokens fetch its candidate
-rules in a join, and only those run their regular expressions.
+rules in a join, and only those run their regular expressions. Spark compiles such an expression for
+each row, so a host or path without a wildcard is compared as plain text instead.
 """
 
 from collections.abc import Iterable
@@ -77,10 +78,9 @@ def judge_urls(
     prepare(pages.sparkSession)
     parts = address(F.col(url))
     addresses = materialize(pages.select(parts.alias("key")).distinct())
-    fits = F.regexp_like("key.host", "host_regex") & F.regexp_like("key.path", "path_regex")
     winners = (
         candidate_rules(addresses, rules)
-        .filter(fits)
+        .filter(_fits(F.col("key"), F.col("pattern")))
         .groupBy("key")
         .agg(F.max("precedence").alias("value"))
     )
@@ -108,14 +108,24 @@ def candidate_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     rarity = F.struct(F.coalesce("count", F.lit(0)), "token")
     index = (
         join_summary(options, frequencies, "token", "left")
-        .groupBy("host_regex", "path_regex", "precedence")
+        .groupBy("pattern", "precedence")
         .agg(F.min_by("token", rarity).alias("token"))
     )
     return tokens.join(lookup_table(index), "token")
 
 
+def _fits(url: Column, pattern: Column) -> Column:
+    in_domain = (url.host == pattern.host) | url.host.endswith(F.concat(F.lit("."), pattern.host))
+    # A plain pattern has a null expression, which matches as null without being compiled.
+    host_fits = F.coalesce(F.regexp_like(url.host, pattern.host_regex), in_domain)
+    path_fits = F.coalesce(
+        F.regexp_like(url.path, pattern.path_regex), url.path.startswith(pattern.path)
+    )
+    return host_fits & path_fits
+
+
 def _compile(rules: DataFrame) -> DataFrame:
-    """Each rule's regular expressions and precedence, once per `token` that it could go under."""
+    """Each rule's `pattern` and `precedence`, once per `token` that it could go under."""
     host, path = _ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
     # A path may go on after the rule's ends, so its last token may be a part of a longer one.
     spelled = F.regexp_extract_all(
@@ -130,17 +140,22 @@ def _compile(rules: DataFrame) -> DataFrame:
         F.concat(host, path).alias("rule"),
         "verdict",
     )
-    return rules.dropna(subset=["host", "verdict"]).select(
+    pattern = F.struct(
+        host.alias("host"),
+        path.alias("path"),
         F.concat(host_start, _as_regex(host), F.lit(r"\z")).alias("host_regex"),
         F.concat(F.lit(r"(?s)\A"), _as_regex(path)).alias("path_regex"),
-        precedence.alias("precedence"),
-        F.explode(tokens).alias("token"),
+    )
+    return rules.dropna(subset=["host", "verdict"]).select(
+        pattern.alias("pattern"), precedence.alias("precedence"), F.explode(tokens).alias("token")
     )
 
 
 def _as_regex(pattern: Column) -> Column:
+    """A pattern's regular expression, or null if it has no wildcard and needs none."""
     escaped = F.regexp_replace(pattern, r"[\\.\[\]{}()+?$|]", r"\\$0")
-    return F.replace(F.replace(escaped, F.lit("*"), F.lit(".*")), F.lit("^"), F.lit(_TOKEN_EDGE))
+    regex = F.replace(F.replace(escaped, F.lit("*"), F.lit(".*")), F.lit("^"), F.lit(_TOKEN_EDGE))
+    return F.when(pattern.contains("*") | pattern.contains("^"), regex)
 
 
 def _ascii_lower(text: Column) -> Column:

@@ -82,6 +82,16 @@ def test_a_url_fetches_only_the_rules_under_its_rare_tokens(spark):
     assert candidate_rules(pages.select(address(F.col("url")).alias("key")), rules).count() == 500
 
 
+def test_only_a_part_with_a_wildcard_has_a_regular_expression(spark):
+    rules = [("a.net", "/x", "block", 0), ("*a.net", "/x", "block", 1), ("net", "/x^", "block", 2)]
+    addresses = frame(spark, PAGE, [(1, "http://a.net/x")]).select(address(F.col("url")))
+    candidates = candidate_rules(addresses.toDF("key"), frame(spark, RULE, rules))
+    compiled = candidates.select(
+        "precedence.priority", F.isnotnull("pattern.host_regex"), F.isnotnull("pattern.path_regex")
+    )
+    assert rows_of(compiled) == [(0, False, False), (1, True, False), (2, False, True)]
+
+
 def test_odd_rules_repeated_rows_clashing_columns_and_no_rows(spark):
     rules = [("a.net", None, "allow"), ("A.NET", "", "block"), (None, "/", "block"), ("net", "/x")]
     pages = frame(spark, PAGE, [(None, "http://a.net/x")] * 2)
