@@ -21,7 +21,13 @@ from shareledger.changes.flotation import float_companies
 from shareledger.changes.journal import replay_journal
 from shareledger.jobs.defaults import RUN_TIME
 from shareledger.plans.positions import stock_stats
-from shareledger.sources.ledger import Ledger, all_requests, open_for_changes, unsettled
+from shareledger.sources.ledger import (
+    Ledger,
+    all_requests,
+    gather_appended,
+    open_for_changes,
+    unsettled,
+)
 from shareledger.sources.schemas import OUTCOMES, SchemaError, as_rows_of
 from shareledger.sources.scratch import output_folder
 from shareledger.sources.store import Store
@@ -167,9 +173,13 @@ def ledger_roundtrip(
     as_of: datetime = RUN_TIME,
     requests_dir: str | None = None,
 ) -> DataFrame:
-    """Save a full copy of the ledger, commit the splits to it, and return its stock statistics."""
+    """Save a full copy of the ledger, commit the splits to it, and return its stock statistics.
+
+    The copy's `trade.parquet` ends up with the split trades too, so any Parquet reader sees them.
+    """
     source, copy_dir = Store(spark, ledger_dir), output_folder(spark, out_dir)
     Ledger.in_store(source).save(copy_dir)
     requests = unsettled(source, _requests(spark, ledger_dir, requests_dir))
-    _book(Run(Store(spark, copy_dir), requests, as_of), "split", splits.split_stock)
+    _book(Run(copy := Store(spark, copy_dir), requests, as_of), "split", splits.split_stock)
+    gather_appended(copy, "trade")
     return stock_stats(Ledger.load(spark, copy_dir, validate=True))

@@ -89,6 +89,11 @@ class NewFolder(Location):
     def discard(self, child: str) -> None:
         self._fs.delete((self / child)._path, True)
 
+    def hand_files_to(self, folder: Location) -> None:
+        """Move the data files into another folder, each at once, under their unique names."""
+        for name in self.names("part-*"):
+            (folder / name)._adopt(self / name)
+
 
 class ScratchFolder(Location):
     """A new, uniquely named folder that lasts until `discard` or until the application ends."""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shareledger.session import BATCH_DEFAULTS, apply_defaults
-from shareledger.sources.files import file_listing, publish_missing, read_parquet
+from shareledger.sources.files import NewFolder, file_listing, publish_missing, read_parquet
 from shareledger.sources.schemas import (
     LEDGER_SCHEMAS,
     OUTCOME_SCHEMA,
@@ -143,6 +143,24 @@ def table_paths(store: Store, table: str) -> list[str]:
     return [str(original), *committed]
 
 
+def gather_appended(store: Store, table: str) -> None:
+    """Put the rows that commits have appended into `<table>.parquet`, for plain Parquet readers.
+
+    Only those rows are written, and `Ledger.load` finds each exactly once after a stop at any step.
+    The commits keep their own files as a record. A table that is a single file, or has been
+    rewritten or lies elsewhere, is left as it is.
+    """
+    own = f"{table}.parquet"
+    home, paths = store.folder / own, table_paths(store, table)
+    if len(paths) < 2 or paths[0] != str(home) or not home.is_folder():
+        return
+    staged = NewFolder(store.folder / table, "gathering")
+    read_parquet(store.spark, paths[1:], SCHEMAS[table]).write.parquet(str(staged))
+    store.link(f"{table}-{store.version} staged", {table: [own, f"{table}/{staged.name}"]})
+    staged.hand_files_to(home)
+    store.link(f"{table}-{store.version} gathered", {table: [own]})
+
+
 def all_requests(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """Every request that was ever queued in a ledger folder, settled or not."""
     paths = table_paths(Store(spark, ledger_dir), "ledger_request")

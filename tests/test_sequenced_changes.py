@@ -1,14 +1,25 @@
 """Jobs whose requests build on one another, against applying the requests one at a time."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from shareledger import Ledger
 from shareledger.changes.compound import compound_splits
+from shareledger.changes.splits import split_stock
 from shareledger.jobs import changes
 from shareledger.jobs.defaults import RUN_TIME
 from shareledger.sources.schemas import LEDGER_SCHEMAS
 from tests.sequential import SequentialLedger
-from tests.support import assert_same_rows, listed, read_tables, stopping_at, write_ledger
+from tests.support import (
+    assert_same_rows,
+    frame,
+    ledger_of,
+    listed,
+    read_tables,
+    rows_of,
+    stopping_at,
+    write_ledger,
+)
 
 
 def one_at_a_time(ledger_dir: str) -> SequentialLedger:
@@ -112,10 +123,39 @@ def test_compound_splits_recover_from_wrong_forecasts(spark, tmp_path):
     assert_same_rows(listed(change.apply_to(ledger).trade), expected.rows("trade"))
 
 
-@pytest.mark.parametrize("just_after", [False, True])
-def test_saved_ledger_takes_each_split_once(spark, awkward_dir, tmp_path, monkeypatch, just_after):
-    with stopping_at(monkeypatch, RUN_TIME.isoformat(), just_after=just_after):
+def test_a_split_that_overflows_claims_nothing_and_a_later_one_is_a_duplicate(spark):
+    ledger = ledger_of(
+        spark,
+        shareholder=[(1, "Company"), (5, "Direct_Holder")],
+        company=[(1, "Issuer", None, 11)],
+        shares_authorized=[(11, "2020-01-01", None, 1000)],
+        trade=[
+            (1, 11, "2020-01-02", 1, None, None, 5, 1),
+            (2, 11, "2020-01-02", 10**13, None, None, 5, None),
+        ],
+    )
+    factors = enumerate([100, 2, 100, 2000])
+    asked = [{"request_id": n, "stock_id": 11, "factor": factor} for n, factor in factors]
+    change = split_stock(ledger, frame(spark, "ledger_request", asked), RUN_TIME)
+    assert rows_of(change.rejected) == [(0, "overflow"), (2, "duplicate"), (3, "no_headroom")]
+
+
+@pytest.mark.parametrize(
+    ("commit", "just_after"),
+    [
+        (RUN_TIME.isoformat(), False),
+        (RUN_TIME.isoformat(), True),
+        ("staged", True),
+        ("gathered", False),
+    ],
+)
+def test_saved_ledger_takes_each_split_once(
+    spark, awkward_dir, tmp_path, monkeypatch, commit, just_after
+):
+    with stopping_at(monkeypatch, commit, just_after=just_after):
         changes.ledger_roundtrip(spark, awkward_dir, out_dir=tmp_path)
+    ids = listed(Ledger.load(spark, tmp_path).trade, "trade_id")
+    assert len(ids) == len(set(ids))
     changes.ledger_roundtrip(spark, awkward_dir, out_dir=tmp_path)
 
     expected, split = one_at_a_time(awkward_dir), set()
@@ -124,3 +164,5 @@ def test_saved_ledger_takes_each_split_once(spark, awkward_dir, tmp_path, monkey
             split.add(request["stock_id"])
     assert split
     assert_same_ledger(spark, tmp_path, expected)
+    plain = pq.read_table(tmp_path / "trade.parquet").to_pylist()
+    assert_same_rows([tuple(row.values()) for row in plain], expected.rows("trade"))
