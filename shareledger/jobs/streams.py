@@ -5,6 +5,8 @@ run again it takes in the files added since. To follow a live feed, start the jo
 streaming DataFrame of your own.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shareledger.sources.feeds import BATCH_BYTES
@@ -17,6 +19,7 @@ from shareledger.streaming.halts import TradingHalts
 from shareledger.streaming.intake import HolderRegistrations, TradeIngest
 from shareledger.streaming.reactions import BlockPriceReactions
 from shareledger.streaming.sessions import TradingSessions
+from shareledger.streaming.stale_quotes import ALLOWED_DAYS, StaleQuotes
 from shareledger.streaming.surveillance import BlockTrades, RoundTrips
 from shareledger.streaming.volume import VolumeAlerts
 
@@ -164,3 +167,17 @@ def stream_trading_halts(
 ) -> DataFrame:
     """Call a day's halt when a posted price moves by a tenth, revising it for late postings."""
     return _backfill(TradingHalts, spark, ledger_dir, out_dir, batch_bytes)
+
+
+def stream_stale_quotes(
+    spark: SparkSession,
+    ledger_dir: str,
+    *,
+    out_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    allowed_days: int = ALLOWED_DAYS,
+) -> DataFrame:
+    """Raise an alert when a listing goes too long without a price, and end it when one comes."""
+    allowed = timedelta(days=allowed_days)
+    job = StaleQuotes(Ledger.load(spark, ledger_dir), output_folder(spark, out_dir), allowed)
+    return job.backfill(ledger_dir, batch_bytes)

@@ -31,6 +31,7 @@ from shareledger.streaming import (
     intake_sql,
     reactions_sql,
     sessions_sql,
+    stale_quotes_sql,
     surveillance_sql,
     volume_sql,
 )
@@ -116,6 +117,7 @@ STATEMENTS = {
     streams.stream_volume_alerts: volume_sql.VOLUME_ALERTS,
     streams.stream_block_price_reactions: reactions_sql.BLOCK_PRICE_REACTIONS,
     streams.stream_trading_halts: halts_sql.TRADING_HALTS,
+    streams.stream_stale_quotes: stale_quotes_sql.STALE_QUOTES,
     reports.monthly_portfolio_performance: performance_sql.MONTHLY_PORTFOLIO_PERFORMANCE,
     reports.short_spells_by_authorization: limits_sql.SHORT_SPELLS_BY_AUTHORIZATION,
     reports.peak_holder_volume: limits_sql.PEAK_HOLDER_VOLUME,

@@ -1,4 +1,4 @@
-"""Volume alerts, price reactions and trading halts, batch by batch. All figures are made up."""
+"""Volume alerts, price reactions, halts and stale quotes, batch by batch. Figures are made up."""
 
 from datetime import datetime, timedelta
 from random import Random
@@ -11,12 +11,14 @@ from shareledger.sources.partitioned import BUCKETS, PARTITION_DAYS
 from shareledger.sources.schemas import SCHEMAS
 from shareledger.streaming.halts import TradingHalts
 from shareledger.streaming.reactions import BlockPriceReactions
+from shareledger.streaming.stale_quotes import StaleQuotes
 from shareledger.streaming.volume import VolumeAlerts
 from tests.support import (
     assert_matches_sql,
     partitions_read,
     rows_of,
     settings,
+    stopping_at,
     write_files,
     write_ledger,
 )
@@ -111,3 +113,37 @@ def test_a_busy_month_with_rows_that_are_up_to_weeks_late(spark, tmp_path, job):
         write_files(tmp_path / f"{table}.parquet", table, *batches)
     folder = write_ledger(tmp_path)
     assert_matches_sql(job(spark, folder, batch_bytes=1), STATEMENTS[job], folder)
+
+
+def test_a_timer_reports_a_silent_listing_and_late_postings_revise_it(spark, tmp_path):
+    def silences_after(*postings):
+        job = StaleQuotes(Ledger.of(spark), str(tmp_path / "out"), timedelta(hours=10))
+        prices = [(stock, 1, 5, at(hours)) for stock, hours in postings]
+        result = deliver(job, tmp_path, stock_price=[*prices, (11, 1, 0, at(500))])
+        return rows_of(result, "stock_id", "last_posted_at", "resumed_at")
+
+    assert silences_after((11, 2.5), (12, 12.5)) == []
+    assert silences_after((12, 20)) == [(11, at(2.5), None)]
+    assert silences_after((11, 19), (13, -600_000)) == [
+        (11, at(2.5), at(19)),
+        (13, at(-600_000), None),
+    ]
+    assert silences_after((11, 9), (13, -599_999)) == [(13, at(-599_999), None)]
+    assert [stock for stock, *_ in silences_after((14, 9_000_000))] == [11, 12, 13]
+    assert (11, at(21), None) in silences_after((11, 21))
+    with pytest.raises(ValueError, match="another allowed silence"):
+        StaleQuotes(Ledger.of(spark), str(tmp_path / "out"))
+
+
+@pytest.mark.parametrize("just_after", [False, True])
+def test_stale_quotes_of_a_shuffled_feed_after_a_stop(spark, tmp_path, monkeypatch, just_after):
+    random, job = Random(2), streams.stream_stale_quotes
+    # Neighbouring ids that a floating-point number could not tell apart.
+    stocks = [11] * 20_000 + [2**60 + n % 20 for n in range(300)]
+    random.shuffle(stocks)
+    prices = [(stock, 1, 5, at(random.uniform(0, 2000))) for stock in stocks]
+    write_files(tmp_path / "stock_price.parquet", "stock_price", *(prices[n::3] for n in range(3)))
+    folder, options = write_ledger(tmp_path), {"out_dir": tmp_path / "out", "batch_bytes": 1}
+    with stopping_at(monkeypatch, "batch-1", just_after=just_after):
+        job(spark, folder, **options)
+    assert_matches_sql(job(spark, folder, **options), STATEMENTS[job], folder)
