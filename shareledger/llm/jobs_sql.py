@@ -1,7 +1,50 @@
 """What some of the corpus jobs return, in DuckDB's SQL."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from shareledger.llm.url_filter import UNWANTED_HOST_WORDS
 
+
+def _copy_groups(width: int, percent: int) -> str:
+    """Each document's group, from the overlap of every two that share a shingle."""
+    return rf"""
+    WITH RECURSIVE texts AS (
+        SELECT doc_id,
+               regexp_extract_all(translate(text, '{ascii_uppercase}', '{ascii_lowercase}'),
+                                  '[^\x20\x09-\x0D]+') AS words
+        FROM documents),
+    placed AS (
+        SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place,
+               len(words) AS n_words
+        FROM texts),
+    shingles AS MATERIALIZED (
+        SELECT DISTINCT doc_id,
+               string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place
+                   ROWS BETWEEN CURRENT ROW AND {width - 1} FOLLOWING) AS shingle
+        FROM placed QUALIFY place = 1 OR place + {width - 1} <= n_words),
+    sizes AS MATERIALIZED (
+        SELECT doc_id, count(shingle) AS n_shingles
+        FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+    pairs AS (
+        SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
+        FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
+    links AS MATERIALIZED (
+        SELECT one, other
+        FROM pairs JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+        WHERE 100 * shared >= {percent} * (a.n_shingles + b.n_shingles - shared)),
+    reachable(doc_id, reached) AS (
+        SELECT doc_id, doc_id FROM sizes
+        UNION
+        SELECT doc_id, other FROM reachable JOIN links ON one = reached)
+    SELECT doc_id, n_shingles, min(reached) AS component_id
+    FROM sizes JOIN reachable USING (doc_id) GROUP BY ALL
+    """
+
+
+NEAR_DUPLICATES = _copy_groups(width=5, percent=75)
+
+CLOSE_COPIES = f"SELECT *, doc_id = component_id AS kept FROM ({_copy_groups(width=3, percent=85)})"
+
 ARCHIVED_PAGES = """
     WITH payloads AS (
         SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,

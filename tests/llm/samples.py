@@ -60,12 +60,12 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def sql_rows(statement: str, corpus_dir: str) -> list[tuple]:
-    """The sorted rows of a DuckDB statement over the `pages` of a folder. There must be some."""
-    pages = Path(corpus_dir, "pages.parquet")
+def sql_rows(statement: str, corpus_dir: str, table: str = "pages") -> list[tuple]:
+    """The sorted rows of a DuckDB statement over one table of a folder. There must be some."""
+    path = Path(corpus_dir, f"{table}.parquet")
     with duckdb.connect() as database:
-        files = pages / "*.parquet" if pages.is_dir() else pages
-        database.read_parquet(str(files)).create_view("pages")
+        files = path / "*.parquet" if path.is_dir() else path
+        database.read_parquet(str(files)).create_view(table)
         rows = database.sql(statement).fetchall()
     assert rows
     return in_order(rows)
