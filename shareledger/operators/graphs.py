@@ -46,6 +46,30 @@ def follow_to_roots(parents: DataFrame) -> DataFrame:
     return jumps.select("node", *[F.when(arrived, F.col(c)).alias(c) for c in ("root", "depth")])
 
 
+def follow_paths(nodes: DataFrame) -> DataFrame:
+    """Every `node` on the paths that begin where `start` holds and go on to each `next` node.
+
+    `nodes` has a row per node, with a null `next` where a path ends, and no circles. Paths may
+    merge. Each pass doubles both the stride and the part of the paths that is known, and drops the
+    nodes on which no stride lands.
+    """
+    onward, known = F.col("next").isNotNull(), F.col("known")
+    strides, passes = nodes.select("node", "next", "start"), Passes(nodes.sparkSession)
+    strides = strides.withColumnRenamed("start", "known")
+    while True:
+        with passes.next():
+            strides, unfinished = materialize_counting(strides, known & onward)
+        if not unfinished:
+            return strides.filter(known).select("node")
+        landings = strides.filter(onward).groupBy("next").agg(F.bool_or(known))
+        strides = (
+            strides.join(landings.toDF("node", "reached"), "node", "left")
+            .filter(known | F.col("reached").isNotNull())
+            .join(strides.select("node", "next").toDF("next", "after"), "next", "left")
+            .select("node", F.col("after").alias("next"), (known | F.col("reached")).alias("known"))
+        )
+
+
 def ancestors(parents: DataFrame) -> DataFrame:
     """For each `node` with one `parent`, every other node above it, as `ancestor`."""
     known = parents.select("node", F.col("parent").alias("ancestor"), F.lit(1).alias("steps"))

@@ -133,6 +133,13 @@ class Segments:
     def any_cut(self) -> bool:
         return self._cuts is not None
 
+    def whole_and_cut(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Given `any_cut` and some keys, the rows of the groups that fit a task, and the others."""
+        return (
+            _join_bounded(rows, self._cuts, self.keys, "left_anti"),
+            _join_bounded(rows, self._cuts, self.keys, "left_semi"),
+        )
+
     def running(self, rows: DataFrame, **measures: Running) -> DataFrame:
         """As the function `running`, for any table with the same keys and order."""
         if not self.any_cut:

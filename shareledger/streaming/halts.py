@@ -6,11 +6,8 @@ each posting is stored with the state that it met, and a batch replays each of i
 earliest new posting on. That is the batch's own rows, and as much history as they are late.
 """
 
-from collections.abc import Iterable, Iterator
 from datetime import timedelta
-from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,20 +15,14 @@ from shareledger.functions.decimals import MONEY, from_units, to_units
 from shareledger.functions.times import day_of, from_micros, to_micros
 from shareledger.operators.joins import join_summary, union_all
 from shareledger.plans.selections import LISTING_KEY
-from shareledger.session import let_workers_import
 from shareledger.sources.folded import UpsertTable
 from shareledger.sources.ledger import Ledger
 from shareledger.sources.partitioned import PartitionedTable
 from shareledger.sources.scratch import materialize
 from shareledger.streaming.base import StoreJob
+from shareledger.streaming.halt_replay import CLOSING, POSTED, STATE, HaltRule
 
-# Times are in microseconds and prices in cents. A listing's state is the price the next posting
-# is compared with, and the start of its latest halt.
 _LISTING = "stock_id bigint, stock_ex_id bigint"
-_STATE = ["reference", "last_halt"]
-_POSTING = [*LISTING_KEY, "time", "cents", *_STATE]
-# The order of a listing's rows in a replay: its opening state, its postings and its closing state.
-_OPENING, _POSTED, _CLOSING = range(3)
 
 
 class TradingHalts(StoreJob):
@@ -52,7 +43,6 @@ class TradingHalts(StoreJob):
         duration: timedelta = timedelta(hours=24),
     ):
         super().__init__(ledger, out_dir)
-        let_workers_import(self.spark)
         self.percent, self.duration = percent, duration
         day, state = day_of(from_micros("time")), "reference bigint, last_halt bigint"
         posting = f"{_LISTING}, time bigint, cents bigint, {state}"
@@ -81,13 +71,13 @@ class TradingHalts(StoreJob):
 
         (settled, overtaken), (still_halted, _) = split(self.postings), split(self.halted)
         replayed = materialize(self._replayed(new, overtaken, listings.drop("since")))
-        posted = replayed.filter(F.col("step") == _POSTED)
+        posted = replayed.filter(F.col("step") == POSTED)
         halted = union_all([still_halted, posted.filter(F.col("halt").isNotNull())])
         self.store.commit(
             name,
             partitions=self.postings.as_partitions(union_all([settled, posted]), touched)
             | self.halted.as_partitions(halted, touched)
-            | self.latest.upsert(replayed.filter(F.col("step") == _CLOSING)),
+            | self.latest.upsert(replayed.filter(F.col("step") == CLOSING)),
         )
 
     def result(self) -> DataFrame:
@@ -111,47 +101,12 @@ class TradingHalts(StoreJob):
         """The postings with the state that each meets and its `halt`, and the closing states."""
         # A replay starts from what its earliest stored posting met, or else from the latest state.
         known = union_all([overtaken, self.latest.read().join(listings, LISTING_KEY, "left_semi")])
-        earliest = F.min_by(F.struct(*_STATE), F.struct(F.col("time").isNull(), "time"))
+        earliest = F.min_by(F.struct(*STATE), F.struct(F.col("time").isNull(), "time"))
         opening = known.groupBy(*LISTING_KEY).agg(earliest.alias("state"))
-        steps = {
-            _OPENING: opening.select(*LISTING_KEY, "state.*"),
-            _POSTED: _distinct_postings(union_all([new, overtaken])),
-            _CLOSING: listings,
-        }
-        columns = [*_POSTING, "step"]
-        return (
-            union_all(rows.withColumn("step", F.lit(n).cast("long")) for n, rows in steps.items())
-            .select(*columns)
-            .repartition(*LISTING_KEY)
-            .sortWithinPartitions(*LISTING_KEY, "step", "time")
-            .mapInArrow(
-                partial(_call_halts, self.percent, self.duration // timedelta(microseconds=1)),
-                ", ".join(f"{column} bigint" for column in [*columns, "halt"]),
-            )
-        )
+        rule = HaltRule(self.percent, self.duration // timedelta(microseconds=1))
+        postings = _distinct_postings(union_all([new, overtaken]))
+        return rule.replay(opening.select(*LISTING_KEY, "state.*"), postings)
 
 
 def _distinct_postings(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*LISTING_KEY, "time").agg(F.max("cents").alias("cents"))
-
-
-def _call_halts(
-    percent: int, duration: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Walk through the sorted rows, holding no more than one listing's state."""
-    listing = None
-    for batch in batches:
-        walked = []
-        for stock, exchange, time, cents, *given, step in zip(*batch.to_pydict().values()):
-            if (stock, exchange) != listing:
-                listing, (reference, last_halt) = (stock, exchange), given
-            met, halt = (reference, last_halt), None
-            if step == _POSTED and last_halt is not None and time < last_halt + duration:
-                halt = last_halt
-            elif step == _POSTED:
-                if reference and 100 * abs(cents - reference) >= percent * reference:
-                    halt = last_halt = time
-                reference = cents
-            walked.append((stock, exchange, time, cents, *met, step, halt))
-        columns = [pa.array(column, pa.int64()) for column in zip(*walked)]
-        yield pa.record_batch(columns, [*batch.schema.names, "halt"])
