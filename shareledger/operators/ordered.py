@@ -106,7 +106,10 @@ def count_leading(
 
 
 class Segments:
-    """Where to cut the large groups of a table. A known bound as `row_count` saves a count."""
+    """Where to cut the large groups of a table. A known bound as `row_count` saves a count.
+
+    Work that costs far more in pieces asks for a `reluctance`, which multiplies `MIN_SEGMENT_ROWS`.
+    """
 
     def __init__(
         self,
@@ -114,6 +117,7 @@ class Segments:
         keys: Sequence[str],
         order: Sequence[str],
         row_count: int | None = None,
+        reluctance: int = 1,
     ):
         self.keys, self.order = list(keys), list(order)
         self._cuts: DataFrame | None = None
@@ -123,6 +127,7 @@ class Segments:
         row_count = rows.count() if row_count is None else row_count
         segments = min(_SEGMENTS_PER_TASK * parallelism(spark), _MAX_SEGMENTS)
         smallest = int(spark.conf.get(MIN_SEGMENT_ROWS, str(_DEFAULT_MIN_SEGMENT_ROWS)))
+        smallest *= reluctance
         if row_count > smallest:
             sampled = self._sample_cuts(rows, max(row_count / segments, smallest))
             cuts, measured = materialize_measuring(sampled, most=F.max(F.size("_cuts")))

@@ -31,6 +31,8 @@ OPENING, POSTED, CLOSING = range(3)
 _COLUMNS = [*LISTING_KEY, "time", "cents", *STATE, "step"]
 _ORDER = ["step", "time"]
 _LONG_AGO = -(2**62)
+# A cut listing costs several shuffles, so by default one of up to a million postings is walked.
+_RELUCTANCE = 20
 
 
 @dataclass(frozen=True)
@@ -54,7 +56,7 @@ class HaltRule:
         steps, count = materialize_counting(
             numbered.select(*[F.col(column).cast("long") for column in _COLUMNS])
         )
-        segments = Segments(steps, LISTING_KEY, _ORDER, count)
+        segments = Segments(steps, LISTING_KEY, _ORDER, count, _RELUCTANCE)
         if segments.any_cut:
             ordinary, busy = segments.whole_and_cut(steps)
             replayed = union_all([self._walked(ordinary), self._jumped(busy)])

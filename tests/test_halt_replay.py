@@ -53,7 +53,7 @@ def test_busy_listings_are_cut_and_meet_the_same_states(spark, monkeypatch):
     opening = {1: (100, -320), 2: (100, -900), 5: (200, None), 6: (100, -310)}
     walked, walk = [], HaltRule._walked
     monkeypatch.setattr(HaltRule, "_walked", lambda *given: walked.append(given[1]) or walk(*given))
-    with settings(spark, {MIN_SEGMENT_ROWS: 100}):
+    with settings(spark, {MIN_SEGMENT_ROWS: 5}):
         replayed = RULE.replay(
             frame(
                 spark,
@@ -86,7 +86,7 @@ def test_late_postings_revise_the_halts_of_a_busy_listing(spark, tmp_path):
     on_time, late = prices[:400] + prices[400::2], prices[401::2]
     write_files(tmp_path / "stock_price.parquet", "stock_price", on_time, late)
     folder = write_ledger(tmp_path)
-    with settings(spark, {MIN_SEGMENT_ROWS: 100}):
+    with settings(spark, {MIN_SEGMENT_ROWS: 5}):
         halts = streams.stream_trading_halts(spark, folder, batch_bytes=1)
     assert_matches_sql(halts, TRADING_HALTS, folder)
 
