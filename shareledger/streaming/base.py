@@ -92,6 +92,16 @@ class StoreJob(StreamJob):
         super().__init__(ledger, out_dir)
         self.store = Store(self.spark, out_dir)
 
+    def keep_to(self, rule: str, **values) -> None:
+        """Note a rule's values in a new folder, and refuse a folder that was begun with others.
+
+        What earlier batches stored holds only under their rule, so a new rule needs a new folder.
+        """
+        written = {name: str(value) for name, value in values.items()}
+        self.store.commit(rule, notes=written)
+        if (begun := self.store.notes(rule)) != written:
+            raise ValueError(f"{self.out_dir} was begun with another {rule}: {begun}")
+
     def transform(self, arriving: DataFrame) -> DataFrame:
         """The streaming part of the job, including any state that Spark keeps for it."""
         return arriving

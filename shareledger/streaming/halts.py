@@ -42,8 +42,11 @@ class TradingHalts(StoreJob):
         percent: int = 10,
         duration: timedelta = timedelta(hours=24),
     ):
+        if percent <= 0 or duration <= timedelta(0):
+            raise ValueError("a halt's percent and duration must be positive")
         super().__init__(ledger, out_dir)
         self.percent, self.duration = percent, duration
+        self.keep_to("halt rule", percent=percent, duration=duration)
         day, state = day_of(from_micros("time")), "reference bigint, last_halt bigint"
         posting = f"{_LISTING}, time bigint, cents bigint, {state}"
         self.postings = PartitionedTable(self.store, "postings", posting, LISTING_KEY, day)

@@ -32,6 +32,7 @@ class TradingSessions(StoreJob):
     def __init__(self, ledger: Ledger, out_dir: str, gap_minutes: int = 30):
         super().__init__(ledger, out_dir)
         self.gap_minutes, self._gap = gap_minutes, timedelta(minutes=gap_minutes)
+        self.keep_to("session gap", minutes=gap_minutes)
         self.pieces = PartitionedTable(
             self.store, "sessions", _COLUMNS, ["shareholder_id"], day_of("session_start")
         )

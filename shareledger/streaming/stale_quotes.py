@@ -53,9 +53,7 @@ class StaleQuotes(StoreJob):
         super().__init__(ledger, out_dir)
         let_workers_import(self.spark)
         self.allowed = allowed // timedelta(microseconds=1)
-        self.store.commit("allowed silence", notes={"allowed": self.allowed})
-        if self.store.notes("allowed silence")["allowed"] != self.allowed:
-            raise ValueError(f"{out_dir} was begun with another allowed silence")
+        self.keep_to("allowed silence", allowed=allowed)
         self.alerts = UpsertTable(
             self.store, "stale_quotes", _SILENCE, [*LISTING_KEY, "last_posted"]
         )

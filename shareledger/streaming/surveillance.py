@@ -36,6 +36,7 @@ class RoundTrips(StoreJob):
     def __init__(self, ledger: Ledger, out_dir: str, minutes: int = 60):
         super().__init__(ledger, out_dir)
         self.minutes = minutes
+        self.keep_to("round trip time", minutes=minutes)
         columns = (
             "trade_id bigint, stock_id bigint, transaction_time timestamp_ntz, "
             "shares decimal(18,4), buyer_id bigint, seller_id bigint"

@@ -46,6 +46,7 @@ class VolumeAlerts(StoreJob):
         super().__init__(ledger, out_dir)
         self.above, self.slots = above, slots
         self.slot_minutes, self.grace_minutes = slot_minutes, grace_minutes
+        self.keep_to("alert rule", above=above, slots=slots, slot=slot_minutes, grace=grace_minutes)
         self.history = PartitionedTable(
             self.store,
             "slot_volumes",

@@ -11,7 +11,9 @@ from shareledger.sources.partitioned import BUCKETS, PARTITION_DAYS
 from shareledger.sources.schemas import SCHEMAS
 from shareledger.streaming.halts import TradingHalts
 from shareledger.streaming.reactions import BlockPriceReactions
+from shareledger.streaming.sessions import TradingSessions
 from shareledger.streaming.stale_quotes import StaleQuotes
+from shareledger.streaming.surveillance import RoundTrips
 from shareledger.streaming.volume import VolumeAlerts
 from tests.support import (
     assert_matches_sql,
@@ -115,6 +117,24 @@ def test_a_busy_month_with_rows_that_are_up_to_weeks_late(spark, tmp_path, job):
     assert_matches_sql(job(spark, folder, batch_bytes=1), STATEMENTS[job], folder)
 
 
+@pytest.mark.parametrize(
+    "job, changed",
+    [
+        (TradingHalts, {"percent": 5}),
+        (TradingHalts, {"duration": timedelta(hours=1)}),
+        (VolumeAlerts, {"above": 1}),
+        (VolumeAlerts, {"slot_minutes": 5}),
+        (TradingSessions, {"gap_minutes": 5}),
+        (RoundTrips, {"minutes": 5}),
+    ],
+)
+def test_a_folder_is_resumed_only_under_its_own_rule(spark, tmp_path, job, changed):
+    job(Ledger.of(spark), str(tmp_path))
+    with pytest.raises(ValueError, match="was begun with another"):
+        job(Ledger.of(spark), str(tmp_path), **changed)
+    assert job(Ledger.of(spark), str(tmp_path)).result().isEmpty()
+
+
 def test_a_timer_reports_a_silent_listing_and_late_postings_revise_it(spark, tmp_path):
     def silences_after(*postings):
         job = StaleQuotes(Ledger.of(spark), str(tmp_path / "out"), timedelta(hours=10))
