@@ -4,8 +4,13 @@ A holding's value changes with each of its trades and with each price of its sto
 holdings with prices would be quadratic. Instead each stock's price is integrated over time once,
 and a trade looks up that area. Between two trades, a holding's exposure is then its shares times
 the difference of their areas.
+
+A stock that fits a task is shuffled once, with its prices, and all its holdings are valued there.
+Only the few stocks that are too busy for that are cut up and shuffled anew for each step.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -13,7 +18,15 @@ from pyspark.sql.types import DecimalType
 from shareledger.functions.decimals import CONVERTED, MONEY, SHARES, from_units, or_zero, to_units
 from shareledger.functions.times import month_of, to_micros
 from shareledger.operators.joins import join_summary, union_all
-from shareledger.operators.ordered import Segments, latest, previous, store_and_run, total
+from shareledger.operators.ordered import (
+    Segments,
+    latest,
+    previous,
+    run_in_place,
+    store_and_run,
+    total,
+)
+from shareledger.operators.spread import spread
 from shareledger.plans.currencies import with_quoted_rate
 from shareledger.plans.positions import POSITION_KEY, issuers, movements
 from shareledger.sources.ledger import Ledger
@@ -24,6 +37,8 @@ _STOCK_MONTH = ["stock_id", "month_start"]
 # The order of events at one instant: the price carried into a month, a posted price, a trade.
 _CARRIED, _POSTED, _TRADED = range(3)
 _IN_TIME = ["time", "event"]
+# A stock that is cut up moves about this many times as much data.
+_RELUCTANCE = 4
 
 
 def monthly_portfolio_performance(ledger: Ledger) -> DataFrame:
@@ -39,32 +54,25 @@ def monthly_portfolio_performance(ledger: Ledger) -> DataFrame:
     `profit` is the change in the closing value less that. All are in the reporting currency.
     """
     time = F.col("transaction_time")
-    span = ledger.trade.agg(month_of(F.min(time)), month_of(F.max(time))).first()
+    *span, count = ledger.trade.agg(
+        month_of(F.min(time)), month_of(F.max(time)), F.count("*")
+    ).first()
     first_month, last_month = (F.lit(month).cast("date") for month in span)
     curve = _price_curve(ledger, first_month, last_month)
-    holdings = _through_months(_traded_months(_priced_legs(ledger, curve)), last_month)
-    month_ends = curve.groupBy(*_STOCK_MONTH).agg(
-        F.max_by(F.struct("unit_value", "price"), F.struct(*_IN_TIME)).alias("closing")
-    )
+    stocks = materialize(issuers(ledger).join(_month_ends(curve), "stock_id", "left"))
+    events = union_all([_trade_events(ledger), curve.drop("unit_value")])
+    count += curve.count()
 
-    month, shares = F.col("month_start"), F.col("shares")
-    start, end = (to_micros(day.cast("timestamp_ntz")) for day in (month, F.add_months(month, 1)))
-    rest = _area_between(F.col("last_trade"), _mark(F.col("closing.price"), end))
-    exposure = (or_zero("exposure") + F.abs(shares).cast("double") * rest) / (end - start)
-    worth = to_units(shares, SHARES.scale) * to_units(F.col("closing.unit_value"), CONVERTED.scale)
-    closing_value = from_units(F.sum(worth), SHARES.scale + CONVERTED.scale, MONEY.scale)
-    before = F.lag("closing_value").over(Window.partitionBy("shareholder_id").orderBy(month))
-    return (
-        join_summary(holdings, month_ends, _STOCK_MONTH, "left")
-        .groupBy("shareholder_id", month)
-        .agg(
-            or_zero(closing_value).cast(_AMOUNT).alias("closing_value"),
-            or_zero(F.sum(exposure)).alias("average_exposure"),
-            or_zero(F.round(F.sum("invested"), MONEY.scale)).cast(_AMOUNT).alias("net_invested"),
-            or_zero(F.sum("unvalued")).alias("unvalued_trades"),
-        )
-        .withColumn("profit", F.col("closing_value") - or_zero(before) - F.col("net_invested"))
-    )
+    def valued(some: DataFrame, run: Callable, join: Callable) -> DataFrame:
+        traded = _traded_months(_priced_legs(some, run), run, last_month)
+        return _valued_months(join(traded, stocks, "stock_id"))
+
+    segments, holdings = Segments(events, ["stock_id"], _IN_TIME, count, _RELUCTANCE), []
+    if segments.any_cut:
+        events, busy = segments.whole_and_cut(events)
+        holdings.append(valued(busy, store_and_run, join_summary))
+    holdings.append(valued(spread(events, 2 * count, "stock_id"), run_in_place, DataFrame.join))
+    return _by_holder(ledger, union_all(holdings), last_month)
 
 
 def _price_curve(ledger: Ledger, first_month: Column, last_month: Column) -> DataFrame:
@@ -98,75 +106,128 @@ def _price_curve(ledger: Ledger, first_month: Column, last_month: Column) -> Dat
     return materialize(curve.select(*_STOCK_MONTH, *_IN_TIME, "unit_value", price.alias("price")))
 
 
-def _priced_legs(ledger: Ledger, curve: DataFrame) -> DataFrame:
-    """Each side of a trade that counts, with what it `invested` and the `price` then in force."""
-    holder, amount = F.col("shareholder_id"), F.col("price_total") * F.col("exchange_rate")
+def _month_ends(curve: DataFrame) -> DataFrame:
+    """Per stock, its `closings`: each month's last `unit_value` and `price`."""
+    closing = F.max_by(F.struct("unit_value", "price"), F.struct(*_IN_TIME))
+    return (
+        curve.groupBy(*_STOCK_MONTH)
+        .agg(F.struct("month_start", closing).alias("entry"))
+        .groupBy("stock_id")
+        .agg(F.map_from_entries(F.collect_list("entry")).alias("closings"))
+    )
+
+
+def _trade_events(ledger: Ledger) -> DataFrame:
+    """The trades other than self-trades, each with its converted `amount`."""
     trades = ledger.trade.filter(~F.col("buyer_id").eqNullSafe(F.col("seller_id")))
-    legs = (
-        movements(with_quoted_rate(ledger, trades, "left").join(issuers(ledger), "stock_id"))
-        .filter(holder != F.col("issuer_id"))
-        .join(ledger.shareholder, "shareholder_id", "left_semi")
-        .select(
-            *POSITION_KEY,
-            "trade_id",
-            "share_change",
-            month_of("transaction_time").alias("month_start"),
-            to_micros("transaction_time").alias("time"),
-            F.lit(_TRADED).alias("event"),
-            F.when(holder == F.col("buyer_id"), amount).otherwise(-amount).alias("invested"),
-        )
+    return with_quoted_rate(ledger, trades, "left").select(
+        "stock_id",
+        "buyer_id",
+        "seller_id",
+        "shares",
+        month_of("transaction_time").alias("month_start"),
+        to_micros("transaction_time").alias("time"),
+        F.lit(_TRADED).alias("event"),
+        (F.col("price_total") * F.col("exchange_rate")).alias("amount"),
+        "trade_id",
     )
-    timeline = store_and_run(
-        union_all([legs, curve.drop("unit_value")]),
-        _STOCK_MONTH,
-        [*_IN_TIME, "trade_id", "shareholder_id"],
-        price=latest(F.col("price")),
+
+
+def _priced_legs(events: DataFrame, run: Callable) -> DataFrame:
+    """Each side of a trade, with what it `invested` and the `price` then in force."""
+    timeline = run(events, _STOCK_MONTH, [*_IN_TIME, "trade_id"], price=latest(F.col("price")))
+    buys, amount = F.col("shareholder_id") == F.col("buyer_id"), F.col("amount")
+    return movements(timeline.filter(F.col("event") == _TRADED)).select(
+        *POSITION_KEY,
+        "trade_id",
+        "share_change",
+        "month_start",
+        "time",
+        "price",
+        F.when(buys, amount).otherwise(-amount).alias("invested"),
     )
-    return timeline.filter(F.col("event") == _TRADED)
 
 
-def _traded_months(legs: DataFrame) -> DataFrame:
-    """Per holding and month with trades: the `shares` after, and the `exposure` up to, the last."""
-    order, mark = ["time", "trade_id"], _mark(F.col("price"), F.col("time"))
-    accounts = store_and_run(
+def _traded_months(legs: DataFrame, run: Callable, last_month: Column) -> DataFrame:
+    """Per holding and month with trades: the `exposure` up to the last, and the `shares` after it.
+
+    Those shares stand through the month `until`.
+    """
+    month, mark = F.col("month_start"), _mark(F.col("price"), F.col("time"))
+    accounts = run(
         legs,
         POSITION_KEY,
-        order,
+        ["month_start", "time", "trade_id"],
         shares=total(F.col("share_change")),
-        before=previous(F.struct("month_start", mark.alias("mark"))),
+        before=previous(F.struct(month, mark.alias("mark"))),
     )
     held = F.abs(F.col("shares") - F.col("share_change")).cast("double")
-    since = F.when(F.col("before.month_start") == F.col("month_start"), F.col("before.mark"))
-    return materialize(
-        accounts.groupBy(*POSITION_KEY, "month_start").agg(
-            F.max_by("shares", F.struct(*order)).alias("shares"),
-            F.struct(
-                F.max_by(mark, F.struct(*order)).alias("last_trade"),
-                F.sum(held * _area_between(since, mark)).alias("exposure"),
-                F.sum("invested").alias("invested"),
-                F.count_if(F.col("invested").isNull()).alias("unvalued"),
-            ).alias("traded"),
-        )
+    since = F.when(F.col("before.month_start") == month, F.col("before.mark"))
+    order = F.struct("time", "trade_id")
+    traded = accounts.groupBy(*POSITION_KEY, month).agg(
+        F.max_by("shares", order).alias("shares"),
+        F.struct(
+            F.max_by(mark, order).alias("last_trade"),
+            F.sum(held * _area_between(since, mark)).alias("exposure"),
+            F.sum("invested").alias("invested"),
+            F.count_if(F.col("invested").isNull()).alias("unvalued"),
+        ).alias("traded"),
     )
-
-
-def _through_months(traded: DataFrame, last_month: Column) -> DataFrame:
-    """Add a row per month in which a holding just stands, and an empty one per holder and month."""
-    month = F.col("month_start")
     next_trade = F.lead(month).over(Window.partitionBy(*POSITION_KEY).orderBy(month))
     until = F.coalesce(F.add_months(next_trade, -1), last_month)
-    until = F.when(F.col("shares") == 0, month).otherwise(until)
-    holdings = (
-        traded.withColumns({"traded_in": month, "until": until})
+    return traded.withColumn("until", F.when(F.col("shares") == 0, month).otherwise(until))
+
+
+def _valued_months(traded: DataFrame) -> DataFrame:
+    """Per holding and month in which it is traded or stands: its `worth` and mean `exposure`."""
+    month, shares, closing = F.col("month_start"), F.col("shares"), F.col("closing")
+    start, end = (to_micros(day.cast("timestamp_ntz")) for day in (month, F.add_months(month, 1)))
+    rest = _area_between(F.col("traded.last_trade"), _mark(closing.price, F.col("end")))
+    area = or_zero("traded.exposure") + F.abs(shares).cast("double") * rest
+    worth = to_units(shares, SHARES.scale) * to_units(closing.unit_value, CONVERTED.scale)
+    return (
+        traded.filter(F.col("shareholder_id") != F.col("issuer_id"))
+        .withColumn("traded_in", month)
         .withColumn("month_start", _months(month, "until"))
         .withColumn("traded", F.when(month == F.col("traded_in"), F.col("traded")))
-        .select(*POSITION_KEY, month, "shares", "traded.*")
+        .withColumns({"closing": F.try_element_at("closings", month), "start": start, "end": end})
+        .select(
+            "shareholder_id",
+            month,
+            worth.alias("worth"),
+            (area / (F.col("end") - F.col("start"))).alias("exposure"),
+            "traded.invested",
+            "traded.unvalued",
+        )
     )
-    # Any of the holder's stocks will do for the empty rows. A null one would be a hot join key.
-    holders = traded.groupBy("shareholder_id").agg(
-        F.min(month).alias("month_start"), F.max("stock_id").alias("stock_id")
+
+
+def _by_holder(ledger: Ledger, holdings: DataFrame, last_month: Column) -> DataFrame:
+    """Sum each registered holder's months, and add those in which it held and traded nothing."""
+    month = F.col("month_start")
+    closing_value = from_units(F.sum("worth"), SHARES.scale + CONVERTED.scale, MONEY.scale)
+    sums = {
+        "closing_value": or_zero(closing_value).cast(_AMOUNT),
+        "average_exposure": F.sum("exposure"),
+        "net_invested": or_zero(F.round(F.sum("invested"), MONEY.scale)).cast(_AMOUNT),
+        "unvalued_trades": F.sum("unvalued"),
+    }
+    in_time = Window.partitionBy("shareholder_id").orderBy(month)
+    until = F.coalesce(F.add_months(F.lead(month).over(in_time), -1), last_month)
+    before = F.lag("closing_value").over(in_time)
+    return (
+        holdings.groupBy("shareholder_id", month)
+        .agg(*[value.alias(name) for name, value in sums.items()])
+        .withColumns({"summed_in": month, "until": until})
+        .join(ledger.shareholder.select("shareholder_id").distinct(), "shareholder_id")
+        .withColumn("month_start", _months(month, "until"))
+        .select(
+            "shareholder_id",
+            month,
+            *[or_zero(F.when(month == F.col("summed_in"), F.col(n))).alias(n) for n in sums],
+        )
+        .withColumn("profit", F.col("closing_value") - or_zero(before) - F.col("net_invested"))
     )
-    return union_all([holdings, holders.withColumn("month_start", _months(month, last_month))])
 
 
 def _months(first: Column, last: Column | str) -> Column:
