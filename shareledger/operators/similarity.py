@@ -2,16 +2,19 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shareledger.operators.joins import join_summary
+from shareledger.operators.ordered import store_and_run, total
 from shareledger.sources.scratch import materialize
 
 # A band is made so long that a pair right on the threshold agrees in it about this often.
 _BAND_AGREEMENT = 1 / 16
 # A set is compared in pieces of about this many members, so that a huge one is never one row.
 _PIECE_MEMBERS = 1024
+# Up to this many sets that agree in a band are all paired. More must also share a rare member.
+_CROWD = 8
 
 
 def similar_sets(
@@ -41,6 +44,7 @@ def candidate_pairs(sized: DataFrame, min_percent: int, miss_chance: float) -> D
     """Pairs of sets of comparable `size` that agree in all the minimum hashes of some band.
 
     Sharing a member is not enough, so members that are in very many sets pair up few of them.
+    Where such members make up a whole band, its crowd of sets is paired by `_pairs_in_crowds`.
     """
     threshold = min(min_percent, 90) / 100
     length = max(1, round(math.log(_BAND_AGREEMENT, threshold)))
@@ -51,17 +55,49 @@ def candidate_pairs(sized: DataFrame, min_percent: int, miss_chance: float) -> D
         .groupBy("set_id", "size", "band")
         .agg(F.xxhash64(*minima).alias("signature"))
         .drop("band")
+        .withColumn("agreeing", F.count("*").over(Window.partitionBy("signature")))
+        .filter(F.col("agreeing") > 1)
     )
+    crowded = F.col("agreeing") > _CROWD
+    few, crowds = (signatures.filter(part).drop("agreeing") for part in (~crowded, crowded))
     return (
-        signatures.toDF("set_a", "size_a", "signature")
-        .join(signatures.toDF("set_b", "size_b", "signature"), "signature")
+        few.toDF("set_a", "size_a", "signature")
+        .join(few.toDF("set_b", "size_b", "signature"), "signature")
         .filter(F.col("set_a") < F.col("set_b"))
-        .filter(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * min_percent)
         .drop("signature")
+        .unionByName(_pairs_in_crowds(crowds, sized, min_percent))
+        .filter(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * min_percent)
         .distinct()
     )
 
 
+def _pairs_in_crowds(crowds: DataFrame, sized: DataFrame, min_percent: int) -> DataFrame:
+    """The sets of one `signature` that pass a prefix filter, which loses no similar pair.
+
+    Two sets with n common members share one that is not among the n - 1 most widespread of either.
+    For a threshold t, n is at least t of the larger set and 2t / (1 + t) of the smaller.
+    """
+    members = sized.join(crowds.select("set_id").distinct(), "set_id", "left_semi")
+    counted = join_summary(members, members.groupBy("member").count(), "member")
+    ranked = store_and_run(counted, ["set_id"], ["count", "member"], rank=total(F.lit(1)))
+    size = F.col("size").cast("long")
+    remaining = size - F.col("rank") + 1
+
+    def prefixes(side: str, enough_remain: Column) -> DataFrame:
+        rare = crowds.join(ranked.filter(enough_remain).select("set_id", "member"), "set_id")
+        return rare.select("signature", "member", F.struct("set_id", "size").alias(side))
+
+    smaller = prefixes("smaller", remaining * (100 + min_percent) >= size * 2 * min_percent)
+    larger = prefixes("larger", remaining * 100 >= size * min_percent)
+    return (
+        smaller.join(larger, ["signature", "member"])
+        .filter("(smaller.size, smaller.set_id) < (larger.size, larger.set_id)")
+        .select(F.least("smaller", "larger").alias("a"), F.greatest("smaller", "larger").alias("b"))
+        .select("a.*", "b.*")
+        .toDF("set_a", "size_a", "set_b", "size_b")
+    )
+
+
 def _count_common(pairs: DataFrame, sized: DataFrame) -> DataFrame:
     """Add `common`. Pieces come in powers of two, so one of a larger set meets one of a smaller."""
 

@@ -3,7 +3,8 @@
 import pytest
 
 from shareledger.jobs import reports
-from tests.support import tables_written
+from shareledger.operators.similarity import candidate_pairs
+from tests.support import frame, rows_of, tables_written
 
 
 @pytest.fixture(scope="module")
@@ -15,3 +16,13 @@ def test_performance_stores_no_copy_of_the_trades(spark, ledger_dir, monkeypatch
     with tables_written(monkeypatch) as written:
         reports.monthly_portfolio_performance(spark, ledger_dir)
     assert not any("trade_id" in table.column_names for _, table in written)
+
+
+def test_members_of_every_set_pair_few_sets_and_hide_no_pair(spark):
+    columns = "set_id int, member int, size int"
+    unlike = [(n, member, 6) for n in range(400) for member in (-1, -2, -3, n, n + 400, n + 800)]
+    alike = [(n, member, 3) for n in range(2000, 2100) for member in (-1, -2, n)]
+    found = candidate_pairs(frame(spark, columns, unlike + alike), 50, 1e-6)
+    pairs = set(rows_of(found, "set_a", "set_b"))
+    assert pairs >= {(a, b) for b in range(2000, 2100) for a in range(2000, b)}
+    assert sum(b < 400 for _, b in pairs) < 0.04 * 400 * 399 / 2
