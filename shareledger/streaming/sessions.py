@@ -6,6 +6,7 @@ stored cut at midnight, so that a batch revises only the days of its trades, and
 reading.
 """
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,17 +14,21 @@ from pyspark.sql import functions as F
 
 from shareledger.functions.decimals import SHARE_TOTAL
 from shareledger.functions.times import day_of, slot_of
+from shareledger.operators.spread import spread
 from shareledger.plans.positions import movements
 from shareledger.plans.selections import on_exchange
 from shareledger.sources.ledger import Ledger
 from shareledger.sources.partitioned import PartitionedTable
-from shareledger.sources.scratch import materialize
+from shareledger.sources.store import PARTITION
 from shareledger.streaming.base import StoreJob
 
 _COLUMNS = (
     "shareholder_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
     "trades bigint, shares decimal(28,4)"
 )
+# A partition's holders are dealt into a further part for each so many of its arriving trades.
+_PART_ROWS = 300_000
+_NAMES = ["shareholder_id", "session_start", "session_end", "trades", "shares"]
 
 
 class TradingSessions(StoreJob):
@@ -46,13 +51,22 @@ class TradingSessions(StoreJob):
         )
 
     def commit(self, batch: DataFrame, name: str) -> None:
+        counts = dict(self.pieces.with_partition(batch).groupBy(PARTITION).count().collect())
+        touched = list(counts)
+        stored = self.pieces.read(touched)
+        pieces = self.pieces.with_partition(stored.unionByName(batch))
+        parts = math.ceil(max(counts.values(), default=1) / _PART_ROWS)
+        pieces = pieces.withColumns(
+            {"day": day_of("session_start"), "part": F.pmod(F.hash("shareholder_id"), F.lit(parts))}
+        )
+        # One shuffle serves for merging, linking and writing, so a task holds its rows twice.
+        within = [F.col(PARTITION), F.col("day"), F.col("part")]
+        placed = spread(pieces, 2 * (sum(counts.values()) + stored.count()), *within)
         # No session ends inside a slot as long as the gap. So even the busiest dealer has only a
         # few rows a day to link.
-        day, slot = day_of("session_start"), slot_of("session_start", self.gap_minutes)
-        bursts = materialize(_merged(batch, day, slot), self.spark)
-        touched = self.pieces.touched_by(bursts)
-        revised = self._linked(self.pieces.read(touched).unionByName(bursts), day)
-        self.store.commit(name, partitions=self.pieces.as_partitions(revised, touched))
+        bursts = _merged(placed, *within, slot_of("session_start", self.gap_minutes))
+        revised = self.pieces.as_partitions(self._linked(bursts, *within), touched, gathered=True)
+        self.store.commit(name, partitions=revised)
 
     def result(self) -> DataFrame:
         pieces, start, end = self.pieces.read(), F.col("session_start"), F.col("session_end")
@@ -67,14 +81,13 @@ class TradingSessions(StoreJob):
         numbered = pieces.withColumn("opens", opens).withColumn(
             "session_number", F.count_if("opens").over(in_time)
         )
-        return _merged(numbered, *within, F.col("session_number"))
+        return _merged(numbered, *within, F.col("session_number")).select(*_NAMES)
 
 
 def _merged(pieces: DataFrame, *by: Column) -> DataFrame:
-    merged = pieces.groupBy("shareholder_id", *by).agg(
+    return pieces.groupBy("shareholder_id", *by).agg(
         F.min("session_start").alias("session_start"),
         F.max("session_end").alias("session_end"),
         F.sum("trades").alias("trades"),
         F.sum("shares").cast(SHARE_TOTAL).alias("shares"),
     )
-    return merged.select("shareholder_id", "session_start", "session_end", "trades", "shares")

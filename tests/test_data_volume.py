@@ -2,8 +2,10 @@
 
 import pytest
 
+from shareledger import Ledger
 from shareledger.jobs import reports
 from shareledger.operators.similarity import candidate_pairs
+from shareledger.streaming.sessions import TradingSessions
 from tests.support import frame, rows_of, tables_written
 
 
@@ -26,3 +28,12 @@ def test_members_of_every_set_pair_few_sets_and_hide_no_pair(spark):
     pairs = set(rows_of(found, "set_a", "set_b"))
     assert pairs >= {(a, b) for b in range(2000, 2100) for a in range(2000, b)}
     assert sum(b < 400 for _, b in pairs) < 0.04 * 400 * 399 / 2
+
+
+def test_a_batch_of_sessions_is_shuffled_and_written_once(spark, tmp_path, monkeypatch):
+    job = TradingSessions(Ledger.of(spark), str(tmp_path))
+    trades = [(n, 11, f"2024-01-02 10:{n}0", 1, 1, 1, 5, 6) for n in range(3)]
+    with tables_written(monkeypatch) as written:
+        job.commit(job.transform(frame(spark, "trade", trades)), "batch")
+    assert [plan.count("Exchange") for plan, _ in written] == [1]
+    assert rows_of(job.result(), "shareholder_id", "trades") == [(5, 3), (6, 3)]
