@@ -1,21 +1,27 @@
 """Value at risk by historical simulation: today's holdings under each past weekday's moves."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shareledger.functions.decimals import or_zero
 from shareledger.functions.times import day_of, weekday_number
 from shareledger.operators.joins import join_summary
-from shareledger.plans.positions import registered_holdings
+from shareledger.plans.positions import POSITION_KEY, registered_holdings
 from shareledger.plans.price_index import closing_price
 from shareledger.plans.selections import LISTING_KEY
 from shareledger.plans.valuation import unit_values
 from shareledger.sources.ledger import Ledger
-from shareledger.sources.scratch import materialize
+from shareledger.sources.scratch import materialize, materialize_counting
 
 # Scenarios are summed side by side in blocks of this many columns, which stays in generated code.
 _BLOCK = 32
 _COLUMNS = [f"day_{place}" for place in range(_BLOCK)]
+# A task keeps about this many running sums: one for each of its holders and each scenario.
+_SUMS_PER_TASK = 24_000_000
+# A holder of more stocks than this would draw too many returns into one task.
+_WIDE_PORTFOLIO = 4096
 
 
 def portfolio_value_at_risk(ledger: Ledger, tail_percent: int = 1) -> DataFrame:
@@ -23,8 +29,11 @@ def portfolio_value_at_risk(ledger: Ledger, tail_percent: int = 1) -> DataFrame:
 
     The scenarios are all weekdays from the first to the last posted price. The worst `tail_percent`
     of them, rounded up, are the tail. The value at risk is the smallest loss in it and the
-    shortfall their mean; both are null without scenarios. A holder's losses are summed before they
-    are shuffled, so it has one figure per scenario however many stocks it holds.
+    shortfall their mean; both are null without scenarios.
+
+    Each task takes a group of holders and receives the price moves of their stocks once, so the
+    losses per scenario are never shuffled. Only the few holders of very many stocks are summed in
+    parts, where their stocks lie.
     """
     first, end = ledger.stock_price.agg(
         weekday_number(day_of(F.min("time_start"))), weekday_number(day_of(F.max("time_start")) + 1)
@@ -32,20 +41,30 @@ def portfolio_value_at_risk(ledger: Ledger, tail_percent: int = 1) -> DataFrame:
     scenarios = (end or 0) - (first or 0)
     tail = -(-scenarios * tail_percent // 100)
     valued = materialize(unit_values(ledger))
-    exposure = F.col("shares").cast("double") * F.col("unit_value")
-    losses = F.array(*[0.0 - F.sum(exposure * F.col(column)) for column in _COLUMNS])
-    in_block = F.slice(losses, 1, scenarios - F.col("block") * _BLOCK)
+    returns = materialize(_returns(ledger, valued, first or 0))
+    holdings = materialize(
+        registered_holdings(ledger).select(*POSITION_KEY, F.col("shares").cast("double"))
+    )
+    widths, holders = materialize_counting(holdings.groupBy("shareholder_id").count())
+    wide = materialize(widths.filter(F.col("count") > _WIDE_PORTFOLIO))
+    groups = max(
+        ledger.spark.sparkContext.defaultParallelism,
+        math.ceil(holders * max(scenarios, _BLOCK) / _SUMS_PER_TASK),
+    )
+    group = F.pmod(F.xxhash64("shareholder_id"), F.lit(groups)).cast("int").alias("group")
 
-    def worst(losses: Column) -> Column:
-        return F.slice(F.sort_array(losses, asc=False), 1, tail).alias("worst")
+    def with_returns(how: str) -> DataFrame:
+        by_stock = (
+            holdings.join(wide, "shareholder_id", how)
+            .groupBy("stock_id", group)
+            .agg(F.collect_list(F.struct("shareholder_id", "shares")).alias("holdings"))
+        )
+        return join_summary(by_stock, returns, "stock_id")
 
-    returns = _returns(ledger, valued, first or 0, scenarios)
+    grouped = with_returns("left_anti").repartitionById(groups, "group")
     return (
-        join_summary(registered_holdings(ledger), returns, "stock_id")
-        .groupBy("shareholder_id", "block")
-        .agg(F.sum(F.abs(exposure)).alias("gross"), worst(in_block))
-        .groupBy("shareholder_id")
-        .agg(F.max("gross").alias("gross_exposure"), worst(F.flatten(F.collect_list("worst"))))
+        _worst_losses(grouped, scenarios, tail)
+        .unionByName(_worst_losses(with_returns("left_semi"), scenarios, tail))
         .select(
             "shareholder_id",
             "gross_exposure",
@@ -57,8 +76,37 @@ def portfolio_value_at_risk(ledger: Ledger, tail_percent: int = 1) -> DataFrame:
     )
 
 
-def _returns(ledger: Ledger, valued: DataFrame, first: int, scenarios: int) -> DataFrame:
-    """Per valued stock and `block` of scenarios: its `unit_value` and its return in each."""
+def _worst_losses(stocks: DataFrame, scenarios: int, tail: int) -> DataFrame:
+    """Per holder in the stocks' `holdings`: its `gross_exposure` and its `tail` `worst` losses."""
+    exposure = F.col("shares") * F.col("unit_value")
+    losses = F.array(*[0.0 - F.sum(exposure * F.col(column)) for column in _COLUMNS])
+    in_block = F.slice(losses, 1, scenarios - F.col("block") * _BLOCK)
+    returns = {
+        column: or_zero(F.try_element_at("moves", F.lit(place).cast("byte")))
+        for place, column in enumerate(_COLUMNS)
+    }
+
+    def worst(losses: Column) -> Column:
+        return F.slice(F.sort_array(losses, asc=False), 1, tail).alias("worst")
+
+    return (
+        stocks.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(scenarios // _BLOCK))))
+        .withColumn("moves", F.try_element_at("blocks", F.col("block")))
+        .withColumns(returns)
+        .select("group", "block", "unit_value", *_COLUMNS, F.inline("holdings"))
+        .groupBy("group", "shareholder_id", "block")
+        .agg(F.sum(F.abs(exposure)).alias("gross"), worst(in_block))
+        .groupBy("group", "shareholder_id")
+        .agg(F.max("gross").alias("gross_exposure"), worst(F.flatten(F.collect_list("worst"))))
+    )
+
+
+def _returns(ledger: Ledger, valued: DataFrame, first: int) -> DataFrame:
+    """Per valued stock: its `unit_value`, and in `blocks` its moves by block and place in it."""
+
+    def mapping(key: Column, value: str) -> Column:
+        return F.map_from_entries(F.collect_list(F.struct(key, value)))
+
     scenario = F.col("scenario")
     # A partition has a row per weekday, however often a price is posted.
     previous = F.lag("close").over(Window.partitionBy("stock_id").orderBy(scenario))
@@ -68,17 +116,10 @@ def _returns(ledger: Ledger, valued: DataFrame, first: int, scenarios: int) -> D
         .agg(closing_price())
         .join(valued, LISTING_KEY, "left_semi")
         .withColumn("move", F.col("close").cast("double") / previous - 1)
+        .filter(scenario.isNotNull() & (F.col("move") != 0))
         .groupBy("stock_id", F.floor(scenario / _BLOCK).cast("int").alias("block"))
-        .agg(
-            *[
-                F.max(F.when(scenario % _BLOCK == place, F.col("move"))).alias(column)
-                for place, column in enumerate(_COLUMNS)
-            ]
-        )
-    )
-    blocks = F.explode(F.sequence(F.lit(0), F.lit(scenarios // _BLOCK))).alias("block")
-    return (
-        valued.select("stock_id", "unit_value", blocks)
-        .join(moves, ["stock_id", "block"], "left")
-        .withColumns({column: or_zero(column) for column in _COLUMNS})
+        .agg(mapping((scenario % _BLOCK).cast("byte"), "move").alias("moves"))
+        .groupBy("stock_id")
+        .agg(mapping(F.col("block"), "moves").alias("blocks"))
     )
+    return valued.select("stock_id", "unit_value").join(moves, "stock_id", "left")

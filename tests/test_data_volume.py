@@ -1,12 +1,14 @@
 """How much the heavier jobs shuffle, store and keep in state. Trades and prices are made up."""
 
 import pytest
+from pyspark.sql import DataFrame
 
 from shareledger import Ledger
 from shareledger.jobs import reports
 from shareledger.operators.similarity import candidate_pairs
+from shareledger.plans import risk, risk_sql
 from shareledger.streaming.sessions import TradingSessions
-from tests.support import frame, rows_of, tables_written
+from tests.support import assert_matches_sql, frame, ledger_of, rows_of, tables_written
 
 
 @pytest.fixture(scope="module")
@@ -37,3 +39,39 @@ def test_a_batch_of_sessions_is_shuffled_and_written_once(spark, tmp_path, monke
         job.commit(job.transform(frame(spark, "trade", trades)), "batch")
     assert [plan.count("Exchange") for plan, _ in written] == [1]
     assert rows_of(job.result(), "shareholder_id", "trades") == [(5, 3), (6, 3)]
+
+
+def shuffled_rows(result: DataFrame) -> int:
+    """Compute a result and count the rows that its shuffles carry."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        children, own = node.children(), node.metrics().get("shuffleRecordsWritten")
+        rest = sum(below(children.apply(n)) for n in range(children.size()))
+        return rest + (own.get().value() if own.isDefined() else 0)
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
+def test_losses_per_scenario_are_not_shuffled(spark):
+    holders = range(100, 600)
+    ledger = ledger_of(
+        spark,
+        trade=[(n, 11, "2022-01-03", 2, 1, 1, n, 1) for n in holders],
+        shareholder=[(n, "Direct_Holder") for n in holders],
+        company=[(1, None, None, 11)],
+        stock_price=[(11, 1, 20, "2022-01-03"), (11, 1, 10, "2023-12-01")],
+        stock_exchange=[(1, "X", "X", 1)],
+        currency_conversion=[(1, 1, 1)],
+    )
+    result = risk.portfolio_value_at_risk(ledger)
+    assert shuffled_rows(result) < 2 * len(holders)
+    assert rows_of(result) == [(n, 20.0, 0.0, 2.0) for n in holders]
+
+
+def test_wide_portfolios_are_summed_in_parts(spark, ledger_dir, monkeypatch):
+    monkeypatch.setattr(risk, "_WIDE_PORTFOLIO", 3)
+    result = reports.portfolio_value_at_risk(spark, ledger_dir)
+    assert_matches_sql(result, risk_sql.PORTFOLIO_VALUE_AT_RISK, ledger_dir)
