@@ -4,16 +4,21 @@ Spark sums the open windows in its own state, which a watermark keeps to about a
 alone would lose the trades that come after their window has closed. So each batch also appends its
 sums per slot, the step by which the window slides, and the windows of a late trade are summed again
 from those. Only then is any history read, and only that of the late trade's days.
+
+A backfill's batch may span months, whose windows would enter the state only to be evicted. So the
+windows that the backlog itself closes are summed from the slots too, batch by batch.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shareledger.functions.times import day_of, from_micros, slot_of, to_micros
 from shareledger.operators.joins import union_all
+from shareledger.operators.spread import spread
 from shareledger.plans.selections import BLOCK_TRADE_SHARES, market_trades
+from shareledger.sources.feeds import BATCH_BYTES
 from shareledger.sources.folded import FoldedTable
 from shareledger.sources.ledger import Ledger
 from shareledger.sources.partitioned import PartitionedTable
@@ -23,6 +28,8 @@ from shareledger.streaming.base import StoreJob
 
 _TOTALS = "shares decimal(28,4), trades bigint, largest_trade decimal(18,4)"
 _MINUTE = 60_000_000
+# Windows are summed only in the stretches of this many window lengths that pass the limit in all.
+_WINDOWS_PER_STRETCH = 12
 
 
 class VolumeAlerts(StoreJob):
@@ -63,11 +70,20 @@ class VolumeAlerts(StoreJob):
             **{total: F.max(total) for total in ("shares", "trades", "largest_trade")},
         )
 
+    def backfill(self, ledger_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        trades = market_trades(Ledger.load(self.spark, ledger_dir).trade)
+        (latest,) = trades.agg(to_micros(F.max("transaction_time"))).first()
+        if (slot := self._first_open_at(latest or 0)) > self._first_slot_in_state():
+            self.store.commit(f"{self.name}/state from {slot}", notes={"first_slot_in_state": slot})
+        return super().backfill(ledger_dir, batch_bytes)
+
     def transform(self, arriving: DataFrame) -> DataFrame:
         """The open windows that are above the limit, by their first `slot`, and each `trade`."""
         trades = market_trades(arriving)
+        in_state = slot_of("transaction_time", self.slot_minutes) >= self._first_slot_in_state()
         # A watermark needs times with a zone. Reading them as UTC leaves out daylight saving.
-        timed = trades.withColumn("event_time", F.timestamp_micros(to_micros("transaction_time")))
+        event_time = F.timestamp_micros(to_micros("transaction_time"))
+        timed = trades.filter(in_state).withColumn("event_time", event_time)
         length, step = (f"{n * self.slot_minutes} minutes" for n in (self.slots, 1))
         first_slot = F.unix_micros("window.start") / (self.slot_minutes * _MINUTE)
         heavy = (
@@ -84,17 +100,21 @@ class VolumeAlerts(StoreJob):
         slot, first_open = slot_of("transaction_time", self.slot_minutes), self._first_open_slot()
         # The earliest window of a slot starts this many slots before it.
         reach = self.slots - 1
+        first_timely = max(first_open, self._first_slot_in_state()) + reach
+        slotted = spread(trades.withColumn("slot", slot), batch.count(), "stock_id", "slot")
         volumes, seen = materialize_measuring(
-            trades.groupBy("stock_id", slot.alias("slot")).agg(
+            slotted.groupBy("stock_id", "slot").agg(
                 *_trade_totals(), F.max(to_micros("transaction_time")).alias("latest")
             ),
             latest=F.max("latest"),
             any_late=F.bool_or(F.col("slot") - reach < first_open),
+            any_to_sum=F.bool_or(F.col("slot") < first_timely),
         )
         found, late = batch.filter(F.col("trade").isNull()).drop("trade"), {}
         if seen["any_late"]:
             late["late_trade"] = trades.filter(slot - reach < first_open)
-            found = found.unionByName(self._corrections(volumes, first_open + reach))
+        if seen["any_to_sum"]:
+            found = found.unionByName(self._corrections(volumes, first_timely))
         self.store.commit(
             name,
             append=late,
@@ -116,29 +136,48 @@ class VolumeAlerts(StoreJob):
 
     def _corrections(self, volumes: DataFrame, first_timely: int) -> DataFrame:
         """The alerts around a batch's slots before `first_timely`, from all trades so far."""
-        slot, reach, key = F.col("slot"), self.slots - 1, ["stock_id", "slot"]
-        nearby = volumes.filter(slot < first_timely).select(
+        slot, reach, due = F.col("slot"), self.slots - 1, F.col("slot") < first_timely
+        nearby = volumes.filter(due).select(
             "stock_id", F.explode(F.sequence(slot - reach, slot + reach)).alias("slot")
         )
+        earlier = self.history.read(self.history.touched_by(nearby))
+        known = union_all([earlier, volumes.withColumn("due", due)])
+
+        def stretch_of(first_slot: Column) -> Column:
+            return F.floor(first_slot / (_WINDOWS_PER_STRETCH * self.slots))
+
+        stretches = F.array_distinct(F.array(stretch_of(slot - reach), stretch_of(slot)))
+        key = ["stock_id", "stretch"]
+        whole = Window.partitionBy(*key)
+        may_alert = F.bool_or("due").over(whole) & (F.sum("shares").over(whole) > self.above)
         return (
-            union_all([self.history.read(self.history.touched_by(nearby)), volumes])
-            .join(nearby, key, "left_semi")
+            spread(known.withColumn("stretch", F.explode(stretches)), known.count(), *key)
+            .withColumn("may_alert", may_alert)
+            .filter("may_alert")
             .withColumn("slot", F.explode(F.sequence(slot - reach, slot)))
-            .groupBy(*key)
+            .filter(stretch_of(slot) == F.col("stretch"))
+            .groupBy(*key, "slot")
             .agg(
                 F.sum("shares").alias("shares"),
                 F.sum("trades").alias("trades"),
                 F.max("largest_trade").alias("largest_trade"),
             )
             .filter(F.col("shares") > self.above)
+            .drop("stretch")
         )
 
     def _latest_trade(self) -> int:
         # Spark's watermark starts at 1970, so earlier windows count as closed from the start.
         return self.store.latest_note("latest_trade", (self.grace_minutes + 1) * _MINUTE)
 
+    def _first_slot_in_state(self) -> int:
+        return self.store.latest_note("first_slot_in_state", 0)
+
     def _first_open_slot(self) -> int:
-        earliest_end = self._latest_trade() - self.grace_minutes * _MINUTE
+        return self._first_open_at(self._latest_trade())
+
+    def _first_open_at(self, latest_trade: int) -> int:
+        earliest_end = latest_trade - self.grace_minutes * _MINUTE
         return -(-earliest_end // (self.slot_minutes * _MINUTE)) - self.slots
 
     def _start_of(self, slot: Column) -> Column:

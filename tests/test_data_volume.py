@@ -1,5 +1,7 @@
 """How much the heavier jobs shuffle, store and keep in state. Trades and prices are made up."""
 
+from datetime import datetime, timedelta
+
 import pytest
 from pyspark.sql import DataFrame
 
@@ -7,8 +9,18 @@ from shareledger import Ledger
 from shareledger.jobs import reports
 from shareledger.operators.similarity import candidate_pairs
 from shareledger.plans import risk, risk_sql
+from shareledger.streaming import volume_sql
 from shareledger.streaming.sessions import TradingSessions
-from tests.support import assert_matches_sql, frame, ledger_of, rows_of, tables_written
+from shareledger.streaming.volume import VolumeAlerts
+from tests.support import (
+    assert_matches_sql,
+    frame,
+    ledger_of,
+    rows_of,
+    tables_written,
+    write_files,
+    write_ledger,
+)
 
 
 @pytest.fixture(scope="module")
@@ -75,3 +87,13 @@ def test_wide_portfolios_are_summed_in_parts(spark, ledger_dir, monkeypatch):
     monkeypatch.setattr(risk, "_WIDE_PORTFOLIO", 3)
     result = reports.portfolio_value_at_risk(spark, ledger_dir)
     assert_matches_sql(result, risk_sql.PORTFOLIO_VALUE_AT_RISK, ledger_dir)
+
+
+def test_windows_that_a_backlog_closes_stay_out_of_the_state(spark, tmp_path):
+    times = [datetime(2024, 1, 1) + timedelta(minutes=20 * n) for n in range(3000)]
+    trades = [(n, 11, time, 20_000, 1) for n, time in enumerate(times)]
+    write_files(tmp_path / "trade.parquet", "trade", trades[:2925], trades[2925:])
+    folder, job = write_ledger(tmp_path), VolumeAlerts(Ledger.of(spark), str(tmp_path / "out"))
+    assert_matches_sql(job.backfill(folder, batch_bytes=1), volume_sql.VOLUME_ALERTS, folder)
+    updated = [batch.stateOperators[0].numRowsUpdated for batch in job.query.recentProgress]
+    assert 0 < sum(updated) < 200
