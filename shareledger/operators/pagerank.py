@@ -1,18 +1,38 @@
-"""PageRank by power iteration, stopped by a proven bound on its error."""
+"""PageRank by power iteration, stopped by a proven bound on its error.
+
+Nodes are numbered and dealt into blocks, and the links from one block to another form a tile. A
+step multiplies each tile by its source block's scores and sums the products by target block. So it
+shuffles a few numbers per node rather than a row per link.
+"""
 
 import math
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shareledger.operators.joins import join_summary
-from shareledger.sources.scratch import Passes, materialize, materialize_measuring
+from shareledger.operators.keys import assign_keys
+from shareledger.session import let_workers_import
+from shareledger.sources.scratch import (
+    Passes,
+    materialize,
+    materialize_counting,
+    materialize_measuring,
+)
 
 # Steps between two scratch tables. They share one shuffle of the links.
 _STEPS_PER_PASS = 6
-# A node's links travel in bundles of about this many at most, so that a step joins one row per
-# bundle rather than one per link, and a hub's links are still spread over many rows.
-_LINKS_PER_BUNDLE = 512
+# There is a tile per core, or more if a tile or a block would otherwise be larger than this.
+_LINKS_PER_TILE = 12_000_000
+_NODES_PER_BLOCK = 4_000_000
+
+# Each binary column is a packed array, with an entry per link of a tile or per node of a block.
+_TILE = ["source_block", "target_block"]
+_LINKS = "source_block int, target_block int, sources binary, targets binary, weights binary"
+_SCORES = "block int, scores binary, dead_ends binary"
+_MEASURES = "score_sum double, stuck double, relative_change double, change_sum double"
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -20,32 +40,42 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
 
     Scores sum to one, and each lies within `tolerance`, relatively, of its exact value.
     """
-    links = materialize(edges.groupBy("source", "target").count())
+    spark = edges.sparkSession
+    let_workers_import(spark)
+    links, link_count = materialize_counting(edges.groupBy("source", "target").count())
     nodes, counts = materialize_measuring(
         _outgoing(links), nodes=F.count("*"), dead_ends=F.count_if(F.col("outgoing") == 0)
     )
-    bundles = materialize(_bundles(links, nodes))
+    if not counts["nodes"]:
+        return nodes.select("node", F.lit(None).cast("double").alias("score"))
+    tile_count = max(spark.sparkContext.defaultParallelism, link_count / _LINKS_PER_TILE)
+    blocks = math.ceil(max(math.sqrt(tile_count), counts["nodes"] / _NODES_PER_BLOCK))
+    nodes = materialize(_placed(nodes, counts["nodes"], blocks))
+    tiles = materialize(_tiles(links, nodes))
     # Scores average one while they settle. Whatever is not passed along a link is spread evenly.
-    scores = nodes.select(F.col("source").alias("node"), F.lit(1.0).alias("score"))
+    scores = nodes.drop("node").groupBy("block").applyInArrow(_first_scores, _SCORES)
     score_sum, stuck = float(counts["nodes"]), float(counts["dead_ends"])
-    passes = Passes(edges.sparkSession)
-    while counts["nodes"]:
+    passes = Passes(spark)
+    while True:
         spread = (score_sum - damping * (score_sum - stuck)) / counts["nodes"]
-        for _ in range(_STEPS_PER_PASS):
-            scores = _step(bundles, scores, spread, damping)
-        change = F.abs(F.col("score") - F.col("before"))
+        for step in range(_STEPS_PER_PASS):
+            scores = _step(tiles, scores, blocks, damping, None if step else spread)
         with passes.next():
             scores, measured = materialize_measuring(
                 scores,
-                score_sum=F.sum("score"),
-                stuck=F.sum(F.when(F.col("dead_end"), F.col("score")).otherwise(0.0)),
-                relative_change=F.max(change / F.col("score")),
-                change_sum=F.sum(change),
+                score_sum=F.sum("score_sum"),
+                stuck=F.sum("stuck"),
+                relative_change=F.max("relative_change"),
+                change_sum=F.sum("change_sum"),
             )
         score_sum, stuck = measured["score_sum"], measured.pop("stuck")
         if _error_bound(damping, spread, **measured) <= tolerance:
             break
-    return scores.select("node", F.try_divide("score", F.lit(score_sum)).alias("score"))
+    return (
+        scores.mapInArrow(_unpack, "block int, place int, score double")
+        .join(nodes, ["block", "place"])
+        .select("node", (F.col("score") / score_sum).alias("score"))
+    )
 
 
 def _error_bound(
@@ -63,43 +93,123 @@ def _error_bound(
 
 
 def _outgoing(links: DataFrame) -> DataFrame:
-    """Every node, as a `source`, with its number of `outgoing` edges and of distinct `targets`."""
-    ends = links.selectExpr("stack(2, source, count, target, 0L) AS (source, count)")
-    return ends.groupBy("source").agg(
-        F.sum("count").alias("outgoing"), F.count_if(F.col("count") > 0).alias("targets")
+    """Every `node` with its number of `outgoing` edges."""
+    ends = links.selectExpr("stack(2, source, count, target, 0L) AS (node, count)")
+    return ends.groupBy("node").agg(F.sum("count").alias("outgoing"))
+
+
+def _placed(nodes: DataFrame, count: int, blocks: int) -> DataFrame:
+    """Give each node a `block` and a `place` in it, counted from zero."""
+    return assign_keys(nodes, ["node"], 0, "number", row_count=count).selectExpr(
+        "node",
+        "outgoing",
+        f"int((number - 1) % {blocks}) AS block",
+        f"int((number - 1) div {blocks}) AS place",
     )
 
 
-def _bundles(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each node's `links`, weighted by their part in its edges.
+def _tiles(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The links of each tile, packed into rows, weighted by their part in the source's edges."""
+    for end in ("source", "target"):
+        ends = nodes.toDF(end, f"{end}_outgoing", f"{end}_block", f"{end}s")
+        links = links.join(ends, end)
+    weights = (F.col("count") / F.col("source_outgoing")).alias("weights")
+    return links.select(*_TILE, "sources", "targets", weights).mapInArrow(_pack, _LINKS)
+
 
-    A node also gets a weightless `stay` link to itself, which keeps it in every step.
+def _step(
+    tiles: DataFrame, scores: DataFrame, blocks: int, damping: float, spread: float | None
+) -> DataFrame:
+    """Pass the scores along the links and add `spread`; without one, only their last `change`.
+
+    Changes travel in single precision. What that rounds off fades like any other error, since every
+    pass begins with the scores themselves.
     """
-    moves = links.join(nodes, "source").withColumns(
-        {"weight": F.col("count") / F.col("outgoing"), "stay": F.lit(False)}
-    )
-    stays = nodes.withColumns(
-        {"target": F.col("source"), "weight": F.lit(0.0), "stay": F.lit(True)}
+    values, kind = ("change", np.float32) if spread is None else ("scores", np.float64)
+    own = F.col("block") == F.col("to_block")
+    offered = scores.withColumn("to_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    offered = offered.select(
+        "block",
+        "to_block",
+        F.col(values).alias("values"),
+        *[F.when(own, F.col(name)).otherwise(b"").alias(name) for name in ("scores", "dead_ends")],
     )
-    bundle = F.pmod(F.xxhash64("target"), F.ceil((F.col("targets") + 1) / _LINKS_PER_BUNDLE))
-    link = F.struct("target", "weight", "stay", (F.col("outgoing") == 0).alias("dead_end"))
+
+    def pass_on(links: pa.Table, source: pa.Table) -> pa.Table:
+        return _pass_on(links, source, kind)
+
+    def take_in(parts: pa.Table) -> pa.Table:
+        return _take_in(parts, kind, damping, spread)
+
     return (
-        moves.drop("count")
-        .unionByName(stays)
-        .groupBy("source", bundle.alias("bundle"))
-        .agg(F.collect_list(link).alias("links"))
-        .drop("bundle")
+        tiles.groupBy(*_TILE)
+        .cogroup(offered.groupBy("block", "to_block"))
+        .applyInArrow(pass_on, f"{_SCORES}, received binary")
+        .groupBy("block")
+        .applyInArrow(take_in, f"{_SCORES}, change binary, {_MEASURES}")
     )
 
 
-def _step(bundles: DataFrame, scores: DataFrame, spread: float, damping: float) -> DataFrame:
-    return (
-        join_summary(bundles, scores.select(F.col("node").alias("source"), "score"), "source")
-        .select("score", F.inline("links"))
-        .groupBy(F.col("target").alias("node"))
-        .agg(
-            (F.sum(F.col("weight") * F.col("score")) * damping + spread).alias("score"),
-            F.max(F.when(F.col("stay"), F.col("score"))).alias("before"),
-            F.bool_or("dead_end").alias("dead_end"),
-        )
+def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    packed = ["sources", "targets", "weights"]
+    for batch in batches:
+        by_tile = pa.table(batch).group_by(_TILE, use_threads=False)
+        lists = by_tile.aggregate([(name, "list") for name in packed])
+        arrays = {
+            name: [entries.values.to_numpy().tobytes() for entries in lists[f"{name}_list"]]
+            for name in packed
+        }
+        yield from pa.table({key: lists[key] for key in _TILE} | arrays).to_batches()
+
+
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        scores = np.frombuffer(row["scores"])
+        places = np.arange(len(scores), dtype=np.int32)
+        block = np.full_like(places, row["block"])
+        yield pa.record_batch({"block": block, "place": places, "score": scores})
+
+
+def _row(block: int, **values: np.ndarray | bytes | float) -> pa.Table:
+    cells = {k: [v.tobytes() if isinstance(v, np.ndarray) else v] for k, v in values.items()}
+    return pa.table({"block": pa.array([block], pa.int32()), **cells})
+
+
+def _first_scores(nodes: pa.Table) -> pa.Table:
+    dead_ends = nodes.sort_by("place")["outgoing"].to_numpy() == 0
+    return _row(nodes["block"][0].as_py(), scores=np.ones(len(nodes)), dead_ends=dead_ends)
+
+
+def _pass_on(links: pa.Table, offered: pa.Table, kind: type) -> pa.Table:
+    """What a tile's targets have `received`. A block's tile to itself also forwards its scores."""
+    (source,) = offered.to_pylist()
+    sources, targets, weights = (
+        np.frombuffer(b"".join(links[name].to_pylist()), entry)
+        for name, entry in (("sources", np.int32), ("targets", np.int32), ("weights", float))
+    )
+    received = np.bincount(targets, weights * np.frombuffer(source["values"], kind)[sources])
+    forwarded = {name: source[name] for name in ("scores", "dead_ends")}
+    row = _row(source["to_block"], **forwarded, received=received.astype(kind))
+    return row if source["scores"] or len(received) else row.slice(0, 0)
+
+
+def _take_in(parts: pa.Table, kind: type, damping: float, spread: float | None) -> pa.Table:
+    """A block's next scores, with their sums and changes."""
+    before = np.frombuffer(b"".join(parts["scores"].to_pylist()))
+    dead_ends = np.frombuffer(b"".join(parts["dead_ends"].to_pylist()), bool)
+    received = np.zeros_like(before)
+    for packed in parts["received"]:
+        part = np.frombuffer(packed.as_py(), kind)
+        received[: len(part)] += part
+    scores = received * damping + (before if spread is None else spread)
+    change = np.abs(scores - before)
+    return _row(
+        parts["block"][0].as_py(),
+        scores=scores,
+        dead_ends=dead_ends,
+        change=(scores - before).astype(np.float32),
+        score_sum=scores.sum(),
+        stuck=scores[dead_ends].sum(),
+        relative_change=(change / scores).max(),
+        change_sum=change.sum(),
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from shareledger import Ledger
 from shareledger.jobs import reports
+from shareledger.operators.pagerank import page_rank
 from shareledger.operators.similarity import candidate_pairs
 from shareledger.plans import risk, risk_sql
 from shareledger.streaming import volume_sql
@@ -14,6 +15,7 @@ from shareledger.streaming.sessions import TradingSessions
 from shareledger.streaming.volume import VolumeAlerts
 from tests.support import (
     assert_matches_sql,
+    assert_same_rows,
     frame,
     ledger_of,
     rows_of,
@@ -97,3 +99,12 @@ def test_windows_that_a_backlog_closes_stay_out_of_the_state(spark, tmp_path):
     assert_matches_sql(job.backfill(folder, batch_bytes=1), volume_sql.VOLUME_ALERTS, folder)
     updated = [batch.stateOperators[0].numRowsUpdated for batch in job.query.recentProgress]
     assert 0 < sum(updated) < 200
+
+
+def test_page_rank_steps_through_blocks_rather_than_nodes(spark, monkeypatch):
+    ring = frame(spark, "source int, target int", [(n, (n + 1) % 2000) for n in range(2000)])
+    with tables_written(monkeypatch) as written:
+        scores = page_rank(ring)
+    plan, last_pass = written[-1]
+    assert "Join" not in plan and last_pass.num_rows < 50
+    assert_same_rows(rows_of(scores), [(n, 1 / 2000) for n in range(2000)])
