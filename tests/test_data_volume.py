@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import DataFrame
 
 from shareledger import Ledger
-from shareledger.jobs import reports
+from shareledger.jobs import models, reports
+from shareledger.operators.ordered import MIN_SEGMENT_ROWS
 from shareledger.operators.pagerank import page_rank
 from shareledger.operators.similarity import candidate_pairs
 from shareledger.plans import risk, risk_sql
@@ -19,6 +20,7 @@ from tests.support import (
     frame,
     ledger_of,
     rows_of,
+    settings,
     tables_written,
     write_files,
     write_ledger,
@@ -108,3 +110,14 @@ def test_page_rank_steps_through_blocks_rather_than_nodes(spark, monkeypatch):
     plan, last_pass = written[-1]
     assert "Join" not in plan and last_pass.num_rows < 50
     assert_same_rows(rows_of(scores), [(n, 1 / 2000) for n in range(2000)])
+
+
+def test_holders_are_scored_alike_whole_or_cut(spark, ledger_dir, monkeypatch):
+    with tables_written(monkeypatch) as written:
+        whole = models.unusual_trade_scores(spark, ledger_dir)
+    assert all("stock_id" in table.column_names for _, table in written)
+    with settings(spark, {MIN_SEGMENT_ROWS: 2}):
+        cut = models.unusual_trade_scores(spark, ledger_dir)
+    columns = ["trade_id", "size_score", "counterparty_score"]
+    for one, other in zip(rows_of(whole, *columns), rows_of(cut, *columns), strict=True):
+        assert one == pytest.approx(other, abs=1e-9)
