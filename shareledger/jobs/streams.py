@@ -153,9 +153,15 @@ def stream_block_price_reactions(
     *,
     out_dir: str | None = None,
     batch_bytes: int = BATCH_BYTES,
+    price_batch_bytes: int | None = None,
 ) -> DataFrame:
-    """Match arriving block trades with the prices posted in the following day."""
-    return _backfill(BlockPriceReactions, spark, ledger_dir, out_dir, batch_bytes)
+    """Match arriving block trades with the prices posted in the following day.
+
+    A batch has about `batch_bytes` of each feed, unless `price_batch_bytes` is given for prices.
+    """
+    job = BlockPriceReactions(Ledger.load(spark, ledger_dir), output_folder(spark, out_dir))
+    sizes = {"trade": batch_bytes, "stock_price": price_batch_bytes or batch_bytes}
+    return job.backfill(ledger_dir, sizes)
 
 
 def stream_trading_halts(

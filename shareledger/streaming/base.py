@@ -1,6 +1,7 @@
 """What all streaming jobs share: a checkpoint, and a sink that takes each batch exactly once."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -49,12 +50,20 @@ class StreamJob(ABC):
         self.start(*arriving, availableNow=True).awaitTermination()
         return self.result()
 
-    def backfill(self, ledger_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-        """`catch_up` on the files of a ledger's `source_tables` that no earlier run has taken."""
-        for table in self.source_tables:
+    def backfill(
+        self, ledger_dir: str, batch_bytes: int | Mapping[str, int] = BATCH_BYTES
+    ) -> DataFrame:
+        """`catch_up` on the files of a ledger's `source_tables` that no earlier run has taken.
+
+        With `batch_bytes` per table, feeds of unlike sizes can advance in step.
+        """
+        tables = self.source_tables
+        if not isinstance(batch_bytes, Mapping):
+            batch_bytes = dict.fromkeys(tables, batch_bytes)
+        for table in tables:
             require_only_growth(self.spark, ledger_dir, table, f"{self._checkpoint}/files/{table}")
         return self.catch_up(
-            *[follow_table(self.spark, ledger_dir, t, batch_bytes) for t in self.source_tables]
+            *[follow_table(self.spark, ledger_dir, t, batch_bytes[t]) for t in tables]
         )
 
     @property

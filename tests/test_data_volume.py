@@ -12,6 +12,7 @@ from shareledger.operators.pagerank import page_rank
 from shareledger.operators.similarity import candidate_pairs
 from shareledger.plans import risk, risk_sql
 from shareledger.streaming import volume_sql
+from shareledger.streaming.reactions import BlockPriceReactions
 from shareledger.streaming.sessions import TradingSessions
 from shareledger.streaming.volume import VolumeAlerts
 from tests.support import (
@@ -121,3 +122,14 @@ def test_holders_are_scored_alike_whole_or_cut(spark, ledger_dir, monkeypatch):
     columns = ["trade_id", "size_score", "counterparty_score"]
     for one, other in zip(rows_of(whole, *columns), rows_of(cut, *columns), strict=True):
         assert one == pytest.approx(other, abs=1e-9)
+
+
+def test_feeds_of_unlike_sizes_advance_in_step(spark, tmp_path):
+    blocks = [[(n, 11, "2024-01-02 10:00", 60_000, 1, 1)] for n in range(8)]
+    postings = [[(11, 1, price, "2024-01-02 11:00")] for price in (1, 2)]
+    write_files(tmp_path / "trade.parquet", "trade", *blocks)
+    write_files(tmp_path / "stock_price.parquet", "stock_price", *postings)
+    largest = max(file.stat().st_size for file in (tmp_path / "trade.parquet").iterdir())
+    job = BlockPriceReactions(Ledger.of(spark), str(tmp_path / "out"))
+    pairs = job.backfill(write_ledger(tmp_path), {"trade": 4 * largest, "stock_price": 1})
+    assert pairs.count() == 16 and len(job.query.recentProgress) == 2
