@@ -24,14 +24,17 @@ def _accounts(trades: DataFrame) -> Segments:
     return Segments(movements(trades), POSITION_KEY, TRADE_ORDER, row_count=2 * trades.count())
 
 
-def holder_statements(ledger: Ledger) -> DataFrame:
-    """Every movement of every holder in every stock, with the `balance` after it."""
-    return _statements(ledger.trade, _accounts(ledger.trade))
+def holder_statements(ledger: Ledger, *details: Column) -> DataFrame:
+    """Every movement of every holder in every stock, with the `balance` after it.
+
+    `details` are further columns, taken from the movement's trade.
+    """
+    return _statements(ledger.trade, _accounts(ledger.trade), *details)
 
 
-def _statements(trades: DataFrame, accounts: Segments) -> DataFrame:
+def _statements(trades: DataFrame, accounts: Segments, *details: Column) -> DataFrame:
     lines = movements(trades).select(
-        "shareholder_id", "trade_id", "stock_id", "transaction_time", "share_change"
+        "shareholder_id", "trade_id", "stock_id", "transaction_time", "share_change", *details
     )
     with_balance = accounts.running(lines, balance=total(F.col("share_change")))
     return with_balance.withColumn("balance", F.col("balance").cast(SHARE_TOTAL))

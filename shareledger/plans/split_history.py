@@ -1,6 +1,6 @@
 """Past splits, which the ledger records only as trades, and prices made comparable across them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shareledger.functions.decimals import or_zero
@@ -29,20 +29,22 @@ def past_splits(ledger: Ledger) -> DataFrame:
     """
     rows = materialize(_trades_with_issuer(ledger))
     moments = materialize(rows.groupBy(*_MOMENT).count())
-    trades = join_summary(
-        ledger.trade, moments.select("stock_id").distinct(), "stock_id", "left_semi"
+    # Only the few lines that may be part of a split, or that open or close a position, go on.
+    telling = materialize(
+        holder_statements(ledger, _unpriced().alias("unpriced"))
+        .filter(F.col("unpriced") | (_opened() != 0))
+        .withColumn("trade_id", F.when(F.col("unpriced"), F.col("trade_id")))
     )
-    lines = materialize(
-        holder_statements(ledger.with_tables(trade=materialize(trades)))
-        .join(issuer_positions(ledger), POSITION_KEY, "left_anti")
-        .join(ledger.shareholder, "shareholder_id", "left")
+    lines = telling.join(issuer_positions(ledger), POSITION_KEY, "left_anti").join(
+        ledger.shareholder, "shareholder_id", "left"
     )
 
     after = F.col("balance").cast("double")
     before = (F.col("balance") - F.col("share_change")).cast("double")
     holders = F.col("holders")
     return (
-        lines.join(rows.drop(*_MOMENT), ["trade_id", "shareholder_id"])
+        lines.filter("unpriced")
+        .join(rows.drop(*_MOMENT), ["trade_id", "shareholder_id"])
         .withColumn("ratio", F.round(F.try_divide(after, before) * 10_000))
         .filter((F.col("ratio") > 0) & (F.col("share_change") != 0))
         .groupBy(*_MOMENT, "ratio")
@@ -61,10 +63,19 @@ def past_splits(ledger: Ledger) -> DataFrame:
     )
 
 
+def _unpriced() -> Column:
+    return F.col("stock_ex_id").isNull() & F.col("price_total").isNull()
+
+
+def _opened() -> Column:
+    """1 for a statement line that opens a position, -1 for one that closes it, and else 0."""
+    balance = F.col("balance")
+    return (balance != 0).cast("int") - (balance != F.col("share_change")).cast("int")
+
+
 def _positions_before(lines: DataFrame, moments: DataFrame) -> DataFrame:
     """How many registered holders had `positions` in the stock just before each moment."""
-    balance = F.col("balance")
-    opened = (balance != 0).cast("int") - (balance != F.col("share_change")).cast("int")
+    opened = _opened()
     steps = lines.filter(F.col("type").isNotNull() & (opened != 0)).select(
         *_MOMENT, opened.alias("step")
     )
@@ -84,7 +95,7 @@ def _trades_with_issuer(ledger: Ledger) -> DataFrame:
         .when(buyer == stock, seller)
     )
     return (
-        ledger.trade.filter(F.col("stock_ex_id").isNull() & F.col("price_total").isNull())
+        ledger.trade.filter(_unpriced())
         .join(issuers(ledger), "stock_id")
         .filter(holder != issuer)
         .select(

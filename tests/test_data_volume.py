@@ -10,7 +10,7 @@ from shareledger.jobs import models, reports
 from shareledger.operators.ordered import MIN_SEGMENT_ROWS
 from shareledger.operators.pagerank import page_rank
 from shareledger.operators.similarity import candidate_pairs
-from shareledger.plans import risk, risk_sql
+from shareledger.plans import risk, risk_sql, split_history
 from shareledger.streaming import volume_sql
 from shareledger.streaming.reactions import BlockPriceReactions
 from shareledger.streaming.sessions import TradingSessions
@@ -133,3 +133,22 @@ def test_feeds_of_unlike_sizes_advance_in_step(spark, tmp_path):
     job = BlockPriceReactions(Ledger.of(spark), str(tmp_path / "out"))
     pairs = job.backfill(write_ledger(tmp_path), {"trade": 4 * largest, "stock_price": 1})
     assert pairs.count() == 16 and len(job.query.recentProgress) == 2
+
+
+def ledger_with_one_split(spark) -> Ledger:
+    purchases = [(n, 11, "2024-01-02", 1, 1, 1, 5 + n % 2, 1) for n in range(200)]
+    split = [(200 + n, 11, "2024-02-01", 100, None, None, 5 + n, 1) for n in range(2)]
+    return ledger_of(
+        spark,
+        trade=purchases + split,
+        company=[(1, None, None, 11)],
+        shareholder=[(5, "Direct_Holder"), (6, "Direct_Holder")],
+        stock_price=[(11, 1, 10, "2024-01-02")],
+    )
+
+
+def test_prices_are_adjusted_without_storing_every_movement(spark, monkeypatch):
+    with tables_written(monkeypatch) as written:
+        prices = split_history.split_adjusted_prices(ledger_with_one_split(spark))
+    assert_same_rows(rows_of(prices, "adjusted_price"), [(5.0,)])
+    assert max(table.num_rows for _, table in written) < 10
