@@ -152,3 +152,10 @@ def test_prices_are_adjusted_without_storing_every_movement(spark, monkeypatch):
         prices = split_history.split_adjusted_prices(ledger_with_one_split(spark))
     assert_same_rows(rows_of(prices, "adjusted_price"), [(5.0,)])
     assert max(table.num_rows for _, table in written) < 10
+
+
+def test_splits_are_found_without_storing_every_movement(spark, monkeypatch):
+    with tables_written(monkeypatch) as written:
+        splits = split_history.past_splits(ledger_with_one_split(spark))
+    assert rows_of(splits, "stock_id", "factor", "holders") == [(11, 2.0, 2)]
+    assert max(table.num_rows for _, table in written) < 10
