@@ -5,13 +5,16 @@ after a stretch. Spark's state holds each listing's stretches. They are more tha
 silence apart, so the calendar bounds their number however many postings there are. A late posting
 adds, extends or joins stretches, which revises the alerts around it without reading any history.
 
-Postings are reduced to stretches before the shuffle, so a busy listing is no hot key.
+Postings are reduced to stretches before the shuffle, so a busy listing is no hot key. Listings
+share their state and timer in buckets, since a call into Python costs far more than one listing.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from datetime import date, timedelta
 from functools import partial
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +32,10 @@ ALLOWED_DAYS = 7
 # Times are in microseconds, except for Spark's timers and watermark, which are in milliseconds.
 _LISTING = "stock_id bigint, stock_ex_id bigint"
 _SILENCE = f"{_LISTING}, last_posted bigint, resumed bigint"
-_STATE = "stretches array<array<bigint>>, overdue boolean"
+# A bucket's stretches, each as stock, exchange, start and end, and the clock when it was last seen.
+_STATE = "stretches binary, clock bigint"
+_STORED = np.dtype("<i8")
+_BUCKETS = 1024
 # The clock stops here, shortly before the last time that pandas can hold.
 _LAST_TICK = date(2262, 1, 1)
 
@@ -63,13 +69,15 @@ class StaleQuotes(StoreJob):
         stretches = (
             arriving.filter(F.col("price") > 0)
             .select(*LISTING_KEY, to_micros("time_start").alias("time"))
+            .dropna()
             .mapInPandas(
                 partial(_to_stretches, self.allowed), f"{_LISTING}, since bigint, until bigint"
             )
         )
         return (
             _with_clock(stretches, F.col("until"))
-            .groupBy(*LISTING_KEY)
+            .withColumn("bucket", F.pmod(F.xxhash64(*LISTING_KEY), F.lit(_BUCKETS)))
+            .groupBy("bucket")
             .applyInPandasWithState(
                 partial(_watch, self.allowed),
                 f"{_SILENCE}, withdrawn boolean",
@@ -115,30 +123,48 @@ def _to_stretches(allowed: int, batches: Iterable[pd.DataFrame]) -> Iterator[pd.
 
 
 def _watch(
-    allowed: int, listing: tuple, batches: Iterable[pd.DataFrame], state: GroupState
+    allowed: int, bucket: tuple, batches: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Take in a listing's new stretches, or its timer, and say which of its silences changed."""
-    stretches, overdue = state.get if state.exists else ([], False)
-    before = _silences(stretches, overdue)
-    if not state.hasTimedOut:
-        for batch in batches:
-            arrived = zip(batch.since.tolist(), batch.until.tolist())
-            stretches = _joined([*stretches, *map(list, arrived)], allowed)
-    # Spark sets no timer before 1970.
-    deadline = max((stretches[-1][1] + allowed) // 1000, 1)
-    overdue = deadline < state.getCurrentWatermarkMs()
-    state.update((stretches, overdue))
-    if not overdue:
-        state.setTimeoutTimestamp(deadline)
-
-    after = _silences(stretches, overdue)
-    changes = [(*listing, *silence, False) for silence in after.items() - before.items()]
-    changes += [(*listing, last_posted, None, True) for last_posted in before.keys() - after.keys()]
+    """Take in a bucket's new stretches, or its timer, and say which of its silences changed."""
+    stored, last_clock = state.get if state.exists else (b"", 0)
+    known = _by_listing([np.frombuffer(stored, _STORED).reshape(-1, 4)])
+    arrived = _by_listing(
+        batch[[*LISTING_KEY, "since", "until"]].to_numpy(_STORED)
+        for batch in ([] if state.hasTimedOut else batches)
+    )
+
+    def deadline(stretches: list[list[int]]) -> int:
+        # Spark sets no timer before 1970.
+        return max((stretches[-1][1] + allowed) // 1000, 1)
+
+    clock, changes = state.getCurrentWatermarkMs(), []
+    for listing in known.keys() | arrived.keys():
+        stretches = known[listing]
+        if listing not in arrived and not last_clock <= deadline(stretches) < clock:
+            continue
+        before = _silences(stretches, deadline(stretches) < last_clock) if stretches else {}
+        known[listing] = stretches = _joined(stretches + arrived.get(listing, []), allowed)
+        after = _silences(stretches, deadline(stretches) < clock)
+        changes += [(*listing, *silence, False) for silence in after.items() - before.items()]
+        changes += [(*listing, posted, None, True) for posted in before.keys() - after.keys()]
+
+    rows = [(*listing, *stretch) for listing, stretches in known.items() for stretch in stretches]
+    state.update((np.array(rows, _STORED).tobytes(), clock))
+    if pending := [due for due in map(deadline, known.values()) if due >= clock]:
+        state.setTimeoutTimestamp(min(pending))
     if changes:
         columns = [*LISTING_KEY, "last_posted", "resumed", "withdrawn"]
         yield pd.DataFrame(changes, columns=columns, dtype=object)
 
 
+def _by_listing(tables: Iterable[np.ndarray]) -> dict[tuple[int, int], list[list[int]]]:
+    stretches = defaultdict(list)
+    for table in tables:
+        for stock, exchange, since, until in table.tolist():
+            stretches[stock, exchange].append([since, until])
+    return stretches
+
+
 def _joined(stretches: list[list[int]], allowed: int) -> list[list[int]]:
     """The stretches in order, with those that are at most `allowed` apart made into one."""
     joined = []

@@ -11,9 +11,10 @@ from shareledger.operators.ordered import MIN_SEGMENT_ROWS
 from shareledger.operators.pagerank import page_rank
 from shareledger.operators.similarity import candidate_pairs
 from shareledger.plans import risk, risk_sql, split_history
-from shareledger.streaming import volume_sql
+from shareledger.streaming import stale_quotes_sql, volume_sql
 from shareledger.streaming.reactions import BlockPriceReactions
 from shareledger.streaming.sessions import TradingSessions
+from shareledger.streaming.stale_quotes import StaleQuotes
 from shareledger.streaming.volume import VolumeAlerts
 from tests.support import (
     assert_matches_sql,
@@ -159,3 +160,11 @@ def test_splits_are_found_without_storing_every_movement(spark, monkeypatch):
         splits = split_history.past_splits(ledger_with_one_split(spark))
     assert rows_of(splits, "stock_id", "factor", "holders") == [(11, 2.0, 2)]
     assert max(table.num_rows for _, table in written) < 10
+
+
+def test_listings_share_a_bounded_number_of_states(spark, tmp_path):
+    days = [datetime(2024, 1, 1) + timedelta(days=n % 20) for n in range(3000)]
+    folder = write_ledger(tmp_path, stock_price=[(n, 1, 5, day) for n, day in enumerate(days)])
+    job = StaleQuotes(Ledger.of(spark), str(tmp_path / "out"))
+    assert_matches_sql(job.backfill(folder), stale_quotes_sql.STALE_QUOTES, folder)
+    assert job.query.lastProgress.stateOperators[0].numRowsTotal <= 1024
