@@ -1,9 +1,10 @@
 """The network of who sells to whom: its central traders, and lots that go around in rings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shareledger.functions.times import day_of
+from shareledger.operators.joins import join_summary
 from shareledger.operators.pagerank import page_rank
 from shareledger.plans.selections import between_two_holders, market_trades, on_exchange
 from shareledger.sources.ledger import Ledger
@@ -11,6 +12,8 @@ from shareledger.sources.scratch import materialize
 
 # One quantity of one stock during the two days from `first_day`, which hold any ring begun then.
 _LOT = ["stock_id", "shares", "first_day"]
+# Lots are first counted together over periods of this many days, so few trades count twice.
+_PERIOD_DAYS = 7
 
 
 def trader_centrality(ledger: Ledger) -> DataFrame:
@@ -47,10 +50,27 @@ def circular_trades(ledger: Ledger) -> DataFrame:
     )
 
 
+def _repeated_legs(trades: DataFrame) -> DataFrame:
+    """Each trade in its two lots, unless its quantity is traded under three times in the period."""
+    day, key = day_of("transaction_time"), ["stock_id", "shares", "period"]
+    first_days = [day, F.date_sub(day, 1)]
+
+    def period_of(first_day: Column) -> Column:
+        return F.floor(F.unix_date(first_day) / _PERIOD_DAYS)
+
+    periods = F.array_distinct(F.array(*map(period_of, first_days)))
+    dated = trades.drop("stock_ex_id", "price_total").withColumn("period", F.explode(periods))
+    repeated = dated.groupBy(*key).count().filter(F.col("count") >= 3)
+    return (
+        materialize(join_summary(dated, repeated, key, "left_semi"))
+        .withColumn("first_day", F.explode(F.array(*first_days)))
+        .filter(period_of(F.col("first_day")) == F.col("period"))
+    )
+
+
 def _relayed_legs(trades: DataFrame) -> DataFrame:
     """Per lot, the trades whose holders both buy and sell it; `rising` if the buyer is busier."""
-    day = day_of("transaction_time")
-    legs = trades.withColumn("first_day", F.explode(F.array(day, F.date_sub(day, 1))))
+    legs = _repeated_legs(trades)
     relays = materialize(
         legs.selectExpr(*_LOT, "stack(2, buyer_id, true, seller_id, false) AS (holder_id, buys)")
         .groupBy(*_LOT, "holder_id")

@@ -11,6 +11,7 @@ from shareledger.operators.ordered import MIN_SEGMENT_ROWS
 from shareledger.operators.pagerank import page_rank
 from shareledger.operators.similarity import candidate_pairs
 from shareledger.plans import risk, risk_sql, split_history
+from shareledger.plans.network import circular_trades
 from shareledger.streaming import stale_quotes_sql, volume_sql
 from shareledger.streaming.reactions import BlockPriceReactions
 from shareledger.streaming.sessions import TradingSessions
@@ -168,3 +169,16 @@ def test_listings_share_a_bounded_number_of_states(spark, tmp_path):
     job = StaleQuotes(Ledger.of(spark), str(tmp_path / "out"))
     assert_matches_sql(job.backfill(folder), stale_quotes_sql.STALE_QUOTES, folder)
     assert job.query.lastProgress.stateOperators[0].numRowsTotal <= 1024
+
+
+def test_a_quantity_traded_only_twice_is_not_followed(spark, monkeypatch):
+    def sale(shares: int, step: int) -> tuple:
+        time = datetime(2024, 1, 1, 23) + timedelta(days=shares, hours=step)
+        return (3 * shares + step, 11, time, shares, 1, 1, (step + 1) % 3, step)
+
+    rings = [sale(shares, step) for shares in range(1, 8) for step in range(3)]
+    relays = [sale(shares, step) for shares in range(8, 300) for step in range(2)]
+    with tables_written(monkeypatch) as written:
+        found = circular_trades(ledger_of(spark, trade=rings + relays))
+    assert rows_of(found, "shares") == [(shares,) for shares in range(1, 8)]
+    assert max(table.num_rows for _, table in written) <= 2 * len(rings)
