@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shareledger.operators.joins import union_all
+from shareledger.operators.spread import spread
 from shareledger.session import concurrently
 from shareledger.sources.files import publish_missing, read_parquet
 from shareledger.sources.ledger import Ledger
@@ -70,41 +71,39 @@ class AuditTrail:
         A new key is 'inserted', one that has vanished 'deleted', and any other 'updated'.
         """
         removed, added, now = F.col("rows_removed"), F.col("rows_added"), F.col("count")
-        changed = materialize(
-            union_all(
-                self.rows(table, side).select(_key_of(table), F.lit(side).alias("side"))
-                for table in LEDGER_SCHEMAS
-                for side in (REMOVED, ADDED)
-            )
+        trail = union_all(
+            self.rows(table, side).select(_key_of(table), F.lit(side).alias("side"))
+            for table in LEDGER_SCHEMAS
+            for side in (REMOVED, ADDED)
+        )
+        keys = union_all([trail, *(newer[t].select(_key_of(t)) for t in LEDGER_SCHEMAS)])
+        changed = (
+            spread(keys, keys.count(), "key")
             .groupBy("key")
             .agg(
                 F.count_if(F.col("side") == REMOVED).alias("rows_removed"),
                 F.count_if(F.col("side") == ADDED).alias("rows_added"),
+                F.count_if(F.col("side").isNull()).alias("count"),
             )
-        )
-        present = (
-            union_all(newer[table].select(_key_of(table)) for table in LEDGER_SCHEMAS)
-            .groupBy("key")
-            .count()
-            .join(changed, "key", "left_semi")
+            .filter(removed + added > 0)
         )
         change = (
-            F.when(now.isNull(), "deleted")
+            F.when(now == 0, "deleted")
             .when((removed == 0) & (now == added), "inserted")
             .otherwise("updated")
         )
-        return changed.join(present, "key", "left").select(
-            "key.*", change.alias("change"), removed, added
-        )
+        return changed.select("key.*", change.alias("change"), removed, added)
 
 
 def _surplus(older: DataFrame, newer: DataFrame) -> DataFrame:
     """Each row that differs, with how many more copies the newer table has, as `surplus`.
 
-    This is `exceptAll` both ways in one shuffle, before which copies are counted.
+    This is `exceptAll` both ways in one shuffle. Nearly all rows of a version differ from one
+    another, so counting copies before it would only fill the memory of the scanning tasks.
     """
     sides = [rows.withColumn("surplus", F.lit(sign)) for rows, sign in ((older, -1), (newer, 1))]
-    counted = union_all(sides).groupBy(*older.columns).agg(F.sum("surplus").alias("surplus"))
+    both = spread(union_all(sides), older.count() + newer.count(), *older.columns)
+    counted = both.groupBy(*older.columns).agg(F.sum("surplus").alias("surplus"))
     return counted.filter(F.col("surplus") != 0)
 
 

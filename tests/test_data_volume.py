@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 
 from shareledger import Ledger
 from shareledger.jobs import models, reports
+from shareledger.maintenance.versions import AuditTrail
 from shareledger.operators.ordered import MIN_SEGMENT_ROWS
 from shareledger.operators.pagerank import page_rank
 from shareledger.operators.similarity import candidate_pairs
+from shareledger.operators.spread import ROWS_PER_TASK
 from shareledger.plans import risk, risk_sql, split_history
 from shareledger.plans.network import circular_trades
 from shareledger.streaming import stale_quotes_sql, volume_sql
@@ -126,6 +128,17 @@ def test_holders_are_scored_alike_whole_or_cut(spark, ledger_dir, monkeypatch):
         assert one == pytest.approx(other, abs=1e-9)
 
 
+def test_versions_are_compared_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    older, newer = (ledger_of(spark, place=[(n,) for n in range(k, k + 100)]) for k in (0, 1))
+    tasks = max(spark.sparkContext.defaultParallelism, 20)
+    with settings(spark, {ROWS_PER_TASK: 10}), tables_written(monkeypatch) as written:
+        trail = AuditTrail.between(older, newer, str(tmp_path / "trail"))
+    (plan,) = [plan for plan, table in written if {"city", "surplus"} <= {*table.column_names}]
+    assert plan.index("partial_sum") < plan.index(f", {tasks}), REPARTITION_BY_NUM")
+    changes = rows_of(trail.summary(newer), "first_id", "change")
+    assert changes == [(0, "deleted"), (100, "inserted")]
+
+
 def test_feeds_of_unlike_sizes_advance_in_step(spark, tmp_path):
     blocks = [[(n, 11, "2024-01-02 10:00", 60_000, 1, 1)] for n in range(8)]
     postings = [[(11, 1, price, "2024-01-02 11:00")] for price in (1, 2)]
