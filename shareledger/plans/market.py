@@ -15,6 +15,7 @@ from shareledger.functions.decimals import (
 )
 from shareledger.functions.times import day_of, month_of
 from shareledger.operators.intervals import with_version_in_force
+from shareledger.operators.spread import spread
 from shareledger.plans.currencies import chained_rates, with_exchange_currency, with_quoted_rate
 from shareledger.plans.positions import movements
 from shareledger.plans.selections import (
@@ -153,15 +154,23 @@ def daily_net_settlement(ledger: Ledger) -> DataFrame:
 
     def amount_as(side: str) -> Column:
         on_side = F.col("shareholder_id") == F.col(side)
-        return F.sum(F.when(on_side, F.col("price_total")).otherwise(0))
-
+        return F.when(on_side, F.col("price_total")).otherwise(0)
+
+    key = ["shareholder_id", "trade_date", "currency_id"]
+    legs = movements(with_exchange_currency(ledger, trades)).select(
+        "shareholder_id",
+        _trade_date(),
+        "currency_id",
+        amount_as("buyer_id").alias("paid"),
+        amount_as("seller_id").alias("received"),
+    )
     return (
-        movements(with_exchange_currency(ledger, trades))
-        .groupBy("shareholder_id", _trade_date(), "currency_id")
+        spread(legs, 2 * ledger.trade.count(), *key)
+        .groupBy(*key)
         .agg(
             F.count("*").alias("trades"),
-            amount_as("buyer_id").alias("paid"),
-            amount_as("seller_id").alias("received"),
+            F.sum("paid").alias("paid"),
+            F.sum("received").alias("received"),
         )
         .withColumn("net_amount", (F.col("received") - F.col("paid")).cast(MONEY_TOTAL))
     )

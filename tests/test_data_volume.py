@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shareledger import Ledger
 from shareledger.jobs import models, reports
@@ -13,6 +14,7 @@ from shareledger.operators.pagerank import page_rank
 from shareledger.operators.similarity import candidate_pairs
 from shareledger.operators.spread import ROWS_PER_TASK
 from shareledger.plans import risk, risk_sql, split_history
+from shareledger.plans.market import daily_net_settlement
 from shareledger.plans.network import circular_trades
 from shareledger.streaming import stale_quotes_sql, volume_sql
 from shareledger.streaming.reactions import BlockPriceReactions
@@ -195,3 +197,11 @@ def test_a_quantity_traded_only_twice_is_not_followed(spark, monkeypatch):
         found = circular_trades(ledger_of(spark, trade=rings + relays))
     assert rows_of(found, "shares") == [(shares,) for shares in range(1, 8)]
     assert max(table.num_rows for _, table in written) <= 2 * len(rings)
+
+
+def test_settlements_are_summed_in_tasks_of_bounded_size(spark):
+    trades = [(n, 11, "2024-01-02", 1, 1, 7, 2 * n, 2 * n + 1) for n in range(2000)]
+    ledger = ledger_of(spark, trade=trades, stock_exchange=[(1, "X", "X", 1)])
+    with settings(spark, {ROWS_PER_TASK: 100}):
+        tasks = daily_net_settlement(ledger).groupBy(F.spark_partition_id()).count()
+        assert max(rows for (rows,) in rows_of(tasks, "count")) < 200
