@@ -7,7 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shareledger.functions.decimals import SHARE_TOTAL, SHARES
-from shareledger.operators.ordered import Segments, latest, previous, store_and_run, total
+from shareledger.operators.ordered import (
+    Segments,
+    latest,
+    previous,
+    run_in_place,
+    store_and_run,
+    total,
+)
 from shareledger.plans.currencies import with_quoted_rate
 from shareledger.plans.positions import (
     POSITION_KEY,
@@ -24,19 +31,25 @@ def _accounts(trades: DataFrame) -> Segments:
     return Segments(movements(trades), POSITION_KEY, TRADE_ORDER, row_count=2 * trades.count())
 
 
-def holder_statements(ledger: Ledger, *details: Column) -> DataFrame:
+def holder_statements(ledger: Ledger, *details: Column, in_place: bool = False) -> DataFrame:
     """Every movement of every holder in every stock, with the `balance` after it.
 
-    `details` are further columns, taken from the movement's trade.
+    `details` are further columns, taken from the movement's trade. `in_place` is for stocks that
+    are known to fit a task: if each one's trades lie together, they are not shuffled again.
     """
-    return _statements(ledger.trade, _accounts(ledger.trade), *details)
+    accounts = None if in_place else _accounts(ledger.trade)
+    return _statements(ledger.trade, accounts, *details)
 
 
-def _statements(trades: DataFrame, accounts: Segments, *details: Column) -> DataFrame:
+def _statements(trades: DataFrame, accounts: Segments | None, *details: Column) -> DataFrame:
     lines = movements(trades).select(
         "shareholder_id", "trade_id", "stock_id", "transaction_time", "share_change", *details
     )
-    with_balance = accounts.running(lines, balance=total(F.col("share_change")))
+    balance = total(F.col("share_change"))
+    if accounts is None:
+        with_balance = run_in_place(lines, POSITION_KEY, TRADE_ORDER, balance=balance)
+    else:
+        with_balance = accounts.running(lines, balance=balance)
     return with_balance.withColumn("balance", F.col("balance").cast(SHARE_TOTAL))
 
 

@@ -1,20 +1,26 @@
 """Past splits, which the ledger records only as trades, and prices made comparable across them."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shareledger.functions.decimals import or_zero
 from shareledger.operators.intervals import with_version_in_force
 from shareledger.operators.joins import join_summary, union_all
-from shareledger.operators.ordered import running, store_and_run, total
+from shareledger.operators.ordered import Segments, run_in_place, running, store_and_run, total
+from shareledger.operators.spread import spread
 from shareledger.plans.accounts import holder_statements
-from shareledger.plans.positions import POSITION_KEY, issuer_positions, issuers
+from shareledger.plans.positions import issuers, movements
+from shareledger.plans.selections import TRADE_ORDER
 from shareledger.sources.ledger import Ledger
-from shareledger.sources.scratch import materialize
+from shareledger.sources.scratch import materialize, materialize_counting
 
 _MOMENT = ["stock_id", "transaction_time"]
 # Late bookings blur some holders' balances, so a majority of this many is proof as well.
 _CONVINCING_HOLDERS = 3
+# More irregular register entries than this are joined by a shuffle.
+_MAX_BROADCAST_ENTRIES = 2_000_000
 
 
 def past_splits(ledger: Ledger) -> DataFrame:
@@ -28,35 +34,25 @@ def past_splits(ledger: Ledger) -> DataFrame:
     legacy system booked against the stock's id.
     """
     rows = materialize(_trades_with_issuer(ledger))
-    moments = materialize(rows.groupBy(*_MOMENT).count())
-    # Only the few lines that may be part of a split, or that open or close a position, go on.
-    telling = materialize(
-        holder_statements(ledger, _unpriced().alias("unpriced"))
-        .filter(F.col("unpriced") | (_opened() != 0))
-        .withColumn("trade_id", F.when(F.col("unpriced"), F.col("trade_id")))
-    )
-    lines = telling.join(issuer_positions(ledger), POSITION_KEY, "left_anti").join(
-        ledger.shareholder, "shareholder_id", "left"
-    )
+    moments = rows.groupBy(*_MOMENT).count()
 
     after = F.col("balance").cast("double")
     before = (F.col("balance") - F.col("share_change")).cast("double")
     holders = F.col("holders")
     return (
-        lines.filter("unpriced")
-        .join(rows.drop(*_MOMENT), ["trade_id", "shareholder_id"])
+        _adjustments(ledger)
         .withColumn("ratio", F.round(F.try_divide(after, before) * 10_000))
         .filter((F.col("ratio") > 0) & (F.col("share_change") != 0))
-        .groupBy(*_MOMENT, "ratio")
+        .join(rows.drop(*_MOMENT), ["trade_id", "shareholder_id"])
+        .groupBy(*_MOMENT, "positions", "ratio")
         .agg(
             (F.sum(F.abs(after)) / F.sum(F.abs(before))).alias("factor"),
             F.count("*").alias("holders"),
-            F.count("type").alias("registered"),
+            F.count_if("registered").alias("registered"),
             F.bool_or("as_written").alias("as_written"),
         )
         .join(moments, _MOMENT)
         .filter(2 * holders > F.col("count"))
-        .join(_positions_before(lines, moments), _MOMENT)
         .filter((F.col("registered") >= F.col("positions")) | (holders >= _CONVINCING_HOLDERS))
         .select(*_MOMENT, "factor", "holders", "as_written", (holders == 1).alias("doubtful"))
         .withColumnRenamed("transaction_time", "split_time")
@@ -73,15 +69,80 @@ def _opened() -> Column:
     return (balance != 0).cast("int") - (balance != F.col("share_change")).cast("int")
 
 
-def _positions_before(lines: DataFrame, moments: DataFrame) -> DataFrame:
-    """How many registered holders had `positions` in the stock just before each moment."""
-    opened = _opened()
-    steps = lines.filter(F.col("type").isNotNull() & (opened != 0)).select(
-        *_MOMENT, opened.alias("step")
+def _adjustments(ledger: Ledger) -> DataFrame:
+    """The unpriced statement lines that neither open nor close a position, issuers' own left out.
+
+    Each says whether its holder is `registered`, and how many registered holders had `positions` in
+    the stock just before its moment. A stock that fits a task has its trades shuffled once, and
+    both balances and positions are counted there. A busier one is counted in segments.
+    """
+    trades = ledger.trade.withColumn("unpriced", _unpriced())
+    count = trades.count()
+    stocks = Segments(trades, ["stock_id"], TRADE_ORDER, count)
+    companies, irregular = issuers(ledger), _irregular_entries(ledger)
+    parts = []
+    if stocks.any_cut:
+        trades, busy = stocks.whole_and_cut(trades)
+        companies, busy_companies = stocks.whole_and_cut(companies)
+        lines = holder_statements(ledger.with_tables(trade=busy), F.col("unpriced"))
+        telling = _telling(lines, F.broadcast(_issuer_ids(busy_companies)), irregular)
+        parts.append(_positions_before(telling, store_and_run))
+    trades, companies = (spread(rows, 2 * count, "stock_id") for rows in (trades, companies))
+    lines = holder_statements(ledger.with_tables(trade=trades), F.col("unpriced"), in_place=True)
+    telling = _telling(lines, _issuer_ids(companies).hint("shuffle_hash"), irregular)
+    return union_all([*parts, _positions_before(telling, run_in_place)])
+
+
+def _issuer_ids(companies: DataFrame) -> DataFrame:
+    return companies.groupBy("stock_id").agg(F.collect_set("issuer_id").alias("issuer_ids"))
+
+
+def _irregular_entries(ledger: Ledger) -> DataFrame:
+    """A row per trader who is not `registered`, and per entry of one who is entered repeatedly.
+
+    These stand in for the register: it is too large to broadcast, while they are normally few.
+    """
+    entries, count = materialize_counting(
+        movements(ledger.trade)
+        .select("shareholder_id")
+        .distinct()
+        .join(ledger.shareholder, "shareholder_id", "left")
+        .withColumn("entries", F.count("*").over(Window.partitionBy("shareholder_id")))
+        .filter(F.col("type").isNull() | (F.col("entries") > 1))
+        .select("shareholder_id", F.col("type").isNotNull().alias("registered"))
+    )
+    return F.broadcast(entries) if count <= _MAX_BROADCAST_ENTRIES else entries
+
+
+def _telling(lines: DataFrame, issuer_ids: DataFrame, irregular: DataFrame) -> DataFrame:
+    """The lines of anyone but the issuer that are unpriced, or that open or close a position."""
+    return (
+        lines.filter(F.col("unpriced") | (_opened() != 0))
+        .join(issuer_ids, "stock_id")
+        .filter(~F.array_contains("issuer_ids", F.col("shareholder_id")))
+        .join(irregular, "shareholder_id", "left")
+        .fillna(True, "registered")
+    )
+
+
+def _positions_before(lines: DataFrame, run: Callable[..., DataFrame]) -> DataFrame:
+    """The lines that open or close nothing, with the registered `positions` before their moment."""
+    opens_or_closes = _opened() != 0
+    steps = lines.select(
+        *_MOMENT,
+        "shareholder_id",
+        "registered",
+        opens_or_closes.alias("opens_or_closes"),
+        F.when(F.col("registered"), _opened()).otherwise(0).alias("step"),
+        *[
+            F.when(~opens_or_closes, F.col(name)).alias(name)
+            for name in ("trade_id", "share_change", "balance")
+        ],
     )
-    net = union_all([steps, moments]).groupBy(*_MOMENT).agg(or_zero(F.sum("step")).alias("step"))
-    counted = store_and_run(net, ["stock_id"], ["transaction_time"], open=total(F.col("step")))
-    return counted.select(*_MOMENT, (F.col("open") - F.col("step")).alias("positions"))
+    # Within a moment the lines to keep come first, so that its own steps don't count for them.
+    order = ["transaction_time", "opens_or_closes", "shareholder_id"]
+    counted = run(steps, ["stock_id"], order, positions=total(F.col("step")))
+    return counted.filter(~F.col("opens_or_closes")).drop("opens_or_closes", "step")
 
 
 def _trades_with_issuer(ledger: Ledger) -> DataFrame:

@@ -178,6 +178,23 @@ def test_splits_are_found_without_storing_every_movement(spark, monkeypatch):
     assert max(table.num_rows for _, table in written) < 10
 
 
+def test_splits_are_found_without_storing_every_opened_position(spark, monkeypatch):
+    visits = [
+        (1000 + 2 * n + side, 11, datetime(2024, 1, 3 + side, 0, n), 1, 1, 1, *parties)
+        for n in range(50)
+        for side, parties in enumerate([(100 + n, 5), (5, 100 + n)])
+    ]
+    ledger = ledger_with_one_split(spark)
+    ledger = ledger.with_tables(
+        trade=ledger.trade.union(frame(spark, "trade", visits)),
+        shareholder=frame(spark, "shareholder", [(n, "Direct_Holder") for n in range(5, 150)]),
+    )
+    with tables_written(monkeypatch) as written:
+        splits = split_history.past_splits(ledger)
+    assert rows_of(splits, "stock_id", "factor", "holders") == [(11, 2.0, 2)]
+    assert max(table.num_rows for _, table in written) < 10
+
+
 def test_listings_share_a_bounded_number_of_states(spark, tmp_path):
     days = [datetime(2024, 1, 1) + timedelta(days=n % 20) for n in range(3000)]
     folder = write_ledger(tmp_path, stock_price=[(n, 1, 5, day) for n, day in enumerate(days)])

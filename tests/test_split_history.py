@@ -6,9 +6,10 @@ import pytest
 
 from shareledger import Ledger
 from shareledger.changes.splits import reverse_split, split_stock
+from shareledger.operators.ordered import MIN_SEGMENT_ROWS
 from shareledger.plans.split_history import past_splits, split_adjusted_prices
 from shareledger.sources.scratch import materialize
-from tests.support import assert_same_rows, frame, ledger_of, listed
+from tests.support import assert_same_rows, frame, ledger_of, listed, settings
 
 MARCH, MAY = datetime(2024, 3, 1), datetime(2024, 5, 1)
 
@@ -77,3 +78,39 @@ def test_an_issue_to_a_sole_holder_is_doubtful_and_one_to_some_holders_is_no_spl
     )
     assert listed(past_splits(ledger)) == [(50, MAY, 2.0, 1, False, True)]
     assert listed(split_adjusted_prices(ledger), "adjusted_price", "doubtful") == [(10.0, True)]
+
+
+@pytest.mark.parametrize("segment_rows", [2, 10, 1000])
+@pytest.mark.parametrize("broadcast_entries", [0, 1000])
+def test_only_registered_positions_before_the_moment_rule_out_a_split(
+    spark, monkeypatch, segment_rows, broadcast_entries
+):
+    """Holders 2 and 3 double their shares in May. Holder 4 is registered and holder 9 is not."""
+    others = {
+        50: [(MARCH, 4, 5)],
+        51: [(MARCH, 9, 5)],
+        52: [(MAY, 4, 5)],
+        53: [(MARCH, 4, 5), (MAY, 4, -5)],
+        54: [(MARCH, 4, 5), (MARCH, 4, -5)] * 12,
+        55: [(MARCH, 4, -5), *[(MARCH, 4, 5), (MARCH, 4, -5)] * 12],
+    }
+    doubling = [(day, holder, 10) for day in (MARCH, MAY) for holder in (2, 3)]
+    trades = [
+        (stock, day, shares, None, price, holder, stock * 10)
+        for stock, priced in others.items()
+        for price, batch in [(1, priced), (None, doubling)]
+        for day, holder, shares in batch
+    ]
+    ledger = ledger_of(
+        spark,
+        company=[(stock * 10, None, None, stock) for stock in others],
+        shareholder=[
+            *[(holder, "Direct_Holder") for holder in (2, 3, 4)],
+            *[(stock * 10, "Company") for stock in others],
+        ],
+        trade=[(n, *trade) for n, trade in enumerate(trades)],
+    )
+    monkeypatch.setattr("shareledger.plans.split_history._MAX_BROADCAST_ENTRIES", broadcast_entries)
+    with settings(spark, {MIN_SEGMENT_ROWS: segment_rows}):
+        found = listed(past_splits(ledger))
+    assert_same_rows(found, [(stock, MAY, 2.0, 2, False, False) for stock in (51, 52, 54)])
